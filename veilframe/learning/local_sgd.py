@@ -1,0 +1,137 @@
+"""Non-private training of any number of classifiers at once, by local SGD with model averaging (Stich 2019).
+
+Every block of a model's examples runs mini-batch gradient descent with momentum for some epochs, then the blocks'
+weights are averaged and handed out again. A model whose examples fit one block, such as a teacher on a small
+shard, needs no averaging and is finished in one pass. Models stay in DataFrames throughout.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from veilframe import arrow
+from veilframe.functions.noise import generator
+from veilframe.learning import network
+from veilframe.learning.blocks import MODEL_COLUMNS, decode, model_bytes, pack
+from veilframe.operators.joins import join_null_safe
+from veilframe.operators.voting import CLASSES
+from veilframe.runtime import cached, checkpoint, fits_broadcast
+from veilframe.validation import require_positive
+
+AVERAGING_FAN_IN = 64
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How to train. ``hidden`` is the width of the hidden layer, or 0 for a linear model.
+
+    ``sync_every`` is the number of epochs between averagings. ``seed`` orders the batches and need not be secret.
+    """
+
+    hidden: int = 0
+    classes: int = CLASSES
+    batch_size: int = 64
+    step_size: float = 0.03
+    momentum: float = 0.9
+    weight_decay: float = 0.0
+    sync_every: int = 25
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        require_positive(batch_size=self.batch_size, step_size=self.step_size, sync_every=self.sync_every)
+
+
+def _descend(
+    weights: np.ndarray, layers: list[int], inputs: np.ndarray, labels: np.ndarray, recipe: Recipe, rng: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The weights after each further epoch over one block."""
+    velocity = np.zeros_like(weights)
+    batches = math.ceil(len(labels) / recipe.batch_size)
+    while True:
+        order = rng.permutation(len(labels))
+        for batch in (order[first::batches] for first in range(batches)):
+            gradient, _ = network.gradient_sum(weights, layers, inputs[batch], labels[batch])
+            velocity = recipe.momentum * velocity + gradient / len(batch) + recipe.weight_decay * weights
+            weights = weights - recipe.step_size * velocity
+        yield weights
+
+
+def _train_blocks(blocks: DataFrame, keys: Sequence[str], recipe: Recipe, start: int, epochs: Sequence[int]) -> DataFrame:
+    """Continue every block from epoch ``start`` to its next averaging; keep the wanted epochs and the last one."""
+    kept = [*keys, "block", "examples", "first_id", "last_id", "centre", "gain"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                (block,) = batch.slice(row, 1).select([*kept, "blocks", "features", "labels"]).to_pylist()
+                model = [block[key] for key in keys]
+                inputs = network.standardize(decode(block["features"]), block["centre"], block["gain"])
+                layers = [width for width in (inputs.shape[1], recipe.hidden, recipe.classes) if width]
+                if start:
+                    weights = batch["weights"][row].values.to_numpy()
+                else:
+                    weights = network.initial_weights(layers, generator(recipe.seed, *model))
+                rng = generator(recipe.seed, *model, block["block"], start)
+                stop = max(epochs) if block["blocks"] == 1 else min(start + recipe.sync_every, max(epochs))
+                path = zip(range(start + 1, stop + 1), _descend(weights, layers, inputs, decode(block["labels"]), recipe, rng))
+                saved = {epoch: weights for epoch, weights in path if epoch in epochs or epoch == stop}
+                columns = {
+                    "epoch": np.array(list(saved), dtype=np.int32),
+                    "layers": np.array([layers] * len(saved), dtype=np.int32),
+                    "weights": np.stack(list(saved.values())),
+                }
+                yield arrow.beside(arrow.repeat_row(batch.select(kept), row, len(saved)), columns)
+
+    return blocks.mapInArrow(run, f"{arrow.ddl(blocks, kept)}, epoch int, layers array<int>, weights array<double>")
+
+
+def _average(local: DataFrame, keys: Sequence[str], most_blocks: int) -> DataFrame:
+    """Average the blocks' weights per model and epoch, up a tree so that no task gets more than a few of them."""
+
+    def merge(models: pa.Table) -> pa.Table:
+        models = models.sort_by("block")
+        merged = {
+            "first_id": [models["first_id"].to_numpy().min()],
+            "last_id": [models["last_id"].to_numpy().max()],
+            "merged": [models["merged"].to_numpy().sum()],
+            "weights": arrow.from_matrix(
+                np.average(arrow.to_matrix(models["weights"]), axis=0, weights=models["merged"].to_numpy())[None]
+            ),
+        }
+        return pa.table({name: merged.get(name, models[name][:1]) for name in models.column_names})
+
+    level = local.withColumn("merged", F.lit(1).cast("bigint"))
+    while most_blocks > 1:
+        level = level.withColumn("parent", F.expr(f"block div {AVERAGING_FAN_IN}"))
+        level = level.groupBy(*keys, "epoch", "parent").applyInArrow(merge, arrow.ddl(level, level.columns))
+        level, most_blocks = level.withColumn("block", F.col("parent")), math.ceil(most_blocks / AVERAGING_FAN_IN)
+    return level.select(*keys, "epoch", "examples", "first_id", "last_id", *MODEL_COLUMNS)
+
+
+def fit_classifiers(
+    examples: DataFrame, keys: Sequence[str], scaling: DataFrame, epochs: Sequence[int], recipe: Recipe
+) -> DataFrame:
+    """Fit one classifier to each group of ``examples``, and return it as it is after each of ``epochs``.
+
+    ``keys`` name the groups and include ``dataset``; the column ``examples`` is the group's size. ``scaling`` is a
+    lookup table of each dataset's ``centre`` and ``gain``. Besides the model, a result row has its ``epoch``, its
+    number of ``examples`` and their ``first_id`` and ``last_id``. Each averaging is checkpointed, so a lost executor
+    repeats one at most.
+    """
+    require_positive(epochs=min(epochs))
+    with cached(pack(examples, keys).join(scaling, "dataset")) as blocks:
+        most_blocks = blocks.agg(F.max("blocks")).first()[0] or 1
+        stages = [checkpoint(_average(_train_blocks(blocks, keys, recipe, 0, epochs), keys, most_blocks))]
+        strategy = None
+        for start in range(recipe.sync_every, max(epochs) if most_blocks > 1 else 0, recipe.sync_every):
+            current = stages[-1].where(F.col("epoch") == start).select(*keys, "weights")
+            strategy = strategy or ("broadcast" if fits_broadcast(stages[0], model_bytes()) else "merge")
+            resumed = join_null_safe(blocks.where("blocks > 1"), current.hint(strategy), keys)
+            stages.append(checkpoint(_average(_train_blocks(resumed, keys, recipe, start, epochs), keys, most_blocks)))
+    return reduce(DataFrame.union, stages).where(F.expr(f"epoch IN ({', '.join(map(str, epochs))})"))
