@@ -1,7 +1,9 @@
 """Choosing the vote noise at which a labelling's data-dependent epsilon, publication included, meets a target.
 
-Epsilon does not always fall as the noise rises: very little noise never changes a clear vote and so looks almost
-free. Only the last falling stretch of the curve is searched. A sigma chosen this way depends on the private votes.
+Epsilon does not always fall as the noise rises. Little noise never changes a clear vote and so costs little, and
+the curve often has a hump before its falling tail. The search therefore looks for the last place where the curve
+comes down through the target, beyond which more noise is always safe. A sigma chosen this way depends on the
+private votes.
 """
 
 from collections.abc import Sequence
@@ -18,14 +20,21 @@ from veilframe.operators.joins import join_null_safe
 from veilframe.runtime import broadcast_if_small, checkpoint
 from veilframe.validation import require_positive
 
-TRIALS_PER_PASS = 6
+LEAST_SIGMA = 1.0
 SIGMA_PRECISION = 0.01
+TRIALS_PER_PASS = 6
 
 
 def _hundredths(sigma: Column) -> Column:
     return F.ceil(sigma * 100) / 100
 
 
+def _between(low: str, high: str) -> Column:
+    """An array of sigmas that divide the range into equal ratios."""
+    sigma = f"round({low} * pow({high} / {low}, step / {TRIALS_PER_PASS + 1}), 2)"
+    return F.expr(f"transform(sequence(1, {TRIALS_PER_PASS}), step -> {sigma})")
+
+
 def _independent_sigma() -> Column:
     """A noise from which on no votes of a block's ensemble can cost less than the worst case.
 
@@ -33,39 +42,61 @@ def _independent_sigma() -> Column:
     last tabulated number of classes stands for all larger ones.
     """
     rivals = np.arange(1, 101)
-    per_teacher = 1 / (2 * inverse_log_erfc(np.log(2 / rivals) - 1))
-    return F.col("teachers") * number_array(per_teacher)[F.expr(f"least(size(tallies[0].votes) - 2, {len(rivals) - 1})")]
+    per_teacher = number_array(1 / (2 * inverse_log_erfc(np.log(2 / rivals) - 1)))
+    return F.col("teachers") * per_teacher[F.expr(f"least(size(tallies[0].votes) - 1, {len(rivals)}) - 1")]
 
 
-def _search_floors(curve: DataFrame, keys: Sequence[str], targets: Sequence[float]) -> DataFrame:
-    """Per labelling and target, the sigma below which there is nothing to find; null if the curve rules out none.
+def _floors(curve: DataFrame, keys: Sequence[str], targets: Sequence[float], tail_only: bool) -> DataFrame:
+    """Per labelling and target, the last sigma at which even the plain epsilon is too large, or the curve rises."""
+    ruled_out = F.col("epsilon") > F.col("target_eps")
+    if tail_only:
+        curve = curve.withColumn("previous", F.lag("epsilon").over(Window.partitionBy(*keys).orderBy("sigma")))
+        ruled_out |= F.col("epsilon") > F.col("previous")
+    floor = F.max(F.when(ruled_out, F.col("sigma"))).alias("floor")
+    return curve.withColumn("target_eps", each_of(targets)).groupBy(*keys, "target_eps").agg(floor)
 
-    That is the start of the curve's falling tail, or the last sigma at which even the plain epsilon is too large.
-    """
-    rises = F.col("epsilon") > F.lag("epsilon").over(Window.partitionBy(*keys).orderBy("sigma"))
+
+def _open_searches(
+    blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame
+) -> DataFrame:
+    """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials."""
+    needed = _hundredths(worst_case.needed_sigma("queries", "target_eps", delta)["needed_sigma"])
+    safe_epsilon = worst_case.epsilon(F.expr("queries / (safe * safe)"), delta)["epsilon"]
+    # The cost of publishing seldom calls for half as much noise again as the worst case.
+    first = F.array_union(_between("floor", "1.5 * greatest(floor, worst_case_sigma)"), F.array("floor", "usual"))
     return (
-        curve.withColumn("rises", rises)
+        blocks.groupBy(*keys)
+        .agg(F.max("queries").alias("queries"), F.max(_hundredths(_independent_sigma())).alias("independent"))
         .withColumn("target_eps", each_of(targets))
-        .groupBy(*keys, "target_eps")
-        .agg(F.expr("max(if(rises OR epsilon > target_eps, sigma, NULL)) AS floor"))
+        .withColumn("worst_case_sigma", needed)
+        .transform(join_null_safe, floors, [*keys, "target_eps"], "left")
+        .withColumn("floor", F.coalesce("floor", F.least("worst_case_sigma", F.lit(LEAST_SIGMA))))
+        .selectExpr(
+            "*",
+            "coalesce(worst_case_sigma < independent, false) AS data_dependent",
+            "if(worst_case_sigma < independent, independent, worst_case_sigma) AS safe",
+            "greatest(floor, worst_case_sigma) AS usual",
+        )
+        .select(
+            *[*keys, "target_eps", "queries", "worst_case_sigma", "data_dependent"],
+            F.struct(F.col("safe").alias("sigma"), safe_epsilon.alias("epsilon")).alias("best"),
+            F.lit(None).cast("double").alias("failed"),
+            F.when(F.col("data_dependent"), F.filter(first, lambda sigma: sigma < F.col("safe"))).alias("trials"),
+        )
     )
 
 
-def _geometric(low: str, high: str, steps: str, parts: int) -> Column:
-    return F.expr(f"transform({steps}, step -> round({low} * pow({high} / {low}, step / {parts}), 2))")
-
-
-def _with_next_trials(searches: DataFrame, tolerance: float) -> DataFrame:
-    """Take the smallest sigma that has met the target, and divide the gap below it unless it is good enough."""
-    unsettled = (F.col("target_eps") - F.col("best.epsilon") > tolerance) & (
-        F.col("best.sigma") - F.col("below") > F.greatest(F.col("below") * SIGMA_PRECISION, F.lit(0.015))
-    )
-    inner = _geometric("below", "best.sigma", f"sequence(1, {TRIALS_PER_PASS})", TRIALS_PER_PASS + 1)
+def _narrow(searches: DataFrame, tolerance: float) -> DataFrame:
+    """From the trials that ``passed``, move ``failed`` up and ``best`` down, and divide the gap unless it is closed."""
+    failures = "filter(trials, sigma -> NOT coalesce(array_contains(passed.sigma, sigma), false))"
+    gap = f"best.sigma - failed > greatest(failed * {SIGMA_PRECISION}, 0.015)"
+    unsettled = F.expr(gap) & (F.col("target_eps") - F.col("best.epsilon") > tolerance)
+    inner = F.array_except(_between("failed", "best.sigma"), F.array("failed", "best.sigma"))
     return (
-        searches.withColumn("best", F.least("best", "found"))
-        .withColumn("below", F.expr("array_max(filter(array_append(trials, below), sigma -> sigma < best.sigma))"))
-        .withColumn("trials", F.when(unsettled, F.array_distinct(inner)))
-        .drop("found")
+        searches.withColumn("failed", F.expr(f"greatest(failed, array_max({failures}))"))
+        .withColumn("best", F.expr("least(best, array_min(filter(passed, trial -> trial.sigma > nvl(failed, 0))))"))
+        .withColumn("trials", F.when(unsettled, inner))
+        .drop("passed")
     )
 
 
@@ -74,7 +105,9 @@ def calibrate(
     keys: Sequence[str],
     targets: Sequence[float],
     delta: float = DELTA,
+    *,
     tolerance: float = 0.1,
+    tail_only: bool = False,
     curve: DataFrame | None = None,
 ) -> DataFrame:
     """Per labelling and ``target_eps``: a ``sigma``, in hundredths, whose ``achieved_eps`` is at most the target.
@@ -82,46 +115,26 @@ def calibrate(
     Where the ``worst_case_sigma`` is so large that the votes cannot matter, that is the answer. Otherwise the
     result is ``data_dependent``: all open searches try several sigmas in each pass over the ``blocks``, until the
     epsilon is within ``tolerance`` of the target or the sigma is within 1% of one that fails. A target that no
-    noise can meet gets nulls. ``curve`` is the result of :func:`labellings.epsilon_by_sigma`, if it is at hand.
+    noise can meet gets nulls.
+
+    With ``tail_only`` the search stops at the top of the hump, even if that leaves budget unspent. ``curve`` is the
+    result of :func:`labellings.epsilon_by_sigma`, if it is at hand.
     """
     require_positive(target=min(targets), tolerance=tolerance)
     targets, search = sorted(set(map(float, targets))), [*keys, "target_eps"]
     if curve is None:
-        least_noise = worst_case.needed_sigma("queries", F.lit(targets[-1]), delta)["needed_sigma"]
-        curve = labellings.epsilon_by_sigma(blocks.where(least_noise < _independent_sigma()), keys, delta=delta)
+        least_needed = worst_case.needed_sigma("queries", F.lit(targets[-1]), delta)["needed_sigma"]
+        curve = labellings.epsilon_by_sigma(blocks.where(least_needed < _independent_sigma()), keys, delta=delta)
 
-    safe = F.when(F.col("data_dependent"), F.col("independent")).otherwise(F.col("worst_case_sigma"))
-    safe_epsilon = worst_case.epsilon(F.expr("queries / (safe * safe)"), delta)["epsilon"]
-    # The cost of publishing seldom calls for more than half as much noise again as the worst case.
-    first = _geometric("floor", "1.5 * greatest(floor, worst_case_sigma)", f"sequence(0, {TRIALS_PER_PASS})", TRIALS_PER_PASS)
-    first = F.array_distinct(F.array_append(first, F.greatest("floor", "worst_case_sigma")))
-    searches = checkpoint(
-        blocks.groupBy(*keys)
-        .agg(F.max("queries").alias("queries"), F.max(_hundredths(_independent_sigma())).alias("independent"))
-        .withColumn("target_eps", each_of(targets))
-        .withColumn("worst_case_sigma", _hundredths(worst_case.needed_sigma("queries", "target_eps", delta)["needed_sigma"]))
-        .withColumn("data_dependent", F.expr("coalesce(worst_case_sigma < independent, false)"))
-        .transform(join_null_safe, _search_floors(curve, keys, targets), search, "left")
-        .withColumns({"safe": safe, "floor": F.coalesce("floor", F.least("worst_case_sigma", F.lit(labellings.SIGMA_GRID[0])))})
-        .select(
-            *search,
-            "queries",
-            "worst_case_sigma",
-            "data_dependent",
-            F.struct(F.col("safe").alias("sigma"), safe_epsilon.alias("epsilon")).alias("best"),
-            F.lit(None).cast("double").alias("below"),
-            F.when(F.col("data_dependent"), first).alias("trials"),
-        )
-    )
+    searches = checkpoint(_open_searches(blocks, keys, targets, delta, _floors(curve, keys, targets, tail_only)))
     while not (trials := searches.select(*search, F.explode("trials").alias("sigma"))).isEmpty():
         work = join_null_safe(blocks.drop("sigma"), broadcast_if_small(trials), keys)
-        found = (
+        passed = (
             labellings.smooth_epsilon(work, [*search, "sigma"], delta, ceiling="target_eps")
             .where("epsilon <= target_eps")
             .groupBy(*search)
-            .agg(F.min(F.struct("sigma", "epsilon")).alias("found"))
+            .agg(F.collect_list(F.struct("sigma", "epsilon")).alias("passed"))
         )
-        searches = checkpoint(_with_next_trials(join_null_safe(searches, found, search, "left"), tolerance))
-    return searches.select(
-        *search, "queries", "best.sigma", F.col("best.epsilon").alias("achieved_eps"), "worst_case_sigma", "data_dependent"
-    )
+        searches = checkpoint(_narrow(join_null_safe(searches, passed, search, "left"), tolerance))
+    chosen = ["best.sigma", F.col("best.epsilon").alias("achieved_eps")]
+    return searches.select(*search, "queries", *chosen, "worst_case_sigma", "data_dependent")

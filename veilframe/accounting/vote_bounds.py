@@ -118,7 +118,7 @@ class CostCurves:
         around = self._around(log_q[needed])
         terms = _terms(around, self.sigma)
         for order, knee, foot, most in zip(self.orders, self.knee, feet, steepest):
-            walking = np.where(firming, previous > knee, previous < foot)
+            walking = np.where(firming, previous > knee, previous < foot) & ((around[1] < foot) | (around[1] > knee))
             moving = walking & (around[0] < knee)
             bounds = np.full((len(ranked), self.teachers), most)
             bounds[row[walking], distance[walking]] = 0

@@ -25,14 +25,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     value_type = (typing.get_args(setting.annotation) or [setting.annotation])[0]
-    is_list = typing.get_origin(setting.annotation) is tuple
-    parser.add_argument(
-        f"--{setting.name.replace('_', '-')}",
-        type=value_type,
-        nargs="*" if is_list else None,
-        default=setting.default,
-        help=f"default: {setting.default}",
-    )
+    if value_type is bool:
+        form = {"action": argparse.BooleanOptionalAction}
+    else:
+        form = {"type": value_type, "nargs": "*" if typing.get_origin(setting.annotation) is tuple else None}
+    option = f"--{setting.name.replace('_', '-')}"
+    parser.add_argument(option, default=setting.default, help=f"default: {setting.default}", **form)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,7 +5,6 @@ so the two kinds are written under ``private`` and ``releasable``.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,11 @@ from veilframe.runtime import broadcast_if_small, checkpoint, concurrently
 from veilframe.sources.store import folder_name, publish
 from veilframe.validation import require_delta, require_positive
 
-# Many of a student's labels are wrong. Short steps and weight decay keep it from learning them by heart.
-STUDENT = Recipe(step_size=0.003, weight_decay=0.3)
+
+def student_recipe(hidden: int) -> Recipe:
+    """Many of a student's labels are wrong. Short steps and weight decay keep it from learning them by heart."""
+    # Decay shrinks both layers of a network, and their effects multiply.
+    return Recipe(hidden, step_size=0.003, weight_decay=0.05 if hidden else 0.3)
 
 
 def public_images(images: DataFrame, max_queries: int) -> DataFrame:
@@ -78,7 +80,7 @@ def train_students(
         queries.selectExpr("image_id", "pixels", "queries AS examples"), "image_id"
     )
     scaling = broadcast_if_small(image_ops.scaling(queries))
-    students = fit_classifiers(as_examples(examples), keys, scaling, [epochs], replace(STUDENT, hidden=hidden))
+    students = fit_classifiers(as_examples(examples), keys, scaling, [epochs], student_recipe(hidden))
     saved = publish(students.hint("rebalance"), f"{output}/releasable/students")
     return scoring.evaluate(as_examples(public.where("role = 'eval'")), saved, keys).select(*keys, "accuracy")
 

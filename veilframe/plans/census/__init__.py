@@ -22,6 +22,7 @@ from veilframe.plans.census.preparation import (
     table_profile,
 )
 from veilframe.plans.census.reidentification import (
+    approx_uniqueness_scan,
     differencing_mean,
     differencing_sum,
     group_stats,
@@ -32,6 +33,7 @@ from veilframe.plans.census.releases import k_anonymous_release, l_diverse_relea
 
 __all__ = [
     "anonymity_audit_report",
+    "approx_uniqueness_scan",
     "census_csv_load",
     "differencing_mean",
     "differencing_sum",

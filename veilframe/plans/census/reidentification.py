@@ -55,3 +55,13 @@ def differencing_sum(spark: SparkSession, tables: str) -> DataFrame:
 def differencing_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Audit, for every record, whether a group's mean age and count, with and without them, give their age away."""
     return exposure.differencing_by_mean(read_people(spark, tables), KEY, "age", ["education"], ["name"])
+
+
+def approx_uniqueness_scan(
+    spark: SparkSession,
+    tables: str,
+    *,
+    attributes: tuple[str, ...] = ("zip", "dob", "age", "sex", "education", "marital_status"),
+) -> DataFrame:
+    """Screen all combinations of the attributes cheaply for how close each comes to identifying people."""
+    return exposure.uniqueness_scan(read_people(spark, tables), attributes)

@@ -67,12 +67,13 @@ def teacher_student_sweep(
     blocks = labellings.vote_blocks(votes, CONFIGURATION)
     curves = labellings.epsilon_by_sigma(blocks, CONFIGURATION, delta=delta)
     curves = publish_curves(curves, f"{output}/private/curves", CONFIGURATION)
-    chosen = calibration.calibrate(blocks, CONFIGURATION, targets, delta, curve=curves).dropna(subset="sigma")
+    chosen = calibration.calibrate(blocks, CONFIGURATION, targets, delta, tail_only=True, curve=curves)
+    chosen = chosen.dropna(subset="sigma").drop("queries")
 
     student = [*CONFIGURATION, "sigma"]
     answers = votes.join(chosen.select(*student).distinct(), CONFIGURATION)
     labels = voting.with_noisy_label(answers, [*CONFIGURATION, "image_id"], seed)
-    results = chosen.drop("queries").join(transfer.train_students(public, labels, student, student_epochs, hidden, output), student)
+    results = chosen.join(transfer.train_students(public, labels, student, student_epochs, hidden, output), student)
 
     outcomes = checkpoint(
         _configurations(images, teachers, teacher_epochs, queries)

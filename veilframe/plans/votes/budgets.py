@@ -83,14 +83,21 @@ def sigma_sweep(
 
 
 def calibrate_sigma(
-    spark: SparkSession, tables: str, *, targets: tuple[float, ...] = TARGETS, delta: float = DELTA
+    spark: SparkSession,
+    tables: str,
+    *,
+    targets: tuple[float, ...] = TARGETS,
+    delta: float = DELTA,
+    tail_only: bool = False,
 ) -> DataFrame:
     """Find the noise at which each labelling's data-dependent epsilon, publication included, meets each target.
 
-    The achieved epsilon never exceeds the target. It falls short where even the least sensible noise is enough.
+    The achieved epsilon never exceeds the target. ``tail_only`` keeps to the noise levels from which on epsilon
+    only falls, which relies less on the votes being clear but may leave much of a budget unspent.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "votes"), LABELLING)
-    return _mark_private(calibration.calibrate(blocks, LABELLING, targets, delta), "sigma", "achieved_eps")
+    chosen = calibration.calibrate(blocks, LABELLING, targets, delta, tail_only=tail_only)
+    return _mark_private(chosen, "sigma", "achieved_eps")
 
 
 def calibrate_sigma_worst_case(

@@ -60,7 +60,7 @@ def parse_summaries(files: DataFrame) -> DataFrame:
     by its status. Absent, empty, ``-`` and unreadable cells are null, as are all cells of a malformed line.
     """
     columns = SUMMARY_COLUMNS | {"status": ("string", ["status"])}
-    cells = {name: F.expr(f"if(_whole, element_at(_cells, {name}), NULL)") for name in columns}
+    cells = {name: F.expr(f"if(_whole, get(_cells, {name} - 1), NULL)") for name in columns}
     typed = [
         (F.when(~F.col(name).isin("", MISSING), F.col(name)) if kind == "string" else read_number(F.col(name), kind))
         for name, (kind, _) in SUMMARY_COLUMNS.items()
@@ -94,7 +94,8 @@ def parse_metrics(files: DataFrame) -> DataFrame:
     # only if it is exactly one object.
     elements = F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), "array<struct<unused: string>>", _STRICT_JSON)
     return (
-        files.withColumn("readable", F.coalesce(F.size(F.array_compact(elements)) == 2, F.lit(False)))
+        files.withColumn("elements", elements)
+        .withColumn("readable", F.expr("get(elements, 0) IS NOT NULL AND size(elements) = 2"))
         .withColumn("record", F.when(F.col("readable"), F.from_json("body", METRICS_SCHEMA, _STRICT_JSON)))
         .selectExpr(
             *_carried(files),

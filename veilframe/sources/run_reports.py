@@ -15,8 +15,8 @@ from veilframe.operators.joins import join_null_safe
 from veilframe.sources import store
 from veilframe.sources.run_files import MISSING
 
-# Cells hold no tabs or line breaks, so they are never quoted, and nothing is trimmed.
-_TSV = {"sep": "\t", "header": True, "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Cells are neither quoted nor trimmed. Spark needs some quote character, so it gets one that no cell can hold.
+_TSV = {"sep": "\t", "header": True, "quote": "\r", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 Reader = Callable[[SparkSession, str, StructType], DataFrame]
 
