@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows, rows_of
-from veilframe.accounting import calibration, labellings, sampled_gaussian, worst_case
+from veilframe.accounting import calibration, labellings, sampled_gaussian, smoothing, worst_case
 from veilframe.accounting.renyi import ORDERS
 from veilframe.functions import normal_tail
 from veilframe.functions.literals import number_array
@@ -28,7 +28,9 @@ def ten(*counts):
 
 def random_votes(teachers, queries, agreement):
     rng = np.random.default_rng(teachers)
-    shares = agreement * np.eye(10)[rng.integers(10, size=queries)] + (1 - agreement) * rng.dirichlet([0.3] * 10, queries)
+    shares = agreement * np.eye(10)[
+        rng.integers(10, size=queries)
+    ] + (1 - agreement) * rng.dirichlet([0.3] * 10, queries)
     return [rng.multinomial(teachers, share).tolist() for share in shares]
 
 
@@ -120,7 +122,9 @@ def test_threshold_cost(spark, tables):
     for query in QUERIES:
         lead, sigma = max(query["votes"]) - 0.7 * sum(query["votes"]), query["sigma"]
         passing = math.erfc(-lead / (math.sqrt(2) * sigma)) / 2
-        expected += [(query["query_id"], o, passing, max(1e-9, brute.threshold_cost(lead, sigma, o))) for o in SIX_ORDERS]
+        expected += [
+            (query["query_id"], o, passing, max(1e-9, brute.threshold_cost(lead, sigma, o))) for o in SIX_ORDERS
+        ]
     assert_rows(jobs.threshold_query_cost(spark, tables), expected)
 
 
@@ -163,7 +167,9 @@ def plain_epsilon(queries):
 def test_labelling_epsilon_is_marked_private_and_never_above_the_worst_case(spark, tables, monkeypatch, block_size):
     monkeypatch.setattr(labellings, "BLOCK_HISTOGRAMS", block_size)
     accounts = jobs.gnmax_epsilon(spark, tables)
-    assert_rows(accounts, [(key, len(queries), *plain_epsilon(queries)) for key, queries in (ORDINARY | EXTREME).items()])
+    assert_rows(
+        accounts, [(key, len(queries), *plain_epsilon(queries)) for key, queries in (ORDINARY | EXTREME).items()]
+    )
     assert accounts.schema["epsilon"].metadata["releasable"] is False
     worst = by_key(jobs.worst_case_epsilon(spark, tables), "labelling_id")
     assert all(row.epsilon <= worst[row.labelling_id].epsilon + 1e-12 for row in accounts.collect())
@@ -201,7 +207,9 @@ def test_local_sensitivity_covers_every_real_neighbour(spark, make_tables):
         return brute.query_cost(brute.flip_bound(votes, 6.0), 6.0, 8)
 
     for votes, row in zip(histograms, bounds, strict=True):
-        moves = [np.eye(10, dtype=int)[to] - np.eye(10, dtype=int)[away] for away in np.flatnonzero(votes) for to in range(5)]
+        moves = [
+            np.eye(10, dtype=int)[to] - np.eye(10, dtype=int)[away] for away in np.flatnonzero(votes) for to in range(5)
+        ]
         assert max(abs(cost((votes + move).tolist()) - cost(votes)) for move in moves) <= row.local_sensitivity + 1e-12
 
 
@@ -212,13 +220,17 @@ def test_smooth_sensitivity_per_query_and_per_labelling(spark, ordinary, monkeyp
     expected = []
     for scope, labelling, query, members in scopes:
         teachers = max(sum(votes) for votes, _ in ORDINARY[labelling])
-        expected += [(scope, labelling, query, o, 0.49 / o, brute.smooth_sensitivity(members, teachers, o)) for o in SIX_ORDERS]
+        expected += [
+            (scope, labelling, query, o, 0.49 / o, brute.smooth_sensitivity(members, teachers, o)) for o in SIX_ORDERS
+        ]
     assert_rows(jobs.smooth_sensitivity(spark, ordinary), expected, 1e-7)
 
 
 def test_epsilon_with_publication_cost_over_all_orders(spark, ordinary, monkeypatch):
     monkeypatch.setattr(labellings, "BLOCK_HISTOGRAMS", 3)
-    expected = [(key, *brute.smooth_epsilon(queries, [o for o in ORDERS if o < 160])) for key, queries in ORDINARY.items()]
+    expected = [
+        (key, *brute.smooth_epsilon(queries, [o for o in ORDERS if o < 160])) for key, queries in ORDINARY.items()
+    ]
     accounts = jobs.gnmax_epsilon_smooth(spark, ordinary)
     assert_rows(accounts.select("labelling_id", "epsilon", "best_order"), expected, 1e-7)
 
@@ -227,9 +239,11 @@ def test_skipping_hopeless_orders_changes_no_epsilon(spark, small):
     keys = ["labelling_id"]
     queries = read_saved_votes(spark, small, *keys, "sigma", "votes")
     blocks = labellings.vote_blocks(queries, keys).withColumn("orders", number_array(ORDERS))
-    charge = F.when(F.col("smooth_sensitivity") > 0, labellings.publication_cost("smooth_sensitivity", "rdp_order"))
-    charges = labellings.smooth_sensitivity(blocks, keys, skip_independent=True).select(*keys, "rdp_order", charge)
-    costs = jobs.gnmax_query_cost(spark, small, orders=ORDERS).join(queries, "query_id").select(*keys, "rdp_order", "rdp")
+    charge = F.when(F.col("smooth_sensitivity") > 0, smoothing.publication_cost("smooth_sensitivity", "rdp_order"))
+    charges = smoothing.smooth_sensitivity(blocks, keys, skip_independent=True).select(*keys, "rdp_order", charge)
+    costs = jobs.gnmax_query_cost(
+        spark, small, orders=ORDERS
+    ).join(queries, "query_id").select(*keys, "rdp_order", "rdp")
     curves = defaultdict(dict)
     for labelling, order, cost in costs.union(charges).groupBy(*keys, "rdp_order").sum("rdp").collect():
         curves[labelling][order] = cost
@@ -268,7 +282,9 @@ def test_calibrated_noise_achieves_its_epsilon_and_wastes_no_budget(spark, small
 def test_tail_only_calibration_stops_at_the_top_of_the_hump(spark, make_tables):
     tables = make_tables(saved_votes=saved_votes({1: [(votes, 1.0) for votes in random_votes(200, 1000, 0.9)]}))
     top = jobs.sigma_sweep(spark, tables).orderBy(F.desc("epsilon")).first()
-    cautious, least = (jobs.calibrate_sigma(spark, tables, targets=(8.0,), tail_only=flag).first() for flag in (True, False))
+    cautious, least = (
+        jobs.calibrate_sigma(spark, tables, targets=(8.0,), tail_only=flag).first() for flag in (True, False)
+    )
     assert cautious.sigma == top.trial_sigma and top.epsilon <= cautious.achieved_eps < 8 - 0.1
     # No vote here is close, so the curve stays below the target all the way down.
     assert least.sigma == calibration.LEAST_SIGMA and least.achieved_eps <= 8
@@ -283,7 +299,9 @@ def test_calibration_takes_the_closed_form_for_small_ensembles_and_gives_up_on_t
 def test_a_missing_ledger_cost_is_never_taken_as_zero(spark, make_tables):
     curves = {
         1: [[(5.0, 0.001)]],
-        2: [[(2.0, 1.0), (3.0, 2.0), (3.0, 4.0), (3.0, math.inf), (1.0, 0.0)], [(3.0, 1.0), (2.0, math.nan), (8.0, 0.0)]],
+        2: [
+            [(2.0, 1.0), (3.0, 2.0), (3.0, 4.0), (3.0, math.inf), (1.0, 0.0)], [(3.0, 1.0), (2.0, math.nan), (8.0, 0.0)]
+        ],
         3: [[(2.0, 1.0)], []],
         4: [[(2.0, -1.0), (math.inf, 1.0), (math.nan, 1.0), (None, 1.0), (2.0, None)]],
     }
@@ -312,7 +330,9 @@ def test_sampled_gaussian_epsilon(spark):
 
 def test_calibrated_training_noise_is_just_enough(spark, make_tables):
     columns = ["train_rows", "batch_size", "epochs", "target_eps"]
-    settings = [(60_000, 64, 100, 1.0), (125_000, 256, 10, 8.0), (10, 64, 3, 4.0), (1000, 100, 5, 0.023), (1000, 9, 5, 300.0)]
+    settings = [
+        (60_000, 64, 100, 1.0), (125_000, 256, 10, 8.0), (10, 64, 3, 4.0), (1000, 100, 5, 0.023), (1000, 9, 5, 300.0)
+    ]
     odd = [(1000, 100, 5, 0.02), (None, 64, 1, 1.0), (100, 64, 0, 1.0)]
     rows = [{"method": "dpsgd", **dict(zip(columns, setting))} for setting in settings * 2 + odd]
     found = by_key(jobs.dpsgd_noise_calibration(spark, make_tables(run_results=rows)), *columns)
@@ -320,5 +340,7 @@ def test_calibrated_training_noise_is_just_enough(spark, make_tables):
     for size, batch, epochs, target in settings:
         row, rate = found[size, batch, epochs, target], min(1, batch / size)
         assert row.n_steps == epochs * math.ceil(size / batch)
-        enough, too_little = (brute.sampled_gaussian_epsilon(rate, row.n_steps, row.noise_multiplier * f) for f in (1, 0.9995))
+        enough, too_little = (
+            brute.sampled_gaussian_epsilon(rate, row.n_steps, row.noise_multiplier * f) for f in (1, 0.9995)
+        )
         assert enough <= target < too_little

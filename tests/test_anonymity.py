@@ -5,7 +5,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_rows, by_key, read_rows, rows_of
 from veilframe.functions.coarsen import floor_divide, whole_band, zero_digits

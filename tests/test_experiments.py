@@ -8,14 +8,18 @@ from veilframe.runtime import local_table
 
 def test_one_axis_blends_by_smoothstep_and_clamps(spark):
     points = [("a", 10, 1.0), ("a", 50, 5.0), ("a", 100, None), (None, 20, 7.0)]
-    estimates = interpolate(local_table(spark, points, "s string, e int, v double"), ["s"], {"e": [5, 20, 50, 75]}, ["v"])
+    estimates = interpolate(
+        local_table(spark, points, "s string, e int, v double"), ["s"], {"e": [5, 20, 50, 75]}, ["v"]
+    )
     quarter = 0.25**2 * (3 - 2 * 0.25)
     expected = [("a", 5, True, 1.0), ("a", 20, False, 1 + 4 * quarter), ("a", 50, False, 5.0), ("a", 75, False, None)]
     assert_rows(estimates, expected + [(None, probe, probe != 20, 7.0) for probe in (5, 20, 50, 75)])
 
 
 def test_three_axes_and_a_missing_corner(spark):
-    corners = [(s, x, y, z, float(x + 10 * y + 100 * z)) for s in (1, 2) for x in (0, 2) for y in (0, 2) for z in (0, 2)]
+    corners = [
+        (s, x, y, z, float(x + 10 * y + 100 * z)) for s in (1, 2) for x in (0, 2) for y in (0, 2) for z in (0, 2)
+    ]
     table = local_table(spark, corners[:-1], "s int, x int, y int, z int, v double")
     estimates = interpolate(table, ["s"], {"x": [1], "y": [1], "z": [9]}, ["v"])
     assert_rows(estimates, [(1, 1, 1, 9, True, 211.0), (2, 1, 1, 9, True, None)])
@@ -23,10 +27,14 @@ def test_three_axes_and_a_missing_corner(spark):
 
 def test_comparison_takes_the_newest_run_and_rounds_half_up(spark, make_tables):
     shared = {"study_id": 1, "dataset": "d", "epochs": 5, "status": "OK", "target_eps": 1.0, "train_rows": 25}
-    settings = [("dpsgd", None, 0.9), ("dpsgd", 3, 0.5), ("ensemble", 10, 0.2), ("ensemble", 0, 0.25), ("ensemble", None, 1.0)]
+    settings = [
+        ("dpsgd", None, 0.9), ("dpsgd", 3, 0.5), ("ensemble", 10, 0.2), ("ensemble", 0, 0.25), ("ensemble", None, 1.0)
+    ]
     rows = [
         {"run_id": i, "method": method, "nb_teachers": teachers, "best_accuracy": accuracy, **shared}
         for i, (method, teachers, accuracy) in enumerate(settings)
     ]
-    comparison = runs.method_comparison(spark, make_tables(run_results=rows)).drop("study_id", "dataset", "epochs", "target_eps")
+    comparison = runs.method_comparison(spark, make_tables(run_results=rows)).drop(
+        "study_id", "dataset", "epochs", "target_eps"
+    )
     assert_rows(comparison, [(10, 0.5, 0.2, None, 30.0, True, 3), (0, 0.5, 0.25, None, 25.0, False, None)])

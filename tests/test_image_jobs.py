@@ -14,8 +14,7 @@ from tests.support import assert_rows, by_key, read_rows
 from veilframe.accounting.renyi import ORDERS
 from veilframe.learning import scoring
 from veilframe.learning.blocks import as_examples
-from veilframe.learning.local_sgd import Recipe
-from veilframe.learning.teachers import ensure_teachers
+from veilframe.learning.teachers import Ensembles, ensure_teachers
 from veilframe.operators.images import usable
 from veilframe.plans import images as jobs
 from veilframe.plans.images.ensembles import teacher_folder
@@ -59,7 +58,9 @@ def test_a_constant_channel_normalizes_to_zero_and_test_images_have_no_say(spark
     rows = [{"image_id": i, "split": split, "pixels": values, **shape} for i, (split, values) in enumerate(pixels)]
     tables = make_tables(labelled_images=rows + [{**rows[-1], "image_id": 9, "dataset": "untrained"}])
     assert_rows(jobs.channel_stats(spark, tables), [("d", 0, 2, 77 / 255, 0.0), ("d", 1, 2, 0.5, 0.5)])
-    assert_rows(jobs.normalize_features(spark, tables).select("image_id", "features"), [(0, [0, -1]), (1, [0, 1]), (4, [0, 1])])
+    assert_rows(
+        jobs.normalize_features(spark, tables).select("image_id", "features"), [(0, [0, -1]), (1, [0, 1]), (4, [0, 1])]
+    )
 
 
 def test_shards_are_consecutive_and_stable_ones_survive_removals(spark, small, pictures, make_tables):
@@ -78,32 +79,43 @@ def test_teachers_learn_from_their_own_shards(spark, small, pictures):
     train, test = usable_ids(pictures, "train"), usable_ids(pictures, "test")
     for dataset in DATASETS:
         size, ensemble = len(train[dataset]) // 50, [teachers[dataset, number] for number in range(50)]
-        bounds = [(size, train[dataset][n * size], train[dataset][(n + 1) * size - 1], len(test[dataset])) for n in range(50)]
+        bounds = [
+            (size, train[dataset][n * size], train[dataset][(n + 1) * size - 1], len(test[dataset])) for n in range(50)
+        ]
         assert [row[2:6] for row in ensemble] == bounds
         assert np.mean([row.test_accuracy for row in ensemble]) > 0.3
 
 
-def test_relabelling_one_image_changes_one_teacher(spark, tiny, make_tables, tmp_path):
+@pytest.mark.parametrize("stable", [False, True])
+def test_only_teachers_whose_shard_changed_are_trained_again(spark, tiny, make_tables, output, stable):
+    def teachers(rows):
+        images = read_images(spark, make_tables(labelled_images=rows), ("glyphs",))
+        return by_key(ensure_teachers(images, output, Ensembles([4], [3], stable_shards=stable)), "teacher_no")
+
     rows = read_rows(tiny, "labelled_images")
-    first = usable_ids(rows, "train")["glyphs"][0]
-    altered = make_tables(labelled_images=[{**r, "label": (r["label"] + 1) % 10} if r["image_id"] == first else r for r in rows])
-    before, after = (
-        by_key(ensure_teachers(read_images(spark, tables), str(tmp_path / name), [4], [3], Recipe()), "dataset", "teacher_no")
-        for name, tables in (("before", tiny), ("after", altered))
-    )
-    assert [key for key in before if before[key].weights != after[key].weights] == [("glyphs", 0)]
+    ids = usable_ids(rows, "train")["glyphs"]
+    before = teachers(rows)
+    assert sum(row.examples for row in before.values()) == (len(ids) if stable else len(ids) // 4 * 4)
+
+    relabelled = teachers([{**row, "label": 9 - row["label"]} if row["image_id"] == ids[0] else row for row in rows])
+    (changed,) = [number for number, row in relabelled.items() if row.weights != before[number].weights]
+    assert [number for number, row in relabelled.items() if not row.reused] == [changed]
+
+    after_removal = teachers([row for row in rows if row["image_id"] != ids[0]])
+    assert sum(not row.reused for row in after_removal.values()) == (1 if stable else 4)
 
 
 def test_a_restart_trains_only_missing_and_half_written_teachers(spark, tiny, output, tmp_path):
-    whole = ensure_teachers(read_images(spark, tiny), str(tmp_path / "uninterrupted"), [5], [10], Recipe())
-    folder = teacher_folder(output)
+    ensure_teachers(read_images(spark, tiny), str(tmp_path / "uninterrupted"), Ensembles([5], [10]))
+    whole, folder = model_store.load_teachers(spark, str(tmp_path / "uninterrupted")), teacher_folder(output)
     cut_short = F.expr("if(teacher_no = 2, slice(weights, 1, 100), weights)")
-    model_store.save_teachers(whole.where("teacher_no <= 2").withColumn("weights", cut_short), folder)
-    whole.where("teacher_no = 3").write.parquet(f"{folder}/_staging/never-committed")
+    model_store.save_teachers(whole.where("teacher_no IN (0, 2, 3)").withColumn("weights", cut_short), folder)
+    whole.where("teacher_no = 1").write.parquet(f"{folder}/_staging/never-committed")
     saved_before = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
-    restart = jobs.resume_teachers(spark, tiny, output=output, teachers=5).select("teacher_no", "action", "saved_models")
-    assert_rows(restart, [(number, "kept" if number < 2 else "trained", 1) for number in range(5)] * 3)
+    restart = jobs.resume_teachers(spark, tiny, output=output, teachers=5)
+    expected = [(number, "kept" if number in (0, 3) else "trained", 1) for number in range(5)]
+    assert_rows(restart.select("teacher_no", "action", "saved_models"), expected * 3)
     assert_rows(model_store.load_teachers(spark, folder), whole.collect(), tolerance=0)
     assert all(path.stat().st_mtime_ns == modified for path, modified in saved_before.items())
     assert_rows(jobs.resume_teachers(spark, tiny, output=output, teachers=5).select("action"), [("kept",)] * 15)
@@ -121,9 +133,16 @@ def test_queries_are_labelled_by_the_saved_teachers_and_outputs_are_kept_apart(s
     def stored(table):
         return store.read_published(spark, f"{output}/{table}")
 
-    assert set(stored("releasable/noisy_labels").columns) == {"dataset", "image_id", "noisy_label", "dataset_folder", "sigma"}
-    assert_rows(stored("releasable/noisy_labels").select("image_id", "noisy_label"), [(i, r.noisy_label) for i, r in labelled.items()])
-    assert (stored("private/clean_votes").count(), stored("private/teacher_labels").count()) == (len(labelled), 50 * len(labelled))
+    assert set(stored("releasable/noisy_labels").columns) == {
+        "dataset", "image_id", "noisy_label", "dataset_folder", "sigma"
+    }
+    assert_rows(
+        stored("releasable/noisy_labels").select("image_id", "noisy_label"),
+        [(i, r.noisy_label) for i, r in labelled.items()],
+    )
+    assert (stored("private/clean_votes").count(), stored("private/teacher_labels").count()) == (
+        len(labelled), 50 * len(labelled)
+    )
     correct = sum(row.noisy_label == row.true_label for row in labelled.values())
     assert stored("private/label_accuracy").agg(F.sum("correct")).first()[0] == correct
 
@@ -134,7 +153,9 @@ def test_a_student_needs_neither_training_images_nor_true_query_labels(spark, sm
         row = results[dataset]
         assert (row.queries, row.eval_images) == (len(ids) // 2, len(ids) - len(ids) // 2)
         assert row.label_accuracy > 0.75 and row.student_accuracy > 0.6 and row.epsilon > 0
-        assert row.epsilon_worst_case == pytest.approx(brute.best_epsilon({o: row.queries * o / 100 for o in ORDERS})[0])
+        assert row.epsilon_worst_case == pytest.approx(
+            brute.best_epsilon({o: row.queries * o / 100 for o in ORDERS})[0]
+        )
     records = {record["dataset"]: record for record in json_records(f"{output}/private/metrics")}
     votes = store.read_published(spark, f"{output}/private/clean_votes").where("dataset = 'glyphs'").collect()
     exact, _ = brute.smooth_epsilon([(row.votes, 10.0) for row in votes], [records["glyphs"]["optimal_order"]])
@@ -148,7 +169,9 @@ def test_a_student_needs_neither_training_images_nor_true_query_labels(spark, sm
 
 
 def test_knowledge_transfer_end_to_end(spark, with_broken_datasets, pictures, output):
-    (row,) = jobs.teacher_student_run(spark, with_broken_datasets, output=output, sigma=1.5, hidden=32, student_epochs=60, seed=SEED).collect()
+    (row,) = jobs.teacher_student_run(
+        spark, with_broken_datasets, output=output, sigma=1.5, hidden=32, student_epochs=60, seed=SEED
+    ).collect()
     assert (row.dataset, row.shard_images) == ("glyphs", len(usable_ids(pictures, "train")["glyphs"]) // 10)
     assert row.label_accuracy > 0.85 and row.student_accuracy > 0.8
     assert_rows(store.read_published(spark, f"{output}/releasable/students").select("layers"), [([64, 32, 10],)])
@@ -159,7 +182,9 @@ def test_ensemble_sweep_meets_its_targets_and_records_failures(spark, with_broke
     result = jobs.teacher_student_sweep(spark, with_broken_datasets, **settings)
     outcomes = by_key(result, "dataset", "nb_teachers", "teacher_epochs", "target_eps")
     finished = {key: row for key, row in outcomes.items() if row.status == "OK"}
-    assert set(finished) == {("glyphs", size, epochs, target) for size in (4, 100) for epochs in (5, 10) for target in (1, 4, 8)}
+    assert set(finished) == {
+        ("glyphs", size, epochs, target) for size in (4, 100) for epochs in (5, 10) for target in (1, 4, 8)
+    }
     assert [row[6:] for key, row in outcomes.items() if key[3] is None] == [("FAIL", None, None, None)] * 14
     assert all(0 < row.achieved_eps <= row.target_eps for row in finished.values())
     assert finished["glyphs", 100, 10, 8].accuracy > 0.6 > finished["glyphs", 4, 10, 1].accuracy
@@ -170,7 +195,10 @@ def test_ensemble_sweep_meets_its_targets_and_records_failures(spark, with_broke
     assert_rows(jobs.teacher_student_sweep(spark, with_broken_datasets, **settings), outcomes.values())
     assert store.batches(spark, teacher_folder(output)) == [0]
     summary = run_files.parse_summaries(run_files.read_files(spark, f"{output}/private/summaries"))
-    assert_rows(summary.select("dataset", "nb_teachers", "epochs", "target_eps", "best_accuracy"), [(*k, r.accuracy) for k, r in outcomes.items()])
+    assert_rows(
+        summary.select("dataset", "nb_teachers", "epochs", "target_eps", "best_accuracy"),
+        [(*k, r.accuracy) for k, r in outcomes.items()],
+    )
 
 
 def assert_reports_read_back(spark, folder, outcomes):
@@ -179,14 +207,21 @@ def assert_reports_read_back(spark, folder, outcomes):
     epochs = run_files.parse_logs(run_files.read_files(spark, f"{folder}/logs"))
     logged = epochs.groupBy("file_path").agg(F.count("loss"), F.max("accuracy")).drop("file_path")
     assert_rows(logged, [(row.epochs, round(row.best_accuracy, 4)) for row in finished])
-    assert sorted(record["final_accuracy"] for record in json_records(f"{folder}/metrics")) == sorted(r.final_accuracy for r in finished)
+    assert sorted(record["final_accuracy"] for record in json_records(f"{folder}/metrics")) == sorted(
+        r.final_accuracy for r in finished
+    )
     summary = run_files.parse_summaries(run_files.read_files(spark, f"{folder}/summaries"))
-    assert_rows(summary.select("dataset", "epochs", "final_accuracy"), [(r.dataset, r.epochs, r.final_accuracy) for r in outcomes])
+    assert_rows(
+        summary.select("dataset", "epochs", "final_accuracy"),
+        [(r.dataset, r.epochs, r.final_accuracy) for r in outcomes],
+    )
 
 
 def test_plain_sweep(spark, with_broken_datasets, output):
     outcomes = by_key(jobs.sgd_sweep(spark, with_broken_datasets, output=output, epochs=(3, 10)), "dataset", "epochs")
-    assert [outcomes[name, 3][2:] for name in ("untested", "untrained")] == [(8, 0, "FAIL", None, None), (0, 4, "FAIL", None, None)]
+    assert [outcomes[name, 3][2:] for name in ("untested", "untrained")] == [
+        (8, 0, "FAIL", None, None), (0, 4, "FAIL", None, None)
+    ]
     assert outcomes["glyphs", 10].best_accuracy >= outcomes["glyphs", 10].final_accuracy > 0.9
     assert_rows(jobs.sgd_sweep(spark, with_broken_datasets, datasets=("glyphs",), epochs=(3,)), [outcomes["glyphs", 3]])
     assert_reports_read_back(spark, f"{output}/sgd", outcomes.values())
@@ -194,7 +229,9 @@ def test_plain_sweep(spark, with_broken_datasets, output):
 
 def test_private_sweep(spark, with_broken_datasets, output):
     settings = {"epochs": (2, 5), "targets": (0.01, 1.0, 8.0), "sample_rate": 0.4, "seed": SEED}
-    outcomes = by_key(jobs.dpsgd_sweep(spark, with_broken_datasets, output=output, **settings), "dataset", "epochs", "target_eps")
+    outcomes = by_key(
+        jobs.dpsgd_sweep(spark, with_broken_datasets, output=output, **settings), "dataset", "epochs", "target_eps"
+    )
     assert len(outcomes) == 18
     for (dataset, epochs, target), row in outcomes.items():
         if dataset != "glyphs" or target == 0.01:
@@ -208,7 +245,9 @@ def test_private_sweep(spark, with_broken_datasets, output):
 
 
 def test_the_same_network_with_and_without_privacy(spark, small, output):
-    curves = by_key(jobs.private_and_plain_training(spark, small, output=output, seed=SEED), "dataset", "method", "epoch")
+    curves = by_key(
+        jobs.private_and_plain_training(spark, small, output=output, seed=SEED), "dataset", "method", "epoch"
+    )
     assert len(curves) == 3 * 45
     for dataset in DATASETS:
         spent = [curves[dataset, "dpsgd", epoch].epsilon_spent for epoch in range(1, 26)]
@@ -217,6 +256,8 @@ def test_the_same_network_with_and_without_privacy(spark, small, output):
         assert curves[dataset, "sgd", 20].accuracy > 0.8 and curves[dataset, "dpsgd", 25].accuracy > 0.4
     models = store.read_published(spark, f"{output}/models")
     assert {tuple(row.layers[1:]) for row in models.select("layers").collect()} == {(128, 10)}
-    rescored = scoring.evaluate(as_examples(usable(read_images(spark, small), "test")), models, ["dataset", "method", "epoch"])
+    rescored = scoring.evaluate(
+        as_examples(usable(read_images(spark, small), "test")), models, ["dataset", "method", "epoch"]
+    )
     last = [(dataset, *end) for dataset in DATASETS for end in (("sgd", 20), ("dpsgd", 25))]
     assert_rows(rescored.drop("scored", "loss"), [(*key, curves[key].accuracy) for key in last])

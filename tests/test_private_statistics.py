@@ -37,10 +37,10 @@ def in_province(rows, province):
 
 
 def test_draws_follow_their_distributions_and_are_independent(spark):
-    key, other = noise.noise_key(SEED, "one", "id"), noise.noise_key(SEED, "two", "id")
-    columns = [noise.uniform(key, 9), noise.laplace(key, 1), noise.gaussian(key, 2), noise.gaussian(other, 2)]
+    key, other = noise.key_sql(SEED, "one", "id"), noise.key_sql(SEED, "two", "id")
+    columns = [noise.uniform_sql(key, 9), noise.laplace_sql(key, 1), *(noise.gaussian_sql(k, 2) for k in (key, other))]
     count = 200_000
-    draws = spark.range(count).select(*columns).toDF(*"abcd").toArrow().to_pandas().to_numpy().T
+    draws = spark.range(count).selectExpr(*columns).toDF(*"abcd").toArrow().to_pandas().to_numpy().T
     normal = np.vectorize(lambda x: math.erfc(-x / math.sqrt(2)) / 2)
     distributions = [lambda x: x, lambda x: 0.5 - 0.5 * np.sign(x) * np.expm1(-abs(x)), normal, normal]
     for values, distribution in zip(draws, distributions):
@@ -52,7 +52,7 @@ def test_draws_follow_their_distributions_and_are_independent(spark):
 
 def test_different_identities_never_share_a_key(spark):
     pairs = [("a:b", "c"), ("a", "b:c"), (None, "a"), ("a", None), ("", "a"), ("-1", "a"), (None, None), ("1:a", None)]
-    keys = local_table(spark, pairs, "a string, b string").select(noise.noise_key(SEED, "label", "a", "b"))
+    keys = local_table(spark, pairs, "a string, b string").selectExpr(noise.key_sql(SEED, "label", "a", "b"))
     assert len(set(rows_of(keys))) == len(pairs)
 
 
@@ -170,7 +170,9 @@ def test_release_error_matches_each_mechanism(spark, small, respondents):
     for (name, size), row in report.items():
         scale = size if name == "laplace" else math.sqrt(2 * size * math.log(1.25 * len(respondents) ** 2 / 0.9))
         expected = size * scale * (1 if name == "laplace" else math.sqrt(2 / math.pi))
-        assert (row.true_total, row.noise_scale) == pytest.approx((true_cdf(respondents, size, 990 // size).sum(), scale))
+        assert (row.true_total, row.noise_scale) == pytest.approx(
+            (true_cdf(respondents, size, 990 // size).sum(), scale)
+        )
         assert row.total_abs_error == pytest.approx(expected, rel=4 / math.sqrt(size))
         assert row.relative_error == row.total_abs_error / row.true_total
 
@@ -199,7 +201,9 @@ def test_whole_release_states_its_budget_and_is_drawn_once(spark, small, respond
 
 
 @pytest.mark.parametrize(
-    "job", [labour.laplace_release, labour.dp_mean, labour.release_error, labour.survey_private_release, labour.ldp_encode]
+    "job", [
+        labour.laplace_release, labour.dp_mean, labour.release_error, labour.survey_private_release, labour.ldp_encode
+    ]
 )
 def test_only_the_seed_decides_the_noise(spark, tiny, make_tables, job):
     rows = read_rows(tiny, "labour_survey")

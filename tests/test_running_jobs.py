@@ -29,7 +29,20 @@ def test_a_job_runs_on_empty_tables_and_leaves_nothing_cached(spark, empty, name
 
 
 def test_command_line_passes_typed_settings_and_writes_the_result(spark, tiny, output):
-    cli.main(["minimal_generalization", "--tables", tiny, "--ks", "2", "5", "--max-suppressed-percent", "10", "--result", output])
+    cli.main(
+        [
+            "minimal_generalization",
+            "--tables",
+            tiny,
+            "--ks",
+            "2",
+            "5",
+            "--max-suppressed-percent",
+            "10",
+            "--result",
+            output,
+        ]
+    )
     expected = JOBS["minimal_generalization"](spark, tiny, ks=(2, 5), max_suppressed_percent=10)
     assert_rows(spark.read.parquet(output), expected.collect())
 

@@ -58,7 +58,9 @@ def test_weights_recover_the_constant_term(coefficients, points):
 
 
 @pytest.mark.parametrize(
-    "arguments", [(0, [1, 2]), (2, [1, 2]), (1, [0, 1]), (1, [1, 1]), (1, [1, 7], 7), (1, [1, 2], 8192), (1, [1, 2], 2**61 - 1)]
+    "arguments", [
+        (0, [1, 2]), (2, [1, 2]), (1, [0, 1]), (1, [1, 1]), (1, [1, 7], 7), (1, [1, 2], 8192), (1, [1, 2], 2**61 - 1)
+    ]
 )
 def test_unsound_schemes_are_refused(arguments):
     with pytest.raises(ValueError):
@@ -97,7 +99,9 @@ def test_arithmetic_on_shares_wraps_like_the_field(spark, scheme):
 def test_any_pair_of_points_on_a_line_opens_it(spark):
     line = {1557: 5908, 6987: 5243, 6795: 7846, 6474: 3111}
     rows = [(i, x, line[x]) for i, pair in enumerate(itertools.combinations(line, 2)) for x in pair]
-    opened = sharing.reconstruct(local_table(spark, rows, "id int, x int, y int"), ["id"], "y", Scheme(1, list(line), PRIME))
+    opened = sharing.reconstruct(
+        local_table(spark, rows, "id int, x int, y int"), ["id"], "y", Scheme(1, list(line), PRIME)
+    )
     assert rows_of(opened.select("secret")) == [(12,)] * 6
 
 
@@ -128,10 +132,16 @@ def test_sums_of_large_elements_are_exact(spark):
 
 def test_custodians_can_multiply_apart_each_with_its_own_seed(spark):
     scheme = Scheme.among(3, 1)
-    products = dealt(spark, [(59, 42), (7, 6)], scheme).select("id", "x", field.multiply("a", "b", scheme.prime).alias("y"))
-    sent = [sharing.send_reshares(products.where(F.col("x") == x), ["id"], "y", scheme, "test", str(x)) for x in (1, 2, 3)]
+    products = dealt(spark, [(59, 42), (7, 6)], scheme).select(
+        "id", "x", field.multiply("a", "b", scheme.prime).alias("y")
+    )
+    sent = [
+        sharing.send_reshares(products.where(F.col("x") == x), ["id"], "y", scheme, "test", str(x)) for x in (1, 2, 3)
+    ]
     messages = sent[0].union(sent[1]).union(sent[2])
-    received = {x: by_key(sharing.receive_reshares(messages.where(F.col("x") == x), ["id"], "y", scheme), "id") for x in (1, 3)}
+    received = {
+        x: by_key(sharing.receive_reshares(messages.where(F.col("x") == x), ["id"], "y", scheme), "id") for x in (1, 3)
+    }
     assert [value_at_zero({x: rows[i].y for x, rows in received.items()}, scheme.prime) for i in (0, 1)] == [2478, 42]
 
 
@@ -142,7 +152,9 @@ def test_a_custodian_needs_only_its_own_slice(spark, tiny, make_tables, job):
 
 
 def test_a_shared_column_opens_from_any_three_folders_and_looks_random(spark, small, output):
-    secrets = {row["rec_num"]: row["atothrs"] for row in read_rows(small, "labour_survey") if row["atothrs"] is not None}
+    secrets = {
+        row["rec_num"]: row["atothrs"] for row in read_rows(small, "labour_survey") if row["atothrs"] is not None
+    }
     held = in_order(shares.share_column(spark, small, output=output, seed=SEED), "rec_num")
     assert {key: openings(values, 2) for key, values in held.items()} == {k: {s % PRIME} for k, s in secrets.items()}
     for custodian in range(5):

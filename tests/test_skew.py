@@ -28,7 +28,9 @@ def shuffled_joins(spark):
 
 def skewed(spark):
     """A third of the rows have the null key, a sixth the key -1, and the rest come in small groups."""
-    return spark.range(30_000).selectExpr("id", "CASE WHEN id % 6 = 1 THEN -1 WHEN id % 3 != 0 THEN id % 1999 END AS key")
+    return spark.range(30_000).selectExpr(
+        "id", "CASE WHEN id % 6 = 1 THEN -1 WHEN id % 3 != 0 THEN id % 1999 END AS key"
+    )
 
 
 @pytest.mark.parametrize("hot_keys", [1, joins.MAX_HOT_KEYS])
@@ -38,7 +40,9 @@ def test_salting_keeps_every_row_once(spark, shuffled_joins, monkeypatch, hot_ke
     rows = skewed(spark)
     plain = rows.collect()
     sizes = Counter(row.key for row in plain)
-    assert_rows(joins.join_group_facts(rows, class_sizes(rows, ["key"]), ["key"]), [(*row, sizes[row.key]) for row in plain])
+    assert_rows(
+        joins.join_group_facts(rows, class_sizes(rows, ["key"]), ["key"]), [(*row, sizes[row.key]) for row in plain]
+    )
 
 
 def test_salting_evens_out_the_tasks(spark, shuffled_joins, monkeypatch):

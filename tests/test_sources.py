@@ -8,9 +8,8 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_rows, by_key, plan_of, read_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 from veilframe.plans import census, images, runs
 from veilframe.plans.census.preparation import EXPORT_HEADER
 from veilframe.runtime import local_table
@@ -65,7 +64,9 @@ def test_census_load_quarantines_with_file_and_line_and_can_be_rerun(spark, make
         census.census_csv_load(spark, tables, output=output)
     load = read_load(spark, f"{output}/census")
     assert_rows(load.accepted.select("name", "zip", "age"), [("A", 47401, 30)])
-    assert_rows(load.quarantined.select("file_name", "line_no", "status", "raw_line"), [("a.csv", 3, "bad_shape", "cut,off")])
+    assert_rows(
+        load.quarantined.select("file_name", "line_no", "status", "raw_line"), [("a.csv", 3, "bad_shape", "cut,off")]
+    )
 
 
 def test_csv_files_with_inferred_types(spark, tmp_path):
@@ -83,7 +84,9 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, output):
 
 def test_a_batch_is_stored_once(spark, output):
     assert store.read_batches(spark, output, "id bigint").count() == 0
-    assert [store.append_batch(spark.range(size), output, batch) for size, batch in ((1, 0), (5, 0), (2, None))] == [1, 0, 1]
+    assert [
+        store.append_batch(spark.range(size), output, batch) for size, batch in ((1, 0), (5, 0), (2, None))
+    ] == [1, 0, 1]
     assert_rows(store.read_batches(spark, output, "id bigint"), [(0, 0), (0, 1), (1, 1)])
 
 
@@ -131,10 +134,16 @@ def test_only_one_whole_json_object_is_readable(spark):
         "{}": (None, None, None),
     }
     one = '{"epochs": 3}'
-    unreadable = [None, "", " ", "null", "7", f"[{one}]", one[:-1], '{"epochs": 3, "a": {}', "{'epochs': 3}", '{"delta": NaN}']
+    unreadable = [
+        None, "", " ", "null", "7", f"[{one}]", one[:-1], '{"epochs": 3, "a": {}', "{'epochs': 3}", '{"delta": NaN}'
+    ]
     unreadable += [one + rest for rest in (one, f",{one}", " x", "}", "]", ",null")]
-    parsed = run_files.parse_metrics(files(spark, *readable, *unreadable)).select("readable", "epochs", "epsilon", "delta")
-    assert rows_of(parsed) == [(True, *row) for row in readable.values()] + [(False, None, None, None)] * len(unreadable)
+    parsed = run_files.parse_metrics(files(spark, *readable, *unreadable)).select(
+        "readable", "epochs", "epsilon", "delta"
+    )
+    assert rows_of(parsed) == [
+        (True, *row) for row in readable.values()
+    ] + [(False, None, None, None)] * len(unreadable)
 
 
 def test_a_restarted_log_counts_each_epoch_by_its_last_line(spark, make_tables):
@@ -183,7 +192,10 @@ def test_any_text_survives_the_summary_and_later_runs_are_appended(spark, make_t
     rng = random.Random(4)
     texts = ["-", "", " - ", '"', '"quoted"', "\\N", "null", "#", "x" * 100_000, "\0a\0", "﻿b"]
     texts += ["".join(rng.choices("a-\"' \t\r\n\\,é ", k=rng.randrange(5))) for _ in range(400)]
-    rows = [run(i, dataset=text, status=text[::-1], sigma=rng.random() * 10.0 ** rng.randint(-30, 30)) for i, text in enumerate(texts)]
+    rows = [
+        run(i, dataset=text, status=text[::-1], sigma=rng.random() * 10.0 ** rng.randint(-30, 30))
+        for i, text in enumerate(texts)
+    ]
     rows[0]["method"] = "ensemble"
 
     def flat(text):
@@ -194,7 +206,7 @@ def test_any_text_survives_the_summary_and_later_runs_are_appended(spark, make_t
     result = runs.summary_tsv_sink(spark, make_tables(run_results=rows[100:]), output=output)
     expected = [(row["run_id"], flat(row["dataset"]), flat(row["status"]), row["sigma"], None) for row in rows]
     assert_rows(result.select("run_id", "dataset", "status", "sigma", "epochs"), expected, tolerance=0)
-    assert {path.parent.name for path in earlier} == {"method=sgd", "method=ensemble"}
+    assert {path.parent.name for path in earlier} == {"by_method=sgd", "by_method=ensemble"}
     assert all(path.read_bytes() == content and content.startswith(b"run_id\t") for path, content in earlier.items())
 
 
@@ -202,5 +214,6 @@ def test_metrics_records_hold_numbers_and_leave_nulls_out(spark, make_tables, ou
     tables = make_tables(run_results=[run(1, method="dpsgd", sigma=1.5, dataset='a"\n'), run(2, status="FAIL")] * 2)
     for _ in range(2):
         runs.metrics_json_sink(spark, tables, output=output)
-    lines = [line for path in Path(output).glob("metrics/method=dpsgd/*.json") for line in path.read_text().splitlines()]
-    assert list(map(json.loads, lines)) == [{"run_id": 1, "study_id": 1, "dataset": 'a"\n', "noise_scale": 1.5, "delta": 1e-5}]
+    (written,) = Path(output).glob("metrics/by_method=dpsgd/*.json")
+    expected = {"run_id": 1, "study_id": 1, "method": "dpsgd", "dataset": 'a"\n', "noise_scale": 1.5, "delta": 1e-5}
+    assert json.loads(written.read_text()) == expected

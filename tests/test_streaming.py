@@ -1,7 +1,6 @@
 """Streams end up where the batch SQL does, whatever the arrival order, the batch boundaries and the crashes."""
 
 import random
-import time
 from collections import Counter
 from datetime import date, datetime
 
@@ -54,7 +53,9 @@ def test_the_result_is_right_after_every_delivery(spark, tiny, tmp_path, output,
         (streams.stream_anonymous_release, "release"),
     ],
 )
-def test_a_crash_right_after_a_write_loses_and_repeats_nothing(spark, tiny, tmp_path, output, monkeypatch, job, last_written):
+def test_a_crash_right_after_a_write_loses_and_repeats_nothing(
+    spark, tiny, tmp_path, output, monkeypatch, job, last_written
+):
     append_batch = store.append_batch
 
     def append_and_crash(rows, table, batch):
@@ -78,7 +79,9 @@ def test_the_release_only_grows_and_no_file_holds_an_identifier(spark, tiny, tmp
         assert release > published
         published = release
     for table in ("release", "state/held_back", "state/open_classes"):
-        assert set(spark.read.parquet(f"{output}/{table}").columns) <= {"zip", "age", "sex", "education", "target", "batch"}
+        assert set(spark.read.parquet(f"{output}/{table}").columns) <= {
+            "zip", "age", "sex", "education", "target", "batch"
+        }
 
 
 def test_invalid_reports_are_quarantined(spark, make_tables, output):
@@ -91,7 +94,9 @@ def test_invalid_reports_are_quarantined(spark, make_tables, output):
 
 def test_a_running_query_picks_up_new_files_and_ignores_the_time_zone(spark, tmp_path, output):
     def deliver(teacher, scored_at):
-        row = {"ensemble_id": 1, "image_id": 1, "teacher_no": teacher, "probs": [0.0] * 9 + [1.0], "scored_at": scored_at}
+        row = {
+            "ensemble_id": 1, "image_id": 1, "teacher_no": teacher, "probs": [0.0] * 9 + [1.0], "scored_at": scored_at
+        }
         hidden = tmp_path / "teacher_predictions.parquet" / "_arriving"
         write_table(hidden, "teacher_predictions", [row])
         hidden.rename(hidden.with_name(f"{teacher}.parquet"))
@@ -99,7 +104,9 @@ def test_a_running_query_picks_up_new_files_and_ignores_the_time_zone(spark, tmp
     # New York's clocks skip an hour between these two readings.
     deliver(0, datetime(2025, 3, 9, 1, 0, 0, 900_000))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    query = vote_tally.start(stream_table(spark, str(tmp_path), "teacher_predictions"), output, interval="100 milliseconds")
+    query = vote_tally.start(
+        stream_table(spark, str(tmp_path), "teacher_predictions"), output, interval="100 milliseconds"
+    )
     try:
         query.processAllAvailable()
         deliver(1, datetime(2025, 3, 9, 4))
@@ -107,4 +114,4 @@ def test_a_running_query_picks_up_new_files_and_ignores_the_time_zone(spark, tmp
     finally:
         query.stop()
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert_rows(vote_tally.read_votes(spark, output), [(1, 1, [0] * 9 + [2], 9, 3 * 3600 - 1)])
+    assert_rows(vote_tally.vote_table(output).read(spark), [(1, 1, [0] * 9 + [2], 9, 3 * 3600 - 1)])

@@ -1,7 +1,6 @@
 """The trainers and the scorer against plain NumPy, on every path that their size checks can take."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -29,7 +28,9 @@ def example_table(spark, **datasets):
         for name, (features, labels) in datasets.items()
         for number, (row, label) in enumerate(zip(features, labels))
     ]
-    return local_table(spark, rows, "dataset string, example_id bigint, features array<double>, label int, examples bigint")
+    return local_table(
+        spark, rows, "dataset string, example_id bigint, features array<double>, label int, examples bigint"
+    )
 
 
 def blobs(count, width, seed):
@@ -39,12 +40,16 @@ def blobs(count, width, seed):
 
 
 def unscaled(spark, *datasets):
-    return local_table(spark, [(name, [0.0], [1.0]) for name in datasets], "dataset string, centre array<double>, gain array<double>")
+    return local_table(
+        spark, [(name, [0.0], [1.0]) for name in datasets], "dataset string, centre array<double>, gain array<double>"
+    )
 
 
 def income_examples(tables):
     people = [row for row in read_rows(tables, "census_people") if row["target"] in (">50K", "<=50K")]
-    raw = np.array([[row[name] for name in ("age", "education_num", "hours_per_week", "capital_gain")] for row in people], float)
+    raw = np.array(
+        [[row[name] for name in ("age", "education_num", "hours_per_week", "capital_gain")] for row in people], float
+    )
     x = np.nan_to_num((raw - [40, 10, 40, 0]) / [15, 3, 15, 5000]).clip(-3, 3)
     return np.c_[np.ones(len(x)), x], np.array([1 if row["target"] == ">50K" else -1 for row in people])
 
@@ -56,9 +61,11 @@ def test_gradients_match_finite_differences_and_are_clipped_one_by_one(layers):
     inputs, labels = rng.normal(size=(30, 4)), rng.integers(max(layers[-1], 2), size=30)
 
     def losses(at):
-        return -network.log_softmax(network.scores(at, layers, inputs))[np.arange(30), labels]
+        return network.cross_entropy(network.class_scores(at, layers, inputs), labels)
 
-    each = np.stack([(losses(weights + step) - losses(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))], 1)
+    each = np.stack(
+        [(losses(weights + step) - losses(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))], 1
+    )
     lengths = np.linalg.norm(each, axis=1, keepdims=True)
     assert network.gradient_sum(weights, layers, inputs, labels)[0] == pytest.approx(each.sum(0), abs=1e-6)
     total, clipped = network.gradient_sum(weights, layers, inputs, labels, clip_norm=0.7)
@@ -75,8 +82,8 @@ def test_large_and_small_models_learn_side_by_side(spark, monkeypatch, hidden):
     train = example_table(spark, large=blobs(1000, 5, 1), small=blobs(60, 8, 2))
     models = fit_classifiers(train, ["dataset"], scaling, [2, 8], recipe)
     assert_rows(
-        models.select("dataset", "epoch", "examples", F.col("last_id") - F.col("first_id")),
-        [(name, epoch, size, size - 1) for name, size in (("large", 1000), ("small", 60)) for epoch in (2, 8)],
+        models.select("dataset", "epoch", "examples"),
+        [(name, epoch, size) for name, size in (("large", 1000), ("small", 60)) for epoch in (2, 8)],
     )
     held_out = example_table(spark, large=blobs(500, 5, 3), small=blobs(500, 8, 4))
     scores = by_key(scoring.evaluate(held_out, models, ["dataset", "epoch"]), "dataset", "epoch")
@@ -96,8 +103,14 @@ def test_descent_with_momentum_matches_one_machine(spark, monkeypatch, limit):
     monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 64)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
     data = {"a": blobs(300, 4, 1), "b": blobs(50, 6, 2)}
-    settings = [(name, epochs, len(y), x.shape[1], [0.5], [2.0], epochs, 0.3, 0.0) for name, (x, y) in data.items() for epochs in (1, 3)]
-    models = descend(example_table(spark, **data), local_table(spark, settings, RUN_SCHEMA), ["dataset", "run"], Descent(3))
+    settings = [
+        (name, epochs, len(y), x.shape[1], [0.5], [2.0], epochs, 0.3, 0.0)
+        for name, (x, y) in data.items()
+        for epochs in (1, 3)
+    ]
+    models = descend(
+        example_table(spark, **data), local_table(spark, settings, RUN_SCHEMA), ["dataset", "run"], Descent(3)
+    )
     expected = []
     for name, run, count, width, *_ in settings:
         weights, velocity = np.zeros(3 * width + 3), 0
@@ -144,7 +157,9 @@ def test_scoring_without_a_broadcast_gives_the_same_rows(spark, tiny, monkeypatc
 
 def test_private_gradient_is_the_clipped_sum_plus_standard_noise(spark, small):
     release = by_key(images.dp_gradient(spark, small, seed=SEED), "dataset", "class_no", "input_no")
-    pictures = [row for row in read_rows(small, "labelled_images") if row["split"] == "train" and row["label"] in range(10)]
+    pictures = [
+        row for row in read_rows(small, "labelled_images") if row["split"] == "train" and row["label"] in range(10)
+    ]
     for model in (row for row in read_rows(small, "teacher_models") if row["teacher_no"] == 0):
         matrix = np.c_[np.reshape(model["weights"], (10, -1)), model["bias"]]
         total, lengths = 0, []

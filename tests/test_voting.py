@@ -25,7 +25,15 @@ def simulated_answers(votes, sigma, trials=300):
 
 def test_ties_go_low_and_invalid_predictions_are_rejected(spark, make_tables):
     flat = [0.0] * 10
-    arrays = [flat, [0.0, 0.5, 0.5] + flat[3:], flat[1:] + [math.inf], None, flat[1:], flat[1:] + [math.nan], flat[1:] + [None]]
+    arrays = [
+        flat,
+        [0.0, 0.5, 0.5] + flat[3:],
+        flat[1:] + [math.inf],
+        None,
+        flat[1:],
+        flat[1:] + [math.nan],
+        flat[1:] + [None],
+    ]
     rows = [{"ensemble_id": 1, "image_id": 1, "teacher_no": i, "probs": probs} for i, probs in enumerate(arrays)]
     tables = make_tables(teacher_predictions=rows * 2 + [{"ensemble_id": 1, "image_id": 2, "teacher_no": 0}])
     assert_rows(jobs.vote_histogram(spark, tables), [(1, 1, [1, 1] + [0] * 7 + [1], 3, 4), (1, 2, [0] * 10, 0, 1)])
@@ -35,7 +43,8 @@ def test_ties_go_low_and_invalid_predictions_are_rejected(spark, make_tables):
 @pytest.mark.parametrize("votes", [[30, 20, 0], [0, 25, 0, 0, 15, 0, 0, 0, 10, 0]])
 def test_equal_votes_get_independent_noise_on_every_class(spark, votes):
     queries = spark.range(40_000).withColumns({"votes": F.lit(votes), "sigma": F.lit(15.0)})
-    answers = Counter(dict(voting.with_noisy_label(queries, ["id"], SEED).groupBy("noisy_label").count().collect()))
+    answered = voting.with_noisy_label(queries, ["id"], SEED, len(votes))
+    answers = Counter(dict(answered.groupBy("noisy_label").count().collect()))
     expected = np.bincount(simulated_answers(votes, 15.0, 400_000)) / 10
     assert all(abs(answers[label] - count) < 5 * math.sqrt(count) for label, count in enumerate(expected))
 
@@ -63,7 +72,9 @@ def test_label_accuracy_follows_the_noise(spark, small):
     assert set(tradeoff) == {(row.ensemble_id, sigma) for row in tallies for sigma in (6.7, 57, 200)}
     for (ensemble, sigma), row in tradeoff.items():
         votes, labels = zip(*[(t.votes, truth[t.image_id]) for t in tallies if t.ensemble_id == ensemble])
-        assert (row.queries, row.plurality_accuracy) == pytest.approx((len(votes), np.mean(np.argmax(votes, 1) == labels)))
+        assert (row.queries, row.plurality_accuracy) == pytest.approx(
+            (len(votes), np.mean(np.argmax(votes, 1) == labels))
+        )
         assert abs(row.noisy_accuracy - np.mean(simulated_answers(votes, sigma) == labels)) < 2 / math.sqrt(len(votes))
         worst, _ = brute.best_epsilon({order: len(votes) * order / sigma**2 for order in ORDERS})
         assert row.epsilon_worst_case == pytest.approx(worst)

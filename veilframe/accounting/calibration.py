@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilframe.accounting import labellings, worst_case
+from veilframe.accounting import labellings, smoothing, worst_case
 from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of, number_array
 from veilframe.functions.normal_tail import inverse_log_erfc
@@ -130,7 +130,7 @@ def calibrate(
     while not (trials := searches.select(*search, F.explode("trials").alias("sigma"))).isEmpty():
         work = join_null_safe(blocks.drop("sigma"), broadcast_if_small(trials), keys)
         passed = (
-            labellings.smooth_epsilon(work, [*search, "sigma"], delta, ceiling="target_eps")
+            smoothing.smooth_epsilon(work, [*search, "sigma"], delta, ceiling="target_eps")
             .where("epsilon <= target_eps")
             .groupBy(*search)
             .agg(F.collect_list(F.struct("sigma", "epsilon")).alias("passed"))

@@ -1,11 +1,8 @@
-"""Data-dependent accounts of whole labellings by Gaussian noisy max, with the cost of publishing them.
+"""Data-dependent accounts of whole labellings by Gaussian noisy max.
 
 Queries with the same sorted votes cost the same, so they are counted first. The distinct histograms of a labelling
 are then hashed into blocks of bounded size, which spreads a large labelling over the cluster. Each block yields
 partial sums, and Spark adds them up per labelling.
-
-A data-dependent epsilon is itself private. It may be published only with noise scaled to its smooth sensitivity
-(Nissim, Raskhodnikova and Smith 2007). :func:`smooth_epsilon` charges for that noise but does not add it.
 """
 
 import math
@@ -13,27 +10,25 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe import arrow
 from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, conversion_cost
-from veilframe.accounting.vote_bounds import CostCurves, is_data_dependent, total_cost
-from veilframe.functions.literals import as_column, number_array
+from veilframe.accounting.vote_bounds import log_flip_bound, query_costs, unanimous
+from veilframe.arrow import beside, repeat_row, to_matrix
+from veilframe.functions.literals import ddl
 from veilframe.functions.scores import vote_total
-from veilframe.operators.joins import join_group_facts, join_null_safe
-from veilframe.runtime import broadcast_if_small, checkpoint, spread
-from veilframe.validation import require_positive
-
-BLOCK_HISTOGRAMS = 256
+from veilframe.operators.joins import join_group_facts
+from veilframe.runtime import checkpoint, spread
+from veilframe.validation import require_delta, require_positive
 
-# Local sensitivity at distance d is discounted by exp(-SMOOTHING * d / order). The analysis needs a value below 1/2.
-SMOOTHING = 0.49
+BLOCK_HISTOGRAMS = 512
+PROBE_EVERY = 8
 
 # 82 noise levels: 5 to 29 by 1, 30 to 78 by 2, 80 to 155 by 5, and 160 to 310 by 10.
 SIGMA_GRID = tuple(map(float, (*range(5, 30), *range(30, 80, 2), *range(80, 160, 5), *range(160, 320, 10))))
 
-BlockResult = dict[str, np.ndarray]
+Columns = dict[str, np.ndarray]
 
 
 def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,45 +37,38 @@ def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
     A block has ``tallies`` of sorted ``votes`` and their ``copies``, and its labelling's number of ``queries`` and
     of ``teachers``, which is the largest vote total. If the queries have a ``sigma``, a block has only one.
     """
-    setting = [*keys, "sigma"] if "sigma" in queries.columns and "sigma" not in keys else list(keys)
-    tallies = queries.groupBy(*setting, F.sort_array("votes", asc=False).alias("votes")).agg(F.count("*").alias("copies"))
+    setting = [column for column in queries.columns if column in {*keys, "sigma"}]
+    ranked = F.sort_array("votes", asc=False).alias("votes")
+    tallies = queries.groupBy(*setting, ranked).agg(F.count("*").alias("copies"))
     labellings = tallies.groupBy(*keys).agg(
         F.count("*").alias("n"), F.sum("copies").alias("queries"), F.max(vote_total("votes")).alias("teachers")
     )
     return checkpoint(
         join_group_facts(tallies, labellings, keys)
-        .withColumn("block", F.pmod(F.xxhash64("votes"), F.ceil(F.col("n") / BLOCK_HISTOGRAMS)))
+        .withColumn("block", F.expr(f"pmod(xxhash64(votes), ceil(n / {BLOCK_HISTOGRAMS}))"))
         .groupBy(*setting, "queries", "teachers", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("votes", "copies"))).alias("tallies"))
+        .agg(F.expr("sort_array(collect_list(struct(votes, copies))) AS tallies"))
     )
 
 
-def _per_block(
-    blocks: DataFrame, keep: Sequence[str], schema: str, compute: Callable[[np.ndarray, np.ndarray, dict], BlockResult]
+def per_block(
+    blocks: DataFrame, keep: Sequence[str], schema: str, compute: Callable[[np.ndarray, np.ndarray, dict], Columns]
 ) -> DataFrame:
-    """Run ``compute(histograms, copies, the block's other columns)`` on every block, evenly over the cluster."""
+    """Run ``compute(histograms, copies, the block's other columns)`` on every block, evenly over the cluster.
+
+    Its result has the columns of ``schema``, or none, and follows the block's ``keep`` columns.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = batch.select(keep)
             for row, block in enumerate(batch.drop_columns(["tallies"]).to_pylist()):
                 votes, copies = batch["tallies"][row].values.flatten()
-                columns = compute(arrow.to_matrix(votes).astype(np.int64), copies.to_numpy().astype(float), block)
-                if columns:
-                    yield arrow.beside(arrow.repeat_row(kept, row, len(next(iter(columns.values())))), columns)
+                if columns := compute(to_matrix(votes), copies.to_numpy().astype(float), block):
+                    yield beside(repeat_row(kept, row, len(next(iter(columns.values())))), columns)
 
     identity = [name for name in blocks.columns if name != "tallies"]
-    return spread(blocks, *identity).mapInArrow(run, f"{arrow.ddl(blocks, keep)}, {schema}")
-
-
-def _sum_by_order(partial: DataFrame, keys: Sequence[str], orders: Sequence[float], *columns: str) -> DataFrame:
-    """Add up arrays that hold one value per order."""
-    return (
-        partial.select(*keys, *columns[1:], F.posexplode(columns[0]).alias("position", columns[0]))
-        .groupBy(*keys, "position")
-        .agg(F.sum(columns[0]).alias(columns[0]), *[F.expr(f"sum({name}[position]) AS {name}") for name in columns[1:]])
-        .select(*keys, number_array(orders)[F.col("position")].alias("rdp_order"), *columns)
-    )
+    return spread(blocks, F.xxhash64(*identity)).mapInArrow(run, f"{ddl(blocks, keep)}, {schema}")
 
 
 def plain_epsilon(
@@ -89,10 +77,12 @@ def plain_epsilon(
     """Per labelling, the data-dependent ``epsilon`` and ``best_order`` at the noise its queries were answered with."""
     grid = np.array(checked_orders(orders))
 
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> BlockResult:
-        return {"rdp": total_cost(ranked, copies, block["sigma"], grid)[None]}
+    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
+        sigma = block["sigma"]
+        return {"rdp_order": grid, "rdp": copies @ query_costs(log_flip_bound(ranked, sigma), sigma, grid)}
 
-    return best_epsilon(_sum_by_order(_per_block(blocks, keys, "rdp array<double>", compute), keys, grid, "rdp"), keys, delta)
+    partial = per_block(blocks, keys, "rdp_order double, rdp double", compute)
+    return best_epsilon(partial.groupBy(*keys, "rdp_order").agg(F.sum("rdp").alias("rdp")), keys, delta)
 
 
 def epsilon_by_sigma(
@@ -102,133 +92,35 @@ def epsilon_by_sigma(
     delta: float = DELTA,
     orders: Sequence[float] = ORDERS,
 ) -> DataFrame:
-    """Per labelling and trial ``sigma``, the data-dependent ``epsilon`` had all its queries had that noise."""
-    require_positive(sigma=min(sigmas))
-    grid, trials = np.array(checked_orders(orders)), np.unique(np.array(sigmas, dtype=float))
+    """Per labelling and trial ``sigma``, the data-dependent ``epsilon`` had all its queries had that noise.
 
-    def compute(ranked: np.ndarray, copies: np.ndarray, _: dict) -> BlockResult:
-        return {"sigma": trials, "rdp": np.stack([total_cost(ranked, copies, sigma, grid) for sigma in trials])}
+    Costs rise with the order, and another block's queries cost between unanimous votes and the worst case. From
+    every few orders a block can therefore prove that most others cannot give the minimum, and it skips those. The
+    minimum is taken over the orders that no block has skipped, and is exact.
+    """
+    require_positive(sigma=min(sigmas))
+    require_delta(delta)
+    grid = np.array(checked_orders(orders))
+    probes, conversion = grid[::PROBE_EVERY], math.log(1 / delta) / (grid - 1)
+
+    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
+        others, rows = block["queries"] - copies.sum(), []
+        with_cheapest = np.vstack([ranked, unanimous(block["teachers"], ranked.shape[1])])
+        for sigma in set(sigmas):
+            log_q = log_flip_bound(with_cheapest, sigma)
+            costs = query_costs(log_q, sigma, probes)
+            own = copies @ costs[:-1]
+            at_most = (own + others * probes / sigma**2 + conversion[::PROBE_EVERY]).min() * (1 + 1e-12)
+            at_least = (own + others * costs[-1]).repeat(PROBE_EVERY)[: len(grid)] + conversion
+            kept = grid[at_least <= at_most]
+            rows.append(np.broadcast_arrays(sigma, kept, copies.sum(), copies @ query_costs(log_q[:-1], sigma, kept)))
+        return dict(zip(["sigma", "rdp_order", "covered", "rdp"], np.hstack(rows)))
 
-    partial = _per_block(blocks, keys, "sigma double, rdp array<double>", compute)
     return (
-        _sum_by_order(partial, [*keys, "sigma"], grid, "rdp")
+        per_block(blocks, [*keys, "queries"], "sigma double, rdp_order double, covered double, rdp double", compute)
+        .groupBy(*keys, "queries", "sigma", "rdp_order")
+        .agg(F.sum("covered").alias("covered"), F.sum("rdp").alias("rdp"))
+        .where("covered = queries")
         .groupBy(*keys, "sigma")
         .agg(F.min(F.col("rdp") + conversion_cost("rdp_order", delta)).alias("epsilon"))
     )
-
-
-def discount(distance: str | Column, order: str | Column) -> Column:
-    """The weight of local sensitivity at ``distance`` in the smooth sensitivity."""
-    return F.exp(as_column(distance) * -SMOOTHING / as_column(order))
-
-
-def publication_cost(sensitivity: str | Column, order: str | Column) -> Column:
-    """The Rényi cost of publishing a figure with normal noise scaled to its smooth ``sensitivity``.
-
-    This is Theorem 23 of Papernot et al. 2018, at the noise that minimizes the cost plus two deviations of it.
-    """
-    order = as_column(order)
-    for_noise = F.cbrt(order * F.exp(2 * SMOOTHING / order) * F.pow(sensitivity, 2))
-    return for_noise + (SMOOTHING - math.log(1 - 2 * SMOOTHING) / 2) / (order - 1)
-
-
-def query_sensitivities(
-    queries: DataFrame, keys: Sequence[str], ids: Sequence[str], orders: Sequence[float], *, smooth: bool = False
-) -> DataFrame:
-    """Per query and ``rdp_order``: its local sensitivity ``by_distance`` from 0, or just its ``smooth_sensitivity``.
-
-    Queries are spread by their ``ids`` and sorted within a task, so that equal histograms fall into the same chunk
-    and are walked once.
-    """
-    grid, keep = np.array(checked_orders(orders)), [*ids, *keys]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in arrow.runs(batch, ["sigma", "teachers"], 4 * BLOCK_HISTOGRAMS):
-                ranked, which = np.unique(arrow.to_matrix(chunk["votes"]).astype(np.int64), axis=0, return_inverse=True)
-                curves = CostCurves.of(chunk["sigma"][0].as_py(), chunk["teachers"][0].as_py(), ranked.shape[1], grid)
-                for order, bounds in zip(grid, curves.sensitivities(ranked)):
-                    if smooth:
-                        bounds = (bounds * np.exp(-SMOOTHING / order * np.arange(curves.teachers))).max(axis=1)
-                    yield arrow.beside(chunk.select(keep), {"rdp_order": np.full(len(which), order), name: bounds[which]})
-
-    name, data_type = ("smooth_sensitivity", "double") if smooth else ("by_distance", "array<double>")
-    ensembles = queries.groupBy(*keys).agg(F.count("*").alias("n"), F.max(vote_total("votes")).alias("teachers"))
-    ranked = join_group_facts(queries, ensembles, keys, spread_by=ids).select(
-        *keep, "sigma", "teachers", F.sort_array("votes", asc=False).alias("votes")
-    )
-    schema = f"{arrow.ddl(queries, keep)}, rdp_order double, {name} {data_type}"
-    return spread(ranked, *ids).sortWithinPartitions("sigma", "teachers", "votes").mapInArrow(run, schema)
-
-
-def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independent: bool = False) -> DataFrame:
-    """Per labelling and each order in its blocks' ``orders`` column, the ``smooth_sensitivity`` of its total cost.
-
-    Local sensitivities are summed over the queries first and discounted afterwards. With ``skip_independent``,
-    queries add nothing at orders where their cost is the same whatever the votes.
-    """
-
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> BlockResult:
-        ensemble = block["sigma"], block["teachers"], ranked.shape[1]
-        grid = np.sort(block["orders"])
-        if skip_independent:
-            grid = grid[is_data_dependent(*ensemble, grid)]
-        if not len(grid):
-            return {}
-        totals = [copies @ bounds for bounds in CostCurves.of(*ensemble, grid).sensitivities(ranked)]
-        return {"rdp_order": grid, "by_distance": np.stack(totals)}
-
-    return (
-        _per_block(blocks.where("size(orders) > 0"), keys, "rdp_order double, by_distance array<double>", compute)
-        .select(*keys, "rdp_order", F.posexplode("by_distance").alias("distance", "sensitivity"))
-        .groupBy(*keys, "rdp_order", "distance")
-        .agg(F.sum("sensitivity").alias("sensitivity"))
-        .groupBy(*keys, "rdp_order")
-        .agg(F.max(F.col("sensitivity") * discount("distance", "rdp_order")).alias("smooth_sensitivity"))
-    )
-
-
-def smooth_epsilon(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    delta: float = DELTA,
-    orders: Sequence[float] = ORDERS,
-    *,
-    ceiling: str | None = None,
-) -> DataFrame:
-    """Per labelling, ``epsilon`` and ``best_order`` including the cost of publishing that epsilon.
-
-    Smooth sensitivity is by far the dearest part, and it lies between zero and every query's steepest step. A cheap
-    first pass therefore brackets epsilon at each order, and the second visits only the orders that can still win.
-    ``ceiling`` may name a key column above which epsilon is of no interest; such a labelling then gets some value
-    above the ceiling, or no row.
-    """
-    grid = np.array(checked_orders(orders))
-    steepest = {}
-
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> BlockResult:
-        ensemble = block["sigma"], block["teachers"], ranked.shape[1]
-        if ensemble not in steepest:
-            steepest.clear()
-            dependent = is_data_dependent(*ensemble, grid)
-            steepest[ensemble] = np.zeros(len(grid))
-            steepest[ensemble][dependent] = CostCurves.of(*ensemble, grid[dependent]).foot_and_steepest()[1]
-        return {"rdp": total_cost(ranked, copies, block["sigma"], grid)[None], "most": copies.sum() * steepest[ensemble][None]}
-
-    def epsilon_if(sensitivity: Column) -> Column:
-        charge = F.when(F.col("most") > 0, publication_cost(sensitivity, "rdp_order")).otherwise(0)
-        return F.col("rdp") + charge + conversion_cost("rdp_order", delta)
-
-    partial = _per_block(blocks, keys, "rdp array<double>, most array<double>", compute)
-    entry = F.struct("rdp_order", "rdp", "most", epsilon_if(F.lit(0.0)).alias("at_least"))
-    contenders = broadcast_if_small(
-        _sum_by_order(partial, keys, grid, "rdp", "most")
-        .groupBy(*keys)
-        .agg(F.collect_list(entry).alias("curve"), F.min(epsilon_if(F.col("most"))).alias("at_most"))
-        .select(*keys, F.expr(f"filter(curve, entry -> entry.at_least <= least(at_most, {ceiling or 'NULL'})) AS curve"))
-    )
-    work = join_null_safe(blocks, contenders, keys).selectExpr("*", "filter(curve, entry -> entry.most > 0).rdp_order AS orders")
-    charge = F.when(F.col("smooth_sensitivity") > 0, publication_cost("smooth_sensitivity", "rdp_order"))
-    charges = smooth_sensitivity(work.drop("curve"), keys, skip_independent=True).select(*keys, "rdp_order", charge.alias("rdp"))
-    costs = contenders.select(*keys, F.inline("curve")).select(*charges.columns)
-    return best_epsilon(costs.union(charges).groupBy(*keys, "rdp_order").agg(F.sum("rdp").alias("rdp")), keys, delta)

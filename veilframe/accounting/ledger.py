@@ -17,12 +17,15 @@ def totals_by_order(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
     An entry is usable if its order is finite and above 1, and its cost finite and not negative. Of several at one
     order, the largest counts. An extra row with a null order counts all charges, those without a curve too.
     """
-    usable = "entry.rdp_order > 1 AND entry.rdp >= 0 AND greatest(entry.rdp_order, entry.rdp) < double('infinity')"
-    first_of_order = "NOT entry.rdp_order <=> get(entries, position - 1).rdp_order"
+    infinity, previous = "double('infinity')", "get(entries, position - 1)"
+    usable = f"entry.rdp_order > 1 AND entry.rdp >= 0 AND greatest(entry.rdp_order, entry.rdp) < {infinity}"
+    # Entries descend by order and cost, and NaN sorts above infinity.
+    outranked = f"coalesce({previous}.rdp_order = entry.rdp_order AND {previous}.rdp < {infinity}, false)"
     return (
-        charges.selectExpr(*keys, f"sort_array(filter(curve, entry -> {usable}), false) AS entries")
-        .selectExpr(*keys, f"filter(entries, (entry, position) -> {first_of_order}) AS entries")
-        .selectExpr(*keys, "inline(concat(coalesce(entries, array()), array(NULL)))")
+        charges.selectExpr(*keys, "concat(array(NULL), coalesce(sort_array(curve, false), array())) AS entries")
+        .selectExpr("*", "posexplode(entries) AS (position, entry)")
+        .where(f"position = 0 OR {usable} AND NOT {outranked}")
+        .select(*keys, "entry.*")
         .groupBy(*keys, "rdp_order")
         .agg(F.count("*").alias("charges"), F.sum("rdp").alias("rdp"))
     )

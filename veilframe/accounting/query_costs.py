@@ -5,7 +5,8 @@ If q bounds the chance that noise changes the answer, a query costs at most
     ln((1 - q)·a^(order - 1) + q·b^(order - 1)) / (order - 1),
 
 where a and b depend on the mechanism. Clear votes have a tiny q and cost far less than the worst case. Everything
-is computed from logarithms, since q can be smaller than any double. The input has ``votes`` and ``sigma``.
+is computed from logarithms, since q can be smaller than any double. The input has one row per query, with an id,
+``votes`` and ``sigma``.
 
 These costs are functions of the private votes. They are for the data owner, not for release.
 """
@@ -20,30 +21,32 @@ from veilframe.functions.literals import each_of
 from veilframe.functions.normal_tail import erfcx_sql
 
 
-def _with_flip_bound(queries: DataFrame, scale: str, log_sum: str) -> DataFrame:
-    """``log_sum`` adds up the chances of the other classes, from their ``_gaps`` to the winner in ``scale`` units."""
-    sound = "if(sigma > 0, true, raise_error('sigma must be positive'))"
-    gaps = f"transform(slice(_ranked, 2, size(_ranked)), votes -> (_ranked[0] - votes) / ({scale}))"
+def _with_flip_bound(queries: DataFrame, scale: str, factor: str, exponent: str) -> DataFrame:
+    """Sum ``factor * exp(-exponent)`` over the other classes, whose gaps to the winner are ``_x`` times ``scale``.
+
+    The runner-up's exponential is taken out of the sum, so the sum cannot underflow. Rows are expanded and grouped
+    again rather than folded with an array function, which Spark would interpret instead of compile.
+    """
+    checked = f"if(sigma > 0, {scale}, raise_error('sigma must be positive'))"
     return (
-        queries.withColumn("_ranked", F.sort_array("votes", asc=False))
-        .withColumn("_gaps", F.expr(f"if({sound}, {gaps}, NULL)"))
-        .withColumn("log_q", F.expr(f"least({log_sum}, log1p(-1 / size(_ranked)))"))
-        .drop("_ranked", "_gaps")
+        queries.selectExpr("*", "sort_array(votes, false) AS _ranked", f"{checked} AS _scale")
+        .selectExpr("*", "explode(slice(_ranked, 2, size(_ranked))) AS _rival")
+        .selectExpr("*", "(_ranked[0] - _rival) / _scale AS _x", "(_ranked[0] - _ranked[1]) / _scale AS _nearest")
+        .selectExpr("*", "2 / (2 + _x) AS _t", f"{exponent.format(x='_nearest')} AS _shift")
+        .groupBy(*queries.columns)
+        .agg(F.expr(f"ln(sum({factor} * exp(_shift - {exponent.format(x='_x')}))) - max(_shift) AS log_q"))
+        .withColumn("log_q", F.expr("least(log_q, log1p(-1 / size(votes)))"))
     )
 
 
 def with_gaussian_flip_bound(queries: DataFrame) -> DataFrame:
     """Add ``log_q`` for normal noise: q sums erfc(gap / (2·sigma)) / 2 over the other classes, up to 1 - 1/classes."""
-    term = f"{erfcx_sql('t')} * exp(_gaps[0] * _gaps[0] - x * x)"
-    terms = f"zip_with(_gaps, transform(_gaps, x -> 2 / (2 + x)), (x, t) -> {term})"
-    log_sum = f"ln(aggregate({terms}, 0D, (total, term) -> total + term) / 2) - _gaps[0] * _gaps[0]"
-    return _with_flip_bound(queries, "2 * sigma", log_sum)
+    return _with_flip_bound(queries, "2 * sigma", f"{erfcx_sql('_t')} / 2", "{x} * {x}")
 
 
 def with_laplace_flip_bound(queries: DataFrame) -> DataFrame:
     """Add ``log_q`` for Laplace noise of scale sigma: q sums (2 + h)·exp(-h) / 4 with h = gap / sigma."""
-    log_sum = "ln(aggregate(_gaps, 0D, (total, h) -> total + (2 + h) * exp(_gaps[0] - h)) / 4) - _gaps[0]"
-    return _with_flip_bound(queries, "sigma", log_sum)
+    return _with_flip_bound(queries, "sigma", "(2 + _x) / 4", "{x}")
 
 
 def with_log_tail(df: DataFrame, x: Column) -> DataFrame:

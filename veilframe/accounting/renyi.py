@@ -39,7 +39,8 @@ def conversion_cost(order: str | Column, delta: float) -> Column:
 
 def epsilon_at(rdp: str | Column, order: str | Column, delta: float) -> Column:
     """A struct of ``epsilon`` and ``best_order``. The least one has the best order, the smallest on ties."""
-    return F.struct((as_column(rdp) + conversion_cost(order, delta)).alias("epsilon"), as_column(order).alias("best_order"))
+    epsilon = as_column(rdp) + conversion_cost(order, delta)
+    return F.struct(epsilon.alias("epsilon"), as_column(order).alias("best_order"))
 
 
 def best_epsilon(curves: DataFrame, keys: Sequence[str], delta: float = DELTA) -> DataFrame:

@@ -19,8 +19,8 @@ from veilframe.runtime import checkpoint
 
 def _with_test_cost(df: DataFrame, orders: Sequence[float]) -> DataFrame:
     """Cost a test in which the top count has a ``lead``, possibly negative, over the threshold."""
-    tests = df.withColumn("_test_sigma", F.expr("sqrt(2) * sigma"))
-    return with_gaussian_cost(with_log_tail(tests, F.expr("lead / _test_sigma")), orders, "_test_sigma").drop("_test_sigma")
+    tests = with_log_tail(df.withColumn("_deviation", F.expr("sqrt(2) * sigma")), F.expr("lead / _deviation"))
+    return with_gaussian_cost(tests, orders, "_deviation").drop("_deviation")
 
 
 def with_threshold_cost(queries: DataFrame, consensus: float, orders: Sequence[float]) -> DataFrame:
@@ -29,7 +29,8 @@ def with_threshold_cost(queries: DataFrame, consensus: float, orders: Sequence[f
     The threshold is the share ``consensus`` of the query's votes.
     """
     leads = queries.withColumn("lead", F.array_max("votes") - vote_total("votes") * consensus)
-    return _with_test_cost(leads, orders).withColumn("pass_probability", F.expr("if(lead > 0, -expm1(log_q), exp(log_q))"))
+    passing = F.expr("if(lead > 0, -expm1(log_q), exp(log_q))")
+    return _with_test_cost(leads, orders).withColumn("pass_probability", passing)
 
 
 def local_sensitivity(queries: DataFrame, keys: Sequence[str], consensus: float, order: float) -> DataFrame:
@@ -56,12 +57,13 @@ def local_sensitivity(queries: DataFrame, keys: Sequence[str], consensus: float,
         .groupBy("teachers", "sigma")
         .agg(F.expr("sort_array(collect_list(struct(count, step))).step AS steps"))
     )
-    reachable = "greatest(get(steps, top - distance), get(steps, top + distance))"
+    steeper = "greatest(get(steps, top - distance), get(steps, top + distance))"
+    per_query = f"if(distance < greatest(top, teachers - top), {steeper}, 0)"
     return (
         tops.join(steps, ["teachers", "sigma"])
         .withColumn("distance", F.expr("explode(sequence(0, teachers - 1))"))
         .groupBy(*keys, "distance")
-        .agg(F.expr(f"sum(if(distance < greatest(top, teachers - top), queries * {reachable}, 0)) AS local_sensitivity"))
+        .agg(F.expr(f"sum(queries * {per_query}) AS local_sensitivity"))
     )
 
 

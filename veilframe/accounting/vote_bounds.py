@@ -7,7 +7,6 @@ of Papernot et al. 2018, Theorem 6 and Appendix B. ``ranked`` holds a histogram
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -18,12 +17,17 @@ ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
 
+def unanimous(teachers: int, classes: int) -> np.ndarray:
+    """The one histogram that costs the least."""
+    return np.array([[teachers] + [0] * (classes - 1)])
+
+
 def log_flip_bound(ranked: np.ndarray, sigma: float) -> np.ndarray:
     """ln q per histogram. Gaps are small integers, so each tail is computed once and looked up."""
-    gaps = ranked[:, :1] - ranked[:, 1:]
-    tails = log_erfc(np.arange(gaps.max(initial=0) + 1) / (2 * sigma))[gaps]
-    total = tails[:, 0] + np.log(np.exp(tails - tails[:, :1]).sum(axis=1) / 2)
-    return np.minimum(total, math.log1p(-1 / ranked.shape[1]))
+    gaps = ranked[:, 0] - ranked[:, 1:].T
+    tails = log_erfc(np.arange(gaps.max(initial=0) + 1) / (2 * sigma))[np.ascontiguousarray(gaps)]
+    largest = tails.max(axis=0)
+    return np.minimum(largest + np.log(np.exp(tails - largest).sum(axis=0) / 2), math.log1p(-1 / ranked.shape[1]))
 
 
 def _terms(log_q: np.ndarray, sigma: float) -> np.ndarray:
@@ -32,7 +36,7 @@ def _terms(log_q: np.ndarray, sigma: float) -> np.ndarray:
     log_stay = np.log1p(-np.exp(log_q))
     with np.errstate(divide="ignore"):
         log_a = log_stay - np.log1p(-np.exp(-(((mu - 1) / sigma) ** 2)))
-    return np.stack([log_stay, log_a, log_q, (2 * mu + 1) / sigma**2])
+    return np.array([log_stay, log_a, log_q, (2 * mu + 1) / sigma**2])
 
 
 def _bound(terms: np.ndarray, order: np.ndarray | float) -> np.ndarray:
@@ -40,52 +44,85 @@ def _bound(terms: np.ndarray, order: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(log_stay + (order - 1) * log_a, log_q + (order - 1) * log_b) / (order - 1)
 
 
-def total_cost(ranked: np.ndarray, copies: np.ndarray, sigma: float, orders: np.ndarray) -> np.ndarray:
-    """The block's summed Rényi cost at each of the ascending ``orders``."""
-    worst = orders / sigma**2
-    log_q = log_flip_bound(ranked, sigma)
+def query_costs(log_q: np.ndarray, sigma: float, orders: np.ndarray) -> np.ndarray:
+    """The Rényi cost of each histogram (rows) at each of the ascending ``orders`` (columns)."""
+    costs = np.tile(orders / sigma**2, (len(log_q), 1))
     mu = sigma * np.sqrt(-log_q)
     with np.errstate(divide="ignore", invalid="ignore"):
         clear = np.log((mu + 1) / (mu - 1)) <= (2 * mu - 1) / sigma**2
     # Only clear votes save anything on the worst case, and only at orders below mu + 1.
-    reach = np.searchsorted(orders, mu[clear].max(initial=0) + 1)
-    bounds = _bound(_terms(log_q[clear, None], sigma), orders[:reach])
-    savings = np.where(mu[clear, None] > orders[:reach] - 1, np.maximum(worst[:reach] - bounds, 0), 0)
-    total = copies.sum() * worst
-    total[:reach] -= copies[clear] @ savings
-    return total
+    low = orders[orders < mu[clear].max(initial=0) + 1]
+    if len(low):
+        bounds = np.where(mu[clear, None] > low - 1, _bound(_terms(log_q[clear, None], sigma), low), np.inf)
+        costs[clear, : len(low)] = np.minimum(bounds, low / sigma**2)
+    return costs
+
+
+def is_data_dependent(sigma: float, teachers: int, classes: int, orders: np.ndarray) -> np.ndarray:
+    """Per order, whether any votes could cost less than the worst case."""
+    worst = orders / sigma**2
+    (least,) = query_costs(log_flip_bound(unanimous(teachers, classes), sigma), sigma, orders)
+    return worst - least > ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * worst
+
+
+def _walks(ranked: np.ndarray, sigma: float) -> list[np.ndarray]:
+    """Every stop on each histogram's two walks, as flat arrays: row, distance, ln q, the previous ln q, direction.
+
+    The firming walk gives the leader one vote at a time from whoever is second. The other takes them from the
+    leader to the runner-up, until the two are level.
+    """
+    spare = ranked[:, 1:].sum(axis=1)
+    rivals, everyone = np.repeat(ranked[None, :, 1:], spare.max() + 1, axis=0), np.arange(len(ranked))
+    for before, after in zip(rivals, rivals[1:]):
+        after[:] = before
+        after[everyone, before.argmax(axis=1)] -= 1
+
+    stops = []
+    for firming, length in ((True, spare), (False, (ranked[:, 0] - ranked[:, 1]) // 2)):
+        row, distance = np.nonzero(np.arange(length.max() + 1) <= length[:, None])
+        states = ranked[row]
+        if firming:
+            states[:, 0] += distance
+            states[:, 1:] = rivals[distance, row]
+        else:
+            states[:, 0] -= distance
+            states[:, 1] += distance
+        log_q = log_flip_bound(states, sigma)
+        previous = np.where(distance > 0, np.roll(log_q, 1), log_q)
+        stops.append((row, distance, log_q, previous, np.full(len(row), firming)))
+    return [np.concatenate(parts) for parts in zip(*stops)]
 
 
-@dataclass(frozen=True)
 class CostCurves:
-    """For one ensemble and noise, a query's cost at each order as a function of ln q.
+    """For one noise and number of classes, a query's cost at each order as a function of ln q.
 
     A curve follows the data-dependent bound up to its ``knee`` and is flat at the worst case beyond it. It is
     steepest between ``foot`` and knee, which are one vote apart; there one vote moves it by ``steepest``.
     """
 
-    sigma: float
-    teachers: int
-    classes: int
-    orders: np.ndarray
-    knee: np.ndarray
+    def __init__(self, sigma: float, classes: int, orders: np.ndarray) -> None:
+        self.sigma, self.classes, self.orders = sigma, classes, orders
+        self.knee = self._find_knees()
+        self.foot = self._around(self.knee)[0]
+        around_foot = np.array([self._around(self.foot)[0], self.foot, self.knee])
+        self.steepest = self._step(_terms(around_foot, sigma), orders, self.knee)
 
-    @classmethod
-    def of(cls, sigma: float, teachers: int, classes: int, orders: np.ndarray) -> "CostCurves":
-        """Find all orders' knees together, by bisection below the largest ln q at which the bound holds."""
+    def _find_knees(self) -> np.ndarray:
+        """Where the bound meets the worst case, by bisection below the largest ln q at which the bound holds."""
 
-        def exceeds(log_q: np.ndarray) -> np.ndarray:
-            return _bound(_terms(log_q, sigma), orders) >= orders / sigma**2
+        def excess(log_q: np.ndarray) -> np.ndarray:
+            return _bound(_terms(log_q, self.sigma), self.orders) - self.orders / self.sigma**2
 
-        high = -(np.maximum(1 + 1 / sigma, (orders - 0.99) / sigma) ** 2)
-        low = high
-        while (too_high := exceeds(low)).any():
-            low = np.where(too_high, 2 * low, low)
-        while (high - low > -1e-13 * low).any():
+        low = high = -(np.maximum(1 + 1 / self.sigma, (self.orders - 0.99) / self.sigma) ** 2)
+        while (above := excess(low) >= 0).any():
+            low, high = np.where(above, 2 * low, low), np.where(above, low, high)
+        for _ in range(20):
             middle = (low + high) / 2
-            above = exceeds(middle)
+            above = excess(middle) >= 0
             low, high = np.where(above, low, middle), np.where(above, middle, high)
-        return cls(sigma, teachers, classes, orders, high)
+        # A chord through so narrow a bracket doubles the correct digits.
+        under, over = excess(low), excess(high)
+        return low + (high - low) * np.divide(under, under - over, out=np.zeros_like(low), where=over > under)
 
     def _around(self, log_q: np.ndarray) -> np.ndarray:
         """The least ln q after one changed vote, ln q itself, and the greatest."""
@@ -93,69 +130,29 @@ class CostCurves:
         x = inverse_log_erfc(log_q - share)
         lower, upper = (share + log_erfc(np.maximum(x + shift / self.sigma, 0)) for shift in (1, -1))
         # Every knee lies below ln q = -1, so capping there changes no cost.
-        return np.stack([lower, log_q, np.minimum(upper, -1.0)])
+        return np.array([lower, log_q, np.minimum(upper, -1.0)])
 
     def _step(self, terms: np.ndarray, order: np.ndarray | float, knee: np.ndarray | float) -> np.ndarray:
         lower, here, upper = np.where(terms[2] < knee, _bound(terms, order), order / self.sigma**2)
         return np.maximum(upper - here, here - lower)
 
-    def foot_and_steepest(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per order: where the steepest stretch starts, and the most that one vote moves the cost."""
-        around = self._around(self._around(self.knee)[0])
-        around[2] = self.knee
-        return around[1], self._step(_terms(around, self.sigma), self.orders, self.knee)
-
-    def sensitivities(self, ranked: np.ndarray) -> Iterator[np.ndarray]:
+    def sensitivities(self, ranked: np.ndarray, teachers: int) -> Iterator[np.ndarray]:
         """Per order, a matrix of each histogram's local sensitivity at the distances 0 to ``teachers - 1``.
 
         At distance d, the worst histogram is the one that has walked d votes toward the steepest stretch. The
         walks do not depend on the order, so they are made once; an order only decides where each one ends.
         """
-        feet, steepest = self.foot_and_steepest()
         row, distance, log_q, previous, firming = _walks(ranked, self.sigma)
-        needed = np.where(firming, previous > self.knee.min(), previous < feet.max())
-        row, distance, previous, firming = row[needed], distance[needed], previous[needed], firming[needed]
-        around = self._around(log_q[needed])
+        needed = np.where(firming, previous > self.knee.min(), previous < self.foot.max())
+        cell, log_q, previous, firming = (x[needed] for x in (row * teachers + distance, log_q, previous, firming))
+        levels, level = np.unique(log_q, return_inverse=True)
+        around = self._around(levels)
         terms = _terms(around, self.sigma)
-        for order, knee, foot, most in zip(self.orders, self.knee, feet, steepest):
-            walking = np.where(firming, previous > knee, previous < foot) & ((around[1] < foot) | (around[1] > knee))
-            moving = walking & (around[0] < knee)
-            bounds = np.full((len(ranked), self.teachers), most)
-            bounds[row[walking], distance[walking]] = 0
-            bounds[row[moving], distance[moving]] = self._step(terms[..., moving], order, knee)
-            yield bounds
-
-
-def is_data_dependent(sigma: float, teachers: int, classes: int, orders: np.ndarray) -> np.ndarray:
-    """Per order, whether any votes could cost less than the worst case; unanimous votes cost the least."""
-    unanimous = np.array([[teachers] + [0] * (classes - 1)])
-    worst = orders / sigma**2
-    return worst - total_cost(unanimous, np.ones(1), sigma, orders) > ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * worst
-
-
-def _walks(ranked: np.ndarray, sigma: float) -> tuple[np.ndarray, ...]:
-    """Every stop on each histogram's two walks, as flat arrays: row, distance, ln q, the previous ln q, direction.
-
-    The firming walk gives the leader one vote at a time from whoever is second. The other takes them from the
-    leader to the runner-up, until the two are level.
-    """
-    spare = ranked[:, 1:].sum(axis=1)
-    firmer = np.repeat(ranked[:, None, :], spare.max() + 1, axis=1)
-    rivals, everyone = ranked[:, 1:].copy(), np.arange(len(ranked))
-    for distance in range(1, firmer.shape[1]):
-        rivals[everyone, rivals.argmax(axis=1)] -= 1
-        firmer[:, distance, 1:] = rivals
-
-    stops = []
-    for firming, length in ((True, spare), (False, (ranked[:, 0] - ranked[:, 1]) // 2)):
-        row, distance = np.nonzero(np.arange(length.max() + 1) <= length[:, None])
-        if firming:
-            states = -np.sort(-firmer[row, distance], axis=1)
-            states[:, 0] += distance
-        else:
-            states = ranked[row]
-            states[:, 0] -= distance
-            states[:, 1] += distance
-        log_q = log_flip_bound(states, sigma)
-        stops.append((row, distance, log_q, np.where(distance > 0, np.roll(log_q, 1), log_q), np.full(len(row), firming)))
-    return tuple(np.concatenate(parts) for parts in zip(*stops))
+        for order, knee, foot, steepest in zip(self.orders, self.knee, self.foot, self.steepest):
+            # Further than one vote beyond the knee, the curve is flat.
+            steps, sloping = np.zeros(len(levels)), np.searchsorted(around[0], knee)
+            steps[:sloping] = self._step(terms[..., :sloping], order, knee)
+            walking = np.where(firming, previous > knee, previous < foot) & ((log_q < foot) | (log_q > knee))
+            bounds = np.full(len(ranked) * teachers, steepest)
+            bounds[cell[walking]] = steps[level[walking]]
+            yield bounds.reshape(len(ranked), teachers)

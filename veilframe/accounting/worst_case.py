@@ -1,18 +1,30 @@
 """The data-independent cost of Gaussian noisy max: whatever the votes, a query costs order / sigma²."""
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from veilframe.accounting.renyi import DELTA, ORDERS, checked_orders, conversion_cost, epsilon_at
 from veilframe.functions.literals import as_column, number_array
+from veilframe.functions.scores import count_below
+from veilframe.validation import require_delta
+
+
+def _best_order(orders: Sequence[float], switches: Sequence[float], value: Column, delta: float) -> Column:
+    """Each order beats the one before it once ``value`` is below their switch, in units of ln(1/delta)."""
+    require_delta(delta)
+    negated = number_array([*(switch * math.log(delta) for switch in switches), 0.0])
+    return F.get(number_array(orders), count_below(negated, -value))
 
 
 def epsilon(precision: str | Column, delta: float = DELTA, orders: Sequence[float] = ORDERS) -> Column:
     """A struct of ``epsilon`` and ``best_order`` for queries whose 1 / sigma² add up to ``precision``."""
-    grid = number_array(checked_orders(orders))
-    return F.array_min(F.transform(grid, lambda order: epsilon_at(order * as_column(precision), order, delta)))
+    orders, precision = checked_orders(orders), as_column(precision).cast("double")
+    order = _best_order(orders, [1 / ((a - 1) * (b - 1)) for a, b in pairwise(orders)], precision, delta)
+    return epsilon_at(order * precision, order, delta)
 
 
 def needed_sigma(
@@ -20,12 +32,10 @@ def needed_sigma(
 ) -> Column:
     """A struct of the least ``needed_sigma`` that keeps ``queries`` within ``target``, and its ``best_order``.
 
-    At each order the answer has a closed form, so nothing is searched. Null if no noise is enough.
+    Both have a closed form, so nothing is searched. Null if no noise is enough.
     """
-
-    def at(order: Column) -> Column:
-        slack = as_column(target) - conversion_cost(order, delta)
-        sigma = F.sqrt(as_column(queries) * order / slack)
-        return F.when(slack > 0, F.struct(sigma.alias("needed_sigma"), order.alias("best_order")))
-
-    return F.array_min(F.transform(number_array(checked_orders(orders)), at))
+    orders, target = checked_orders(orders), as_column(target).cast("double")
+    order = _best_order(orders, [(a + b - 1) / ((a - 1) * (b - 1)) for a, b in pairwise(orders)], target, delta)
+    slack = target - conversion_cost(order, delta)
+    sigma = F.sqrt(F.try_divide(as_column(queries) * order, slack))
+    return F.when(slack > 0, F.struct(sigma.alias("needed_sigma"), order.alias("best_order")))

@@ -5,7 +5,6 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -33,7 +32,7 @@ def repeat_row(batch: pa.RecordBatch, row: int, times: int) -> pa.RecordBatch:
     return batch.take(np.full(times, row))
 
 
-def runs(batch: pa.RecordBatch, columns: Sequence[str], max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+def stretches(batch: pa.RecordBatch, columns: Sequence[str], max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` into stretches of consecutive rows that are equal in ``columns``, of at most ``max_rows``."""
     values = [batch[column].to_numpy(zero_copy_only=False) for column in columns]
     changes = np.flatnonzero(np.any([value[1:] != value[:-1] for value in values], axis=0)) + 1
@@ -41,9 +40,3 @@ def runs(batch: pa.RecordBatch, columns: Sequence[str], max_rows: int | None = N
     for start, end in zip([0, *changes], [*changes, batch.num_rows]):
         for offset in range(start, end, step):
             yield batch.slice(offset, min(step, end - offset))
-
-
-def ddl(df: DataFrame, columns: Sequence[str]) -> str:
-    """The schema of some of ``df``'s columns as text, to declare the output of a task that passes them through."""
-    types = dict(df.dtypes)
-    return ", ".join(f"`{column}` {types[column]}" for column in columns)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from veilframe import plans
 from veilframe.functions.noise import SEED_VARIABLE
+from veilframe.runtime import output_folder
 from veilframe.session import build_session
 
 
@@ -58,7 +59,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write or show its result."""
     settings = vars(build_parser().parse_args(arguments))
     job, tables, result_folder = settings.pop("job"), settings.pop("tables"), settings.pop("result")
-    result = job(build_session(), tables, **settings)
+    spark = build_session()
+    if "output" in settings:
+        settings["output"] = output_folder(spark, settings["output"])
+        print(f"Writing to {settings['output']}")
+    result = job(spark, tables, **settings)
     if result_folder:
         result.write.parquet(result_folder)
     else:

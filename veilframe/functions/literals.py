@@ -1,9 +1,9 @@
-"""Constants as Spark expressions."""
+"""Names and constants as Spark expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from numbers import Integral
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,17 @@ def as_column(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(column: str) -> str:
+    """Any column name as SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def ddl(df: DataFrame, columns: Sequence[str]) -> str:
+    """The schema of some of ``df``'s columns as SQL text."""
+    types = dict(df.dtypes)
+    return ", ".join(f"{quoted(column)} {types[column]}" for column in columns)
+
+
 def number_sql(value: float) -> str:
     """A number as SQL text. Fractions get the ``D`` suffix, without which Spark would read them as decimals."""
     return str(value) if isinstance(value, Integral) else f"{float(value)!r}D"
@@ -23,5 +34,5 @@ def number_array(values: Iterable[float]) -> Column:
 
 
 def each_of(values: Iterable[float]) -> Column:
-    """Repeat every row once per value of a fixed parameter grid."""
-    return F.explode(number_array(values))
+    """Repeat every row once per distinct value of a fixed parameter grid."""
+    return F.explode(number_array(dict.fromkeys(values)))

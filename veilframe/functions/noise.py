@@ -4,6 +4,8 @@
 figure and silently spend the budget twice. Here a row's key is the SHA-256 digest of the seed, a label naming the
 release and the row's identity, and every draw of that row is expanded from the digest.
 
+The draws are given as SQL text, so that a row's dozens of draws reach the JVM as one compiled expression.
+
 Whoever knows the seed can subtract the noise. Keep it secret, and never use it again on changed data.
 """
 
@@ -13,10 +15,8 @@ import os
 import secrets
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from veilframe.functions.literals import as_column
+from veilframe.functions.literals import number_sql, quoted
 
 SEED_VARIABLE = "VEILFRAME_SEED"
 
@@ -37,35 +37,41 @@ def generator(*parts: object) -> np.random.Generator:
     return np.random.Generator(np.random.Philox(int(_digest(*parts), 16)))
 
 
-def noise_key(seed: str | None, label: object, *identity: str | Column) -> Column:
-    """The key of one row's draws. Rows that differ in ``label`` or ``identity`` get independent draws."""
-    parts = [F.lit(_digest(resolve_seed(seed), label)[:32])]
+def key_sql(seed: str | None, label: object, *identity: str) -> str:
+    """The key of one row's draws. Rows that differ in ``label`` or in the ``identity`` columns draw independently."""
+    parts = [f"'{_digest(resolve_seed(seed), label)[:32]}'"]
     for column in identity:
-        text = as_column(column).cast("string")
+        text = f"string({quoted(column)})"
         # The length keeps ("a:b", "c") apart from ("a", "b:c"), and null apart from every string.
-        parts += [F.coalesce(F.octet_length(text), F.lit(-1)), text]
-    return F.sha2(F.concat_ws(":", *parts), 256)
+        parts += [f"string(coalesce(octet_length({text}), -1))", text]
+    # The digest is never null. Saying so spares every draw a null check.
+    return f"coalesce(sha2(concat_ws(':', {', '.join(parts)}), 256), '')"
 
 
-def _bits(key: Column, *slot: int | Column) -> Column:
-    return F.xxhash64(*map(F.lit, slot), key)
+def _bits(key: str, *slot: int) -> str:
+    return f"xxhash64({', '.join(map(str, slot))}, {key})"
 
 
-def uniform(key: Column, *slot: int | Column) -> Column:
+def uniform_sql(key: str, *slot: int) -> str:
     """A uniform draw strictly between 0 and 1; ``slot`` tells the draws of one row apart."""
-    return (F.shiftrightunsigned(_bits(key, *slot), 12) + 0.5) * 2.0**-52
+    return f"((shiftrightunsigned({_bits(key, *slot)}, 12) + 0.5D) * {number_sql(2.0**-52)})"
 
 
-def uniform_below(key: Column, bound: int, *slot: int | Column) -> Column:
+def integer_sql(key: str, bound: int, slot: int) -> str:
     """A uniform integer in ``[0, bound)``; for a 32-bit bound the modulo bias is below 2^-32."""
-    return F.pmod(_bits(key, *slot), F.lit(bound))
+    return f"pmod({_bits(key, slot)}, {bound:d}L)"
+
+
+def chance_sql(key: str, probability: float, slot: int) -> str:
+    """True with the given probability."""
+    return "true" if probability >= 1 else f"({_bits(key, slot)} < {math.ceil(probability * 2**64) - 2**63}L)"
 
 
-def laplace(key: Column, slot: int | Column = 0) -> Column:
+def laplace_sql(key: str, slot: int = 0) -> str:
     """A Laplace draw of scale 1, as the difference of two exponential draws."""
-    return F.log(uniform(key, slot, 0) / uniform(key, slot, 1))
+    return f"ln({uniform_sql(key, slot, 0)} / {uniform_sql(key, slot, 1)})"
 
 
-def gaussian(key: Column, slot: int | Column = 0) -> Column:
+def gaussian_sql(key: str, slot: int = 0) -> str:
     """A standard normal draw, by the Box-Muller transform."""
-    return F.sqrt(F.log(uniform(key, slot, 0)) * -2.0) * F.cos(uniform(key, slot, 1) * math.tau)
+    return f"(sqrt(-2 * ln({uniform_sql(key, slot, 0)})) * cos(2 * pi() * {uniform_sql(key, slot, 1)}))"

@@ -1,10 +1,12 @@
-"""Expressions over arrays of class scores or vote counts, class 0 first."""
+"""Expressions over arrays of numbers, chiefly class scores and vote counts with class 0 first."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from veilframe.functions.literals import as_column
+
 
 def argmax(scores: str | Column) -> Column:
     """The position, from 0, of the largest score; the lowest position on ties."""
@@ -27,3 +29,9 @@ def margin(votes: str | Column) -> Column:
 def vote_total(votes: str | Column) -> Column:
     """The number of votes cast."""
     return F.aggregate(votes, F.lit(0), lambda total, count: total + count.cast("int"))
+
+
+def count_below(boundaries: str | Column, value: str | Column) -> Column:
+    """How many of the ascending ``boundaries`` are below ``value``. Unlike a lambda, this is compiled."""
+    value = as_column(value)
+    return (F.array_position(F.sort_array(F.array_append(boundaries, value)), value) - 1).cast("int")

@@ -4,7 +4,6 @@ An *example table* has ``dataset``, a unique ``example_id``, numeric ``features`
 ``dataset``, further key columns, and :data:`MODEL_COLUMNS`: a model carries its own input scaling.
 """
 
-import io
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe import arrow
-from veilframe.runtime import spread
+from veilframe.arrow import to_matrix
+from veilframe.functions.literals import ddl
+from veilframe.runtime import parallelism
 
 BLOCK_EXAMPLES = 4096
 
@@ -23,9 +23,7 @@ MODEL_COLUMNS = ("layers", "centre", "gain", "weights")
 
 def as_examples(images: DataFrame) -> DataFrame:
     """An image table as an example table."""
-    return images.drop("split", "channels", "height", "width").withColumnsRenamed(
-        {"image_id": "example_id", "pixels": "features"}
-    )
+    return images.withColumnsRenamed({"image_id": "example_id", "pixels": "features"})
 
 
 def model_bytes() -> Column:
@@ -38,40 +36,34 @@ def block_of(identity: Column, blocks: str | Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), identity), blocks)
 
 
-def _encode(values: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, values)
-    return buffer.getvalue()
-
-
-def decode(payload: bytes) -> np.ndarray:
-    """The ``features`` or ``labels`` of a block."""
-    return np.load(io.BytesIO(payload))
+def unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The feature matrix and the labels of one row of :func:`pack`."""
+    labels = np.frombuffer(block["labels"], np.int32)
+    return np.frombuffer(block["features"], block["feature_type"]).reshape(len(labels), -1), labels
 
 
 def pack(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each group of examples into random blocks of about ``BLOCK_EXAMPLES`` at most, one row per block.
 
     ``examples`` states the size of each row's group in a column ``examples``. However large a group, no task holds
-    more than a block of it. Features stay in their own type, as one binary value, so that a pass over cached blocks
-    costs a memory copy rather than a conversion per number.
+    more than a few blocks of it at a time. Features stay in their own type, as one binary value, so that a pass over
+    cached blocks costs a memory copy rather than a conversion per number.
     """
     identity = [*keys, "examples", "blocks", "block"]
 
     def to_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("example_id")
-        content = {
-            "first_id": rows["example_id"][:1],
-            "last_id": rows["example_id"][-1:],
-            "features": [_encode(arrow.to_matrix(rows["features"]))],
-            "labels": [_encode(rows["label"].to_numpy())],
-        }
+        order = np.argsort(rows["example_id"].to_numpy())
+        features, labels = to_matrix(rows["features"])[order], rows["label"].to_numpy()[order].astype(np.int32)
+        content = {"feature_type": [features.dtype.str], "features": [features.tobytes()], "labels": [labels.tobytes()]}
         return pa.table({name: rows[name][:1] for name in identity} | content)
 
-    rows = (
-        examples.select(*keys, "examples", F.col("example_id").cast("bigint"), "features", "label")
+    # Every pass waits for its slowest task, so a group's blocks are dealt out in turn rather than by hash.
+    tasks = parallelism(examples.sparkSession)
+    placed = (
+        examples.select(*keys, "examples", "example_id", "features", "label")
         .withColumn("blocks", F.ceil(F.col("examples") / BLOCK_EXAMPLES))
         .withColumn("block", block_of(F.col("example_id"), "blocks"))
+        .withColumn("task", F.pmod(F.hash(*keys) + F.col("block"), F.lit(tasks)).cast("int"))
     )
-    schema = f"{arrow.ddl(rows, identity)}, first_id bigint, last_id bigint, features binary, labels binary"
-    return spread(rows, *identity).groupBy(*identity).applyInArrow(to_block, schema)
+    schema = f"{ddl(placed, identity)}, feature_type string, features binary, labels binary"
+    return placed.repartitionById(tasks, "task").groupBy(*identity, "task").applyInArrow(to_block, schema)

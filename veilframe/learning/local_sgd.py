@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe import arrow
+from veilframe.arrow import beside, from_matrix, repeat_row, stretches, to_matrix
+from veilframe.functions.literals import ddl, number_array
 from veilframe.functions.noise import generator
-from veilframe.learning import network
-from veilframe.learning.blocks import MODEL_COLUMNS, decode, model_bytes, pack
+from veilframe.learning.blocks import MODEL_COLUMNS, model_bytes, pack, unpack
+from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.operators.joins import join_null_safe
 from veilframe.operators.voting import CLASSES
 from veilframe.runtime import cached, checkpoint, fits_broadcast
@@ -47,91 +48,100 @@ class Recipe:
         require_positive(batch_size=self.batch_size, step_size=self.step_size, sync_every=self.sync_every)
 
 
-def _descend(
-    weights: np.ndarray, layers: list[int], inputs: np.ndarray, labels: np.ndarray, recipe: Recipe, rng: np.random.Generator
-) -> Iterator[np.ndarray]:
-    """The weights after each further epoch over one block."""
-    velocity = np.zeros_like(weights)
-    batches = math.ceil(len(labels) / recipe.batch_size)
-    while True:
+def _run_epochs(block: dict, model: Sequence, recipe: Recipe, start: int, saved: Sequence[int]) -> dict:
+    """Continue from epoch ``start`` on one block alone, and give its weights after each of the ``saved`` epochs."""
+    features, labels = unpack(block)
+    inputs = standardize(features, block["centre"], block["gain"])
+    layers = layer_widths(inputs.shape[1], recipe.hidden, recipe.classes)
+    weights = block["weights"] if start else initial_weights(layers, generator(recipe.seed, *model))
+    weights, velocity, snapshots = np.asarray(weights, inputs.dtype), 0, []
+    rng, batches = generator(recipe.seed, *model, block["block"], start), math.ceil(len(labels) / recipe.batch_size)
+    for epoch in range(start + 1, saved[-1] + 1):
         order = rng.permutation(len(labels))
         for batch in (order[first::batches] for first in range(batches)):
-            gradient, _ = network.gradient_sum(weights, layers, inputs[batch], labels[batch])
+            gradient, _ = gradient_sum(weights, layers, inputs[batch], labels[batch])
             velocity = recipe.momentum * velocity + gradient / len(batch) + recipe.weight_decay * weights
             weights = weights - recipe.step_size * velocity
-        yield weights
+        if epoch in saved:
+            snapshots.append(weights)
+    return {"layers": layers, "seen": len(labels), "snapshots": np.array(snapshots, float)}
 
 
-def _train_blocks(blocks: DataFrame, keys: Sequence[str], recipe: Recipe, start: int, epochs: Sequence[int]) -> DataFrame:
-    """Continue every block from epoch ``start`` to its next averaging; keep the wanted epochs and the last one."""
-    kept = [*keys, "block", "examples", "first_id", "last_id", "centre", "gain"]
+def _train_blocks(
+    blocks: DataFrame, keys: Sequence[str], recipe: Recipe, start: int, epochs: Sequence[int]
+) -> DataFrame:
+    """Take every block from epoch ``start`` to its next averaging, keeping the wanted ``epochs`` and the last one.
+
+    Neighbouring blocks of one model are averaged at once, so that few weights are shuffled.
+    """
+    kept = [*keys, "block", "examples", "centre", "gain"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                (block,) = batch.slice(row, 1).select([*kept, "blocks", "features", "labels"]).to_pylist()
-                model = [block[key] for key in keys]
-                inputs = network.standardize(decode(block["features"]), block["centre"], block["gain"])
-                layers = [width for width in (inputs.shape[1], recipe.hidden, recipe.classes) if width]
-                if start:
-                    weights = batch["weights"][row].values.to_numpy()
-                else:
-                    weights = network.initial_weights(layers, generator(recipe.seed, *model))
-                rng = generator(recipe.seed, *model, block["block"], start)
-                stop = max(epochs) if block["blocks"] == 1 else min(start + recipe.sync_every, max(epochs))
-                path = zip(range(start + 1, stop + 1), _descend(weights, layers, inputs, decode(block["labels"]), recipe, rng))
-                saved = {epoch: weights for epoch, weights in path if epoch in epochs or epoch == stop}
-                columns = {
-                    "epoch": np.array(list(saved), dtype=np.int32),
-                    "layers": np.array([layers] * len(saved), dtype=np.int32),
-                    "weights": np.stack(list(saved.values())),
-                }
-                yield arrow.beside(arrow.repeat_row(batch.select(kept), row, len(saved)), columns)
-
-    return blocks.mapInArrow(run, f"{arrow.ddl(blocks, kept)}, epoch int, layers array<int>, weights array<double>")
-
-
-def _average(local: DataFrame, keys: Sequence[str], most_blocks: int) -> DataFrame:
+        for rows in (stretch for batch in batches for stretch in stretches(batch, keys)):
+            model, alone = [rows[key][0].as_py() for key in keys], rows["blocks"][0].as_py() == 1
+            stop = max(epochs) if alone else min(start + recipe.sync_every, max(epochs))
+            saved, total, seen = sorted({stop, *(epoch for epoch in epochs if start < epoch < stop)}), 0, 0
+            for row in range(rows.num_rows):
+                fit = _run_epochs(rows.slice(row, 1).to_pylist()[0], model, recipe, start, saved)
+                total, seen = total + fit["seen"] * fit["snapshots"], seen + fit["seen"]
+            columns = {
+                "epoch": np.array(saved, np.int32),
+                "seen": np.full(len(saved), seen),
+                "layers": np.array([fit["layers"]] * len(saved), np.int32),
+                "weights": total / seen,
+            }
+            yield beside(repeat_row(rows.select(kept), 0, len(saved)), columns)
+
+    schema = f"{ddl(blocks, kept)}, epoch int, seen bigint, layers array<int>, weights array<double>"
+    return blocks.mapInArrow(run, schema)
+
+
+def _merge(models: pa.Table) -> pa.Table:
+    models = models.sort_by("block")
+    seen = models["seen"].to_numpy()
+    mean = np.average(to_matrix(models["weights"]), axis=0, weights=seen, keepdims=True)
+    merged = {"seen": [seen.sum()], "weights": from_matrix(mean)}
+    return pa.table({name: merged.get(name, models[name][:1]) for name in models.column_names})
+
+
+def _average(level: DataFrame, keys: Sequence[str], most_blocks: int) -> DataFrame:
     """Average the blocks' weights per model and epoch, up a tree so that no task gets more than a few of them."""
-
-    def merge(models: pa.Table) -> pa.Table:
-        models = models.sort_by("block")
-        merged = {
-            "first_id": [models["first_id"].to_numpy().min()],
-            "last_id": [models["last_id"].to_numpy().max()],
-            "merged": [models["merged"].to_numpy().sum()],
-            "weights": arrow.from_matrix(
-                np.average(arrow.to_matrix(models["weights"]), axis=0, weights=models["merged"].to_numpy())[None]
-            ),
-        }
-        return pa.table({name: merged.get(name, models[name][:1]) for name in models.column_names})
-
-    level = local.withColumn("merged", F.lit(1).cast("bigint"))
     while most_blocks > 1:
         level = level.withColumn("parent", F.expr(f"block div {AVERAGING_FAN_IN}"))
-        level = level.groupBy(*keys, "epoch", "parent").applyInArrow(merge, arrow.ddl(level, level.columns))
+        level = level.groupBy(*keys, "epoch", "parent").applyInArrow(_merge, ddl(level, level.columns))
         level, most_blocks = level.withColumn("block", F.col("parent")), math.ceil(most_blocks / AVERAGING_FAN_IN)
-    return level.select(*keys, "epoch", "examples", "first_id", "last_id", *MODEL_COLUMNS)
+    return level.select(*keys, "epoch", "examples", *MODEL_COLUMNS)
+
+
+def _with_weights(blocks: DataFrame, models: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+    """Hand each block its model. Models too large to broadcast are copied per block, so no model is a hot key."""
+    if is_small:
+        return join_null_safe(blocks, F.broadcast(models), keys)
+    counts = blocks.select(*keys, "blocks").distinct()
+    copies = join_null_safe(models, counts, keys).withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    return join_null_safe(blocks, copies.drop("blocks").hint("merge"), [*keys, "block"])
 
 
 def fit_classifiers(
     examples: DataFrame, keys: Sequence[str], scaling: DataFrame, epochs: Sequence[int], recipe: Recipe
 ) -> DataFrame:
-    """Fit one classifier to each group of ``examples``, and return it as it is after each of ``epochs``.
+    """Fit one classifier to each group of ``examples``, and return it as it is after each ``epoch`` of ``epochs``.
 
     ``keys`` name the groups and include ``dataset``; the column ``examples`` is the group's size. ``scaling`` is a
-    lookup table of each dataset's ``centre`` and ``gain``. Besides the model, a result row has its ``epoch``, its
-    number of ``examples`` and their ``first_id`` and ``last_id``. Each averaging is checkpointed, so a lost executor
-    repeats one at most.
+    lookup table of each dataset's ``centre`` and ``gain``. Each averaging is checkpointed, so the loss of an
+    executor repeats one at most.
     """
     require_positive(epochs=min(epochs))
     with cached(pack(examples, keys).join(scaling, "dataset")) as blocks:
         most_blocks = blocks.agg(F.max("blocks")).first()[0] or 1
-        stages = [checkpoint(_average(_train_blocks(blocks, keys, recipe, 0, epochs), keys, most_blocks))]
-        strategy = None
-        for start in range(recipe.sync_every, max(epochs) if most_blocks > 1 else 0, recipe.sync_every):
-            current = stages[-1].where(F.col("epoch") == start).select(*keys, "weights")
-            strategy = strategy or ("broadcast" if fits_broadcast(stages[0], model_bytes()) else "merge")
-            resumed = join_null_safe(blocks.where("blocks > 1"), current.hint(strategy), keys)
-            stages.append(checkpoint(_average(_train_blocks(resumed, keys, recipe, start, epochs), keys, most_blocks)))
-    return reduce(DataFrame.union, stages).where(F.expr(f"epoch IN ({', '.join(map(str, epochs))})"))
+
+        def stage(work: DataFrame, start: int) -> DataFrame:
+            return checkpoint(_average(_train_blocks(work, keys, recipe, start, epochs), keys, most_blocks))
+
+        stages = [stage(blocks, 0)]
+        if most_blocks > 1 and recipe.sync_every < max(epochs):
+            is_small = fits_broadcast(stages[0].where(F.col("epoch") == recipe.sync_every), model_bytes())
+            for start in range(recipe.sync_every, max(epochs), recipe.sync_every):
+                averaged = stages[-1].where(F.col("epoch") == start).select(*keys, "weights")
+                stages.append(stage(_with_weights(blocks.where("blocks > 1"), averaged, keys, is_small), start))
+    return reduce(DataFrame.union, stages).where(F.array_contains(number_array(epochs), F.col("epoch")))

@@ -3,6 +3,9 @@
 ``layers`` gives the widths from input to output: two numbers for a linear model, three for a network with one
 hidden layer of rectified units. ``weights`` is flat; each layer has its matrix, output after output, and then its
 biases. A single output is the log-odds of class 1 against class 0.
+
+Inputs have a row per example. Scores have a column per example, which lets NumPy reduce over the few classes for
+all examples at once. Everything is computed in the precision of the inputs.
 """
 
 import itertools
@@ -10,13 +13,20 @@ from collections.abc import Sequence
 
 import numpy as np
 
+Layer = tuple[np.ndarray, np.ndarray]
+
+
+def layer_widths(inputs: int, hidden: int, outputs: int) -> list[int]:
+    """The ``layers`` of a model; ``hidden`` is 0 for a linear one."""
+    return [inputs, hidden, outputs] if hidden else [inputs, outputs]
+
 
-def unpack(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's matrix and biases, as views of ``weights``."""
+def _unpack(weights: np.ndarray, layers: Sequence[int]) -> list[Layer]:
+    """Each layer's matrix and column of biases, as views of ``weights``."""
     parts, start = [], 0
     for inputs, outputs in itertools.pairwise(layers):
         end = start + inputs * outputs
-        parts.append((weights[start:end].reshape(outputs, inputs), weights[end : end + outputs]))
+        parts.append((weights[start:end].reshape(outputs, inputs), weights[end : end + outputs, None]))
         start = end + outputs
     return parts
 
@@ -24,40 +34,45 @@ def unpack(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray,
 def initial_weights(layers: Sequence[int], rng: np.random.Generator) -> np.ndarray:
     """Zeros, except for hidden layers' matrices, which are drawn so as to keep the scale of their input."""
     weights = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in itertools.pairwise(layers)))
-    for matrix, _ in unpack(weights, layers)[:-1]:
+    for matrix, _ in _unpack(weights, layers)[:-1]:
         matrix[:] = rng.normal(scale=np.sqrt(2 / matrix.shape[1]), size=matrix.shape)
     return weights
 
 
 def standardize(features: np.ndarray, centre: Sequence[float], gain: Sequence[float]) -> np.ndarray:
-    """(feature - centre) · gain, where ``centre`` and ``gain`` have one value per channel."""
-    run = features.shape[1] // len(centre)
-    return (features - np.repeat(centre, run)) * np.repeat(gain, run)
+    """(feature - centre) · gain, with one centre and gain per channel. Pixels come out in single precision."""
+    scaling = np.array([centre, gain], dtype=np.result_type(features, np.float32))
+    centres, gains = scaling.repeat(features.shape[1] // len(centre), axis=1)
+    return (features - centres) * gains
 
 
-def _forward(parts: list[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    activations = [inputs]
+def _forward(parts: list[Layer], inputs: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    activations = [inputs.T]
     for matrix, bias in parts[:-1]:
-        activations.append(np.maximum(activations[-1] @ matrix.T + bias, 0))
-    output = activations[-1] @ parts[-1][0].T + parts[-1][1]
-    return activations, np.hstack([np.zeros_like(output), output]) if output.shape[1] == 1 else output
+        activations.append(np.maximum(matrix @ activations[-1] + bias, 0))
+    output = parts[-1][0] @ activations[-1] + parts[-1][1]
+    return activations, np.vstack([np.zeros_like(output), output]) if len(output) == 1 else output
 
 
-def scores(weights: np.ndarray, layers: Sequence[int], inputs: np.ndarray) -> np.ndarray:
-    """One score per example and class."""
-    return _forward(unpack(weights, layers), inputs)[1]
+def class_scores(weights: np.ndarray, layers: Sequence[int], inputs: np.ndarray) -> np.ndarray:
+    """One score per class and example."""
+    return _forward(_unpack(weights.astype(inputs.dtype, copy=False), layers), inputs)[1]
 
 
-def log_softmax(class_scores: np.ndarray) -> np.ndarray:
-    """The logarithms of the class probabilities."""
-    shifted = class_scores - class_scores.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """The class probabilities."""
+    powers = np.exp(scores - scores.max(axis=0))
+    return powers / powers.sum(axis=0)
 
 
-def softmax(class_scores: np.ndarray) -> np.ndarray:
-    """The class probabilities."""
-    powers = np.exp(class_scores - class_scores.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def cross_entropy(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each example's loss."""
+    shifted = scores - scores.max(axis=0)
+    return np.log(np.exp(shifted).sum(axis=0)) - shifted[labels, np.arange(len(labels))]
+
+
+def _squared_lengths(columns: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", columns, columns)
 
 
 def gradient_sum(
@@ -68,18 +83,18 @@ def gradient_sum(
     An example's gradient in a layer is the outer product of its error and its input, so its length follows from
     theirs and no per-example gradient is ever built.
     """
-    parts = unpack(weights, layers)
-    activations, class_scores = _forward(parts, inputs)
-    error = softmax(class_scores)
-    error[np.arange(len(labels)), labels] -= 1
-    errors = [error[:, -layers[-1] :]]
+    parts = _unpack(weights.astype(inputs.dtype, copy=False), layers)
+    activations, scores = _forward(parts, inputs)
+    error = softmax(scores)
+    error[labels, np.arange(len(labels))] -= 1
+    errors = [error[-layers[-1] :]]
     for (matrix, _), activation in zip(parts[:0:-1], activations[:0:-1]):
-        errors.insert(0, (errors[0] @ matrix) * (activation > 0))
+        errors.insert(0, (matrix.T @ errors[0]) * (activation > 0))
 
     clipped = 0
     if clip_norm is not None:
-        squares = sum(np.vecdot(e, e) * (np.vecdot(a, a) + 1) for e, a in zip(errors, activations))
+        squares = sum(_squared_lengths(e) * (_squared_lengths(a) + 1) for e, a in zip(errors, activations))
         shrink = clip_norm / np.maximum(np.sqrt(squares), clip_norm)
-        errors, clipped = [e * shrink[:, None] for e in errors], int((shrink < 1).sum())
-    pieces = [piece for e, a in zip(errors, activations) for piece in ((e.T @ a).ravel(), e.sum(axis=0))]
+        errors, clipped = [e * shrink for e in errors], int((shrink < 1).sum())
+    pieces = [piece for e, a in zip(errors, activations) for piece in ((e @ a.T).ravel(), e.sum(axis=1))]
     return np.concatenate(pieces), clipped

@@ -1,14 +1,15 @@
 """Synchronous gradient descent with per-example clipping and noise (Abadi et al. 2016).
 
 Each step is one pass over cached blocks. Tasks sample, clip and sum gradients, and the noise is added once, to the
-total. All runs of a grid advance in the same pass. A pass costs the same whatever the sampling rate, so large
+total. All runs of a grid advance in the same pass. A pass costs much the same whatever the sampling rate, so large
 batches with few steps are the efficient choice here, and they also make the best use of a budget.
 """
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -16,15 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe import arrow, runtime
+from veilframe import runtime
+from veilframe.arrow import from_matrix, to_matrix
+from veilframe.functions.literals import ddl
 from veilframe.functions.noise import generator, resolve_seed
-from veilframe.learning import network
-from veilframe.learning.blocks import MODEL_SCHEMA, decode, pack
+from veilframe.learning.blocks import MODEL_SCHEMA, pack, unpack
+from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.validation import require_positive
 
 # Steps are shortened until the noise of a whole run moves a weight by about this much at most.
 MAX_NOISE_DRIFT = 0.2
 
+# Work is counted in weights times examples. A small pass is not spread thinner than is worth starting a task for.
+WORK_PER_TASK = 64_000_000
+WORK_PER_EXAMPLE = 200
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -51,80 +58,87 @@ class Descent:
         return math.ceil(1 / self.sample_rate)
 
 
-@dataclass(frozen=True)
 class _Run:
     """One row of settings, and where its descent stands."""
 
-    settings: dict
-    layers: list[int]
-    secret: str
-    weights: np.ndarray
-
-
-def _gradients(blocks: DataFrame, runs: Sequence[_Run], descent: Descent, step: int) -> DataFrame:
+    def __init__(self, settings: dict, descent: Descent, seed: str) -> None:
+        if settings["noise_multiplier"] and descent.clip_norm is None:
+            raise ValueError("noise protects nothing unless gradients are clipped")
+        self.settings, self.descent = settings, descent
+        self.secret = generator(seed, descent, sorted(settings.items())).bytes(32).hex()
+        self.layers = layer_widths(settings["width"], descent.hidden, descent.outputs)
+        self.weights, self.velocity = initial_weights(self.layers, generator(settings["dataset"])), 0.0
+        self.after_each_epoch: list[np.ndarray] = []
+        self.steps = settings["epochs"] * descent.steps_per_epoch
+        # Sums are divided by the expected batch size, which is public; the actual one is not.
+        self.batch_size = descent.sample_rate * settings["examples"]
+        self.deviation = settings["noise_multiplier"] * (descent.clip_norm or 0)
+        drift = self.deviation / self.batch_size * math.sqrt(self.steps) / (1 - descent.momentum)
+        self.step_size = min(settings["step_size"], MAX_NOISE_DRIFT / drift if drift else math.inf)
+
+    def advance(self, step: int, gradient: np.ndarray) -> None:
+        """Add the noise to the sum of all clipped gradients, and take the step."""
+        noisy = gradient + generator(self.secret, step, "noise").normal(scale=self.deviation, size=len(gradient))
+        self.velocity = self.descent.momentum * self.velocity + noisy / self.batch_size
+        self.weights = self.weights - self.step_size * self.velocity
+        if step % self.descent.steps_per_epoch == 0:
+            self.after_each_epoch.append(self.weights)
+
+
+def _task_gradients(blocks: DataFrame, runs: Sequence[_Run], descent: Descent, step: int) -> DataFrame:
     """One row per task, holding its gradient sums for all ``runs`` end to end."""
-
-    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None
-        for block in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            sums = sums or [np.zeros_like(run.weights) for run in runs]
-            inputs, labels = None, decode(block["labels"])
-            for run, total in zip(runs, sums):
-                if run.settings["dataset"] != block["dataset"]:
-                    continue
-                if inputs is None:
-                    inputs = network.standardize(decode(block["features"]), run.settings["centre"], run.settings["gain"])
-                batch = slice(None)
-                if descent.sample_rate < 1:
-                    batch = generator(run.secret, step, block["block"]).random(len(labels)) < descent.sample_rate
-                total += network.gradient_sum(run.weights, run.layers, inputs[batch], labels[batch], descent.clip_norm)[0]
-        if sums:
-            yield pa.record_batch({"gradient": arrow.from_matrix(np.concatenate(sums)[None])})
-
-    return blocks.mapInArrow(run_task, "gradient array<double>")
+    rate, clip_norm, lengths = descent.sample_rate, descent.clip_norm, [len(run.weights) for run in runs]
+    scaling = {run.settings["dataset"]: (run.settings["centre"], run.settings["gain"]) for run in runs}
+    models = defaultdict(list)
+    for position, run in enumerate(runs):
+        models[run.settings["dataset"]].append((position, run.weights, run.layers, run.secret))
+
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros(length) for length in lengths]
+        for block in (block for batch in batches for block in batch.to_pylist() if block["dataset"] in scaling):
+            features, labels = unpack(block)
+            inputs = standardize(features, *scaling[block["dataset"]])
+            for position, weights, layers, secret in models[block["dataset"]]:
+                drawn = slice(None)
+                if rate < 1:
+                    drawn = np.flatnonzero(generator(secret, step, block["block"]).random(len(labels)) < rate)
+                sums[position] += gradient_sum(weights, layers, inputs[drawn], labels[drawn], clip_norm)[0]
+        yield pa.record_batch({"gradient": from_matrix(np.concatenate(sums)[None])})
+
+    return blocks.mapInArrow(sum_blocks, "gradient array<double>")
 
 
 def _add_up(gradients: DataFrame, tasks: int, length: int) -> np.ndarray:
     """Fetch the tasks' sums if they are few and small; otherwise let the cluster add them first."""
     if 8 * tasks * length <= runtime.BROADCAST_BYTES:
-        return arrow.to_matrix(gradients.toArrow()["gradient"]).sum(axis=0)
+        return to_matrix(gradients.toArrow()["gradient"]).sum(axis=0)
     totals = gradients.select(F.posexplode("gradient")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
     return totals.sort_by("pos")["total"].to_numpy()
 
 
-def _train(blocks: DataFrame, runs: list[_Run], descent: Descent) -> list[list[np.ndarray]]:
-    """Advance ``runs`` together; returns each one's weights after each of its epochs."""
-    tasks = runtime.parallelism(blocks.sparkSession)
-    velocities, histories = [0.0] * len(runs), [[] for _ in runs]
-    for step in itertools.count(1):
-        active = [i for i, run in enumerate(runs) if len(histories[i]) < run.settings["epochs"]]
-        if not active:
-            return histories
-        ends = np.cumsum([len(runs[i].weights) for i in active])
-        totals = _add_up(_gradients(blocks, [runs[i] for i in active], descent, step), tasks, ends[-1])
-        for i, total in zip(active, np.split(totals, ends[:-1])):
-            run, settings = runs[i], runs[i].settings
-            # The divisor is the expected batch size, which is public; the actual one is not.
-            batch_size = descent.sample_rate * settings["examples"]
-            deviation = settings["noise_multiplier"] * (descent.clip_norm or 0) / batch_size
-            noise = generator(run.secret, step, "noise").normal(scale=deviation, size=len(total))
-            velocities[i] = descent.momentum * velocities[i] + total / batch_size + noise
-            drift = deviation * math.sqrt(settings["epochs"] * descent.steps_per_epoch) / (1 - descent.momentum)
-            step_size = min(settings["step_size"], MAX_NOISE_DRIFT / drift if drift else math.inf)
-            runs[i] = replace(run, weights=run.weights - step_size * velocities[i])
-            if step % descent.steps_per_epoch == 0:
-                histories[i].append(runs[i].weights)
+def _train(blocks: DataFrame, runs: Sequence[_Run], descent: Descent) -> None:
+    """Advance ``runs`` together until all have finished."""
+    work = sum(run.settings["examples"] * (len(run.weights) + WORK_PER_EXAMPLE) for run in runs)
+    tasks = min(runtime.parallelism(blocks.sparkSession), math.ceil(work / WORK_PER_TASK))
+    blocks = blocks.coalesce(tasks)
+    for step in range(1, max(run.steps for run in runs) + 1):
+        active = [run for run in runs if step <= run.steps]
+        ends = list(itertools.accumulate(len(run.weights) for run in active))
+        totals = _add_up(_task_gradients(blocks, active, descent, step), tasks, ends[-1])
+        for run, gradient in zip(active, np.split(totals, ends[:-1])):
+            run.advance(step, gradient)
 
 
 def _waves(runs: Iterable[_Run]) -> Iterator[list[_Run]]:
-    """Group runs so that the weights of all their epochs, which are held outside the executors, stay within the bound."""
+    """Group the runs so that the weights held outside the executors at one time stay within the broadcast bound."""
     wave, size = [], 0
     for run in runs:
         run_bytes = run.weights.nbytes * run.settings["epochs"]
         if wave and size + run_bytes > runtime.BROADCAST_BYTES:
             yield wave
             wave, size = [], 0
-        wave, size = [*wave, run], size + run_bytes
+        wave.append(run)
+        size += run_bytes
     if wave:
         yield wave
 
@@ -139,24 +153,16 @@ def descend(
     has the column ``examples`` too. Samples are keyed by step and block, so a retried task draws the same batch.
     """
     spark, seed = examples.sparkSession, resolve_seed(seed)
-    schema = f"{arrow.ddl(runs, keys)}, epoch int, {MODEL_SCHEMA}"
-
-    def start(settings: dict) -> _Run:
-        if settings["noise_multiplier"] and descent.clip_norm is None:
-            raise ValueError("noise protects nothing unless gradients are clipped")
-        layers = [width for width in (settings["width"], descent.hidden, descent.outputs) if width]
-        secret = generator(seed, descent, sorted(settings.items())).bytes(32).hex()
-        return _Run(settings, layers, secret, network.initial_weights(layers, generator(settings["dataset"])))
-
-    def as_models(wave: list[_Run], histories: list[list[np.ndarray]]) -> DataFrame:
-        rows = [
-            (*map(run.settings.get, keys), epoch, run.layers, run.settings["centre"], run.settings["gain"], weights)
-            for run, history in zip(wave, histories)
-            for epoch, weights in enumerate(history, 1)
-        ]
-        return runtime.checkpoint(runtime.local_table(spark, rows, schema))
-
-    started = (start(row.asDict()) for row in runs.where("examples > 0").toLocalIterator())
-    with runtime.cached(pack(examples, ["dataset"]).select("dataset", "block", "features", "labels")) as blocks:
-        models = [as_models(wave, _train(blocks, wave, descent)) for wave in _waves(started)]
-    return reduce(DataFrame.union, models) if models else runtime.local_table(spark, [], schema)
+    schema = f"{ddl(runs, keys)}, epoch int, {MODEL_SCHEMA}"
+    pending = (_Run(row.asDict(), descent, seed) for row in runs.where("examples > 0").toLocalIterator())
+    finished = []
+    with runtime.cached(pack(examples, ["dataset"])) as blocks:
+        for wave in _waves(pending):
+            _train(blocks, wave, descent)
+            models = [
+                (*map(run.settings.get, keys), epoch, run.layers, run.settings["centre"], run.settings["gain"], weights)
+                for run in wave
+                for epoch, weights in enumerate(run.after_each_epoch, 1)
+            ]
+            finished.append(runtime.checkpoint(runtime.local_table(spark, models, schema)))
+    return reduce(DataFrame.union, finished) if finished else runtime.local_table(spark, [], schema)

@@ -1,6 +1,11 @@
-"""Applying every model of a dataset to every example of it: predictions, accuracy and clipped gradients."""
+"""Applying every model of a dataset to every example of it: predictions, accuracy and clipped gradients.
+
+Models are named by their ``keys``, which include ``dataset``. If they measure small they are broadcast and the
+examples stay where they are. Otherwise both are cut into bounded blocks, which meet by a shuffle.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -8,27 +13,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe import arrow, runtime
-from veilframe.learning import blocks, network
+from veilframe import runtime
+from veilframe.arrow import beside, repeat_row, stretches, to_matrix
+from veilframe.functions.literals import ddl
+from veilframe.learning import blocks
 from veilframe.learning.blocks import MODEL_COLUMNS, block_of, model_bytes
+from veilframe.learning.network import class_scores, cross_entropy, gradient_sum, softmax, standardize
+
+Columns = dict[str, np.ndarray]
 
-Kernel = Callable[[np.ndarray, list[int], np.ndarray, pa.RecordBatch], dict[str, np.ndarray]]
-"""From a model's weights and layers, the standardized inputs and their rows, to output columns."""
 
+@dataclass(frozen=True)
+class _Scorer:
+    """What to compute for one model on one batch of examples.
 
-def _apply(kernel: Kernel, examples: pa.RecordBatch, models: pa.RecordBatch, carry: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Run ``kernel`` for each model on examples of the same dataset."""
-    features, scaling, inputs = arrow.to_matrix(examples["features"]), None, None
-    identities = models.drop_columns(list(MODEL_COLUMNS))
-    for row, model in enumerate(models.select(["layers", "centre", "gain"]).to_pylist()):
-        if scaling != (model["centre"], model["gain"]):
-            scaling = model["centre"], model["gain"]
-            inputs = network.standardize(features, *scaling)
-        columns = kernel(models["weights"][row].values.to_numpy(), model["layers"], inputs, examples)
-        output = arrow.repeat_row(identities, row, len(next(iter(columns.values()))))
-        for name in carry:
-            output = output.append_column(name, examples[name])
-        yield arrow.beside(output, columns)
+    ``kernel`` gets the model's weights and layers, the standardized inputs and their rows. It returns the columns
+    of ``schema``, with one row for each example if it is ``per_example``.
+    """
+
+    kernel: Callable[[np.ndarray, list[int], np.ndarray, pa.RecordBatch], Columns]
+    schema: str
+    per_example: bool = False
+    double_precision: bool = True
+
+    def apply(self, examples: pa.RecordBatch, models: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """One batch of results per model, for examples and models of one dataset."""
+        features, scaling, inputs = to_matrix(examples["features"]), None, None
+        identities = models.drop_columns(list(MODEL_COLUMNS))
+        for row, model in enumerate(models.select(["layers", "centre", "gain"]).to_pylist()):
+            if scaling != (model["centre"], model["gain"]):
+                scaling = model["centre"], model["gain"]
+                inputs = standardize(features.astype(float) if self.double_precision else features, *scaling)
+            columns = self.kernel(models["weights"][row].values.to_numpy(), model["layers"], inputs, examples)
+            if self.per_example:
+                columns = {"example_id": examples["example_id"].to_numpy(), **columns}
+            yield beside(repeat_row(identities, row, len(next(iter(columns.values())))), columns)
 
 
 def _by_dataset(rows: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
@@ -38,7 +57,7 @@ def _by_dataset(rows: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
     return {name: rows.take(positions) for name, positions in zip(names.dictionary.to_pylist(), members)}
 
 
-def _with_broadcast_models(examples: DataFrame, models: DataFrame, kernel: Kernel, carry: Sequence[str], schema: str) -> DataFrame:
+def _with_broadcast_models(examples: DataFrame, models: DataFrame, scorer: _Scorer, schema: str) -> DataFrame:
     fetched = models.toArrow().combine_chunks().to_batches()
     shared = examples.sparkSession.sparkContext.broadcast(_by_dataset(fetched[0]) if fetched else {})
 
@@ -46,90 +65,82 @@ def _with_broadcast_models(examples: DataFrame, models: DataFrame, kernel: Kerne
         for batch in batches:
             for dataset, rows in _by_dataset(batch).items():
                 if dataset in shared.value:
-                    yield from _apply(kernel, rows, shared.value[dataset], carry)
+                    yield from scorer.apply(rows, shared.value[dataset])
 
     return runtime.spread_if_narrow(examples, "example_id").mapInArrow(run, schema)
 
 
-def _tile_by_tile(examples: DataFrame, models: DataFrame, kernel: Kernel, carry: Sequence[str], schema: str) -> DataFrame:
-    """Cut each dataset's examples and models into bounded blocks, and let every pair of blocks meet in one task."""
-    model_blocks = F.ceil(F.sum(model_bytes()) / runtime.BROADCAST_BYTES).alias("model_blocks")
-    example_blocks = F.ceil(F.count("*") / blocks.BLOCK_EXAMPLES).alias("example_blocks")
-    grid = runtime.broadcast_if_small(
-        examples.groupBy("dataset").agg(example_blocks).join(models.groupBy("dataset").agg(model_blocks), "dataset")
-    )
-    model = F.struct(*[name for name in models.columns if name not in MODEL_COLUMNS])
-    example_tiles = examples.join(grid, "dataset").select(
-        *examples.columns,
-        block_of(F.col("example_id"), "example_blocks").alias("_examples"),
-        F.expr("explode(sequence(0, model_blocks - 1)) AS _models"),
-    )
-    model_tiles = models.join(grid, "dataset").select(
-        *models.columns,
-        F.expr("explode(sequence(0, example_blocks - 1)) AS _examples"),
-        block_of(model, "model_blocks").alias("_models"),
-    )
+def _tile_by_tile(examples: DataFrame, models: DataFrame, scorer: _Scorer, schema: str) -> DataFrame:
+    """A tile is one block of models and one of examples. Its models sort first, so its examples can stream past."""
+    tile = ["dataset", "example_block", "model_block"]
 
-    # The models sort first, so that a tile's examples and results can stream past them.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
-        for rows in (stretch for batch in batches for stretch in arrow.runs(batch, [*tile, "_is_example"])):
+        for rows in (stretch for batch in batches for stretch in stretches(batch, [*tile, "is_example"])):
             if current != (this := rows.select(tile).slice(0, 1).to_pylist()):
                 current, held = this, []
-            if rows["_is_example"][0].as_py():
+            if rows["is_example"][0].as_py():
                 for some_models in held:
-                    yield from _apply(kernel, pa.RecordBatch.from_struct_array(rows["example"]), some_models, carry)
+                    yield from scorer.apply(pa.RecordBatch.from_struct_array(rows["example"]), some_models)
             else:
                 held.append(pa.RecordBatch.from_struct_array(rows["model"]))
 
-    tile = ["dataset", "_examples", "_models"]
-    both = model_tiles.select(*tile, F.lit(False).alias("_is_example"), F.struct(*models.columns).alias("model")).unionByName(
-        example_tiles.select(*tile, F.lit(True).alias("_is_example"), F.struct(*examples.columns).alias("example")),
-        allowMissingColumns=True,
+    model_blocks = F.ceil(F.sum(model_bytes()) / runtime.BROADCAST_BYTES).alias("model_blocks")
+    example_blocks = F.ceil(F.count("*") / blocks.BLOCK_EXAMPLES).alias("example_blocks")
+    grid = runtime.broadcast_if_small(
+        examples.groupBy("dataset").agg(example_blocks).join(models.groupBy("dataset").agg(model_blocks), "dataset")
     )
-    return runtime.spread(both, *tile).sortWithinPartitions(*tile, "_is_example").mapInArrow(run, schema)
+    placed_examples = examples.join(grid, "dataset").select(
+        "dataset",
+        block_of(F.col("example_id"), "example_blocks").alias("example_block"),
+        F.expr("explode(sequence(0, model_blocks - 1)) AS model_block"),
+        F.struct(*examples.columns).alias("example"),
+    )
+    placed_models = models.join(grid, "dataset").select(
+        "dataset",
+        F.expr("explode(sequence(0, example_blocks - 1)) AS example_block"),
+        block_of(F.struct(*models.drop(*MODEL_COLUMNS).columns), "model_blocks").alias("model_block"),
+        F.struct(*models.columns).alias("model"),
+    )
+    both = placed_examples.unionByName(placed_models, allowMissingColumns=True)
+    both = both.withColumn("is_example", F.col("model").isNull())
+    return runtime.spread(both, *tile).sortWithinPartitions(*tile, "is_example").mapInArrow(run, schema)
 
 
-def _score(
-    examples: DataFrame, models: DataFrame, keys: Sequence[str], kernel: Kernel, outputs: str, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Models that measure small are broadcast and the examples stay where they are; otherwise both are shuffled."""
-    schema = ", ".join(filter(None, [arrow.ddl(models, keys), arrow.ddl(examples, carry), outputs]))
+def _score(examples: DataFrame, models: DataFrame, keys: Sequence[str], scorer: _Scorer) -> DataFrame:
+    named = [ddl(models, keys), ddl(examples, ["example_id"])] if scorer.per_example else [ddl(models, keys)]
     models = models.select(*keys, *MODEL_COLUMNS)
-    needed = ["dataset", "example_id", "features", "label", *carry]
-    examples = examples.select(*[name for name in examples.columns if name in needed])
+    examples = examples.select("dataset", "example_id", "features", *([] if scorer.per_example else ["label"]))
     strategy = _with_broadcast_models if runtime.fits_broadcast(models, model_bytes()) else _tile_by_tile
-    return strategy(examples, models, kernel, carry, schema)
+    return strategy(examples, models, scorer, ", ".join([*named, scorer.schema]))
 
 
 def predict(examples: DataFrame, models: DataFrame, keys: Sequence[str], *, probabilities: bool = False) -> DataFrame:
-    """Per model, named by ``keys`` (which include ``dataset``), and ``example_id``: the ``predicted`` class.
-
-    Ties go to the lowest class. With ``probabilities``, the class probabilities come too, as ``probs``.
-    """
+    """Per model and ``example_id``: the ``predicted`` class, the lowest on ties, and if asked for the ``probs``."""
 
-    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, _: pa.RecordBatch) -> dict[str, np.ndarray]:
-        scores = network.scores(weights, layers, inputs)
-        predicted = {"predicted": scores.argmax(axis=1).astype(np.int32)}
-        return {"probs": network.softmax(scores), **predicted} if probabilities else predicted
+    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, _: pa.RecordBatch) -> Columns:
+        scores = class_scores(weights, layers, inputs)
+        predicted = {"predicted": scores.argmax(axis=0).astype(np.int32)}
+        return {"probs": softmax(scores).T, **predicted} if probabilities else predicted
 
-    outputs = "probs array<double>, predicted int" if probabilities else "predicted int"
-    return _score(examples, models, keys, kernel, outputs, carry=["example_id"])
+    schema = "probs array<double>, predicted int" if probabilities else "predicted int"
+    return _score(examples, models, keys, _Scorer(kernel, schema, per_example=True))
 
 
 def evaluate(examples: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model whose dataset has examples: how many it was ``scored`` on, its ``accuracy`` and its mean ``loss``."""
 
-    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        scores, labels = network.scores(weights, layers, inputs), rows["label"].to_numpy()
+    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, rows: pa.RecordBatch) -> Columns:
+        scores, labels = class_scores(weights, layers, inputs), rows["label"].to_numpy()
         return {
             "scored": np.array([len(labels)]),
-            "correct": (scores.argmax(axis=1) == labels).sum(keepdims=True),
-            "loss": -network.log_softmax(scores)[np.arange(len(labels)), labels].sum(keepdims=True),
+            "correct": (scores.argmax(axis=0) == labels).sum(keepdims=True),
+            "loss": cross_entropy(scores, labels).sum(keepdims=True, dtype=float),
         }
 
+    scorer = _Scorer(kernel, "scored bigint, correct bigint, loss double", double_precision=False)
     return (
-        _score(examples, models, keys, kernel, "scored bigint, correct bigint, loss double")
+        _score(examples, models, keys, scorer)
         .groupBy(*keys)
         .agg(
             F.expr("sum(scored) AS scored"),
@@ -145,13 +156,14 @@ def clipped_gradient(examples: DataFrame, models: DataFrame, keys: Sequence[str]
     Each row also has the model's input ``width`` and its numbers of ``examples`` and of ``clipped`` gradients.
     """
 
-    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        total, clipped = network.gradient_sum(weights, layers, inputs, rows["label"].to_numpy(), clip_norm)
+    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, rows: pa.RecordBatch) -> Columns:
+        total, clipped = gradient_sum(weights, layers, inputs, rows["label"].to_numpy(), clip_norm)
         counts = {"width": layers[0], "examples": len(inputs), "clipped": clipped}
         return {name: np.array([count]) for name, count in counts.items()} | {"total": total[None]}
 
+    scorer = _Scorer(kernel, "width bigint, examples bigint, clipped bigint, total array<double>")
     return (
-        _score(examples, models, keys, kernel, "width bigint, examples bigint, clipped bigint, total array<double>")
+        _score(examples, models, keys, scorer)
         .select(*keys, "width", "examples", "clipped", F.posexplode("total").alias("position", "total"))
         .groupBy(*keys, "width", "position")
         .agg(*[F.sum(name).alias(name) for name in ("examples", "clipped", "total")])

@@ -59,8 +59,8 @@ def train_private(
     runs = (
         datasets.where("test_images > 0")
         .selectExpr("dataset", "train_images AS examples", "width", "centre", "gain")
-        .withColumn("epochs", each_of(sorted(set(epochs))))
-        .withColumn("target_eps", each_of(sorted(set(map(float, targets)))))
+        .withColumn("epochs", each_of(epochs))
+        .withColumn("target_eps", each_of(map(float, targets)))
         .withColumns({"step_size": travel / steps, "noise_multiplier": noise})
     )
     feasible = checkpoint(runs).dropna(subset="noise_multiplier")

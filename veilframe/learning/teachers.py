@@ -1,63 +1,105 @@
 """Ensembles of teachers, each fitted to its own shard of a dataset's private training images.
 
-The channel statistics that scale the pixels are shared by all teachers, and are treated as public.
+Privacy rests on the shards being disjoint. A saved teacher is therefore reused only if a digest shows that its
+shard is still the same. The channel statistics that scale the pixels are shared, and are treated as public.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import each_of
+from veilframe.functions.scores import count_below
 from veilframe.learning.blocks import as_examples
 from veilframe.learning.local_sgd import Recipe, fit_classifiers
 from veilframe.operators import images as image_ops
-from veilframe.runtime import broadcast_if_small
-from veilframe.sources import model_store, store
+from veilframe.runtime import broadcast_if_small, checkpoint, concurrently
+from veilframe.sources import model_store
 from veilframe.validation import require_positive
 
 TEACHER = ["dataset", "nb_teachers", "teacher_no"]
+_SHARD = [*TEACHER, "first_id", "last_id", "digest"]
 
 
-def shards(images: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The usable training images as examples, once per ensemble size, each with its teacher and its shard's size."""
-    require_positive(teachers=min(sizes))
-    size = F.col("nb_teachers")
+@dataclass(frozen=True)
+class Ensembles:
+    """An ensemble for every dataset, each of the ``sizes`` and each number of ``epochs``.
+
+    Shards are equal runs of consecutive ids, so one more image shifts them all. With ``stable_shards`` they are
+    chosen by a hash of the id instead, and an added or removed image affects, and retrains, a single teacher.
+    """
+
+    sizes: Sequence[int]
+    epochs: Sequence[int]
+    recipe: Recipe = Recipe()
+    stable_shards: bool = False
+
+    def __post_init__(self) -> None:
+        require_positive(teachers=min(self.sizes), epochs=min(self.epochs))
+
+
+def describe_shards(train: DataFrame, ensembles: Ensembles) -> DataFrame:
+    """Per teacher: its ``examples``, their ``first_id`` and ``last_id``, and a ``digest`` of them and the recipe."""
+    content = F.xxhash64(F.lit(repr(ensembles.recipe)), "image_id", "label", "pixels")
+    ids, size = train.select("dataset", "image_id", content.alias("content")), F.col("nb_teachers")
+    if ensembles.stable_shards:
+        teacher = image_ops.stable_shard(size)
+    else:
+        ids, teacher = image_ops.with_dataset_position(ids), image_ops.consecutive_shard(size)
     return (
-        image_ops.with_dataset_position(image_ops.usable(images, "train"))
-        .withColumn("nb_teachers", each_of(sorted(set(sizes))))
-        .withColumns({"teacher_no": image_ops.consecutive_shard(size), "examples": image_ops.shard_size(size)})
+        ids.withColumn("nb_teachers", each_of(ensembles.sizes))
+        .groupBy("dataset", "nb_teachers", teacher.alias("teacher_no"))
+        .agg(
+            F.count("*").alias("examples"),
+            F.min("image_id").alias("first_id"),
+            F.max("image_id").alias("last_id"),
+            F.bit_xor("content").alias("digest"),
+        )
         .where("teacher_no IS NOT NULL")
-        .transform(as_examples)
     )
 
 
-def ensure_teachers(
-    images: DataFrame,
-    folder: str,
-    sizes: Sequence[int],
-    epochs: Sequence[int],
-    recipe: Recipe,
-    only: Column | None = None,
-) -> DataFrame:
+def _members(train: DataFrame, shards: DataFrame, ensembles: Ensembles) -> DataFrame:
+    """The images of the given shards. They are looked up, so pixels are not shuffled just to be numbered."""
+    if ensembles.stable_shards:
+        placed = train.withColumn("nb_teachers", each_of(ensembles.sizes))
+        placed = placed.withColumn("teacher_no", image_ops.stable_shard(F.col("nb_teachers")))
+        return placed.join(broadcast_if_small(shards), TEACHER)
+    ascending = F.expr("sort_array(collect_list(struct(last_id, first_id, teacher_no, examples, digest))) AS shards")
+    lookup = shards.groupBy("dataset", "nb_teachers").agg(ascending).selectExpr("*", "shards.last_id AS ends")
+    return (
+        train.join(broadcast_if_small(lookup), "dataset")
+        .select(*train.columns, "nb_teachers", F.inline(F.slice("shards", count_below("ends", "image_id") + 1, 1)))
+        .where("image_id >= first_id")
+    )
+
+
+def ensure_teachers(images: DataFrame, folder: str, ensembles: Ensembles, only: Column | None = None) -> DataFrame:
     """Train and save the teachers that the store in ``folder`` lacks, and return all wanted ones as reloaded.
 
-    There is an ensemble per dataset, size and number of epochs; one fit passes through all the numbers of epochs.
-    A teacher's weights depend on its own shard and the recipe alone, so a job can be stopped, or limited to the
-    teachers that meet ``only``, and finished later with the same result. Use one folder per version of the images.
+    ``reused`` tells which were there already. One fit passes through all the numbers of epochs. A teacher's weights
+    do not depend on which others are trained with it, so a job can be stopped, or limited to the teachers that meet
+    ``only``, and finished later with the same result.
     """
-    spark, epochs = images.sparkSession, sorted(set(epochs))
-    wanted = F.col("nb_teachers").isin(*sizes) & F.col("epoch").isin(*epochs)
-    missing = shards(images, sizes) if only is None else shards(images, sizes).where(only)
-    saved = None
-    if store.batches(spark, folder):
-        saved = model_store.load_teachers(spark, folder).where(wanted).select(*TEACHER, "epoch")
-        finished = saved.groupBy(*TEACHER).count().where(F.col("count") == len(epochs))
-        missing = missing.join(broadcast_if_small(finished), TEACHER, "left_anti")
-    scaling = broadcast_if_small(image_ops.scaling(images.where("split = 'train'")))
-    trained = fit_classifiers(missing, TEACHER, scaling, epochs, recipe)
-    if saved is not None:
-        trained = trained.join(saved, saved.columns, "left_anti")
-    if not trained.isEmpty():
-        model_store.save_teachers(trained, folder)
-    return model_store.load_teachers(spark, folder).where(wanted)
+    spark, train = images.sparkSession, image_ops.usable(images, "train")
+    shards = describe_shards(train, ensembles)
+    saved = model_store.load_teachers(spark, folder).selectExpr(*_SHARD, "epoch", "true AS reused")
+    wanted = (
+        (shards if only is None else shards.where(only))
+        .withColumn("epoch", each_of(ensembles.epochs))
+        .join(saved, [*_SHARD, "epoch"], "left")
+        .fillna(False, ["reused"])
+    )
+    wanted, scaling = concurrently(
+        spark,
+        lambda: checkpoint(wanted),
+        lambda: broadcast_if_small(image_ops.scaling(images.where("split = 'train'"))),
+    )
+    missing = wanted.where("NOT reused")
+    if not missing.isEmpty():
+        examples = as_examples(_members(train, missing.select(*_SHARD, "examples").distinct(), ensembles))
+        trained = fit_classifiers(examples, _SHARD, scaling, ensembles.epochs, ensembles.recipe)
+        model_store.save_teachers(trained.join(missing, [*_SHARD, "epoch"], "left_semi"), folder)
+    return model_store.load_teachers(spark, folder).join(wanted.drop("examples"), [*_SHARD, "epoch"])

@@ -5,11 +5,12 @@ so the two kinds are written under ``private`` and ``releasable``.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.accounting import labellings, worst_case
+from veilframe.accounting import labellings, smoothing, worst_case
 from veilframe.learning import scoring
 from veilframe.learning.blocks import as_examples
 from veilframe.learning.local_sgd import Recipe, fit_classifiers
@@ -20,24 +21,46 @@ from veilframe.sources.store import folder_name, publish
 from veilframe.validation import require_delta, require_positive
 
 
+class PublicImages(NamedTuple):
+    """The images that the student may see: those it asks the teachers about, and those it is scored on.
+
+    Each row also has its dataset's numbers of both, ``queries`` and ``eval_images``.
+    """
+
+    queries: DataFrame
+    held_out: DataFrame
+
+
+def public_images(images: DataFrame, max_queries: int) -> PublicImages:
+    """Divide the usable test images. Only ids are ranked; the many held-out images stay where they are stored."""
+    test = image_ops.usable(images, "test")
+    last_queries = broadcast_if_small(
+        image_ops.split_queries(test, max_queries)
+        .where("position = queries - 1")
+        .selectExpr("dataset", "image_id AS last_query", "queries", "eval_images")
+    )
+    divided = test.join(last_queries, "dataset")
+    return PublicImages(checkpoint(divided.where("image_id <= last_query")), divided.where("image_id > last_query"))
+
+
 def student_recipe(hidden: int) -> Recipe:
     """Many of a student's labels are wrong. Short steps and weight decay keep it from learning them by heart."""
     # Decay shrinks both layers of a network, and their effects multiply.
     return Recipe(hidden, step_size=0.003, weight_decay=0.05 if hidden else 0.3)
 
 
-def public_images(images: DataFrame, max_queries: int) -> DataFrame:
-    """The usable test images, divided into the student's queries and its evaluation images."""
-    return checkpoint(image_ops.split_queries(image_ops.usable(images, "test"), max_queries))
-
-
-def teacher_labels(public: DataFrame, teachers: DataFrame, keys: Sequence[str]) -> DataFrame:
+def teacher_labels(public: PublicImages, teachers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every teacher's ``vote`` on every query image of its dataset."""
-    labels = scoring.predict(as_examples(public.where("role = 'query'").drop("label")), teachers, keys)
+    labels = scoring.predict(as_examples(public.queries), teachers, keys)
     return labels.withColumnsRenamed({"example_id": "image_id", "predicted": "vote"})
 
 
-def label_queries(public: DataFrame, teachers: DataFrame, sigma: float, output: str, seed: str | None) -> DataFrame:
+def _label_accuracy(labelled: DataFrame) -> DataFrame:
+    keys = ["dataset", "sigma", "queries", "eval_images"]
+    return voting.accuracy(labelled, keys, F.expr("noisy_label = true_label"))
+
+
+def label_queries(public: PublicImages, teachers: DataFrame, sigma: float, output: str, seed: str | None) -> DataFrame:
     """Label the queries by a noisy vote; returns their ``votes``, ``true_label`` and ``noisy_label``.
 
     Writes ``private/teacher_labels``, ``private/clean_votes`` and ``releasable/noisy_labels``, each by dataset and
@@ -54,39 +77,35 @@ def label_queries(public: DataFrame, teachers: DataFrame, sigma: float, output:
     labelled = checkpoint(
         voting.tally(ballots, [*query, "sigma"])
         .transform(voting.with_noisy_label, query, seed)
-        .join(public.where("role = 'query'").selectExpr("image_id", "label AS true_label"), "image_id")
-        .select(*query, "sigma", "votes", "true_label", "noisy_label")
+        .join(public.queries.selectExpr("image_id", "label AS true_label", "queries", "eval_images"), "image_id")
     )
-    report = voting.accuracy(labelled, ["dataset", "sigma"], "noisy_label", "true_label")
     concurrently(
-        public.sparkSession,
+        labelled.sparkSession,
         lambda: save(labelled.select(*query, "votes"), "private/clean_votes"),
         lambda: save(labelled.select(*query, "noisy_label"), "releasable/noisy_labels"),
-        lambda: publish(report, f"{output}/private/label_accuracy"),
+        lambda: publish(_label_accuracy(labelled), f"{output}/private/label_accuracy"),
     )
     return labelled
 
 
 def train_students(
-    public: DataFrame, labels: DataFrame, keys: Sequence[str], epochs: int, hidden: int, output: str
+    public: PublicImages, labels: DataFrame, keys: Sequence[str], epochs: int, hidden: int, output: str
 ) -> DataFrame:
-    """Fit one student per ``keys`` to the queries and their ``noisy_label``, and give its evaluation ``accuracy``.
+    """Fit one student per ``keys`` to the queries and their ``noisy_label``, and give its held-out ``accuracy``.
 
     Writes ``releasable/students``. A student sees neither true labels nor training images: even its pixel scaling
     comes from the queries.
     """
-    queries = public.where("role = 'query'").drop("label")
-    examples = labels.select(*keys, "image_id", F.col("noisy_label").alias("label")).join(
-        queries.selectExpr("image_id", "pixels", "queries AS examples"), "image_id"
-    )
-    scaling = broadcast_if_small(image_ops.scaling(queries))
+    pictures = public.queries.selectExpr("image_id", "pixels", "queries AS examples")
+    examples = labels.select(*keys, "image_id", F.col("noisy_label").alias("label")).join(pictures, "image_id")
+    scaling = broadcast_if_small(image_ops.scaling(public.queries))
     students = fit_classifiers(as_examples(examples), keys, scaling, [epochs], student_recipe(hidden))
-    saved = publish(students.hint("rebalance"), f"{output}/releasable/students")
-    return scoring.evaluate(as_examples(public.where("role = 'eval'")), saved, keys).select(*keys, "accuracy")
+    saved = publish(students, f"{output}/releasable/students")
+    return scoring.evaluate(as_examples(public.held_out), saved, keys).select(*keys, "accuracy")
 
 
 def transfer(
-    public: DataFrame,
+    public: PublicImages,
     teachers: DataFrame,
     output: str,
     *,
@@ -106,15 +125,14 @@ def transfer(
 
     def account() -> DataFrame:
         blocks = labellings.vote_blocks(labelled, ["dataset"])
-        return checkpoint(labellings.smooth_epsilon(blocks, ["dataset", "teachers"], delta))
+        return checkpoint(smoothing.smooth_epsilon(blocks, ["dataset", "teachers"], delta))
 
     students, accounts = concurrently(
-        public.sparkSession, lambda: train_students(public, labelled, ["dataset"], epochs, hidden, output), account
+        labelled.sparkSession, lambda: train_students(public, labelled, ["dataset"], epochs, hidden, output), account
     )
     metrics = (
-        voting.accuracy(labelled, ["dataset", "sigma"], "noisy_label", "true_label")
+        _label_accuracy(labelled)
         .withColumnRenamed("accuracy", "label_accuracy")
-        .join(public.select("dataset", "queries", "eval_images").distinct(), "dataset")
         .join(students.withColumnRenamed("accuracy", "student_accuracy"), "dataset")
         .join(accounts, "dataset")
         .select(
@@ -122,7 +140,10 @@ def transfer(
             F.col("teachers").alias("nb_teachers"),
             F.col("sigma").alias("noise_scale"),
             F.lit(delta).alias("delta"),
-            *["queries", "eval_images", "label_accuracy", "student_accuracy"],
+            "queries",
+            "eval_images",
+            "label_accuracy",
+            "student_accuracy",
             worst_case.epsilon(F.expr("queries / (sigma * sigma)"), delta)["epsilon"].alias("epsilon_worst_case"),
             "epsilon",
             F.col("best_order").alias("optimal_order"),

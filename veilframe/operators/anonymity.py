@@ -37,7 +37,7 @@ def _costs_by_k(sizes: DataFrame, view_count: int, ks: Sequence[int]) -> DataFra
         require_positive(k=k)
     return (
         classes.with_every_view(sizes.select("view", "n"), view_count)
-        .withColumn("k", each_of(dict.fromkeys(ks)))
+        .withColumn("k", each_of(ks))
         .groupBy("view", "k")
         .agg(
             F.expr("coalesce(sum(n), 0) AS total_rows"),

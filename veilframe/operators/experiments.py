@@ -79,7 +79,7 @@ def compare_methods(runs: DataFrame) -> DataFrame:
             "sgd_accuracy",
             F.expr("100 * (dpsgd_accuracy - ensemble_accuracy) AS gap_points"),
             (F.col("ensemble_accuracy") <= NEAR_RANDOM_ACCURACY).alias("near_random"),
-            F.expr("bigint(round(try_divide(CAST(train_rows AS decimal(19, 0)), nb_teachers))) AS examples_per_teacher"),
+            F.expr("bigint(round(try_divide(train_rows::decimal(19, 0), nb_teachers))) AS examples_per_teacher"),
         )
     )
 

@@ -3,6 +3,8 @@
 An image's ``pixels`` run from 0 to 255, channel after channel, and all images of a ``dataset`` have one shape.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +44,22 @@ def channel_statistics(images: DataFrame) -> DataFrame:
     The sums are exact integers. The result therefore does not depend on the order of the images, and a constant
     channel has a deviation of exactly 0.
     """
-    exact = "CAST({} AS decimal(19, 0))".format
-    spread = f"sqrt({exact('n_pixels')} * {exact('squares')} - {exact('total')} * {exact('total')})"
     return (
         images.where(is_complete())
-        .selectExpr("dataset", "height * width AS area", "posexplode(pixels) AS (position, pixel)")
-        .groupBy("dataset", F.expr("int(position div area) AS channel"))
-        .agg(F.expr("count(*) AS n_pixels"), F.expr("sum(pixel) AS total"), F.expr("sum(int(pixel) * pixel) AS squares"))
+        .selectExpr("dataset", "pixels", "height * width AS area", "explode(sequence(0, channels - 1)) AS channel")
+        .selectExpr("dataset", "channel", "explode(slice(pixels, channel * area + 1, area)) AS pixel")
+        .groupBy("dataset", "channel")
+        .agg(
+            F.expr("count(*) AS n_pixels"),
+            F.expr("CAST(sum(pixel) AS decimal(19, 0)) AS total"),
+            F.expr("CAST(sum(int(pixel) * pixel) AS decimal(19, 0)) AS squares"),
+        )
         .selectExpr(
             "dataset",
             "channel",
             "n_pixels",
-            f"total / n_pixels / {PIXEL_RANGE} AS mean",
-            f"{spread} / n_pixels / {PIXEL_RANGE} AS std",
+            f"double(total) / n_pixels / {PIXEL_RANGE} AS mean",
+            f"sqrt(n_pixels * squares - total * total) / n_pixels / {PIXEL_RANGE} AS std",
         )
     )
 
@@ -64,17 +69,29 @@ def scaling(images: DataFrame) -> DataFrame:
 
     A constant channel has the gain 0.
     """
-    entry = (
-        f"struct(channel, {PIXEL_RANGE} * mean AS centre, coalesce(try_divide(1, {PIXEL_RANGE} * std), 0) AS gain)"
+    entry = f"struct(channel, {PIXEL_RANGE} * mean AS centre, coalesce(try_divide(1, {PIXEL_RANGE} * std), 0) AS gain)"
+    return (
+        channel_statistics(images)
+        .groupBy("dataset")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        .select("dataset", "entries.centre", "entries.gain")
     )
-    by_channel = channel_statistics(images).groupBy("dataset").agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-    return by_channel.select("dataset", "entries.centre", "entries.gain")
 
 
 def normalize(images: DataFrame) -> DataFrame:
     """Add standardized ``features`` to the complete images of both splits, by their dataset's training statistics."""
-    channel = "int(position div (height * width))"
-    features = F.expr(f"transform(pixels, (pixel, position) -> (pixel - centre[{channel}]) * gain[{channel}])")
+
+    # Array functions are interpreted element by element, which makes them several times slower than this.
+    @F.arrow_udf("array<double>")
+    def standardize(pixels: pa.Array, centre: pa.Array, gain: pa.Array) -> pa.Array:
+        sizes, channels = pixels.value_lengths().to_numpy(), centre.value_lengths().to_numpy()
+        areas = np.repeat(sizes // channels, channels)
+        centres, gains = (by_channel.flatten().to_numpy().repeat(areas) for by_channel in (centre, gain))
+        # Adding 0 turns the -0 of a constant channel into 0.
+        values = (pixels.flatten().to_numpy() - centres) * gains + 0.0
+        return pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()].astype(np.int32), values)
+
+    features = standardize("pixels", "centre", "gain")
     statistics = broadcast_if_small(scaling(images.where("split = 'train'")))
     return images.where(is_complete()).join(statistics, "dataset").select(*images.columns, features.alias("features"))
 
@@ -95,22 +112,20 @@ def consecutive_shard(teachers: Column) -> Column:
     return F.when(F.col("position") < size * teachers, F.call_function("div", F.col("position"), size).cast("int"))
 
 
-def stable_shard(teachers: int) -> Column:
+def stable_shard(teachers: Column) -> Column:
     """A teacher chosen by ``image_id`` alone, so that adding or removing one image affects one teacher only."""
-    require_positive(teachers=teachers)
-    return F.pmod(F.xxhash64("image_id"), F.lit(teachers)).cast("int")
+    return F.pmod(F.xxhash64("image_id"), teachers).cast("int")
 
 
 def split_queries(images: DataFrame, max_queries: int) -> DataFrame:
     """Give each dataset's first images by id the ``role`` 'query', and the rest 'eval'.
 
-    At most half become queries, so some always remain for evaluation. Also adds their numbers, ``queries`` and
-    ``eval_images``.
+    At most half become queries, so some always remain for evaluation. Also adds the image's ``position`` and the
+    numbers of both kinds, ``queries`` and ``eval_images``.
     """
     require_positive(max_queries=max_queries)
     return (
         with_dataset_position(images)
         .withColumn("queries", F.expr(f"least({max_queries:d}, group_rows div 2)"))
         .selectExpr("*", "group_rows - queries AS eval_images", "if(position < queries, 'query', 'eval') AS role")
-        .drop("position", "group_rows")
     )

@@ -49,7 +49,7 @@ def interpolate(
         axes = join_null_safe(measured.select(*series).distinct(), axes, axes_per)
     corners = axes.withColumns({"_weight": F.lit(1.0), "clamped": F.lit(False)})
     for axis, values in probes.items():
-        corners = _bracket(corners, axis, list(dict.fromkeys(values)))
+        corners = _bracket(corners, axis, values)
     estimates = [
         F.when(F.count(metric) == F.count("*"), F.sum(F.col(metric) * F.col("_weight"))).alias(metric)
         for metric in metrics

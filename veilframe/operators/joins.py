@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.functions.literals import quoted
+
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
@@ -13,7 +15,7 @@ MAX_HOT_KEYS = 10_000
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns of the result are those of ``left``."""
     renamed = {key: f"_right_{position}" for position, key in enumerate(keys)}
-    condition = [F.equal_null(key, other) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -23,7 +25,7 @@ def join_group_facts(
     keys: Sequence[str],
     *,
     size: str = "n",
-    spread_by: Sequence[str | Column] = (),
+    spread_by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
     """Give every row the columns of its group's one row in ``facts``, splitting large groups over many tasks.
@@ -35,13 +37,13 @@ def join_group_facts(
     Only the ``MAX_HOT_KEYS`` largest groups are broadcast. Any other holds under 0.01% of the rows and joins on
     salt 0, which every fact has, so the result never depends on that bound.
     """
-    salts = F.least(F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1)), F.lit(MAX_SALTS))
-    hot = facts.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-    salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.col("_salts"))
+    salts = f"least(greatest(ceil({quoted(size)} / {ROWS_PER_SALT}), 1), {MAX_SALTS})"
+    hot = facts.where(f"{quoted(size)} > {ROWS_PER_SALT}").orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    salt = f"coalesce(pmod(xxhash64({', '.join(map(quoted, spread_by or rows.columns))}), _salts), 0)"
     salted_rows = (
-        join_null_safe(rows, F.broadcast(hot.select(*keys, salts.alias("_salts"))), keys, "left")
-        .withColumn("_salt", F.coalesce(salt, F.lit(0)))
+        join_null_safe(rows, F.broadcast(hot.select(*keys, F.expr(f"{salts} AS _salts"))), keys, "left")
+        .withColumn("_salt", F.expr(salt))
         .drop("_salts")
     )
-    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted_facts = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return join_null_safe(salted_rows, salted_facts, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.noise import noise_key, uniform
+from veilframe.functions.noise import chance_sql, key_sql
 from veilframe.validation import require_positive
 
 
@@ -54,15 +54,14 @@ class UnaryEncoding:
 
 def randomize(df: DataFrame, key: str, code: str, encoding: UnaryEncoding, seed: str | None = None) -> DataFrame:
     """Add each respondent's report as ``bits``; null where the code is out of range."""
-    own_key = noise_key(seed, ("report", code, encoding), key)
-    slot = F.col("_slot")
-
-    def bit(secret: Column, position: Column) -> Column:
-        return ((position == slot) != (uniform(secret, position) < encoding.flip_probability)).cast("int")
-
-    # Repeating the key into the array has it hashed once per row, not once per bit.
-    bits = F.transform(F.array_repeat(own_key, encoding.slots), bit)
-    return df.withColumn("_slot", encoding.slot(code)).withColumn("bits", F.when(slot.isNotNull(), bits)).drop("_slot")
+    flips = [chance_sql("_key", encoding.flip_probability, slot) for slot in range(encoding.slots)]
+    bits = [f"(_slot = {slot}) != {flipped}" for slot, flipped in enumerate(flips)]
+    own = {
+        "_key": F.expr(key_sql(seed, ("report", code, encoding), key)),
+        "_slot": F.coalesce(encoding.slot(code), F.lit(-1)),
+    }
+    report = F.expr(f"if(_slot < 0, NULL, CAST(array({', '.join(bits)}) AS array<int>))")
+    return df.withColumns(own).withColumn("bits", report).drop(*own)
 
 
 def estimate_counts(reports: DataFrame, groups: Sequence[str], encoding: UnaryEncoding) -> DataFrame:

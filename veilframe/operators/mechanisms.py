@@ -18,7 +18,7 @@ from veilframe.validation import require_delta, require_positive
 class Mechanism:
     """A noise distribution, its scale, and the (epsilon, delta) that one release with it spends."""
 
-    draw: Callable[[Column], Column]
+    draw: Callable[[str], str]
     scale: float
     epsilon: float
     delta: float = 0.0
@@ -32,14 +32,14 @@ class Mechanism:
 
         The scale is part of the key: one draw published at two scales could be solved for the true value.
         """
-        key = noise.noise_key(seed, (label, list(cell), self.draw.__name__, float(self.scale)), *cell)
-        return F.col(value) + self.draw(key) * self.scale
+        key = noise.key_sql(seed, (label, list(cell), self.draw.__name__, float(self.scale)), *cell)
+        return F.col(value) + F.expr(self.draw(key)) * self.scale
 
 
 def laplace(l1_sensitivity: float, epsilon: float) -> Mechanism:
     """Pure epsilon-differential privacy."""
     require_positive(epsilon=epsilon)
-    return Mechanism(noise.laplace, l1_sensitivity / epsilon, epsilon)
+    return Mechanism(noise.laplace_sql, l1_sensitivity / epsilon, epsilon)
 
 
 def gaussian(l2_sensitivity: float, epsilon: float, delta: float) -> Mechanism:
@@ -47,7 +47,8 @@ def gaussian(l2_sensitivity: float, epsilon: float, delta: float) -> Mechanism:
     if not 0 < epsilon <= 1:
         raise ValueError(f"the Gaussian mechanism needs an epsilon in (0, 1], got {epsilon}")
     require_delta(delta)
-    return Mechanism(noise.gaussian, l2_sensitivity * math.sqrt(2 * math.log(1.25 / delta)) / epsilon, epsilon, delta)
+    deviation = l2_sensitivity * math.sqrt(2 * math.log(1.25 / delta)) / epsilon
+    return Mechanism(noise.gaussian_sql, deviation, epsilon, delta)
 
 
 def renyi(l2_sensitivity: float, order: float, budget: float, delta: float) -> Mechanism:
@@ -57,4 +58,4 @@ def renyi(l2_sensitivity: float, order: float, budget: float, delta: float) -> M
     if not 1 < order < math.inf:
         raise ValueError(f"the Rényi order must be finite and above 1, got {order}")
     deviation = l2_sensitivity * math.sqrt(order / (2 * budget))
-    return Mechanism(noise.gaussian, deviation, budget + math.log(1 / delta) / (order - 1), delta)
+    return Mechanism(noise.gaussian_sql, deviation, budget + math.log(1 / delta) / (order - 1), delta)

@@ -141,10 +141,15 @@ def cumulative_counts_by_group(
 ) -> DataFrame:
     """:func:`cumulative_counts` for the groups that occur in the data, also those without any value."""
     first = _first_threshold(df, value, thresholds, width)
-    histogram = df.groupBy(*groups, first.alias("threshold")).agg(F.count("*").alias("n"))
-    empty = df.select(*groups).distinct().selectExpr("*", f"explode(sequence(0, {thresholds - 1:d})) AS threshold")
-    filled = histogram.where("threshold IS NOT NULL").unionByName(empty.withColumn("n", F.lit(0)))
-    return _accumulate(filled.groupBy(*groups, "threshold").agg(F.sum("n").alias("n")), groups)
+    histogram = (
+        df.groupBy(*groups, F.coalesce(first, F.lit(thresholds)).alias("threshold"))
+        .agg(F.count("*").alias("n"))
+        .groupBy(*groups)
+        .agg(F.expr("map_from_entries(collect_list(struct(threshold, n))) AS _entering"))
+        .withColumn("threshold", F.expr(f"explode(sequence(0, {thresholds - 1:d}))"))
+        .select(*groups, "threshold", F.expr("coalesce(_entering[threshold], 0) AS n"))
+    )
+    return _accumulate(histogram, groups)
 
 
 def _first_threshold(df: DataFrame, value: str, thresholds: int, width: int) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
+from veilframe.functions.literals import quoted
 from veilframe.operators import classes
 from veilframe.validation import require_columns
 
@@ -27,8 +28,8 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def cell(position: int, column: str) -> Column:
         own = _lane(df.schema[column].dataType)
-        quoted = "`" + column.replace("`", "``") + "`"
-        lanes = [f"CAST({quoted if lane == own else 'NULL'} AS {kind}) AS {lane}" for lane, kind in _LANES.items()]
+        values = dict.fromkeys(_LANES, "NULL") | {own: quoted(column)}
+        lanes = [f"CAST({values[lane]} AS {kind}) AS {lane}" for lane, kind in _LANES.items()]
         return F.expr(f"struct({position} AS view, {', '.join(lanes)})")
 
     cells = df.select(F.inline(F.array(*[cell(position, column) for position, column in enumerate(columns)])))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions import field
-from veilframe.functions.literals import each_of, number_array
-from veilframe.functions.noise import noise_key, uniform_below
+from veilframe.functions.literals import each_of, quoted
+from veilframe.functions.noise import integer_sql, key_sql
 from veilframe.validation import require_columns
 
 
@@ -75,9 +75,9 @@ def deal(
     require_columns(df, [*ids, *columns])
     coefficients, shares = {}, {}
     for position, column in enumerate(columns):
-        key = noise_key(seed, (label, column, scheme), *ids)
+        key = key_sql(seed, (label, column, scheme), *ids)
         names = [f"_coefficient_{position}_{power}" for power in range(scheme.degree, 0, -1)]
-        coefficients |= {name: uniform_below(key, scheme.prime, slot) for slot, name in enumerate(names)}
+        coefficients |= {name: F.expr(integer_sql(key, scheme.prime, slot)) for slot, name in enumerate(names)}
         terms = [*map(F.col, names), field.element(column, scheme.prime)]
         shares[column] = reduce(lambda value, term: (value * F.col("x") + term) % scheme.prime, terms)
     return (
@@ -96,20 +96,24 @@ def align_operands(shares: DataFrame, ids: Sequence[str], operands: Sequence[str
     return shares.groupBy(*ids, "x").agg(*columns)
 
 
-def attendance(shares: DataFrame, ids: Sequence[str], column: str, scheme: Scheme) -> DataFrame:
-    """Per id, how many ``custodians`` hold a share in ``column``, and whether that is all of them: ``complete``.
+def attendance(uploads: DataFrame, ids: Sequence[str], scheme: Scheme, operands: Sequence[str] = ()) -> DataFrame:
+    """Per id of the uploads: how many ``custodians`` hold a usable share ``y``, and whether all do: ``complete``.
 
-    Sums and products are right only if all custodians use the same records. To agree on them they tell each other
-    which ids they hold, never the shares.
+    With ``operands``, a custodian must hold a share of each. Sums and products are right only if all custodians use
+    the same records. To agree on them they tell each other which shares they hold, never their values.
     """
-    held = shares.select(*ids, (F.col(column).isNotNull() & F.col("x").isin(*scheme.points)).alias("held"))
-    counted = held.groupBy(*ids).agg(F.count_if("held").alias("custodians"))
+    wanted = [f" AND _operand = {position}" for position in range(1, len(operands) + 1)] or [""]
+    holds = [" AND ".join(f"bool_or(_holder <=> {x}{operand})" for operand in wanted) for x in scheme.points]
+    held = uploads.withColumn("_holder", F.when(scheme.usable("y").isNotNull(), F.col("x")))
+    if operands:
+        held = held.withColumn("_operand", F.array_position(F.lit(list(operands)), F.col("operand")))
+    counted = held.groupBy(*ids).agg(F.expr(" + ".join(f"int({one})" for one in holds)).alias("custodians"))
     return counted.withColumn("complete", F.col("custodians") == len(scheme.points))
 
 
-def held_by_all(shares: DataFrame, ids: Sequence[str], column: str, scheme: Scheme) -> DataFrame:
-    """The shares of those ids for which every custodian holds one."""
-    return shares.join(attendance(shares, ids, column, scheme).where("complete"), list(ids), "left_semi")
+def complete_only(shares: DataFrame, roll: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Strike out the ids that :func:`attendance` found incomplete. They are the few, so this is the smaller join."""
+    return shares.join(roll.where("NOT complete"), list(ids), "left_anti")
 
 
 def sum_shares(shares: DataFrame, groups: Sequence[str], column: str, scheme: Scheme) -> DataFrame:
@@ -157,7 +161,7 @@ def opened(column: str, scheme: Scheme, quorum: Sequence[int] | None = None, poi
 
 def in_point_order(column: str, scheme: Scheme) -> Column:
     """Aggregate: the group's shares as an array in the order of the scheme's points, null where one is missing."""
-    return F.array(*[F.max(F.when(F.col("x") == x, F.col(column))) for x in scheme.points])
+    return F.array(*[F.expr(f"max(if(x = {x}, {quoted(column)}, NULL))") for x in scheme.points])
 
 
 def reconstruct(shares: DataFrame, ids: Sequence[str], column: str, scheme: Scheme) -> DataFrame:
@@ -182,14 +186,16 @@ def reconstruct(shares: DataFrame, ids: Sequence[str], column: str, scheme: Sche
         return f"pmod({' + '.join(terms)}, {prime})"
 
     contradicted = " OR ".join(["false", *[f"_y{i} != {value_at(f'_x{i}')}" for i in further]])
-    status = f"CASE WHEN n_shares <= {scheme.degree} THEN 'too_few' WHEN {contradicted} THEN 'inconsistent' ELSE 'ok' END"
-    pairs = F.arrays_zip(number_array(scheme.points).cast("array<bigint>").alias("x"), F.col("shares").alias("y"))
+    status = f"if(n_shares <= {scheme.degree}, 'too_few', if({contradicted}, 'inconsistent', 'ok'))"
+    # A point and its share travel as one number, so that the missing ones can be closed up without a lambda.
+    pairs = ", ".join(f"coalesce({x * prime}L + shares[{i}], 0)" for i, x in enumerate(scheme.points))
     return (
         shares.withColumn(column, scheme.usable(column).cast("bigint"))
         .groupBy(*ids)
         .agg(in_point_order(column, scheme).alias("shares"))
-        .withColumn("_held", F.filter(pairs, lambda pair: pair["y"].isNotNull()))
-        .selectExpr("*", *[f"get(_held, {i}).{part} AS _{part}{i}" for i in everyone for part in "xy"])
+        .selectExpr("*", f"array_remove(array({pairs}), 0L) AS _held")
+        .selectExpr("*", *[f"get(_held, {i}) div {prime} AS _x{i}" for i in everyone])
+        .selectExpr("*", *[f"get(_held, {i}) % {prime} AS _y{i}" for i in everyone])
         .selectExpr("*", "size(_held) AS n_shares", *[f"{scaled_share(i)} AS _scaled{i}" for i in basis])
         .withColumn("status", F.expr(status))
         .select(*ids, "shares", "n_shares", "status", F.expr(f"if(status = 'ok', {value_at('0')}, NULL) AS secret"))

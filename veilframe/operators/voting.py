@@ -2,23 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.noise import gaussian, noise_key
+from veilframe.functions.literals import each_of
+from veilframe.functions.noise import gaussian_sql, key_sql
 from veilframe.functions.scores import argmax, margin
 
 CLASSES = 10
 
 
-def tally(ballots: DataFrame, keys: Sequence[str], vote: str = "vote", classes: int = CLASSES) -> DataFrame:
-    """Per ``keys``: ``votes``, the count of every class; ``teachers`` who voted; and ``rejected`` null votes."""
-    counts = ", ".join(f"int(count_if({vote} = {label}))" for label in range(classes))
-    return ballots.groupBy(*keys).agg(
-        F.expr(f"array({counts}) AS votes"),
-        F.expr(f"int(count({vote})) AS teachers"),
-        F.expr(f"int(count_if({vote} IS NULL)) AS rejected"),
+def tally(ballots: DataFrame, keys: Sequence[str], classes: int = CLASSES) -> DataFrame:
+    """Per ``keys``, the ``votes`` for every class, from rows that each hold one ``vote``."""
+    counts = ", ".join(f"int(count_if(vote = {label}))" for label in range(classes))
+    return ballots.groupBy(*keys).agg(F.expr(f"array({counts}) AS votes"))
+
+
+def ballot_boxes(ballots: DataFrame, keys: Sequence[str], classes: int = CLASSES) -> DataFrame:
+    """Who voted for what, from rows of ``teacher_no`` and ``vote`` that may be repeated.
+
+    Per ``keys`` and ``bank`` of 64 teachers, ``voters`` has a bit set per class, and ``present`` one of all teachers,
+    also those whose vote is null. Setting a bit twice changes nothing, so repeats vanish before the shuffle, which
+    then carries a row per bank instead of one per prediction.
+    """
+    voters = ", ".join(f"bit_or(if(vote = {label}, _bit, 0))" for label in range(classes))
+    return (
+        ballots.selectExpr("*", "shiftright(teacher_no, 6) AS bank", "shiftleft(1L, int(teacher_no & 63)) AS _bit")
+        .groupBy(*keys, "bank")
+        .agg(F.expr(f"array({voters}) AS voters"), F.expr("bit_or(_bit) AS present"))
+    )
+
+
+def tally_boxes(boxes: DataFrame, keys: Sequence[str], classes: int = CLASSES) -> DataFrame:
+    """Per ``keys``: the ``votes`` for every class, the ``teachers`` who cast them, and those ``rejected``."""
+    counts = [f"int(sum(bit_count(voters[{label}])))" for label in range(classes)]
+    return boxes.groupBy(*keys).agg(
+        F.expr(f"array({', '.join(counts)}) AS votes"),
+        F.expr(f"{' + '.join(counts)} AS teachers"),
+        F.expr(f"int(sum(bit_count(present))) - {' - '.join(counts)} AS rejected"),
+    )
+
+
+def accuracy_by_teacher(boxes: DataFrame, keys: Sequence[str], truth: str, classes: int = CLASSES) -> DataFrame:
+    """The :func:`accuracy` of each teacher present, from ballot boxes with their true label, which may be null."""
+    voted = " | ".join(f"voters[{label}]" for label in range(classes))
+    ballots = (
+        boxes.selectExpr(*keys, "bank", "present", f"{voted} AS voted", f"get(voters, {truth}) AS were_right")
+        .withColumn("bit", each_of(range(64)))
+        .where("getbit(present, bit) = 1")
+        .withColumn("teacher_no", F.expr("bank * 64 + bit"))
     )
+    hit = F.expr("if(getbit(voted, bit) = 1, getbit(were_right, bit) = 1, NULL)")
+    return accuracy(ballots, [*keys, "teacher_no"], hit)
 
 
 def plurality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,26 +68,28 @@ def plurality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_noisy_label(queries: DataFrame, keys: Sequence[str], seed: str | None = None) -> DataFrame:
+def with_noisy_label(
+    queries: DataFrame, keys: Sequence[str], seed: str | None = None, classes: int = CLASSES
+) -> DataFrame:
     """Add ``noisy_label``: the leading class after normal noise of deviation ``sigma`` is added to all ``votes``.
 
     Classes without a vote get noise too; otherwise an answer would prove that some teacher chose it. ``keys``
-    identify a query, and each query gets its own noise for each sigma.
+    identify a query, and a query gets fresh noise for each sigma and for each ensemble's votes.
     """
-    sigma = F.expr("if(sigma > 0, sigma, raise_error('sigma must be positive'))")
-    noisy = F.transform("votes", lambda count, label: count + sigma * gaussian(F.col("_key"), label))
+    refusal = f"raise_error('sigma must be positive and votes must have {classes} counts')"
+    noisy = ", ".join(f"get(votes, {label}) + _sigma * {gaussian_sql('_key', label)}" for label in range(classes))
     return (
-        queries.withColumn("_key", noise_key(seed, ("noisy max", list(keys)), *keys, "sigma"))
-        .withColumn("_noisy", noisy)
+        queries.withColumn("_key", F.expr(key_sql(seed, ("noisy max", list(keys)), *keys, "sigma", "votes")))
+        .withColumn("_sigma", F.expr(f"if(sigma > 0 AND size(votes) = {classes}, sigma, {refusal})"))
+        .withColumn("_noisy", F.expr(f"array({noisy})"))
         .select(*queries.columns, argmax("_noisy").alias("noisy_label"))
     )
 
 
-def accuracy(scored: DataFrame, keys: Sequence[str], predicted: str, truth: str) -> DataFrame:
-    """Per ``keys``: the rows ``scored`` (both labels present), the ``correct`` ones, and their share ``accuracy``."""
-    hit = F.col(predicted) == F.col(truth)
+def accuracy(df: DataFrame, keys: Sequence[str], hit: Column) -> DataFrame:
+    """Per ``keys``: the rows ``scored`` (where ``hit`` is not null), the ``correct`` ones, and their ``accuracy``."""
     return (
-        scored.groupBy(*keys)
+        df.groupBy(*keys)
         .agg(F.count(hit).alias("scored"), F.count_if(hit).alias("correct"))
         .withColumn("accuracy", F.expr("try_divide(correct, scored)"))
     )

@@ -118,8 +118,9 @@ def dpsgd_logistic(
     require_positive(target=min(targets), epochs=epochs, step_size=step_size)
     descent = Descent(outputs=1, sample_rate=sample_rate, clip_norm=clip_norm, momentum=0)
     schedule = F.lit(sample_rate), F.lit(epochs * descent.steps_per_epoch)
+    settings = [(target, epochs, step_size) for target in set(targets)]
     grid = checkpoint(
-        local_table(spark, [(target, epochs, step_size) for target in set(targets)], "target_eps double, epochs int, step_size double")
+        local_table(spark, settings, "target_eps double, epochs int, step_size double")
         .withColumn("noise_multiplier", sampled_gaussian.least_noise(*schedule, "target_eps", delta))
         .withColumn("achieved_eps", sampled_gaussian.epsilon_spent(*schedule, "noise_multiplier", delta))
     )

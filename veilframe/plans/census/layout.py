@@ -16,8 +16,8 @@ NOT_MARRIED = ("Never-married", "Divorced", "Separated", "Not Married")
 
 
 def read_people(spark: SparkSession, tables: str) -> DataFrame:
-    """The identified census, one row per record."""
-    return read_table(spark, tables, "census_people")
+    """The identified census. A column that it lacks is an error when used; as nulls it would look anonymous."""
+    return read_table(spark, tables, "census_people", stored_only=True)
 
 
 def coarse_categories() -> dict[str, Column]:

@@ -8,7 +8,7 @@ from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of
 from veilframe.learning import transfer
 from veilframe.learning.local_sgd import Recipe
-from veilframe.learning.teachers import ensure_teachers
+from veilframe.learning.teachers import Ensembles, ensure_teachers
 from veilframe.operators import voting
 from veilframe.operators.images import usable_counts
 from veilframe.plans.images.ensembles import teacher_folder
@@ -22,8 +22,8 @@ CONFIGURATION = ["dataset", "nb_teachers", "teacher_epochs"]
 def _configurations(images: DataFrame, teachers: tuple[int, ...], epochs: tuple[int, ...], queries: int) -> DataFrame:
     return (
         usable_counts(images)
-        .withColumn("nb_teachers", each_of(sorted(set(teachers))))
-        .withColumn("teacher_epochs", each_of(sorted(set(epochs))))
+        .withColumn("nb_teachers", each_of(teachers))
+        .withColumn("teacher_epochs", each_of(epochs))
         .selectExpr(
             *CONFIGURATION,
             "train_images div nb_teachers AS shard_images",
@@ -56,13 +56,14 @@ def teacher_student_sweep(
     ``releasable/students``, and appends every outcome to ``private/summaries``.
     """
     images, output = read_images(spark, tables, datasets), output_folder(spark, output)
+    wanted = Ensembles(teachers, teacher_epochs, Recipe(hidden, batch_size=128))
     ensembles, public = concurrently(
         spark,
-        lambda: ensure_teachers(images, teacher_folder(output), teachers, teacher_epochs, Recipe(hidden)),
+        lambda: ensure_teachers(images, teacher_folder(output), wanted),
         lambda: transfer.public_images(images, queries),
     )
     ballots = transfer.teacher_labels(public, ensembles.withColumnRenamed("epoch", "teacher_epochs"), CONFIGURATION)
-    votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]).select(*CONFIGURATION, "image_id", "votes"))
+    votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]))
 
     blocks = labellings.vote_blocks(votes, CONFIGURATION)
     curves = labellings.epsilon_by_sigma(blocks, CONFIGURATION, delta=delta)

@@ -1,6 +1,7 @@
 """Training teachers on private images, labelling public ones by their noisy vote, and training students on that.
 
-In every job, ``hidden`` is the width of the classifiers' hidden layer, or 0 for linear ones.
+In every job, ``hidden`` is the width of the classifiers' hidden layer, or 0 for linear ones. With
+``stable_shards``, images are assigned to teachers by a hash of their id rather than by their position.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,11 @@ from veilframe.accounting.renyi import DELTA
 from veilframe.learning import scoring, transfer
 from veilframe.learning.blocks import as_examples
 from veilframe.learning.local_sgd import Recipe
-from veilframe.learning.teachers import TEACHER, ensure_teachers
+from veilframe.learning.teachers import TEACHER, Ensembles, ensure_teachers
 from veilframe.operators.images import usable
 from veilframe.plans.images.prediction import read_teachers
 from veilframe.plans.images.preparation import MAX_QUERIES, read_images
-from veilframe.runtime import checkpoint, concurrently, output_folder
-from veilframe.sources.model_store import load_teachers
+from veilframe.runtime import concurrently, output_folder
 from veilframe.validation import require_delta, require_positive
 
 _STUDENT_FIGURES = ["queries", "eval_images", "label_accuracy", "student_accuracy", "epsilon_worst_case", "epsilon"]
@@ -39,13 +39,14 @@ def train_teachers(
     teachers: int = 50,
     epochs: int = 10,
     hidden: int = 0,
+    stable_shards: bool = False,
 ) -> DataFrame:
     """Train an ensemble on disjoint shards of each dataset, save it, and score each reloaded teacher on the test split.
 
     Adds to ``private/teachers``. A dataset with fewer training images than teachers gives no rows.
     """
-    images = read_images(spark, tables, datasets)
-    saved = ensure_teachers(images, teacher_folder(output_folder(spark, output)), [teachers], [epochs], Recipe(hidden))
+    images, folder = read_images(spark, tables, datasets), teacher_folder(output_folder(spark, output))
+    saved = ensure_teachers(images, folder, Ensembles([teachers], [epochs], Recipe(hidden), stable_shards))
     return saved.join(_test_scores(images, saved), TEACHER, "left").selectExpr(
         "dataset",
         "teacher_no",
@@ -66,17 +67,15 @@ def resume_teachers(
     teachers: int = 50,
     epochs: int = 10,
     hidden: int = 0,
+    stable_shards: bool = False,
 ) -> DataFrame:
     """Restart an interrupted ensemble training in ``output``, and tell which teachers were kept and which trained."""
     images, folder = read_images(spark, tables, datasets), teacher_folder(output_folder(spark, output))
-    kept = checkpoint(load_teachers(spark, folder).selectExpr(*TEACHER, "epoch", "'kept' AS action"))
-    saved = ensure_teachers(images, folder, [teachers], [epochs], Recipe(hidden))
+    saved = ensure_teachers(images, folder, Ensembles([teachers], [epochs], Recipe(hidden), stable_shards))
     return (
-        saved.groupBy(*TEACHER, "epoch")
+        saved.groupBy(*TEACHER, F.expr("if(reused, 'kept', 'trained') AS action"))
         .agg(F.max("examples").alias("train_images"), F.count("*").alias("saved_models"))
-        .join(kept, [*TEACHER, "epoch"], "left")
         .join(_test_scores(images, saved), TEACHER, "left")
-        .fillna("trained", ["action"])
         .selectExpr("dataset", "teacher_no", "action", "train_images", "saved_models", "accuracy AS test_accuracy")
     )
 
@@ -98,7 +97,7 @@ def student_labels(
     """
     public = transfer.public_images(read_images(spark, tables, datasets), queries)
     labelled = transfer.label_queries(public, read_teachers(spark, tables), sigma, output_folder(spark, output), seed)
-    return labelled.drop("sigma")
+    return labelled.select("dataset", "image_id", "votes", "true_label", "noisy_label")
 
 
 def train_student(
@@ -137,6 +136,7 @@ def teacher_student_run(
     sigma: float = 10.0,
     delta: float = DELTA,
     hidden: int = 0,
+    stable_shards: bool = False,
     seed: str | None = None,
 ) -> DataFrame:
     """Run private knowledge transfer end to end: teachers, noisy labels, a student, its accuracy and epsilon.
@@ -146,9 +146,10 @@ def teacher_student_run(
     require_positive(sigma=sigma)
     require_delta(delta)
     images, output = read_images(spark, tables, datasets), output_folder(spark, output)
+    wanted = Ensembles([teachers], [teacher_epochs], Recipe(hidden), stable_shards)
     ensemble, public = concurrently(
         spark,
-        lambda: ensure_teachers(images, teacher_folder(output), [teachers], [teacher_epochs], Recipe(hidden)),
+        lambda: ensure_teachers(images, teacher_folder(output), wanted),
         lambda: transfer.public_images(images, queries),
     )
     settings = {"sigma": sigma, "delta": delta, "epochs": student_epochs, "hidden": hidden, "seed": seed}

@@ -73,7 +73,7 @@ def sgd_sweep(
     """
     require_choice("model", model, RECIPES)
     require_positive(epochs=min(epochs))
-    images, lengths = read_images(spark, tables, datasets), each_of(sorted(set(epochs)))
+    images, lengths = read_images(spark, tables, datasets), each_of(epochs)
     described = sweeps.describe_datasets(images)
     curves = checkpoint(
         sweeps.follow(images, sweeps.train_plain(images, described, max(epochs), RECIPES[model]), ["dataset"])
@@ -112,8 +112,8 @@ def dpsgd_sweep(
     curves = checkpoint(sweeps.with_epsilon(sweeps.follow(images, models, sweeps.PRIVATE_RUN), descent, delta))
     run = ["dataset", "epochs", "target_eps"]
     planned = (
-        described.withColumn("epochs", each_of(sorted(set(epochs))))
-        .withColumn("target_eps", each_of(sorted(set(map(float, targets)))))
+        described.withColumn("epochs", each_of(epochs))
+        .withColumn("target_eps", each_of(map(float, targets)))
         .select(*run, "train_images", "test_images")
     )
     outcomes = _outcomes(
@@ -152,10 +152,11 @@ def private_and_plain_training(
     descent = Descent(CLASSES, RECIPES[model].hidden, sample_rate, clip_norm)
     images = read_images(spark, tables, datasets)
     described = sweeps.describe_datasets(images)
+    travel = TRAVEL[model]
     plain, private = concurrently(
         spark,
         lambda: sweeps.train_plain(images, described, plain_epochs, RECIPES[model]),
-        lambda: sweeps.train_private(images, described, [private_epochs], [epsilon], descent, TRAVEL[model], delta, seed),
+        lambda: sweeps.train_private(images, described, [private_epochs], [epsilon], descent, travel, delta, seed),
     )
     models = plain.withColumns({"method": F.lit("sgd"), "epochs": F.lit(plain_epochs)}).unionByName(
         private.withColumn("method", F.lit("dpsgd")), allowMissingColumns=True

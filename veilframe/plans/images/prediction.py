@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.functions.noise import gaussian, noise_key
+from veilframe.functions.noise import gaussian_sql, key_sql
 from veilframe.learning import scoring
 from veilframe.learning.blocks import as_examples
 from veilframe.operators.images import is_complete, usable
@@ -47,9 +47,9 @@ def dp_gradient(
     """
     require_positive(clip_norm=clip_norm, noise_multiplier=noise_multiplier)
     examples = as_examples(usable(read_images(spark, tables), "train"))
-    key = noise_key(seed, ("gradient", clip_norm, noise_multiplier), "dataset", "position")
+    key = key_sql(seed, ("gradient", clip_norm, noise_multiplier), "dataset", "position")
     # Rounding after the noise drops the last bits, which depend on the order of the examples.
-    noisy = F.round(F.col("total") + gaussian(key) * (noise_multiplier * clip_norm), 6)
+    noisy = F.round(F.col("total") + F.expr(gaussian_sql(key)) * (noise_multiplier * clip_norm), 6)
     return scoring.clipped_gradient(examples, _first_teachers(spark, tables), ["dataset", "classes"], clip_norm).select(
         "dataset",
         F.expr("int(if(position < classes * width, position div width, position - classes * width)) AS class_no"),

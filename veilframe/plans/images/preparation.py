@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.operators import images as image_ops
-from veilframe.sources.image_store import store_images
 from veilframe.runtime import output_folder
+from veilframe.sources.image_store import store_images
 from veilframe.sources.tables import read_table
+from veilframe.validation import require_positive
 
 MAX_QUERIES = 1000
 
@@ -42,14 +43,14 @@ def normalize_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def teacher_shards(spark: SparkSession, tables: str, *, teachers: int = 50) -> DataFrame:
-    """Assign every training image to one of the disjoint teacher shards, by position and in a way that survives inserts."""
-    stable = image_ops.stable_shard(teachers)
+    """Assign every training image to a teacher's shard, by position and in a way that survives inserts."""
+    require_positive(teachers=teachers)
     return image_ops.with_dataset_position(image_ops.usable(read_images(spark, tables), "train")).select(
         "image_id",
         "dataset",
         "position",
         image_ops.consecutive_shard(F.lit(teachers)).alias("teacher_no"),
-        stable.alias("stable_teacher_no"),
+        image_ops.stable_shard(F.lit(teachers)).alias("stable_teacher_no"),
     )
 
 

@@ -64,7 +64,9 @@ def ldp_occupation_study(
     bits = reports.select(encoding.slot("noc_43").alias("true_slot"), F.posexplode_outer("bits").alias("slot", "bit"))
     tally = checkpoint(
         bits.groupBy("slot").agg(
-            F.expr("count(*) AS respondents"), F.expr("count_if(slot = true_slot) AS actual"), F.expr("sum(bit) AS ones")
+            F.expr("count(*) AS respondents"),
+            F.expr("count_if(slot = true_slot) AS actual"),
+            F.expr("sum(bit) AS ones"),
         )
     )
     rejected = tally.where("slot IS NULL").selectExpr("coalesce(sum(respondents), 0) AS rejected")

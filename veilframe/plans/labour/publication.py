@@ -17,7 +17,9 @@ from veilframe.validation import require_positive
 BUDGET_SCHEMA = "statistic string, epsilon double, delta double"
 
 
-def _wage_figures(people: DataFrame, caps: Sequence[int], clip: int, epsilon_each: float, seed: str | None) -> DataFrame:
+def _wage_figures(
+    people: DataFrame, caps: Sequence[int], clip: int, epsilon_each: float, seed: str | None
+) -> DataFrame:
     options = {"unit": CENTS_PER_DOLLAR, "seed": seed}
     probes = private_statistics.private_counts_above(people, WAGE, caps, {}, epsilon_each, **options)
     mean = private_statistics.private_mean(people, WAGE, (0, clip), {}, epsilon_each, **options)
@@ -74,6 +76,6 @@ def survey_private_release(
         }
         spent = [("wage_above", epsilon_each * len(caps), 0.0), ("wage_mean", epsilon_each, 0.0)]
         spent += [(statistic, mechanism.epsilon, mechanism.delta) for statistic, mechanism in for_hours.items()]
-        store.publish(local_table(spark, spent, BUDGET_SCHEMA), f"{output}/budget")
+        store.publish(local_table(spark, spent, BUDGET_SCHEMA).coalesce(1), f"{output}/budget")
         release = _wage_figures(people, caps, clip, epsilon_each, seed).union(_hours_figures(people, for_hours, seed))
         return store.publish(release, f"{output}/release")

@@ -53,7 +53,9 @@ def dp_mean(
 ) -> DataFrame:
     """Release each province's private mean hourly wage, from wages clipped to ``[0, clip]`` dollars."""
     wages = read_respondents(spark, tables, "prov", WAGE)
-    means = private_statistics.private_mean(wages, WAGE, (0, clip), PROVINCES, epsilon, unit=CENTS_PER_DOLLAR, seed=seed)
+    means = private_statistics.private_mean(
+        wages, WAGE, (0, clip), PROVINCES, epsilon, unit=CENTS_PER_DOLLAR, seed=seed
+    )
     return means.withColumnRenamed("mean", "mean_wage")
 
 

@@ -17,5 +17,6 @@ WITH points AS (
     FROM points GROUP BY ALL
 )
 SELECT study_id, dataset, method, target_eps, probe_epochs, spot != probe_epochs AS clamped,
-       a[lo] + (a[hi] - a[lo]) * f * f * (3 - 2 * f) AS accuracy, e[lo] + (e[hi] - e[lo]) * f * f * (3 - 2 * f) AS epsilon
+       a[lo] + (a[hi] - a[lo]) * f * f * (3 - 2 * f) AS accuracy,
+       e[lo] + (e[hi] - e[lo]) * f * f * (3 - 2 * f) AS epsilon
 FROM series JOIN brackets USING (study_id)

@@ -4,7 +4,8 @@ WITH lines AS (
            unnest(string_split(body, chr(10))) AS line, generate_subscripts(string_split(body, chr(10)), 1) AS line_no
     FROM run_files WHERE suffix(file_path, 'summary.tsv')
 ), named AS (
-    SELECT *, CASE WHEN len(header) = len(string_split(line, chr(9))) THEN map(header, string_split(line, chr(9))) END AS c
+    SELECT *, CASE WHEN len(header) = len(string_split(line, chr(9)))
+                   THEN map(header, string_split(line, chr(9))) END AS c
     FROM lines WHERE line_no > 1
 ), candidates AS (
     SELECT study_id, method, dataset, epochs, nb_teachers, target_eps, 'stored' AS origin, run_id AS source_id,

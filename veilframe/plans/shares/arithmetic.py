@@ -13,6 +13,7 @@ from veilframe.sources.tables import read_table
 
 # The scheme under which the stored shares were dealt.
 SCHEME = Scheme.among(custodians=5, degree=2, prime=8191)
+OPERANDS = ["a", "b"]
 
 
 def _uploads(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _usable_shares(uploads: DataFrame, *ids: str) -> DataFrame:
 
 def _local_products(uploads: DataFrame, *ids: str) -> DataFrame:
     """Each custodian's product of its two shares as ``y``; null where it lacks one."""
-    operands = sharing.align_operands(uploads, ids, ["a", "b"], SCHEME)
+    operands = sharing.align_operands(uploads, ids, OPERANDS, SCHEME)
     return operands.select(*ids, "x", field.multiply("a", "b", SCHEME.prime).alias("y"))
 
 
@@ -37,8 +38,8 @@ def _row_per_custodian(gathered: DataFrame) -> DataFrame:
 def share_add(spark: SparkSession, tables: str) -> DataFrame:
     """Add the two shared columns point by point, and report the shares that lack a partner."""
     return (
-        sharing.align_operands(_uploads(spark, tables), ["record_id"], ["a", "b"], SCHEME)
-        .dropna(how="all", subset=["a", "b"])
+        sharing.align_operands(_uploads(spark, tables), ["record_id"], OPERANDS, SCHEME)
+        .dropna(how="all", subset=OPERANDS)
         .select(
             "record_id",
             "x",
@@ -61,8 +62,9 @@ def share_constants(spark: SparkSession, tables: str, *, addend: int = 5, factor
 
 def share_sum(spark: SparkSession, tables: str) -> DataFrame:
     """Total the shared values per pool, opening only the totals. A total is null if the custodians' sums disagree."""
-    shares = _usable_shares(_uploads(spark, tables), "pool_id", "record_id")
-    complete = sharing.held_by_all(shares, ["record_id", "operand"], "y", SCHEME)
+    uploads, sharings = _uploads(spark, tables), ["record_id", "operand"]
+    roll = sharing.attendance(uploads, sharings, SCHEME)
+    complete = sharing.complete_only(_usable_shares(uploads, "pool_id", "record_id"), roll, sharings)
     sums = sharing.sum_shares(complete, ["pool_id", "operand"], "y", SCHEME)
     totals = sharing.reconstruct(sums, ["pool_id", "operand", "records"], "y", SCHEME)
     return _row_per_custodian(totals).selectExpr("pool_id", "operand", "x", "records", "y", "secret AS total")
@@ -73,16 +75,17 @@ def share_reconstruct(spark: SparkSession, tables: str) -> DataFrame:
     return sharing.reconstruct(_uploads(spark, tables), ["record_id", "operand"], "y", SCHEME).drop("shares")
 
 
-def share_multiply(spark: SparkSession, tables: str, *, output: str | None = None, seed: str | None = None) -> DataFrame:
+def share_multiply(
+    spark: SparkSession, tables: str, *, output: str | None = None, seed: str | None = None
+) -> DataFrame:
     """Multiply the two shared columns into fresh shares that can be computed on further, and open the products.
 
     Writes ``incomplete_records``: those left out, with the number of custodians who held both of their shares.
     """
-    products = checkpoint(_local_products(_uploads(spark, tables), "record_id"))
-    left_out = sharing.attendance(products, ["record_id"], "y", SCHEME).where("NOT complete").drop("complete")
-    publish(left_out, f"{output_folder(spark, output)}/incomplete_records")
-
-    complete = sharing.held_by_all(products, ["record_id"], "y", SCHEME)
+    uploads = _uploads(spark, tables)
+    roll = sharing.attendance(uploads, ["record_id"], SCHEME, OPERANDS)
+    left_out = publish(roll.where("NOT complete"), f"{output_folder(spark, output)}/incomplete_records")
+    complete = sharing.complete_only(_local_products(uploads, "record_id"), left_out, ["record_id"])
     gathered = (
         sharing.reduce_degree(complete, ["record_id"], "y", SCHEME, "product", seed)
         .groupBy("record_id")
@@ -96,17 +99,16 @@ def share_inner_product(spark: SparkSession, tables: str, *, seed: str | None =
 
     Custodians sum their products first, so one degree reduction per pool replaces one per record.
     """
-    record = ["pool_id", "record_id"]
-    products = _local_products(_uploads(spark, tables), *record)
-    sums = sharing.sum_shares(sharing.held_by_all(products, record, "y", SCHEME), ["pool_id"], "y", SCHEME)
+    uploads = _uploads(spark, tables)
+    roll = checkpoint(sharing.attendance(uploads, ["pool_id", "record_id"], SCHEME, OPERANDS))
+    products = sharing.complete_only(_local_products(uploads, "pool_id", "record_id"), roll, ["record_id"])
+    sums = sharing.sum_shares(products, ["pool_id"], "y", SCHEME)
     results = (
         sharing.reduce_degree(sums, ["pool_id"], "y", SCHEME, "inner product", seed)
         .groupBy("pool_id")
         .agg(sharing.opened("y", SCHEME).alias("inner_product"))
     )
-    pools = (
-        sharing.attendance(products, record, "y", SCHEME)
-        .groupBy("pool_id")
-        .agg(F.expr("count_if(complete) AS records"), F.expr("count_if(NOT complete) AS skipped_records"))
+    pools = roll.groupBy("pool_id").agg(
+        F.expr("count_if(complete) AS records"), F.expr("count_if(NOT complete) AS skipped_records")
     )
     return pools.join(results, "pool_id", "left").fillna(0, ["inner_product"])

@@ -11,7 +11,8 @@ WITH usable AS (
     FROM usable AS a JOIN usable AS b USING (record_id, operand) JOIN usable AS c USING (record_id, operand)
     WHERE a.x < b.x AND b.x < c.x
 ), opened AS (
-    SELECT record_id, operand, count(DISTINCT parabola) AS parabolas, min(parabola[1]) AS value FROM triples GROUP BY 1, 2
+    SELECT record_id, operand, count(DISTINCT parabola) AS parabolas, min(parabola[1]) AS value
+    FROM triples GROUP BY 1, 2
 ), sharings AS (
     SELECT record_id, operand, (count(DISTINCT x) FILTER (y BETWEEN 0 AND 8190))::INT AS n_shares
     FROM secret_shares GROUP BY 1, 2

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.accounting.renyi import DELTA
+from veilframe.functions.literals import ddl
 from veilframe.operators.generalize import generalize
 from veilframe.operators.local_privacy import UnaryEncoding
 from veilframe.plans.census.layout import QUASI_IDENTIFIERS, SENSITIVE
@@ -20,14 +21,14 @@ def stream_ldp_counts(
     """Keep daily occupation estimates current as randomized reports stream in, with retries and late arrivals."""
     encoding, output = UnaryEncoding(OCCUPATION_SLOTS, flip_probability), output_folder(spark, output)
     await_all(*report_counts.start(stream_table(spark, tables, "ldp_reports"), encoding, output))
-    return report_counts.read_estimates(spark, output)
+    return report_counts.daily_estimates(output).read(spark)
 
 
 def stream_vote_tally(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Keep the vote table current as teachers' predictions stream in, counting each teacher once per query."""
     output = output_folder(spark, output)
     await_all(vote_tally.start(stream_table(spark, tables, "teacher_predictions"), output))
-    return vote_tally.read_votes(spark, output)
+    return vote_tally.vote_table(output).read(spark)
 
 
 def stream_budget_monitor(
@@ -36,7 +37,7 @@ def stream_budget_monitor(
     """Follow each subject's cumulative epsilon day by day as charges stream in, and flag those over budget."""
     output = output_folder(spark, output)
     await_all(budget_monitor.start(stream_table(spark, tables, "privacy_ledger"), output, budget, delta))
-    return budget_monitor.read_balances(spark, output)
+    return budget_monitor.daily_balances(output).read(spark)
 
 
 def stream_anonymous_release(
@@ -47,4 +48,4 @@ def stream_anonymous_release(
     records = stream_table(spark, tables, "census_people").select("row_id", *columns)
     records = generalize(records, digits={"zip": zip_digits, "age": age_digits})
     await_all(anonymous_release.start(records, columns, QUASI_IDENTIFIERS, k, output))
-    return anonymous_release.read_release(spark, output, records.select(*columns).schema)
+    return anonymous_release.read_release(spark, output, ddl(records, columns))

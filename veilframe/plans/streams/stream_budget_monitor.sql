@@ -1,6 +1,7 @@
 -- Each subject's epsilon up to each day on which it was charged, once all charges have arrived.
 WITH days AS (
-    SELECT subject_id, charged_at::DATE AS charge_date, count(DISTINCT charge_id) AS today FROM privacy_ledger GROUP BY ALL
+    SELECT subject_id, charged_at::DATE AS charge_date, count(DISTINCT charge_id) AS today
+    FROM privacy_ledger GROUP BY ALL
 ), so_far AS (
     SELECT subject_id, charge_date, (sum(today) OVER (PARTITION BY subject_id ORDER BY charge_date))::BIGINT AS charges
     FROM days

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.accounting import calibration, labellings, ledger, sampled_gaussian, worst_case
+from veilframe.accounting import calibration, labellings, ledger, sampled_gaussian, smoothing, worst_case
 from veilframe.accounting.renyi import DELTA
-from veilframe.functions.literals import number_array
+from veilframe.functions.literals import each_of
 from veilframe.operators.joins import join_group_facts
 from veilframe.plans.votes.labels import read_saved_votes
 from veilframe.plans.votes.query_costs import LABELLING
@@ -21,13 +21,15 @@ NOT_RELEASABLE = {"releasable": False, "comment": "Depends on the private votes;
 
 
 def _mark_private(df: DataFrame, *columns: str) -> DataFrame:
-    return df.select(*[F.col(name).alias(name, metadata=NOT_RELEASABLE) if name in columns else name for name in df.columns])
+    for column in columns:
+        df = df.withMetadata(column, NOT_RELEASABLE)
+    return df
 
 
 def ledger_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
     """Compose the Rényi charges in the ledger into each subject's total epsilon and best order."""
-    charges = read_table(spark, tables, "privacy_ledger").select("charge_id", "subject_id", "curve")
-    return ledger.balances(ledger.totals_by_order(charges.distinct(), ["subject_id"]), ["subject_id"], delta)
+    charges = read_table(spark, tables, "privacy_ledger").dropDuplicates(["charge_id"])
+    return ledger.balances(ledger.totals_by_order(charges, ["subject_id"]), ["subject_id"], delta)
 
 
 def _queries_by_sigma(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +62,7 @@ def gnmax_epsilon_smooth(spark: SparkSession, tables: str, *, delta: float = DEL
     This is the figure to budget with. It has no noise yet, so it is marked as not releasable too.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
-    accounts = labellings.smooth_epsilon(blocks, [*LABELLING, "queries", "teachers"], delta)
+    accounts = smoothing.smooth_epsilon(blocks, [*LABELLING, "queries", "teachers"], delta)
     return _mark_private(accounts, "epsilon", "best_order")
 
 
@@ -106,14 +108,11 @@ def calibrate_sigma_worst_case(
     """Find the least noise that keeps each labelling within each target whatever the votes, and check what it used."""
     require_positive(target=min(targets))
     by_sigma = _queries_by_sigma(spark, tables)
-    needs = F.transform(
-        number_array(sorted(set(map(float, targets)))),
-        lambda target: F.struct(target.alias("target_eps"), worst_case.needed_sigma("queries", target, delta).alias("need")),
-    )
     totals = by_sigma.groupBy(*LABELLING).agg(F.expr("sum(count) AS queries"), F.expr("count(*) AS n"))
     return (
-        join_group_facts(by_sigma, totals.withColumn("needs", needs), LABELLING)
-        .select("*", F.inline("needs"))
+        join_group_facts(by_sigma, totals, LABELLING)
+        .withColumn("target_eps", each_of(map(float, targets)))
+        .withColumn("need", worst_case.needed_sigma("queries", "target_eps", delta))
         .groupBy(*LABELLING, "target_eps", "queries", "need.needed_sigma", "need.best_order")
         .agg(F.expr("sum(if(sigma >= need.needed_sigma, 0, count)) AS queries_below"))
     )
@@ -130,4 +129,4 @@ def dpsgd_noise_calibration(spark: SparkSession, tables: str, *, delta: float =
         .withColumn("n_steps", F.expr("epochs * ((train_rows - 1) div batch_size + 1)"))
     )
     noise = sampled_gaussian.least_noise(F.expr("least(1, batch_size / train_rows)"), "n_steps", "target_eps", delta)
-    return spread(settings, *setting).withColumn("noise_multiplier", noise)
+    return spread(settings, F.xxhash64(*setting)).withColumn("noise_multiplier", noise)

@@ -3,7 +3,8 @@ WITH labellings AS (
     SELECT labelling_id, count(*) AS queries, list(sigma) AS sigmas, unnest([1, 4, 8]::DOUBLE[]) AS target_eps
     FROM (SELECT DISTINCT * FROM saved_votes) GROUP BY labelling_id
 ), curves AS (
-    SELECT *, unnest([i / 2 FOR i IN range(4, 40)] || [i / 5 FOR i IN range(100, 200)] || [i / 2 FOR i IN range(80, 150)]
+    SELECT *, unnest([i / 2 FOR i IN range(4, 40)] || [i / 5 FOR i IN range(100, 200)]
+                     || [i / 2 FOR i IN range(80, 150)]
                      || [75 * pow(200 / 75, i / 19) FOR i IN range(20)]) AS best_order
     FROM labellings
 ), needs AS (

@@ -20,10 +20,9 @@ def read_saved_votes(spark: SparkSession, tables: str, *columns: str) -> DataFra
     return read_table(spark, tables, "saved_votes").select("query_id", *columns).distinct()
 
 
-def _ballots(spark: SparkSession, tables: str) -> DataFrame:
-    """One ``vote`` per teacher and query, null for an invalid prediction. Probabilities are never shuffled."""
+def _ballot_boxes(spark: SparkSession, tables: str) -> DataFrame:
     predictions = read_table(spark, tables, "teacher_predictions")
-    return predictions.select(*QUERY, "teacher_no", valid_argmax("probs", voting.CLASSES).alias("vote")).distinct()
+    return voting.ballot_boxes(predictions.withColumn("vote", valid_argmax("probs", voting.CLASSES)), QUERY)
 
 
 def _true_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +31,7 @@ def _true_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def vote_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Turn teachers' class probabilities into labels and count the votes per query."""
-    return voting.tally(_ballots(spark, tables), QUERY)
+    return voting.tally_boxes(_ballot_boxes(spark, tables), QUERY)
 
 
 def plurality_vote(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,8 +47,8 @@ def noisy_max(spark: SparkSession, tables: str, *, seed: str | None = None) -> D
 
 def teacher_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Measure every teacher's accuracy against the true labels."""
-    scored = _ballots(spark, tables).join(_true_labels(spark, tables), "image_id", "left")
-    return voting.accuracy(scored, ["ensemble_id", "teacher_no"], "vote", "label")
+    boxes = _ballot_boxes(spark, tables).join(_true_labels(spark, tables), "image_id", "left")
+    return voting.accuracy_by_teacher(boxes, ["ensemble_id"], "label")
 
 
 def label_noise_tradeoff(
@@ -66,7 +65,7 @@ def label_noise_tradeoff(
         vote_histogram(spark, tables)
         .where("teachers > 0")
         .join(_true_labels(spark, tables), "image_id")
-        .withColumn("sigma", each_of(sorted(set(map(float, sigmas)))))
+        .withColumn("sigma", each_of(map(float, sigmas)))
         .transform(voting.with_noisy_label, QUERY, seed)
         .groupBy("ensemble_id", "sigma")
         .agg(

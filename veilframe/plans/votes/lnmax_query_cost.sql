@@ -1,6 +1,7 @@
 -- Each query's flip bound and Rényi cost under Laplace noisy max.
 WITH gaps AS (
-    SELECT DISTINCT query_id, 2 / sigma AS eps, [(list_max(votes) - v) / sigma FOR v IN list_reverse_sort(votes)[2:]] AS h
+    SELECT DISTINCT query_id, 2 / sigma AS eps,
+           [(list_max(votes) - v) / sigma FOR v IN list_reverse_sort(votes)[2:]] AS h
     FROM saved_votes
 ), flips AS (
     SELECT query_id, eps, least(list_sum([(2 + g) * exp(-g) / 4 FOR g IN h]), 0.9) AS q,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veilframe.accounting import labellings, query_costs, threshold
+from veilframe.accounting import labellings, query_costs, smoothing, threshold
 from veilframe.accounting.renyi import checked_orders
 from veilframe.functions.literals import number_array
 from veilframe.functions.scores import argmax, margin
@@ -31,7 +31,8 @@ def gnmax_flip_risk(spark: SparkSession, tables: str) -> DataFrame:
 def gnmax_query_cost(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS) -> DataFrame:
     """Give the data-dependent Rényi cost of answering each query by Gaussian noisy max."""
     queries = query_costs.with_gaussian_flip_bound(read_saved_votes(spark, tables, "sigma", "votes"))
-    return query_costs.with_gaussian_cost(queries, orders).select("query_id", "rdp_order", _reported("rdp"), "worst_case")
+    costs = query_costs.with_gaussian_cost(queries, orders)
+    return costs.select("query_id", "rdp_order", _reported("rdp"), "worst_case")
 
 
 def lnmax_query_cost(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS) -> DataFrame:
@@ -58,7 +59,7 @@ def threshold_local_sensitivity(
 ) -> DataFrame:
     """Bound, per labelling and distance in changed votes, how far the cost of the consensus test can move."""
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
-    discounted = F.col("local_sensitivity") * labellings.discount("distance", F.lit(order))
+    discounted = F.col("local_sensitivity") * smoothing.discount("distance", F.lit(order))
     return (
         threshold.local_sensitivity(queries, LABELLING, consensus, order)
         .withColumn("local_sensitivity", _reported("local_sensitivity"))
@@ -69,7 +70,7 @@ def threshold_local_sensitivity(
 def gnmax_local_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = (8.0,)) -> DataFrame:
     """Bound, for each query and each distance in changed votes, how far its Gaussian noisy max cost can move."""
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
-    return labellings.query_sensitivities(queries, LABELLING, ["query_id"], orders).select(
+    return smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders).select(
         "query_id", *LABELLING, "rdp_order", F.posexplode("by_distance").alias("distance", "local_sensitivity")
     )
 
@@ -81,13 +82,13 @@ def smooth_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float,
     rows have the ``scope`` 'labelling' and no query.
     """
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
-    per_query = labellings.query_sensitivities(queries, LABELLING, ["query_id"], orders, smooth=True)
+    per_query = smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders, smooth=True)
     blocks = labellings.vote_blocks(queries, LABELLING).withColumn("orders", number_array(checked_orders(orders)))
-    return per_query.unionByName(labellings.smooth_sensitivity(blocks, LABELLING), allowMissingColumns=True).select(
+    return per_query.unionByName(smoothing.smooth_sensitivity(blocks, LABELLING), allowMissingColumns=True).select(
         F.expr("if(query_id IS NULL, 'labelling', 'query') AS scope"),
         *LABELLING,
         "query_id",
         "rdp_order",
-        (labellings.SMOOTHING / F.col("rdp_order")).alias("beta"),
+        (smoothing.SMOOTHING / F.col("rdp_order")).alias("beta"),
         "smooth_sensitivity",
     )

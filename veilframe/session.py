@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Query plans hold noise keys, and the web page would show them.
     "spark.ui.enabled": "false",
+    # Checkpoints hold private rows, so Spark should drop them as soon as nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

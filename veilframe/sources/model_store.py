@@ -8,8 +8,8 @@ from veilframe.operators.images import PIXEL_RANGE
 from veilframe.sources import store
 
 TEACHER_SCHEMA = (
-    "dataset string, nb_teachers int, teacher_no int, epoch int, examples bigint, first_id bigint, last_id bigint, "
-    + MODEL_SCHEMA
+    "dataset string, nb_teachers int, teacher_no int, epoch int, "
+    f"examples bigint, first_id bigint, last_id bigint, digest bigint, {MODEL_SCHEMA}"
 )
 
 

@@ -6,7 +6,7 @@ is not written again, so a restarted job leaves earlier lines as they are.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,24 +34,24 @@ def read_metrics(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).json(folder, mode="FAILFAST").select(*schema.names)
 
 
-def _not_yet_in(runs: DataFrame, folder: str, keys: Sequence[str], read: Reader) -> DataFrame:
-    if not store.exists(runs.sparkSession, folder):
-        return runs
-    return join_null_safe(runs, read(runs.sparkSession, folder, runs.schema).select(*keys), keys, "left_anti")
+def _appender(runs: DataFrame, folder: str, keys: Sequence[str], read: Reader) -> DataFrameWriter:
+    """A writer of the runs that ``folder`` lacks. The method names their folder and also stays in each record."""
+    if store.exists(runs.sparkSession, folder):
+        runs = join_null_safe(runs, read(runs.sparkSession, folder, runs.schema).select(*keys), keys, "left_anti")
+    return runs.withColumn("by_method", store.folder_name("method")).write.mode("append").partitionBy("by_method")
 
 
 def append_summaries(runs: DataFrame, folder: str, keys: Sequence[str]) -> None:
     """Append one tab-separated line per run to its ``method``'s summary, with a header and ``-`` for null."""
     text = [field.name for field in runs.schema if isinstance(field.dataType, StringType)]
     lines = runs.withColumns({name: F.nullif(single_line(F.col(name)), F.lit(MISSING)) for name in text})
-    writer = _not_yet_in(lines, folder, keys, read_summaries).write.mode("append").partitionBy("method")
+    writer = _appender(lines, folder, keys, read_summaries)
     writer.options(**_TSV, nullValue=MISSING, emptyValue="", extension="tsv").csv(folder)
 
 
 def append_metrics(records: DataFrame, folder: str, keys: Sequence[str]) -> None:
     """Append one JSON object per run to its ``method``'s folder; null values are left out."""
-    writer = _not_yet_in(records, folder, keys, read_metrics).write.mode("append").partitionBy("method")
-    writer.json(folder, ignoreNullFields=True)
+    _appender(records, folder, keys, read_metrics).json(folder, ignoreNullFields=True)
 
 
 def publish_logs(epochs: DataFrame, table: str, delta: float) -> None:

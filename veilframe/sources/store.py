@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from veilframe.runtime import local_table
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -110,12 +112,12 @@ def append_batch(df: DataFrame, table: str, batch: int | None = None, *, partiti
     return True
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """Read all committed batches with their ``batch`` number; no rows if there are none."""
-    ddl = f"{schema if isinstance(schema, str) else schema.toNullable().toDDL()}, batch bigint"
-    if not batches(spark, table):
-        return spark.createDataFrame([], ddl).limit(0)
-    return spark.read.schema(ddl).parquet(table)
+def read_batches(spark: SparkSession, table: str, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
+    """Read the given batches, or all committed ones, with their ``batch`` number. Other batches are not listed."""
+    numbers, schema = batches(spark, table) if numbers is None else numbers, f"{schema}, batch bigint"
+    if not numbers:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/batch={n}" for n in numbers])
 
 
 def folder_name(value: str | Column) -> Column:

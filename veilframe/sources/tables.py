@@ -43,9 +43,14 @@ SCHEMAS = {
 STREAM_BYTES_PER_CORE = 64 * 2**20
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read one table, a Parquet file or a folder of them, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+def read_table(spark: SparkSession, tables: str, name: str, *, stored_only: bool = False) -> DataFrame:
+    """Read one table, a Parquet file or a folder of them, with its declared schema.
+
+    A declared column that the files lack reads as null. With ``stored_only`` it is left out instead.
+    """
+    path = f"{tables}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return table.drop(*set(table.columns) - set(spark.read.parquet(path).columns)) if stored_only else table
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from veilframe.functions.literals import ddl
 from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import cached
 from veilframe.sources import store
@@ -26,19 +26,18 @@ def start(
     No other column is ever written. A batch reads only what earlier batches wrote, so a replay decides the same.
     """
     require_positive(k=k)
-    released = records.select(*columns)
-    require_columns(released, qis)
+    require_columns(records.select(*columns), qis)
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        held = store.read_batches(spark, f"{output}/state/held_back", released.schema)
-        opened = store.read_batches(spark, f"{output}/state/open_classes", released.select(*qis).schema)
+        held = store.read_batches(spark, f"{output}/state/held_back", ddl(records, columns), range(number)[-1:])
+        opened = store.read_batches(spark, f"{output}/state/open_classes", ddl(records, qis), range(number))
         pending = batch.select(*columns, F.xxhash64(*batch.columns).alias("_spread")).unionByName(
-            held.where(F.col("batch") == number - 1).drop("batch"), allowMissingColumns=True
+            held.drop("batch"), allowMissingColumns=True
         )
         classes = (
             pending.select(*qis, F.lit(False).alias("_was_open"))
-            .union(opened.where(F.col("batch") < number).select(*qis, F.lit(True)))
+            .union(opened.select(*qis, F.lit(True)))
             .groupBy(*qis)
             .agg(F.expr("count_if(NOT _was_open) AS _rows"), F.expr("bool_or(_was_open) AS _was_open"))
             .where(f"_rows > 0 AND (_was_open OR _rows >= {k:d})")
@@ -55,6 +54,6 @@ def start(
     return sinks.start(records, f"{output}/checkpoints/release", write, interval)
 
 
-def read_release(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+def read_release(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """All rows released so far."""
     return store.read_batches(spark, f"{output}/release", schema).drop("batch")

@@ -1,45 +1,48 @@
 """Each subject's cumulative epsilon, day by day, from a stream of Rényi charges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.accounting import ledger
 from veilframe.accounting.renyi import DELTA
-from veilframe.sources import store
 from veilframe.streaming import sinks
 from veilframe.validation import require_delta, require_positive
 
-KEY = ["subject_id", "charge_date"]
-SCHEMA = "subject_id bigint, charge_date date, charges bigint, epsilon double, over_budget boolean"
+_DAY = ["subject_id", "charge_date"]
+
+
+def daily_balances(output: str) -> sinks.KeyedTable:
+    """Each subject's balance on each day it was charged; ``over_budget`` if its epsilon is too large or unknown."""
+    schema = "subject_id bigint, charge_date date, charges bigint, epsilon double, over_budget boolean"
+    return sinks.KeyedTable(f"{output}/daily_balances", _DAY, schema)
+
+
+def _daily_totals(output: str) -> sinks.KeyedTable:
+    schema = "subject_id bigint, charge_date date, rdp_order double, charges bigint, rdp double"
+    return sinks.KeyedTable(f"{output}/daily_totals", [*_DAY, "rdp_order"], schema, additive=True)
 
 
 def start(
     charges: DataFrame, output: str, budget: float, delta: float = DELTA, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``daily_balances`` current. A balance is ``over_budget`` if its epsilon is too large or unknown.
+    """Keep the :func:`daily_balances` current.
 
-    The stream sums the costs per subject, day and order into ``daily_totals``. Every subject whose totals changed
-    then has all its balances derived again from those, which is how a late charge revises the later days.
+    Each charge is added once to the totals of its subject, day and orders. Every subject whose totals changed then
+    has all its balances derived again from those, which is how a late charge revises the later days.
     """
     require_positive(budget=budget)
     require_delta(delta)
-    dated = charges.select("charge_id", "subject_id", F.to_date("charged_at").alias("charge_date"), "curve")
-    totals = ledger.totals_by_order(dated.dropDuplicates(["charge_id"]), KEY)
-    table, by_order = f"{output}/daily_totals", [*KEY, "rdp_order"]
-
-    def write(changes: DataFrame, number: int) -> None:
-        spark = changes.sparkSession
-        sinks.upsert(changes, table, by_order, number)
-        changed = store.read_batches(spark, table, totals.schema).where(F.col("batch") == number)
-        history = sinks.read_current(spark, table, by_order, totals.schema)
-        balances = ledger.running_balances(history.join(changed, "subject_id", "left_semi"), KEY[:1], KEY[1], delta)
+    totals = _daily_totals(output)
+
+    def write(new_charges: DataFrame, number: int) -> None:
+        spark = new_charges.sparkSession
+        totals.write(ledger.totals_by_order(new_charges, _DAY), number)
+        charged = totals.written_by(spark, number).where("rdp_order IS NULL")
+        history = totals.read(spark).join(charged, "subject_id", "left_semi")
+        balances = ledger.running_balances(history, ["subject_id"], "charge_date", delta)
         over_budget = F.coalesce(F.col("epsilon") > budget, F.lit(True)).alias("over_budget")
-        sinks.upsert(balances.select(*KEY, "charges", "epsilon", over_budget), f"{output}/daily_balances", KEY, number)
-
-    return sinks.start(totals, f"{output}/checkpoints/daily_balances", write, interval)
+        daily_balances(output).write(balances.select(*_DAY, "charges", "epsilon", over_budget), number)
 
-
-def read_balances(spark: SparkSession, output: str) -> DataFrame:
-    """The current balance of each subject on each day it was charged."""
-    return sinks.read_current(spark, f"{output}/daily_balances", KEY, SCHEMA)
+    dated = charges.select("charge_id", "subject_id", F.to_date("charged_at").alias("charge_date"), "curve")
+    return sinks.start(dated.dropDuplicates(["charge_id"]), f"{output}/checkpoints/daily_balances", write, interval)

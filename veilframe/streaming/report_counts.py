@@ -1,18 +1,25 @@
 """Daily frequency estimates from a stream of locally randomized reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.operators.local_privacy import UnaryEncoding, estimate_counts
 from veilframe.streaming import sinks
 
-KEY = ["report_date", "slot"]
-SCHEMA = "report_date date, slot int, reports bigint, ones bigint, estimate double"
+
+def daily_estimates(output: str) -> sinks.KeyedTable:
+    """The estimate of each date and slot."""
+    schema = "report_date date, slot int, reports bigint, ones bigint, estimate double"
+    return sinks.KeyedTable(f"{output}/daily_estimates", ["report_date", "slot"], schema)
 
 
-def start(reports: DataFrame, encoding: UnaryEncoding, output: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep ``daily_estimates`` current and append malformed reports to ``invalid_reports``.
+def start(
+    reports: DataFrame, encoding: UnaryEncoding, output: str, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Keep :func:`daily_estimates` current and append malformed reports to ``invalid_reports``.
 
     A report counts once, on the date it was sent, however late it or its retry arrives. For that the state holds
     one id per report and one row per date and slot.
@@ -20,19 +27,8 @@ def start(reports: DataFrame, encoding: UnaryEncoding, output: str, interval: st
     is_valid = encoding.is_valid("bits")
     dated = reports.where(is_valid).select("report_id", F.to_date("sent_at").alias("report_date"), "bits")
     estimates = estimate_counts(dated.dropDuplicates(["report_id"]), ["report_date"], encoding)
-
-    def write_estimates(changes: DataFrame, number: int) -> None:
-        sinks.upsert(changes, f"{output}/daily_estimates", KEY, number)
-
-    def write_invalid(batch: DataFrame, number: int) -> None:
-        sinks.append(batch, f"{output}/invalid_reports", number)
-
+    quarantine = partial(sinks.append, f"{output}/invalid_reports")
     return [
-        sinks.start(estimates, f"{output}/checkpoints/daily_estimates", write_estimates, interval),
-        sinks.start(reports.where(~is_valid), f"{output}/checkpoints/invalid_reports", write_invalid, interval),
+        sinks.start(estimates, f"{output}/checkpoints/daily_estimates", daily_estimates(output).write, interval),
+        sinks.start(reports.where(~is_valid), f"{output}/checkpoints/invalid_reports", quarantine, interval),
     ]
-
-
-def read_estimates(spark: SparkSession, output: str) -> DataFrame:
-    """The current estimate of each date and slot."""
-    return sinks.read_current(spark, f"{output}/daily_estimates", KEY, SCHEMA)

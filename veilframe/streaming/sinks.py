@@ -5,11 +5,11 @@ table takes every batch number once, so a stop at any point loses no row and rep
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from veilframe.sources import store
 
@@ -19,6 +19,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Every so many batches a keyed table is written whole, so that readers never merge more than this many.
@@ -55,29 +56,45 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def append(batch: DataFrame, table: str, number: int) -> None:
+def append(table: str, batch: DataFrame, number: int) -> None:
     """Store a micro-batch once."""
     if not store.append_batch(batch, table, number):
         # A replayed batch is already stored, but Spark commits its state only if it is computed again.
         batch.write.format("noop").mode("append").save()
 
 
-def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The newest row of each key in a table that :func:`upsert` maintains."""
-    numbers = store.batches(spark, table)
-    base = max((number for number in numbers if number % COMPACT_EVERY == 0), default=0)
-    rows = store.read_batches(spark, table, schema).where(F.col("batch").between(base, max(numbers, default=0)))
-    return _newest(rows, keys) if numbers and numbers[-1] > base else rows.drop("batch")
-
-
-def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``keys``, of which a micro-batch writes only the rows that it changes.
 
+    A later row replaces an earlier one, or in an ``additive`` table is added to it.
+    """
 
-def upsert(changes: DataFrame, table: str, keys: Sequence[str], number: int) -> None:
-    """Update and insert rows by key. Between compactions only the changed rows are written."""
-    if number and number % COMPACT_EVERY == 0:
-        current = read_current(changes.sparkSession, table, keys, changes.schema)
-        changes = _newest(changes.withColumn("batch", F.lit(1)).unionByName(current.withColumn("batch", F.lit(0))), keys)
-    append(changes, table, number)
+    path: str
+    keys: Sequence[str]
+    schema: str
+    additive: bool = False
+
+    def write(self, changes: DataFrame, number: int) -> None:
+        """Update and insert the rows of one micro-batch."""
+        if number and number % COMPACT_EVERY == 0:
+            earlier = self.read(changes.sparkSession).withColumn("batch", F.lit(number - 1))
+            changes = self._merge(earlier.unionByName(changes.withColumn("batch", F.lit(number))))
+        append(self.path, changes, number)
+
+    def written_by(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows that one micro-batch wrote."""
+        return store.read_batches(spark, self.path, self.schema, [number]).drop("batch")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        numbers = store.batches(spark, self.path)
+        base = max((number for number in numbers if number % COMPACT_EVERY == 0), default=0)
+        recent = [number for number in numbers if number >= base]
+        rows = store.read_batches(spark, self.path, self.schema, recent)
+        return self._merge(rows) if len(recent) > 1 else rows.drop("batch")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in {*self.keys, "batch"}]
+        merged = [(F.sum(name) if self.additive else F.max_by(name, "batch")).alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*merged)

@@ -1,6 +1,6 @@
 """A vote table that follows a stream of teachers' predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,35 +8,30 @@ from veilframe.functions.scores import argmax, valid_argmax
 from veilframe.operators.voting import CLASSES
 from veilframe.streaming import sinks
 
-KEY = ["ensemble_id", "image_id"]
-SCHEMA = "ensemble_id bigint, image_id bigint, votes array<int>, leader int, span_seconds bigint"
+
+def vote_table(output: str) -> sinks.KeyedTable:
+    """Per query: its ``votes``, the ``leader``, and the whole seconds from its first to its last prediction."""
+    schema = "ensemble_id bigint, image_id bigint, votes array<int>, leader int, span_seconds bigint"
+    return sinks.KeyedTable(f"{output}/votes", ["ensemble_id", "image_id"], schema)
 
 
 def start(predictions: DataFrame, output: str, classes: int = CLASSES, interval: str | None = None) -> StreamingQuery:
-    """Keep ``votes`` current: per query its counts, the ``leader``, and the seconds from first to last prediction.
+    """Keep the :func:`vote_table` current, however late or often a valid prediction arrives.
 
     A query's state is the set of its ballots, which the ensemble's size bounds. A set ignores repeats, and it is
     combined before the shuffle, so no separate deduplication is needed.
     """
+    table = vote_table(output)
     counts = ", ".join(f"size(ballots) - size(array_remove(ballots, {label}))" for label in range(classes))
     tallies = (
         predictions.withColumn("ballot", F.col("teacher_no").cast("bigint") * classes + valid_argmax("probs", classes))
         .where("ballot IS NOT NULL")
-        .groupBy(*KEY)
+        .groupBy(*table.keys)
         .agg(
             F.expr(f"transform(collect_set(ballot), ballot -> int(pmod(ballot, {classes}))) AS ballots"),
             F.expr("timestampdiff(SECOND, min(scored_at), max(scored_at)) AS span_seconds"),
         )
         .withColumn("votes", F.expr(f"array({counts})"))
-        .select(*KEY, "votes", argmax("votes").alias("leader"), "span_seconds")
+        .select(*table.keys, "votes", argmax("votes").alias("leader"), "span_seconds")
     )
-
-    def write(changes: DataFrame, number: int) -> None:
-        sinks.upsert(changes, f"{output}/votes", KEY, number)
-
-    return sinks.start(tallies, f"{output}/checkpoints/votes", write, interval)
-
-
-def read_votes(spark: SparkSession, output: str) -> DataFrame:
-    """The current votes of each query."""
-    return sinks.read_current(spark, f"{output}/votes", KEY, SCHEMA)
+    return sinks.start(tallies, f"{output}/checkpoints/votes", table.write, interval)
