@@ -13,6 +13,7 @@ from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows, rows_of
 from veilframe.accounting import calibration, labellings, sampled_gaussian, smoothing, worst_case
 from veilframe.accounting.renyi import ORDERS
+from veilframe.accounting.vote_bounds import LARGEST_STEP, CostCurves, unanimous
 from veilframe.functions import normal_tail
 from veilframe.functions.literals import number_array
 from veilframe.plans import votes as jobs
@@ -128,6 +129,22 @@ def test_threshold_cost(spark, tables):
     assert_rows(jobs.threshold_query_cost(spark, tables), expected)
 
 
+def test_expected_cost_of_answering_only_confident_queries(spark, tables):
+    expected = []
+    for labelling, queries in (ORDINARY | EXTREME).items():
+        answers, costs = 0, dict.fromkeys(ORDERS, 0)
+        for votes, sigma in queries:
+            lead, bound = max(votes) - 0.7 * sum(votes), brute.flip_bound(votes, sigma)
+            passing = math.erfc(-lead / (math.sqrt(2) * sigma)) / 2
+            answers += passing
+            for order in ORDERS:
+                costs[order] += brute.threshold_cost(lead, sigma, order) + passing * brute.query_cost(
+                    bound, sigma, order
+                )
+        expected.append((labelling, len(queries), answers, *brute.best_epsilon(costs)))
+    assert_rows(jobs.threshold_epsilon(spark, tables), expected)
+
+
 def test_threshold_sensitivity(spark, tables):
     expected = []
     for labelling, queries in (ORDINARY | EXTREME).items():
@@ -195,7 +212,7 @@ def test_local_sensitivity_at_every_distance(spark, ordinary):
         for order in (2.0, 8.0, 64.0):
             bounds = brute.sensitivity(query["sigma"], order, 10).by_distance(query["votes"], teachers)
             expected += [(query["query_id"], query["labelling_id"], order, d, bound) for d, bound in enumerate(bounds)]
-    assert_rows(jobs.gnmax_local_sensitivity(spark, ordinary, orders=(2.0, 8.0, 64.0)), expected, 1e-7)
+    assert_rows(jobs.gnmax_local_sensitivity(spark, ordinary, orders=(2.0, 8.0, 64.0)).drop("proven"), expected, 1e-7)
 
 
 def test_local_sensitivity_covers_every_real_neighbour(spark, make_tables):
@@ -223,7 +240,7 @@ def test_smooth_sensitivity_per_query_and_per_labelling(spark, ordinary, monkeyp
         expected += [
             (scope, labelling, query, o, 0.49 / o, brute.smooth_sensitivity(members, teachers, o)) for o in SIX_ORDERS
         ]
-    assert_rows(jobs.smooth_sensitivity(spark, ordinary), expected, 1e-7)
+    assert_rows(jobs.smooth_sensitivity(spark, ordinary).drop("proven"), expected, 1e-7)
 
 
 def test_epsilon_with_publication_cost_over_all_orders(spark, ordinary, monkeypatch):
@@ -251,6 +268,32 @@ def test_skipping_hopeless_orders_changes_no_epsilon(spark, small):
     assert_rows(jobs.gnmax_epsilon_smooth(spark, small).select(*keys, "epsilon", "best_order"), expected, 1e-6)
 
 
+def test_a_published_epsilon_carries_noise_in_proportion_to_its_smooth_sensitivity(spark, make_tables):
+    queries = ORDINARY[1][:3]
+    independent, unproven = {0: ORDINARY[4]}, {-1: [(ten(50), 3.0)]}
+    tables = make_tables(saved_votes=saved_votes(dict.fromkeys(range(1, 601), queries) | independent | unproven))
+    published = by_key(jobs.releasable_epsilon(spark, tables, order=8, seed="made up for the tests"), "labelling_id")
+    assert published.pop(-1).noisy_epsilon is None
+    assert published.pop(0)[2:] == pytest.approx((0, 2 * 8 / 31**2 + math.log(1e5) / 7))
+
+    charge = 8 * math.exp(0.98 / 8) / 4**2 + (0.49 - math.log(0.02) / 2) / 7
+    spent = sum(brute.query_cost(brute.flip_bound(votes, sigma), sigma, 8) for votes, sigma in queries)
+    draws = np.array([row.noisy_epsilon - (spent + charge + math.log(1e5) / 7) for row in published.values()])
+    draws /= 4 * brute.smooth_sensitivity(queries, 200, 8)
+    assert published[1].publication_cost == pytest.approx(charge)
+    assert (draws.mean(), draws.std()) == pytest.approx((0, 1), abs=0.13)
+
+
+@pytest.mark.parametrize("classes", [2, 10, 100])
+@pytest.mark.parametrize("sigma", [0.3, 1.0, 2.5, 6.7, *labellings.SIGMA_GRID[::9]])
+def test_the_knee_is_the_steepest_point_wherever_that_is_claimed(sigma, classes):
+    curves = CostCurves(sigma, classes, np.array(ORDERS))
+    walks = curves.sensitivities(unanimous(1200, classes), 1200)
+    for order, proven, at_knee, (steps,) in zip(ORDERS, curves.steepest_at_knee(), curves.knee_step, walks):
+        assert steps[-1] == at_knee and steps.max() < LARGEST_STEP / sigma**2
+        assert np.diff(steps).min() >= -1e-9 * at_knee if proven else order > 0.75 * sigma
+
+
 def test_extreme_noise_gives_finite_smooth_accounts(spark, tables):
     assert all(0 < row.epsilon < math.inf for row in jobs.gnmax_epsilon_smooth(spark, tables).collect())
     assert all(0 <= row.smooth_sensitivity < math.inf for row in jobs.smooth_sensitivity(spark, tables).collect())

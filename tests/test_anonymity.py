@@ -125,6 +125,14 @@ def test_largest_l_of_the_adult_census_counts(spark):
     assert_rows(report, [(1.0144339197113217, 1.0774895025229903)], tolerance=1e-12)
 
 
+@pytest.mark.parametrize("job", [census.anonymity_audit_report, census.l_diverse_release])
+@pytest.mark.parametrize("column", ["sex", "target"])
+def test_a_census_without_a_needed_column_is_refused_rather_than_found_anonymous(spark, tiny, tmp_path, job, column):
+    spark.read.parquet(f"{tiny}/census_people.parquet").drop(column).write.parquet(f"{tmp_path}/census_people.parquet")
+    with pytest.raises(ValueError, match=column):
+        job(spark, str(tmp_path))
+
+
 def test_audits_of_an_empty_census_still_give_verdicts(spark, make_tables):
     tables = make_tables(census_people=[])
     assert set(rows_of(census.k_anonymity(spark, tables).drop("qi_set", "k"))) == {(None, True, 0)}

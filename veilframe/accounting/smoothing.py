@@ -2,6 +2,9 @@
 
 A data-dependent epsilon is itself private. It may be published only with noise scaled to its smooth sensitivity
 (Nissim, Raskhodnikova and Smith 2007): the largest local sensitivity at any distance, discounted by that distance.
+
+The published way to bound local sensitivity rests on a condition that fails at high orders. Every sensitivity here
+comes with a flag, ``proven``, that says whether the condition holds.
 """
 
 import math
@@ -15,15 +18,18 @@ from pyspark.sql import functions as F
 from veilframe.accounting import labellings
 from veilframe.accounting.labellings import Columns, per_block
 from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, conversion_cost
-from veilframe.accounting.vote_bounds import CostCurves, is_data_dependent, log_flip_bound, query_costs
+from veilframe.accounting.vote_bounds import LARGEST_STEP, CostCurves, is_data_dependent, log_flip_bound, query_costs
 from veilframe.arrow import beside, stretches, to_matrix
-from veilframe.functions.literals import as_column, ddl
+from veilframe.functions.literals import as_column, ddl, number_array
+from veilframe.functions.noise import gaussian_sql, key_sql
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts, join_null_safe
 from veilframe.runtime import broadcast_if_small, spread
+from veilframe.validation import require_positive
 
 # Local sensitivity at distance d is discounted by exp(-SMOOTHING * d / order). The analysis needs a value below 1/2.
 SMOOTHING = 0.49
+_SMOOTHING_COST = SMOOTHING - math.log(1 - 2 * SMOOTHING) / 2
 
 
 def discount(distance: str | Column, order: str | Column) -> Column:
@@ -37,8 +43,7 @@ def publication_cost(sensitivity: str | Column, order: str | Column) -> Column:
     This is Theorem 23 of Papernot et al. 2018, at the noise that minimizes the cost plus two deviations of it.
     """
     order = as_column(order)
-    for_noise = F.cbrt(order * F.exp(2 * SMOOTHING / order) * F.pow(sensitivity, 2))
-    return for_noise + (SMOOTHING - math.log(1 - 2 * SMOOTHING) / 2) / (order - 1)
+    return F.cbrt(order * F.exp(2 * SMOOTHING / order) * F.pow(sensitivity, 2)) + _SMOOTHING_COST / (order - 1)
 
 
 def query_sensitivities(
@@ -56,15 +61,17 @@ def query_sensitivities(
         for chunk in (chunk for batch in batches for chunk in stretches(batch, ["sigma", "teachers"], chunk_rows)):
             sigma, teachers = chunk["sigma"][0].as_py(), chunk["teachers"][0].as_py()
             ranked, which = np.unique(to_matrix(chunk["votes"]), axis=0, return_inverse=True)
-            for order, bounds in zip(grid, CostCurves(sigma, ranked.shape[1], grid).sensitivities(ranked, teachers)):
+            curves = CostCurves(sigma, ranked.shape[1], grid)
+            for order, proven, bounds in zip(grid, curves.steepest_at_knee(), curves.sensitivities(ranked, teachers)):
                 values = (bounds * np.exp(-SMOOTHING / order * np.arange(teachers))).max(axis=1) if smooth else bounds
-                yield beside(chunk.select(keep), {"rdp_order": np.full(len(which), order), name: values[which]})
+                constants = {"rdp_order": np.full(len(which), order), "proven": np.full(len(which), proven)}
+                yield beside(chunk.select(keep), {**constants, name: values[which]})
 
     ensembles = queries.groupBy(*keys).agg(F.count("*").alias("n"), F.max(vote_total("votes")).alias("teachers"))
     sorted_votes = join_group_facts(queries, ensembles, keys, spread_by=ids).select(
         *keep, "sigma", "teachers", F.sort_array("votes", asc=False).alias("votes")
     )
-    schema = f"{ddl(queries, keep)}, rdp_order double, {name} {data_type}"
+    schema = f"{ddl(queries, keep)}, rdp_order double, proven boolean, {name} {data_type}"
     return spread(sorted_votes, *ids).sortWithinPartitions("sigma", "teachers", "votes").mapInArrow(run, schema)
 
 
@@ -81,16 +88,19 @@ def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independe
             grid = grid[is_data_dependent(sigma, teachers, classes, grid)]
         if not len(grid):
             return {}
-        totals = [copies @ bounds for bounds in CostCurves(sigma, classes, grid).sensitivities(ranked, teachers)]
-        return {"rdp_order": grid, "by_distance": np.stack(totals)}
+        curves = CostCurves(sigma, classes, grid)
+        totals = [copies @ bounds for bounds in curves.sensitivities(ranked, teachers)]
+        return {"rdp_order": grid, "proven": curves.steepest_at_knee(), "by_distance": np.stack(totals)}
 
+    schema = "rdp_order double, proven boolean, by_distance array<double>"
+    proven = F.bool_and("proven").alias("proven")
     return (
-        per_block(blocks.where("size(orders) > 0"), keys, "rdp_order double, by_distance array<double>", compute)
-        .select(*keys, "rdp_order", F.posexplode("by_distance").alias("distance", "sensitivity"))
+        per_block(blocks.where("size(orders) > 0"), keys, schema, compute)
+        .select(*keys, "rdp_order", "proven", F.posexplode("by_distance").alias("distance", "sensitivity"))
         .groupBy(*keys, "rdp_order", "distance")
-        .agg(F.sum("sensitivity").alias("sensitivity"))
+        .agg(proven, F.sum("sensitivity").alias("sensitivity"))
         .groupBy(*keys, "rdp_order")
-        .agg(F.max(F.col("sensitivity") * discount("distance", "rdp_order")).alias("smooth_sensitivity"))
+        .agg(proven, F.max(F.col("sensitivity") * discount("distance", "rdp_order")).alias("smooth_sensitivity"))
     )
 
 
@@ -99,16 +109,15 @@ def _contenders(
 ) -> DataFrame:
     """Per labelling, the ``curve`` of those orders that can still win, whatever their smooth sensitivity is.
 
-    It lies between zero and ``most``, which is every query taking the steepest step at once.
+    It lies between zero and ``most``, which is every query taking the largest possible step at once.
     """
     grid = np.array(checked_orders(orders))
 
     def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
-        sigma, classes, most = block["sigma"], ranked.shape[1], np.zeros(len(grid))
-        if (dependent := is_data_dependent(sigma, block["teachers"], classes, grid)).any():
-            most[dependent] = copies.sum() * CostCurves(sigma, classes, grid[dependent]).steepest
+        sigma = block["sigma"]
+        dependent = is_data_dependent(sigma, block["teachers"], ranked.shape[1], grid)
         costs = query_costs(log_flip_bound(ranked, sigma), sigma, grid)
-        return {"rdp_order": grid, "rdp": copies @ costs, "most": most}
+        return {"rdp_order": grid, "rdp": copies @ costs, "most": dependent * copies.sum() * LARGEST_STEP / sigma**2}
 
     def epsilon_if(sensitivity: Column) -> Column:
         charge = F.when(F.col("most") > 0, publication_cost(sensitivity, "rdp_order")).otherwise(0)
@@ -147,3 +156,30 @@ def smooth_epsilon(
     charges = smooth_sensitivity(work, keys, skip_independent=True).select(*keys, "rdp_order", charge.alias("rdp"))
     costs = contenders.select(*keys, F.inline("curve")).select(*charges.columns)
     return best_epsilon(costs.union(charges).groupBy(*keys, "rdp_order").agg(F.sum("rdp").alias("rdp")), keys, delta)
+
+
+def noisy_epsilon(
+    blocks: DataFrame,
+    keys: Sequence[str],
+    order: float,
+    noise_multiplier: float,
+    delta: float = DELTA,
+    seed: str | None = None,
+) -> DataFrame:
+    """Per labelling, a ``noisy_epsilon`` that may be published, and the ``publication_cost`` that it includes.
+
+    The noise is ``noise_multiplier`` times the smooth sensitivity. Both it and the ``order`` must be chosen without
+    looking at the votes. Where the votes cannot affect the cost, there is neither noise nor a charge. Where the
+    sensitivity is not proven at that order, nothing may be published and the figure is null.
+    """
+    require_positive(noise_multiplier=noise_multiplier)
+    at_order = blocks.withColumn("orders", number_array(checked_orders([order])))
+    charge = order * math.exp(2 * SMOOTHING / order) / noise_multiplier**2 + _SMOOTHING_COST / (order - 1)
+    draw = F.expr(gaussian_sql(key_sql(seed, ("epsilon", float(order), float(noise_multiplier)), *keys)))
+    noise = F.when(F.isnull("proven"), 0).when(F.col("proven"), draw * F.col("smooth_sensitivity") * noise_multiplier)
+    return (
+        labellings.plain_epsilon(blocks, keys, delta, [order])
+        .transform(join_null_safe, smooth_sensitivity(at_order, keys, skip_independent=True), keys, "left")
+        .withColumn("publication_cost", F.nvl2("smooth_sensitivity", F.lit(charge), F.lit(0.0)))
+        .select(*keys, "publication_cost", (F.expr("epsilon + publication_cost") + noise).alias("noisy_epsilon"))
+    )

@@ -6,21 +6,26 @@ costs at √2 times the noise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilframe.accounting.query_costs import with_gaussian_cost, with_log_tail
-from veilframe.accounting.renyi import ORDERS
+from veilframe.accounting.query_costs import with_gaussian_cost, with_gaussian_flip_bound, with_log_tail
+from veilframe.accounting.renyi import DELTA, ORDERS, epsilon_at
 from veilframe.accounting.vote_bounds import ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint
+from veilframe.runtime import checkpoint, spread
 
 
-def _with_test_cost(df: DataFrame, orders: Sequence[float]) -> DataFrame:
-    """Cost a test in which the top count has a ``lead``, possibly negative, over the threshold."""
-    tests = with_log_tail(df.withColumn("_deviation", F.expr("sqrt(2) * sigma")), F.expr("lead / _deviation"))
-    return with_gaussian_cost(tests, orders, "_deviation").drop("_deviation")
+def _with_test(df: DataFrame, lead: Column) -> DataFrame:
+    """Describe a test in which the top count has a ``lead``, possibly negative, over the threshold."""
+    tests = df.withColumns({"lead": lead, "deviation": F.expr("sqrt(2) * sigma")})
+    passing = F.expr("if(lead > 0, -expm1(log_q), exp(log_q))")
+    return with_log_tail(tests, F.expr("lead / deviation")).withColumn("pass_probability", passing)
+
+
+def _with_own_test(queries: DataFrame, consensus: float) -> DataFrame:
+    return _with_test(queries, F.array_max("votes") - vote_total("votes") * consensus)
 
 
 def with_threshold_cost(queries: DataFrame, consensus: float, orders: Sequence[float]) -> DataFrame:
@@ -28,9 +33,40 @@ def with_threshold_cost(queries: DataFrame, consensus: float, orders: Sequence[f
 
     The threshold is the share ``consensus`` of the query's votes.
     """
-    leads = queries.withColumn("lead", F.array_max("votes") - vote_total("votes") * consensus)
-    passing = F.expr("if(lead > 0, -expm1(log_q), exp(log_q))")
-    return _with_test_cost(leads, orders).withColumn("pass_probability", passing)
+    return with_gaussian_cost(_with_own_test(queries, consensus), orders, "deviation")
+
+
+def expected_epsilon(queries: DataFrame, keys: Sequence[str], consensus: float, delta: float = DELTA) -> DataFrame:
+    """Per labelling, what testing every query and answering only those that pass is expected to give and to cost.
+
+    Every query pays for its test, and for noisy max in proportion to its chance of passing.
+    """
+    histograms = queries.groupBy(*keys, "sigma", F.sort_array("votes").alias("votes")).agg(F.count("*").alias("copies"))
+    tests = _with_own_test(histograms, consensus)
+    charges = """inline(array(
+        struct(deviation AS sigma, test_log_q AS log_q, copies AS tested, 0D AS answered),
+        struct(sigma, log_q, 0L AS tested, copies * pass_probability AS answered)
+    ))"""
+    return (
+        tests.select(*histograms.columns, "deviation", "pass_probability", F.col("log_q").alias("test_log_q"))
+        .transform(with_gaussian_flip_bound)
+        .selectExpr(*keys, "votes", charges)
+        .transform(spread, *keys, "sigma", "votes")
+        .transform(with_gaussian_cost, ORDERS)
+        .groupBy(*keys, "rdp_order")
+        .agg(
+            F.expr("sum(tested) AS tested"),
+            F.expr("sum(answered) AS answered"),
+            F.expr("sum((tested + answered) * rdp) AS rdp"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.max("tested").alias("queries"),
+            F.max("answered").alias("expected_answers"),
+            F.min(epsilon_at("rdp", "rdp_order", delta)).alias("best"),
+        )
+        .select(*keys, "queries", "expected_answers", "best.*")
+    )
 
 
 def local_sensitivity(queries: DataFrame, keys: Sequence[str], consensus: float, order: float) -> DataFrame:
@@ -51,8 +87,8 @@ def local_sensitivity(queries: DataFrame, keys: Sequence[str], consensus: float,
         tops.select("teachers", "sigma")
         .distinct()
         .withColumn("count", F.expr("explode(sequence(0, teachers))"))
-        .withColumn("lead", F.col("count") - F.col("teachers") * consensus)
-        .transform(_with_test_cost, [order])
+        .transform(_with_test, F.col("count") - F.col("teachers") * consensus)
+        .transform(with_gaussian_cost, [order], "deviation")
         .withColumn("step", step)
         .groupBy("teachers", "sigma")
         .agg(F.expr("sort_array(collect_list(struct(count, step))).step AS steps"))

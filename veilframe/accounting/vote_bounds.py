@@ -16,6 +16,9 @@ from veilframe.functions.normal_tail import inverse_log_erfc, log_erfc
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
+# At any order, one changed vote moves a query's cost by less than this over sigma².
+LARGEST_STEP = 2.0
+
 
 def unanimous(teachers: int, classes: int) -> np.ndarray:
     """The one histogram that costs the least."""
@@ -96,8 +99,8 @@ def _walks(ranked: np.ndarray, sigma: float) -> list[np.ndarray]:
 class CostCurves:
     """For one noise and number of classes, a query's cost at each order as a function of ln q.
 
-    A curve follows the data-dependent bound up to its ``knee`` and is flat at the worst case beyond it. It is
-    steepest between ``foot`` and knee, which are one vote apart; there one vote moves it by ``steepest``.
+    A curve follows the data-dependent bound up to its ``knee`` and is flat at the worst case beyond it. Its
+    ``foot`` lies one vote below the knee, and ``knee_step`` is how far one vote moves the cost there.
     """
 
     def __init__(self, sigma: float, classes: int, orders: np.ndarray) -> None:
@@ -105,7 +108,17 @@ class CostCurves:
         self.knee = self._find_knees()
         self.foot = self._around(self.knee)[0]
         around_foot = np.array([self._around(self.foot)[0], self.foot, self.knee])
-        self.steepest = self._step(_terms(around_foot, sigma), orders, self.knee)
+        self.knee_step = self._step(_terms(around_foot, sigma), orders, self.knee)
+
+    def steepest_at_knee(self) -> np.ndarray:
+        """Per order, whether the curve still steepens at its foot, as the proof of :meth:`sensitivities` assumes.
+
+        That holds up to an order of roughly 0.9·sigma. Beyond it the figures can be too low.
+        """
+        just_below = self.foot - (self.knee - self.foot) / 1000
+        _, here, upper = _bound(_terms(self._around(np.array([just_below, self.foot])), self.sigma), self.orders)
+        rise_below, rise_at_foot = upper - here
+        return rise_below <= rise_at_foot
 
     def _find_knees(self) -> np.ndarray:
         """Where the bound meets the worst case, by bisection below the largest ln q at which the bound holds."""
@@ -139,8 +152,8 @@ class CostCurves:
     def sensitivities(self, ranked: np.ndarray, teachers: int) -> Iterator[np.ndarray]:
         """Per order, a matrix of each histogram's local sensitivity at the distances 0 to ``teachers - 1``.
 
-        At distance d, the worst histogram is the one that has walked d votes toward the steepest stretch. The
-        walks do not depend on the order, so they are made once; an order only decides where each one ends.
+        At distance d, the worst histogram is the one that has walked d votes toward the knee. The walks
+        do not depend on the order, so they are made once; an order only decides where each one ends.
         """
         row, distance, log_q, previous, firming = _walks(ranked, self.sigma)
         needed = np.where(firming, previous > self.knee.min(), previous < self.foot.max())
@@ -148,11 +161,11 @@ class CostCurves:
         levels, level = np.unique(log_q, return_inverse=True)
         around = self._around(levels)
         terms = _terms(around, self.sigma)
-        for order, knee, foot, steepest in zip(self.orders, self.knee, self.foot, self.steepest):
+        for order, knee, foot, knee_step in zip(self.orders, self.knee, self.foot, self.knee_step):
             # Further than one vote beyond the knee, the curve is flat.
             steps, sloping = np.zeros(len(levels)), np.searchsorted(around[0], knee)
             steps[:sloping] = self._step(terms[..., :sloping], order, knee)
             walking = np.where(firming, previous > knee, previous < foot) & ((log_q < foot) | (log_q > knee))
-            bounds = np.full(len(ranked) * teachers, steepest)
+            bounds = np.full(len(ranked) * teachers, knee_step)
             bounds[cell[walking]] = steps[level[walking]]
             yield bounds.reshape(len(ranked), teachers)

@@ -9,6 +9,7 @@ from veilframe.plans.census.audits import (
     homogeneity_audit,
     k_anonymity,
     l_diversity_check,
+    max_l,
     minimal_generalization,
     sensitive_distribution,
 )
@@ -54,6 +55,7 @@ __all__ = [
     "linkage_audit",
     "logistic_descent",
     "logistic_gradient",
+    "max_l",
     "minimal_generalization",
     "rdp_gradient_descent",
     "record_filter",

@@ -100,6 +100,14 @@ def l_diversity_check(
     return verdicts.withColumnRenamed("view", "qi_set")
 
 
+def max_l(
+    spark: SparkSession, tables: str, *, qis: tuple[str, ...] = ("occupation",), sensitive: str = SENSITIVE
+) -> DataFrame:
+    """Give the largest k, and the largest l of both kinds, that the census meets for any choice of columns."""
+    report = anonymity.audit(read_people(spark, tables), classes.views_of(qis), sensitive)
+    return report.withColumnRenamed("view", "qi_set")
+
+
 def duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Count the records that repeat an earlier one, with and without identifiers."""
     people = read_people(spark, tables).drop(KEY)

@@ -7,10 +7,13 @@ from veilframe.plans.votes.budgets import (
     gnmax_epsilon,
     gnmax_epsilon_smooth,
     ledger_epsilon,
+    releasable_epsilon,
     sigma_sweep,
+    threshold_epsilon,
     worst_case_epsilon,
 )
 from veilframe.plans.votes.labels import (
+    argmax_labels,
     label_noise_tradeoff,
     noisy_max,
     plurality_vote,
@@ -29,6 +32,7 @@ from veilframe.plans.votes.query_costs import (
 )
 
 __all__ = [
+    "argmax_labels",
     "calibrate_sigma",
     "calibrate_sigma_worst_case",
     "data_dependence_screen",
@@ -43,9 +47,11 @@ __all__ = [
     "lnmax_query_cost",
     "noisy_max",
     "plurality_vote",
+    "releasable_epsilon",
     "sigma_sweep",
     "smooth_sensitivity",
     "teacher_accuracy",
+    "threshold_epsilon",
     "threshold_local_sensitivity",
     "threshold_query_cost",
     "vote_histogram",

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.accounting import calibration, labellings, ledger, sampled_gaussian, smoothing, worst_case
+from veilframe.accounting import calibration, labellings, ledger, sampled_gaussian, smoothing, threshold, worst_case
 from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of
 from veilframe.operators.joins import join_group_facts
 from veilframe.plans.votes.labels import read_saved_votes
-from veilframe.plans.votes.query_costs import LABELLING
+from veilframe.plans.votes.query_costs import CONSENSUS, LABELLING
 from veilframe.runtime import output_folder, spread
 from veilframe.sources.run_reports import publish_curves
 from veilframe.sources.tables import read_table
@@ -59,13 +59,37 @@ def gnmax_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA) ->
 def gnmax_epsilon_smooth(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
     """Account for each labelling with the added cost of publishing its data-dependent epsilon.
 
-    This is the figure to budget with. It has no noise yet, so it is marked as not releasable too.
+    This is the figure to budget with. It has no noise, so it is marked as not releasable too; to publish a figure,
+    use :func:`releasable_epsilon`.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
     accounts = smoothing.smooth_epsilon(blocks, [*LABELLING, "queries", "teachers"], delta)
     return _mark_private(accounts, "epsilon", "best_order")
 
 
+def releasable_epsilon(
+    spark: SparkSession,
+    tables: str,
+    *,
+    order: float = 6.0,
+    noise_multiplier: float = 4.0,
+    delta: float = DELTA,
+    seed: str | None = None,
+) -> DataFrame:
+    """Give each labelling's data-dependent epsilon in a form that may be published: with smooth sensitivity noise."""
+    blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
+    return smoothing.noisy_epsilon(blocks, [*LABELLING, "queries"], order, noise_multiplier, delta, seed)
+
+
+def threshold_epsilon(
+    spark: SparkSession, tables: str, *, consensus: float = CONSENSUS, delta: float = DELTA
+) -> DataFrame:
+    """Tell how many queries each labelling would answer behind a noisy consensus threshold, and at what epsilon."""
+    queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
+    accounts = threshold.expected_epsilon(queries, LABELLING, consensus, delta)
+    return _mark_private(accounts, "expected_answers", "epsilon", "best_order")
+
+
 def sigma_sweep(
     spark: SparkSession,
     tables: str,

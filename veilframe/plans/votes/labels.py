@@ -29,6 +29,16 @@ def _true_labels(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "labelled_images").where(has_label()).select("image_id", "label")
 
 
+def argmax_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Turn each teacher's class probabilities into a label with its confidence; both are null if they are invalid."""
+    return (
+        read_table(spark, tables, "teacher_predictions")
+        .withColumn("label", valid_argmax("probs", voting.CLASSES))
+        .selectExpr(*QUERY, "teacher_no", "label", "double(get(probs, label)) AS confidence")
+        .distinct()
+    )
+
+
 def vote_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Turn teachers' class probabilities into labels and count the votes per query."""
     return voting.tally_boxes(_ballot_boxes(spark, tables), QUERY)

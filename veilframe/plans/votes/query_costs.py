@@ -68,10 +68,17 @@ def threshold_local_sensitivity(
 
 
 def gnmax_local_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = (8.0,)) -> DataFrame:
-    """Bound, for each query and each distance in changed votes, how far its Gaussian noisy max cost can move."""
+    """Bound, for each query and each distance in changed votes, how far its Gaussian noisy max cost can move.
+
+    ``proven`` tells whether the condition behind the bound holds at the query's noise and order.
+    """
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
     return smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders).select(
-        "query_id", *LABELLING, "rdp_order", F.posexplode("by_distance").alias("distance", "local_sensitivity")
+        "query_id",
+        *LABELLING,
+        "rdp_order",
+        F.posexplode("by_distance").alias("distance", "local_sensitivity"),
+        "proven",
     )
 
 
@@ -79,7 +86,7 @@ def smooth_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float,
     """Give the smooth sensitivity of the Gaussian noisy max cost, for each query and for each whole labelling.
 
     It is the largest local sensitivity over all distances, discounted by exp(-beta · distance). A labelling's own
-    rows have the ``scope`` 'labelling' and no query.
+    rows have the ``scope`` 'labelling' and no query. ``proven`` is as in :func:`gnmax_local_sensitivity`.
     """
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
     per_query = smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders, smooth=True)
@@ -91,4 +98,5 @@ def smooth_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float,
         "rdp_order",
         (smoothing.SMOOTHING / F.col("rdp_order")).alias("beta"),
         "smooth_sensitivity",
+        "proven",
     )
