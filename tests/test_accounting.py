@@ -83,9 +83,9 @@ def test_worst_case_figures_for_a_thousand_queries(spark):
         (200.0, 1.0979871712602955, 22.4),
     ]
     sigmas = local_table(spark, known, "sigma double")
-    assert_rows(sigmas.withColumn("b", worst_case.epsilon(1000 / F.col("sigma") ** 2)).select("sigma", "b.*"), known)
-    targets = local_table(spark, [(0.05,), (1.0,), (4.0,), (8.0,)], "target double")
-    needed = targets.select(F.round(worst_case.needed_sigma(F.lit(1000), "target")["needed_sigma"], 4))
+    assert_rows(worst_case.with_epsilon(sigmas, "1000 / pow(sigma, 2)").select("sigma", "epsilon", "best_order"), known)
+    targets = local_table(spark, [(0.05,), (1.0,), (4.0,), (8.0,)], "target_eps double")
+    needed = worst_case.with_needed_sigma(targets.withColumn("queries", F.lit(1000))).select(F.round("needed_sigma", 4))
     assert rows_of(needed) == [(None,), (219.1608,), (57.9955,), (30.9078,)]
     assert (len(ORDERS), len(labellings.SIGMA_GRID)) == (226, 82)
 
@@ -256,7 +256,7 @@ def test_skipping_hopeless_orders_changes_no_epsilon(spark, small):
     keys = ["labelling_id"]
     queries = read_saved_votes(spark, small, *keys, "sigma", "votes")
     blocks = labellings.vote_blocks(queries, keys).withColumn("orders", number_array(ORDERS))
-    charge = F.when(F.col("smooth_sensitivity") > 0, smoothing.publication_cost("smooth_sensitivity", "rdp_order"))
+    charge = F.when(F.col("smooth_sensitivity") > 0, F.expr(smoothing.publication_cost_sql("smooth_sensitivity")))
     charges = smoothing.smooth_sensitivity(blocks, keys, skip_independent=True).select(*keys, "rdp_order", charge)
     costs = jobs.gnmax_query_cost(
         spark, small, orders=ORDERS

@@ -17,22 +17,23 @@ from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of, number_array
 from veilframe.functions.normal_tail import inverse_log_erfc
 from veilframe.operators.joins import join_null_safe
-from veilframe.runtime import broadcast_if_small, checkpoint
+from veilframe.runtime import checkpoint, hint_by_size, measure
 from veilframe.validation import require_positive
 
 LEAST_SIGMA = 1.0
 SIGMA_PRECISION = 0.01
-TRIALS_PER_PASS = 6
+FIRST_TRIALS = 4
+LATER_TRIALS = 10
 
 
 def _hundredths(sigma: Column) -> Column:
     return F.ceil(sigma * 100) / 100
 
 
-def _between(low: str, high: str) -> Column:
-    """An array of sigmas that divide the range into equal ratios."""
-    sigma = f"round({low} * pow({high} / {low}, step / {TRIALS_PER_PASS + 1}), 2)"
-    return F.expr(f"transform(sequence(1, {TRIALS_PER_PASS}), step -> {sigma})")
+def _between(low: str, high: str, count: int) -> Column:
+    """An array of ``count`` sigmas that divide the range into equal ratios."""
+    sigma = f"round({low} * pow({high} / {low}, step / {count + 1}), 2)"
+    return F.expr(f"transform(sequence(1, {count}), step -> {sigma})")
 
 
 def _independent_sigma() -> Column:
@@ -60,15 +61,16 @@ def _open_searches(
     blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame
 ) -> DataFrame:
     """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials."""
-    needed = _hundredths(worst_case.needed_sigma("queries", "target_eps", delta)["needed_sigma"])
-    safe_epsilon = worst_case.epsilon(F.expr("queries / (safe * safe)"), delta)["epsilon"]
     # The cost of publishing seldom calls for half as much noise again as the worst case.
-    first = F.array_union(_between("floor", "1.5 * greatest(floor, worst_case_sigma)"), F.array("floor", "usual"))
+    first = F.array_union(
+        _between("floor", "usual", FIRST_TRIALS), F.expr("array(floor, usual, round(1.5 * usual, 2))")
+    )
     return (
         blocks.groupBy(*keys)
         .agg(F.max("queries").alias("queries"), F.max(_hundredths(_independent_sigma())).alias("independent"))
         .withColumn("target_eps", each_of(targets))
-        .withColumn("worst_case_sigma", needed)
+        .transform(worst_case.with_needed_sigma, delta)
+        .withColumn("worst_case_sigma", _hundredths(F.col("needed_sigma")))
         .transform(join_null_safe, floors, [*keys, "target_eps"], "left")
         .withColumn("floor", F.coalesce("floor", F.least("worst_case_sigma", F.lit(LEAST_SIGMA))))
         .selectExpr(
@@ -77,10 +79,15 @@ def _open_searches(
             "if(worst_case_sigma < independent, independent, worst_case_sigma) AS safe",
             "greatest(floor, worst_case_sigma) AS usual",
         )
+        .transform(worst_case.with_epsilon, "queries / (safe * safe)", delta)
         .select(
-            *[*keys, "target_eps", "queries", "worst_case_sigma", "data_dependent"],
-            F.struct(F.col("safe").alias("sigma"), safe_epsilon.alias("epsilon")).alias("best"),
-            F.lit(None).cast("double").alias("failed"),
+            *keys,
+            "target_eps",
+            "queries",
+            "worst_case_sigma",
+            "data_dependent",
+            F.expr("struct(safe AS sigma, epsilon) AS best"),
+            F.expr("double(NULL) AS failed"),
             F.when(F.col("data_dependent"), F.filter(first, lambda sigma: sigma < F.col("safe"))).alias("trials"),
         )
     )
@@ -91,7 +98,7 @@ def _narrow(searches: DataFrame, tolerance: float) -> DataFrame:
     failures = "filter(trials, sigma -> NOT coalesce(array_contains(passed.sigma, sigma), false))"
     gap = f"best.sigma - failed > greatest(failed * {SIGMA_PRECISION}, 0.015)"
     unsettled = F.expr(gap) & (F.col("target_eps") - F.col("best.epsilon") > tolerance)
-    inner = F.array_except(_between("failed", "best.sigma"), F.array("failed", "best.sigma"))
+    inner = F.array_except(_between("failed", "best.sigma", LATER_TRIALS), F.array("failed", "best.sigma"))
     return (
         searches.withColumn("failed", F.expr(f"greatest(failed, array_max({failures}))"))
         .withColumn("best", F.expr("least(best, array_min(filter(passed, trial -> trial.sigma > nvl(failed, 0))))"))
@@ -123,12 +130,13 @@ def calibrate(
     require_positive(target=min(targets), tolerance=tolerance)
     targets, search = sorted(set(map(float, targets))), [*keys, "target_eps"]
     if curve is None:
-        least_needed = worst_case.needed_sigma("queries", F.lit(targets[-1]), delta)["needed_sigma"]
-        curve = labellings.epsilon_by_sigma(blocks.where(least_needed < _independent_sigma()), keys, delta=delta)
+        loosest = worst_case.with_needed_sigma(blocks.withColumn("target_eps", F.lit(targets[-1])), delta)
+        searched = loosest.where(F.col("needed_sigma") < _independent_sigma()).select(*blocks.columns)
+        curve = labellings.epsilon_by_sigma(searched, keys, delta=delta)
 
     searches = checkpoint(_open_searches(blocks, keys, targets, delta, _floors(curve, keys, targets, tail_only)))
-    while not (trials := searches.select(*search, F.explode("trials").alias("sigma"))).isEmpty():
-        work = join_null_safe(blocks.drop("sigma"), broadcast_if_small(trials), keys)
+    while size := measure(trials := searches.select(*search, F.explode("trials").alias("sigma"))):
+        work = join_null_safe(blocks.drop("sigma"), hint_by_size(trials, size), keys)
         passed = (
             smoothing.smooth_epsilon(work, [*search, "sigma"], delta, ceiling="target_eps")
             .where("epsilon <= target_eps")

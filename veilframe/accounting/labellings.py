@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, conversion_cost
+from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
 from veilframe.accounting.vote_bounds import log_flip_bound, query_costs, unanimous
 from veilframe.arrow import beside, repeat_row, to_matrix
 from veilframe.functions.literals import ddl
@@ -39,7 +39,7 @@ def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     setting = [column for column in queries.columns if column in {*keys, "sigma"}]
     ranked = F.sort_array("votes", asc=False).alias("votes")
-    tallies = queries.groupBy(*setting, ranked).agg(F.count("*").alias("copies"))
+    tallies = checkpoint(queries.groupBy(*setting, ranked).agg(F.count("*").alias("copies")))
     labellings = tallies.groupBy(*keys).agg(
         F.count("*").alias("n"), F.sum("copies").alias("queries"), F.max(vote_total("votes")).alias("teachers")
     )
@@ -122,5 +122,5 @@ def epsilon_by_sigma(
         .agg(F.sum("covered").alias("covered"), F.sum("rdp").alias("rdp"))
         .where("covered = queries")
         .groupBy(*keys, "sigma")
-        .agg(F.min(F.col("rdp") + conversion_cost("rdp_order", delta)).alias("epsilon"))
+        .agg(F.min(F.expr(epsilon_sql("rdp", delta))).alias("epsilon"))
     )

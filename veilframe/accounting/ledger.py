@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilframe.accounting.renyi import DELTA, epsilon_at
+from veilframe.accounting.renyi import DELTA, candidate
 
 
 def totals_by_order(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and ``rdp_order``: how many ``charges`` state it, and their total ``rdp``. Works on streams too.
+    """Per ``keys`` and ``rdp_order``: how many ``charges`` state it, and their total ``rdp``.
 
     An entry is usable if its order is finite and above 1, and its cost finite and not negative. Of several at one
     order, the largest counts. An extra row with a null order counts all charges, those without a curve too.
@@ -37,10 +37,10 @@ def balances(totals: DataFrame, keys: Sequence[str], delta: float = DELTA) -> Da
     The common orders are those stated by as many charges as the null order counts, which is the most. Grouping by
     that number finds them without a window over an account's orders, of which there could be any number.
     """
-    candidate = F.when(F.col("rdp_order").isNotNull(), epsilon_at("rdp", "rdp_order", delta))
+    best = F.min(F.when(F.col("rdp_order").isNotNull(), candidate(delta)))
     return (
         totals.groupBy(*keys, "charges")
-        .agg(F.count("rdp_order").cast("int").alias("common_orders"), F.min(candidate).alias("best"))
+        .agg(F.count("rdp_order").cast("int").alias("common_orders"), best.alias("best"))
         .groupBy(*keys)
         .agg(F.max(F.struct("charges", "common_orders", "best.epsilon", "best.best_order")).alias("balance"))
         .select(*keys, "balance.*")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.literals import as_column
+from veilframe.functions.literals import number_sql
 from veilframe.validation import require_delta
 
 DELTA = 1e-5
@@ -31,19 +31,17 @@ def checked_orders(orders: Sequence[float]) -> list[float]:
     return sorted(set(map(float, orders)))
 
 
-def conversion_cost(order: str | Column, delta: float) -> Column:
-    """What is added to a Rényi cost at ``order`` to give an epsilon at ``delta``."""
+def epsilon_sql(rdp: str, delta: float, order: str = "rdp_order") -> str:
+    """The epsilon at ``delta`` that the Rényi cost ``rdp`` at ``order`` proves."""
     require_delta(delta)
-    return math.log(1 / delta) / (as_column(order) - 1)
+    return f"({rdp} + {number_sql(math.log(1 / delta))} / ({order} - 1))"
 
 
-def epsilon_at(rdp: str | Column, order: str | Column, delta: float) -> Column:
+def candidate(delta: float, rdp: str = "rdp", order: str = "rdp_order") -> Column:
     """A struct of ``epsilon`` and ``best_order``. The least one has the best order, the smallest on ties."""
-    epsilon = as_column(rdp) + conversion_cost(order, delta)
-    return F.struct(epsilon.alias("epsilon"), as_column(order).alias("best_order"))
+    return F.expr(f"struct({epsilon_sql(rdp, delta, order)} AS epsilon, {order} AS best_order)")
 
 
 def best_epsilon(curves: DataFrame, keys: Sequence[str], delta: float = DELTA) -> DataFrame:
     """Per ``keys``, the smallest ``epsilon`` that its curve proves, and the ``best_order`` that proves it."""
-    best = F.min(epsilon_at("rdp", "rdp_order", delta))
-    return curves.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    return curves.groupBy(*keys).agg(F.min(candidate(delta)).alias("best")).select(*keys, "best.*")

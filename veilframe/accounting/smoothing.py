@@ -12,15 +12,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings
 from veilframe.accounting.labellings import Columns, per_block
-from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, conversion_cost
+from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
 from veilframe.accounting.vote_bounds import LARGEST_STEP, CostCurves, is_data_dependent, log_flip_bound, query_costs
 from veilframe.arrow import beside, stretches, to_matrix
-from veilframe.functions.literals import as_column, ddl, number_array
+from veilframe.functions.literals import ddl, number_array, number_sql
 from veilframe.functions.noise import gaussian_sql, key_sql
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts, join_null_safe
@@ -32,18 +32,18 @@ SMOOTHING = 0.49
 _SMOOTHING_COST = SMOOTHING - math.log(1 - 2 * SMOOTHING) / 2
 
 
-def discount(distance: str | Column, order: str | Column) -> Column:
-    """The weight of local sensitivity at ``distance`` in the smooth sensitivity."""
-    return F.exp(as_column(distance) * -SMOOTHING / as_column(order))
+def discounted(sensitivity: str, order: str = "rdp_order") -> Column:
+    """A local ``sensitivity`` weighted by its ``distance``; the largest of these is the smooth sensitivity."""
+    return F.expr(f"{sensitivity} * exp(distance * {number_sql(-SMOOTHING)} / {order})")
 
 
-def publication_cost(sensitivity: str | Column, order: str | Column) -> Column:
-    """The Rényi cost of publishing a figure with normal noise scaled to its smooth ``sensitivity``.
+def publication_cost_sql(sensitivity: str) -> str:
+    """The Rényi cost at ``rdp_order`` of publishing a figure with normal noise scaled to its smooth ``sensitivity``.
 
     This is Theorem 23 of Papernot et al. 2018, at the noise that minimizes the cost plus two deviations of it.
     """
-    order = as_column(order)
-    return F.cbrt(order * F.exp(2 * SMOOTHING / order) * F.pow(sensitivity, 2)) + _SMOOTHING_COST / (order - 1)
+    for_noise = f"cbrt(rdp_order * exp({number_sql(2 * SMOOTHING)} / rdp_order) * {sensitivity} * {sensitivity})"
+    return f"({for_noise} + {number_sql(_SMOOTHING_COST)} / (rdp_order - 1))"
 
 
 def query_sensitivities(
@@ -100,7 +100,7 @@ def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independe
         .groupBy(*keys, "rdp_order", "distance")
         .agg(proven, F.sum("sensitivity").alias("sensitivity"))
         .groupBy(*keys, "rdp_order")
-        .agg(proven, F.max(F.col("sensitivity") * discount("distance", "rdp_order")).alias("smooth_sensitivity"))
+        .agg(proven, F.max(discounted("sensitivity")).alias("smooth_sensitivity"))
     )
 
 
@@ -109,7 +109,8 @@ def _contenders(
 ) -> DataFrame:
     """Per labelling, the ``curve`` of those orders that can still win, whatever their smooth sensitivity is.
 
-    It lies between zero and ``most``, which is every query taking the largest possible step at once.
+    It lies between zero and ``most``, which is every query taking the largest possible step at once. ``orders``
+    lists those at which it still has to be found.
     """
     grid = np.array(checked_orders(orders))
 
@@ -119,18 +120,16 @@ def _contenders(
         costs = query_costs(log_flip_bound(ranked, sigma), sigma, grid)
         return {"rdp_order": grid, "rdp": copies @ costs, "most": dependent * copies.sum() * LARGEST_STEP / sigma**2}
 
-    def epsilon_if(sensitivity: Column) -> Column:
-        charge = F.when(F.col("most") > 0, publication_cost(sensitivity, "rdp_order")).otherwise(0)
-        return F.col("rdp") + charge + conversion_cost("rdp_order", delta)
-
-    entry = F.struct("rdp_order", "rdp", "most", epsilon_if(F.lit(0.0)).alias("at_least"))
+    at_least, at_most = (epsilon_sql(f"rdp + if(most > 0, {publication_cost_sql(s)}, 0)", delta) for s in ("0", "most"))
+    to_walk = "collect_list(if(most > 0, rdp_order, NULL))"
     return (
         per_block(blocks, keys, "rdp_order double, rdp double, most double", compute)
         .groupBy(*keys, "rdp_order")
         .agg(F.sum("rdp").alias("rdp"), F.sum("most").alias("most"))
+        .withColumn("at_most", F.min(F.expr(at_most)).over(Window.partitionBy(*keys)))
+        .where(f"{at_least} <= least(at_most, {ceiling or 'NULL'})")
         .groupBy(*keys)
-        .agg(F.collect_list(entry).alias("curve"), F.min(epsilon_if(F.col("most"))).alias("at_most"))
-        .selectExpr(*keys, f"filter(curve, entry -> entry.at_least <= least(at_most, {ceiling or 'NULL'})) AS curve")
+        .agg(F.expr("collect_list(struct(rdp_order, rdp)) AS curve"), F.expr(f"{to_walk} AS orders"))
     )
 
 
@@ -149,11 +148,9 @@ def smooth_epsilon(
     interest; such a labelling then gets some value above the ceiling, or no row.
     """
     contenders = broadcast_if_small(_contenders(blocks, keys, delta, orders, ceiling))
-    work = join_null_safe(blocks, contenders, keys).select(
-        *blocks.columns, F.expr("filter(curve, entry -> entry.most > 0).rdp_order AS orders")
-    )
-    charge = F.when(F.col("smooth_sensitivity") > 0, publication_cost("smooth_sensitivity", "rdp_order"))
-    charges = smooth_sensitivity(work, keys, skip_independent=True).select(*keys, "rdp_order", charge.alias("rdp"))
+    work = join_null_safe(blocks, contenders.drop("curve"), keys)
+    charge = F.expr(f"if(smooth_sensitivity > 0, {publication_cost_sql('smooth_sensitivity')}, 0) AS rdp")
+    charges = smooth_sensitivity(work, keys, skip_independent=True).select(*keys, "rdp_order", charge)
     costs = contenders.select(*keys, F.inline("curve")).select(*charges.columns)
     return best_epsilon(costs.union(charges).groupBy(*keys, "rdp_order").agg(F.sum("rdp").alias("rdp")), keys, delta)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting.query_costs import with_gaussian_cost, with_gaussian_flip_bound, with_log_tail
-from veilframe.accounting.renyi import DELTA, ORDERS, epsilon_at
+from veilframe.accounting.renyi import DELTA, ORDERS, candidate
 from veilframe.accounting.vote_bounds import ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts
@@ -63,7 +63,7 @@ def expected_epsilon(queries: DataFrame, keys: Sequence[str], consensus: float,
         .agg(
             F.max("tested").alias("queries"),
             F.max("answered").alias("expected_answers"),
-            F.min(epsilon_at("rdp", "rdp_order", delta)).alias("best"),
+            F.min(candidate(delta)).alias("best"),
         )
         .select(*keys, "queries", "expected_answers", "best.*")
     )
@@ -75,9 +75,8 @@ def local_sensitivity(queries: DataFrame, keys: Sequence[str], consensus: float,
     A query matters only through its top count. So the cost's steps are tabulated once per ensemble size and noise,
     and queries are counted by top count before they are expanded over the distances.
     """
-    tops = queries.groupBy(*keys, "sigma", F.array_max("votes").alias("top")).agg(
-        F.count("*").alias("queries"), F.max(vote_total("votes")).alias("total")
-    )
+    by_top = queries.groupBy(*keys, "sigma", F.array_max("votes").alias("top"))
+    tops = checkpoint(by_top.agg(F.count("*").alias("queries"), F.max(vote_total("votes")).alias("total")))
     ensembles = tops.groupBy(*keys).agg(F.max("total").alias("teachers"), F.count("*").alias("n"))
     tops = checkpoint(join_group_facts(tops, ensembles, keys))
 

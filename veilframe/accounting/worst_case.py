@@ -1,41 +1,38 @@
 """The data-independent cost of Gaussian noisy max: whatever the votes, a query costs order / sigma²."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.accounting.renyi import DELTA, ORDERS, checked_orders, conversion_cost, epsilon_at
-from veilframe.functions.literals import as_column, number_array
-from veilframe.functions.scores import count_below
+from veilframe.accounting.renyi import DELTA, ORDERS, epsilon_sql
+from veilframe.functions.literals import array_sql
+from veilframe.functions.scores import count_below_sql
 from veilframe.validation import require_delta
 
 
-def _best_order(orders: Sequence[float], switches: Sequence[float], value: Column, delta: float) -> Column:
-    """Each order beats the one before it once ``value`` is below their switch, in units of ln(1/delta)."""
+def _with_best_order(df: DataFrame, value: str, switch: Callable[[float, float], float], delta: float) -> DataFrame:
+    """An order beats the one before it once ``value`` is below the ``switch`` of the two, times ln(1/delta)."""
     require_delta(delta)
-    negated = number_array([*(switch * math.log(delta) for switch in switches), 0.0])
-    return F.get(number_array(orders), count_below(negated, -value))
+    negated = array_sql(switch(*pair) * math.log(delta) for pair in pairwise(ORDERS))
+    return df.withColumn("best_order", F.expr(f"{array_sql(ORDERS)}[{count_below_sql(negated, f'-double({value})')}]"))
 
 
-def epsilon(precision: str | Column, delta: float = DELTA, orders: Sequence[float] = ORDERS) -> Column:
-    """A struct of ``epsilon`` and ``best_order`` for queries whose 1 / sigma² add up to ``precision``."""
-    orders, precision = checked_orders(orders), as_column(precision).cast("double")
-    order = _best_order(orders, [1 / ((a - 1) * (b - 1)) for a, b in pairwise(orders)], precision, delta)
-    return epsilon_at(order * precision, order, delta)
+def with_epsilon(
+    df: DataFrame, precision: str = "queries / (sigma * sigma)", delta: float = DELTA, name: str = "epsilon"
+) -> DataFrame:
+    """Add the epsilon, and its ``best_order``, of queries whose 1 / sigma² add up to the SQL ``precision``."""
+    ordered = _with_best_order(df, precision, lambda a, b: 1 / ((a - 1) * (b - 1)), delta)
+    return ordered.withColumn(name, F.expr(epsilon_sql(f"best_order * ({precision})", delta, "best_order")))
 
 
-def needed_sigma(
-    queries: str | Column, target: str | Column, delta: float = DELTA, orders: Sequence[float] = ORDERS
-) -> Column:
-    """A struct of the least ``needed_sigma`` that keeps ``queries`` within ``target``, and its ``best_order``.
+def with_needed_sigma(df: DataFrame, delta: float = DELTA) -> DataFrame:
+    """Add the least ``needed_sigma`` that keeps ``queries`` within ``target_eps``, and its ``best_order``.
 
-    Both have a closed form, so nothing is searched. Null if no noise is enough.
+    Both have a closed form, so nothing is searched. The sigma is null if no noise is enough.
     """
-    orders, target = checked_orders(orders), as_column(target).cast("double")
-    order = _best_order(orders, [(a + b - 1) / ((a - 1) * (b - 1)) for a, b in pairwise(orders)], target, delta)
-    slack = target - conversion_cost(order, delta)
-    sigma = F.sqrt(F.try_divide(as_column(queries) * order, slack))
-    return F.when(slack > 0, F.struct(sigma.alias("needed_sigma"), order.alias("best_order")))
+    ordered = _with_best_order(df, "target_eps", lambda a, b: (a + b - 1) / ((a - 1) * (b - 1)), delta)
+    slack = f"(target_eps - {epsilon_sql('0', delta, 'best_order')})"
+    return ordered.withColumn("needed_sigma", F.expr(f"if({slack} > 0, sqrt(queries * best_order / {slack}), NULL)"))

@@ -28,9 +28,14 @@ def number_sql(value: float) -> str:
     return str(value) if isinstance(value, Integral) else f"{float(value)!r}D"
 
 
+def array_sql(values: Iterable[float]) -> str:
+    """An array of numbers as SQL text."""
+    return f"array({', '.join(map(number_sql, values))})"
+
+
 def number_array(values: Iterable[float]) -> Column:
     """A constant array, built with one call into the JVM rather than one per element."""
-    return F.expr(f"array({', '.join(map(number_sql, values))})")
+    return F.expr(array_sql(values))
 
 
 def each_of(values: Iterable[float]) -> Column:

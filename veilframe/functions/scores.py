@@ -5,8 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veilframe.functions.literals import as_column
-
 
 def argmax(scores: str | Column) -> Column:
     """The position, from 0, of the largest score; the lowest position on ties."""
@@ -31,7 +29,6 @@ def vote_total(votes: str | Column) -> Column:
     return F.aggregate(votes, F.lit(0), lambda total, count: total + count.cast("int"))
 
 
-def count_below(boundaries: str | Column, value: str | Column) -> Column:
+def count_below_sql(boundaries: str, value: str) -> str:
     """How many of the ascending ``boundaries`` are below ``value``. Unlike a lambda, this is compiled."""
-    value = as_column(value)
-    return (F.array_position(F.sort_array(F.array_append(boundaries, value)), value) - 1).cast("int")
+    return f"int(array_position(sort_array(array_append({boundaries}, {value})), {value}) - 1)"

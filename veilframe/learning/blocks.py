@@ -26,11 +26,6 @@ def as_examples(images: DataFrame) -> DataFrame:
     return images.withColumnsRenamed({"image_id": "example_id", "pixels": "features"})
 
 
-def model_bytes() -> Column:
-    """The size of one row of a model table, generously."""
-    return F.expr("8L * size(weights) + 256")
-
-
 def block_of(identity: Column, blocks: str | Column) -> Column:
     """One of ``blocks`` blocks, by a hash, so that a block's content depends on the rows and not on their order."""
     return F.pmod(F.xxhash64(F.lit("block"), identity), blocks)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from veilframe.arrow import beside, from_matrix, repeat_row, stretches, to_matrix
 from veilframe.functions.literals import ddl, number_array
 from veilframe.functions.noise import generator
-from veilframe.learning.blocks import MODEL_COLUMNS, model_bytes, pack, unpack
+from veilframe.learning.blocks import MODEL_COLUMNS, pack, unpack
 from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.operators.joins import join_null_safe
 from veilframe.operators.voting import CLASSES
@@ -140,7 +140,7 @@ def fit_classifiers(
 
         stages = [stage(blocks, 0)]
         if most_blocks > 1 and recipe.sync_every < max(epochs):
-            is_small = fits_broadcast(stages[0].where(F.col("epoch") == recipe.sync_every), model_bytes())
+            is_small = fits_broadcast(stages[0].where(F.col("epoch") == recipe.sync_every))
             for start in range(recipe.sync_every, max(epochs), recipe.sync_every):
                 averaged = stages[-1].where(F.col("epoch") == start).select(*keys, "weights")
                 stages.append(stage(_with_weights(blocks.where("blocks > 1"), averaged, keys, is_small), start))

@@ -17,7 +17,7 @@ from veilframe import runtime
 from veilframe.arrow import beside, repeat_row, stretches, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.learning import blocks
-from veilframe.learning.blocks import MODEL_COLUMNS, block_of, model_bytes
+from veilframe.learning.blocks import MODEL_COLUMNS, block_of
 from veilframe.learning.network import class_scores, cross_entropy, gradient_sum, softmax, standardize
 
 Columns = dict[str, np.ndarray]
@@ -85,7 +85,7 @@ def _tile_by_tile(examples: DataFrame, models: DataFrame, scorer: _Scorer, schem
             else:
                 held.append(pa.RecordBatch.from_struct_array(rows["model"]))
 
-    model_blocks = F.ceil(F.sum(model_bytes()) / runtime.BROADCAST_BYTES).alias("model_blocks")
+    model_blocks = F.ceil(F.sum(runtime.row_bytes(models)) / runtime.BROADCAST_BYTES).alias("model_blocks")
     example_blocks = F.ceil(F.count("*") / blocks.BLOCK_EXAMPLES).alias("example_blocks")
     grid = runtime.broadcast_if_small(
         examples.groupBy("dataset").agg(example_blocks).join(models.groupBy("dataset").agg(model_blocks), "dataset")
@@ -111,7 +111,7 @@ def _score(examples: DataFrame, models: DataFrame, keys: Sequence[str], scorer:
     named = [ddl(models, keys), ddl(examples, ["example_id"])] if scorer.per_example else [ddl(models, keys)]
     models = models.select(*keys, *MODEL_COLUMNS)
     examples = examples.select("dataset", "example_id", "features", *([] if scorer.per_example else ["label"]))
-    strategy = _with_broadcast_models if runtime.fits_broadcast(models, model_bytes()) else _tile_by_tile
+    strategy = _with_broadcast_models if runtime.fits_broadcast(models) else _tile_by_tile
     return strategy(examples, models, scorer, ", ".join([*named, scorer.schema]))
 
 

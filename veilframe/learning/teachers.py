@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import each_of
-from veilframe.functions.scores import count_below
+from veilframe.functions.scores import count_below_sql
 from veilframe.learning.blocks import as_examples
 from veilframe.learning.local_sgd import Recipe, fit_classifiers
 from veilframe.operators import images as image_ops
@@ -71,7 +71,7 @@ def _members(train: DataFrame, shards: DataFrame, ensembles: Ensembles) -> DataF
     lookup = shards.groupBy("dataset", "nb_teachers").agg(ascending).selectExpr("*", "shards.last_id AS ends")
     return (
         train.join(broadcast_if_small(lookup), "dataset")
-        .select(*train.columns, "nb_teachers", F.inline(F.slice("shards", count_below("ends", "image_id") + 1, 1)))
+        .selectExpr("*", f"inline(slice(shards, {count_below_sql('ends', 'image_id')} + 1, 1))")
         .where("image_id >= first_id")
     )
 

@@ -133,6 +133,8 @@ def transfer(
     metrics = (
         _label_accuracy(labelled)
         .withColumnRenamed("accuracy", "label_accuracy")
+        .transform(worst_case.with_epsilon, delta=delta, name="epsilon_worst_case")
+        .drop("best_order")
         .join(students.withColumnRenamed("accuracy", "student_accuracy"), "dataset")
         .join(accounts, "dataset")
         .select(
@@ -144,7 +146,7 @@ def transfer(
             "eval_images",
             "label_accuracy",
             "student_accuracy",
-            worst_case.epsilon(F.expr("queries / (sigma * sigma)"), delta)["epsilon"].alias("epsilon_worst_case"),
+            "epsilon_worst_case",
             "epsilon",
             F.col("best_order").alias("optimal_order"),
             F.lit(True).alias("smooth_sensitivity"),

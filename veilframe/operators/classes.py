@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.literals import each_of
 from veilframe.operators.joins import join_group_facts
+from veilframe.runtime import checkpoint
 from veilframe.validation import require_columns
 
 Views = Mapping[str, Sequence[str]]
@@ -64,7 +65,7 @@ def class_profiles(df: DataFrame, qis: Sequence[str], sensitive: str) -> DataFra
 
 def sensitive_distribution(df: DataFrame, qis: Sequence[str], sensitive: str) -> DataFrame:
     """The count ``n`` and the ``share`` of each non-null sensitive value within its class."""
-    cells = class_sizes(df, [*qis, sensitive]).where(F.col(sensitive).isNotNull())
+    cells = checkpoint(class_sizes(df, [*qis, sensitive]).where(F.col(sensitive).isNotNull()))
     totals = cells.groupBy(*qis).agg(F.sum("n").alias("_class_rows"), F.count("*").alias("_cells"))
     shares = join_group_facts(cells, totals, qis, size="_cells", spread_by=[sensitive])
     return shares.select(*qis, sensitive, "n", F.expr("n / _class_rows AS share"))

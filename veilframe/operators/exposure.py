@@ -13,6 +13,7 @@ from veilframe.functions.literals import number_array
 from veilframe.operators import classes
 from veilframe.operators.classes import Views
 from veilframe.operators.joins import join_group_facts
+from veilframe.runtime import checkpoint
 from veilframe.validation import require_columns
 
 SKETCH_BITS = 14  # 2^14 registers: a standard error of 0.8%, and near-exact counts below a thousand.
@@ -31,7 +32,7 @@ def linkage(people: DataFrame, release: DataFrame, key: str, known: Sequence[str
     One candidate means ``reidentified``. ``revealed`` is the sensitive value if the candidates have only one.
     """
     require_columns(people, [key, *known])
-    profiles = classes.class_profiles(release, known, sensitive)
+    profiles = checkpoint(classes.class_profiles(release, known, sensitive).select(*known, "n", "only_value"))
     # Classes with a null stay in the join, so that they are salted like any other large class.
     linkable = F.array_min(F.array(*[F.col(column).isNotNull() for column in known]))
     candidates = F.coalesce(F.when(linkable, F.col("n")), F.lit(0))
@@ -72,7 +73,7 @@ def differencing_by_sum(df: DataFrame, key: str, value: str, selectors: Views) -
     stacked = classes.stack_views(carried, selectors, carry=["_key", "_value"]).where(_fully_known(selectors))
     selected = stacked.groupBy(*keys).agg(F.count("*").alias("matched"), F.sum("_value").alias("recovered"))
     return (
-        join_group_facts(stacked, selected, keys, size="matched", spread_by=["_key"])
+        join_group_facts(stacked, checkpoint(selected), keys, size="matched", spread_by=["_key"])
         .withColumn("sum_all", rows.agg(F.sum(value)).scalar())
         .select(
             F.col("_key").alias(key),
@@ -95,8 +96,9 @@ def differencing_by_mean(
     """
     require_columns(df, [key, value, *groups, *selector])
     rows = df.where(F.col(value).isNotNull())
-    selected = rows.groupBy(*groups, *selector).agg(F.count("*").alias("removed"), F.sum(value).alias("recovered"))
-    totals = rows.groupBy(*groups).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
+    by_selection = rows.groupBy(*groups, *selector)
+    selected = checkpoint(by_selection.agg(F.count("*").alias("removed"), F.sum(value).alias("recovered")))
+    totals = selected.groupBy(*groups).agg(F.sum("removed").alias("n"), F.sum("recovered").alias("total"))
     targets = rows.dropna(subset=list(selector)).select(key, *groups, *selector)
     targets = join_group_facts(targets, selected, [*groups, *selector], size="removed", spread_by=[key])
     return join_group_facts(targets, totals, groups, spread_by=[key]).select(

@@ -35,7 +35,8 @@ def join_group_facts(
     picks the same. Adaptive execution cannot do this, because it does not split a join that an aggregate feeds.
 
     Only the ``MAX_HOT_KEYS`` largest groups are broadcast. Any other holds under 0.01% of the rows and joins on
-    salt 0, which every fact has, so the result never depends on that bound.
+    salt 0, which every fact has, so the result never depends on that bound. ``facts`` is read twice, so checkpoint
+    it if it is costly.
     """
     salts = f"least(greatest(ceil({quoted(size)} / {ROWS_PER_SALT}), 1), {MAX_SALTS})"
     hot = facts.where(f"{quoted(size)} > {ROWS_PER_SALT}").orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)

@@ -2,8 +2,8 @@
 WITH examples AS (
     SELECT if(target = '>50K', 1, -1) AS y,
            [least(greatest(coalesce(v, 0), -3), 3)
-            FOR v IN [1, (age - 40) / 15, (education_num - 10) / 3, (hours_per_week - 40) / 15, capital_gain / 5000]
-           ] AS x
+            FOR v IN [1, (age::DOUBLE - 40) / 15, (education_num::DOUBLE - 10) / 3,
+                      (hours_per_week::DOUBLE - 40) / 15, capital_gain / 5000]] AS x
     FROM census_people WHERE target IN ('>50K', '<=50K')
 ), entries AS (
     SELECT unnest(range(5))::INT AS dim,

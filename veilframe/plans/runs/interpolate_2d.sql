@@ -1,7 +1,8 @@
 -- Smoothstep estimates of ensemble runs between measured sizes (t) and epochs (e).
 WITH points AS (
     FROM run_results
-    WHERE method = 'ensemble' AND status = 'OK' AND nb_teachers + epochs + target_eps + best_accuracy IS NOT NULL
+    WHERE method = 'ensemble' AND status = 'OK' AND nb_teachers IS NOT NULL AND epochs IS NOT NULL
+      AND target_eps IS NOT NULL AND best_accuracy IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY study_id, dataset, target_eps, nb_teachers, epochs ORDER BY run_id DESC) = 1
 ), series AS (
     SELECT study_id, dataset, target_eps, list(nb_teachers) AS ts, list(epochs) AS es,

@@ -9,7 +9,7 @@ from veilframe.functions.literals import each_of
 from veilframe.operators.joins import join_group_facts
 from veilframe.plans.votes.labels import read_saved_votes
 from veilframe.plans.votes.query_costs import CONSENSUS, LABELLING
-from veilframe.runtime import output_folder, spread
+from veilframe.runtime import checkpoint, output_folder, spread
 from veilframe.sources.run_reports import publish_curves
 from veilframe.sources.tables import read_table
 from veilframe.validation import require_positive
@@ -42,8 +42,8 @@ def worst_case_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA
         _queries_by_sigma(spark, tables)
         .groupBy(*LABELLING)
         .agg(F.expr("sum(count) AS queries"), F.expr("sum(count / (sigma * sigma)) AS precision"))
-        .withColumn("best", worst_case.epsilon("precision", delta))
-        .select(*LABELLING, "queries", "best.*")
+        .transform(worst_case.with_epsilon, "precision", delta)
+        .select(*LABELLING, "queries", "epsilon", "best_order")
     )
 
 
@@ -131,14 +131,14 @@ def calibrate_sigma_worst_case(
 ) -> DataFrame:
     """Find the least noise that keeps each labelling within each target whatever the votes, and check what it used."""
     require_positive(target=min(targets))
-    by_sigma = _queries_by_sigma(spark, tables)
+    by_sigma = checkpoint(_queries_by_sigma(spark, tables))
     totals = by_sigma.groupBy(*LABELLING).agg(F.expr("sum(count) AS queries"), F.expr("count(*) AS n"))
     return (
         join_group_facts(by_sigma, totals, LABELLING)
         .withColumn("target_eps", each_of(map(float, targets)))
-        .withColumn("need", worst_case.needed_sigma("queries", "target_eps", delta))
-        .groupBy(*LABELLING, "target_eps", "queries", "need.needed_sigma", "need.best_order")
-        .agg(F.expr("sum(if(sigma >= need.needed_sigma, 0, count)) AS queries_below"))
+        .transform(worst_case.with_needed_sigma, delta)
+        .groupBy(*LABELLING, "target_eps", "queries", "needed_sigma", "best_order")
+        .agg(F.expr("sum(if(sigma >= needed_sigma, 0, count)) AS queries_below"))
     )
 
 

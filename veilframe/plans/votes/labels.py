@@ -83,5 +83,6 @@ def label_noise_tradeoff(
             F.avg((argmax("votes") == F.col("label")).cast("int")).alias("plurality_accuracy"),
             F.expr("avg(int(noisy_label = label)) AS noisy_accuracy"),
         )
-        .withColumn("epsilon_worst_case", worst_case.epsilon(F.expr("queries / (sigma * sigma)"), delta)["epsilon"])
+        .transform(worst_case.with_epsilon, delta=delta, name="epsilon_worst_case")
+        .drop("best_order")
     )

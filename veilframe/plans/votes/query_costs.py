@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings, query_costs, smoothing, threshold
 from veilframe.accounting.renyi import checked_orders
-from veilframe.functions.literals import number_array
+from veilframe.functions.literals import number_array, number_sql
 from veilframe.functions.scores import argmax, margin
 from veilframe.plans.votes.labels import read_saved_votes
 from veilframe.sources.tables import read_table
@@ -59,7 +59,7 @@ def threshold_local_sensitivity(
 ) -> DataFrame:
     """Bound, per labelling and distance in changed votes, how far the cost of the consensus test can move."""
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
-    discounted = F.col("local_sensitivity") * smoothing.discount("distance", F.lit(order))
+    discounted = smoothing.discounted("local_sensitivity", number_sql(order))
     return (
         threshold.local_sensitivity(queries, LABELLING, consensus, order)
         .withColumn("local_sensitivity", _reported("local_sensitivity"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from veilframe.functions.literals import quoted
+
 BROADCAST_BYTES = 64 * 2**20
 
 
@@ -53,19 +55,42 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def fits_broadcast(df: DataFrame, row_bytes: Column) -> bool:
+def row_bytes(df: DataFrame) -> Column:
+    """Roughly how much memory one row of ``df`` takes."""
+    sizes = [f"{16 * len(df.columns)}L"]
+    for name, data_type in df.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(f"octet_length({quoted(name)})")
+        elif data_type in ("array<int>", "array<bigint>", "array<double>"):
+            sizes.append(f"8L * array_size({quoted(name)})")
+        elif "<" in data_type:
+            sizes.append(f"octet_length(to_json({quoted(name)}))")
+    return F.expr(" + ".join(f"coalesce({size}, 0)" for size in sizes))
+
+
+def measure(df: DataFrame) -> int:
+    """Roughly how many bytes ``df`` takes in memory; 0 if it has no rows."""
+    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
+
+
+def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and tell whether it is within ``BROADCAST_BYTES``."""
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return measure(df) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute and measure a lookup table, and mark it for broadcast only if it fits.
+def hint_by_size(df: DataFrame, size: int) -> DataFrame:
+    """Mark a lookup table of the measured ``size`` for broadcast only if it fits.
 
-    A larger one is left to a sort-merge join. Both sides of that join are then plain shuffles, which is the shape
-    in which adaptive execution splits skewed partitions.
+    A larger one is left to a sort-merge join. If no aggregate feeds that join directly, adaptive execution splits
+    its skewed partitions.
     """
+    return df.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a lookup table once, measure it, and :func:`hint_by_size`."""
     table = checkpoint(df)
-    return table.hint("broadcast" if fits_broadcast(table, F.octet_length(F.to_json(F.struct("*")))) else "merge")
+    return hint_by_size(table, measure(table))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
