@@ -224,7 +224,7 @@ def test_plain_sweep(spark, with_broken_datasets, output):
     ]
     assert outcomes["glyphs", 10].best_accuracy >= outcomes["glyphs", 10].final_accuracy > 0.9
     assert_rows(jobs.sgd_sweep(spark, with_broken_datasets, datasets=("glyphs",), epochs=(3,)), [outcomes["glyphs", 3]])
-    assert_reports_read_back(spark, f"{output}/sgd", outcomes.values())
+    assert_reports_read_back(spark, f"{output}/sgd_linear", outcomes.values())
 
 
 def test_private_sweep(spark, with_broken_datasets, output):
@@ -241,7 +241,16 @@ def test_private_sweep(spark, with_broken_datasets, output):
         assert row.achieved_eps == pytest.approx(brute.sampled_gaussian_epsilon(0.4, row.n_steps, row.noise_multiplier))
         assert 0.99 * target < row.achieved_eps <= target
     assert outcomes["glyphs", 5, 8].final_accuracy > 0.9
-    assert_reports_read_back(spark, f"{output}/dpsgd", outcomes.values())
+    assert_reports_read_back(spark, f"{output}/dpsgd_linear", outcomes.values())
+
+
+def test_one_entry_point_runs_the_chosen_methods_and_models(spark, tiny, output):
+    with pytest.raises(ValueError):
+        jobs.training_sweep(spark, tiny, output=output, models=("linear", "cnn"))
+    settings = {"datasets": ("glyphs",), "models": ("mlp",), "epochs": (2,), "targets": (8.0,)}
+    outcomes = jobs.training_sweep(spark, tiny, output=output, **settings).select("method", "target_eps", "status")
+    assert_rows(outcomes, [("sgd", None, "OK"), ("dpsgd", 8, "OK")])
+    assert {folder.name for folder in Path(output).iterdir()} == {"sgd_mlp", "dpsgd_mlp"}
 
 
 def test_the_same_network_with_and_without_privacy(spark, small, output):

@@ -49,7 +49,7 @@ def test_the_result_is_right_after_every_delivery(spark, tiny, tmp_path, output,
         (streams.stream_ldp_counts, "daily_estimates"),
         (streams.stream_vote_tally, "votes"),
         (streams.stream_budget_monitor, "daily_totals"),
-        (streams.stream_anonymous_release, "open_classes"),
+        (streams.stream_anonymous_release, "class_sizes"),
         (streams.stream_anonymous_release, "release"),
     ],
 )
@@ -78,10 +78,9 @@ def test_the_release_only_grows_and_no_file_holds_an_identifier(spark, tiny, tmp
         release = Counter(rows_of(streams.stream_anonymous_release(spark, tables, output=output)))
         assert release > published
         published = release
-    for table in ("release", "state/held_back", "state/open_classes"):
-        assert set(spark.read.parquet(f"{output}/{table}").columns) <= {
-            "zip", "age", "sex", "education", "target", "batch"
-        }
+    for table in ("release", "state/held_back", "state/class_sizes"):
+        stored = spark.read.parquet(f"{output}/{table}").drop("batch", "n")
+        assert set(stored.columns) <= {"zip", "age", "sex", "education", "target"}
 
 
 def test_invalid_reports_are_quarantined(spark, make_tables, output):

@@ -146,6 +146,24 @@ def test_examples_are_sampled_independently_at_the_stated_rate(spark, monkeypatc
     assert (drawn.mean(), drawn.var()) == pytest.approx((8 * 0.25, 8 * 0.25 * 0.75), rel=0.12)
 
 
+def test_losing_the_cached_blocks_between_steps_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 50)
+    table, descent = example_table(spark, a=blobs(300, 4, 1)), Descent(3, sample_rate=0.5)
+    runs = local_table(spark, [("a", 0, 300, 4, [0.0], [1.0], 2, 0.3, 1.0)], RUN_SCHEMA)
+    undisturbed = descend(table, runs, ["dataset"], descent, SEED).collect()
+    add_up, losses = private_descent._add_up, []
+
+    def lose_cache_and_add_up(*arguments):
+        for rdd in spark._jsc.getPersistentRDDs():
+            spark._jsc.sc().env().blockManager().master().removeRdd(rdd, True)
+            losses.append(rdd)
+        return add_up(*arguments)
+
+    monkeypatch.setattr(private_descent, "_add_up", lose_cache_and_add_up)
+    assert_rows(descend(table, runs, ["dataset"], descent, SEED), undisturbed, tolerance=0)
+    assert len(losses) >= 3
+
+
 def test_scoring_without_a_broadcast_gives_the_same_rows(spark, tiny, monkeypatch):
     expected = images.ensemble_predict(spark, tiny).collect()
     gradient = images.dp_gradient(spark, tiny, seed=SEED).collect()

@@ -2,7 +2,7 @@
 
 Epsilon does not always fall as the noise rises. Little noise never changes a clear vote and so costs little, and
 the curve often has a hump before its falling tail. The search therefore looks for the last place where the curve
-comes down through the target, beyond which more noise is always safe. A sigma chosen this way depends on the
+comes down through the target, so that more noise stays within it too. A sigma chosen this way depends on the
 private votes.
 """
 
@@ -20,8 +20,11 @@ from veilframe.operators.joins import join_null_safe
 from veilframe.runtime import checkpoint, hint_by_size, measure
 from veilframe.validation import require_positive
 
+# The search goes no lower than this, and ends once its bracket is narrower than this share.
 LEAST_SIGMA = 1.0
 SIGMA_PRECISION = 0.01
+
+# Sigmas tried inside the bracket per pass. The first pass is the dearest, since all searches are still open.
 FIRST_TRIALS = 4
 LATER_TRIALS = 10
 
@@ -61,10 +64,9 @@ def _open_searches(
     blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame
 ) -> DataFrame:
     """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials."""
-    # The cost of publishing seldom calls for half as much noise again as the worst case.
-    first = F.array_union(
-        _between("floor", "usual", FIRST_TRIALS), F.expr("array(floor, usual, round(1.5 * usual, 2))")
-    )
+    # The answer is usually near or below the worst case, and seldom half as much again.
+    ends = F.expr("array(floor, usual, round(1.5 * usual, 2))")
+    first = F.array_union(ends, _between("floor", "usual", FIRST_TRIALS))
     return (
         blocks.groupBy(*keys)
         .agg(F.max("queries").alias("queries"), F.max(_hundredths(_independent_sigma())).alias("independent"))

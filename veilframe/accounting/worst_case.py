@@ -17,7 +17,8 @@ def _with_best_order(df: DataFrame, value: str, switch: Callable[[float, float],
     """An order beats the one before it once ``value`` is below the ``switch`` of the two, times ln(1/delta)."""
     require_delta(delta)
     negated = array_sql(switch(*pair) * math.log(delta) for pair in pairwise(ORDERS))
-    return df.withColumn("best_order", F.expr(f"{array_sql(ORDERS)}[{count_below_sql(negated, f'-double({value})')}]"))
+    switched = count_below_sql(negated, f"-double({value})")
+    return df.withColumn("best_order", F.expr(f"get({array_sql(ORDERS)}, {switched})"))
 
 
 def with_epsilon(

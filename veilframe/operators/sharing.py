@@ -149,7 +149,7 @@ def reduce_degree(
 def opened(column: str, scheme: Scheme, quorum: Sequence[int] | None = None, point: str = "x") -> Column:
     """Aggregate: the secret, from the shares of a known ``quorum``; null if one of them is missing.
 
-    The default quorum is the first ``degree + 1`` custodians.
+    A group must have at most one row per point. The default quorum is the first ``degree + 1`` custodians.
     """
     quorum = scheme.points[: scheme.degree + 1] if quorum is None else quorum
     if len(set(quorum)) <= scheme.degree or not set(quorum) <= set(scheme.points):

@@ -8,7 +8,7 @@ from veilframe.plans.images.ensembles import (
     train_student,
     train_teachers,
 )
-from veilframe.plans.images.gradient_descent import dpsgd_sweep, private_and_plain_training, sgd_sweep
+from veilframe.plans.images.gradient_descent import dpsgd_sweep, private_and_plain_training, sgd_sweep, training_sweep
 from veilframe.plans.images.prediction import batch_predict, dp_gradient, ensemble_predict
 from veilframe.plans.images.preparation import (
     channel_stats,
@@ -36,4 +36,5 @@ __all__ = [
     "teacher_student_sweep",
     "train_student",
     "train_teachers",
+    "training_sweep",
 ]

@@ -3,6 +3,9 @@
 ``model`` is ``linear``, or ``mlp`` for a network with one hidden layer of 128 rectified units.
 """
 
+import itertools
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +52,7 @@ def _record(outcomes: DataFrame, curves: DataFrame, method: str, model: str, out
     if method == "dpsgd":
         records = records.withColumnsRenamed({"target_eps": "target_epsilon", "achieved_eps": "achieved_epsilon"})
         records = records.withColumn("delta", F.lit(delta))
-    folder = f"{output}/{method}"
+    folder = f"{output}/{method}_{model}"
     concurrently(
         outcomes.sparkSession,
         lambda: run_reports.publish_logs(logs, f"{folder}/logs", delta),
@@ -67,7 +70,7 @@ def sgd_sweep(
     model: str = "linear",
     epochs: tuple[int, ...] = (10, 50, 100),
 ) -> DataFrame:
-    """Train the non-private baseline for every dataset and epoch count, and record the results under ``sgd``.
+    """Train the non-private baseline for every dataset and epoch count, and record it under ``sgd_<model>``.
 
     A shorter run is the beginning of the longest one, so each dataset is trained once.
     """
@@ -100,7 +103,7 @@ def dpsgd_sweep(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Train privately for every dataset, epoch count and target epsilon, and record the results under ``dpsgd``.
+    """Train privately for every dataset, epoch count and target epsilon, and record it under ``dpsgd_<model>``.
 
     Each run spends a budget of its own. A step reads all images whatever the ``sample_rate``, hence its default.
     """
@@ -129,6 +132,32 @@ def dpsgd_sweep(
     return outcomes
 
 
+def training_sweep(
+    spark: SparkSession,
+    tables: str,
+    *,
+    output: str | None = None,
+    methods: tuple[str, ...] = ("sgd", "dpsgd"),
+    models: tuple[str, ...] = ("linear",),
+    datasets: tuple[str, ...] = (),
+    epochs: tuple[int, ...] = (10, 50, 100),
+    targets: tuple[float, ...] = (1.0, 4.0, 8.0),
+    seed: str | None = None,
+) -> DataFrame:
+    """Run the sweeps of the chosen methods for each of the chosen models, and return all outcomes in one table."""
+    by_method = {"sgd": sgd_sweep, "dpsgd": partial(dpsgd_sweep, targets=targets, seed=seed)}
+    chosen = list(itertools.product(methods, models))
+    for method, model in chosen:
+        require_choice("method", method, by_method)
+        require_choice("model", model, RECIPES)
+    shared = {"output": output_folder(spark, output), "datasets": datasets, "epochs": epochs}
+    outcomes = []
+    for method, model in chosen:
+        rows = by_method[method](spark, tables, model=model, **shared)
+        outcomes.append(rows.select(F.lit(method).alias("method"), F.lit(model).alias("model"), "*"))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), outcomes)
+
+
 def private_and_plain_training(
     spark: SparkSession,
     tables: str,

@@ -1,7 +1,7 @@
 """A release that grows with a stream of records and is k-anonymous after every batch.
 
 The state is two tables rather than per-key streaming state, because one class may hold much of a batch and its
-rows must not meet in one task: ``open_classes`` have reached k rows, and ``held_back`` are the rows of all others.
+rows must not meet in one task: ``class_sizes`` so far, and the rows ``held_back`` in classes still too small.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.functions.literals import ddl
+from veilframe.operators.classes import class_sizes
 from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import cached
 from veilframe.sources import store
@@ -23,33 +24,22 @@ def start(
 ) -> StreamingQuery:
     """Append the ``columns`` of already generalized ``records`` to ``release``, each once its class has ``k`` rows.
 
-    No other column is ever written. A batch reads only what earlier batches wrote, so a replay decides the same.
+    No other column is ever written; a row id among them helps to spread large classes over tasks.
     """
     require_positive(k=k)
     require_columns(records.select(*columns), qis)
+    sizes = sinks.KeyedTable(f"{output}/state/class_sizes", qis, f"{ddl(records, qis)}, n bigint", additive=True)
+    held_back = f"{output}/state/held_back"
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        held = store.read_batches(spark, f"{output}/state/held_back", ddl(records, columns), range(number)[-1:])
-        opened = store.read_batches(spark, f"{output}/state/open_classes", ddl(records, qis), range(number))
-        pending = batch.select(*columns, F.xxhash64(*batch.columns).alias("_spread")).unionByName(
-            held.drop("batch"), allowMissingColumns=True
-        )
-        classes = (
-            pending.select(*qis, F.lit(False).alias("_was_open"))
-            .union(opened.select(*qis, F.lit(True)))
-            .groupBy(*qis)
-            .agg(F.expr("count_if(NOT _was_open) AS _rows"), F.expr("bool_or(_was_open) AS _was_open"))
-            .where(f"_rows > 0 AND (_was_open OR _rows >= {k:d})")
-        )
-        with cached(join_group_facts(pending, classes, qis, size="_rows", spread_by=["_spread"], how="left")) as judged:
-            tables = {
-                "state/held_back": judged.where("_rows IS NULL").select(*columns),
-                "state/open_classes": judged.where("NOT _was_open").select(*qis).distinct(),
-                "release": judged.where("_rows IS NOT NULL").select(*columns),
-            }
-            for table, rows in tables.items():
-                store.append_batch(rows, f"{output}/{table}", number)
+        sizes.write(class_sizes(batch, qis), number)
+        waiting = store.read_batches(spark, held_back, ddl(records, columns), [number - 1] if number else [])
+        arrived = batch.select(*columns, F.xxhash64(*batch.columns).alias("_spread"))
+        pending = arrived.unionByName(waiting.drop("batch"), allowMissingColumns=True)
+        with cached(join_group_facts(pending, sizes.read(spark), qis, spread_by=["_spread"])) as sized:
+            store.append_batch(sized.where(F.col("n") < k).select(*columns), held_back, number)
+            store.append_batch(sized.where(F.col("n") >= k).select(*columns), f"{output}/release", number)
 
     return sinks.start(records, f"{output}/checkpoints/release", write, interval)
 

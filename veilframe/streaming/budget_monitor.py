@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.accounting import ledger
 from veilframe.accounting.renyi import DELTA
 from veilframe.streaming import sinks
+from veilframe.streaming.deduplicate import first_arrivals
 from veilframe.validation import require_delta, require_positive
 
 _DAY = ["subject_id", "charge_date"]
@@ -45,4 +46,4 @@ def start(
         daily_balances(output).write(balances.select(*_DAY, "charges", "epsilon", over_budget), number)
 
     dated = charges.select("charge_id", "subject_id", F.to_date("charged_at").alias("charge_date"), "curve")
-    return sinks.start(dated.dropDuplicates(["charge_id"]), f"{output}/checkpoints/daily_balances", write, interval)
+    return sinks.start(first_arrivals(dated, "charge_id"), f"{output}/checkpoints/daily_balances", write, interval)

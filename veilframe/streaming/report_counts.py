@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.operators.local_privacy import UnaryEncoding, estimate_counts
 from veilframe.streaming import sinks
+from veilframe.streaming.deduplicate import first_arrivals
 
 
 def daily_estimates(output: str) -> sinks.KeyedTable:
@@ -26,7 +27,7 @@ def start(
     """
     is_valid = encoding.is_valid("bits")
     dated = reports.where(is_valid).select("report_id", F.to_date("sent_at").alias("report_date"), "bits")
-    estimates = estimate_counts(dated.dropDuplicates(["report_id"]), ["report_date"], encoding)
+    estimates = estimate_counts(first_arrivals(dated, "report_id"), ["report_date"], encoding)
     quarantine = partial(sinks.append, f"{output}/invalid_reports")
     return [
         sinks.start(estimates, f"{output}/checkpoints/daily_estimates", daily_estimates(output).write, interval),
