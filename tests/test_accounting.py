@@ -138,9 +138,8 @@ def test_expected_cost_of_answering_only_confident_queries(spark, tables):
             passing = math.erfc(-lead / (math.sqrt(2) * sigma)) / 2
             answers += passing
             for order in ORDERS:
-                costs[order] += brute.threshold_cost(lead, sigma, order) + passing * brute.query_cost(
-                    bound, sigma, order
-                )
+                costs[order] += brute.threshold_cost(lead, sigma, order)
+                costs[order] += passing * brute.query_cost(bound, sigma, order)
         expected.append((labelling, len(queries), answers, *brute.best_epsilon(costs)))
     assert_rows(jobs.threshold_epsilon(spark, tables), expected)
 
@@ -243,8 +242,9 @@ def test_smooth_sensitivity_per_query_and_per_labelling(spark, ordinary, monkeyp
     assert_rows(jobs.smooth_sensitivity(spark, ordinary).drop("proven"), expected, 1e-7)
 
 
-def test_epsilon_with_publication_cost_over_all_orders(spark, ordinary, monkeypatch):
+def test_epsilon_with_publication_cost(spark, ordinary, monkeypatch):
     monkeypatch.setattr(labellings, "BLOCK_HISTOGRAMS", 3)
+    # The brute force works in plain floats, which underflow at the last few orders.
     expected = [
         (key, *brute.smooth_epsilon(queries, [o for o in ORDERS if o < 160])) for key, queries in ORDINARY.items()
     ]

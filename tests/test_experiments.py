@@ -34,7 +34,5 @@ def test_comparison_takes_the_newest_run_and_rounds_half_up(spark, make_tables):
         {"run_id": i, "method": method, "nb_teachers": teachers, "best_accuracy": accuracy, **shared}
         for i, (method, teachers, accuracy) in enumerate(settings)
     ]
-    comparison = runs.method_comparison(spark, make_tables(run_results=rows)).drop(
-        "study_id", "dataset", "epochs", "target_eps"
-    )
+    comparison = runs.method_comparison(spark, make_tables(run_results=rows)).drop(*shared)
     assert_rows(comparison, [(10, 0.5, 0.2, None, 30.0, True, 3), (0, 0.5, 0.25, None, 25.0, False, None)])

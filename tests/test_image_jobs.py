@@ -1,5 +1,6 @@
 """The image jobs end to end: held-out accuracy, budgets, restarts, failures, and what they leave on disk."""
 
+import itertools
 import json
 import math
 from collections import Counter, defaultdict
@@ -133,16 +134,14 @@ def test_queries_are_labelled_by_the_saved_teachers_and_outputs_are_kept_apart(s
     def stored(table):
         return store.read_published(spark, f"{output}/{table}")
 
-    assert set(stored("releasable/noisy_labels").columns) == {
-        "dataset", "image_id", "noisy_label", "dataset_folder", "sigma"
-    }
+    releasable = ["dataset", "image_id", "noisy_label", "dataset_folder", "sigma"]
+    assert stored("releasable/noisy_labels").columns == releasable
     assert_rows(
         stored("releasable/noisy_labels").select("image_id", "noisy_label"),
         [(i, r.noisy_label) for i, r in labelled.items()],
     )
-    assert (stored("private/clean_votes").count(), stored("private/teacher_labels").count()) == (
-        len(labelled), 50 * len(labelled)
-    )
+    assert stored("private/clean_votes").count() == len(labelled)
+    assert stored("private/teacher_labels").count() == 50 * len(labelled)
     correct = sum(row.noisy_label == row.true_label for row in labelled.values())
     assert stored("private/label_accuracy").agg(F.sum("correct")).first()[0] == correct
 
@@ -153,9 +152,8 @@ def test_a_student_needs_neither_training_images_nor_true_query_labels(spark, sm
         row = results[dataset]
         assert (row.queries, row.eval_images) == (len(ids) // 2, len(ids) - len(ids) // 2)
         assert row.label_accuracy > 0.75 and row.student_accuracy > 0.6 and row.epsilon > 0
-        assert row.epsilon_worst_case == pytest.approx(
-            brute.best_epsilon({o: row.queries * o / 100 for o in ORDERS})[0]
-        )
+        worst_case, _ = brute.best_epsilon({order: row.queries * order / 100 for order in ORDERS})
+        assert row.epsilon_worst_case == pytest.approx(worst_case)
     records = {record["dataset"]: record for record in json_records(f"{output}/private/metrics")}
     votes = store.read_published(spark, f"{output}/private/clean_votes").where("dataset = 'glyphs'").collect()
     exact, _ = brute.smooth_epsilon([(row.votes, 10.0) for row in votes], [records["glyphs"]["optimal_order"]])
@@ -182,9 +180,7 @@ def test_ensemble_sweep_meets_its_targets_and_records_failures(spark, with_broke
     result = jobs.teacher_student_sweep(spark, with_broken_datasets, **settings)
     outcomes = by_key(result, "dataset", "nb_teachers", "teacher_epochs", "target_eps")
     finished = {key: row for key, row in outcomes.items() if row.status == "OK"}
-    assert set(finished) == {
-        ("glyphs", size, epochs, target) for size in (4, 100) for epochs in (5, 10) for target in (1, 4, 8)
-    }
+    assert set(finished) == set(itertools.product(["glyphs"], (4, 100), (5, 10), (1, 4, 8)))
     assert [row[6:] for key, row in outcomes.items() if key[3] is None] == [("FAIL", None, None, None)] * 14
     assert all(0 < row.achieved_eps <= row.target_eps for row in finished.values())
     assert finished["glyphs", 100, 10, 8].accuracy > 0.6 > finished["glyphs", 4, 10, 1].accuracy
@@ -207,9 +203,8 @@ def assert_reports_read_back(spark, folder, outcomes):
     epochs = run_files.parse_logs(run_files.read_files(spark, f"{folder}/logs"))
     logged = epochs.groupBy("file_path").agg(F.count("loss"), F.max("accuracy")).drop("file_path")
     assert_rows(logged, [(row.epochs, round(row.best_accuracy, 4)) for row in finished])
-    assert sorted(record["final_accuracy"] for record in json_records(f"{folder}/metrics")) == sorted(
-        r.final_accuracy for r in finished
-    )
+    recorded = [record["final_accuracy"] for record in json_records(f"{folder}/metrics")]
+    assert sorted(recorded) == sorted(row.final_accuracy for row in finished)
     summary = run_files.parse_summaries(run_files.read_files(spark, f"{folder}/summaries"))
     assert_rows(
         summary.select("dataset", "epochs", "final_accuracy"),
@@ -219,9 +214,8 @@ def assert_reports_read_back(spark, folder, outcomes):
 
 def test_plain_sweep(spark, with_broken_datasets, output):
     outcomes = by_key(jobs.sgd_sweep(spark, with_broken_datasets, output=output, epochs=(3, 10)), "dataset", "epochs")
-    assert [outcomes[name, 3][2:] for name in ("untested", "untrained")] == [
-        (8, 0, "FAIL", None, None), (0, 4, "FAIL", None, None)
-    ]
+    assert outcomes["untested", 3][2:] == (8, 0, "FAIL", None, None)
+    assert outcomes["untrained", 3][2:] == (0, 4, "FAIL", None, None)
     assert outcomes["glyphs", 10].best_accuracy >= outcomes["glyphs", 10].final_accuracy > 0.9
     assert_rows(jobs.sgd_sweep(spark, with_broken_datasets, datasets=("glyphs",), epochs=(3,)), [outcomes["glyphs", 3]])
     assert_reports_read_back(spark, f"{output}/sgd_linear", outcomes.values())

@@ -170,9 +170,8 @@ def test_release_error_matches_each_mechanism(spark, small, respondents):
     for (name, size), row in report.items():
         scale = size if name == "laplace" else math.sqrt(2 * size * math.log(1.25 * len(respondents) ** 2 / 0.9))
         expected = size * scale * (1 if name == "laplace" else math.sqrt(2 / math.pi))
-        assert (row.true_total, row.noise_scale) == pytest.approx(
-            (true_cdf(respondents, size, 990 // size).sum(), scale)
-        )
+        assert row.true_total == true_cdf(respondents, size, 990 // size).sum()
+        assert row.noise_scale == pytest.approx(scale)
         assert row.total_abs_error == pytest.approx(expected, rel=4 / math.sqrt(size))
         assert row.relative_error == row.total_abs_error / row.true_total
 

@@ -132,9 +132,7 @@ def test_sums_of_large_elements_are_exact(spark):
 
 def test_custodians_can_multiply_apart_each_with_its_own_seed(spark):
     scheme = Scheme.among(3, 1)
-    products = dealt(spark, [(59, 42), (7, 6)], scheme).select(
-        "id", "x", field.multiply("a", "b", scheme.prime).alias("y")
-    )
+    products = dealt(spark, [(59, 42), (7, 6)], scheme).withColumn("y", field.multiply("a", "b", scheme.prime))
     sent = [
         sharing.send_reshares(products.where(F.col("x") == x), ["id"], "y", scheme, "test", str(x)) for x in (1, 2, 3)
     ]

@@ -54,6 +54,14 @@ def test_salting_evens_out_the_tasks(spark, shuffled_joins, monkeypatch):
     assert max(tasks.values()) < 1.4 * 30_000 / 8
 
 
+def test_copies_collapse_before_the_join_that_strikes_keys_out(spark, shuffled_joins):
+    rows = skewed(spark).select("key").distinct()
+    kept = joins.without_keys(rows, local_table(spark, [(None,), (-1,), (-1,)], "key bigint"), ["key"])
+    plan = plan_of(kept)
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
+    assert_rows(kept, [(key,) for key in range(1999)])
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
     rows, lookup = skewed(spark), spark.range(100).toDF("key")
     assert "BroadcastHashJoin" in plan_of(rows.join(runtime.broadcast_if_small(lookup), "key"))

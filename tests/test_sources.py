@@ -84,9 +84,9 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, output):
 
 def test_a_batch_is_stored_once(spark, output):
     assert store.read_batches(spark, output, "id bigint").count() == 0
-    assert [
-        store.append_batch(spark.range(size), output, batch) for size, batch in ((1, 0), (5, 0), (2, None))
-    ] == [1, 0, 1]
+    assert store.append_batch(spark.range(1), output, 0)
+    assert not store.append_batch(spark.range(5), output, 0)
+    assert store.append_batch(spark.range(2), output)
     assert_rows(store.read_batches(spark, output, "id bigint"), [(0, 0), (0, 1), (1, 1)])
 
 
@@ -138,12 +138,9 @@ def test_only_one_whole_json_object_is_readable(spark):
         None, "", " ", "null", "7", f"[{one}]", one[:-1], '{"epochs": 3, "a": {}', "{'epochs': 3}", '{"delta": NaN}'
     ]
     unreadable += [one + rest for rest in (one, f",{one}", " x", "}", "]", ",null")]
-    parsed = run_files.parse_metrics(files(spark, *readable, *unreadable)).select(
-        "readable", "epochs", "epsilon", "delta"
-    )
-    assert rows_of(parsed) == [
-        (True, *row) for row in readable.values()
-    ] + [(False, None, None, None)] * len(unreadable)
+    parsed = run_files.parse_metrics(files(spark, *readable, *unreadable))
+    expected = [(True, *row) for row in readable.values()] + [(False, None, None, None)] * len(unreadable)
+    assert rows_of(parsed.select("readable", "epochs", "epsilon", "delta")) == expected
 
 
 def test_a_restarted_log_counts_each_epoch_by_its_last_line(spark, make_tables):

@@ -72,9 +72,8 @@ def test_label_accuracy_follows_the_noise(spark, small):
     assert set(tradeoff) == {(row.ensemble_id, sigma) for row in tallies for sigma in (6.7, 57, 200)}
     for (ensemble, sigma), row in tradeoff.items():
         votes, labels = zip(*[(t.votes, truth[t.image_id]) for t in tallies if t.ensemble_id == ensemble])
-        assert (row.queries, row.plurality_accuracy) == pytest.approx(
-            (len(votes), np.mean(np.argmax(votes, 1) == labels))
-        )
+        assert row.queries == len(votes)
+        assert row.plurality_accuracy == pytest.approx(np.mean(np.argmax(votes, axis=1) == labels))
         assert abs(row.noisy_accuracy - np.mean(simulated_answers(votes, sigma) == labels)) < 2 / math.sqrt(len(votes))
         worst, _ = brute.best_epsilon({order: len(votes) * order / sigma**2 for order in ORDERS})
         assert row.epsilon_worst_case == pytest.approx(worst)

@@ -156,7 +156,8 @@ def descend(
     schema = f"{ddl(runs, keys)}, epoch int, {MODEL_SCHEMA}"
     pending = (_Run(row.asDict(), descent, seed) for row in runs.where("examples > 0").toLocalIterator())
     finished = []
-    with runtime.cached(pack(examples, ["dataset"])) as blocks:
+    # Checkpointed blocks are quick to recover after an executor is lost, and keep every step's plan short.
+    with runtime.cached(runtime.checkpoint(pack(examples, ["dataset"]))) as blocks:
         for wave in _waves(pending):
             _train(blocks, wave, descent)
             models = [

@@ -1,4 +1,4 @@
-"""Joins from rows to facts about their group, where null is a key and one group may hold much of the table."""
+"""Joins in which null is a key like any other, and one key may hold much of the table."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.literals import quoted
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 
@@ -19,6 +19,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are not in ``unwanted``.
+
+    Catalyst would push an anti join below a deduplication, and all copies of a row would then be shuffled to one
+    task. An outer join stays where it is written.
+    """
+    marked = unwanted.select(*keys, F.lit(True).alias("_unwanted"))
+    return join_null_safe(rows, marked, keys, "left").where("_unwanted IS NULL").drop("_unwanted")
+
+
 def join_group_facts(
     rows: DataFrame,
     facts: DataFrame,

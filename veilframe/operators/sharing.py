@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from veilframe.functions import field
 from veilframe.functions.literals import each_of, quoted
 from veilframe.functions.noise import integer_sql, key_sql
+from veilframe.operators.joins import without_keys
+from veilframe.runtime import broadcast_if_small
 from veilframe.validation import require_columns
 
 
@@ -112,8 +114,8 @@ def attendance(uploads: DataFrame, ids: Sequence[str], scheme: Scheme, operands:
 
 
 def complete_only(shares: DataFrame, roll: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Strike out the ids that :func:`attendance` found incomplete. They are the few, so this is the smaller join."""
-    return shares.join(roll.where("NOT complete"), list(ids), "left_anti")
+    """Strike out the ids that :func:`attendance` found incomplete. They are usually few enough to broadcast."""
+    return without_keys(shares, broadcast_if_small(roll.where("NOT complete").select(*ids)), ids)
 
 
 def sum_shares(shares: DataFrame, groups: Sequence[str], column: str, scheme: Scheme) -> DataFrame:

@@ -18,6 +18,10 @@ from veilframe.functions.literals import quoted
 BROADCAST_BYTES = 64 * 2**20
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -26,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not _on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="veilframe-")
     if not context.getCheckpointDir():
@@ -101,8 +105,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost is computation rather than bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of tasks for a stage whose cost is computation rather than bytes.
+
+    It is the number of shuffle partitions, and at least that of the cores. Spark's default of 200 applies only on a
+    cluster, which may still be growing.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or (1 if _on_one_machine(spark) else 200)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:

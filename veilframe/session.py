@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     # Checkpoints hold private rows, so Spark should drop them as soon as nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The longer jobs have more distinct stages than the default hundred, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

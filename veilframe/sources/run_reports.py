@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from veilframe.functions.text import single_line
-from veilframe.operators.joins import join_null_safe
+from veilframe.operators.joins import without_keys
 from veilframe.sources import store
 from veilframe.sources.run_files import MISSING
 
@@ -37,7 +37,7 @@ def read_metrics(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def _appender(runs: DataFrame, folder: str, keys: Sequence[str], read: Reader) -> DataFrameWriter:
     """A writer of the runs that ``folder`` lacks. The method names their folder and also stays in each record."""
     if store.exists(runs.sparkSession, folder):
-        runs = join_null_safe(runs, read(runs.sparkSession, folder, runs.schema).select(*keys), keys, "left_anti")
+        runs = without_keys(runs, read(runs.sparkSession, folder, runs.schema), keys)
     return runs.withColumn("by_method", store.folder_name("method")).write.mode("append").partitionBy("by_method")
 
 

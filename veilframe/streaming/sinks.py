@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from veilframe.runtime import parallelism
 from veilframe.sources import store
 
 # Late rows always count, so state is never evicted. It is kept on disk, unless the session says otherwise.
@@ -36,7 +37,8 @@ def start(
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(parallelism(stream.sparkSession))}
+    defaults = {key: value for key, value in settings.items() if conf.get(key, None) is None}
     for key, value in defaults.items():
         conf.set(key, value)
     try:
