@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, by_key, rows_of
+from tests.support import assert_rows, by_key, read_rows, rows_of
 from veilframe.plans import census, images, labour, shares, votes
 
 NO_NOISE = 1e20
@@ -116,6 +116,23 @@ def test_teachers_and_students_use_only_usable_images(spark, pictures):
     assert_rows(transfer, [("", 3, 5, 5, 1.0, 1.0)])
 
 
+@pytest.mark.parametrize(
+    ("job", "settings"),
+    [
+        (images.sgd_sweep, {"epochs": (2,)}),
+        (images.dpsgd_sweep, {"epochs": (2,), "targets": (8.0,)}),
+        (images.teacher_student_sweep, {"teachers": (2,), "teacher_epochs": (2,), "targets": (1.0,)}),
+    ],
+)
+def test_a_dataset_of_mixed_image_sizes_fails_alone(spark, pictures, make_tables, job, settings):
+    rows = read_rows(pictures, "labelled_images")
+    mixed = [{**row, "dataset": "mixed", "image_id": row["image_id"] + 1} for row in rows]
+    for row in mixed[::2]:
+        row.update(width=3, pixels=[1, 2, 3])
+    outcomes = job(spark, make_tables(labelled_images=rows + mixed), **settings)
+    assert_rows(outcomes.select("dataset", "status"), [("", "OK"), ("mixed", "FAIL")])
+
+
 def test_saved_teachers_break_ties_low_and_the_lowest_number_is_the_first(spark, pictures):
     labels = images.student_labels(spark, pictures, sigma=0.01).orderBy("image_id").select("votes", "noisy_label")
     assert rows_of(labels) == ([([1, 2] + [0] * 8, 1), ([3] + [0] * 9, 0)] * 3)[:5]

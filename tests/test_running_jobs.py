@@ -1,5 +1,6 @@
 """What holds for all jobs: the command line, the shared folder, and empty input."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -55,6 +56,11 @@ def test_command_line_shows_rows_and_takes_no_seed(spark, tiny, capsys):
         cli.main(["dp_mean", "--tables", tiny, "--seed", "1"])
 
 
+def test_the_job_list_in_the_documentation_is_current():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name, job in JOBS.items() if f"| `{name}` | {job.__doc__.splitlines()[0]} |" not in listed] == []
+
+
 def test_intermediate_files_go_to_the_configured_shared_folder(spark):
     assert runtime.output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -2,7 +2,8 @@
 
 Every block of a model's examples runs mini-batch gradient descent with momentum for some epochs, then the blocks'
 weights are averaged and handed out again. A model whose examples fit one block, such as a teacher on a small
-shard, needs no averaging and is finished in one pass. Models stay in DataFrames throughout.
+shard, needs no averaging and is finished in one pass. Between two averagings, the model is taken to be the mean of
+its blocks' weights. Models stay in DataFrames throughout.
 """
 
 import math

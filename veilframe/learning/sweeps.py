@@ -23,18 +23,18 @@ PRIVATE_RUN = ["dataset", "epochs", "target_eps", "noise_multiplier"]
 
 
 def describe_datasets(images: DataFrame) -> DataFrame:
-    """A lookup table of every dataset: its usable ``train_images`` and ``test_images``, width and pixel scaling."""
+    """A lookup table of every dataset, with its :func:`image_ops.usable_counts` and its pixel scaling."""
     scaling = image_ops.scaling(images.where("split = 'train'"))
     return broadcast_if_small(image_ops.usable_counts(images).join(scaling, "dataset", "left"))
 
 
 def _training_examples(images: DataFrame, datasets: DataFrame) -> DataFrame:
-    sizes = datasets.where("test_images > 0").selectExpr("dataset", "train_images AS examples")
+    sizes = datasets.where("trainable").selectExpr("dataset", "train_images AS examples")
     return as_examples(image_ops.usable(images, "train")).join(sizes, "dataset")
 
 
 def train_plain(images: DataFrame, datasets: DataFrame, epochs: int, recipe: Recipe) -> DataFrame:
-    """One model per dataset with images in both splits, as it is after each ``epoch``."""
+    """One model per trainable dataset, as it is after each ``epoch``."""
     scaling = datasets.select("dataset", "centre", "gain")
     return fit_classifiers(_training_examples(images, datasets), ["dataset"], scaling, range(1, epochs + 1), recipe)
 
@@ -57,7 +57,7 @@ def train_private(
     steps = F.col("epochs") * descent.steps_per_epoch
     noise = sampled_gaussian.least_noise(F.lit(descent.sample_rate), steps, "target_eps", delta)
     runs = (
-        datasets.where("test_images > 0")
+        datasets.where("trainable")
         .selectExpr("dataset", "train_images AS examples", "width", "centre", "gain")
         .withColumn("epochs", each_of(epochs))
         .withColumn("target_eps", each_of(map(float, targets)))

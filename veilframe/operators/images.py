@@ -32,10 +32,18 @@ def usable(images: DataFrame, split: str) -> DataFrame:
 
 
 def usable_counts(images: DataFrame) -> DataFrame:
-    """Every ``dataset`` with its usable ``train_images`` and ``test_images``, which may be 0, and its ``width``."""
-    is_usable = is_complete() & has_label()
+    """Every ``dataset`` with its usable ``train_images`` and ``test_images``, and its ``width`` in pixels.
+
+    It is ``trainable`` if it has images of both kinds and they all have one size.
+    """
+    is_usable, width = is_complete() & has_label(), "bigint(channels) * height * width"
     counts = [F.count_if(is_usable & (F.col("split") == split)).alias(f"{split}_images") for split in ("train", "test")]
-    return images.groupBy("dataset").agg(*counts, F.expr("max(bigint(channels) * height * width) AS width"))
+    one_size = f"min({width}) = max({width}) AND min(channels) = max(channels)"
+    return (
+        images.groupBy("dataset")
+        .agg(*counts, F.expr(f"{one_size} AS trainable"), F.expr(f"max({width}) AS width"))
+        .withColumn("trainable", F.expr("trainable AND train_images > 0 AND test_images > 0"))
+    )
 
 
 def channel_statistics(images: DataFrame) -> DataFrame:

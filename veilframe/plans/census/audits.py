@@ -24,9 +24,10 @@ DIGIT_LEVELS = {"zip": range(6), "age": range(3)}
 def anonymity_audit_report(
     spark: SparkSession, tables: str, *, output: str | None = None, ks: tuple[int, ...] = (3, 7)
 ) -> DataFrame:
-    """Audit the raw and the generalized census in one scan: k, suppression cost, homogeneity and largest l.
+    """Grade five views of the census, raw and coarsened, by their k, their l and the rows they would lose.
 
-    Writes ``anonymity_report``, one row per view of the table.
+    This is the first job to run on a table that is meant for release. All views share one scan. Writes
+    ``anonymity_report``, one row per view of the table.
     """
     generalized = {f"coarse_{name}": column for name, column in coarse_categories().items()}
     generalized |= {"decade": zero_digits("age", 1), "zip2": zero_digits("zip", 2), "zip3": zero_digits("zip", 3)}
@@ -43,19 +44,28 @@ def anonymity_audit_report(
 
 
 def equivalence_classes(spark: SparkSession, tables: str, *, qis: tuple[str, ...] = QUASI_IDENTIFIERS) -> DataFrame:
-    """Give the size of every class, ranked from the largest."""
+    """List the groups of people who share their quasi-identifiers, with each group's size and rank.
+
+    The small ones are where people stand out. Equal sizes share a rank.
+    """
     return classes.rank_by_size(classes.class_sizes(read_people(spark, tables), qis))
 
 
 def k_anonymity(spark: SparkSession, tables: str, *, max_k: int = 10) -> DataFrame:
-    """Tell for each k up to ``max_k`` whether the census is k-anonymous, under three sets of quasi-identifiers."""
+    """Find up to which k people hide among equals, for three things an outsider might know.
+
+    Each row also counts the classes that fall short, which shows whether suppression could close the gap.
+    """
     views = classes.views_of(["education", "marital_status"], QUASI_IDENTIFIERS, ["occupation"])
     verdicts = anonymity.k_anonymity(read_people(spark, tables), views, range(1, max_k + 1))
     return verdicts.selectExpr("view AS qi_set", "k", "smallest_class", "is_anonymous", "classes_below_k")
 
 
 def generalization_sweep(spark: SparkSession, tables: str, *, ks: tuple[int, ...] = (3, 7)) -> DataFrame:
-    """Show how many classes and rows would be suppressed at each level of zip and age generalization."""
+    """Price every way of zeroing zip and age digits by the classes and rows that stay below k.
+
+    Coarser values cost detail and finer ones cost rows; this table lays out the trade.
+    """
     costs = anonymity.policy_costs(read_people(spark, tables), QUASI_IDENTIFIERS, DIGIT_LEVELS, ks)
     return costs.select("k", "zip_digits", "age_digits", "total_rows", "classes", "classes_below_k", "rows_below_k")
 
@@ -63,19 +73,28 @@ def generalization_sweep(spark: SparkSession, tables: str, *, ks: tuple[int, ...
 def minimal_generalization(
     spark: SparkSession, tables: str, *, ks: tuple[int, ...] = (3, 7), max_suppressed_percent: float = 2.0
 ) -> DataFrame:
-    """Choose, for each k, the policy that keeps the most detail within the allowed suppression."""
+    """Pick the least destructive way to reach each k, given how many rows may be given up.
+
+    Detail is measured by the classes that survive. A k that no policy reaches gets no row.
+    """
     people = read_people(spark, tables)
     return anonymity.best_policy(people, QUASI_IDENTIFIERS, DIGIT_LEVELS, ks, max_suppressed_percent, maskable=["sex"])
 
 
 def sensitive_distribution(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the count and share of each income value by coarse education and marital status."""
+    """Break income down within each group of coarse education and marital status.
+
+    A share near 1 means that knowing someone's group all but tells their income.
+    """
     coarse = read_people(spark, tables).withColumns(coarse_categories())
     return classes.sensitive_distribution(coarse, ["education", "marital_status"], SENSITIVE)
 
 
 def homogeneity_audit(spark: SparkSession, tables: str, *, zip_digits: int = 3, age_digits: int = 1) -> DataFrame:
-    """Find the generalized classes whose members all have the same income, so that membership reveals it."""
+    """Flag the coarsened classes in which everyone has one income value.
+
+    However large such a class is, an outsider who can place a person in it learns their income.
+    """
     people = generalize(read_people(spark, tables), digits={"zip": zip_digits, "age": age_digits})
     return classes.class_profiles(people, QUASI_IDENTIFIERS, SENSITIVE).selectExpr(
         *QUASI_IDENTIFIERS,
@@ -94,7 +113,10 @@ def l_diversity_check(
     diversity: float = 2.0,
     kinds: tuple[str, ...] = anonymity.DIVERSITY_KINDS,
 ) -> DataFrame:
-    """Test probabilistic and entropy l-diversity of birth dates under three sets of quasi-identifiers."""
+    """Check that no class is dominated by one sensitive value, by share and by entropy.
+
+    Three sets of quasi-identifiers are tried. Rows without a sensitive value are left out.
+    """
     views = classes.views_of(["education", "marital_status", "sex"], ["education", "sex"], ["marital_status", "sex"])
     verdicts = anonymity.l_diversity(read_people(spark, tables), views, sensitive, diversity, kinds)
     return verdicts.withColumnRenamed("view", "qi_set")
@@ -103,13 +125,19 @@ def l_diversity_check(
 def max_l(
     spark: SparkSession, tables: str, *, qis: tuple[str, ...] = ("occupation",), sensitive: str = SENSITIVE
 ) -> DataFrame:
-    """Give the largest k, and the largest l of both kinds, that the census meets for any choice of columns."""
+    """Find the strongest k and l that the census already meets, for any choice of columns.
+
+    Use it to learn which guarantee is realistic before asking a release to enforce one.
+    """
     report = anonymity.audit(read_people(spark, tables), classes.views_of(qis), sensitive)
     return report.withColumnRenamed("view", "qi_set")
 
 
 def duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Count the records that repeat an earlier one, with and without identifiers."""
+    """Measure how many records are copies of another, in full and after dropping columns.
+
+    A person entered twice inflates class sizes, and so makes a table look more anonymous than it is.
+    """
     people = read_people(spark, tables).drop(KEY)
     views = {
         "identified": people.columns,
@@ -120,7 +148,10 @@ def duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hierarchy_exposure_profile(spark: SparkSession, tables: str, *, balance_digits: int = 3) -> DataFrame:
-    """Coarsen customers to region and balance band, and profile how exposed each class leaves their segment."""
+    """Roll customers up to region and balance band, and measure how guessable their segment remains.
+
+    It shows generalization through a lookup table rather than by digits.
+    """
     customers, nations = read_table(spark, tables, "customer"), read_table(spark, tables, "nation")
     coarse = (
         climb_hierarchy(customers, "c_nationkey", nations, child="n_nationkey", parent="n_regionkey")

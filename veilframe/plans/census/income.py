@@ -51,7 +51,10 @@ def _fit(examples: DataFrame, grid: DataFrame, descent: Descent, reported: str,
 def logistic_gradient(
     spark: SparkSession, tables: str, *, weights: tuple[float, ...] = (-0.5, 0.5, 0.5, 0.5, 0.5)
 ) -> DataFrame:
-    """Compute the mean gradient of the logistic loss over the census at the given weights, the bias first."""
+    """Average the logistic loss gradient over the census, at weights that start with the bias.
+
+    This is the exact figure that the private trainers clip and add noise to.
+    """
     inputs = ["1", *[f"features[{position}]" for position in range(len(FEATURES))]]
     score = " + ".join(f"{number_sql(float(weight))} * {x}" for weight, x in zip(weights, inputs, strict=True))
     means = ", ".join(f"avg(slope * {x})" for x in inputs)
@@ -65,7 +68,10 @@ def logistic_gradient(
 
 
 def logistic_descent(spark: SparkSession, tables: str, *, iterations: int = 20, step_size: float = 1.0) -> DataFrame:
-    """Fit a non-private income classifier by full-batch gradient descent, as the baseline for the private ones."""
+    """Learn to predict high income with no privacy at all, reporting the model after each iteration.
+
+    Its accuracy is the ceiling against which the private models are judged.
+    """
     require_positive(iterations=iterations, step_size=step_size)
     grid = local_table(spark, [(iterations, step_size, 0.0)], "epochs int, step_size double, noise_multiplier double")
     fits = _fit(_examples(spark, tables), grid, Descent(outputs=1, clip_norm=None, momentum=0), reported="true")
@@ -83,7 +89,7 @@ def rdp_gradient_descent(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Fit an income classifier by noisy full-batch gradient descent, once for each Rényi budget at ``order``.
+    """Learn to predict high income from clipped, noisy gradients of all rows, once per Rényi budget.
 
     The weights are private. ``accuracy`` is measured on the private examples, for the data owner only.
     """
@@ -111,7 +117,7 @@ def dpsgd_logistic(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Fit an income classifier by private mini-batch gradient descent, once for each attainable target epsilon.
+    """Learn to predict high income from sampled, noisy batches, once per attainable epsilon.
 
     An epoch is 1 / ``sample_rate`` steps. ``accuracy`` is measured on the private examples, for the data owner only.
     """

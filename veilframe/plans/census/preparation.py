@@ -18,10 +18,10 @@ EXPORT_SCHEMA = SCHEMAS["census_people"].removeprefix("row_id bigint, ")
 
 
 def census_csv_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Load raw CSV exports into a typed table and set malformed lines aside.
+    """Parse exported census lines into typed records, so that one bad line cannot fail or corrupt a load.
 
-    Writes ``census``: the typed rows, and a quarantine with each bad line's file, number, reason and text.
-    Returns one row per data line, as stored.
+    Writes ``census``: the typed rows, and a quarantine with each bad line's file, number, reason and text. Returns
+    one row per data line, as stored.
     """
     parsed = parse_csv_lines(read_table(spark, tables, "census_lines"), "raw_line", EXPORT_SCHEMA, EXPORT_HEADER)
     is_ok = F.col("status") == "ok"
@@ -31,7 +31,10 @@ def census_csv_load(spark: SparkSession, tables: str, *, output: str | None = No
 
 
 def table_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Profile every column, to help decide which are identifiers, quasi-identifiers or sensitive."""
+    """Summarize each census column by its nulls, distinct values, extremes and mean.
+
+    A column with nearly as many values as rows is an identifier, whatever its name.
+    """
     people = read_people(spark, tables).drop(KEY)
     return profile.profile_columns(people, people.columns)
 
@@ -45,7 +48,10 @@ def record_filter(
     max_age: int = 39,
     hours_above: int = 40,
 ) -> DataFrame:
-    """Select a cohort by education, age and working hours, without direct identifiers."""
+    """Pull out the people of one education and age range who work long hours, leaving names behind.
+
+    All three conditions are pushed down to the Parquet scan.
+    """
     return (
         read_people(spark, tables)
         .where(F.col("education") == education)
@@ -56,19 +62,28 @@ def record_filter(
 
 
 def head_sample(spark: SparkSession, tables: str, *, rows: int = 100) -> DataFrame:
-    """Take the first records, with three columns, as a small table to try audits on."""
+    """Cut a small, repeatable extract: the records with the lowest ids, in three columns.
+
+    It is small enough to check an audit's verdict by eye.
+    """
     return generalize.head(read_people(spark, tables).select(KEY, "education", "marital_status", SENSITIVE), KEY, rows)
 
 
 def generalize_table(
     spark: SparkSession, tables: str, *, zip_digits: int = 2, age_digits: int = 1, mask: tuple[str, ...] = ("sex",)
 ) -> DataFrame:
-    """Drop the identifiers, zero the last digits of zip and age, and mask whole columns."""
+    """Blur every record without losing any: no identifiers, rounder zip and age, and masked columns.
+
+    This alone guarantees nothing; :func:`k_anonymous_release` also removes those who still stand out.
+    """
     digits = {"zip": zip_digits, "age": age_digits}
     return generalize.generalize(read_people(spark, tables), drop=IDENTIFIERS, digits=digits, mask=mask)
 
 
 def generalize_categories(spark: SparkSession, tables: str) -> DataFrame:
-    """Coarsen education by a cut on its ordinal, and marital status by a mapping with a default."""
+    """Fold education and marital status into two broad values each.
+
+    Any status that is not listed as unmarried, a missing one too, counts as married.
+    """
     coarse = read_people(spark, tables).withColumns(coarse_categories())
     return coarse.select(KEY, "education", "marital_status", SENSITIVE)

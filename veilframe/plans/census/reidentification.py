@@ -21,7 +21,7 @@ OUTSIDER_KNOWLEDGE = views_of(
 
 
 def reidentification_report(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """De-identify the census and tell its owner how many people the remaining attributes still single out.
+    """Strip names and numbers from the census, then count who could still be picked out by other facts.
 
     Writes ``deidentified`` and ``reidentification_report``. The report holds counts only and names nobody.
     """
@@ -33,27 +33,39 @@ def reidentification_report(spark: SparkSession, tables: str, *, output: str | N
 
 
 def linkage_audit(spark: SparkSession, tables: str, *, known: tuple[str, ...] = QUASI_IDENTIFIERS) -> DataFrame:
-    """Tell, record by record, whether the ``known`` attributes link a person to their de-identified row."""
+    """For each person, count the de-identified rows that an outsider could take for theirs.
+
+    One candidate is a re-identification. Several still reveal the income if they all share it.
+    """
     people = read_people(spark, tables)
     links = exposure.linkage(people, deidentify(people, [KEY, *IDENTIFIERS]), KEY, known, SENSITIVE)
     return links.withColumnRenamed("revealed", "revealed_target")
 
 
 def group_stats(spark: SparkSession, tables: str, *, groups: tuple[str, ...] = ("education", "sex")) -> DataFrame:
-    """Give counts and mean age by one and by two columns, flagging groups whose mean is one person's age."""
+    """Tabulate head counts and mean age at each level of a grouping, marking the cells that are unsafe.
+
+    A mean over a single person is that person's value, and should not be printed.
+    """
     stats = nested_group_stats(read_people(spark, tables), groups, "age")
     return stats.withColumnsRenamed({"n_values": "n_ages", "mean": "mean_age"})
 
 
 def differencing_sum(spark: SparkSession, tables: str) -> DataFrame:
-    """Audit, for every record, whether two exact sums of age, with and without the person, give their age away."""
+    """Show whose age falls out of subtracting two exact totals, one of which leaves them out.
+
+    People are left out by name, and by zip, birth date and sex. It is why totals need noise.
+    """
     selectors = views_of(["name"], ["zip", "dob", "sex"])
     audit = exposure.differencing_by_sum(read_people(spark, tables), KEY, "age", selectors)
     return audit.withColumnRenamed("view", "selector")
 
 
 def differencing_mean(spark: SparkSession, tables: str) -> DataFrame:
-    """Audit, for every record, whether a group's mean age and count, with and without them, give their age away."""
+    """Show whose age falls out of an education group's mean and size, asked with and without their name.
+
+    Publishing only averages is no protection, because an average times a count is a total.
+    """
     return exposure.differencing_by_mean(read_people(spark, tables), KEY, "age", ["education"], ["name"])
 
 
@@ -63,5 +75,8 @@ def approx_uniqueness_scan(
     *,
     attributes: tuple[str, ...] = ("zip", "dob", "age", "sex", "education", "marital_status"),
 ) -> DataFrame:
-    """Screen all combinations of the attributes cheaply for how close each comes to identifying people."""
+    """Estimate, for every subset of the attributes, how many different values people have in it.
+
+    A ratio near 1 marks a combination that works as an identifier and deserves an exact audit.
+    """
     return exposure.uniqueness_scan(read_people(spark, tables), attributes)

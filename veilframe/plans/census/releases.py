@@ -23,7 +23,7 @@ def _release(people: DataFrame, columns: Sequence[str], guarantee: Guarantee, ou
 def k_anonymous_release(
     spark: SparkSession, tables: str, *, output: str | None = None, k: int = 7, zip_digits: int = 3, age_digits: int = 1
 ) -> DataFrame:
-    """Publish a k-anonymous census: drop identifiers, generalize zip and age, and suppress small classes.
+    """Publish the census so that everyone in it shares coarse zip, age and sex with k - 1 others.
 
     Writes ``release``, replacing any earlier one whole, and ``suppression_report``.
     """
@@ -42,7 +42,7 @@ def l_diverse_release(
     zip_digits: int = 3,
     age_digits: int = 1,
 ) -> DataFrame:
-    """Publish a census that is k-anonymous and l-diverse, suppressing classes that are small or one-sided in income.
+    """Publish only those classes of the census that are both large enough and mixed enough in income.
 
     Writes ``release``, replacing any earlier one whole, and ``suppression_report``.
     """

@@ -13,16 +13,15 @@ from veilframe.operators import voting
 from veilframe.operators.images import usable_counts
 from veilframe.plans.images.ensembles import teacher_folder
 from veilframe.plans.images.preparation import MAX_QUERIES, read_images
-from veilframe.runtime import checkpoint, concurrently, output_folder
+from veilframe.runtime import broadcast_if_small, checkpoint, concurrently, output_folder
 from veilframe.sources.run_reports import append_summaries, publish_curves
 
 CONFIGURATION = ["dataset", "nb_teachers", "teacher_epochs"]
 
 
-def _configurations(images: DataFrame, teachers: tuple[int, ...], epochs: tuple[int, ...], queries: int) -> DataFrame:
+def _configurations(counts: DataFrame, teachers: tuple[int, ...], epochs: tuple[int, ...], queries: int) -> DataFrame:
     return (
-        usable_counts(images)
-        .withColumn("nb_teachers", each_of(teachers))
+        counts.withColumn("nb_teachers", each_of(teachers))
         .withColumn("teacher_epochs", each_of(epochs))
         .selectExpr(
             *CONFIGURATION,
@@ -47,15 +46,18 @@ def teacher_student_sweep(
     hidden: int = 0,
     seed: str | None = None,
 ) -> DataFrame:
-    """Sweep ensemble sizes and teacher epochs, choose the noise for each target epsilon, and train the students.
+    """Try a grid of ensembles, and train a student for each at the vote noise that each budget allows.
 
-    All configurations advance together, as groups of the same jobs. One without shards or queries drops out on the
-    way and is recorded as ``FAIL``. Each student spends a budget of its own, so release only one of them.
+    All configurations advance together, as groups of the same jobs. One with empty shards, no queries or images of
+    mixed sizes drops out on the way and is recorded as ``FAIL``. Each student spends a budget of its own, so
+    release only one of them.
 
     Writes ``private/teachers``, which a restart reuses, ``private/curves`` (sigma to epsilon, as JSON) and
     ``releasable/students``, and appends every outcome to ``private/summaries``.
     """
     images, output = read_images(spark, tables, datasets), output_folder(spark, output)
+    counts = broadcast_if_small(usable_counts(images))
+    images = images.join(counts.where("trainable"), "dataset", "left_semi")
     wanted = Ensembles(teachers, teacher_epochs, Recipe(hidden, batch_size=128))
     ensembles, public = concurrently(
         spark,
@@ -77,7 +79,7 @@ def teacher_student_sweep(
     results = chosen.join(transfer.train_students(public, labels, student, student_epochs, hidden, output), student)
 
     outcomes = checkpoint(
-        _configurations(images, teachers, teacher_epochs, queries)
+        _configurations(counts, teachers, teacher_epochs, queries)
         .join(results, CONFIGURATION, "left")
         .withColumn("status", F.expr("if(accuracy IS NULL, 'FAIL', 'OK')"))
         .select(*CONFIGURATION, "target_eps", "shard_images", "queries", "status", "sigma", "achieved_eps", "accuracy")

@@ -41,7 +41,7 @@ def train_teachers(
     hidden: int = 0,
     stable_shards: bool = False,
 ) -> DataFrame:
-    """Train an ensemble on disjoint shards of each dataset, save it, and score each reloaded teacher on the test split.
+    """Fit one teacher to each shard of every dataset, store them, and test the stored copies.
 
     Adds to ``private/teachers``. A dataset with fewer training images than teachers gives no rows.
     """
@@ -69,7 +69,10 @@ def resume_teachers(
     hidden: int = 0,
     stable_shards: bool = False,
 ) -> DataFrame:
-    """Restart an interrupted ensemble training in ``output``, and tell which teachers were kept and which trained."""
+    """Finish the ensembles in ``output`` after a stop, and list which teachers had to be fitted.
+
+    The result is the same as if training had never been interrupted.
+    """
     images, folder = read_images(spark, tables, datasets), teacher_folder(output_folder(spark, output))
     saved = ensure_teachers(images, folder, Ensembles([teachers], [epochs], Recipe(hidden), stable_shards))
     return (
@@ -90,7 +93,7 @@ def student_labels(
     sigma: float = 10.0,
     seed: str | None = None,
 ) -> DataFrame:
-    """Label the public query images by a noisy vote of the saved teachers.
+    """Ask the saved teachers about the public images, and answer with noise on their votes.
 
     Writes the teachers' labels, the clean votes and the labels' accuracy under ``private``, and the noisy labels
     under ``releasable``.
@@ -113,7 +116,7 @@ def train_student(
     hidden: int = 0,
     seed: str | None = None,
 ) -> DataFrame:
-    """Train a student on the saved teachers' noisy labels, score it on held-out images, and account for the privacy.
+    """Distil the saved teachers into a model that may be released, with its accuracy and its epsilon.
 
     Reads no training image. Writes the labelling, the students and a metrics JSON record per dataset.
     """
@@ -139,7 +142,7 @@ def teacher_student_run(
     stable_shards: bool = False,
     seed: str | None = None,
 ) -> DataFrame:
-    """Run private knowledge transfer end to end: teachers, noisy labels, a student, its accuracy and epsilon.
+    """Go from private images to a releasable student in one job, and state what privacy it cost.
 
     Writes the teachers, the labelling, the students and a metrics JSON record per dataset.
     """

@@ -70,9 +70,10 @@ def sgd_sweep(
     model: str = "linear",
     epochs: tuple[int, ...] = (10, 50, 100),
 ) -> DataFrame:
-    """Train the non-private baseline for every dataset and epoch count, and record it under ``sgd_<model>``.
+    """Measure what accuracy each dataset allows without privacy, after each number of epochs.
 
-    A shorter run is the beginning of the longest one, so each dataset is trained once.
+    Logs, metrics and summaries go under ``sgd_<model>``. A shorter run is the beginning of the longest one, so each
+    dataset is trained once.
     """
     require_choice("model", model, RECIPES)
     require_positive(epochs=min(epochs))
@@ -103,9 +104,10 @@ def dpsgd_sweep(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Train privately for every dataset, epoch count and target epsilon, and record it under ``dpsgd_<model>``.
+    """Measure the accuracy of clipped, noisy training over a grid of datasets, epochs and budgets.
 
-    Each run spends a budget of its own. A step reads all images whatever the ``sample_rate``, hence its default.
+    Logs, metrics and summaries go under ``dpsgd_<model>``. Each run spends a budget of its own. A step reads all
+    images whatever the ``sample_rate``, hence its default.
     """
     require_choice("model", model, RECIPES)
     descent = Descent(CLASSES, RECIPES[model].hidden, sample_rate, clip_norm)
@@ -173,7 +175,7 @@ def private_and_plain_training(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Train the same network with and without differential privacy, following accuracy and budget epoch by epoch.
+    """Put the learning curves of one network, trained plainly and privately, next to each other.
 
     Writes ``models``: both finished models of each dataset, by ``method``.
     """

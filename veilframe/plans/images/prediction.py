@@ -25,14 +25,20 @@ def _first_teachers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_predict(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every image with its dataset's first saved model and give its class probabilities."""
+    """Classify all images with a single teacher per dataset, the one with the lowest number.
+
+    Labels are not needed, so this also serves for unlabelled images.
+    """
     examples = as_examples(read_images(spark, tables).where(is_complete()))
     predictions = scoring.predict(examples, _first_teachers(spark, tables), ["dataset"], probabilities=True)
     return predictions.selectExpr("example_id AS image_id", "dataset", "probs", "predicted")
 
 
 def ensemble_predict(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every public test image with every saved teacher of its dataset."""
+    """Classify the test images with all teachers of their dataset, one row per image and teacher.
+
+    This is the raw material of a vote, and as private as the teachers are.
+    """
     examples = as_examples(read_images(spark, tables).where("split = 'test'").where(is_complete()))
     predictions = scoring.predict(examples, read_teachers(spark, tables), ["dataset", "teacher_no"], probabilities=True)
     return predictions.selectExpr("example_id AS image_id", "teacher_no", "dataset", "probs", "predicted")
@@ -41,7 +47,7 @@ def ensemble_predict(spark: SparkSession, tables: str) -> DataFrame:
 def dp_gradient(
     spark: SparkSession, tables: str, *, clip_norm: float = 1.0, noise_multiplier: float = 1.0, seed: str | None = None
 ) -> DataFrame:
-    """Compute one private gradient for each dataset's first model: clip each example's gradient, sum, and add noise.
+    """Sum the training images' clipped gradients under each dataset's first teacher, and add noise.
 
     The last input of a class is its bias. ``examples`` and ``clipped`` are exact counts, for the data owner only.
     """

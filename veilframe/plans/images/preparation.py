@@ -19,7 +19,7 @@ def read_images(spark: SparkSession, tables: str, datasets: tuple[str, ...] = ()
 
 
 def image_store_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Validate the images and store them by dataset and split; returns what the store and its quarantine hold.
+    """File the sound images by dataset and split, quarantine the rest, and count what went where.
 
     Writes ``images``, which :func:`veilframe.sources.image_store.load_images` reads by dataset and split.
     """
@@ -33,17 +33,26 @@ def image_store_load(spark: SparkSession, tables: str, *, output: str | None = N
 
 
 def channel_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """Compute the per-channel mean and deviation of each dataset's training pixels, for normalization."""
+    """Measure the brightness and contrast of each colour channel over a dataset's training images.
+
+    Test images are left out, so that nothing about them reaches a model.
+    """
     return image_ops.channel_statistics(read_images(spark, tables).where("split = 'train'"))
 
 
 def normalize_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Normalize the images of both splits with their dataset's per-channel training statistics."""
+    """Rescale pixels so that each channel has mean 0 and deviation 1 on the training images.
+
+    Test images get the same scaling. Use this to feed a trainer outside this package.
+    """
     return image_ops.normalize(read_images(spark, tables)).select("image_id", "dataset", "split", "label", "features")
 
 
 def teacher_shards(spark: SparkSession, tables: str, *, teachers: int = 50) -> DataFrame:
-    """Assign every training image to a teacher's shard, by position and in a way that survives inserts."""
+    """Show which teacher each training image goes to, under consecutive and under hashed shards.
+
+    Consecutive shards are equal but shift when an image is added; hashed ones vary in size but stay put.
+    """
     require_positive(teachers=teachers)
     return image_ops.with_dataset_position(image_ops.usable(read_images(spark, tables), "train")).select(
         "image_id",
@@ -55,6 +64,9 @@ def teacher_shards(spark: SparkSession, tables: str, *, teachers: int = 50) -> D
 
 
 def student_split(spark: SparkSession, tables: str, *, queries: int = MAX_QUERIES) -> DataFrame:
-    """Split each dataset's public test images into student queries, whose labels are hidden, and evaluation images."""
+    """Mark each test image as one that the student asks about or one that it is scored on.
+
+    The labels of the first kind are hidden, since the student must get them from the teachers.
+    """
     public = image_ops.split_queries(image_ops.usable(read_images(spark, tables), "test"), queries)
     return public.selectExpr("image_id", "dataset", "role", "if(role = 'eval', label, NULL) AS label")

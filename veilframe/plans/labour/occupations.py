@@ -22,7 +22,7 @@ def ldp_encode(
     flip_probability: float = FLIP_PROBABILITY,
     seed: str | None = None,
 ) -> DataFrame:
-    """Turn each respondent's occupation into a locally private report of randomized bits.
+    """Replace each occupation by a row of randomly flipped bits, as a respondent's device would.
 
     Writes ``reports``, with a quarantine of the respondents whose code is out of range. Neither holds a true code.
     """
@@ -36,7 +36,7 @@ def ldp_encode(
 def ldp_decode(
     spark: SparkSession, tables: str, *, output: str | None = None, flip_probability: float = FLIP_PROBABILITY
 ) -> DataFrame:
-    """Estimate occupation counts per province from collected reports, counting a retried report once.
+    """Recover each province's occupation counts from flipped bits, counting a retried report once.
 
     Writes ``invalid_reports``, the quarantine.
     """
@@ -54,7 +54,7 @@ def ldp_occupation_study(
     flip_probability: float = FLIP_PROBABILITY,
     seed: str | None = None,
 ) -> DataFrame:
-    """Randomize every occupation, estimate the counts from the reported bits alone, and set them against the truth.
+    """Rehearse randomized response on known occupations, to see how far its estimates stray.
 
     Writes ``rejected_codes``, the number of respondents whose code is out of range.
     """

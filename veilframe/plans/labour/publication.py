@@ -54,12 +54,12 @@ def survey_private_release(
     clip: int = WAGE_CLIP,
     seed: str | None = None,
 ) -> DataFrame:
-    """Release wage probes, the mean wage and the hours distribution under three mechanisms.
+    """Publish the labour survey's wage and hours figures with noise, and state what they spent.
 
     ``wage_epsilon`` is split evenly over the probes and the mean; the Laplace and the Gaussian distribution spend
-    ``hours_epsilon`` each. Writes ``budget``, the epsilon and delta per statistic, and then ``release``, which
-    holds noisy figures only. An ``output`` folder gets one release: a restart returns it, whatever its arguments,
-    because a second draw would spend the budget again.
+    ``hours_epsilon`` each. Writes ``budget``, the epsilon and delta per statistic, and then ``release``, which holds
+    noisy figures only. An ``output`` folder gets one release: a restart returns it, whatever its arguments, because
+    a second draw would spend the budget again.
     """
     require_positive(wage_epsilon=wage_epsilon, hours_epsilon=hours_epsilon, renyi_budget=renyi_budget)
     output = output_folder(spark, output)

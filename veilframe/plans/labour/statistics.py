@@ -28,7 +28,10 @@ def delta_for(respondents: int) -> float:
 
 
 def laplace_release(spark: SparkSession, tables: str, *, epsilon: float = 1.0, seed: str | None = None) -> DataFrame:
-    """Release a private table of respondents by province and occupation, over the public code lists."""
+    """Cross-tabulate province and occupation with Laplace noise in every cell, empty ones too.
+
+    Counts are left unrounded and may be negative, which keeps sums of them unbiased.
+    """
     domains = PROVINCES | OCCUPATIONS
     return private_statistics.private_counts(read_respondents(spark, tables, *domains), domains, epsilon, seed=seed)
 
@@ -41,7 +44,10 @@ def dp_count_above(
     epsilon_per_cap: float = 4.0,
     seed: str | None = None,
 ) -> DataFrame:
-    """Probe privately how many people per province earn above each hourly cap, to choose a clipping bound."""
+    """Count, with noise, each province's earners above several hourly wages.
+
+    The cap that few exceed is a good clipping bound for :func:`dp_mean`, found without seeing a wage.
+    """
     wages = read_respondents(spark, tables, "prov", WAGE)
     return private_statistics.private_counts_above(
         wages, WAGE, caps, PROVINCES, epsilon_per_cap, unit=CENTS_PER_DOLLAR, seed=seed
@@ -51,7 +57,10 @@ def dp_count_above(
 def dp_mean(
     spark: SparkSession, tables: str, *, clip: int = WAGE_CLIP, epsilon: float = 4.0, seed: str | None = None
 ) -> DataFrame:
-    """Release each province's private mean hourly wage, from wages clipped to ``[0, clip]`` dollars."""
+    """Estimate each province's hourly wage privately, as a noisy sum over a noisy count.
+
+    Wages are clipped to between 0 and ``clip`` dollars, which limits what one person can move.
+    """
     wages = read_respondents(spark, tables, "prov", WAGE)
     means = private_statistics.private_mean(
         wages, WAGE, (0, clip), PROVINCES, epsilon, unit=CENTS_PER_DOLLAR, seed=seed
@@ -60,12 +69,18 @@ def dp_mean(
 
 
 def hours_cdf(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the exact cumulative distribution of weekly hours, in tenths of an hour."""
+    """Count the respondents below each weekly working time, in tenths of an hour and without noise.
+
+    It is the truth that the private distributions approximate, and is not for release.
+    """
     return private_statistics.cumulative_counts(read_respondents(spark, tables, HOURS), HOURS, HOUR_THRESHOLDS, {})
 
 
 def hours_cdf_bucketed(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the exact cumulative distribution of weekly hours in whole hours, for each survey month."""
+    """Count each month's respondents below each whole number of weekly hours, without noise.
+
+    With a tenth of the thresholds, a private version of it would need far less noise.
+    """
     month = ["survyear", "survmnth"]
     hours = read_respondents(spark, tables, *month, HOURS)
     thresholds = HOUR_THRESHOLDS // TENTHS_PER_HOUR
@@ -82,7 +97,10 @@ def _hours_by_province(
 
 
 def dp_cdf_laplace(spark: SparkSession, tables: str, *, epsilon: float = 1.0, seed: str | None = None) -> DataFrame:
-    """Release each province's cumulative hours distribution under pure differential privacy."""
+    """Publish working hours by province as cumulative counts with Laplace noise.
+
+    The guarantee has no delta, at the price of noise that grows with the number of thresholds.
+    """
     mechanism = mechanisms.laplace(HOUR_THRESHOLDS, epsilon)
     return _hours_by_province(spark, tables, mechanism, seed, noise_scale=mechanism.scale)
 
@@ -90,9 +108,10 @@ def dp_cdf_laplace(spark: SparkSession, tables: str, *, epsilon: float = 1.0, se
 def dp_cdf_gaussian(
     spark: SparkSession, tables: str, *, epsilon: float = 1.0, delta: float | None = None, seed: str | None = None
 ) -> DataFrame:
-    """Release each province's cumulative hours distribution under approximate differential privacy.
+    """Publish working hours by province as cumulative counts with normal noise, for an (epsilon, delta).
 
-    Without a ``delta`` the respondents are counted first, to choose one.
+    Its noise grows only with the root of the number of thresholds. Without a ``delta`` the respondents are counted
+    first, to choose one.
     """
     delta = delta_for(read_respondents(spark, tables).count()) if delta is None else delta
     mechanism = mechanisms.gaussian(math.sqrt(HOUR_THRESHOLDS), epsilon, delta)
@@ -108,13 +127,19 @@ def dp_cdf_renyi(
     delta: float = 1e-5,
     seed: str | None = None,
 ) -> DataFrame:
-    """Release each province's cumulative hours distribution under Rényi privacy, with the equivalent epsilon."""
+    """Publish working hours by province as cumulative counts with normal noise, for a Rényi budget.
+
+    Rényi budgets add up tightly over many releases. Each row states the epsilon that this one amounts to.
+    """
     mechanism = mechanisms.renyi(math.sqrt(HOUR_THRESHOLDS), order, budget, delta)
     return _hours_by_province(spark, tables, mechanism, seed, sigma=mechanism.scale, epsilon=mechanism.epsilon)
 
 
 def release_error(spark: SparkSession, tables: str, *, epsilon: float = 1.0, seed: str | None = None) -> DataFrame:
-    """Compare how far Laplace and Gaussian releases of the hours lie from the truth, in tenths and in whole hours."""
+    """Draw the hours distribution with each kind of noise and total the errors, to choose a mechanism.
+
+    Both tenths of an hour and whole hours are tried. The result holds true totals and is not for release.
+    """
     hours = read_respondents(spark, tables, HOURS)
     delta = delta_for(hours.count())
     releases = []

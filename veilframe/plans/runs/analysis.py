@@ -20,22 +20,31 @@ def _grid(runs: DataFrame, series: list[str], axes: list[str]) -> DataFrame:
 
 
 def method_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Set private gradient descent, the teacher ensemble and the non-private ceiling side by side at equal budgets."""
+    """Line up, per study and budget, the accuracy of noisy gradients, of ensembles and of no privacy.
+
+    The examples per teacher help to explain an ensemble that is no better than guessing.
+    """
     return experiments.compare_methods(_finished_runs(spark, tables))
 
 
 def privacy_cost_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell, over all studies, how much accuracy each private method gives up at each budget."""
+    """Average, over all studies, the accuracy points that a private method loses at each budget.
+
+    Runs that overspent their budget do not count.
+    """
     return experiments.privacy_costs(_finished_runs(spark, tables))
 
 
 def grid_domains(spark: SparkSession, tables: str) -> DataFrame:
-    """List the measured values and the range of each experiment parameter, per dataset and over a whole study."""
+    """Report which epochs, ensemble sizes and budgets a study has results for.
+
+    These are the ranges within which its interpolated figures can be trusted.
+    """
     return experiments.parameter_domains(_finished_runs(spark, tables), ["epochs", "nb_teachers", "target_eps"])
 
 
 def interpolate_1d(spark: SparkSession, tables: str, *, epochs: tuple[int, ...] = (5, 30, 50, 75, 120)) -> DataFrame:
-    """Estimate the accuracy and epsilon of gradient descent runs at epoch counts that were not measured.
+    """Read gradient descent results off at other epoch counts, between the runs that were made.
 
     All series of a study share one axis, so that their estimates are comparable.
     """
@@ -51,7 +60,10 @@ def interpolate_2d(
     teachers: tuple[int, ...] = (25, 75, 100, 250),
     epochs: tuple[int, ...] = (60, 125, 200),
 ) -> DataFrame:
-    """Estimate the ensemble's accuracy and epsilon between measured ensemble sizes and teacher epochs."""
+    """Read ensemble results off at other sizes and epoch counts, from the four surrounding runs.
+
+    It suggests whether a setting is worth the cost of training it.
+    """
     series = ["study_id", "dataset", "target_eps"]
     runs = _finished_runs(spark, tables).where("method = 'ensemble' AND target_eps IS NOT NULL")
     grid = _grid(runs.withColumnRenamed("nb_teachers", "teachers"), series, ["teachers", "epochs"])

@@ -17,7 +17,7 @@ def _files(spark: SparkSession, tables: str, suffix: str) -> DataFrame:
 
 
 def run_summary_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Load the tab-separated sweep summaries, whose columns differ by method and age, into one typed table.
+    """Bring the lines of all sweep summaries into one typed table, whatever their columns are called.
 
     Writes ``runs``: finished and failed runs, and a quarantine with each malformed line's path, number and text.
     """
@@ -29,7 +29,7 @@ def run_summary_load(spark: SparkSession, tables: str, *, output: str | None = N
 
 
 def run_metrics_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Load the metrics files of all three methods into one table of privacy and accuracy.
+    """Bring the runs' JSON metrics files into one table, with common names for epsilon and accuracy.
 
     Writes ``metrics``: the readable records, and a quarantine with the path of each unreadable file.
     """
@@ -39,7 +39,10 @@ def run_metrics_load(spark: SparkSession, tables: str, *, output: str | None = N
 
 
 def training_curve(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn training logs into per-epoch curves with each run's running best, final and best accuracy."""
+    """Read each run's progress out of its log, epoch by epoch, with its best and last accuracy.
+
+    It shows runs that stopped early, and private runs that got worse as the noise piled up.
+    """
     return experiments.learning_curves(run_files.parse_logs(_files(spark, tables, ".log")), "file_id")
 
 
@@ -59,7 +62,7 @@ def merge_results(candidates: DataFrame, table: str) -> DataFrame:
 
 
 def run_results_upsert(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Merge newly arrived sweep summaries into the stored results, keeping each setting's latest successful run.
+    """Keep one current result per experiment setting, from the stored runs and from new summary files.
 
     Writes ``current_results``. Each merge is a new version, so a stop in the middle leaves the last one readable.
     """
@@ -74,7 +77,7 @@ def run_results_upsert(spark: SparkSession, tables: str, *, output: str | None =
 
 
 def summary_tsv_sink(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Write one tab-separated line per run, failed ones included, and return the lines as they read back.
+    """Export all runs as tab-separated text, one line each, and return the lines as they read back.
 
     Appends to ``summaries``, with a folder per method.
     """
@@ -86,7 +89,7 @@ def summary_tsv_sink(spark: SparkSession, tables: str, *, output: str | None = N
 
 
 def metrics_json_sink(spark: SparkSession, tables: str, *, output: str | None = None, delta: float = 1e-5) -> DataFrame:
-    """Write every successful run's settings and metrics as a JSON record, and return the records as they read back.
+    """Export the finished runs as JSON lines, and return the records as they read back.
 
     Appends to ``metrics``, with a folder per method. ``delta`` is the one at which the private runs were accounted.
     """

@@ -36,7 +36,10 @@ def _row_per_custodian(gathered: DataFrame) -> DataFrame:
 
 
 def share_add(spark: SparkSession, tables: str) -> DataFrame:
-    """Add the two shared columns point by point, and report the shares that lack a partner."""
+    """Have each custodian add its two shares of a record, which gives it a share of their sum.
+
+    Where it holds only one, the status says which is missing.
+    """
     return (
         sharing.align_operands(_uploads(spark, tables), ["record_id"], OPERANDS, SCHEME)
         .dropna(how="all", subset=OPERANDS)
@@ -50,7 +53,10 @@ def share_add(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def share_constants(spark: SparkSession, tables: str, *, addend: int = 5, factor: int = 5) -> DataFrame:
-    """Add a public constant to the shared values, and multiply them by one, without opening them."""
+    """Shift and scale the hidden values by public numbers, working on the shares alone.
+
+    No custodian needs to hear from another. Results wrap around at the prime.
+    """
     return _usable_shares(_uploads(spark, tables), "record_id").select(
         "record_id",
         "operand",
@@ -61,7 +67,10 @@ def share_constants(spark: SparkSession, tables: str, *, addend: int = 5, factor
 
 
 def share_sum(spark: SparkSession, tables: str) -> DataFrame:
-    """Total the shared values per pool, opening only the totals. A total is null if the custodians' sums disagree."""
+    """Reveal each pool's total while every record in it stays hidden.
+
+    Only records that all custodians hold are summed. A total is null if their sums disagree.
+    """
     uploads, sharings = _uploads(spark, tables), ["record_id", "operand"]
     roll = sharing.attendance(uploads, sharings, SCHEME)
     complete = sharing.complete_only(_usable_shares(uploads, "pool_id", "record_id"), roll, sharings)
@@ -71,14 +80,17 @@ def share_sum(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def share_reconstruct(spark: SparkSession, tables: str) -> DataFrame:
-    """Open the values from whichever custodians answered, refusing those with too few or contradictory shares."""
+    """Recover each hidden value from any three of its shares, and use further ones as a check.
+
+    With exactly three, an altered share cannot be noticed.
+    """
     return sharing.reconstruct(_uploads(spark, tables), ["record_id", "operand"], "y", SCHEME).drop("shares")
 
 
 def share_multiply(
     spark: SparkSession, tables: str, *, output: str | None = None, seed: str | None = None
 ) -> DataFrame:
-    """Multiply the two shared columns into fresh shares that can be computed on further, and open the products.
+    """Turn the shares of two hidden values into fresh shares of their product, and open it.
 
     Writes ``incomplete_records``: those left out, with the number of custodians who held both of their shares.
     """
@@ -95,7 +107,7 @@ def share_multiply(
 
 
 def share_inner_product(spark: SparkSession, tables: str, *, seed: str | None = None) -> DataFrame:
-    """Compute each pool's sum of products of the two shared columns, opening no single value or product.
+    """Reveal each pool's total of ``a`` times ``b`` while all factors and products stay hidden.
 
     Custodians sum their products first, so one degree reduction per pool replaces one per record.
     """

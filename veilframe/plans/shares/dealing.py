@@ -29,7 +29,7 @@ def share_column(
     prime: int = PRIME,
     seed: str | None = None,
 ) -> DataFrame:
-    """Split a sensitive column into shares, so that any ``degree + 1`` custodians can open it and no fewer.
+    """Deal a labour survey column out to custodians, so that fewer than ``degree + 1`` learn nothing.
 
     Writes ``shares``, with a folder per custodian.
     """
@@ -49,7 +49,7 @@ def shared_sum_roundtrip(
     prime: int = PRIME,
     seed: str | None = None,
 ) -> DataFrame:
-    """Share paid and unpaid overtime, add a constant and the two columns on the shares, and open only the results.
+    """Work out total overtime plus a constant without any custodian seeing either kind of overtime.
 
     Writes ``input_shares`` and ``result_shares``, each with a folder per custodian. The results are opened from the
     first ``degree + 1`` custodians' outputs.
@@ -84,7 +84,7 @@ def shared_product_roundtrip(
     prime: int = PRIME,
     seed: str | None = None,
 ) -> DataFrame:
-    """Compute weekly pay as whole hours times whole dollars on shares, and open only the products.
+    """Work out weekly pay, in whole hours and dollars, without any custodian seeing hours or wage.
 
     Writes ``input_shares`` and ``result_shares``, each with a folder per custodian. Products wrap at ``prime``.
     """

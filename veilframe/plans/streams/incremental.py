@@ -18,14 +18,20 @@ from veilframe.streaming.sinks import await_all
 def stream_ldp_counts(
     spark: SparkSession, tables: str, *, output: str | None = None, flip_probability: float = FLIP_PROBABILITY
 ) -> DataFrame:
-    """Keep daily occupation estimates current as randomized reports stream in, with retries and late arrivals."""
+    """Fold newly arrived randomized reports into the occupation estimates of the day they were sent.
+
+    Updates ``daily_estimates`` and appends malformed reports to ``invalid_reports``.
+    """
     encoding, output = UnaryEncoding(OCCUPATION_SLOTS, flip_probability), output_folder(spark, output)
     await_all(*report_counts.start(stream_table(spark, tables, "ldp_reports"), encoding, output))
     return report_counts.daily_estimates(output).read(spark)
 
 
 def stream_vote_tally(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
-    """Keep the vote table current as teachers' predictions stream in, counting each teacher once per query."""
+    """Fold newly arrived predictions into each query's votes; a repeated prediction changes nothing.
+
+    Updates ``votes``.
+    """
     output = output_folder(spark, output)
     await_all(vote_tally.start(stream_table(spark, tables, "teacher_predictions"), output))
     return vote_tally.vote_table(output).read(spark)
@@ -34,7 +40,10 @@ def stream_vote_tally(spark: SparkSession, tables: str, *, output: str | None =
 def stream_budget_monitor(
     spark: SparkSession, tables: str, *, output: str | None = None, budget: float = 8.0, delta: float = DELTA
 ) -> DataFrame:
-    """Follow each subject's cumulative epsilon day by day as charges stream in, and flag those over budget."""
+    """Fold newly arrived charges into each subject's running epsilon, and mark overspent days.
+
+    Updates ``daily_balances``. A subject whose epsilon cannot be established counts as over budget.
+    """
     output = output_folder(spark, output)
     await_all(budget_monitor.start(stream_table(spark, tables, "privacy_ledger"), output, budget, delta))
     return budget_monitor.daily_balances(output).read(spark)
@@ -43,7 +52,10 @@ def stream_budget_monitor(
 def stream_anonymous_release(
     spark: SparkSession, tables: str, *, output: str | None = None, k: int = 3, zip_digits: int = 2, age_digits: int = 1
 ) -> DataFrame:
-    """Publish generalized census records continuously, holding each back until its class has k members."""
+    """Add newly arrived census records to a growing release, as soon as each has k - 1 equals.
+
+    Appends to ``release``, which is k-anonymous at every moment.
+    """
     output, columns = output_folder(spark, output), ["zip", "age", "sex", "education", SENSITIVE]
     records = stream_table(spark, tables, "census_people").select("row_id", *columns)
     records = generalize(records, digits={"zip": zip_digits, "age": age_digits})

@@ -27,7 +27,10 @@ def _mark_private(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def ledger_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
-    """Compose the Rényi charges in the ledger into each subject's total epsilon and best order."""
+    """Add up everything charged to each subject, and convert it to an epsilon at the best order.
+
+    It is null if the subject's charges have no order in common, because a gap must not pass for free.
+    """
     charges = read_table(spark, tables, "privacy_ledger").dropDuplicates(["charge_id"])
     return ledger.balances(ledger.totals_by_order(charges, ["subject_id"]), ["subject_id"], delta)
 
@@ -37,7 +40,10 @@ def _queries_by_sigma(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def worst_case_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
-    """Give each labelling's data-independent epsilon, from its queries' noise levels alone."""
+    """Bound what each labelling cost without looking at its votes.
+
+    The figure is loose for clear votes, but it may be published as it is.
+    """
     return (
         _queries_by_sigma(spark, tables)
         .groupBy(*LABELLING)
@@ -48,7 +54,7 @@ def worst_case_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA
 
 
 def gnmax_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
-    """Account for each labelling from its clean votes: the data-dependent epsilon and its best order.
+    """Work out what each labelling cost given its actual votes, which is less where teachers agreed.
 
     Both columns are marked, in their metadata, as dependent on private votes and not releasable.
     """
@@ -57,7 +63,7 @@ def gnmax_epsilon(spark: SparkSession, tables: str, *, delta: float = DELTA) ->
 
 
 def gnmax_epsilon_smooth(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
-    """Account for each labelling with the added cost of publishing its data-dependent epsilon.
+    """Work out what each labelling cost given its votes, plus the charge for making that figure known.
 
     This is the figure to budget with. It has no noise, so it is marked as not releasable too; to publish a figure,
     use :func:`releasable_epsilon`.
@@ -98,7 +104,7 @@ def sigma_sweep(
     sigmas: tuple[float, ...] = labellings.SIGMA_GRID,
     delta: float = DELTA,
 ) -> DataFrame:
-    """Trace each labelling's data-dependent epsilon over a range of noise levels.
+    """Replay each labelling's votes at many noise levels, to see what each level would have cost.
 
     Writes ``curves``: one JSON record per labelling, ascending by sigma.
     """
@@ -116,10 +122,11 @@ def calibrate_sigma(
     delta: float = DELTA,
     tail_only: bool = False,
 ) -> DataFrame:
-    """Find the noise at which each labelling's data-dependent epsilon, publication included, meets each target.
+    """Search for the least vote noise that keeps each labelling, with its actual votes, within each budget.
 
-    The achieved epsilon never exceeds the target. ``tail_only`` keeps to the noise levels from which on epsilon
-    only falls, which relies less on the votes being clear but may leave much of a budget unspent.
+    The achieved epsilon includes the cost of publishing it, and never exceeds the target. ``tail_only`` keeps to the
+    noise levels from which on epsilon only falls, which relies less on the votes being clear but may leave much of a
+    budget unspent.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "votes"), LABELLING)
     chosen = calibration.calibrate(blocks, LABELLING, targets, delta, tail_only=tail_only)
@@ -129,7 +136,10 @@ def calibrate_sigma(
 def calibrate_sigma_worst_case(
     spark: SparkSession, tables: str, *, targets: tuple[float, ...] = TARGETS, delta: float = DELTA
 ) -> DataFrame:
-    """Find the least noise that keeps each labelling within each target whatever the votes, and check what it used."""
+    """Solve for the vote noise that is enough for each budget under any votes.
+
+    It also counts the queries that were answered with less.
+    """
     require_positive(target=min(targets))
     by_sigma = checkpoint(_queries_by_sigma(spark, tables))
     totals = by_sigma.groupBy(*LABELLING).agg(F.expr("sum(count) AS queries"), F.expr("count(*) AS n"))
@@ -143,7 +153,10 @@ def calibrate_sigma_worst_case(
 
 
 def dpsgd_noise_calibration(spark: SparkSession, tables: str, *, delta: float = DELTA) -> DataFrame:
-    """Find the least noise with which each logged private training setting meets its target epsilon."""
+    """Solve for the noise multiplier that each recorded private training setting needs.
+
+    Set it against a run's logged noise to see whether the run can have kept its budget.
+    """
     setting = ["train_rows", "batch_size", "epochs", "target_eps"]
     settings = (
         read_table(spark, tables, "run_results")

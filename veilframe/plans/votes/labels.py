@@ -30,7 +30,10 @@ def _true_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def argmax_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn each teacher's class probabilities into a label with its confidence; both are null if they are invalid."""
+    """Reduce each teacher's probabilities to its most likely class and its confidence in that class.
+
+    Both are null for a prediction that is cut short or holds a null or NaN.
+    """
     return (
         read_table(spark, tables, "teacher_predictions")
         .withColumn("label", valid_argmax("probs", voting.CLASSES))
@@ -40,23 +43,35 @@ def argmax_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vote_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    """Turn teachers' class probabilities into labels and count the votes per query."""
+    """Count, for each image put to an ensemble, how many teachers chose each class.
+
+    The counts are private; they are what noise is added to and what the accountants read.
+    """
     return voting.tally_boxes(_ballot_boxes(spark, tables), QUERY)
 
 
 def plurality_vote(spark: SparkSession, tables: str) -> DataFrame:
-    """Label each query by the most-voted class, without noise, and show how clear the vote was."""
+    """Name each query's winning class, with its lead and its share of the votes.
+
+    No noise is added, so this is the best that an ensemble's labels can be and is not for release.
+    """
     return voting.plurality(vote_histogram(spark, tables), QUERY)
 
 
 def noisy_max(spark: SparkSession, tables: str, *, seed: str | None = None) -> DataFrame:
-    """Answer each saved query privately, with the class that leads after normal noise is added to its votes."""
+    """Draw a releasable answer for each saved query, by letting normal noise disturb its vote counts.
+
+    Clear votes almost always keep their winner, and close ones become uncertain.
+    """
     queries = read_saved_votes(spark, tables, "labelling_id", "sigma", "votes")
     return voting.with_noisy_label(queries, ["query_id"], seed).drop("sigma", "votes")
 
 
 def teacher_accuracy(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure every teacher's accuracy against the true labels."""
+    """Score each teacher on the images whose true class is known.
+
+    Weak teachers mean that the shards are too small, and so that the ensemble is too large.
+    """
     boxes = _ballot_boxes(spark, tables).join(_true_labels(spark, tables), "image_id", "left")
     return voting.accuracy_by_teacher(boxes, ["ensemble_id"], "label")
 
@@ -69,7 +84,10 @@ def label_noise_tradeoff(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Show for each ensemble how label accuracy falls, and privacy improves, as the vote noise grows."""
+    """Relabel each ensemble's queries at several noise levels, and set accuracy against epsilon.
+
+    Large ensembles bear much more noise than small ones before their labels suffer.
+    """
     require_positive(sigma=min(sigmas))
     return (
         vote_histogram(spark, tables)

@@ -23,20 +23,29 @@ def _reported(column: str) -> Column:
 
 
 def gnmax_flip_risk(spark: SparkSession, tables: str) -> DataFrame:
-    """Bound, for each query, the chance that normal noise changes the winning class, as its logarithm."""
+    """Give the logarithm of a bound on how likely the noise was to overturn each query's vote.
+
+    All data-dependent costs of a query follow from this one number.
+    """
     queries = query_costs.with_gaussian_flip_bound(read_saved_votes(spark, tables, "sigma", "votes"))
     return queries.select("query_id", argmax("votes").alias("winner"), margin("votes").alias("margin"), "log_q")
 
 
 def gnmax_query_cost(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS) -> DataFrame:
-    """Give the data-dependent Rényi cost of answering each query by Gaussian noisy max."""
+    """Price each query answered under normal noise, at several Rényi orders, beside its worst case.
+
+    It shows which contested queries use up the budget.
+    """
     queries = query_costs.with_gaussian_flip_bound(read_saved_votes(spark, tables, "sigma", "votes"))
     costs = query_costs.with_gaussian_cost(queries, orders)
     return costs.select("query_id", "rdp_order", _reported("rdp"), "worst_case")
 
 
 def lnmax_query_cost(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS) -> DataFrame:
-    """Give each query's flip bound and Rényi cost had it been answered by Laplace noisy max."""
+    """Price each query as if its votes had been given Laplace noise of the same scale.
+
+    Compare it with :func:`gnmax_query_cost` to choose between the two kinds of noise.
+    """
     queries = query_costs.with_laplace_flip_bound(read_saved_votes(spark, tables, "sigma", "votes"))
     return query_costs.with_laplace_cost(queries, orders).select("query_id", "rdp_order", "log_q", _reported("rdp"))
 
@@ -44,20 +53,29 @@ def lnmax_query_cost(spark: SparkSession, tables: str, *, orders: tuple[float, .
 def threshold_query_cost(
     spark: SparkSession, tables: str, *, consensus: float = CONSENSUS, orders: tuple[float, ...] = REPORTED_ORDERS
 ) -> DataFrame:
-    """Give each query's chance of passing a noisy consensus threshold, and the Rényi cost of that test."""
+    """Price a noisy check of whether enough teachers agree on a query, and say how likely it passes.
+
+    Such a check lets an ensemble decline the queries that would be dear to answer.
+    """
     costs = threshold.with_threshold_cost(read_saved_votes(spark, tables, "sigma", "votes"), consensus, orders)
     return costs.select("query_id", "rdp_order", "pass_probability", _reported("rdp"))
 
 
 def data_dependence_screen(spark: SparkSession, tables: str, *, consensus: float = CONSENSUS) -> DataFrame:
-    """Tell for each ensemble at how many orders no votes could beat the worst-case cost."""
+    """Count the orders at which an ensemble's noise is so large that its votes cannot lower the cost.
+
+    If that is all of them, the worst-case epsilon is exact and the dearer accountants can be skipped.
+    """
     return threshold.data_dependence(read_table(spark, tables, "saved_votes"), LABELLING, consensus)
 
 
 def threshold_local_sensitivity(
     spark: SparkSession, tables: str, *, consensus: float = CONSENSUS, order: float = 8.0
 ) -> DataFrame:
-    """Bound, per labelling and distance in changed votes, how far the cost of the consensus test can move."""
+    """Measure how strongly a labelling's total cost of agreement checks reacts to changed votes.
+
+    Publishing that cost takes noise in proportion to the smooth sensitivity given here.
+    """
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
     discounted = smoothing.discounted("local_sensitivity", number_sql(order))
     return (
@@ -68,7 +86,7 @@ def threshold_local_sensitivity(
 
 
 def gnmax_local_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = (8.0,)) -> DataFrame:
-    """Bound, for each query and each distance in changed votes, how far its Gaussian noisy max cost can move.
+    """Measure how strongly each query's cost reacts to one more changed vote, after any number of them.
 
     ``proven`` tells whether the condition behind the bound holds at the query's noise and order.
     """
@@ -83,7 +101,7 @@ def gnmax_local_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[f
 
 
 def smooth_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS) -> DataFrame:
-    """Give the smooth sensitivity of the Gaussian noisy max cost, for each query and for each whole labelling.
+    """Condense local sensitivities into the one figure, per query and per labelling, that scales noise.
 
     It is the largest local sensitivity over all distances, discounted by exp(-beta · distance). A labelling's own
     rows have the ``scope`` 'labelling' and no query. ``proven`` is as in :func:`gnmax_local_sensitivity`.
