@@ -294,6 +294,12 @@ def test_the_knee_is_the_steepest_point_wherever_that_is_claimed(sigma, classes)
         assert np.diff(steps).min() >= -1e-9 * at_knee if proven else order > 0.75 * sigma
 
 
+def test_an_account_says_whether_its_best_order_rests_on_a_proven_sensitivity(spark, make_tables):
+    labelled = {1: [(ten(100), 3.0)], 2: [(ten(50), 10.0)] * 2000, 3: [(ten(10), 50.0)]}
+    accounts = jobs.gnmax_epsilon_smooth(spark, make_tables(saved_votes=saved_votes(labelled)))
+    assert_rows(accounts.select("labelling_id", "proven"), [(1, False), (2, True), (3, True)])
+
+
 def test_extreme_noise_gives_finite_smooth_accounts(spark, tables):
     assert all(0 < row.epsilon < math.inf for row in jobs.gnmax_epsilon_smooth(spark, tables).collect())
     assert all(0 <= row.smooth_sensitivity < math.inf for row in jobs.smooth_sensitivity(spark, tables).collect())

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,6 +44,14 @@ def test_the_result_is_right_after_every_delivery(spark, tiny, tmp_path, output,
     assert_caught_up(spark, job, tables, output)
 
 
+@pytest.mark.parametrize("job", SOURCES)
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tiny, tmp_path, output, monkeypatch, job):
+    monkeypatch.setattr("veilframe.sources.tables.STREAM_BYTES_PER_CORE", 1)
+    *_, tables = deliveries(tiny, tmp_path / "tables", SOURCES[job], 3)
+    assert_caught_up(spark, job, tables, output)
+    assert {path.name for path in Path(output).glob("checkpoints/*/commits/[0-9]")} == {"0", "1", "2"}
+
+
 @pytest.mark.parametrize(
     ("job", "last_written"),
     [

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings
 from veilframe.accounting.labellings import Columns, per_block
-from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
+from veilframe.accounting.renyi import DELTA, ORDERS, candidate, checked_orders, epsilon_sql
 from veilframe.accounting.vote_bounds import LARGEST_STEP, CostCurves, is_data_dependent, log_flip_bound, query_costs
 from veilframe.arrow import beside, stretches, to_matrix
 from veilframe.functions.literals import ddl, number_array, number_sql
@@ -143,6 +143,8 @@ def smooth_epsilon(
 ) -> DataFrame:
     """Per labelling, ``epsilon`` and ``best_order`` including the cost of publishing it, but without the noise.
 
+    ``proven`` is that of the sensitivity at the best order.
+
     Smooth sensitivity is by far the dearest part, so a cheap first pass brackets epsilon at each order, and the
     second visits only the orders that can still win. ``ceiling`` may name a key column above which epsilon is of no
     interest; such a labelling then gets some value above the ceiling, or no row.
@@ -150,9 +152,16 @@ def smooth_epsilon(
     contenders = broadcast_if_small(_contenders(blocks, keys, delta, orders, ceiling))
     work = join_null_safe(blocks, contenders.drop("curve"), keys)
     charge = F.expr(f"if(smooth_sensitivity > 0, {publication_cost_sql('smooth_sensitivity')}, 0) AS rdp")
-    charges = smooth_sensitivity(work, keys, skip_independent=True).select(*keys, "rdp_order", charge)
-    costs = contenders.select(*keys, F.inline("curve")).select(*charges.columns)
-    return best_epsilon(costs.union(charges).groupBy(*keys, "rdp_order").agg(F.sum("rdp").alias("rdp")), keys, delta)
+    charges = smooth_sensitivity(work, keys, skip_independent=True).select(*keys, "rdp_order", charge, "proven")
+    return (
+        contenders.select(*keys, F.inline("curve"), F.lit(True).alias("proven"))
+        .unionByName(charges)
+        .groupBy(*keys, "rdp_order")
+        .agg(F.sum("rdp").alias("rdp"), F.bool_and("proven").alias("proven"))
+        .groupBy(*keys)
+        .agg(F.min(candidate(delta)).alias("best"), F.min_by("proven", candidate(delta)).alias("proven"))
+        .select(*keys, "best.*", "proven")
+    )
 
 
 def noisy_epsilon(

@@ -66,7 +66,7 @@ def gnmax_epsilon_smooth(spark: SparkSession, tables: str, *, delta: float = DEL
     """Work out what each labelling cost given its votes, plus the charge for making that figure known.
 
     This is the figure to budget with. It has no noise, so it is marked as not releasable too; to publish a figure,
-    use :func:`releasable_epsilon`.
+    use :func:`releasable_epsilon`. ``proven`` is false if the best order is too high for the sensitivity bound.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
     accounts = smoothing.smooth_epsilon(blocks, [*LABELLING, "queries", "teachers"], delta)
