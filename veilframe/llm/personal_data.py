@@ -7,6 +7,7 @@ The patterns find the standard spellings. They also label a sample of the corpus
 
 import random
 import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -50,7 +51,11 @@ def _is_phone(value: str) -> bool:
 
 
 def _respell_email(value: str, draw: random.Random) -> str:
+    """Half the time the words are replaced too, so that the tagger learns the form and not one corpus's domains."""
     name, _, domain = value.partition("@")
+    if draw.random() < 0.5:
+        sizes = draw.choices(range(2, 9), k=draw.randint(1, 2)), draw.choices(range(2, 9), k=draw.randint(2, 3))
+        name, domain = (".".join("".join(draw.choices(string.ascii_lowercase, k=n)) for n in own) for own in sizes)
     form = draw.choice([" [{}] ", "[{}]", " ({}) ", "({})"])
     return name + form.format("at") + domain.replace(".", draw.choice([".", form.format("dot")]))
 

@@ -7,13 +7,14 @@ windows. Both directions advance in the same step, along a leading axis of two.
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from veilframe.llm.arrays import owners, ranges
+from veilframe.llm.arrays import owners, ranges, run_offsets
 from veilframe.llm.texts import code_points, translate
 
 WINDOW, OVERLAP = 512, 64
@@ -61,10 +62,10 @@ def reconcile(scored: Iterable[tuple[Span, float]]) -> list[Span]:
 
 
 class SpanTagger:
-    """Tags each character as outside (0), or as beginning (2k + 1) or continuing (2k + 2) a span of kind k."""
+    """Tags each character as outside (0) or as part of a span of some kind (from 1). A span is a run of one tag."""
 
     def __init__(self, kinds: Sequence[str], seed: int = 0):
-        self.kinds, tags = tuple(kinds), 2 * len(kinds) + 1
+        self.kinds, tags = tuple(kinds), len(kinds) + 1
         random = np.random.default_rng(seed)
         weights = {
             "embedding": random.normal(0, 0.5, (_EMBEDDING, _OTHER_SIGN + 1)),
@@ -72,13 +73,9 @@ class SpanTagger:
             "gates": random.normal(0, 0.25, (2, 4 * _HIDDEN, _EMBEDDING + _HIDDEN + 1)),
             "emission": random.normal(0, 0.1, (tags, 2 * _HIDDEN)),
             "bias": 2 * np.eye(tags, 1),
-            "transition": np.zeros((tags, tags)),
+            "transition": 2 * np.eye(tags) - 2,
         }
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
-        # A span can be continued only from its own kind.
-        previous, following = np.indices((tags, tags))
-        continues = (following > 0) & (following % 2 == 0)
-        self._barred = np.where(continues & ((previous + 1) // 2 != following // 2), -1e4, 0).astype(np.float32)
 
     def _encode(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The states of both directions at every character. ``tape`` gets what the backward pass needs."""
@@ -105,7 +102,7 @@ class SpanTagger:
 
     def _crf_gradients(self, emissions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The negative log likelihood of ``tags``, and its gradients for emissions and transitions."""
-        transitions = self.weights["transition"] + self._barred
+        transitions = self.weights["transition"]
         potentials, moves = np.exp(emissions.astype(np.float64)), np.exp(transitions.astype(np.float64))
         forward, backward, scales = potentials.copy(), np.ones_like(potentials), np.empty(tags.shape)
         for step in range(len(tags)):
@@ -158,8 +155,7 @@ class SpanTagger:
         tags = np.full((steps, len(examples)), _OUTSIDE)
         for column, (text, spans) in enumerate(examples):
             for kind, start, end in spans:
-                inside = np.arange(max(start, 0), min(end, len(text)))
-                tags[inside, column] = 2 * self.kinds.index(kind) + 1 + (inside > start)
+                tags[slice(*np.clip([start, end], 0, len(text))), column] = self.kinds.index(kind) + 1
         return translate(points, _symbol, np.uint8).reshape(-1, steps).T, tags
 
     def fit(self, batches: Sequence[Sequence[Example]], step_size: float = 0.04) -> None:
@@ -179,24 +175,21 @@ class SpanTagger:
         emission, bias = self.weights["emission"], self.weights["bias"]
         gains = (emission - emission[_OUTSIDE]) @ self._encode(symbols)
         gains += bias - bias[_OUTSIDE]
-        moves = self.weights["transition"] + self._barred - self.weights["transition"][_OUTSIDE, _OUTSIDE]
+        moves = self.weights["transition"] - self.weights["transition"][_OUTSIDE, _OUTSIDE]
         best = gains.copy()
         for step in range(1, len(best)):
             best[step] += (best[step - 1, :, None] + moves[:, :, None]).max(axis=0)
         # Staying outside scores exactly 0, so only the windows that score more have a path to trace.
         contested = np.flatnonzero(best[-1].max(axis=0) > 0)
-        best, tags = best[:, :, contested], np.full((len(best) + 1, len(contested)), _OUTSIDE)
-        tags[-2] = best[-1].argmax(axis=0)
+        best, tags = best[:, :, contested], np.empty((len(best), len(contested)), np.intp)
+        tags[-1] = best[-1].argmax(axis=0)
         for step in range(len(best) - 2, -1, -1):
-            tags[step] = (best[step] + moves[:, tags[step + 1]]).argmax(axis=0)
-        opens = tags % 2 == 1
-        opens[0] = tags[0] != _OUTSIDE
-        for start, column in np.argwhere(opens).tolist():
-            kind = (tags[start, column] - 1) // 2
-            end = start + 1 + int(np.argmax(tags[start + 1 :, column] != 2 * kind + 2))
-            path = tags[start:end, column]
-            score = gains[np.arange(start, end), path, contested[column]].sum() + moves[path[:-1], path[1:]].sum()
-            yield contested[column], Span(self.kinds[kind], start, end), float(score)
+            tags[step] = (best[step] + moves.take(tags[step + 1], axis=1)).argmax(axis=0)
+        for window, path in zip(contested, tags.T):
+            for start, end in pairwise(run_offsets(path).tolist()):
+                if (tag := path[start]) != _OUTSIDE:
+                    score = gains[start:end, tag, window].sum() + (end - start - 1) * moves[tag, tag]
+                    yield window, Span(self.kinds[tag - 1], start, end), float(score)
 
     def tag(self, texts: pa.Array) -> dict[int, list[Span]]:
         """The spans of every text that has any, by row.
