@@ -1,7 +1,7 @@
 """Find benchmark items inside documents: SimHash over item-sized windows, then exact weighted-shingle similarity.
 
 Items come in many lengths, and each window size costs a pass over the words. So the sizes form a ladder, and an item is
-indexed by all its windows of the largest size that it fills: four fifths of it or more, up to about 250 words.
+covered by windows of the largest size that it fills: about four fifths of it or more, up to some 200 words.
 Fingerprints are taken over word pairs, which an edit disturbs less than the longer shingles that decide.
 """
 
@@ -61,7 +61,9 @@ class _FoldedTexts:
         points, self.offsets = code_points(texts)
         self._symbols = translate(points, _fold)
         unspaced = np.flatnonzero(points - np.uint32(_UNSPACED.start) < len(_UNSPACED))
-        self.words = find_words(self._symbols, self.offsets, self._symbols > 0, np.append(unspaced, unspaced + 1))
+        # Word hashes only feed the fingerprints, for which one byte per character is enough.
+        narrow = (self._symbols ^ self._symbols >> 8).astype(np.uint8)
+        self.words = find_words(narrow, self.offsets, self._symbols > 0, np.append(unspaced, unspaced + 1))
 
     def spelled(self, first: int, end: int) -> list[str]:
         """The words ``first`` to ``end`` as strings."""
@@ -100,8 +102,9 @@ class _ItemIndex:
         self._by_size = {}
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            windows = self._lengths[members] - size + 1
-            item, lead = members[owners(windows)], ranges(0, windows)
+            windows = -(-self._lengths[members] // size)
+            item = members[owners(windows)]
+            lead = np.minimum(size * ranges(0, windows), self._lengths[item] - size)
             fingerprints = window_fingerprints(counts, size - 1)[folded.words.offsets[item] + lead]
             self._by_size[size] = HammingIndex(fingerprints, scheme.radius), item, lead
 
