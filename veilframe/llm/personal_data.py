@@ -8,7 +8,7 @@ The patterns find the standard spellings. They also label a sample of the corpus
 import random
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,7 @@ _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int
 _TAGGING_BYTES = 2**21
 _EXAMPLE_CHARACTERS = 72
 _BATCH_EXAMPLES = 48
+_EDGE_SLACK = 24
 
 
 def _digits(value: str) -> str:
@@ -35,7 +36,7 @@ def _digits(value: str) -> str:
 
 
 def _is_address(value: str) -> bool:
-    parts = [number.lstrip("0") for number in value.split(".")]
+    parts = [number.lstrip("0") for number in re.findall("[0-9]+", value)]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
@@ -95,11 +96,18 @@ _IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 _CARD = r"[0-9]([\x20-]?[0-9])+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+# The wider spellings, within which the tagger decides.
+_AT, _DOT = r"(@| ?[\[(]at[\])] ?)", r"(\.| ?[\[(](dot|\.)[\])] ?)"
+_LOOSE_EMAIL = rf"[a-z0-9._%+-]{{1,64}}{_AT}[a-z0-9-]+({_DOT}[a-z0-9-]+)+"
+_LOOSE_IP = rf"[0-9]+({_DOT}[0-9]+){{3}}"
+_LOOSE_CARD = r"[0-9]([ .-]?[0-9]){12,18}"
+_LOOSE_PHONE = r"\(?[0-9][ ().0-9-]{4,16}[ .-][0-9]{4}"
+
 KINDS = {
-    "email": _Kind(_EMAIL, "[A-Za-z0-9._%+-]+", _EMAIL, bool, _respell_email),
-    "ip": _Kind(_IP, "[0-9]+", _IP, _is_address, _respell_ip),
-    "card": _Kind(_CARD, "[0-9]", r"[0-9]([\x20.-]?[0-9])+", _is_card, _respell_card),
-    "phone": _Kind(_PHONE, r"\+", r"\(?[0-9][\x20().0-9-]+[\x20.-][0-9]{4}", _is_phone, _respell_phone),
+    "email": _Kind(_EMAIL, "[A-Za-z0-9._%+-]+", _LOOSE_EMAIL, bool, _respell_email),
+    "ip": _Kind(_IP, "[0-9]+", _LOOSE_IP, _is_address, _respell_ip),
+    "card": _Kind(_CARD, "[0-9]", _LOOSE_CARD, _is_card, _respell_card),
+    "phone": _Kind(_PHONE, r"\+", _LOOSE_PHONE, _is_phone, _respell_phone),
 }
 
 # Numbers that are nobody's: dates, times, amounts, versions and counters. The tagger reads all digits alike.
@@ -117,14 +125,16 @@ def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
     return found
 
 
-def _is_credible(text: str, span: Span) -> bool:
-    """Whether a tagged span is a whole token that passes its kind's check; a network cannot learn a checksum."""
-    before, after = text[max(span.start - 2, 0) : span.start], text[span.end : span.end + 2]
-    if re.search(r"(\w|[0-9][ .-])\Z", before) or re.match(r"\w|[ .-][0-9]", after):
-        return False
-    value = re.sub(r" ?[\[(]at[\])] ?", "@", text[span.start : span.end].lower())
-    value = re.sub(r" ?[\[(](dot|\.)[\])] ?", ".", value)
-    return bool(re.fullmatch(KINDS[span.kind].loose, value)) and KINDS[span.kind].is_valid(value)
+def _whole_values(text: str, tagged: Span) -> Iterator[Span]:
+    """The values that a tagged span touches, if they stand apart and pass their kind's check.
+
+    A network can be a few characters off at either end, and it cannot learn a checksum.
+    """
+    kind = KINDS[tagged.kind]
+    value = re.compile(rf"(?i)(?<!\w)(?<![0-9][ .-]){kind.loose}(?!\w|[ .-][0-9])")
+    for start in range(max(tagged.start - _EDGE_SLACK, 0), tagged.end):
+        if (match := value.match(text, start)) and match.end() > tagged.start and kind.is_valid(match[0]):
+            yield Span(tagged.kind, *match.span())
 
 
 def _find_spans(tagger: SpanTagger | None, texts: pa.Array) -> pa.Array:
@@ -135,8 +145,10 @@ def _find_spans(tagger: SpanTagger | None, texts: pa.Array) -> pa.Array:
         taken = np.zeros(len(text), bool)
         for _, start, end in matched[row]:
             taken[start:end] = True
-        new = (span for span in spans if not taken[span.start : span.end].any() and _is_credible(text, span))
-        found[row] += [(*span, False) for span in new]
+        for span in (value for tagged in spans for value in _whole_values(text, tagged)):
+            if not taken[span.start : span.end].any():
+                taken[span.start : span.end] = True
+                found[row].append((*span, False))
         found[row].sort(key=lambda span: (list(KINDS).index(span[0]), span[1]))
     return pa.array(found, pa.list_(_ARROW_SPAN))
 
@@ -227,7 +239,7 @@ def find_personal_data(
     """``doc_id`` and ``spans`` of every row: ``kind``, ``start`` and ``end`` in characters, and ``by_pattern``.
 
     Every valid match of a pattern is reported, even where kinds overlap. The tagger reads every character of every
-    text, and adds those of its spans that touch no such match and pass their kind's check. Nothing is shuffled.
+    text. Its spans are fitted to whole values, and added if they touch no such match and pass their kind's check.
 
     A null or empty text has no spans, and a long one is read in overlapping windows. Rows with a null or repeated id
     are searched like any other, other columns are ignored, and an empty table gives no rows.
