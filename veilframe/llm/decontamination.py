@@ -84,7 +84,7 @@ def _cosine(item: dict[str, float], shingles: set[str]) -> float:
     """Of an item's weighted shingles and some others; those that the item lacks weigh 1."""
     shared = [weight**2 for shingle, weight in item.items() if shingle in shingles]
     own, other = sum(weight**2 for weight in item.values()), sum(shared) + (len(shingles) - len(shared))
-    return sum(shared) / math.sqrt(own * other)
+    return sum(shared) / math.sqrt(own * other) if shared else 0.0
 
 
 class _ItemIndex:
@@ -123,7 +123,9 @@ class _ItemIndex:
         words, width = folded.words, self._scheme.shingle_words
         for (row, item), triples in groupby(self._candidates(folded), lambda triple: triple[:2]):
             weights, (low, high) = dict(self._weights[item].as_py()), words.offsets[row : row + 2]
-            stretches = [(max(start, low), min(start + self._lengths[item], high)) for *_, start in triples]
+            # A fingerprint places an edited item only roughly, so the neighbouring starts are tried too.
+            starts = sorted({start + shift for *_, start in triples for shift in range(1 - width, width)})
+            stretches = [(max(start, low), min(start + self._lengths[item], high)) for start in starts]
             similarities = [_cosine(weights, _shingles(folded.spelled(*stretch), width)) for stretch in stretches]
             if max(similarities) >= self._scheme.threshold:
                 (first, end), origin = stretches[np.argmax(similarities)], folded.offsets[row]
