@@ -92,7 +92,7 @@ def _fit_logistic(values: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _calibrate(model: LanguageModel, unseen: DataFrame, max_rows: int) -> LanguageModel:
+def _calibrate(model: LanguageModel, unseen: DataFrame, max_rows: int, unknown_share: float) -> LanguageModel:
     """Fit the probabilities on labelled texts that the models have not seen, with Platt's smoothed targets.
 
     The same texts read backwards stand for unknown languages: familiar letters in an unfamiliar order.
@@ -123,6 +123,7 @@ def _calibrate(model: LanguageModel, unseen: DataFrame, max_rows: int) -> Langua
     both = np.concatenate([forwards, backwards])
     ratios = both.min(axis=1) / np.take(typical, both.argmin(axis=1))
     intercept, slope = _fit_logistic(ratios, np.repeat([1 - doubt, doubt], rows.num_rows))
+    intercept += np.log((1 - unknown_share) / unknown_share)
     return replace(model, typical=typical, sharpness=sharpness, intercept=intercept, slope=slope)
 
 
@@ -132,19 +133,21 @@ def train_language_model(
     order: int = 4,
     texts_per_language: int = 2000,
     max_cells: int = 2**21,
+    unknown_share: float = 0.1,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Learn every language in ``lang_col`` from a sample of about ``texts_per_language`` distinct, whole texts.
 
-    Four fifths of the sample are counted, and the rest calibrates. A model keeps the most frequent grams for which
-    grams times languages stays within ``max_cells``, so its size is bounded whatever the texts.
+    Four fifths of the sample are counted. The rest calibrates the scores, for a corpus of which ``unknown_share`` is
+    expected to be in other languages. A model keeps the most frequent grams for which grams times languages stays
+    within ``max_cells``, so its size is bounded whatever the texts.
 
     Rows without a language or without a letter teach nothing, and repeated texts count once. If nothing is left, the
     model knows no language. If under twenty texts are left to calibrate, it rejects no text that has a letter.
     """
-    if order < 2:
-        raise ValueError("the order must be at least 2")
+    if order < 2 or not 0 < unknown_share < 1:
+        raise ValueError("the order must be at least 2, and the unknown share between 0 and 1")
     labelled = labelled.select(F.col(quoted(lang_col)).cast("string"), quoted(text_col)).toDF("lang", "text")
     sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -167,7 +170,7 @@ def train_language_model(
     grams = np.asarray(counts["gram"]).astype(f"<U{order}").view(np.uint32).reshape(-1, order)
     models = CharacterModels(numbers, grams, np.asarray(counts["n"]))
     model = LanguageModel(languages.tolist(), models, typical=[1.0] * len(languages))
-    return _calibrate(model, sample.where(calibrates), max_cells // len(languages))
+    return _calibrate(model, sample.where(calibrates), max_cells // len(languages), unknown_share)
 
 
 def identify_languages(
