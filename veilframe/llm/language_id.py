@@ -115,9 +115,12 @@ def _calibrate(model: LanguageModel, unseen: DataFrame, max_rows: int, unknown_s
     doubt = 1 / (rows.num_rows + 2)
 
     evidence = -np.sqrt(np.asarray(rows["length"]))[:, None] * forwards
-    targets = is_own * (1 - doubt) + doubt / len(model.languages)
-    trials = np.geomspace(1e-3, 10, 81)
-    sharpness = max(trials, key=lambda trial: (targets * np.log(_softmax(trial * evidence) + 1e-300)).sum())
+
+    def log_posterior(sharpness: float) -> float:
+        """Any label may be wrong, so no single text outweighs the others. The prior is exponential."""
+        return np.log((1 - doubt) * _softmax(sharpness * evidence)[is_own] + doubt).sum() - sharpness
+
+    sharpness = max(np.geomspace(1e-3, 10, 81), key=log_posterior)
 
     typical = [np.median(column[own] if own.any() else forwards[is_own]) for column, own in zip(forwards.T, is_own.T)]
     both = np.concatenate([forwards, backwards])
