@@ -171,7 +171,7 @@ def test_a_table_that_fails_its_check_is_not_published(spark, output):
     for wards in ({"a": "xy", "b": "x"}, {"a": "xy", "b": "xx"}):
         with pytest.raises(GuaranteeError):
             store.publish(patients(spark, **wards), output, check=lambda rows: suppression.verify(rows, guarantee))
-    assert store.versions(spark, output) == []
+    assert store.published_path(spark, output) is None
 
 
 def test_reidentification_report_writes_no_direct_identifier(spark, tiny, output):

@@ -7,6 +7,7 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, plan_of, rows_of
@@ -82,6 +83,47 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, output):
     assert_rows(store.publish(spark.range(1), output), [(0,)])
 
 
+def test_a_stop_between_the_two_renames_loses_nothing(spark, output, monkeypatch):
+    store.publish(spark.range(3), output)
+    commit = store._commit
+
+    def stop_before_the_new_rows_arrive(session, source, target):
+        if target == output:
+            raise OSError("stopped")
+        commit(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(store, "_commit", stop_before_the_new_rows_arrive)
+        store.publish(spark.range(100), output)
+    assert store.read_published(spark, output).count() == 3
+    store.publish(spark.range(1), output)
+    assert spark.read.parquet(output).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (census.census_csv_load, "census"),
+        (census.l_diverse_release, "release"),
+        (images.image_store_load, "images"),
+        (runs.run_summary_load, "runs"),
+    ],
+)
+def test_after_a_rerun_any_reader_finds_each_row_once(spark, tiny, output, job, table):
+    job(spark, tiny, output=output)
+    first = spark.read.parquet(f"{output}/{table}").collect()
+    job(spark, tiny, output=output)
+    assert_rows(spark.read.parquet(f"{output}/{table}"), first)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(output, table).rglob("*.parquet")) == len(first) > 0
+
+
+def test_a_stricter_release_leaves_no_row_of_the_laxer_one(spark, tiny, output):
+    for k in (2, 7):
+        census.k_anonymous_release(spark, tiny, output=output, k=k)
+        sizes = spark.read.parquet(f"{output}/release").groupBy("zip", "age", "sex").count()
+        assert k <= sizes.agg({"count": "min"}).first()[0] < 2 * k
+
+
 def test_a_batch_is_stored_once(spark, output):
     assert store.read_batches(spark, output, "id bigint").count() == 0
     assert store.append_batch(spark.range(1), output, 0)

@@ -63,7 +63,7 @@ def survey_private_release(
     """
     require_positive(wage_epsilon=wage_epsilon, hours_epsilon=hours_epsilon, renyi_budget=renyi_budget)
     output = output_folder(spark, output)
-    if store.versions(spark, f"{output}/release"):
+    if store.published_path(spark, f"{output}/release"):
         return store.read_published(spark, f"{output}/release")
 
     epsilon_each = wage_epsilon / (len(caps) + 1)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilframe.operators import experiments
 from veilframe.runtime import output_folder
 from veilframe.sources import run_files, run_reports, store
 from veilframe.sources.quarantine import publish_load
-from veilframe.sources.tables import read_table
+from veilframe.sources.tables import SCHEMAS, read_table
 
 SETTING = ["study_id", "method", "dataset", "epochs", "nb_teachers", "target_eps"]
 
@@ -16,18 +17,48 @@ def _files(spark: SparkSession, tables: str, suffix: str) -> DataFrame:
     return read_table(spark, tables, "run_files").where(F.col("file_path").endswith(suffix))
 
 
-def run_summary_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+def _sweep_summaries(spark: SparkSession, sweeps: str, study_id: int) -> DataFrame:
+    """The summaries anywhere under a sweep's output folder, like rows of ``run_files``."""
+    method = F.regexp_extract("file_path", "/by_method=([^/]*)/[^/]*$", 1)
+    described = {"file_id": F.xxhash64("file_path"), "study_id": F.lit(study_id).cast("bigint"), "method": method}
+    return run_files.read_files(spark, sweeps, "*.tsv").withColumns(described)
+
+
+def run_summary_load(
+    spark: SparkSession, tables: str, *, output: str | None = None, sweeps: str | None = None, study_id: int = 0
+) -> DataFrame:
     """Bring the lines of all sweep summaries into one typed table, whatever their columns are called.
 
+    They come from the ``run_files`` table or, as study ``study_id``, from the files under the folder ``sweeps``.
     Writes ``runs``: finished and failed runs, and a quarantine with each malformed line's path, number and text.
     """
     is_whole = F.col("outcome") != "malformed"
-    lines = run_files.parse_summaries(_files(spark, tables, "summary.tsv"))
+    files = _sweep_summaries(spark, sweeps, study_id) if sweeps else _files(spark, tables, "summary.tsv")
+    lines = run_files.parse_summaries(files)
     lines = lines.withColumn("line", F.when(~is_whole, F.col("line")))
     load = publish_load(lines, f"{output_folder(spark, output)}/runs", accept=is_whole)
     return load.all_rows().select("file_id", "line_no", "study_id", "method", "outcome", *run_files.SUMMARY_COLUMNS)
 
 
+def load_study(spark: SparkSession, study: str, study_id: int = 0) -> DataFrame:
+    """Turn the summaries that sweeps left under the folder ``study`` into a ``run_results`` table there.
+
+    The comparison and interpolation jobs can then take that folder as their tables. Each load replaces the table, so
+    no run is stored twice. A run's id is the time of its file in milliseconds, followed by 21 bits that tell it apart.
+    """
+    files = run_files.read_files(spark, study, "*.tsv")
+    lines = run_files.parse_summaries(files, run_files.SUMMARY_COLUMNS | run_files.RUN_SETTINGS)
+    runs = lines.where("outcome != 'malformed'").withColumns(
+        {
+            "run_id": F.expr("shiftleft(unix_millis(written_at), 21) + pmod(hash(file_path) + 0L + line_no, 1 << 21)"),
+            "study_id": F.lit(study_id).cast("bigint"),
+            "finished_at": F.expr("convert_timezone('UTC', written_at)"),
+        }
+    )
+    columns = StructType.fromDDL(SCHEMAS["run_results"]).names
+    return store.publish(runs.select(*columns), f"{study}/run_results.parquet")
+
+
 def run_metrics_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Bring the runs' JSON metrics files into one table, with common names for epsilon and accuracy.
 
@@ -53,7 +84,7 @@ def merge_results(candidates: DataFrame, table: str) -> DataFrame:
     go to a file, then to the higher source, then to the later line.
     """
     spark = candidates.sparkSession
-    if store.versions(spark, table):
+    if store.published_path(spark, table):
         candidates = candidates.unionByName(store.read_published(spark, table, candidates.schema))
     result = F.struct(*[column for column in candidates.columns if column not in SETTING])
     precedence = F.struct("recorded_at", F.col("origin") == "file", "source_id", "line_no")
@@ -64,7 +95,7 @@ def merge_results(candidates: DataFrame, table: str) -> DataFrame:
 def run_results_upsert(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Keep one current result per experiment setting, from the stored runs and from new summary files.
 
-    Writes ``current_results``. Each merge is a new version, so a stop in the middle leaves the last one readable.
+    Writes ``current_results``. Each merge replaces it whole, so a stop in the middle leaves the last one readable.
     """
     table = f"{output_folder(spark, output)}/current_results"
     stored = read_table(spark, tables, "run_results").where("status = 'OK'")

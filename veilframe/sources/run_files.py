@@ -24,6 +24,15 @@ SUMMARY_COLUMNS = {
     "wall_time_s": ("double", ["wall_time_s"]),
 }
 
+# The further columns that this library's own sweeps write.
+RUN_SETTINGS = {
+    "method": ("string", ["method"]),
+    "train_rows": ("bigint", ["train_images"]),
+    "batch_size": ("int", ["batch_size"]),
+    "lr": ("double", ["lr"]),
+    "status": ("string", ["status"]),
+}
+
 METRICS_SCHEMA = (
     "dataset string, epochs int, nb_teachers int, noise_scale double, epsilon double, achieved_epsilon double, "
     "delta double, student_accuracy double, final_accuracy double"
@@ -37,9 +46,9 @@ _EPOCH_LINE = (
 )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder``: ``file_path``, ``written_at`` and ``body``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """One row per file under ``folder`` whose name fits ``pattern``: ``file_path``, ``written_at`` and ``body``."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.selectExpr("path AS file_path", "modificationTime AS written_at", "string(content) AS body")
 
 
@@ -53,17 +62,17 @@ def _header_position(names: list[str]) -> Column:
     return F.expr(f"int(coalesce({found}))")
 
 
-def parse_summaries(files: DataFrame) -> DataFrame:
+def parse_summaries(files: DataFrame, wanted: dict[str, tuple[str, list[str]]] = SUMMARY_COLUMNS) -> DataFrame:
     """One row per non-empty line after the header of tab-separated summaries, whatever columns each file has.
 
     ``outcome`` is ``malformed`` for a line with another number of cells than its header, else ``ok`` or ``failed``
     by its status. Absent, empty, ``-`` and unreadable cells are null, as are all cells of a malformed line.
     """
-    columns = SUMMARY_COLUMNS | {"status": ("string", ["status"])}
+    columns = wanted | {"status": RUN_SETTINGS["status"]}
     cells = {name: F.expr(f"if(_whole, get(_cells, {name} - 1), NULL)") for name in columns}
     typed = [
         (F.when(~F.col(name).isin("", MISSING), F.col(name)) if kind == "string" else read_number(F.col(name), kind))
-        for name, (kind, _) in SUMMARY_COLUMNS.items()
+        for name, (kind, _) in wanted.items()
     ]
     outcome = "CASE WHEN NOT _whole THEN 'malformed' WHEN status = 'OK' THEN 'ok' ELSE 'failed' END AS outcome"
     return (
@@ -80,7 +89,7 @@ def parse_summaries(files: DataFrame) -> DataFrame:
             F.expr("_index + 1 AS line_no"),
             "line",
             F.expr(outcome),
-            *[value.alias(name) for name, value in zip(SUMMARY_COLUMNS, typed)],
+            *[value.alias(name) for name, value in zip(wanted, typed)],
         )
     )
 

@@ -1,23 +1,24 @@
 """All-or-nothing writes of plain Parquet, JSON or text folders.
 
 Spark's overwrite mode deletes the old table before the new one exists, and its append mode shows half-finished
-jobs. Here a write goes to a hidden folder inside the table and is renamed into place once it is complete:
+jobs. Here a write goes to a hidden folder and is renamed into place once it is complete:
 
-* :func:`publish` adds ``<table>/version=N``; the highest version is the table.
+* :func:`publish` replaces the table's folder, which any reader can open. It only ever holds the current rows.
 * :func:`append_batch` adds ``<table>/batch=N``; all batches together are the table.
 
-Nothing is ever deleted, so retention is the owner's decision. Like a streaming checkpoint, a table needs a file
-system with atomic renames and one writer at a time.
+A replaced table is kept beside it, as ``_<table>.superseded/N``, so retention is the owner's decision. Like a streaming
+checkpoint, a table needs a file system with atomic renames and one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilframe.runtime import local_table
+from veilframe.runtime import local_table, shared_folder
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,9 +40,10 @@ def _numbered(spark: SparkSession, table: str, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """The published versions of a table, ascending."""
-    return _numbered(spark, table, "version=")
+def _beside(table: str, purpose: str) -> str:
+    """A hidden sibling of the table's folder."""
+    parent, slash, name = table.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.{purpose}"
 
 
 def batches(spark: SparkSession, table: str) -> list[int]:
@@ -50,13 +52,14 @@ def batches(spark: SparkSession, table: str) -> list[int]:
 
 
 def _stage(df: DataFrame, table: str, partition_by: Sequence[str], file_format: str) -> str:
-    staging = f"{table}/_staging/{uuid.uuid4().hex}"
+    staging = f"{_beside(table, 'staging')}/{uuid.uuid4().hex}"
     df.write.format(file_format).partitionBy(*partition_by).save(staging)
     return staging
 
 
 def _commit(spark: SparkSession, staging: str, target: str) -> None:
     file_system, destination = _locate(spark, target)
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
     if file_system.exists(destination) or not file_system.rename(_locate(spark, staging)[1], destination):
         raise OSError(f"could not commit {target}; is another job writing to this table?")
 
@@ -81,24 +84,30 @@ def publish(
     staging = _stage(df, table, partition_by, file_format)
     if check:
         check(_read_like(df, staging, file_format))
-    target = f"{table}/version={max(versions(spark, table), default=0) + 1}"
-    _commit(spark, staging, target)
-    return _read_like(df, target, file_format)
+    if exists(spark, table):
+        superseded = _beside(table, "superseded")
+        _commit(spark, table, f"{superseded}/{max(_numbered(spark, superseded, ''), default=0) + 1}")
+    _commit(spark, staging, table)
+    return _read_like(df, table, file_format)
 
 
-def published_path(spark: SparkSession, table: str) -> str:
-    """The folder of the table's current version, which is the one to hand to its readers."""
-    published = versions(spark, table)
-    if not published:
-        raise FileNotFoundError(f"nothing has been published to {table}")
-    return f"{table}/version={published[-1]}"
+def published_path(spark: SparkSession, table: str) -> str | None:
+    """The folder with the table's current rows, or None if nothing has been published.
+
+    That is the table's own, unless a job stopped between the two renames of a replacement. The last version then
+    still counts.
+    """
+    if exists(spark, table):
+        return table
+    earlier = _numbered(spark, _beside(table, "superseded"), "")
+    return f"{_beside(table, 'superseded')}/{earlier[-1]}" if earlier else None
 
 
 def read_published(
     spark: SparkSession, table: str, schema: StructType | str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the table's current version."""
-    return spark.read.load(published_path(spark, table), format=file_format, schema=schema)
+    """Read the table's current rows."""
+    return spark.read.load(published_path(spark, table) or table, format=file_format, schema=schema)
 
 
 def append_batch(df: DataFrame, table: str, batch: int | None = None, *, partition_by: Sequence[str] = ()) -> bool:
@@ -112,12 +121,31 @@ def append_batch(df: DataFrame, table: str, batch: int | None = None, *, partiti
     return True
 
 
-def read_batches(spark: SparkSession, table: str, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, table: str, schema: str, numbers: Sequence[int] | None = None, *, skip_damaged: bool = False
+) -> DataFrame:
     """Read the given batches, or all committed ones, with their ``batch`` number. Other batches are not listed."""
     numbers, schema = batches(spark, table) if numbers is None else numbers, f"{schema}, batch bigint"
     if not numbers:
         return local_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/batch={n}" for n in numbers])
+    reader = spark.read.schema(schema).options(basePath=table, ignoreCorruptFiles=skip_damaged)
+    return reader.parquet(*[f"{table}/batch={number}" for number in numbers])
+
+
+@contextmanager
+def scratch_parts(df: DataFrame, part: str) -> Iterator[Callable[[int], DataFrame]]:
+    """Lay ``df`` out by the integer column ``part`` for the length of a ``with`` block; gives a reader of one part.
+
+    The files are in a new folder inside the shared one, which is removed afterwards.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        df.hint("rebalance", part).write.partitionBy(part).parquet(folder)
+        yield lambda number: spark.read.schema(df.drop(part).schema).parquet(f"{folder}/{part}={number}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def folder_name(value: str | Column) -> Column:
