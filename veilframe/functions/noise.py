@@ -1,8 +1,8 @@
 """Random draws that are a function of a secret seed and of the row they belong to.
 
 ``rand()`` depends on partitioning, so a retried task or a second action can publish a second draw of the same
-figure and silently spend the budget twice. Here a row's key is the SHA-256 digest of the seed, a label naming the
-release and the row's identity, and every draw of that row is expanded from the digest.
+figure and silently spend the budget twice. Here a row's key joins a digest of the seed and of a label naming the
+release with the row's identity. Every draw is 60 bits cut from the SHA-256 of a counter and that key.
 
 The draws are given as SQL text, so that a row's dozens of draws reach the JVM as one compiled expression.
 
@@ -20,6 +20,9 @@ from veilframe.functions.literals import number_sql, quoted
 
 SEED_VARIABLE = "VEILFRAME_SEED"
 
+_DRAW_BITS, _DRAWS_PER_DIGEST = 60, 4
+_CHANCE_DIGITS = 8
+
 
 def resolve_seed(seed: str | None) -> str:
     """The given seed, else the one in the ``VEILFRAME_SEED`` environment variable, else a fresh random secret."""
@@ -44,34 +47,47 @@ def key_sql(seed: str | None, label: object, *identity: str) -> str:
         text = f"string({quoted(column)})"
         # The length keeps ("a:b", "c") apart from ("a", "b:c"), and null apart from every string.
         parts += [f"string(coalesce(octet_length({text}), -1))", text]
-    # The digest is never null. Saying so spares every draw a null check.
-    return f"coalesce(sha2(concat_ws(':', {', '.join(parts)}), 256), '')"
+    return f"concat_ws(':', {', '.join(parts)})"
 
 
-def _bits(key: str, *slot: int) -> str:
-    return f"xxhash64({', '.join(map(str, slot))}, {key})"
+def _bits(key: str, use: str, slot: int) -> str:
+    """A uniform integer of ``_DRAW_BITS`` bits. Neighbouring slots share a digest, which Spark computes only once."""
+    counter, part = divmod(slot, _DRAWS_PER_DIGEST)
+    digest, digits = f"sha2(concat('{use}{counter}:', {key}), 256)", _DRAW_BITS // 4
+    return f"bigint(conv(substring({digest}, {1 + part * digits}, {digits}), 16, 10))"
 
 
-def uniform_sql(key: str, *slot: int) -> str:
-    """A uniform draw strictly between 0 and 1; ``slot`` tells the draws of one row apart."""
-    return f"((shiftrightunsigned({_bits(key, *slot)}, 12) + 0.5D) * {number_sql(2.0**-52)})"
+def uniform_sql(key: str, slot: int, use: str = "u") -> str:
+    """A uniform draw strictly between 0 and 1; ``slot`` and ``use`` tell the draws of one row apart."""
+    return f"((shiftright({_bits(key, use, slot)}, {_DRAW_BITS - 52}) + 0.5D) * {number_sql(2.0**-52)})"
 
 
 def integer_sql(key: str, bound: int, slot: int) -> str:
-    """A uniform integer in ``[0, bound)``; for a 32-bit bound the modulo bias is below 2^-32."""
-    return f"pmod({_bits(key, slot)}, {bound:d}L)"
+    """A uniform integer in ``[0, bound)``; for a 32-bit bound the modulo bias is below 2^-28."""
+    return f"({_bits(key, 'i', slot)} % {bound:d}L)"
+
+
+def chance_digits_sql(key: str, count: int) -> str:
+    """Random hexadecimal digits, as bytes, from which :func:`chance_sql` can make ``count`` draws."""
+    digests = (f"sha2(concat('c{counter}:', {key}), 256)" for counter in range(math.ceil(count * _CHANCE_DIGITS / 64)))
+    return f"coalesce(binary(concat({', '.join(digests)})), X'')"
 
 
-def chance_sql(key: str, probability: float, slot: int) -> str:
-    """True with the given probability."""
-    return "true" if probability >= 1 else f"({_bits(key, slot)} < {math.ceil(probability * 2**64) - 2**63}L)"
+def chance_sql(digits: str, probability: float, slot: int) -> str:
+    """True with the given probability, rounded up to 32 bits. Digits compare as their values do, so none is parsed."""
+    threshold = math.ceil(probability * 16**_CHANCE_DIGITS)
+    if threshold >= 16**_CHANCE_DIGITS:
+        return "true"
+    drawn = f"substring({digits}, {1 + slot * _CHANCE_DIGITS}, {_CHANCE_DIGITS})"
+    return f"({drawn} < binary('{threshold:0{_CHANCE_DIGITS}x}'))"
 
 
 def laplace_sql(key: str, slot: int = 0) -> str:
     """A Laplace draw of scale 1, as the difference of two exponential draws."""
-    return f"ln({uniform_sql(key, slot, 0)} / {uniform_sql(key, slot, 1)})"
+    return f"ln({uniform_sql(key, 2 * slot, 'l')} / {uniform_sql(key, 2 * slot + 1, 'l')})"
 
 
 def gaussian_sql(key: str, slot: int = 0) -> str:
     """A standard normal draw, by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln({uniform_sql(key, slot, 0)})) * cos(2 * pi() * {uniform_sql(key, slot, 1)}))"
+    radius, angle = (uniform_sql(key, 2 * slot + half, "g") for half in (0, 1))
+    return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.noise import chance_sql, key_sql
+from veilframe.functions.noise import chance_digits_sql, chance_sql, key_sql
 from veilframe.validation import require_positive
 
 
@@ -54,10 +54,10 @@ class UnaryEncoding:
 
 def randomize(df: DataFrame, key: str, code: str, encoding: UnaryEncoding, seed: str | None = None) -> DataFrame:
     """Add each respondent's report as ``bits``; null where the code is out of range."""
-    flips = [chance_sql("_key", encoding.flip_probability, slot) for slot in range(encoding.slots)]
+    flips = [chance_sql("_digits", encoding.flip_probability, slot) for slot in range(encoding.slots)]
     bits = [f"(_slot = {slot}) != {flipped}" for slot, flipped in enumerate(flips)]
     own = {
-        "_key": F.expr(key_sql(seed, ("report", code, encoding), key)),
+        "_digits": F.expr(chance_digits_sql(key_sql(seed, ("report", code, encoding), key), encoding.slots)),
         "_slot": F.coalesce(encoding.slot(code), F.lit(-1)),
     }
     report = F.expr(f"if(_slot < 0, NULL, CAST(array({', '.join(bits)}) AS array<int>))")
