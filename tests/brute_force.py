@@ -56,12 +56,21 @@ class Sensitivity:
     def __init__(self, sigma, order, classes):
         self.sigma, self.order, self.rivals = sigma, order, classes - 1
         self.worst = order / sigma**2
-        low, high = 1e-300, math.exp(-max(1 + 1 / sigma, (order - 0.99) / sigma) ** 2)
+        low, high = 1e-300, math.exp(-((max(order - 1, 1.001) / sigma) ** 2))
         for _ in range(100):
             middle = math.sqrt(low) * math.sqrt(high)
             low, high = (low, middle) if self.bound(middle) >= self.worst else (middle, high)
         self.knee = high
-        self.foot = self.after_one_vote(high, +1)
+        # The steepest step ends at the knee or somewhere below it. Ternary search over ln q finds where.
+        low, high = max(-((math.sqrt(-math.log(high)) + order / sigma + 2) ** 2), -650), math.log(high)
+        for _ in range(70):
+            left, right = (2 * low + high) / 3, (low + 2 * high) / 3
+            low, high = (low, right) if self.rise(left) > self.rise(right) + 1e-15 else (left, high)
+        self.crest = math.exp(high)
+        self.foot = self.after_one_vote(self.crest, +1)
+
+    def rise(self, log_q):
+        return self.bound(math.exp(log_q)) - self.bound(self.after_one_vote(math.exp(log_q), +1))
 
     def bound(self, q):
         mu, power = self.sigma * math.sqrt(-math.log(q)), self.order - 1
@@ -73,18 +82,19 @@ class Sensitivity:
         return self.rivals / 2 * math.erfc(x + direction / self.sigma)
 
     def at(self, q):
-        q = self.foot if self.foot <= q <= self.knee else q
+        q = self.foot if self.foot <= q <= self.crest else q
         around = self.after_one_vote(q, +1), q, self.after_one_vote(q, -1)
         lower, here, upper = (self.bound(p) if p < self.knee * (1 - 1e-11) else self.worst for p in around)
         return max(upper - here, here - lower)
 
     def by_distance(self, votes, teachers):
         votes, path = sorted(votes, reverse=True), [float(flip_bound(votes, self.sigma))]
-        direction = 1 if path[0] > self.knee else -1
-        while path[-1] > self.knee and votes[1] if direction == 1 else path[-1] < self.foot:
+        direction = 1 if path[0] > self.crest else -1
+        while path[-1] > self.crest and votes[1] if direction == 1 else path[-1] < self.foot:
             votes = sorted([votes[0] + direction, votes[1] - direction, *votes[2:]], reverse=True)
             path.append(float(flip_bound(votes, self.sigma)))
-        return [self.at(q) for q in path] + [self.at(self.foot)] * (teachers - len(path))
+        on_the_way = [self.at(q) for q in path if (q > self.crest if direction == 1 else q < self.foot)]
+        return on_the_way + [self.at(self.foot)] * (teachers - len(on_the_way))
 
 
 sensitivity = cache(Sensitivity)

@@ -1,5 +1,6 @@
 """The accountants against brute force, on ordinary, tied, unanimous and extreme votes."""
 
+import itertools
 import json
 import math
 from collections import defaultdict
@@ -13,7 +14,7 @@ from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows, rows_of
 from veilframe.accounting import calibration, labellings, sampled_gaussian, smoothing, worst_case
 from veilframe.accounting.renyi import ORDERS
-from veilframe.accounting.vote_bounds import LARGEST_STEP, CostCurves, unanimous
+from veilframe.accounting.vote_bounds import CostCurves, Histograms, log_flip_bound, query_costs, unanimous
 from veilframe.functions import normal_tail
 from veilframe.functions.literals import number_array
 from veilframe.plans import votes as jobs
@@ -211,22 +212,43 @@ def test_local_sensitivity_at_every_distance(spark, ordinary):
         for order in (2.0, 8.0, 64.0):
             bounds = brute.sensitivity(query["sigma"], order, 10).by_distance(query["votes"], teachers)
             expected += [(query["query_id"], query["labelling_id"], order, d, bound) for d, bound in enumerate(bounds)]
-    assert_rows(jobs.gnmax_local_sensitivity(spark, ordinary, orders=(2.0, 8.0, 64.0)).drop("proven"), expected, 1e-7)
+    assert_rows(jobs.gnmax_local_sensitivity(spark, ordinary, orders=(2.0, 8.0, 64.0)), expected, 1e-7)
 
 
-def test_local_sensitivity_covers_every_real_neighbour(spark, make_tables):
-    histograms = [ten(a, b, 60 - a - b) for a in range(20, 61, 2) for b in range(0, 61 - a, 5)]
-    tables = make_tables(saved_votes=saved_votes({1: [(votes, 6.0) for votes in histograms]}))
-    bounds = jobs.gnmax_local_sensitivity(spark, tables).where("distance = 0").orderBy("query_id").collect()
+def real_sensitivities(votes, sigma, rivals):
+    """Per order, the largest real move of the cost by one vote, among all histograms within each distance.
 
-    def cost(votes):
-        return brute.query_cost(brute.flip_bound(votes, 6.0), 6.0, 8)
+    Votes move between the first ``rivals`` classes. The costs are those of the tested accountant.
+    """
+    teachers = sum(votes)
+    free = np.indices([teachers + 1] * (rivals - 1)).reshape(rivals - 1, -1).T
+    free = free[free.sum(axis=1) <= teachers]
+    histograms = np.pad(np.c_[free, teachers - free.sum(axis=1)], ((0, 0), (0, len(votes) - rivals)))
 
-    for votes, row in zip(histograms, bounds, strict=True):
-        moves = [
-            np.eye(10, dtype=int)[to] - np.eye(10, dtype=int)[away] for away in np.flatnonzero(votes) for to in range(5)
-        ]
-        assert max(abs(cost((votes + move).tolist()) - cost(votes)) for move in moves) <= row.local_sensitivity + 1e-12
+    def costs(rows):
+        return query_costs(log_flip_bound(-np.sort(-rows), sigma), sigma, np.array(SIX_ORDERS))
+
+    own, steps, unit = costs(histograms), 0, np.eye(len(votes), dtype=int)
+    for away, to in itertools.permutations(range(rivals), 2):
+        moved = histograms + (unit[to] - unit[away]) * (histograms[:, [away]] > 0)
+        steps = np.maximum(steps, np.abs(costs(moved) - own))
+    distances = np.abs(histograms - votes).sum(axis=1) // 2
+    return np.array([steps[distances <= distance].max(axis=0) for distance in range(teachers)]).T
+
+
+def test_sensitivities_cover_every_real_neighbour_at_every_distance_and_order(spark, make_tables):
+    cases = [((100, 100), 3.0, 3), ((130, 70), 6.7, 3), ((200,), 20.0, 3), ((30, 6, 3, 1), 1.4, 4), ((20, 20), 6.0, 4)]
+    cases = [([*counts] + [0] * (10 - len(counts)), sigma, rivals) for counts, sigma, rivals in cases]
+    tables = make_tables(saved_votes=saved_votes({number: [case[:2]] for number, case in enumerate(cases)}))
+    local = by_key(jobs.gnmax_local_sensitivity(spark, tables), "labelling_id", "rdp_order", "distance")
+    smooth = by_key(jobs.smooth_sensitivity(spark, tables), "labelling_id", "rdp_order", "scope")
+    for number, case in enumerate(cases):
+        for order, real in zip(SIX_ORDERS, real_sensitivities(*case)):
+            bounds = np.array([local[number, order, distance].local_sensitivity for distance in range(len(real))])
+            assert (real <= bounds * (1 + 1e-9) + 1e-12).all()
+            discounted = (real * np.exp(-0.49 / order * np.arange(len(real)))).max()
+            for scope in ("query", "labelling"):
+                assert discounted <= smooth[number, order, scope].smooth_sensitivity * (1 + 1e-9) + 1e-12
 
 
 def test_smooth_sensitivity_per_query_and_per_labelling(spark, ordinary, monkeypatch):
@@ -239,7 +261,7 @@ def test_smooth_sensitivity_per_query_and_per_labelling(spark, ordinary, monkeyp
         expected += [
             (scope, labelling, query, o, 0.49 / o, brute.smooth_sensitivity(members, teachers, o)) for o in SIX_ORDERS
         ]
-    assert_rows(jobs.smooth_sensitivity(spark, ordinary).drop("proven"), expected, 1e-7)
+    assert_rows(jobs.smooth_sensitivity(spark, ordinary), expected, 1e-7)
 
 
 def test_epsilon_with_publication_cost(spark, ordinary, monkeypatch):
@@ -269,35 +291,58 @@ def test_skipping_hopeless_orders_changes_no_epsilon(spark, small):
 
 
 def test_a_published_epsilon_carries_noise_in_proportion_to_its_smooth_sensitivity(spark, make_tables):
-    queries = ORDINARY[1][:3]
-    independent, unproven = {0: ORDINARY[4]}, {-1: [(ten(50), 3.0)]}
-    tables = make_tables(saved_votes=saved_votes(dict.fromkeys(range(1, 601), queries) | independent | unproven))
-    published = by_key(jobs.releasable_epsilon(spark, tables, order=8, seed="made up for the tests"), "labelling_id")
-    assert published.pop(-1).noisy_epsilon is None
-    assert published.pop(0)[2:] == pytest.approx((0, 2 * 8 / 31**2 + math.log(1e5) / 7))
-
-    charge = 8 * math.exp(0.98 / 8) / 4**2 + (0.49 - math.log(0.02) / 2) / 7
-    spent = sum(brute.query_cost(brute.flip_bound(votes, sigma), sigma, 8) for votes, sigma in queries)
-    draws = np.array([row.noisy_epsilon - (spent + charge + math.log(1e5) / 7) for row in published.values()])
-    draws /= 4 * brute.smooth_sensitivity(queries, 200, 8)
-    assert published[1].publication_cost == pytest.approx(charge)
-    assert (draws.mean(), draws.std()) == pytest.approx((0, 1), abs=0.13)
+    queries = [(ten(200), 20.0)] * 60 + [(ten(140, 60), 20.0)] * 140
+    tables = make_tables(saved_votes=saved_votes(dict.fromkeys(range(400), queries)))
+    published = jobs.releasable_epsilon(spark, tables, agreement=0.8, seed="made up for the tests").collect()
+    ((order, charge),) = {(row.rdp_order, row.publication_cost) for row in published if row.is_estimate}
+    multiplier = math.sqrt(order * math.exp(0.98 / order) / (charge - (0.49 - math.log(0.02) / 2) / (order - 1)))
+    spent = sum(brute.query_cost(brute.flip_bound(votes, sigma), sigma, order) for votes, sigma in queries)
+    least, deviation = charge + math.log(1e5) / (order - 1), multiplier * brute.smooth_sensitivity(queries, 200, order)
+    draws = np.random.default_rng(0).normal(least + spent, deviation, 100_000)
+    expected = draws.clip(least, published[0].worst_case_epsilon + charge)
+    figures = np.array([row.epsilon for row in published])
+    figures = (figures - expected.mean()) / expected.std()
+    assert (figures.mean(), figures.std()) == pytest.approx((0, 1), abs=0.13)
+
+
+def test_published_epsilons_are_usable_and_their_settings_ignore_the_votes(spark, small, make_tables):
+    worst = by_key(jobs.worst_case_epsilon(spark, small), "labelling_id")
+    independent = {row.labelling_id for row in jobs.data_dependence_screen(spark, small).collect() if row[-1]}
+    for seed in ("one", "two", "three"):
+        published = jobs.releasable_epsilon(spark, small, seed=seed).collect()
+        assert independent and any(row.is_estimate for row in published)
+        for row in published:
+            assert row.worst_case_epsilon == pytest.approx(worst[row.labelling_id].epsilon)
+            assert row.publication_cost < row.epsilon <= row.worst_case_epsilon + row.publication_cost
+            if row.labelling_id in independent:
+                assert (row.epsilon, row.is_estimate, row.publication_cost) == (row.worst_case_epsilon, False, 0)
+    unanimous_votes = [row | {"votes": ten(sum(row["votes"]))} for row in read_rows(small, "saved_votes")]
+    settings = jobs.releasable_epsilon(spark, make_tables(saved_votes=unanimous_votes)).drop("epsilon")
+    assert_rows(settings, [[row[name] for name in settings.columns] for row in published])
+
+
+def test_confident_labels_abstain_as_often_as_expected_and_pay_only_for_answers(spark, make_tables, output):
+    labelled = {1: [(ten(70, 30), 10.0)] * 2000, 2: [(ten(100), 5.0), (ten(34, 33, 33), 5.0)]}
+    tables = make_tables(saved_votes=saved_votes(labelled) * 2)
+    outcomes = jobs.confident_labels(spark, tables, output=output, seed="made up for the tests")
+    assert outcomes.columns == spark.read.parquet(f"{output}/releasable/outcomes").columns
+    assert_rows(outcomes.where("labelling_id = 2").drop("query_id"), [(2, True, 1), (2, False, None)])
+    answers = outcomes.where("labelling_id = 1 AND answered").count()
+    assert answers == pytest.approx(1000, abs=100)
+    flip = brute.flip_bound(ten(70, 30), 10.0)
+    costs = {o: 2000 * brute.threshold_cost(0, 10.0, o) + answers * brute.query_cost(flip, 10.0, o) for o in ORDERS}
+    spent = spark.read.parquet(f"{output}/private/epsilon").where("labelling_id = 1")
+    assert_rows(spent, [(1, 2000, answers, *brute.best_epsilon(costs))])
 
 
 @pytest.mark.parametrize("classes", [2, 10, 100])
 @pytest.mark.parametrize("sigma", [0.3, 1.0, 2.5, 6.7, *labellings.SIGMA_GRID[::9]])
-def test_the_knee_is_the_steepest_point_wherever_that_is_claimed(sigma, classes):
+def test_steps_only_grow_toward_the_steepest_place_from_both_sides(sigma, classes):
     curves = CostCurves(sigma, classes, np.array(ORDERS))
-    walks = curves.sensitivities(unanimous(1200, classes), 1200)
-    for order, proven, at_knee, (steps,) in zip(ORDERS, curves.steepest_at_knee(), curves.knee_step, walks):
-        assert steps[-1] == at_knee and steps.max() < LARGEST_STEP / sigma**2
-        assert np.diff(steps).min() >= -1e-9 * at_knee if proven else order > 0.75 * sigma
-
-
-def test_an_account_says_whether_its_best_order_rests_on_a_proven_sensitivity(spark, make_tables):
-    labelled = {1: [(ten(100), 3.0)], 2: [(ten(50), 10.0)] * 2000, 3: [(ten(10), 50.0)]}
-    accounts = jobs.gnmax_epsilon_smooth(spark, make_tables(saved_votes=saved_votes(labelled)))
-    assert_rows(accounts.select("labelling_id", "proven"), [(1, False), (2, True), (3, True)])
+    clear_and_level = Histograms(np.vstack([unanimous(1200, classes), np.full(classes, 1200 // classes)]))
+    for steepest, steps in zip(curves.steepest_step, curves.sensitivities(clear_and_level, 1200)):
+        assert steps[0, -1] == steepest and steps.max() <= steepest * (1 + 1e-9) < 2 / sigma**2
+        assert np.diff(steps).min() >= -1e-9 * steepest
 
 
 def test_extreme_noise_gives_finite_smooth_accounts(spark, tables):
@@ -323,7 +368,7 @@ def test_calibrated_noise_achieves_its_epsilon_and_wastes_no_budget(spark, small
 
     assert accounts((row.labelling_id, row.sigma) for row in chosen) == pytest.approx([r.achieved_eps for r in chosen])
     # Epsilon jumps where an order turns data-dependent. Budget may be left over only just above such a jump.
-    short = [row for row in chosen if row.achieved_eps < row.target_eps - 0.1 and row.sigma > calibration.LEAST_SIGMA]
+    short = [row for row in chosen if row.achieved_eps < row.target_eps - 0.1 and row.status != "at_floor"]
     with_less_noise = accounts((row.labelling_id, min(row.sigma / 1.01, row.sigma - 0.01)) for row in short)
     assert all(epsilon > row.target_eps for epsilon, row in zip(with_less_noise, short))
 
@@ -337,12 +382,14 @@ def test_tail_only_calibration_stops_at_the_top_of_the_hump(spark, make_tables):
     assert cautious.sigma == top.trial_sigma and top.epsilon <= cautious.achieved_eps < 8 - 0.1
     # No vote here is close, so the curve stays below the target all the way down.
     assert least.sigma == calibration.LEAST_SIGMA and least.achieved_eps <= 8
+    raised = jobs.calibrate_sigma(spark, tables, targets=(8.0,), least_sigma=2.5).first()
+    assert raised.sigma == 2.5 and {cautious.status, least.status, raised.status} == {"at_floor"}
 
 
 def test_calibration_takes_the_closed_form_for_small_ensembles_and_gives_up_on_tiny_targets(spark, make_tables):
     tables = make_tables(saved_votes=saved_votes({1: [(ten(40, 10), 1.0)] * 1000}))
-    chosen = jobs.calibrate_sigma(spark, tables, targets=(0.01, 1.0, 4.0, 8.0)).select("target_eps", "sigma")
-    assert_rows(chosen, [(0.01, None), (1, 219.17), (4, 58.0), (8, 30.91)])
+    chosen = jobs.calibrate_sigma(spark, tables, targets=(0.01, 1.0, 4.0, 8.0)).select("target_eps", "sigma", "status")
+    assert_rows(chosen, [(0.01, None, "unattainable"), (1, 219.17, "met"), (4, 58.0, "met"), (8, 30.91, "met")])
 
 
 def test_a_missing_ledger_cost_is_never_taken_as_zero(spark, make_tables):

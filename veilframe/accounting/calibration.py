@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings, smoothing, worst_case
 from veilframe.accounting.renyi import DELTA
-from veilframe.functions.literals import each_of, number_array
+from veilframe.functions.literals import each_of, number_array, number_sql
 from veilframe.functions.normal_tail import inverse_log_erfc
 from veilframe.operators.joins import join_null_safe
-from veilframe.runtime import checkpoint, hint_by_size, measure
+from veilframe.runtime import checkpoint
 from veilframe.validation import require_positive
 
-# The search goes no lower than this, and ends once its bracket is narrower than this share.
+# By default the search goes no lower than this. It ends once its bracket is narrower than this share.
 LEAST_SIGMA = 1.0
 SIGMA_PRECISION = 0.01
 
@@ -61,7 +61,7 @@ def _floors(curve: DataFrame, keys: Sequence[str], targets: Sequence[float], tai
 
 
 def _open_searches(
-    blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame
+    blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame, least: float
 ) -> DataFrame:
     """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials."""
     # The answer is usually near or below the worst case, and seldom half as much again.
@@ -74,7 +74,7 @@ def _open_searches(
         .transform(worst_case.with_needed_sigma, delta)
         .withColumn("worst_case_sigma", _hundredths(F.col("needed_sigma")))
         .transform(join_null_safe, floors, [*keys, "target_eps"], "left")
-        .withColumn("floor", F.coalesce("floor", F.least("worst_case_sigma", F.lit(LEAST_SIGMA))))
+        .withColumn("floor", F.greatest("floor", F.least("worst_case_sigma", F.lit(float(least)))))
         .selectExpr(
             "*",
             "coalesce(worst_case_sigma < independent, false) AS data_dependent",
@@ -116,35 +116,41 @@ def calibrate(
     delta: float = DELTA,
     *,
     tolerance: float = 0.1,
+    least_sigma: float = LEAST_SIGMA,
     tail_only: bool = False,
     curve: DataFrame | None = None,
 ) -> DataFrame:
     """Per labelling and ``target_eps``: a ``sigma``, in hundredths, whose ``achieved_eps`` is at most the target.
 
     Where the ``worst_case_sigma`` is so large that the votes cannot matter, that is the answer. Otherwise the
-    result is ``data_dependent``: all open searches try several sigmas in each pass over the ``blocks``, until the
-    epsilon is within ``tolerance`` of the target or the sigma is within 1% of one that fails. A target that no
-    noise can meet gets nulls.
+    result is ``data_dependent``: all open searches try several sigmas in each pass over the ``blocks``. The ``status``
+    tells how a search ended:
 
-    With ``tail_only`` the search stops at the top of the hump, even if that leaves budget unspent. ``curve`` is the
-    result of :func:`labellings.epsilon_by_sigma`, if it is at hand.
+    * ``met``: the epsilon is within ``tolerance`` of the target, or the sigma within 1% of one that fails.
+    * ``at_floor``: even the least sigma that may be tried leaves budget unspent. That is ``least_sigma`` or, with
+      ``tail_only``, the top of the hump.
+    * ``unattainable``: no noise meets the target, and sigma and epsilon are null.
+
+    ``curve`` is the result of :func:`labellings.epsilon_by_sigma`, if it is at hand.
     """
-    require_positive(target=min(targets), tolerance=tolerance)
+    require_positive(target=min(targets), tolerance=tolerance, least_sigma=least_sigma)
     targets, search = sorted(set(map(float, targets))), [*keys, "target_eps"]
     if curve is None:
         loosest = worst_case.with_needed_sigma(blocks.withColumn("target_eps", F.lit(targets[-1])), delta)
         searched = loosest.where(F.col("needed_sigma") < _independent_sigma()).select(*blocks.columns)
         curve = labellings.epsilon_by_sigma(searched, keys, delta=delta)
 
-    searches = checkpoint(_open_searches(blocks, keys, targets, delta, _floors(curve, keys, targets, tail_only)))
-    while size := measure(trials := searches.select(*search, F.explode("trials").alias("sigma"))):
-        work = join_null_safe(blocks.drop("sigma"), hint_by_size(trials, size), keys)
-        passed = (
-            smoothing.smooth_epsilon(work, [*search, "sigma"], delta, ceiling="target_eps")
-            .where("epsilon <= target_eps")
-            .groupBy(*search)
-            .agg(F.collect_list(F.struct("sigma", "epsilon")).alias("passed"))
-        )
-        searches = checkpoint(_narrow(join_null_safe(searches, passed, search, "left"), tolerance))
-    chosen = ["best.sigma", F.col("best.epsilon").alias("achieved_eps")]
-    return searches.select(*search, "queries", *chosen, "worst_case_sigma", "data_dependent")
+    floors = _floors(curve, keys, targets, tail_only)
+    searches = checkpoint(_open_searches(blocks, keys, targets, delta, floors, least_sigma))
+    while not (wanted := searches.select(*search, F.explode("trials").alias("sigma"))).isEmpty():
+        trials = wanted.groupBy(*keys, "sigma").agg(F.max("target_eps").alias("ceiling"))
+        accounts = smoothing.smooth_epsilon(blocks, keys, delta, trials=trials)
+        tried = accounts.groupBy(*keys).agg(F.collect_list(F.struct("sigma", "epsilon")).alias("tried"))
+        passed = F.expr("filter(tried, trial -> array_contains(trials, trial.sigma) AND trial.epsilon <= target_eps)")
+        searches = join_null_safe(searches, tried, keys, "left").withColumn("passed", passed).drop("tried")
+        searches = checkpoint(_narrow(searches, tolerance))
+    status = f"""CASE WHEN best.sigma IS NULL THEN 'unattainable'
+        WHEN data_dependent AND failed IS NULL AND target_eps - best.epsilon > {number_sql(tolerance)} THEN 'at_floor'
+        ELSE 'met' END AS status"""
+    chosen = ["best.sigma", "best.epsilon AS achieved_eps", "worst_case_sigma", "data_dependent", status]
+    return searches.selectExpr(*search, "queries", *chosen)

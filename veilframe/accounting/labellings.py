@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
-from veilframe.accounting.vote_bounds import log_flip_bound, query_costs, unanimous
+from veilframe.accounting.vote_bounds import Histograms, log_flip_bound, query_costs, unanimous
 from veilframe.arrow import beside, repeat_row, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.scores import vote_total
-from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint, spread
+from veilframe.operators.joins import join_group_facts, join_null_safe
+from veilframe.runtime import broadcast_if_small, checkpoint, spread
 from veilframe.validation import require_delta, require_positive
 
 BLOCK_HISTOGRAMS = 512
@@ -52,23 +52,36 @@ def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def per_block(
-    blocks: DataFrame, keep: Sequence[str], schema: str, compute: Callable[[np.ndarray, np.ndarray, dict], Columns]
+    blocks: DataFrame, keep: Sequence[str], schema: str, compute: Callable[[Histograms, dict], Columns]
 ) -> DataFrame:
-    """Run ``compute(histograms, copies, the block's other columns)`` on every block, evenly over the cluster.
+    """Run ``compute(histograms, the block's other columns)`` on every block, evenly over the cluster.
 
-    Its result has the columns of ``schema``, or none, and follows the block's ``keep`` columns.
+    Its result has the columns of ``schema``, or none, and follows the block's ``keep`` columns. A block with an array
+    of ``trials`` is sent and walked once, and computed once per trial, whose fields count as its columns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = histograms = None
         for batch in batches:
             kept = batch.select(keep)
             for row, block in enumerate(batch.drop_columns(["tallies"]).to_pylist()):
-                votes, copies = batch["tallies"][row].values.flatten()
-                if columns := compute(to_matrix(votes), copies.to_numpy().astype(float), block):
+                if batch["tallies"][row] != tallies:
+                    votes, copies = (tallies := batch["tallies"][row]).values.flatten()
+                    histograms = Histograms(to_matrix(votes), copies.to_numpy().astype(float))
+                if columns := compute(histograms, block):
                     yield beside(repeat_row(kept, row, len(next(iter(columns.values())))), columns)
 
-    identity = [name for name in blocks.columns if name != "tallies"]
-    return spread(blocks, F.xxhash64(*identity)).mapInArrow(run, f"{ddl(blocks, keep)}, {schema}")
+    work = spread(blocks, F.xxhash64(*blocks.drop("tallies", "trials").columns))
+    if "trials" in work.columns:
+        work = work.selectExpr("* EXCEPT (trials)", "inline(trials)")
+    return work.mapInArrow(run, f"{ddl(work, keep)}, {schema}")
+
+
+def with_trials(blocks: DataFrame, trials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each block its labelling's few rows of ``trials`` as an array. Their columns take the place of its own."""
+    fields = trials.drop(*keys).columns
+    gathered = trials.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("trials"))
+    return join_null_safe(blocks.drop("trials", *fields), broadcast_if_small(gathered), keys)
 
 
 def plain_epsilon(
@@ -77,9 +90,9 @@ def plain_epsilon(
     """Per labelling, the data-dependent ``epsilon`` and ``best_order`` at the noise its queries were answered with."""
     grid = np.array(checked_orders(orders))
 
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
-        sigma = block["sigma"]
-        return {"rdp_order": grid, "rdp": copies @ query_costs(log_flip_bound(ranked, sigma), sigma, grid)}
+    def compute(histograms: Histograms, block: dict) -> Columns:
+        log_q = log_flip_bound(histograms.ranked, block["sigma"])
+        return {"rdp_order": grid, "rdp": histograms.copies @ query_costs(log_q, block["sigma"], grid)}
 
     partial = per_block(blocks, keys, "rdp_order double, rdp double", compute)
     return best_epsilon(partial.groupBy(*keys, "rdp_order").agg(F.sum("rdp").alias("rdp")), keys, delta)
@@ -103,7 +116,8 @@ def epsilon_by_sigma(
     grid = np.array(checked_orders(orders))
     probes, conversion = grid[::PROBE_EVERY], math.log(1 / delta) / (grid - 1)
 
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
+    def compute(histograms: Histograms, block: dict) -> Columns:
+        ranked, copies = histograms.ranked, histograms.copies
         others, rows = block["queries"] - copies.sum(), []
         with_cheapest = np.vstack([ranked, unanimous(block["teachers"], ranked.shape[1])])
         for sigma in set(sigmas):

@@ -2,9 +2,6 @@
 
 A data-dependent epsilon is itself private. It may be published only with noise scaled to its smooth sensitivity
 (Nissim, Raskhodnikova and Smith 2007): the largest local sensitivity at any distance, discounted by that distance.
-
-The published way to bound local sensitivity rests on a condition that fails at high orders. Every sensitivity here
-comes with a flag, ``proven``, that says whether the condition holds.
 """
 
 import math
@@ -16,20 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings
-from veilframe.accounting.labellings import Columns, per_block
-from veilframe.accounting.renyi import DELTA, ORDERS, candidate, checked_orders, epsilon_sql
-from veilframe.accounting.vote_bounds import LARGEST_STEP, CostCurves, is_data_dependent, log_flip_bound, query_costs
+from veilframe.accounting.labellings import Columns, per_block, with_trials
+from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
+from veilframe.accounting.vote_bounds import CostCurves, Histograms, is_data_dependent, log_flip_bound, query_costs
 from veilframe.arrow import beside, stretches, to_matrix
-from veilframe.functions.literals import ddl, number_array, number_sql
-from veilframe.functions.noise import gaussian_sql, key_sql
+from veilframe.functions.literals import ddl, number_sql
 from veilframe.functions.scores import vote_total
-from veilframe.operators.joins import join_group_facts, join_null_safe
-from veilframe.runtime import broadcast_if_small, spread
-from veilframe.validation import require_positive
+from veilframe.operators.joins import join_group_facts
+from veilframe.runtime import checkpoint, spread
 
 # Local sensitivity at distance d is discounted by exp(-SMOOTHING * d / order). The analysis needs a value below 1/2.
 SMOOTHING = 0.49
-_SMOOTHING_COST = SMOOTHING - math.log(1 - 2 * SMOOTHING) / 2
+SMOOTHING_COST = SMOOTHING - math.log(1 - 2 * SMOOTHING) / 2
 
 
 def discounted(sensitivity: str, order: str = "rdp_order") -> Column:
@@ -43,7 +38,7 @@ def publication_cost_sql(sensitivity: str) -> str:
     This is Theorem 23 of Papernot et al. 2018, at the noise that minimizes the cost plus two deviations of it.
     """
     for_noise = f"cbrt(rdp_order * exp({number_sql(2 * SMOOTHING)} / rdp_order) * {sensitivity} * {sensitivity})"
-    return f"({for_noise} + {number_sql(_SMOOTHING_COST)} / (rdp_order - 1))"
+    return f"({for_noise} + {number_sql(SMOOTHING_COST)} / (rdp_order - 1))"
 
 
 def query_sensitivities(
@@ -62,16 +57,15 @@ def query_sensitivities(
             sigma, teachers = chunk["sigma"][0].as_py(), chunk["teachers"][0].as_py()
             ranked, which = np.unique(to_matrix(chunk["votes"]), axis=0, return_inverse=True)
             curves = CostCurves(sigma, ranked.shape[1], grid)
-            for order, proven, bounds in zip(grid, curves.steepest_at_knee(), curves.sensitivities(ranked, teachers)):
+            for order, bounds in zip(grid, curves.sensitivities(Histograms(ranked), teachers)):
                 values = (bounds * np.exp(-SMOOTHING / order * np.arange(teachers))).max(axis=1) if smooth else bounds
-                constants = {"rdp_order": np.full(len(which), order), "proven": np.full(len(which), proven)}
-                yield beside(chunk.select(keep), {**constants, name: values[which]})
+                yield beside(chunk.select(keep), {"rdp_order": np.full(len(which), order), name: values[which]})
 
     ensembles = queries.groupBy(*keys).agg(F.count("*").alias("n"), F.max(vote_total("votes")).alias("teachers"))
     sorted_votes = join_group_facts(queries, ensembles, keys, spread_by=ids).select(
         *keep, "sigma", "teachers", F.sort_array("votes", asc=False).alias("votes")
     )
-    schema = f"{ddl(queries, keep)}, rdp_order double, proven boolean, {name} {data_type}"
+    schema = f"{ddl(queries, keep)}, rdp_order double, {name} {data_type}"
     return spread(sorted_votes, *ids).sortWithinPartitions("sigma", "teachers", "votes").mapInArrow(run, schema)
 
 
@@ -82,54 +76,64 @@ def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independe
     queries add nothing at orders where their cost is the same whatever the votes.
     """
 
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
-        sigma, teachers, classes, grid = block["sigma"], block["teachers"], ranked.shape[1], np.sort(block["orders"])
+    def compute(histograms: Histograms, block: dict) -> Columns:
+        sigma, teachers, classes = block["sigma"], block["teachers"], histograms.ranked.shape[1]
+        grid = np.sort(block["orders"])
         if skip_independent:
             grid = grid[is_data_dependent(sigma, teachers, classes, grid)]
         if not len(grid):
             return {}
-        curves = CostCurves(sigma, classes, grid)
-        totals = [copies @ bounds for bounds in curves.sensitivities(ranked, teachers)]
-        return {"rdp_order": grid, "proven": curves.steepest_at_knee(), "by_distance": np.stack(totals)}
+        by_order = CostCurves(sigma, classes, grid).sensitivities(histograms, teachers)
+        return {"rdp_order": grid, "by_distance": np.stack([histograms.copies @ bounds for bounds in by_order])}
 
-    schema = "rdp_order double, proven boolean, by_distance array<double>"
-    proven = F.bool_and("proven").alias("proven")
     return (
-        per_block(blocks.where("size(orders) > 0"), keys, schema, compute)
-        .select(*keys, "rdp_order", "proven", F.posexplode("by_distance").alias("distance", "sensitivity"))
+        per_block(blocks, keys, "rdp_order double, by_distance array<double>", compute)
+        .select(*keys, "rdp_order", F.posexplode("by_distance").alias("distance", "sensitivity"))
         .groupBy(*keys, "rdp_order", "distance")
-        .agg(proven, F.sum("sensitivity").alias("sensitivity"))
+        .agg(F.sum("sensitivity").alias("sensitivity"))
         .groupBy(*keys, "rdp_order")
-        .agg(proven, F.max(discounted("sensitivity")).alias("smooth_sensitivity"))
+        .agg(F.max(discounted("sensitivity")).alias("smooth_sensitivity"))
     )
 
 
-def _contenders(
-    blocks: DataFrame, keys: Sequence[str], delta: float, orders: Sequence[float], ceiling: str | None
-) -> DataFrame:
-    """Per labelling, the ``curve`` of those orders that can still win, whatever their smooth sensitivity is.
+def _contenders(blocks: DataFrame, keys: Sequence[str], delta: float, orders: Sequence[float]) -> DataFrame:
+    """Per labelling, the ``rdp`` at those orders that can still win, whatever their smooth sensitivity is.
 
-    It lies between zero and ``most``, which is every query taking the largest possible step at once. ``orders``
-    lists those at which it still has to be found.
+    That is at ``most`` every query taking its steepest step at once. It is at ``least`` the discounted sum at the
+    greatest distance, where the queries do take it. A block skips the orders at which it alone passes a ``ceiling``.
     """
-    grid = np.array(checked_orders(orders))
-
-    def compute(ranked: np.ndarray, copies: np.ndarray, block: dict) -> Columns:
-        sigma = block["sigma"]
-        dependent = is_data_dependent(sigma, block["teachers"], ranked.shape[1], grid)
-        costs = query_costs(log_flip_bound(ranked, sigma), sigma, grid)
-        return {"rdp_order": grid, "rdp": copies @ costs, "most": dependent * copies.sum() * LARGEST_STEP / sigma**2}
-
-    at_least, at_most = (epsilon_sql(f"rdp + if(most > 0, {publication_cost_sql(s)}, 0)", delta) for s in ("0", "most"))
-    to_walk = "collect_list(if(most > 0, rdp_order, NULL))"
+    every_order = np.array(checked_orders(orders))
+    probes, conversion = every_order[:: labellings.PROBE_EVERY], math.log(1 / delta) / (every_order - 1)
+
+    def compute(histograms: Histograms, block: dict) -> Columns:
+        ranked, copies, sigma, teachers = histograms.ranked, histograms.copies, block["sigma"], block["teachers"]
+        log_q = log_flip_bound(ranked, sigma)
+        at_least = (copies @ query_costs(log_q, sigma, probes)).repeat(labellings.PROBE_EVERY)[: len(every_order)]
+        grid = every_order[at_least + conversion <= block.get("ceiling", math.inf)]
+        most, dependent = np.zeros(len(grid)), is_data_dependent(sigma, teachers, ranked.shape[1], grid)
+        if dependent.any():
+            most[dependent] = copies.sum() * CostCurves(sigma, ranked.shape[1], grid[dependent]).steepest_step
+        # Both walks of a histogram have ended after this many votes.
+        farthest = max(ranked[:, 1:].sum(axis=1).max(), (ranked[:, 0] - ranked[:, 1]).max() // 2) + 1
+        return {
+            "rdp_order": grid,
+            "covered": np.full(len(grid), copies.sum()),
+            "expected": np.full(len(grid), block["queries"]),
+            "rdp": copies @ query_costs(log_q, sigma, grid),
+            "least": most * np.exp(-SMOOTHING * (teachers - 1) / grid) * (farthest < teachers),
+            "most": most,
+        }
+
+    charges = (f"if(most > 0, {publication_cost_sql(sensitivity)}, 0)" for sensitivity in ("least", "most"))
+    at_least, at_most = (epsilon_sql(f"rdp + {charge}", delta) for charge in charges)
+    schema = "rdp_order double, covered double, expected bigint, rdp double, least double, most double"
     return (
-        per_block(blocks, keys, "rdp_order double, rdp double, most double", compute)
-        .groupBy(*keys, "rdp_order")
-        .agg(F.sum("rdp").alias("rdp"), F.sum("most").alias("most"))
+        per_block(blocks, keys, schema, compute)
+        .groupBy(*keys, "rdp_order", "expected")
+        .agg(*(F.sum(name).alias(name) for name in ("covered", "rdp", "least", "most")))
+        .where("covered = expected")
         .withColumn("at_most", F.min(F.expr(at_most)).over(Window.partitionBy(*keys)))
-        .where(f"{at_least} <= least(at_most, {ceiling or 'NULL'})")
-        .groupBy(*keys)
-        .agg(F.expr("collect_list(struct(rdp_order, rdp)) AS curve"), F.expr(f"{to_walk} AS orders"))
+        .where(f"{at_least} <= at_most")
     )
 
 
@@ -139,53 +143,21 @@ def smooth_epsilon(
     delta: float = DELTA,
     orders: Sequence[float] = ORDERS,
     *,
-    ceiling: str | None = None,
+    trials: DataFrame | None = None,
 ) -> DataFrame:
     """Per labelling, ``epsilon`` and ``best_order`` including the cost of publishing it, but without the noise.
 
-    ``proven`` is that of the sensitivity at the best order.
-
     Smooth sensitivity is by far the dearest part, so a cheap first pass brackets epsilon at each order, and the
-    second visits only the orders that can still win. ``ceiling`` may name a key column above which epsilon is of no
-    interest; such a labelling then gets some value above the ceiling, or no row.
-    """
-    contenders = broadcast_if_small(_contenders(blocks, keys, delta, orders, ceiling))
-    work = join_null_safe(blocks, contenders.drop("curve"), keys)
-    charge = F.expr(f"if(smooth_sensitivity > 0, {publication_cost_sql('smooth_sensitivity')}, 0) AS rdp")
-    charges = smooth_sensitivity(work, keys, skip_independent=True).select(*keys, "rdp_order", charge, "proven")
-    return (
-        contenders.select(*keys, F.inline("curve"), F.lit(True).alias("proven"))
-        .unionByName(charges)
-        .groupBy(*keys, "rdp_order")
-        .agg(F.sum("rdp").alias("rdp"), F.bool_and("proven").alias("proven"))
-        .groupBy(*keys)
-        .agg(F.min(candidate(delta)).alias("best"), F.min_by("proven", candidate(delta)).alias("proven"))
-        .select(*keys, "best.*", "proven")
-    )
-
+    second visits only the orders that can still win.
 
-def noisy_epsilon(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    order: float,
-    noise_multiplier: float,
-    delta: float = DELTA,
-    seed: str | None = None,
-) -> DataFrame:
-    """Per labelling, a ``noisy_epsilon`` that may be published, and the ``publication_cost`` that it includes.
-
-    The noise is ``noise_multiplier`` times the smooth sensitivity. Both it and the ``order`` must be chosen without
-    looking at the votes. Where the votes cannot affect the cost, there is neither noise nor a charge. Where the
-    sensitivity is not proven at that order, nothing may be published and the figure is null.
+    ``trials`` may list, per labelling, each ``sigma`` to account for instead of its own. An epsilon above the trial's
+    ``ceiling`` is of no interest; such a trial gets some value above it, or no row.
     """
-    require_positive(noise_multiplier=noise_multiplier)
-    at_order = blocks.withColumn("orders", number_array(checked_orders([order])))
-    charge = order * math.exp(2 * SMOOTHING / order) / noise_multiplier**2 + _SMOOTHING_COST / (order - 1)
-    draw = F.expr(gaussian_sql(key_sql(seed, ("epsilon", float(order), float(noise_multiplier)), *keys)))
-    noise = F.when(F.isnull("proven"), 0).when(F.col("proven"), draw * F.col("smooth_sensitivity") * noise_multiplier)
-    return (
-        labellings.plain_epsilon(blocks, keys, delta, [order])
-        .transform(join_null_safe, smooth_sensitivity(at_order, keys, skip_independent=True), keys, "left")
-        .withColumn("publication_cost", F.nvl2("smooth_sensitivity", F.lit(charge), F.lit(0.0)))
-        .select(*keys, "publication_cost", (F.expr("epsilon + publication_cost") + noise).alias("noisy_epsilon"))
-    )
+    account = keys if trials is None else [*keys, "sigma"]
+    work = blocks if trials is None else with_trials(blocks, trials, keys)
+    contenders = checkpoint(_contenders(work, account, delta, orders))
+    to_walk = contenders.where("most > 0").groupBy(*account).agg(F.collect_list("rdp_order").alias("orders"))
+    sensitivities = smooth_sensitivity(with_trials(blocks, to_walk, keys), account, skip_independent=True)
+    charge = F.expr(f"if(smooth_sensitivity > 0, {publication_cost_sql('smooth_sensitivity')}, 0)")
+    costs = contenders.select(*account, "rdp_order", "rdp").union(sensitivities.select(*account, "rdp_order", charge))
+    return best_epsilon(costs.groupBy(*account, "rdp_order").agg(F.sum("rdp").alias("rdp")), account, delta)

@@ -36,19 +36,14 @@ def with_threshold_cost(queries: DataFrame, consensus: float, orders: Sequence[f
     return with_gaussian_cost(_with_own_test(queries, consensus), orders, "deviation")
 
 
-def expected_epsilon(queries: DataFrame, keys: Sequence[str], consensus: float, delta: float = DELTA) -> DataFrame:
-    """Per labelling, what testing every query and answering only those that pass is expected to give and to cost.
-
-    Every query pays for its test, and for noisy max in proportion to its chance of passing.
-    """
-    histograms = queries.groupBy(*keys, "sigma", F.sort_array("votes").alias("votes")).agg(F.count("*").alias("copies"))
-    tests = _with_own_test(histograms, consensus)
+def _account(tests: DataFrame, keys: Sequence[str], answers: str, delta: float) -> DataFrame:
+    """Charge each histogram for its ``copies`` of the test, and for the number of ``answers`` that this SQL gives."""
     charges = """inline(array(
         struct(deviation AS sigma, test_log_q AS log_q, copies AS tested, 0D AS answered),
-        struct(sigma, log_q, 0L AS tested, copies * pass_probability AS answered)
+        struct(sigma, log_q, 0L AS tested, double(answers) AS answered)
     ))"""
     return (
-        tests.select(*histograms.columns, "deviation", "pass_probability", F.col("log_q").alias("test_log_q"))
+        tests.selectExpr(*keys, "sigma", "votes", "copies", "deviation", "log_q AS test_log_q", f"{answers} AS answers")
         .transform(with_gaussian_flip_bound)
         .selectExpr(*keys, "votes", charges)
         .transform(spread, *keys, "sigma", "votes")
@@ -60,15 +55,30 @@ def expected_epsilon(queries: DataFrame, keys: Sequence[str], consensus: float,
             F.expr("sum((tested + answered) * rdp) AS rdp"),
         )
         .groupBy(*keys)
-        .agg(
-            F.max("tested").alias("queries"),
-            F.max("answered").alias("expected_answers"),
-            F.min(candidate(delta)).alias("best"),
-        )
-        .select(*keys, "queries", "expected_answers", "best.*")
+        .agg(F.max("tested"), F.max("answered"), F.min(candidate(delta)))
+        .toDF(*keys, "queries", "answers", "best")
+        .select(*keys, "queries", "answers", "best.*")
     )
 
 
+def expected_epsilon(queries: DataFrame, keys: Sequence[str], consensus: float, delta: float = DELTA) -> DataFrame:
+    """Per labelling, what testing every query and answering only those that pass is expected to give and to cost.
+
+    Every query pays for its test, and for noisy max in proportion to its chance of passing.
+    """
+    histograms = queries.groupBy(*keys, "sigma", F.sort_array("votes").alias("votes")).agg(F.count("*").alias("copies"))
+    accounts = _account(_with_own_test(histograms, consensus), keys, "copies * pass_probability", delta)
+    return accounts.withColumnRenamed("answers", "expected_answers")
+
+
+def spent_epsilon(outcomes: DataFrame, keys: Sequence[str], consensus: float, delta: float = DELTA) -> DataFrame:
+    """Per labelling, what it did cost: every query pays for its test, and for noisy max if it was ``answered``."""
+    counts = F.count("*").alias("copies"), F.count_if("answered").alias("given")
+    histograms = outcomes.groupBy(*keys, "sigma", F.sort_array("votes").alias("votes")).agg(*counts)
+    accounts = _account(_with_own_test(histograms, consensus), keys, "given", delta)
+    return accounts.withColumn("answers", F.col("answers").cast("bigint"))
+
+
 def local_sensitivity(queries: DataFrame, keys: Sequence[str], consensus: float, order: float) -> DataFrame:
     """Per labelling and ``distance`` in changed votes: the most that one further change can move its total cost.
 

@@ -7,6 +7,7 @@ of Papernot et al. 2018, Theorem 6 and Appendix B. ``ranked`` holds a histogram
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -16,8 +17,8 @@ from veilframe.functions.normal_tail import inverse_log_erfc, log_erfc
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
-# At any order, one changed vote moves a query's cost by less than this over sigma².
-LARGEST_STEP = 2.0
+# Each zoom narrows the search for the steepest step fourfold. Its error falls with the square, to rounding level.
+_ZOOMS, _ZOOM_POINTS = 13, 9
 
 
 def unanimous(teachers: int, classes: int) -> np.ndarray:
@@ -28,7 +29,7 @@ def unanimous(teachers: int, classes: int) -> np.ndarray:
 def log_flip_bound(ranked: np.ndarray, sigma: float) -> np.ndarray:
     """ln q per histogram. Gaps are small integers, so each tail is computed once and looked up."""
     gaps = ranked[:, 0] - ranked[:, 1:].T
-    tails = log_erfc(np.arange(gaps.max(initial=0) + 1) / (2 * sigma))[np.ascontiguousarray(gaps)]
+    tails = log_erfc(np.arange(gaps.max(initial=0) + 1) / (2 * sigma)).take(gaps)
     largest = tails.max(axis=0)
     return np.minimum(largest + np.log(np.exp(tails - largest).sum(axis=0) / 2), math.log1p(-1 / ranked.shape[1]))
 
@@ -68,65 +69,77 @@ def is_data_dependent(sigma: float, teachers: int, classes: int, orders: np.ndar
     return worst - least > ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * worst
 
 
-def _walks(ranked: np.ndarray, sigma: float) -> list[np.ndarray]:
-    """Every stop on each histogram's two walks, as flat arrays: row, distance, ln q, the previous ln q, direction.
+class Histograms:
+    """A block's ``ranked`` histograms and their ``copies``, with what every noise level can share about them."""
 
-    The firming walk gives the leader one vote at a time from whoever is second. The other takes them from the
-    leader to the runner-up, until the two are level.
-    """
-    spare = ranked[:, 1:].sum(axis=1)
-    rivals, everyone = np.repeat(ranked[None, :, 1:], spare.max() + 1, axis=0), np.arange(len(ranked))
-    for before, after in zip(rivals, rivals[1:]):
-        after[:] = before
-        after[everyone, before.argmax(axis=1)] -= 1
-
-    stops = []
-    for firming, length in ((True, spare), (False, (ranked[:, 0] - ranked[:, 1]) // 2)):
-        row, distance = np.nonzero(np.arange(length.max() + 1) <= length[:, None])
-        states = ranked[row]
-        if firming:
-            states[:, 0] += distance
-            states[:, 1:] = rivals[distance, row]
-        else:
-            states[:, 0] -= distance
-            states[:, 1] += distance
-        log_q = log_flip_bound(states, sigma)
-        previous = np.where(distance > 0, np.roll(log_q, 1), log_q)
-        stops.append((row, distance, log_q, previous, np.full(len(row), firming)))
-    return [np.concatenate(parts) for parts in zip(*stops)]
+    def __init__(self, ranked: np.ndarray, copies: np.ndarray | None = None) -> None:
+        self.ranked, self.copies = ranked, copies
+
+    @cached_property
+    def walks(self) -> tuple[np.ndarray, ...]:
+        """Each stop on each histogram's two walks: row, distance, direction and state; and the distinct states.
+
+        The firming walk gives the leader one vote at a time from whoever is second. The other takes them from the
+        leader to the runner-up, until the two are level. Walks soon run into each other, so few states are distinct.
+        """
+        ranked, spare = self.ranked, self.ranked[:, 1:].sum(axis=1)
+        rivals, everyone = np.repeat(ranked[None, :, 1:], spare.max() + 1, axis=0), np.arange(len(ranked))
+        for before, after in zip(rivals, rivals[1:]):
+            after[:] = before
+            after[everyone, before.shape[1] - 1 - before[:, ::-1].argmax(axis=1)] -= 1
+
+        stops = []
+        for firming, length in ((True, spare), (False, (ranked[:, 0] - ranked[:, 1]) // 2)):
+            row, distance = np.nonzero(np.arange(length.max() + 1) <= length[:, None])
+            states = ranked[row]
+            if firming:
+                states[:, 0] += distance
+                states[:, 1:] = rivals[distance, row]
+            else:
+                states[:, 0] -= distance
+                states[:, 1] += distance
+            stops.append((row, distance, np.full(len(row), firming), states))
+        row, distance, firming, states = map(np.concatenate, zip(*stops))
+        _, first, state = np.unique(states.view(f"V{states[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+        return row, distance, firming, state, states[first]
 
 
 class CostCurves:
     """For one noise and number of classes, a query's cost at each order as a function of ln q.
 
-    A curve follows the data-dependent bound up to its ``knee`` and is flat at the worst case beyond it. Its
-    ``foot`` lies one vote below the knee, and ``knee_step`` is how far one vote moves the cost there.
+    A curve follows the data-dependent bound up to its ``knee`` and is flat at the worst case beyond it. One vote moves
+    the cost most, by the ``steepest_step``, between the ``foot`` and the ``crest``, and ever less on either side. Up to
+    an order of about 0.9·sigma the crest is the knee, as the published analysis assumes. At higher orders the curve
+    flattens before its knee, so the steepest place is searched for.
     """
 
     def __init__(self, sigma: float, classes: int, orders: np.ndarray) -> None:
         self.sigma, self.classes, self.orders = sigma, classes, orders
         self.knee = self._find_knees()
-        self.foot = self._around(self.knee)[0]
-        around_foot = np.array([self._around(self.foot)[0], self.foot, self.knee])
-        self.knee_step = self._step(_terms(around_foot, sigma), orders, self.knee)
-
-    def steepest_at_knee(self) -> np.ndarray:
-        """Per order, whether the curve still steepens at its foot, as the proof of :meth:`sensitivities` assumes.
-
-        That holds up to an order of roughly 0.9·sigma. Beyond it the figures can be too low.
-        """
-        just_below = self.foot - (self.knee - self.foot) / 1000
-        _, here, upper = _bound(_terms(self._around(np.array([just_below, self.foot])), self.sigma), self.orders)
-        rise_below, rise_at_foot = upper - here
-        return rise_below <= rise_at_foot
+        self.foot, self.crest, self.steepest_step = self._find_steepest()
+
+    def _find_steepest(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Zoom in over the votes below the knee. The cost has all but vanished after ``order`` + 2·sigma of them."""
+        share, columns = math.log((self.classes - 1) / 2), np.arange(len(self.orders))
+        low = at_knee = inverse_log_erfc(self.knee - share)
+        high = low + (self.orders + 1) / self.sigma + 2
+        for _ in range(_ZOOMS):
+            places = np.linspace(low, high, _ZOOM_POINTS)
+            ends = share + log_erfc(np.array([places + 1 / self.sigma, places]))
+            lower, upper = _bound(_terms(ends, self.sigma), self.orders)
+            # With very little noise the cost jumps to the worst case at the knee.
+            upper = np.where(places > at_knee, upper, self.orders / self.sigma**2)
+            best = (upper - lower).argmax(axis=0)
+            low, high = places[np.clip([best - 1, best + 1], 0, _ZOOM_POINTS - 1), columns]
+        return *ends[:, best, columns], (upper - lower)[best, columns]
 
     def _find_knees(self) -> np.ndarray:
-        """Where the bound meets the worst case, by bisection below the largest ln q at which the bound holds."""
+        """Where the bound meets the worst case, by bisection from mu = max(order - 1, 1), where it ceases to hold."""
 
         def excess(log_q: np.ndarray) -> np.ndarray:
             return _bound(_terms(log_q, self.sigma), self.orders) - self.orders / self.sigma**2
 
-        low = high = -(np.maximum(1 + 1 / self.sigma, (self.orders - 0.99) / self.sigma) ** 2)
+        low = high = -((np.maximum(self.orders - 1, 1 + 1e-9) / self.sigma) ** 2)
         while (above := excess(low) >= 0).any():
             low, high = np.where(above, 2 * low, low), np.where(above, low, high)
         for _ in range(20):
@@ -145,27 +158,33 @@ class CostCurves:
         # Every knee lies below ln q = -1, so capping there changes no cost.
         return np.array([lower, log_q, np.minimum(upper, -1.0)])
 
+    def _one_vote_above(self, log_q: np.ndarray) -> np.ndarray:
+        """The greatest ln q from which one changed vote can reach down to ``log_q``."""
+        share = math.log((self.classes - 1) / 2)
+        return share + log_erfc(np.maximum(inverse_log_erfc(log_q - share) - 1 / self.sigma, 0)) + 1e-9
+
     def _step(self, terms: np.ndarray, order: np.ndarray | float, knee: np.ndarray | float) -> np.ndarray:
         lower, here, upper = np.where(terms[2] < knee, _bound(terms, order), order / self.sigma**2)
         return np.maximum(upper - here, here - lower)
 
-    def sensitivities(self, ranked: np.ndarray, teachers: int) -> Iterator[np.ndarray]:
+    def sensitivities(self, histograms: Histograms, teachers: int) -> Iterator[np.ndarray]:
         """Per order, a matrix of each histogram's local sensitivity at the distances 0 to ``teachers - 1``.
 
-        At distance d, the worst histogram is the one that has walked d votes toward the knee. The walks
-        do not depend on the order, so they are made once; an order only decides where each one ends.
+        At distance d, the worst histogram is the one that has walked d votes toward the steepest place, or has stopped
+        there. The walks depend on neither noise nor order, which only decide where each one ends.
         """
-        row, distance, log_q, previous, firming = _walks(ranked, self.sigma)
-        needed = np.where(firming, previous > self.knee.min(), previous < self.foot.max())
-        cell, log_q, previous, firming = (x[needed] for x in (row * teachers + distance, log_q, previous, firming))
+        row, distance, firming, state, states = histograms.walks
+        log_q = log_flip_bound(states, self.sigma)[state]
+        needed = np.flatnonzero(np.where(firming, log_q > self.crest.min(), log_q < self.foot.max()))
+        cell, log_q, firming = (x[needed] for x in (row * teachers + distance, log_q, firming))
         levels, level = np.unique(log_q, return_inverse=True)
-        around = self._around(levels)
-        terms = _terms(around, self.sigma)
-        for order, knee, foot, knee_step in zip(self.orders, self.knee, self.foot, self.knee_step):
-            # Further than one vote beyond the knee, the curve is flat.
-            steps, sloping = np.zeros(len(levels)), np.searchsorted(around[0], knee)
-            steps[:sloping] = self._step(terms[..., :sloping], order, knee)
-            walking = np.where(firming, previous > knee, previous < foot) & ((log_q < foot) | (log_q > knee))
-            bounds = np.full(len(ranked) * teachers, knee_step)
+        # Further than one vote beyond the knee, the curve is flat.
+        sloping = np.searchsorted(levels, self._one_vote_above(self.knee), "right")
+        terms = _terms(self._around(levels[: sloping.max()]), self.sigma)
+        for at, order in enumerate(self.orders):
+            steps = np.zeros(len(levels))
+            steps[: sloping[at]] = self._step(terms[..., : sloping[at]], order, self.knee[at])
+            walking = np.flatnonzero(firming & (log_q > self.crest[at]) | ~firming & (log_q < self.foot[at]))
+            bounds = np.full(len(histograms.ranked) * teachers, self.steepest_step[at])
             bounds[cell[walking]] = steps[level[walking]]
-            yield bounds.reshape(len(ranked), teachers)
+            yield bounds.reshape(-1, teachers)

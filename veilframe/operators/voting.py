@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.literals import each_of
 from veilframe.functions.noise import gaussian_sql, key_sql
-from veilframe.functions.scores import argmax, margin
+from veilframe.functions.scores import argmax, margin, vote_total
 
 CLASSES = 10
 
@@ -86,6 +86,22 @@ def with_noisy_label(
     )
 
 
+def with_confident_label(
+    queries: DataFrame, keys: Sequence[str], consensus: float, seed: str | None = None
+) -> DataFrame:
+    """Add ``answered``: whether the top count, with noise of deviation ``sigma``, passes ``consensus`` of the votes.
+
+    An answered query also gets a ``noisy_label``, from noise of its own. For any other that is null.
+    """
+    key = key_sql(seed, ("consensus", float(consensus), list(keys)), *keys, "sigma", "votes")
+    noisy_top = F.array_max("votes") + F.col("sigma") * F.expr(gaussian_sql(key))
+    return (
+        with_noisy_label(queries, keys, seed)
+        .withColumn("answered", noisy_top > vote_total("votes") * float(consensus))
+        .select(*queries.columns, "answered", F.when(F.col("answered"), F.col("noisy_label")).alias("noisy_label"))
+    )
+
+
 def accuracy(df: DataFrame, keys: Sequence[str], hit: Column) -> DataFrame:
     """Per ``keys``: the rows ``scored`` (where ``hit`` is not null), the ``correct`` ones, and their ``accuracy``."""
     return (

@@ -3,6 +3,7 @@
 from veilframe.plans.votes.budgets import (
     calibrate_sigma,
     calibrate_sigma_worst_case,
+    confident_labels,
     dpsgd_noise_calibration,
     gnmax_epsilon,
     gnmax_epsilon_smooth,
@@ -35,6 +36,7 @@ __all__ = [
     "argmax_labels",
     "calibrate_sigma",
     "calibrate_sigma_worst_case",
+    "confident_labels",
     "data_dependence_screen",
     "dpsgd_noise_calibration",
     "gnmax_epsilon",

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.accounting import calibration, labellings, ledger, sampled_gaussian, smoothing, threshold, worst_case
+from veilframe.accounting.publication import publishable_epsilon
 from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of
+from veilframe.operators import voting
 from veilframe.operators.joins import join_group_facts
 from veilframe.plans.votes.labels import read_saved_votes
 from veilframe.plans.votes.query_costs import CONSENSUS, LABELLING
 from veilframe.runtime import checkpoint, output_folder, spread
 from veilframe.sources.run_reports import publish_curves
+from veilframe.sources.store import publish
 from veilframe.sources.tables import read_table
 from veilframe.validation import require_positive
 
@@ -66,7 +69,7 @@ def gnmax_epsilon_smooth(spark: SparkSession, tables: str, *, delta: float = DEL
     """Work out what each labelling cost given its votes, plus the charge for making that figure known.
 
     This is the figure to budget with. It has no noise, so it is marked as not releasable too; to publish a figure,
-    use :func:`releasable_epsilon`. ``proven`` is false if the best order is too high for the sensitivity bound.
+    use :func:`releasable_epsilon`.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
     accounts = smoothing.smooth_epsilon(blocks, [*LABELLING, "queries", "teachers"], delta)
@@ -74,17 +77,35 @@ def gnmax_epsilon_smooth(spark: SparkSession, tables: str, *, delta: float = DEL
 
 
 def releasable_epsilon(
+    spark: SparkSession, tables: str, *, agreement: float = 0.9, delta: float = DELTA, seed: str | None = None
+) -> DataFrame:
+    """Give each labelling an epsilon that may be published: its worst case, or a noisy estimate of its actual cost.
+
+    ``agreement`` is the share of teachers that you expect to agree. State it without looking at the votes.
+    """
+    blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
+    return publishable_epsilon(blocks, [*LABELLING, "queries"], agreement, delta, seed)
+
+
+def confident_labels(
     spark: SparkSession,
     tables: str,
     *,
-    order: float = 6.0,
-    noise_multiplier: float = 4.0,
+    output: str | None = None,
+    consensus: float = CONSENSUS,
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Give each labelling's data-dependent epsilon in a form that may be published: with smooth sensitivity noise."""
-    blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "sigma", "votes"), LABELLING)
-    return smoothing.noisy_epsilon(blocks, [*LABELLING, "queries"], order, noise_multiplier, delta, seed)
+    """Label only the queries on which the teachers pass a noisy test of agreement, and account for what that cost.
+
+    Contested queries are the dear ones and the most often wrong, so abstaining saves both budget and accuracy. Writes
+    ``releasable/outcomes``, which it returns and which holds no votes, and each labelling's ``private/epsilon``.
+    """
+    queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
+    outcomes = checkpoint(voting.with_confident_label(queries, ["query_id"], consensus, seed))
+    spent, output = threshold.spent_epsilon(outcomes, LABELLING, consensus, delta), output_folder(spark, output)
+    publish(_mark_private(spent, "epsilon", "best_order"), f"{output}/private/epsilon")
+    return publish(outcomes.drop("sigma", "votes"), f"{output}/releasable/outcomes")
 
 
 def threshold_epsilon(
@@ -120,16 +141,18 @@ def calibrate_sigma(
     *,
     targets: tuple[float, ...] = TARGETS,
     delta: float = DELTA,
+    least_sigma: float = calibration.LEAST_SIGMA,
     tail_only: bool = False,
 ) -> DataFrame:
     """Search for the least vote noise that keeps each labelling, with its actual votes, within each budget.
 
     The achieved epsilon includes the cost of publishing it, and never exceeds the target. ``tail_only`` keeps to the
     noise levels from which on epsilon only falls, which relies less on the votes being clear but may leave much of a
-    budget unspent.
+    budget unspent. ``status`` is ``at_floor`` if that, or ``least_sigma``, stopped the search short of its target, and
+    ``unattainable`` if no noise meets it.
     """
     blocks = labellings.vote_blocks(read_saved_votes(spark, tables, *LABELLING, "votes"), LABELLING)
-    chosen = calibration.calibrate(blocks, LABELLING, targets, delta, tail_only=tail_only)
+    chosen = calibration.calibrate(blocks, LABELLING, targets, delta, least_sigma=least_sigma, tail_only=tail_only)
     return _mark_private(chosen, "sigma", "achieved_eps")
 
 

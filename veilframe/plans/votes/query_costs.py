@@ -85,26 +85,24 @@ def threshold_local_sensitivity(
     )
 
 
-def gnmax_local_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = (8.0,)) -> DataFrame:
+def gnmax_local_sensitivity(
+    spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS
+) -> DataFrame:
     """Measure how strongly each query's cost reacts to one more changed vote, after any number of them.
 
-    ``proven`` tells whether the condition behind the bound holds at the query's noise and order.
+    Each figure bounds the reaction of every histogram within that ``distance`` of the query's own.
     """
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
-    return smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders).select(
-        "query_id",
-        *LABELLING,
-        "rdp_order",
-        F.posexplode("by_distance").alias("distance", "local_sensitivity"),
-        "proven",
-    )
+    by_distance = F.posexplode("by_distance").alias("distance", "local_sensitivity")
+    bounds = smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders)
+    return bounds.select("query_id", *LABELLING, "rdp_order", by_distance)
 
 
 def smooth_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float, ...] = REPORTED_ORDERS) -> DataFrame:
     """Condense local sensitivities into the one figure, per query and per labelling, that scales noise.
 
     It is the largest local sensitivity over all distances, discounted by exp(-beta · distance). A labelling's own
-    rows have the ``scope`` 'labelling' and no query. ``proven`` is as in :func:`gnmax_local_sensitivity`.
+    rows have the ``scope`` 'labelling' and no query.
     """
     queries = read_saved_votes(spark, tables, *LABELLING, "sigma", "votes")
     per_query = smoothing.query_sensitivities(queries, LABELLING, ["query_id"], orders, smooth=True)
@@ -116,5 +114,4 @@ def smooth_sensitivity(spark: SparkSession, tables: str, *, orders: tuple[float,
         "rdp_order",
         (smoothing.SMOOTHING / F.col("rdp_order")).alias("beta"),
         "smooth_sensitivity",
-        "proven",
     )
