@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows
 from veilframe.accounting.renyi import ORDERS
-from veilframe.learning import scoring
+from veilframe.learning import scoring, sweeps, transfer
 from veilframe.learning.blocks import as_examples
 from veilframe.learning.teachers import Ensembles, ensure_teachers
 from veilframe.operators.images import usable
 from veilframe.plans import images as jobs
+from veilframe.plans import runs
 from veilframe.plans.images.ensembles import teacher_folder
 from veilframe.plans.images.preparation import read_images
+from veilframe.plans.runs.records import load_study
 from veilframe.sources import model_store, run_files, store
 
 SEED = "made up for the tests"
@@ -123,6 +125,56 @@ def test_a_restart_trains_only_missing_and_half_written_teachers(spark, tiny, ou
     assert store.batches(spark, folder) == [0, 1]
 
 
+def test_a_run_that_is_stopped_part_way_keeps_the_waves_it_finished(spark, tiny, output, monkeypatch):
+    cores, save_teachers = spark.sparkContext.defaultParallelism, model_store.save_teachers
+    monkeypatch.setattr("veilframe.learning.teachers.WAVE_EXAMPLES_PER_CORE", 1000 / cores)
+
+    def save_and_stop(*arguments):
+        save_teachers(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(model_store, "save_teachers", save_and_stop)
+        jobs.train_teachers(spark, tiny, output=output)
+    restart = jobs.resume_teachers(spark, tiny, output=output)
+    assert_rows(restart.select("action", "saved_models").distinct(), [("kept", 1), ("trained", 1)])
+    scores = ["dataset", "teacher_no", "test_accuracy"]
+    assert_rows(restart.select(*scores), jobs.train_teachers(spark, tiny).select(*scores).collect())
+
+
+def test_jobs_hand_over_through_folders_and_a_damaged_teacher_is_refused_until_retrained(spark, small, output):
+    (row,) = jobs.stored_ensemble_student(spark, small, output=output, datasets=("glyphs",), seed=SEED).collect()
+    assert row.teachers_loaded == 50 and row.label_accuracy > 0.4 and row.student_accuracy > 0.4
+    (record,) = json_records(f"{output}/student/private/metrics")
+    assert (record["batch_size"], record["lr"]) == (64, 0.01) and record["wall_time_s"] > 0 and record["epsilon"] > 0
+
+    stored = {"store": f"{output}/store", "datasets": ("glyphs",), "step_size": 0.01}
+    student = {"teachers_from": f"{output}/teachers", "seed": SEED, **stored}
+    damaged = next(Path(teacher_folder(f"{output}/teachers")).rglob("*.parquet"))
+    damaged.write_bytes(damaged.read_bytes()[:2000])
+    with pytest.raises(Exception, match="missing or unreadable"):
+        jobs.train_student(spark, "no tables", **student)
+    with pytest.raises(FileNotFoundError):
+        jobs.train_student(spark, "no tables", teachers=49, **student)
+    jobs.resume_teachers(spark, "no tables", output=f"{output}/teachers", **stored)
+    assert jobs.train_student(spark, "no tables", **student).first().student_accuracy == row.student_accuracy
+
+
+def test_tuning_uses_the_given_batch_and_step_sizes(spark, make_tables):
+    """With a constant pixel only the biases learn, and every batch has the same gradient."""
+    image = {"dataset": "d", "channels": 1, "height": 1, "width": 1, "pixels": [9], "label": 0}
+    rows = [{"image_id": n, "split": "train" if n < 11 else "test", **image} for n in range(12)]
+    expected = []
+    for (batch_size, steps), step_size in itertools.product([(2, 6), (5, 2)], [0.01, 0.5]):
+        biases, velocity = np.zeros(10), 0
+        for _ in range(steps):
+            velocity = 0.9 * velocity + np.exp(biases) / np.exp(biases).sum() - np.eye(10)[0]
+            biases = biases - step_size * velocity
+        expected.append(("d", batch_size, step_size, 5, steps, np.log(np.exp(biases).sum()) - biases[0], 1.0))
+    grid = {"teachers": 2, "epochs": 2, "batch_sizes": (2, 5), "step_sizes": (0.01, 0.5)}
+    assert_rows(jobs.teacher_tuning_grid(spark, make_tables(labelled_images=rows), **grid), expected, 1e-4)
+
+
 def test_queries_are_labelled_by_the_saved_teachers_and_outputs_are_kept_apart(spark, small, pictures, output):
     labelled = by_key(jobs.student_labels(spark, small, output=output, seed=SEED), "image_id")
     assert set(labelled) == {i for ids in usable_ids(pictures, "test").values() for i in ids[: len(ids) // 2]}
@@ -186,7 +238,8 @@ def test_ensemble_sweep_meets_its_targets_and_records_failures(spark, with_broke
     assert finished["glyphs", 100, 10, 8].accuracy > 0.6 > finished["glyphs", 4, 10, 1].accuracy
 
     students = {(*key[:3], row.sigma) for key, row in finished.items()}
-    assert store.read_published(spark, f"{output}/releasable/students").count() == len(students)
+    released = spark.read.parquet(f"{output}/releasable/students")
+    assert released.count() == len(students) and "sigma" not in released.columns
     assert [len(record["curve"]) for record in json_records(f"{output}/private/curves")] == [82] * 4
     assert_rows(jobs.teacher_student_sweep(spark, with_broken_datasets, **settings), outcomes.values())
     assert store.batches(spark, teacher_folder(output)) == [0]
@@ -197,6 +250,50 @@ def test_ensemble_sweep_meets_its_targets_and_records_failures(spark, with_broke
     )
 
 
+def statuses(spark, folder):
+    return {row.status for row in load_study(spark, folder).collect()}
+
+
+def test_a_broken_configuration_and_an_unattainable_target_stop_nothing_else(spark, tiny, output, monkeypatch):
+    teacher_labels = transfer.teacher_labels
+    breaks = "if(nb_teachers = 3, raise_error('broken on purpose'), true)"
+    monkeypatch.setattr(transfer, "teacher_labels", lambda *arguments: teacher_labels(*arguments).where(breaks))
+    grid = {"datasets": ("glyphs",), "teachers": (2, 3), "teacher_epochs": (1,), "targets": (0.01, 1.0)}
+    outcomes = jobs.teacher_student_sweep(spark, tiny, output=output, **grid)
+    expected = [(2, 0.01, "FAIL"), (2, 1.0, "OK"), (3, None, "FAIL")]
+    assert_rows(outcomes.select("nb_teachers", "target_eps", "status"), expected)
+    (raised,) = statuses(spark, output) - {"OK", "FAIL: no noise meets the target"}
+    assert raised.startswith("FAIL: ") and "broken on purpose" in raised
+
+
+@pytest.mark.parametrize("sweep", [jobs.sgd_sweep, jobs.dpsgd_sweep])
+def test_a_dataset_that_raises_stops_no_other(spark, tiny, output, monkeypatch, sweep):
+    follow, breaks = sweeps.follow, "if(dataset = 'plates', raise_error('broken on purpose'), true)"
+    monkeypatch.setattr(sweeps, "follow", lambda *arguments: follow(*arguments).where(breaks))
+    outcomes = sweep(spark, tiny, output=output, datasets=("glyphs", "plates"), epochs=(1,))
+    assert_rows(outcomes.select("dataset", "status").distinct(), [("glyphs", "OK"), ("plates", "FAIL")])
+    (raised,) = statuses(spark, output) - {"OK"}
+    assert "broken on purpose" in raised
+
+
+def test_a_study_feeds_the_comparison_jobs_from_its_own_files(spark, with_broken_datasets, output):
+    grid = {"epochs": (3, 6), "teachers": (20,), "targets": (8.0,), "batch_size": 32, "step_size": 0.02}
+    report = jobs.method_study_run(spark, with_broken_datasets, output=output, private_step_size=0.3, seed=SEED, **grid)
+    report = by_key(report, "method", "epochs")
+    assert len(report) == 6 and {row.dataset for row in report.values()} == {"glyphs"}
+    for (_, epochs), row in report.items():
+        assert row.cost_points == pytest.approx(100 * (report["sgd", epochs].accuracy - row.accuracy))
+
+    stored = load_study(spark, output)
+    assert len(by_key(stored, "run_id")) == runs.run_summary_load(spark, "no tables", sweeps=output).count() == 18
+    settings = stored.where("status = 'OK'").selectExpr("method", "batch_size", "lr", "wall_time_s > 0").distinct()
+    sampled = round(report["dpsgd", 3].train_rows / 10)
+    assert_rows(settings, [("sgd", 32, 0.02, True), ("ensemble", 32, 0.02, True), ("dpsgd", sampled, 0.3, True)])
+    compared = runs.method_comparison(spark, output).select("epochs", "dpsgd_accuracy", "ensemble_accuracy")
+    assert_rows(compared, [(n, report["dpsgd", n].accuracy, report["ensemble", n].accuracy) for n in (3, 6)])
+    assert runs.interpolate_1d(spark, output, epochs=(4,)).count() == 2
+
+
 def assert_reports_read_back(spark, folder, outcomes):
     """The logs, metrics and summaries of a sweep say what its result says."""
     finished = [row for row in outcomes if row.status == "OK"]

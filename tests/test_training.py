@@ -1,6 +1,7 @@
 """The trainers and the scorer against plain NumPy, on every path that their size checks can take."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows
 from veilframe import runtime
-from veilframe.learning import blocks, local_sgd, network, private_descent, scoring
-from veilframe.learning.local_sgd import Recipe, fit_classifiers
+from veilframe.functions.noise import generator
+from veilframe.learning import blocks, network, private_descent, scoring, sgd
 from veilframe.learning.private_descent import Descent, descend
+from veilframe.learning.sgd import Recipe, fit_classifiers
 from veilframe.plans import census, images
 from veilframe.runtime import local_table
 
@@ -74,11 +76,38 @@ def test_gradients_match_finite_differences_and_are_clipped_one_by_one(layers):
     assert not network.gradient_sum(weights, layers, inputs[:0], labels[:0], clip_norm=0.7)[0].any()
 
 
+def test_spark_and_numpy_draw_alike(spark):
+    ids, salt = np.array([-(2**63), -1, 0, 7, 2**63 - 1]), -(2**62) - 5
+    table = local_table(spark, zip(ids.tolist()), "example_id bigint")
+    assert_rows(table.select("*", blocks.draw_column(salt)), zip(ids, blocks.draws(ids, salt)))
+
+
+@pytest.mark.parametrize(("hidden", "batch_size", "block_examples"), [(0, 16, 100), (8, 120, 25)])
+def test_the_block_size_never_changes_a_model(spark, monkeypatch, hidden, batch_size, block_examples):
+    """With small blocks, the larger model takes legs of several batches in one case, and split batches in the other."""
+    data = {"large": blobs(150, 5, 1), "middle": blobs(110, 5, 2), "small": blobs(20, 8, 3)}
+    recipe, expected = Recipe(hidden, classes=3, batch_size=batch_size, step_size=0.07), []
+    for name, (features, labels) in data.items():
+        layers = network.layer_widths(features.shape[1], hidden, 3)
+        weights, velocity = network.initial_weights(layers, generator(0, name)), 0
+        for epoch in (1, 2):
+            order = np.argsort(blocks.draws(2**33 + np.arange(len(labels)), blocks.salt_of(0, epoch)))
+            for batch in np.split(order, range(batch_size, len(order), batch_size)):
+                gradient, _ = network.gradient_sum(weights, layers, features[batch], labels[batch])
+                velocity = 0.9 * velocity + gradient / len(batch)
+                weights = weights - 0.07 * velocity
+        expected.append((name, 2, len(labels), weights.tolist()))
+    monkeypatch.setattr(sgd, "AVERAGING_FAN_IN", 3)
+    for size in (blocks.BLOCK_EXAMPLES, block_examples):
+        monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", size)
+        models = fit_classifiers(example_table(spark, **data), ["dataset"], unscaled(spark, *data), [2], recipe)
+        assert_rows(models.select("dataset", "epoch", "examples", "weights"), expected)
+    assert not list(Path(runtime.shared_folder(spark)).glob("scratch-*"))
+
+
 @pytest.mark.parametrize("hidden", [0, 16])
 def test_large_and_small_models_learn_side_by_side(spark, monkeypatch, hidden):
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 100)
-    monkeypatch.setattr(local_sgd, "AVERAGING_FAN_IN", 3)
-    recipe, scaling = Recipe(hidden, classes=3, batch_size=16, sync_every=3), unscaled(spark, "large", "small")
+    recipe, scaling = Recipe(hidden, classes=3, batch_size=16), unscaled(spark, "large", "small")
     train = example_table(spark, large=blobs(1000, 5, 1), small=blobs(60, 8, 2))
     models = fit_classifiers(train, ["dataset"], scaling, [2, 8], recipe)
     assert_rows(
@@ -92,7 +121,6 @@ def test_large_and_small_models_learn_side_by_side(spark, monkeypatch, hidden):
 
     alone = fit_classifiers(train.where("dataset = 'small'"), ["dataset"], scaling, [2, 8], recipe)
     assert_rows(alone, models.where("dataset = 'small'").collect(), tolerance=0)
-    monkeypatch.setattr(local_sgd, "AVERAGING_FAN_IN", 64)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     reordered = train.orderBy(F.desc("example_id")).repartition(5)
     assert_rows(fit_classifiers(reordered, ["dataset"], scaling, [2, 8], recipe), models.collect())
@@ -124,7 +152,6 @@ def test_descent_with_momentum_matches_one_machine(spark, monkeypatch, limit):
 
 def test_each_step_adds_fresh_noise_of_the_stated_deviation_once(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 10)
-    monkeypatch.setattr(private_descent, "MAX_NOISE_DRIFT", math.inf)
     blank = example_table(spark, a=(np.zeros((80, 1000)), np.zeros(80)))
     runs = local_table(spark, [("a", run, 80, 1000, [0.0], [1.0], 2, 1.0, 3.0) for run in (0, 1)], RUN_SCHEMA)
     descent = Descent(4, sample_rate=0.5, clip_norm=2.0, momentum=0)
@@ -146,6 +173,36 @@ def test_examples_are_sampled_independently_at_the_stated_rate(spark, monkeypatc
     assert (drawn.mean(), drawn.var()) == pytest.approx((8 * 0.25, 8 * 0.25 * 0.75), rel=0.12)
 
 
+def test_a_private_step_sends_only_its_sample_to_python_and_blocks_change_nothing(spark, monkeypatch):
+    table, descent = example_table(spark, a=blobs(2000, 4, 1), unused=blobs(500, 4, 2)), Descent(3, sample_rate=0.1)
+    runs = local_table(spark, [("a", 0, 2000, 4, [0.0], [1.0], 1, 0.3, 1.0)], RUN_SCHEMA)
+    in_one_task = descend(table, runs, ["dataset"], descent, SEED).collect()
+    task_gradients, sent = private_descent._task_gradients, []
+
+    def count_and_send(sample, *arguments):
+        sent.append(sample.count())
+        return task_gradients(sample, *arguments)
+
+    monkeypatch.setattr(private_descent, "_task_gradients", count_and_send)
+    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 100)
+    assert_rows(descend(table, runs, ["dataset"], descent, SEED), in_one_task)
+    assert sent == pytest.approx([200] * 10, abs=50)
+
+
+def test_the_given_step_size_is_used_however_strong_the_noise(spark, tiny):
+    short, long = (
+        census.rdp_gradient_descent(spark, tiny, budgets=(1e-9,), iterations=1, step_size=size, seed=SEED).first()
+        for size in (0.5, 5000.0)
+    )
+    for row, size in ((short, 0.5), (long, 5000.0)):
+        assert 0.3 < np.sqrt(np.mean(np.square(row.weights))) / (size * row.sigma / row.examples) < 2
+
+
+def test_an_unattainable_income_target_is_refused(spark, tiny):
+    with pytest.raises(ValueError, match="no noise meets"):
+        census.dpsgd_logistic(spark, tiny, targets=(0.01, 1.0))
+
+
 def test_losing_the_cached_blocks_between_steps_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 50)
     table, descent = example_table(spark, a=blobs(300, 4, 1)), Descent(3, sample_rate=0.5)
@@ -168,7 +225,7 @@ def test_scoring_without_a_broadcast_gives_the_same_rows(spark, tiny, monkeypatc
     expected = images.ensemble_predict(spark, tiny).collect()
     gradient = images.dp_gradient(spark, tiny, seed=SEED).collect()
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 15_000)
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 10)
+    monkeypatch.setattr(scoring, "TILE_EXAMPLES", 10)
     assert_rows(images.ensemble_predict(spark, tiny), expected)
     assert_rows(images.dp_gradient(spark, tiny, seed=SEED), gradient)
 

@@ -1,25 +1,35 @@
-"""The tables that training and scoring share, and the blocks in which examples are held.
+"""The tables that training and scoring share, the blocks in which tasks hold examples, and the draws that pick them.
 
 An *example table* has ``dataset``, a unique ``example_id``, numeric ``features`` and a ``label``. A *model table* has
 ``dataset``, further key columns, and :data:`MODEL_COLUMNS`: a model carries its own input scaling.
+
+Batches are chosen by a hash of the example's id, which Spark and NumPy compute alike. Blocks therefore decide only
+where gradients are summed, never which model results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from veilframe.arrow import to_matrix
-from veilframe.functions.literals import ddl
-from veilframe.runtime import parallelism
+from veilframe.functions.noise import generator
+from veilframe.runtime import spread
 
-BLOCK_EXAMPLES = 4096
+# The most examples, and the most feature values, that a task holds at once.
+BLOCK_EXAMPLES = 2**19
+BLOCK_VALUES = 2**25
 
 MODEL_SCHEMA = "layers array<int>, centre array<double>, gain array<double>, weights array<double>"
 MODEL_COLUMNS = ("layers", "centre", "gain", "weights")
 
+# The five primes of XXH64, and the seed that Spark gives it.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_HASH_SEED = 42
+
 
 def as_examples(images: DataFrame) -> DataFrame:
     """An image table as an example table."""
@@ -31,34 +41,50 @@ def block_of(identity: Column, blocks: str | Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), identity), blocks)
 
 
-def unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The feature matrix and the labels of one row of :func:`pack`."""
-    labels = np.frombuffer(block["labels"], np.int32)
-    return np.frombuffer(block["features"], block["feature_type"]).reshape(len(labels), -1), labels
-
-
-def pack(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut each group of examples into random blocks of about ``BLOCK_EXAMPLES`` at most, one row per block.
-
-    ``examples`` states the size of each row's group in a column ``examples``. However large a group, no task holds
-    more than a few blocks of it at a time. Features stay in their own type, as one binary value, so that a pass over
-    cached blocks costs a memory copy rather than a conversion per number.
-    """
-    identity = [*keys, "examples", "blocks", "block"]
-
-    def to_block(rows: pa.Table) -> pa.Table:
-        order = np.argsort(rows["example_id"].to_numpy())
-        features, labels = to_matrix(rows["features"])[order], rows["label"].to_numpy()[order].astype(np.int32)
-        content = {"feature_type": [features.dtype.str], "features": [features.tobytes()], "labels": [labels.tobytes()]}
-        return pa.table({name: rows[name][:1] for name in identity} | content)
-
-    # Every pass waits for its slowest task, so a group's blocks are dealt out in turn rather than by hash.
-    tasks = parallelism(examples.sparkSession)
-    placed = (
-        examples.select(*keys, "examples", "example_id", "features", "label")
-        .withColumn("blocks", F.ceil(F.col("examples") / BLOCK_EXAMPLES))
-        .withColumn("block", block_of(F.col("example_id"), "blocks"))
-        .withColumn("task", F.pmod(F.hash(*keys) + F.col("block"), F.lit(tasks)).cast("int"))
-    )
-    schema = f"{ddl(placed, identity)}, feature_type string, features binary, labels binary"
-    return placed.repartitionById(tasks, "task").groupBy(*identity, "task").applyInArrow(to_block, schema)
+def block_capacity() -> Column:
+    """How many examples of ``width`` features a block holds."""
+    return F.expr(f"least({BLOCK_EXAMPLES}, greatest({BLOCK_VALUES} div greatest(width, 1), 1))")
+
+
+def salt_of(*parts: object) -> int:
+    """A 64-bit number that depends only on ``parts`` and tells one round of draws from all others."""
+    return int(generator(*parts).integers(-(2**63), 2**63))
+
+
+def draw_column(salt: int | Column) -> Column:
+    """A uniform 64-bit draw for each ``example_id``. Different ids never draw the same."""
+    return F.xxhash64(F.xxhash64(F.col("example_id").cast("long")).bitwiseXOR(salt))
+
+
+def _xxhash64(values: np.ndarray) -> np.ndarray:
+    first, second, third, fourth, fifth = _PRIMES
+    values = values * second
+    values = ((values << 31 | values >> 33) * first) ^ (_HASH_SEED + fifth + 8)
+    values = (values << 27 | values >> 37) * first + fourth
+    values = (values ^ values >> 33) * second
+    values = (values ^ values >> 29) * third
+    return values ^ values >> 32
+
+
+def draws(ids: np.ndarray, salt: int) -> np.ndarray:
+    """:func:`draw_column` inside a task."""
+    return _xxhash64(_xxhash64(ids.astype(np.uint64)) ^ salt % 2**64).view(np.int64)
+
+
+def per_block(
+    examples: DataFrame,
+    settings: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, dict], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``compute`` gives for each row of ``settings`` and the one block of examples with its ``keys``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(rows: pa.Table, own: pa.Table) -> pa.Table:
+        results = [result for setting in own.to_pylist() for result in compute(rows, setting)]
+        return pa.Table.from_pylist(results, arrow_schema)
+
+    sides = examples.select(*keys, "example_id", "features", "label"), settings
+    rows, own = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in sides)
+    return rows.cogroup(own).applyInArrow(run, schema)

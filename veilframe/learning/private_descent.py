@@ -1,37 +1,33 @@
-"""Synchronous gradient descent with per-example clipping and noise (Abadi et al. 2016).
+"""Gradient descent with per-example clipping and noise (Abadi et al. 2016).
 
-Each step is one pass over cached blocks. Tasks sample, clip and sum gradients, and the noise is added once, to the
-total. All runs of a grid advance in the same pass. A pass costs much the same whatever the sampling rate, so large
-batches with few steps are the efficient choice here, and they also make the best use of a budget.
+Every step takes each example independently, by a keyed hash of its id, sums the clipped gradients, and adds the noise
+once, to the total. Each run draws its own samples and noise, and takes the step size that it is given.
+
+A run whose dataset fits one block takes all its steps in one task. The runs on larger datasets advance together, one
+Spark job per step: the JVM picks the step's samples, and only those reach the tasks that sum gradients. Both ways give
+the same weights.
 """
 
 import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe import runtime
 from veilframe.arrow import from_matrix, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.noise import generator, resolve_seed
-from veilframe.learning.blocks import MODEL_SCHEMA, pack, unpack
+from veilframe.learning.blocks import MODEL_SCHEMA, block_capacity, draw_column, draws, per_block, salt_of
 from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.validation import require_positive
 
-# Steps are shortened until the noise of a whole run moves a weight by about this much at most.
-MAX_NOISE_DRIFT = 0.2
-
-# Work is counted in weights times examples. A small pass is not spread thinner than is worth starting a task for.
-WORK_PER_TASK = 64_000_000
-WORK_PER_EXAMPLE = 200
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -57,55 +53,76 @@ class Descent:
         """The steps in which an example is expected to be used once."""
         return math.ceil(1 / self.sample_rate)
 
+    @property
+    def highest_draw(self) -> int:
+        """An example is in a step's sample if its signed 64-bit draw is at most this."""
+        return math.floor(self.sample_rate * 2**64) - 2**63 - 1
 
-class _Run:
-    """One row of settings, and where its descent stands."""
+
+class Run:
+    """One row of settings, as :func:`descend` describes them, and where its descent stands."""
 
     def __init__(self, settings: dict, descent: Descent, seed: str) -> None:
         if settings["noise_multiplier"] and descent.clip_norm is None:
             raise ValueError("noise protects nothing unless gradients are clipped")
         self.settings, self.descent = settings, descent
-        self.secret = generator(seed, descent, sorted(settings.items())).bytes(32).hex()
+        self._secret = generator(seed, descent, sorted(settings.items())).bytes(32).hex()
         self.layers = layer_widths(settings["width"], descent.hidden, descent.outputs)
-        self.weights, self.velocity = initial_weights(self.layers, generator(settings["dataset"])), 0.0
-        self.after_each_epoch: list[np.ndarray] = []
+        self.weights, self._velocity = initial_weights(self.layers, generator(settings["dataset"])), 0.0
         self.steps = settings["epochs"] * descent.steps_per_epoch
-        # Sums are divided by the expected batch size, which is public; the actual one is not.
-        self.batch_size = descent.sample_rate * settings["examples"]
-        self.deviation = settings["noise_multiplier"] * (descent.clip_norm or 0)
-        drift = self.deviation / self.batch_size * math.sqrt(self.steps) / (1 - descent.momentum)
-        self.step_size = min(settings["step_size"], MAX_NOISE_DRIFT / drift if drift else math.inf)
+        self.after_each_epoch: list[dict] = []
+
+    def salt(self, step: int) -> int:
+        """The secret from which a step's sample is drawn."""
+        return salt_of(self._secret, step, "sample")
 
     def advance(self, step: int, gradient: np.ndarray) -> None:
         """Add the noise to the sum of all clipped gradients, and take the step."""
-        noisy = gradient + generator(self.secret, step, "noise").normal(scale=self.deviation, size=len(gradient))
-        self.velocity = self.descent.momentum * self.velocity + noisy / self.batch_size
-        self.weights = self.weights - self.step_size * self.velocity
+        deviation = self.settings["noise_multiplier"] * (self.descent.clip_norm or 0)
+        noisy = gradient + generator(self._secret, step, "noise").normal(scale=deviation, size=len(gradient))
+        # The sum is divided by the expected batch size, which is public; the actual one is not.
+        batch_size = self.descent.sample_rate * self.settings["examples"]
+        self._velocity = self.descent.momentum * self._velocity + noisy / batch_size
+        self.weights = self.weights - self.settings["step_size"] * self._velocity
         if step % self.descent.steps_per_epoch == 0:
-            self.after_each_epoch.append(self.weights)
+            model = {"epoch": step // self.descent.steps_per_epoch, "layers": self.layers, "weights": self.weights}
+            self.after_each_epoch.append(self.settings | model)
+
 
+def _train_in_task(run: Run, rows: pa.Table) -> list[dict]:
+    rows = rows.sort_by("example_id")
+    inputs = standardize(to_matrix(rows["features"]), run.settings["centre"], run.settings["gain"])
+    ids, labels = rows["example_id"].to_numpy(), rows["label"].to_numpy()
+    for step in range(1, run.steps + 1):
+        drawn = np.flatnonzero(draws(ids, run.salt(step)) <= run.descent.highest_draw)
+        run.advance(step, gradient_sum(run.weights, run.layers, inputs[drawn], labels[drawn], run.descent.clip_norm)[0])
+    return run.after_each_epoch
 
-def _task_gradients(blocks: DataFrame, runs: Sequence[_Run], descent: Descent, step: int) -> DataFrame:
+
+def _sampled(examples: DataFrame, runs: Sequence[Run], steps: Iterable[int]) -> DataFrame:
+    """The examples that some run takes in one of the ``steps``. ``drawn`` has a flag for each step and run."""
+
+    def takes(run: Run, step: int) -> Column:
+        return (F.col("dataset") == run.settings["dataset"]) & (draw_column(run.salt(step)) <= run.descent.highest_draw)
+
+    flags = F.array(*(takes(run, step) for step in steps for run in runs))
+    return examples.withColumn("drawn", flags).where(F.array_contains("drawn", True))
+
+
+def _task_gradients(sample: DataFrame, runs: Sequence[Run], clip_norm: float | None) -> DataFrame:
     """One row per task, holding its gradient sums for all ``runs`` end to end."""
-    rate, clip_norm, lengths = descent.sample_rate, descent.clip_norm, [len(run.weights) for run in runs]
-    scaling = {run.settings["dataset"]: (run.settings["centre"], run.settings["gain"]) for run in runs}
-    models = defaultdict(list)
-    for position, run in enumerate(runs):
-        models[run.settings["dataset"]].append((position, run.weights, run.layers, run.secret))
-
-    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(length) for length in lengths]
-        for block in (block for batch in batches for block in batch.to_pylist() if block["dataset"] in scaling):
-            features, labels = unpack(block)
-            inputs = standardize(features, *scaling[block["dataset"]])
-            for position, weights, layers, secret in models[block["dataset"]]:
-                drawn = slice(None)
-                if rate < 1:
-                    drawn = np.flatnonzero(generator(secret, step, block["block"]).random(len(labels)) < rate)
-                sums[position] += gradient_sum(weights, layers, inputs[drawn], labels[drawn], clip_norm)[0]
+    models = [(run.weights, run.layers, run.settings["centre"], run.settings["gain"]) for run in runs]
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros(len(weights)) for weights, *_ in models]
+        for batch in batches:
+            for total, drawn, (weights, layers, *scaling) in zip(sums, to_matrix(batch["drawn"]).T, models):
+                if rows := batch.select(["features", "label"]).filter(drawn):
+                    inputs = standardize(to_matrix(rows["features"]), *scaling)
+                    total += gradient_sum(weights, layers, inputs, rows["label"].to_numpy(), clip_norm)[0]
         yield pa.record_batch({"gradient": from_matrix(np.concatenate(sums)[None])})
 
-    return blocks.mapInArrow(sum_blocks, "gradient array<double>")
+    return sample.select("features", "label", "drawn").mapInArrow(sum_batches, "gradient array<double>")
 
 
 def _add_up(gradients: DataFrame, tasks: int, length: int) -> np.ndarray:
@@ -116,20 +133,27 @@ def _add_up(gradients: DataFrame, tasks: int, length: int) -> np.ndarray:
     return totals.sort_by("pos")["total"].to_numpy()
 
 
-def _train(blocks: DataFrame, runs: Sequence[_Run], descent: Descent) -> None:
-    """Advance ``runs`` together until all have finished."""
-    work = sum(run.settings["examples"] * (len(run.weights) + WORK_PER_EXAMPLE) for run in runs)
-    tasks = min(runtime.parallelism(blocks.sparkSession), math.ceil(work / WORK_PER_TASK))
-    blocks = blocks.coalesce(tasks)
-    for step in range(1, max(run.steps for run in runs) + 1):
-        active = [run for run in runs if step <= run.steps]
-        ends = list(itertools.accumulate(len(run.weights) for run in active))
-        totals = _add_up(_task_gradients(blocks, active, descent, step), tasks, ends[-1])
-        for run, gradient in zip(active, np.split(totals, ends[:-1])):
-            run.advance(step, gradient)
-
+def _train_on_cluster(examples: DataFrame, runs: Sequence[Run], descent: Descent) -> None:
+    """Advance ``runs`` together until all have finished.
 
-def _waves(runs: Iterable[_Run]) -> Iterator[list[_Run]]:
+    Where samples are sparse, one pass sets aside those of a stretch of steps, and its steps read only that.
+    """
+    tasks, last = runtime.parallelism(examples.sparkSession), max(run.steps for run in runs)
+    own = examples.where(F.col("dataset").isin({run.settings["dataset"] for run in runs}))
+    stretch = max(math.isqrt(descent.steps_per_epoch // len(runs)), 1)
+    # Checkpointed rows are quick to recover after an executor is lost, and keep every step's plan short.
+    with runtime.cached(runtime.checkpoint(runtime.spread(own, "example_id"))) as own:
+        for steps in itertools.batched(range(1, last + 1), stretch):
+            with runtime.cached(_sampled(own, runs, steps)) if stretch > 1 else nullcontext(own) as pool:
+                for step in steps:
+                    active = [run for run in runs if step <= run.steps]
+                    ends = list(itertools.accumulate(len(run.weights) for run in active))
+                    gradients = _task_gradients(_sampled(pool, active, [step]), active, descent.clip_norm)
+                    for run, gradient in zip(active, np.split(_add_up(gradients, tasks, ends[-1]), ends[:-1])):
+                        run.advance(step, gradient)
+
+
+def _waves(runs: Iterable[Run]) -> Iterator[list[Run]]:
     """Group the runs so that the weights held outside the executors at one time stay within the broadcast bound."""
     wave, size = [], 0
     for run in runs:
@@ -149,21 +173,20 @@ def descend(
     """Train one model per row of ``runs`` on its dataset's ``examples``; returns it after every ``epoch``.
 
     A run has its ``keys``, which include ``dataset``; the dataset's number of ``examples``, ``width`` in features,
-    ``centre`` and ``gain``; and its own ``epochs``, largest ``step_size`` and ``noise_multiplier``. The example table
-    has the column ``examples`` too. Samples are keyed by step and block, so a retried task draws the same batch.
+    ``centre`` and ``gain``; and its own ``epochs``, ``step_size`` and ``noise_multiplier``. Samples are keyed by step
+    and example, so a retried task draws the same batch.
     """
-    spark, seed = examples.sparkSession, resolve_seed(seed)
-    schema = f"{ddl(runs, keys)}, epoch int, {MODEL_SCHEMA}"
-    pending = (_Run(row.asDict(), descent, seed) for row in runs.where("examples > 0").toLocalIterator())
-    finished = []
-    # Checkpointed blocks are quick to recover after an executor is lost, and keep every step's plan short.
-    with runtime.cached(runtime.checkpoint(pack(examples, ["dataset"]))) as blocks:
-        for wave in _waves(pending):
-            _train(blocks, wave, descent)
-            models = [
-                (*map(run.settings.get, keys), epoch, run.layers, run.settings["centre"], run.settings["gain"], weights)
-                for run in wave
-                for epoch, weights in enumerate(run.after_each_epoch, 1)
-            ]
-            finished.append(runtime.checkpoint(runtime.local_table(spark, models, schema)))
-    return reduce(DataFrame.union, finished) if finished else runtime.local_table(spark, [], schema)
+    spark, seed, runs = examples.sparkSession, resolve_seed(seed), runs.where("examples > 0")
+    examples = examples.select("dataset", "example_id", "features", "label")
+    schema, fits = f"{ddl(runs, keys)}, epoch int, {MODEL_SCHEMA}", F.col("examples") <= block_capacity()
+
+    def train(rows: pa.Table, settings: dict) -> list[dict]:
+        return _train_in_task(Run(settings, descent, seed), rows)
+
+    copies = examples.join(runtime.broadcast_if_small(runs.where(fits).select(*keys)), "dataset")
+    finished = [runtime.checkpoint(per_block(copies, runs.where(fits), keys, train, schema))]
+    for wave in _waves(Run(row.asDict(), descent, seed) for row in runs.where(~fits).toLocalIterator()):
+        _train_on_cluster(examples, wave, descent)
+        models = [[model[name] for name in finished[0].columns] for run in wave for model in run.after_each_epoch]
+        finished.append(runtime.checkpoint(runtime.local_table(spark, models, schema)))
+    return reduce(DataFrame.union, finished)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from veilframe import runtime
 from veilframe.arrow import beside, repeat_row, stretches, to_matrix
 from veilframe.functions.literals import ddl
-from veilframe.learning import blocks
 from veilframe.learning.blocks import MODEL_COLUMNS, block_of
 from veilframe.learning.network import class_scores, cross_entropy, gradient_sum, softmax, standardize
 
+TILE_EXAMPLES = 4096
+
 Columns = dict[str, np.ndarray]
 
 
@@ -86,7 +87,7 @@ def _tile_by_tile(examples: DataFrame, models: DataFrame, scorer: _Scorer, schem
                 held.append(pa.RecordBatch.from_struct_array(rows["model"]))
 
     model_blocks = F.ceil(F.sum(runtime.row_bytes(models)) / runtime.BROADCAST_BYTES).alias("model_blocks")
-    example_blocks = F.ceil(F.count("*") / blocks.BLOCK_EXAMPLES).alias("example_blocks")
+    example_blocks = F.ceil(F.count("*") / TILE_EXAMPLES).alias("example_blocks")
     grid = runtime.broadcast_if_small(
         examples.groupBy("dataset").agg(example_blocks).join(models.groupBy("dataset").agg(model_blocks), "dataset")
     )

@@ -4,22 +4,64 @@ Test images only score the finished epochs and never reach a trainer. Dataset si
 treated as public.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.accounting import sampled_gaussian
-from veilframe.functions.literals import each_of
+from veilframe.functions.literals import ddl, each_of
 from veilframe.learning import scoring
 from veilframe.learning.blocks import as_examples
-from veilframe.learning.local_sgd import Recipe, fit_classifiers
 from veilframe.learning.private_descent import Descent, descend
+from veilframe.learning.sgd import Recipe, fit_classifiers
 from veilframe.operators import images as image_ops
-from veilframe.runtime import broadcast_if_small, checkpoint
+from veilframe.runtime import broadcast_if_small, checkpoint, local_table
 from veilframe.validation import require_positive
 
-PRIVATE_RUN = ["dataset", "epochs", "target_eps", "noise_multiplier"]
+PRIVATE_RUN = ["dataset", "epochs", "target_eps", "noise_multiplier", "step_size"]
+
+# A suggested step size lets a linear model, or a network, travel this far in all, if the noise allows it.
+LINEAR_TRAVEL, NETWORK_TRAVEL = 30.0, 20.0
+# It lets the noise of a whole run move a weight by about this much.
+NOISE_DRIFT = 0.2
+
+_log = logging.getLogger(__name__)
+
+
+def isolating_failures[T](parts: DataFrame, attempt: Callable[[Column], T]) -> tuple[list[T], DataFrame]:
+    """Run all ``parts`` of a grid in one shared pass or, if that fails, each on its own.
+
+    ``attempt`` gets a condition on the columns of ``parts``, and must compute its result before it returns. Gives the
+    results, and the parts that failed with their ``reason``. If all of them fail, the first error is raised.
+    """
+    results, failures = [], []
+    try:
+        results.append(attempt(F.lit(True)))
+    except Exception:
+        _log.exception("the shared pass failed; trying each part on its own")
+        for part in parts.toLocalIterator():
+            try:
+                results.append(attempt(reduce(and_, (F.col(name) == part[name] for name in parts.columns))))
+            except Exception as error:
+                _log.exception("%s failed", part)
+                failures.append((*part, " ".join(f"{type(error).__name__}: {error}".split())[:500]))
+        if not results:
+            raise
+    return results, local_table(parts.sparkSession, failures, f"{ddl(parts, parts.columns)}, reason string")
+
+
+def suggested_step_size(descent: Descent) -> Column:
+    """A step size for a private run, from its public ``epochs``, ``examples`` and ``noise_multiplier``.
+
+    Short and long runs get equally far, unless a small dataset's noise calls for shorter steps.
+    """
+    steps, batch_size = F.col("epochs") * descent.steps_per_epoch, F.col("examples") * descent.sample_rate
+    drift = F.col("noise_multiplier") * descent.clip_norm / batch_size * F.sqrt(steps) / (1 - descent.momentum)
+    return F.least((NETWORK_TRAVEL if descent.hidden else LINEAR_TRAVEL) / steps, NOISE_DRIFT / drift)
 
 
 def describe_datasets(images: DataFrame) -> DataFrame:
@@ -29,8 +71,7 @@ def describe_datasets(images: DataFrame) -> DataFrame:
 
 
 def _training_examples(images: DataFrame, datasets: DataFrame) -> DataFrame:
-    sizes = datasets.where("trainable").selectExpr("dataset", "train_images AS examples")
-    return as_examples(image_ops.usable(images, "train")).join(sizes, "dataset")
+    return as_examples(image_ops.usable(images, "train")).join(datasets.where("trainable"), "dataset", "left_semi")
 
 
 def train_plain(images: DataFrame, datasets: DataFrame, epochs: int, recipe: Recipe) -> DataFrame:
@@ -45,15 +86,15 @@ def train_private(
     epochs: Sequence[int],
     targets: Sequence[float],
     descent: Descent,
-    travel: float,
+    step_size: float | None,
     delta: float,
     seed: str | None,
 ) -> DataFrame:
     """One model per dataset, number of ``epochs`` and ``target_eps`` that some noise meets, after each ``epoch``.
 
-    A run's step sizes add up to ``travel`` at most, so that short and long runs can get equally far.
+    A given ``step_size`` is used as it is. Without one, each run gets its :func:`suggested_step_size`.
     """
-    require_positive(epochs=min(epochs), target=min(targets), travel=travel)
+    require_positive(epochs=min(epochs), target=min(targets), step_size=1 if step_size is None else step_size)
     steps = F.col("epochs") * descent.steps_per_epoch
     noise = sampled_gaussian.least_noise(F.lit(descent.sample_rate), steps, "target_eps", delta)
     runs = (
@@ -61,7 +102,8 @@ def train_private(
         .selectExpr("dataset", "train_images AS examples", "width", "centre", "gain")
         .withColumn("epochs", each_of(epochs))
         .withColumn("target_eps", each_of(map(float, targets)))
-        .withColumns({"step_size": travel / steps, "noise_multiplier": noise})
+        .withColumn("noise_multiplier", noise)
+        .withColumn("step_size", F.lit(float(step_size)) if step_size else suggested_step_size(descent))
     )
     feasible = checkpoint(runs).dropna(subset="noise_multiplier")
     return descend(_training_examples(images, datasets), feasible, PRIVATE_RUN, descent, seed)

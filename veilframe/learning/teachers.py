@@ -4,6 +4,7 @@ Privacy rests on the shards being disjoint. A saved teacher is therefore reused
 shard is still the same. The channel statistics that scale the pixels are shared, and are treated as public.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import each_of
-from veilframe.functions.scores import count_below_sql
-from veilframe.learning.blocks import as_examples
-from veilframe.learning.local_sgd import Recipe, fit_classifiers
+from veilframe.learning.blocks import as_examples, block_of
+from veilframe.learning.sgd import Recipe, fit_classifiers
 from veilframe.operators import images as image_ops
 from veilframe.runtime import broadcast_if_small, checkpoint, concurrently
 from veilframe.sources import model_store
@@ -22,6 +22,9 @@ from veilframe.validation import require_positive
 TEACHER = ["dataset", "nb_teachers", "teacher_no"]
 _SHARD = [*TEACHER, "first_id", "last_id", "digest"]
 
+# Teachers are saved whenever each core has been through about this many examples, counted once per epoch.
+WAVE_EXAMPLES_PER_CORE = 5_000_000
+
 
 @dataclass(frozen=True)
 class Ensembles:
@@ -69,19 +72,26 @@ def _members(train: DataFrame, shards: DataFrame, ensembles: Ensembles) -> DataF
         return placed.join(broadcast_if_small(shards), TEACHER)
     ascending = F.expr("sort_array(collect_list(struct(last_id, first_id, teacher_no, examples, digest))) AS shards")
     lookup = shards.groupBy("dataset", "nb_teachers").agg(ascending).selectExpr("*", "shards.last_id AS ends")
-    return (
-        train.join(broadcast_if_small(lookup), "dataset")
-        .selectExpr("*", f"inline(slice(shards, {count_below_sql('ends', 'image_id')} + 1, 1))")
-        .where("image_id >= first_id")
-    )
+    placed = train.join(broadcast_if_small(lookup), "dataset").withColumn("below", F.lit(0))
+    # A binary search for the number of shards that end below the image.
+    for step in (2**power for power in reversed(range(max(ensembles.sizes).bit_length()))):
+        placed = placed.withColumn("below", F.expr(f"below + if(get(ends, below + {step - 1}) < image_id, {step}, 0)"))
+    return placed.selectExpr("*", "inline(slice(shards, below + 1, 1))").where("image_id >= first_id")
+
+
+def _count_waves(missing: DataFrame, epochs: int) -> int:
+    """Enough waves that a stop loses little, and few enough that each keeps all cores busy; 0 if nothing is missing."""
+    teachers, examples = missing.agg(F.count("*"), F.sum("examples")).first()
+    cores = missing.sparkSession.sparkContext.defaultParallelism
+    return teachers and math.ceil(min(teachers, examples * epochs / WAVE_EXAMPLES_PER_CORE) / cores)
 
 
 def ensure_teachers(images: DataFrame, folder: str, ensembles: Ensembles, only: Column | None = None) -> DataFrame:
     """Train and save the teachers that the store in ``folder`` lacks, and return all wanted ones as reloaded.
 
-    ``reused`` tells which were there already. One fit passes through all the numbers of epochs. A teacher's weights
-    do not depend on which others are trained with it, so a job can be stopped, or limited to the teachers that meet
-    ``only``, and finished later with the same result.
+    ``reused`` tells which were there already. One fit passes through all the numbers of epochs. Teachers are trained
+    and committed in waves, and their weights do not depend on which others are trained with them. So a job can be
+    stopped, or limited to the teachers that meet ``only``, and finished later with the same result.
     """
     spark, train = images.sparkSession, image_ops.usable(images, "train")
     shards = describe_shards(train, ensembles)
@@ -98,8 +108,11 @@ def ensure_teachers(images: DataFrame, folder: str, ensembles: Ensembles, only:
         lambda: broadcast_if_small(image_ops.scaling(images.where("split = 'train'"))),
     )
     missing = wanted.where("NOT reused")
-    if not missing.isEmpty():
-        examples = as_examples(_members(train, missing.select(*_SHARD, "examples").distinct(), ensembles))
+    untrained = missing.select(*_SHARD, "examples").distinct()
+    waves = _count_waves(untrained, max(ensembles.epochs))
+    for wave in range(waves):
+        own = untrained.where(block_of(F.struct(*TEACHER), F.lit(waves)) == wave)
+        examples = as_examples(_members(train, own, ensembles))
         trained = fit_classifiers(examples, _SHARD, scaling, ensembles.epochs, ensembles.recipe)
         model_store.save_teachers(trained.join(missing, [*_SHARD, "epoch"], "left_semi"), folder)
-    return model_store.load_teachers(spark, folder).join(wanted.drop("examples"), [*_SHARD, "epoch"])
+    return checkpoint(model_store.with_models(wanted, folder))

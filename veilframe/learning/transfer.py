@@ -4,6 +4,7 @@ The teachers, their labels and the clean votes are private. Only the noisy label
 so the two kinds are written under ``private`` and ``releasable``.
 """
 
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from veilframe.accounting import labellings, smoothing, worst_case
 from veilframe.learning import scoring
 from veilframe.learning.blocks import as_examples
-from veilframe.learning.local_sgd import Recipe, fit_classifiers
+from veilframe.learning.sgd import Recipe, fit_classifiers
 from veilframe.operators import images as image_ops
 from veilframe.operators import voting
 from veilframe.runtime import broadcast_if_small, checkpoint, concurrently
 from veilframe.sources.store import folder_name, publish
 from veilframe.validation import require_delta, require_positive
 
+STUDENT_STEP_SIZE = 0.003
+
 
 class PublicImages(NamedTuple):
     """The images that the student may see: those it asks the teachers about, and those it is scored on.
@@ -43,10 +46,10 @@ def public_images(images: DataFrame, max_queries: int) -> PublicImages:
     return PublicImages(checkpoint(divided.where("image_id <= last_query")), divided.where("image_id > last_query"))
 
 
-def student_recipe(hidden: int) -> Recipe:
-    """Many of a student's labels are wrong. Short steps and weight decay keep it from learning them by heart."""
+def student_recipe(hidden: int, batch_size: int, step_size: float) -> Recipe:
+    """Many of a student's labels are wrong. Weight decay, like short steps, keeps it from learning them by heart."""
     # Decay shrinks both layers of a network, and their effects multiply.
-    return Recipe(hidden, step_size=0.003, weight_decay=0.05 if hidden else 0.3)
+    return Recipe(hidden, batch_size=batch_size, step_size=step_size, weight_decay=0.05 if hidden else 0.3)
 
 
 def teacher_labels(public: PublicImages, teachers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,20 +91,22 @@ def label_queries(public: PublicImages, teachers: DataFrame, sigma: float, outpu
     return labelled
 
 
-def train_students(
-    public: PublicImages, labels: DataFrame, keys: Sequence[str], epochs: int, hidden: int, output: str
+def fit_students(
+    public: PublicImages, labels: DataFrame, keys: Sequence[str], epochs: int, recipe: Recipe
 ) -> DataFrame:
-    """Fit one student per ``keys`` to the queries and their ``noisy_label``, and give its held-out ``accuracy``.
+    """Fit one student per ``keys`` to the queries and their ``noisy_label``.
 
-    Writes ``releasable/students``. A student sees neither true labels nor training images: even its pixel scaling
-    comes from the queries.
+    A student sees neither true labels nor training images: even its pixel scaling comes from the queries. It may be
+    released together with its ``keys``, so those must not depend on the private votes.
     """
-    pictures = public.queries.selectExpr("image_id", "pixels", "queries AS examples")
-    examples = labels.select(*keys, "image_id", F.col("noisy_label").alias("label")).join(pictures, "image_id")
-    scaling = broadcast_if_small(image_ops.scaling(public.queries))
-    students = fit_classifiers(as_examples(examples), keys, scaling, [epochs], student_recipe(hidden))
-    saved = publish(students, f"{output}/releasable/students")
-    return scoring.evaluate(as_examples(public.held_out), saved, keys).select(*keys, "accuracy")
+    labels = labels.select(*keys, "image_id", F.col("noisy_label").alias("label"))
+    examples = as_examples(labels.join(public.queries.select("image_id", "pixels"), "image_id"))
+    return fit_classifiers(examples, keys, image_ops.scaling(public.queries), [epochs], recipe)
+
+
+def score_students(public: PublicImages, students: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each student's ``accuracy`` on the held-out images."""
+    return scoring.evaluate(as_examples(public.held_out), students, keys).select(*keys, "accuracy")
 
 
 def transfer(
@@ -112,24 +117,27 @@ def transfer(
     sigma: float,
     delta: float,
     epochs: int,
-    hidden: int = 0,
+    recipe: Recipe,
     seed: str | None = None,
 ) -> DataFrame:
     """Label the queries, train and score a student per dataset, and account for the privacy spent.
 
-    Writes what :func:`label_queries` and :func:`train_students` write, and ``private/metrics``, one JSON record per
+    Writes what :func:`label_queries` writes, ``releasable/students``, and ``private/metrics``, one JSON record per
     dataset, which it returns. ``epsilon`` is the votes' data-dependent cost, including that of publishing it.
     """
     require_delta(delta)
+    started = time.monotonic()
     labelled = label_queries(public, teachers, sigma, output, seed)
 
+    def teach() -> DataFrame:
+        saved = publish(fit_students(public, labelled, ["dataset"], epochs, recipe), f"{output}/releasable/students")
+        return score_students(public, saved, ["dataset"])
+
     def account() -> DataFrame:
         blocks = labellings.vote_blocks(labelled, ["dataset"])
         return checkpoint(smoothing.smooth_epsilon(blocks, ["dataset", "teachers"], delta))
 
-    students, accounts = concurrently(
-        labelled.sparkSession, lambda: train_students(public, labelled, ["dataset"], epochs, hidden, output), account
-    )
+    students, accounts = concurrently(labelled.sparkSession, teach, account)
     metrics = (
         _label_accuracy(labelled)
         .withColumnRenamed("accuracy", "label_accuracy")
@@ -150,6 +158,9 @@ def transfer(
             "epsilon",
             F.col("best_order").alias("optimal_order"),
             F.lit(True).alias("smooth_sensitivity"),
+            F.lit(recipe.batch_size).alias("batch_size"),
+            F.lit(recipe.step_size).alias("lr"),
+            F.lit(time.monotonic() - started).alias("wall_time_s"),
         )
     )
     return publish(metrics, f"{output}/private/metrics", file_format="json")

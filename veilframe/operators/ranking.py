@@ -49,9 +49,12 @@ def _with_position(df: DataFrame, groups: Sequence[str], key: str, bucket: Colum
     )
 
 
-def with_position(df: DataFrame, groups: Sequence[str], key: str) -> DataFrame:
-    """Add ``position``, each row's place from 0 by the unique integer ``key`` in its group, and ``group_rows``."""
-    return _with_position(df, groups, key, F.shiftright(key, 16), F.lit(1))
+def with_position(df: DataFrame, groups: Sequence[str], key: str, bucket_bits: int = 16) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, by a unique integer ``key``, and the ``group_rows``.
+
+    Keys that differ only in their lowest ``bucket_bits`` share a bucket. Sparse keys do better with more.
+    """
+    return _with_position(df, groups, key, F.shiftright(F.col(key).cast("long"), bucket_bits), F.lit(1))
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

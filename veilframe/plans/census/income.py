@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from veilframe.accounting import sampled_gaussian
 from veilframe.accounting.renyi import DELTA
-from veilframe.functions.literals import number_sql
-from veilframe.learning import scoring
-from veilframe.learning.private_descent import Descent, descend
+from veilframe.functions.literals import number_array
+from veilframe.learning import logistic
+from veilframe.learning.private_descent import Descent
 from veilframe.operators import mechanisms
 from veilframe.plans.census.layout import KEY, read_people
 from veilframe.runtime import checkpoint, local_table
@@ -20,32 +20,15 @@ FEATURES = {"age": (40, 15), "education_num": (10, 3), "hours_per_week": (40, 15
 def _examples(spark: SparkSession, tables: str) -> DataFrame:
     """The people with a known income; ``label`` is 1 for a high one."""
     features = [
-        f"least(greatest(coalesce((double({name}) - {centre}) / {unit}, 0), -3), 3)"
+        f"least(greatest(coalesce((double({name}) - {centre}) / {unit}, 0), -3), 3) AS {name}"
         for name, (centre, unit) in FEATURES.items()
     ]
-    return (
-        read_people(spark, tables)
-        .where("target IN ('>50K', '<=50K')")
-        .selectExpr(
-            "'income' AS dataset",
-            f"{KEY} AS example_id",
-            f"array({', '.join(features)}) AS features",
-            "int(target = '>50K') AS label",
-        )
-    )
+    known = read_people(spark, tables).where("target IN ('>50K', '<=50K')")
+    return known.selectExpr(f"{KEY} AS example_id", *features, "int(target = '>50K') AS label")
 
 
-def _fit(examples: DataFrame, grid: DataFrame, descent: Descent, reported: str, seed: str | None = None) -> DataFrame:
-    """Train one model per row of ``grid`` and score its ``reported`` epochs on the examples; the bias comes first."""
-    count = F.lit(examples.count()).cast("bigint")
-    keys = ["dataset", "examples", *grid.columns]
-    runs = grid.withColumn("examples", count).selectExpr(
-        "*", "'income' AS dataset", f"{len(FEATURES)} AS width", "array(0D) AS centre", "array(1D) AS gain"
-    )
-    models = descend(examples.withColumn("examples", count), runs, keys, descent, seed).where(reported)
-    bias_first = F.expr(f"concat(slice(weights, -1, 1), slice(weights, 1, {len(FEATURES)}))")
-    scores = scoring.evaluate(examples, models.withColumn("coefficients", bias_first), [*keys, "epoch", "coefficients"])
-    return scores.withColumnRenamed("coefficients", "weights")
+def _fit(spark: SparkSession, tables: str, grid: DataFrame, descent: Descent, seed: str | None = None) -> DataFrame:
+    return logistic.fit(_examples(spark, tables), list(FEATURES), grid, descent, seed)
 
 
 def logistic_gradient(
@@ -55,12 +38,13 @@ def logistic_gradient(
 
     This is the exact figure that the private trainers clip and add noise to.
     """
-    inputs = ["1", *[f"features[{position}]" for position in range(len(FEATURES))]]
-    score = " + ".join(f"{number_sql(float(weight))} * {x}" for weight, x in zip(weights, inputs, strict=True))
-    means = ", ".join(f"avg(slope * {x})" for x in inputs)
+    if len(weights) != len(FEATURES) + 1:
+        raise ValueError(f"expected the bias and {len(FEATURES)} weights, got {weights}")
+    means = ", ".join(f"avg(slope * {x})" for x in ["1", *FEATURES])
     return (
         _examples(spark, tables)
-        .selectExpr("features", f"1 / (1 + exp(-({score}))) - label AS slope")
+        .withColumn("weights", number_array(map(float, weights)))
+        .selectExpr(*FEATURES, f"{logistic.slope_sql(list(FEATURES))} AS slope")
         .selectExpr("count(*) AS examples", f"array({means}) AS means")
         .selectExpr("examples", "posexplode(means) AS (dim, gradient)")
         .select("dim", "examples", "gradient")
@@ -74,7 +58,7 @@ def logistic_descent(spark: SparkSession, tables: str, *, iterations: int = 20,
     """
     require_positive(iterations=iterations, step_size=step_size)
     grid = local_table(spark, [(iterations, step_size, 0.0)], "epochs int, step_size double, noise_multiplier double")
-    fits = _fit(_examples(spark, tables), grid, Descent(outputs=1, clip_norm=None, momentum=0), reported="true")
+    fits = _fit(spark, tables, grid, Descent(outputs=1, clip_norm=None, momentum=0))
     return fits.selectExpr("epoch AS iteration", "weights", "loss", "accuracy")
 
 
@@ -101,7 +85,7 @@ def rdp_gradient_descent(
         [(budget, mechanism.epsilon, mechanism.scale, iterations, step_size) for budget, mechanism in noise.items()],
         "epsilon_bar double, epsilon double, noise_multiplier double, epochs int, step_size double",
     )
-    fits = _fit(_examples(spark, tables), grid, Descent(outputs=1, momentum=0), "epoch = epochs", seed)
+    fits = _fit(spark, tables, grid, Descent(outputs=1, momentum=0), seed).where("epoch = epochs")
     return fits.selectExpr("epsilon_bar", "examples", "noise_multiplier AS sigma", "epsilon", "weights", "accuracy")
 
 
@@ -117,9 +101,10 @@ def dpsgd_logistic(
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
-    """Learn to predict high income from sampled, noisy batches, once per attainable epsilon.
+    """Learn to predict high income from sampled, noisy batches, once per target epsilon.
 
     An epoch is 1 / ``sample_rate`` steps. ``accuracy`` is measured on the private examples, for the data owner only.
+    A target that no noise can meet is refused.
     """
     require_positive(target=min(targets), epochs=epochs, step_size=step_size)
     descent = Descent(outputs=1, sample_rate=sample_rate, clip_norm=clip_norm, momentum=0)
@@ -130,5 +115,7 @@ def dpsgd_logistic(
         .withColumn("noise_multiplier", sampled_gaussian.least_noise(*schedule, "target_eps", delta))
         .withColumn("achieved_eps", sampled_gaussian.epsilon_spent(*schedule, "noise_multiplier", delta))
     )
-    fits = _fit(_examples(spark, tables), grid.dropna(), descent, "epoch = epochs", seed)
+    if unattainable := grid.where("noise_multiplier IS NULL").first():
+        raise ValueError(f"no noise meets the target epsilon {unattainable.target_eps} at delta {delta}")
+    fits = _fit(spark, tables, grid, descent, seed).where("epoch = epochs")
     return fits.select("target_eps", "examples", "noise_multiplier", "achieved_eps", "weights", "accuracy")

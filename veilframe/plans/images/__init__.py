@@ -3,8 +3,10 @@
 from veilframe.plans.images.ensemble_sweep import teacher_student_sweep
 from veilframe.plans.images.ensembles import (
     resume_teachers,
+    stored_ensemble_student,
     student_labels,
     teacher_student_run,
+    teacher_tuning_grid,
     train_student,
     train_teachers,
 )
@@ -17,6 +19,7 @@ from veilframe.plans.images.preparation import (
     student_split,
     teacher_shards,
 )
+from veilframe.plans.images.study import method_study_run
 
 __all__ = [
     "batch_predict",
@@ -25,15 +28,18 @@ __all__ = [
     "dpsgd_sweep",
     "ensemble_predict",
     "image_store_load",
+    "method_study_run",
     "normalize_features",
     "private_and_plain_training",
     "resume_teachers",
     "sgd_sweep",
+    "stored_ensemble_student",
     "student_labels",
     "student_split",
     "teacher_shards",
     "teacher_student_run",
     "teacher_student_sweep",
+    "teacher_tuning_grid",
     "train_student",
     "train_teachers",
     "training_sweep",

@@ -1,45 +1,72 @@
 """A grid of teacher ensembles, each with the vote noise that meets several budgets and a student for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting import calibration, labellings
 from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of
 from veilframe.learning import transfer
-from veilframe.learning.local_sgd import Recipe
+from veilframe.learning.sgd import Recipe
+from veilframe.learning.sweeps import isolating_failures
 from veilframe.learning.teachers import Ensembles, ensure_teachers
 from veilframe.operators import voting
 from veilframe.operators.images import usable_counts
 from veilframe.plans.images.ensembles import teacher_folder
 from veilframe.plans.images.preparation import MAX_QUERIES, read_images
 from veilframe.runtime import broadcast_if_small, checkpoint, concurrently, output_folder
-from veilframe.sources.run_reports import append_summaries, publish_curves
+from veilframe.sources.run_reports import append_outcomes, publish_curves
+from veilframe.sources.store import publish
+from veilframe.validation import require_delta, require_positive
 
 CONFIGURATION = ["dataset", "nb_teachers", "teacher_epochs"]
+# A sigma is chosen from the private votes, so a student goes by the smallest target that its sigma meets instead.
+_STUDENT = [*CONFIGURATION, "budget"]
+
+_REASON = """CASE
+    WHEN shard_images = 0 THEN 'fewer training images than teachers'
+    WHEN queries = 0 THEN 'no queries'
+    WHEN NOT trainable THEN 'images of mixed sizes'
+    WHEN reason IS NOT NULL THEN reason
+    WHEN sigma IS NULL THEN 'no noise meets the target'
+END"""
 
 
 def _configurations(counts: DataFrame, teachers: tuple[int, ...], epochs: tuple[int, ...], queries: int) -> DataFrame:
     return (
         counts.withColumn("nb_teachers", each_of(teachers))
         .withColumn("teacher_epochs", each_of(epochs))
-        .selectExpr(
-            *CONFIGURATION,
-            "train_images div nb_teachers AS shard_images",
-            f"least({queries:d}, test_images div 2) AS queries",
-        )
+        .withColumn("shard_images", F.expr("train_images div nb_teachers"))
+        .withColumn("queries", F.expr(f"least({queries:d}, test_images div 2)"))
     )
 
 
+def _choose_noise(votes: DataFrame, targets: tuple[float, ...], delta: float) -> tuple[DataFrame, DataFrame]:
+    """Each configuration's curve of epsilon by sigma, and per target its ``sigma`` and its student's ``budget``."""
+    blocks = labellings.vote_blocks(votes, CONFIGURATION)
+    curves = checkpoint(labellings.epsilon_by_sigma(blocks, CONFIGURATION, delta=delta))
+    chosen = calibration.calibrate(blocks, CONFIGURATION, targets, delta, tail_only=True, curve=curves)
+    budget = F.min("target_eps").over(Window.partitionBy(*CONFIGURATION, "sigma")).alias("budget")
+    return curves, chosen.select(*CONFIGURATION, "target_eps", "sigma", "achieved_eps", budget)
+
+
 def teacher_student_sweep(
     spark: SparkSession,
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     teachers: tuple[int, ...] = (50, 100, 200),
     teacher_epochs: tuple[int, ...] = (50, 100, 150),
     student_epochs: int = 100,
+    teacher_batch_size: int = 128,
+    teacher_step_size: float = Recipe.step_size,
+    student_batch_size: int = Recipe.batch_size,
+    student_step_size: float = transfer.STUDENT_STEP_SIZE,
     queries: int = MAX_QUERIES,
     targets: tuple[float, ...] = (1.0, 4.0, 8.0),
     delta: float = DELTA,
@@ -48,41 +75,54 @@ def teacher_student_sweep(
 ) -> DataFrame:
     """Try a grid of ensembles, and train a student for each at the vote noise that each budget allows.
 
-    All configurations advance together, as groups of the same jobs. One with empty shards, no queries or images of
-    mixed sizes drops out on the way and is recorded as ``FAIL``. Each student spends a budget of its own, so
-    release only one of them.
+    All configurations advance together, as groups of the same jobs. If that fails, each dataset and ensemble size is
+    tried on its own. A configuration that cannot be trained gets one ``FAIL`` row, and so does a target that no noise
+    meets; the summary gives the reason. Each student spends a budget of its own, so release only one of them.
 
     Writes ``private/teachers``, which a restart reuses, ``private/curves`` (sigma to epsilon, as JSON) and
-    ``releasable/students``, and appends every outcome to ``private/summaries``.
+    ``releasable/students``, and appends the outcomes to ``private/summaries`` and ``private/metrics``.
     """
-    images, output = read_images(spark, tables, datasets), output_folder(spark, output)
-    counts = broadcast_if_small(usable_counts(images))
-    images = images.join(counts.where("trainable"), "dataset", "left_semi")
-    wanted = Ensembles(teachers, teacher_epochs, Recipe(hidden, batch_size=128))
-    ensembles, public = concurrently(
-        spark,
-        lambda: ensure_teachers(images, teacher_folder(output), wanted),
-        lambda: transfer.public_images(images, queries),
-    )
-    ballots = transfer.teacher_labels(public, ensembles.withColumnRenamed("epoch", "teacher_epochs"), CONFIGURATION)
-    votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]))
-
-    blocks = labellings.vote_blocks(votes, CONFIGURATION)
-    curves = labellings.epsilon_by_sigma(blocks, CONFIGURATION, delta=delta)
-    curves = publish_curves(curves, f"{output}/private/curves", CONFIGURATION)
-    chosen = calibration.calibrate(blocks, CONFIGURATION, targets, delta, tail_only=True, curve=curves)
-    chosen = chosen.dropna(subset="sigma").drop("queries")
+    require_positive(target=min(targets), queries=queries, student_epochs=student_epochs)
+    require_delta(delta)
+    images, output = read_images(spark, tables, datasets, store), output_folder(spark, output)
+    for_teachers = Recipe(hidden, batch_size=teacher_batch_size, step_size=teacher_step_size)
+    wanted = Ensembles(teachers, teacher_epochs, for_teachers)
+    for_students = transfer.student_recipe(hidden, student_batch_size, student_step_size)
+    planned = _configurations(broadcast_if_small(usable_counts(images)), teachers, teacher_epochs, queries)
+    viable = planned.where("trainable AND shard_images > 0 AND queries > 0")
 
-    student = [*CONFIGURATION, "sigma"]
-    answers = votes.join(chosen.select(*student).distinct(), CONFIGURATION)
-    labels = voting.with_noisy_label(answers, [*CONFIGURATION, "image_id"], seed)
-    results = chosen.join(transfer.train_students(public, labels, student, student_epochs, hidden, output), student)
+    def attempt(part: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+        started, own = time.monotonic(), images.join(viable.where(part), "dataset", "left_semi")
+        ensembles, public = concurrently(
+            spark,
+            lambda: ensure_teachers(own, teacher_folder(output), wanted, part),
+            lambda: transfer.public_images(own, queries),
+        )
+        ballots = transfer.teacher_labels(public, ensembles.withColumnRenamed("epoch", "teacher_epochs"), CONFIGURATION)
+        votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]))
+        curves, chosen = _choose_noise(votes, targets, delta)
+        answers = votes.join(chosen.select(*_STUDENT, "sigma").dropna().distinct(), CONFIGURATION)
+        labels = checkpoint(voting.with_noisy_label(answers, [*CONFIGURATION, "image_id"], seed))
+        students = transfer.fit_students(public, labels, _STUDENT, student_epochs, for_students)
+        results = checkpoint(chosen.join(transfer.score_students(public, students, _STUDENT), _STUDENT, "left"))
+        return curves, students, results.withColumn("wall_time_s", F.lit(time.monotonic() - started))
 
+    attempts, failures = isolating_failures(viable.select("dataset", "nb_teachers").distinct(), attempt)
+    curves, students, results = (reduce(DataFrame.union, parts) for parts in zip(*attempts))
     outcomes = checkpoint(
-        _configurations(counts, teachers, teacher_epochs, queries)
-        .join(results, CONFIGURATION, "left")
-        .withColumn("status", F.expr("if(accuracy IS NULL, 'FAIL', 'OK')"))
-        .select(*CONFIGURATION, "target_eps", "shard_images", "queries", "status", "sigma", "achieved_eps", "accuracy")
+        planned.join(results, CONFIGURATION, "left")
+        .join(failures, ["dataset", "nb_teachers"], "left")
+        .withColumns({"status": F.expr("if(accuracy IS NULL, 'FAIL', 'OK')"), "reason": F.expr(_REASON)})
+    )
+    reported = [*CONFIGURATION, "target_eps", "shard_images", "queries", "status", "sigma", "achieved_eps", "accuracy"]
+    settings = {"method": "ensemble", "batch_size": teacher_batch_size, "lr": teacher_step_size, "delta": delta}
+    settings |= {"student_batch_size": student_batch_size, "student_lr": student_step_size}
+    constants = [F.lit(value).alias(name) for name, value in settings.items()]
+    records = outcomes.select(*reported, "train_images", "reason", "wall_time_s", *constants)
+    concurrently(
+        spark,
+        lambda: publish_curves(curves, f"{output}/private/curves", CONFIGURATION),
+        lambda: publish(students, f"{output}/releasable/students"),
+        lambda: append_outcomes(records, f"{output}/private"),
     )
-    append_summaries(outcomes.withColumn("method", F.lit("ensemble")), f"{output}/private/summaries", outcomes.columns)
-    return outcomes
+    return outcomes.select(*reported)

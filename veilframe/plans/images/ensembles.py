@@ -1,21 +1,28 @@
 """Training teachers on private images, labelling public ones by their noisy vote, and training students on that.
 
 In every job, ``hidden`` is the width of the classifiers' hidden layer, or 0 for linear ones. With
-``stable_shards``, images are assigned to teachers by a hash of their id rather than by their position.
+``stable_shards``, images are assigned to teachers by a hash of their id rather than by their position. ``store`` may
+name the output folder of ``image_store_load``, to read the images from there alone. ``teachers_from`` may name that of
+:func:`train_teachers`, to ask its ensembles of ``teachers`` rather than those of the ``teacher_models`` table.
 """
 
+import itertools
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.accounting.renyi import DELTA
 from veilframe.learning import scoring, transfer
 from veilframe.learning.blocks import as_examples
-from veilframe.learning.local_sgd import Recipe
+from veilframe.learning.sgd import Recipe
 from veilframe.learning.teachers import TEACHER, Ensembles, ensure_teachers
 from veilframe.operators.images import usable
 from veilframe.plans.images.prediction import read_teachers
-from veilframe.plans.images.preparation import MAX_QUERIES, read_images
-from veilframe.runtime import concurrently, output_folder
+from veilframe.plans.images.preparation import MAX_QUERIES, image_store_load, read_images
+from veilframe.runtime import checkpoint, concurrently, local_table, output_folder
+from veilframe.sources import model_store
+from veilframe.sources.store import read_published
 from veilframe.validation import require_delta, require_positive
 
 _STUDENT_FIGURES = ["queries", "eval_images", "label_accuracy", "student_accuracy", "epsilon_worst_case", "epsilon"]
@@ -30,14 +37,30 @@ def _test_scores(images: DataFrame, teachers: DataFrame) -> DataFrame:
     return scoring.evaluate(as_examples(usable(images, "test")), teachers, TEACHER)
 
 
+def _complete_ensembles(images: DataFrame, output: str, wanted: Ensembles) -> DataFrame:
+    """Train what is missing, and make these the ensembles that later jobs find in ``output``."""
+    saved = ensure_teachers(images, teacher_folder(output), wanted)
+    model_store.save_roster(saved, teacher_folder(output))
+    return saved
+
+
+def _voters(spark: SparkSession, tables: str, folder: str | None, size: int, datasets: tuple[str, ...]) -> DataFrame:
+    if folder:
+        return model_store.load_ensembles(spark, teacher_folder(folder), size, datasets)
+    return read_teachers(spark, tables)
+
+
 def train_teachers(
     spark: SparkSession,
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     teachers: int = 50,
     epochs: int = 10,
+    batch_size: int = Recipe.batch_size,
+    step_size: float = Recipe.step_size,
     hidden: int = 0,
     stable_shards: bool = False,
 ) -> DataFrame:
@@ -45,8 +68,9 @@ def train_teachers(
 
     Adds to ``private/teachers``. A dataset with fewer training images than teachers gives no rows.
     """
-    images, folder = read_images(spark, tables, datasets), teacher_folder(output_folder(spark, output))
-    saved = ensure_teachers(images, folder, Ensembles([teachers], [epochs], Recipe(hidden), stable_shards))
+    images, output = read_images(spark, tables, datasets, store), output_folder(spark, output)
+    recipe = Recipe(hidden, batch_size=batch_size, step_size=step_size)
+    saved = _complete_ensembles(images, output, Ensembles([teachers], [epochs], recipe, stable_shards))
     return saved.join(_test_scores(images, saved), TEACHER, "left").selectExpr(
         "dataset",
         "teacher_no",
@@ -63,9 +87,12 @@ def resume_teachers(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     teachers: int = 50,
     epochs: int = 10,
+    batch_size: int = Recipe.batch_size,
+    step_size: float = Recipe.step_size,
     hidden: int = 0,
     stable_shards: bool = False,
 ) -> DataFrame:
@@ -73,13 +100,54 @@ def resume_teachers(
 
     The result is the same as if training had never been interrupted.
     """
-    images, folder = read_images(spark, tables, datasets), teacher_folder(output_folder(spark, output))
-    saved = ensure_teachers(images, folder, Ensembles([teachers], [epochs], Recipe(hidden), stable_shards))
+    images, output = read_images(spark, tables, datasets, store), output_folder(spark, output)
+    recipe = Recipe(hidden, batch_size=batch_size, step_size=step_size)
+    saved = _complete_ensembles(images, output, Ensembles([teachers], [epochs], recipe, stable_shards))
+    return saved.join(_test_scores(images, saved), TEACHER, "left").selectExpr(
+        "dataset",
+        "teacher_no",
+        "if(reused, 'kept', 'trained') AS action",
+        "examples AS train_images",
+        "saved_models",
+        "accuracy AS test_accuracy",
+    )
+
+
+def teacher_tuning_grid(
+    spark: SparkSession,
+    tables: str,
+    *,
+    output: str | None = None,
+    store: str | None = None,
+    datasets: tuple[str, ...] = (),
+    teachers: int = 50,
+    epochs: int = 10,
+    batch_sizes: tuple[int, ...] = (64, 128),
+    step_sizes: tuple[float, ...] = (0.01, 0.05),
+) -> DataFrame:
+    """Compare batch sizes and step sizes by the mean test loss and accuracy of the linear teachers they give.
+
+    Each pair's ensembles are kept under ``batch_<size>_step_<size>``, so the best can be passed as ``teachers_from``.
+    """
+    images, output = read_images(spark, tables, datasets, store), output_folder(spark, output)
+
+    def try_out(recipe: Recipe) -> DataFrame:
+        folder = f"{output}/batch_{recipe.batch_size}_step_{recipe.step_size}"
+        saved = _complete_ensembles(images, folder, Ensembles([teachers], [epochs], recipe))
+        return saved.withColumns({"batch_size": F.lit(recipe.batch_size), "lr": F.lit(float(recipe.step_size))})
+
+    grid = [Recipe(batch_size=b, step_size=s) for b, s in dict.fromkeys(itertools.product(batch_sizes, step_sizes))]
+    trained = reduce(DataFrame.union, concurrently(spark, *(partial(try_out, recipe) for recipe in grid)))
+    setting = ["dataset", "batch_size", "lr", "examples"]
     return (
-        saved.groupBy(*TEACHER, F.expr("if(reused, 'kept', 'trained') AS action"))
-        .agg(F.max("examples").alias("train_images"), F.count("*").alias("saved_models"))
-        .join(_test_scores(images, saved), TEACHER, "left")
-        .selectExpr("dataset", "teacher_no", "action", "train_images", "saved_models", "accuracy AS test_accuracy")
+        scoring.evaluate(as_examples(usable(images, "test")), trained, [*setting, "teacher_no"])
+        .groupBy(*setting)
+        .agg(
+            F.expr(f"{epochs:d} * ((examples - 1) div batch_size + 1) AS n_steps"),
+            F.avg("loss").alias("test_loss"),
+            F.avg("accuracy").alias("test_accuracy"),
+        )
+        .withColumnRenamed("examples", "shard_images")
     )
 
 
@@ -88,7 +156,10 @@ def student_labels(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
+    teachers_from: str | None = None,
+    teachers: int = 50,
     queries: int = MAX_QUERIES,
     sigma: float = 10.0,
     seed: str | None = None,
@@ -98,8 +169,9 @@ def student_labels(
     Writes the teachers' labels, the clean votes and the labels' accuracy under ``private``, and the noisy labels
     under ``releasable``.
     """
-    public = transfer.public_images(read_images(spark, tables, datasets), queries)
-    labelled = transfer.label_queries(public, read_teachers(spark, tables), sigma, output_folder(spark, output), seed)
+    voters = _voters(spark, tables, teachers_from, teachers, datasets)
+    public = transfer.public_images(read_images(spark, tables, datasets, store), queries)
+    labelled = transfer.label_queries(public, voters, sigma, output_folder(spark, output), seed)
     return labelled.select("dataset", "image_id", "votes", "true_label", "noisy_label")
 
 
@@ -108,21 +180,29 @@ def train_student(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
+    teachers_from: str | None = None,
+    teachers: int = 50,
     queries: int = MAX_QUERIES,
     sigma: float = 10.0,
     delta: float = DELTA,
     epochs: int = 10,
+    batch_size: int = Recipe.batch_size,
+    step_size: float = transfer.STUDENT_STEP_SIZE,
     hidden: int = 0,
     seed: str | None = None,
 ) -> DataFrame:
     """Distil the saved teachers into a model that may be released, with its accuracy and its epsilon.
 
-    Reads no training image. Writes the labelling, the students and a metrics JSON record per dataset.
+    Reads no training image, and refuses an ensemble with a missing or unreadable teacher. Writes the labelling, the
+    students and a metrics JSON record per dataset.
     """
-    public = transfer.public_images(read_images(spark, tables, datasets), queries)
-    settings = {"sigma": sigma, "delta": delta, "epochs": epochs, "hidden": hidden, "seed": seed}
-    metrics = transfer.transfer(public, read_teachers(spark, tables), output_folder(spark, output), **settings)
+    recipe = transfer.student_recipe(hidden, batch_size, step_size)
+    voters = _voters(spark, tables, teachers_from, teachers, datasets)
+    public = transfer.public_images(read_images(spark, tables, datasets, store), queries)
+    settings = {"sigma": sigma, "delta": delta, "epochs": epochs, "recipe": recipe, "seed": seed}
+    metrics = transfer.transfer(public, voters, output_folder(spark, output), **settings)
     return metrics.select("dataset", *_STUDENT_FIGURES)
 
 
@@ -131,10 +211,14 @@ def teacher_student_run(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     teachers: int = 10,
     teacher_epochs: int = 10,
     student_epochs: int = 10,
+    batch_size: int = Recipe.batch_size,
+    teacher_step_size: float = Recipe.step_size,
+    student_step_size: float = transfer.STUDENT_STEP_SIZE,
     queries: int = MAX_QUERIES,
     sigma: float = 10.0,
     delta: float = DELTA,
@@ -148,14 +232,53 @@ def teacher_student_run(
     """
     require_positive(sigma=sigma)
     require_delta(delta)
-    images, output = read_images(spark, tables, datasets), output_folder(spark, output)
-    wanted = Ensembles([teachers], [teacher_epochs], Recipe(hidden), stable_shards)
+    images, output = read_images(spark, tables, datasets, store), output_folder(spark, output)
+    for_teachers = Recipe(hidden, batch_size=batch_size, step_size=teacher_step_size)
+    wanted = Ensembles([teachers], [teacher_epochs], for_teachers, stable_shards)
+    recipe = transfer.student_recipe(hidden, batch_size, student_step_size)
     ensemble, public = concurrently(
         spark,
-        lambda: ensure_teachers(images, teacher_folder(output), wanted),
+        lambda: _complete_ensembles(images, output, wanted),
         lambda: transfer.public_images(images, queries),
     )
-    settings = {"sigma": sigma, "delta": delta, "epochs": student_epochs, "hidden": hidden, "seed": seed}
+    settings = {"sigma": sigma, "delta": delta, "epochs": student_epochs, "recipe": recipe, "seed": seed}
     shard_sizes = ensemble.groupBy("dataset").agg(F.max("examples").alias("shard_images"))
     metrics = transfer.transfer(public, ensemble, output, **settings)
     return metrics.join(shard_sizes, "dataset").select("dataset", "shard_images", *_STUDENT_FIGURES)
+
+
+def stored_ensemble_student(
+    spark: SparkSession,
+    tables: str,
+    *,
+    output: str | None = None,
+    datasets: tuple[str, ...] = (),
+    teachers: int = 50,
+    epochs: int = 10,
+    batch_size: int = 64,
+    step_size: float = 0.01,
+    queries: int = MAX_QUERIES,
+    sigma: float = 10.0,
+    seed: str | None = None,
+) -> DataFrame:
+    """Chain three jobs that share nothing but folders: store the images, train teachers, and train a student.
+
+    This is how the steps are split between teams, since the last needs no access to private images. They write under
+    ``store``, ``teachers`` and ``student``, and the result is read from what they wrote.
+    """
+    output = output_folder(spark, output)
+    store, ensembles, student = (f"{output}/{step}" for step in ("store", "teachers", "student"))
+    shared = {"store": store, "teachers": teachers, "epochs": epochs, "batch_size": batch_size, "step_size": step_size}
+    image_store_load(spark, tables, output=store)
+    trained = train_teachers(spark, tables, output=ensembles, datasets=datasets, **shared)
+    shards = checkpoint(trained.groupBy("dataset").agg(F.max("train_images").alias("shard_images")))
+
+    figures = "queries bigint, eval_images bigint, label_accuracy double, student_accuracy double"
+    metrics = local_table(spark, [], f"dataset string, nb_teachers int, {figures}")
+    if not shards.isEmpty():
+        settings = {"teachers_from": ensembles, "queries": queries, "sigma": sigma, "seed": seed}
+        train_student(spark, tables, output=student, **settings, **shared)
+        metrics = read_published(spark, f"{student}/private/metrics", metrics.schema, "json")
+    return metrics.join(shards, "dataset").selectExpr(
+        "dataset", "nb_teachers AS teachers_loaded", "shard_images", *metrics.columns[2:]
+    )

@@ -1,20 +1,25 @@
 """Image classifiers trained directly on the training images, with and without differential privacy.
 
-``model`` is ``linear``, or ``mlp`` for a network with one hidden layer of 128 rectified units.
+``model`` is ``linear``, or ``mlp`` for a network with one hidden layer of 128 rectified units. ``store`` may name
+the output folder of ``image_store_load``, to read the images from there. Step sizes are used as given; a private run
+without one gets :func:`veilframe.learning.sweeps.suggested_step_size`. Its records state it as ``lr``, beside the batch
+size and the wall time of the pass that trained it.
 """
 
 import itertools
+import time
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.accounting.renyi import DELTA
 from veilframe.functions.literals import each_of
 from veilframe.learning import sweeps
 from veilframe.learning.blocks import MODEL_COLUMNS
-from veilframe.learning.local_sgd import Recipe
 from veilframe.learning.private_descent import Descent
+from veilframe.learning.sgd import Recipe
 from veilframe.operators.voting import CLASSES
 from veilframe.plans.images.preparation import read_images
 from veilframe.runtime import checkpoint, concurrently, output_folder
@@ -22,42 +27,56 @@ from veilframe.sources import run_reports
 from veilframe.sources.store import folder_name, publish
 from veilframe.validation import require_choice, require_positive
 
-# Averaging networks works only while they stay close, so they meet more often than linear models do.
-RECIPES = {
-    "linear": Recipe(batch_size=128, step_size=0.01),
-    "mlp": Recipe(hidden=128, batch_size=128, step_size=0.01, sync_every=5),
-}
-# The total of a private run's step sizes.
-TRAVEL = {"linear": 30.0, "mlp": 20.0}
+HIDDEN_UNITS = {"linear": 0, "mlp": 128}
+BATCH_SIZE, STEP_SIZE, SAMPLE_RATE = 128, 0.01, 0.1
+
+_ONLY_RECORDED = ("reason", "batch_size", "lr", "wall_time_s", "delta")
+
+
+def _hidden_units(model: str) -> int:
+    require_choice("model", model, HIDDEN_UNITS)
+    return HIDDEN_UNITS[model]
+
+
+def _curves(described: DataFrame, train: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The learning curves of all datasets that ``train`` gets through, and the datasets with the ``reason`` if not."""
+
+    def attempt(chosen: Column) -> DataFrame:
+        started = time.monotonic()
+        return checkpoint(train(described.where(chosen))).withColumn("wall_time_s", F.lit(time.monotonic() - started))
+
+    curves, failures = sweeps.isolating_failures(described.where("trainable").select("dataset"), attempt)
+    unfit = F.when(~F.col("trainable"), "needs training and test images of one size")
+    explained = described.join(failures, "dataset", "left").withColumn("reason", F.coalesce("reason", unfit))
+    return reduce(DataFrame.union, curves), explained
 
 
 def _outcomes(planned: DataFrame, curves: DataFrame, run: list[str], *figures: str) -> DataFrame:
     """One row per planned run. A run that was never trained, or whose loss is no longer finite, has failed."""
-    finished = curves.groupBy(*run).agg(
-        F.expr("'OK' AS status"),
-        *map(F.expr, figures),
-        F.expr("max_by(accuracy, epoch) AS final_accuracy"),
-        F.expr("max(accuracy) AS best_accuracy"),
-        F.expr("max(loss) < double('infinity') AS sound"),
+    figures += ("max_by(accuracy, epoch) AS final_accuracy", "max(accuracy) AS best_accuracy")
+    trained = curves.groupBy(*run).agg(
+        F.expr(f"if(max(loss) < double('infinity'), struct({', '.join(figures)}), NULL) AS figures"),
+        F.max("step_size").alias("lr"),
+        F.max("wall_time_s").alias("wall_time_s"),
+    )
+    reason = "CASE WHEN lr IS NULL THEN 'no noise meets the target' WHEN figures IS NULL THEN 'the loss diverged' END"
+    return checkpoint(
+        planned.join(trained, run, "left").selectExpr(
+            *[*run, "train_images", "test_images", "if(figures IS NULL, 'FAIL', 'OK') AS status", "figures.*"],
+            *[f"coalesce(reason, {reason}) AS reason", "batch_size", "lr", "wall_time_s"],
+        )
     )
-    return checkpoint(planned.join(finished.where("sound").drop("sound"), run, "left").fillna("FAIL", ["status"]))
 
 
 def _record(outcomes: DataFrame, curves: DataFrame, method: str, model: str, output: str, delta: float = DELTA) -> None:
     """Write a log per trained run, a metrics record per finished run, and a summary line per planned run."""
     budget = [F.concat(F.lit("eps"), "target_eps")] if method == "dpsgd" else []
     logs = curves.withColumn("run", F.concat_ws("_", folder_name("dataset"), F.concat(F.lit("e"), "epochs"), *budget))
-    lines = outcomes.withColumns({"model": F.lit(model), "method": F.lit(method)})
-    records = lines.where("status = 'OK'").drop("status")
-    if method == "dpsgd":
-        records = records.withColumnsRenamed({"target_eps": "target_epsilon", "achieved_eps": "achieved_epsilon"})
-        records = records.withColumn("delta", F.lit(delta))
-    folder = f"{output}/{method}_{model}"
+    runs, folder = outcomes.withColumns({"model": F.lit(model), "method": F.lit(method)}), f"{output}/{method}_{model}"
     concurrently(
         outcomes.sparkSession,
         lambda: run_reports.publish_logs(logs, f"{folder}/logs", delta),
-        lambda: run_reports.append_metrics(records, f"{folder}/metrics", records.columns),
-        lambda: run_reports.append_summaries(lines, f"{folder}/summaries", lines.columns),
+        lambda: run_reports.append_outcomes(runs, folder),
     )
 
 
@@ -66,28 +85,35 @@ def sgd_sweep(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     model: str = "linear",
     epochs: tuple[int, ...] = (10, 50, 100),
+    batch_size: int = BATCH_SIZE,
+    step_size: float = STEP_SIZE,
 ) -> DataFrame:
     """Measure what accuracy each dataset allows without privacy, after each number of epochs.
 
     Logs, metrics and summaries go under ``sgd_<model>``. A shorter run is the beginning of the longest one, so each
-    dataset is trained once.
+    dataset is trained once. A dataset that fails is recorded with its reason, and the others go on.
     """
-    require_choice("model", model, RECIPES)
     require_positive(epochs=min(epochs))
-    images, lengths = read_images(spark, tables, datasets), each_of(epochs)
-    described = sweeps.describe_datasets(images)
-    curves = checkpoint(
-        sweeps.follow(images, sweeps.train_plain(images, described, max(epochs), RECIPES[model]), ["dataset"])
-        .select("*", lengths.alias("epochs"), F.lit(None).cast("double").alias("epsilon"))
-        .where("epoch <= epochs")
-    )
-    planned = described.select("dataset", lengths.alias("epochs"), "train_images", "test_images")
+    recipe = Recipe(_hidden_units(model), batch_size=batch_size, step_size=step_size)
+    images = read_images(spark, tables, datasets, store)
+
+    def train(described: DataFrame) -> DataFrame:
+        return (
+            sweeps.follow(images, sweeps.train_plain(images, described, max(epochs), recipe), ["dataset"])
+            .withColumn("epochs", each_of(epochs))
+            .where("epoch <= epochs")
+            .withColumns({"epsilon": F.lit(None).cast("double"), "step_size": F.lit(float(step_size))})
+        )
+
+    curves, described = _curves(sweeps.describe_datasets(images), train)
+    planned = described.select("*", each_of(epochs).alias("epochs"), F.lit(batch_size).alias("batch_size"))
     outcomes = _outcomes(planned, curves, ["dataset", "epochs"])
     _record(outcomes, curves, "sgd", model, output_folder(spark, output))
-    return outcomes
+    return outcomes.drop(*_ONLY_RECORDED)
 
 
 def dpsgd_sweep(
@@ -95,43 +121,47 @@ def dpsgd_sweep(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     model: str = "linear",
     epochs: tuple[int, ...] = (10, 50, 100),
     targets: tuple[float, ...] = (1.0, 4.0, 8.0),
-    sample_rate: float = 1.0,
+    sample_rate: float = SAMPLE_RATE,
+    step_size: float | None = None,
     clip_norm: float = 1.0,
     delta: float = DELTA,
     seed: str | None = None,
 ) -> DataFrame:
     """Measure the accuracy of clipped, noisy training over a grid of datasets, epochs and budgets.
 
-    Logs, metrics and summaries go under ``dpsgd_<model>``. Each run spends a budget of its own. A step reads all
-    images whatever the ``sample_rate``, hence its default.
+    Logs, metrics and summaries go under ``dpsgd_<model>``. Each run spends a budget of its own. A batch is expected to
+    hold ``sample_rate`` of the training images. A run that fails is recorded with its reason, and the others go on.
     """
-    require_choice("model", model, RECIPES)
-    descent = Descent(CLASSES, RECIPES[model].hidden, sample_rate, clip_norm)
-    images = read_images(spark, tables, datasets)
-    described = sweeps.describe_datasets(images)
-    models = sweeps.train_private(images, described, epochs, targets, descent, TRAVEL[model], delta, seed)
-    curves = checkpoint(sweeps.with_epsilon(sweeps.follow(images, models, sweeps.PRIVATE_RUN), descent, delta))
-    run = ["dataset", "epochs", "target_eps"]
+    require_positive(epochs=min(epochs), target=min(targets))
+    descent = Descent(CLASSES, _hidden_units(model), sample_rate, clip_norm)
+    images = read_images(spark, tables, datasets, store)
+
+    def train(described: DataFrame) -> DataFrame:
+        models = sweeps.train_private(images, described, epochs, targets, descent, step_size, delta, seed)
+        return sweeps.with_epsilon(sweeps.follow(images, models, sweeps.PRIVATE_RUN), descent, delta)
+
+    curves, described = _curves(sweeps.describe_datasets(images), train)
     planned = (
         described.withColumn("epochs", each_of(epochs))
         .withColumn("target_eps", each_of(map(float, targets)))
-        .select(*run, "train_images", "test_images")
+        .withColumn("batch_size", F.round(F.col("train_images") * sample_rate).cast("bigint"))
     )
     outcomes = _outcomes(
         planned,
         curves,
-        run,
+        ["dataset", "epochs", "target_eps"],
         f"double({sample_rate!r}) AS sample_rate",
         f"epochs * {descent.steps_per_epoch} AS n_steps",
         "max(noise_multiplier) AS noise_multiplier",
         "max(epsilon) AS achieved_eps",
-    )
+    ).withColumn("delta", F.lit(delta))
     _record(outcomes, curves, "dpsgd", model, output_folder(spark, output), delta)
-    return outcomes
+    return outcomes.drop(*_ONLY_RECORDED)
 
 
 def training_sweep(
@@ -141,18 +171,26 @@ def training_sweep(
     output: str | None = None,
     methods: tuple[str, ...] = ("sgd", "dpsgd"),
     models: tuple[str, ...] = ("linear",),
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     epochs: tuple[int, ...] = (10, 50, 100),
     targets: tuple[float, ...] = (1.0, 4.0, 8.0),
+    batch_size: int = BATCH_SIZE,
+    step_size: float = STEP_SIZE,
+    sample_rate: float = SAMPLE_RATE,
+    private_step_size: float | None = None,
     seed: str | None = None,
 ) -> DataFrame:
     """Run the sweeps of the chosen methods for each of the chosen models, and return all outcomes in one table."""
-    by_method = {"sgd": sgd_sweep, "dpsgd": partial(dpsgd_sweep, targets=targets, seed=seed)}
+    by_method = {
+        "sgd": partial(sgd_sweep, batch_size=batch_size, step_size=step_size),
+        "dpsgd": partial(dpsgd_sweep, targets=targets, sample_rate=sample_rate, step_size=private_step_size, seed=seed),
+    }
     chosen = list(itertools.product(methods, models))
     for method, model in chosen:
         require_choice("method", method, by_method)
-        require_choice("model", model, RECIPES)
-    shared = {"output": output_folder(spark, output), "datasets": datasets, "epochs": epochs}
+        require_choice("model", model, HIDDEN_UNITS)
+    shared = {"output": output_folder(spark, output), "store": store, "datasets": datasets, "epochs": epochs}
     outcomes = []
     for method, model in chosen:
         rows = by_method[method](spark, tables, model=model, **shared)
@@ -165,12 +203,16 @@ def private_and_plain_training(
     tables: str,
     *,
     output: str | None = None,
+    store: str | None = None,
     datasets: tuple[str, ...] = (),
     model: str = "mlp",
     plain_epochs: int = 20,
     private_epochs: int = 25,
     epsilon: float = 4.0,
+    batch_size: int = BATCH_SIZE,
+    step_size: float = STEP_SIZE,
     sample_rate: float = 0.5,
+    private_step_size: float | None = None,
     clip_norm: float = 1.0,
     delta: float = DELTA,
     seed: str | None = None,
@@ -179,15 +221,15 @@ def private_and_plain_training(
 
     Writes ``models``: both finished models of each dataset, by ``method``.
     """
-    require_choice("model", model, RECIPES)
-    descent = Descent(CLASSES, RECIPES[model].hidden, sample_rate, clip_norm)
-    images = read_images(spark, tables, datasets)
+    recipe = Recipe(_hidden_units(model), batch_size=batch_size, step_size=step_size)
+    descent = Descent(CLASSES, recipe.hidden, sample_rate, clip_norm)
+    images = read_images(spark, tables, datasets, store)
     described = sweeps.describe_datasets(images)
-    travel = TRAVEL[model]
+    private_grid = [private_epochs], [epsilon]
     plain, private = concurrently(
         spark,
-        lambda: sweeps.train_plain(images, described, plain_epochs, RECIPES[model]),
-        lambda: sweeps.train_private(images, described, [private_epochs], [epsilon], descent, travel, delta, seed),
+        lambda: sweeps.train_plain(images, described, plain_epochs, recipe),
+        lambda: sweeps.train_private(images, described, *private_grid, descent, private_step_size, delta, seed),
     )
     models = plain.withColumns({"method": F.lit("sgd"), "epochs": F.lit(plain_epochs)}).unionByName(
         private.withColumn("method", F.lit("dpsgd")), allowMissingColumns=True

@@ -1,19 +1,29 @@
 """Storing, normalizing and dividing the labelled images."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.operators import images as image_ops
 from veilframe.runtime import output_folder
-from veilframe.sources.image_store import store_images
+from veilframe.sources.image_store import load_images, store_images
 from veilframe.sources.tables import read_table
 from veilframe.validation import require_positive
 
 MAX_QUERIES = 1000
 
 
-def read_images(spark: SparkSession, tables: str, datasets: tuple[str, ...] = ()) -> DataFrame:
-    """The labelled images of the named datasets, or of all."""
+def read_images(
+    spark: SparkSession, tables: str, datasets: tuple[str, ...] = (), store: str | None = None
+) -> DataFrame:
+    """The labelled images of the named datasets, or of all.
+
+    ``store`` is the output folder of :func:`image_store_load`. If it is given, the images come from there alone.
+    """
+    if store:
+        parts = [load_images(spark, f"{store}/images", dataset) for dataset in dict.fromkeys(datasets) or [None]]
+        return reduce(DataFrame.union, parts)
     images = read_table(spark, tables, "labelled_images")
     return images.where(F.col("dataset").isin(*datasets)) if datasets else images
 

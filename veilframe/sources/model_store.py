@@ -1,16 +1,25 @@
-"""Saved teachers: a table that is only added to, laid out by dataset and ensemble size."""
+"""Saved teachers: a table that is only added to, laid out by dataset and ensemble size.
+
+It may hold several generations of a teacher, fitted to shards that overlap those of other generations. A *roster*
+beside it therefore names the teachers that belong together, and only a whole roster may vote.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from veilframe.learning.blocks import MODEL_SCHEMA
+from veilframe.learning.blocks import MODEL_COLUMNS, MODEL_SCHEMA
 from veilframe.operators.images import PIXEL_RANGE
+from veilframe.runtime import checkpoint
 from veilframe.sources import store
 
-TEACHER_SCHEMA = (
+_ROSTER_SCHEMA = (
     "dataset string, nb_teachers int, teacher_no int, epoch int, "
-    f"examples bigint, first_id bigint, last_id bigint, digest bigint, {MODEL_SCHEMA}"
+    "examples bigint, first_id bigint, last_id bigint, digest bigint"
 )
+TEACHER_SCHEMA = f"{_ROSTER_SCHEMA}, {MODEL_SCHEMA}"
 
 
 def _is_whole() -> Column:
@@ -27,11 +36,43 @@ def save_teachers(teachers: DataFrame, folder: str) -> None:
 
 
 def load_teachers(spark: SparkSession, folder: str) -> DataFrame:
-    """The finished teachers. One whose write was never committed, or whose weights are cut short, is missing."""
-    saved = store.read_batches(spark, folder, f"{TEACHER_SCHEMA}, dataset_folder string")
+    """The finished teachers. One that was never committed, is cut short or is in a damaged file counts as missing."""
+    saved = store.read_batches(spark, folder, f"{TEACHER_SCHEMA}, dataset_folder string", skip_damaged=True)
     return saved.where(_is_whole()).drop("batch", "dataset_folder")
 
 
+def with_models(roster: DataFrame, folder: str) -> DataFrame:
+    """Add each listed teacher's model, and how many ``saved_models`` it has. A missing one fails the read."""
+    saved = load_teachers(roster.sparkSession, folder)
+    identity = saved.drop(*MODEL_COLUMNS).columns
+    once = saved.groupBy(*identity).agg(F.first(F.struct(*MODEL_COLUMNS)).alias("model"), F.count("*").alias("n"))
+    complaint = F.format_string("teacher %d of %s is missing or unreadable", "teacher_no", "dataset")
+    return (
+        roster.join(once, identity, "left")
+        .withColumn("model", F.coalesce("model", F.raise_error(complaint)))
+        .select(*roster.columns, "model.*", F.col("n").alias("saved_models"))
+    )
+
+
+def save_roster(teachers: DataFrame, folder: str) -> None:
+    """Declare these teachers the current ensemble of their dataset and size."""
+    roster = teachers.select(*StructType.fromDDL(_ROSTER_SCHEMA).names)
+    store.append_batch(roster.hint("rebalance"), f"{folder}_rosters")
+
+
+def load_ensembles(spark: SparkSession, folder: str, size: int, datasets: Sequence[str] = ()) -> DataFrame:
+    """The current ensembles of ``size`` teachers, for the named datasets or for all that have one.
+
+    It is an error if there is none, if a named dataset has none, or if one of their teachers cannot be read.
+    """
+    rosters = store.read_batches(spark, f"{folder}_rosters", _ROSTER_SCHEMA).where(F.col("nb_teachers") == size)
+    rosters = rosters.where(F.col("dataset").isin(*datasets)) if datasets else rosters
+    latest = rosters.groupBy("dataset").agg(F.max("batch").alias("batch"))
+    if latest.count() < max(len(set(datasets)), 1):
+        raise FileNotFoundError(f"{folder} lacks an ensemble of {size} teachers for {list(datasets) or 'any dataset'}")
+    return checkpoint(with_models(rosters.join(latest, ["dataset", "batch"]).drop("batch"), folder))
+
+
 def linear_models(models: DataFrame) -> DataFrame:
     """A table of linear models over pixel / 255, with separate ``weights`` and ``bias``, as a model table."""
     return models.selectExpr(

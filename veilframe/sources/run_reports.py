@@ -12,12 +12,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from veilframe.functions.text import single_line
 from veilframe.operators.joins import without_keys
+from veilframe.runtime import concurrently
 from veilframe.sources import store
 from veilframe.sources.run_files import MISSING
 
 # Cells are neither quoted nor trimmed. Spark needs some quote character, so it gets one that no cell can hold.
 _TSV = {"sep": "\t", "header": True, "quote": "\r", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# What a metrics record calls the columns that a summary names differently.
+_METRIC_NAMES = {
+    "target_eps": "target_epsilon",
+    "achieved_eps": "achieved_epsilon",
+    "sigma": "noise_scale",
+    "accuracy": "student_accuracy",
+}
+
 Reader = Callable[[SparkSession, str, StructType], DataFrame]
 
 
@@ -49,6 +58,21 @@ def append_summaries(runs: DataFrame, folder: str, keys: Sequence[str]) -> None:
     writer.options(**_TSV, nullValue=MISSING, emptyValue="", extension="tsv").csv(folder)
 
 
+def append_outcomes(runs: DataFrame, folder: str) -> None:
+    """Record a sweep under ``folder``: a line in ``summaries`` for every run, and a ``metrics`` record if it finished.
+
+    A failed run's ``reason`` joins its ``status``. A run that differs from a recorded one only in its ``wall_time_s``
+    is the same run.
+    """
+    lines = runs.withColumn("status", F.concat_ws(": ", "status", "reason")).drop("reason")
+    records = lines.where("status = 'OK'").drop("status").withColumnsRenamed(_METRIC_NAMES)
+    concurrently(
+        runs.sparkSession,
+        lambda: append_summaries(lines, f"{folder}/summaries", lines.drop("wall_time_s").columns),
+        lambda: append_metrics(records, f"{folder}/metrics", records.drop("wall_time_s").columns),
+    )
+
+
 def append_metrics(records: DataFrame, folder: str, keys: Sequence[str]) -> None:
     """Append one JSON object per run to its ``method``'s folder; null values are left out."""
     _appender(records, folder, keys, read_metrics).json(folder, ignoreNullFields=True)
