@@ -59,6 +59,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tiny, tmp_path, outpu
         (streams.stream_vote_tally, "votes"),
         (streams.stream_budget_monitor, "daily_totals"),
         (streams.stream_anonymous_release, "class_sizes"),
+        (streams.stream_anonymous_release, "held_back"),
         (streams.stream_anonymous_release, "release"),
     ],
 )
@@ -67,8 +68,8 @@ def test_a_crash_right_after_a_write_loses_and_repeats_nothing(
 ):
     append_batch = store.append_batch
 
-    def append_and_crash(rows, table, batch):
-        stored = append_batch(rows, table, batch)
+    def append_and_crash(rows, table, batch, **layout):
+        stored = append_batch(rows, table, batch, **layout)
         if table.endswith(last_written):
             raise RuntimeError("simulated crash")
         return stored
@@ -88,10 +89,47 @@ def test_the_release_only_grows_and_no_file_holds_an_identifier(spark, tiny, tmp
         assert release > published
         published = release
     for table in ("release", "state/held_back", "state/class_sizes"):
-        stored = spark.read.parquet(f"{output}/{table}").drop("batch", "n")
+        stored = spark.read.parquet(f"{output}/{table}").drop("batch", "bucket", "n")
         assert set(stored.columns) <= {"zip", "age", "sex", "education", "target"}
 
 
+def damage_other_buckets(spark, table, own):
+    """Make every stored file unreadable, apart from those in the bucket of the rows that meet ``own``."""
+    bucket = spark.read.parquet(table).where(own).first().bucket
+    others = [path for path in Path(table).rglob("*.parquet") if path.parent.name != f"bucket={bucket}"]
+    assert len(others) > 20
+    for path in others:
+        path.write_text("damaged on purpose, for the test")
+
+
+def test_a_small_batch_of_records_touches_only_the_state_of_its_class(spark, tmp_path, output):
+    def deliver(part, zips):
+        rows = [{"row_id": 1000 * part + n, "zip": zip_code, "age": 30} for n, zip_code in enumerate(zips)]
+        write_table(tmp_path / "census_people.parquet" / f"{part}.parquet", "census_people", rows)
+        return streams.stream_anonymous_release(spark, str(tmp_path), output=output)
+
+    deliver(0, [*range(0, 20_000, 100), 700])
+    for table in ("class_sizes", "held_back"):
+        damage_other_buckets(spark, f"{output}/state/{table}", "zip = 700")
+    assert_rows(deliver(1, [700]).select("zip"), [(700,)] * 3)
+    for table, change in (("class_sizes", 1), ("held_back", -2)):
+        assert_rows(spark.read.parquet(f"{output}/state/{table}/batch=1").select("zip", "n"), [(700, change)])
+
+
+def test_a_small_batch_of_charges_touches_only_the_state_of_its_subject(spark, tmp_path, output):
+    def deliver(part, subjects):
+        charge = {"charged_at": datetime(2025, 3, 1), "curve": [{"rdp_order": 2.0, "rdp": 1.0}]}
+        rows = [{"charge_id": 1000 * part + subject, "subject_id": subject, **charge} for subject in subjects]
+        write_table(tmp_path / "privacy_ledger.parquet" / f"{part}.parquet", "privacy_ledger", rows)
+        return streams.stream_budget_monitor(spark, str(tmp_path), output=output)
+
+    deliver(0, range(200))
+    damage_other_buckets(spark, f"{output}/daily_totals", "subject_id = 7")
+    assert_rows(deliver(1, [7]).select("subject_id", "charges"), [(n, 1 + (n == 7)) for n in range(200)])
+    for table in ("daily_totals", "daily_balances"):
+        assert_rows(spark.read.parquet(f"{output}/{table}/batch=1").select("subject_id").distinct(), [(7,)])
+
+
 def test_invalid_reports_are_quarantined(spark, make_tables, output):
     sent = {"sent_at": datetime(2025, 3, 1, 23, 59, 59)}
     rows = [{"report_id": 1, "bits": [1] * 44, **sent}, {"report_id": 2, "bits": [2] * 44, **sent}]

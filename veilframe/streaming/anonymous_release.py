@@ -1,7 +1,8 @@
 """A release that grows with a stream of records and is k-anonymous after every batch.
 
 The state is two tables rather than per-key streaming state, because one class may hold much of a batch and its
-rows must not meet in one task: ``class_sizes`` so far, and the rows ``held_back`` in classes still too small.
+rows must not meet in one task: ``class_sizes`` so far, and the rows ``held_back`` in classes still too small. A batch
+looks up only its own classes, and records only what it changes.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veilframe.functions.literals import ddl
 from veilframe.operators.classes import class_sizes
 from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import cached
+from veilframe.runtime import checkpoint
 from veilframe.sources import store
 from veilframe.streaming import sinks
 from veilframe.validation import require_columns, require_positive
@@ -28,18 +29,22 @@ def start(
     """
     require_positive(k=k)
     require_columns(records.select(*columns), qis)
-    sizes = sinks.KeyedTable(f"{output}/state/class_sizes", qis, f"{ddl(records, qis)}, n bigint", additive=True)
-    held_back = f"{output}/state/held_back"
+    sizes, held_back = (
+        sinks.KeyedTable(f"{output}/state/{name}", keys, f"{ddl(records, keys)}, n bigint", True, lookup_by=qis)
+        for name, keys in (("class_sizes", qis), ("held_back", columns))
+    )
 
     def write(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        sizes.write(class_sizes(batch, qis), number)
-        waiting = store.read_batches(spark, held_back, ddl(records, columns), [number - 1] if number else [])
+        arrivals = checkpoint(class_sizes(batch, qis))
+        totals = checkpoint(sizes.look_up(arrivals, number).union(arrivals).groupBy(*qis).agg(F.sum("n").alias("n")))
         arrived = batch.select(*columns, F.xxhash64(*batch.columns).alias("_spread"))
-        pending = arrived.unionByName(waiting.drop("batch"), allowMissingColumns=True)
-        with cached(join_group_facts(pending, sizes.read(spark), qis, spread_by=["_spread"])) as sized:
-            store.append_batch(sized.where(F.col("n") < k).select(*columns), held_back, number)
-            store.append_batch(sized.where(F.col("n") >= k).select(*columns), f"{output}/release", number)
+        sized = checkpoint(join_group_facts(arrived, totals, qis, spread_by=["_spread"]))
+        freed = held_back.look_up(totals.where(F.col("n") >= k), number)
+        freed_rows = freed.select(*columns, F.expr("explode(sequence(1, n))")).select(*columns)
+        waiting = class_sizes(sized.where(F.col("n") < k), columns)
+        sizes.write(arrivals, number)
+        held_back.write(waiting.union(freed.withColumn("n", -F.col("n"))), number)
+        store.append_batch(sized.where(F.col("n") >= k).select(*columns).union(freed_rows), f"{output}/release", number)
 
     return sinks.start(records, f"{output}/checkpoints/release", write, interval)
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilframe.accounting import ledger
 from veilframe.accounting.renyi import DELTA
+from veilframe.runtime import checkpoint
 from veilframe.streaming import sinks
 from veilframe.streaming.deduplicate import first_arrivals
 from veilframe.validation import require_delta, require_positive
@@ -21,7 +22,8 @@ def daily_balances(output: str) -> sinks.KeyedTable:
 
 def _daily_totals(output: str) -> sinks.KeyedTable:
     schema = "subject_id bigint, charge_date date, rdp_order double, charges bigint, rdp double"
-    return sinks.KeyedTable(f"{output}/daily_totals", [*_DAY, "rdp_order"], schema, additive=True)
+    keys = [*_DAY, "rdp_order"]
+    return sinks.KeyedTable(f"{output}/daily_totals", keys, schema, additive=True, lookup_by=["subject_id"])
 
 
 def start(
@@ -30,17 +32,18 @@ def start(
     """Keep the :func:`daily_balances` current.
 
     Each charge is added once to the totals of its subject, day and orders. Every subject whose totals changed then
-    has all its balances derived again from those, which is how a late charge revises the later days.
+    has all its balances derived again from those, which is how a late charge revises the later days. No other
+    subject's rows are merged or written.
     """
     require_positive(budget=budget)
     require_delta(delta)
     totals = _daily_totals(output)
 
     def write(new_charges: DataFrame, number: int) -> None:
-        spark = new_charges.sparkSession
-        totals.write(ledger.totals_by_order(new_charges, _DAY), number)
-        charged = totals.written_by(spark, number).where("rdp_order IS NULL")
-        history = totals.read(spark).join(charged, "subject_id", "left_semi")
+        changes = checkpoint(ledger.totals_by_order(new_charges, _DAY))
+        totals.write(changes, number)
+        sums = F.sum("charges").alias("charges"), F.sum("rdp").alias("rdp")
+        history = totals.look_up(changes, number).unionByName(changes).groupBy(*totals.keys).agg(*sums)
         balances = ledger.running_balances(history, ["subject_id"], "charge_date", delta)
         over_budget = F.coalesce(F.col("epsilon") > budget, F.lit(True)).alias("over_budget")
         daily_balances(output).write(balances.select(*_DAY, "charges", "epsilon", over_budget), number)
