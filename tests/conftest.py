@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
