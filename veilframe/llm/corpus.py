@@ -10,7 +10,9 @@ from pyspark.sql.types import DataType
 
 from veilframe.functions.literals import quoted
 from veilframe.llm.texts import BLOCK_BYTES, blocks, cut_out
-from veilframe.runtime import broadcast_if_small, spread_if_narrow
+from veilframe.runtime import checkpoint, fits_broadcast, spread_if_narrow
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,9 +40,29 @@ def identified_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return text_rows(one_row_per_id(rows.where("doc_id IS NOT NULL")))
 
 
-def with_texts(rows: DataFrame, texts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``texts`` with narrow ``rows`` by ``doc_id``. While those measure small, no text is shuffled."""
-    return texts.join(broadcast_if_small(rows), "doc_id", how)
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, and have Spark drop the shuffle files behind it now rather than at some garbage collection."""
+    conf = df.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLE_FILES)
+    conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        return checkpoint(df.select("*"))
+    finally:
+        conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def with_texts(rows: DataFrame, texts: DataFrame, *, all_texts: bool = False) -> DataFrame:
+    """Join ``rows`` with their ``texts`` by ``doc_id``. With ``all_texts``, the others come along, beside nulls.
+
+    While the wanted ids measure small enough to broadcast, only their texts are shuffled. Beyond that, all are.
+    """
+    rows = settle(rows)
+    ids = checkpoint(rows.select("doc_id").distinct())
+    if not fits_broadcast(ids):
+        return texts.join(rows, "doc_id", "left" if all_texts else "inner")
+    wanted, others = (texts.join(F.broadcast(ids), "doc_id", how) for how in ("left_semi", "left_anti"))
+    joined = wanted.join(rows, "doc_id")
+    return joined.unionByName(others, allowMissingColumns=True) if all_texts else joined
 
 
 def merge_intervals(rows: DataFrame, *keys: str) -> DataFrame:

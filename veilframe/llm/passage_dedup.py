@@ -36,7 +36,7 @@ from veilframe.llm.arrays import (
     run_offsets,
 )
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
-from veilframe.llm.corpus import identified_texts, merge_intervals, with_texts
+from veilframe.llm.corpus import identified_texts, merge_intervals, settle, with_texts
 from veilframe.llm.texts import (
     Words,
     blocks,
@@ -49,7 +49,7 @@ from veilframe.llm.texts import (
     whole_groups,
 )
 from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint, spread
+from veilframe.runtime import spread
 
 
 def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -90,7 +90,7 @@ def _matches(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     earliest = F.expr("min(struct(doc_id AS source_id, centre AS source_centre)) AS earliest")
     shared = windows.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1")
     return (
-        join_group_facts(windows, checkpoint(shared.select("key", "earliest.*", "n")), ["key"])
+        join_group_facts(windows, settle(shared.select("key", "earliest.*", "n")), ["key"])
         .where("doc_id != source_id OR centre != source_centre")
         .selectExpr("doc_id", "source_id", "source_centre - centre AS shift", "start", "end", "n > 2 AS crowded")
     )
@@ -163,7 +163,7 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme
     sources = candidates.selectExpr(*source_range).toDF("doc_id", "start", "end")
     sources = sources.groupBy(*sources.columns).agg(F.count("*").alias("n"))
     requests = candidates.unionByName(sources, allowMissingColumns=True)
-    excerpts = checkpoint(_excerpts(requests, texts, scheme.passage_words))
+    excerpts = settle(_excerpts(requests, texts, scheme.passage_words))
 
     keys = ["source_id", "source_start", "source_end"]
     own = excerpts.where("n IS NULL").selectExpr("doc_id", "origin", "excerpt", *source_range)
@@ -200,10 +200,10 @@ def _verbatim_repeats(hidden: DataFrame, found: DataFrame, texts: DataFrame, sch
     )
     keys, schema = ["high", "low"], "high long, low long, doc_id long, start long"
     fingerprint = partial(_fingerprint, scheme.passage_words)
-    passages = checkpoint(with_texts(by_document, texts).mapInArrow(fingerprint, schema))
+    passages = settle(with_texts(by_document, texts).mapInArrow(fingerprint, schema))
     shared = passages.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
     return (
-        join_group_facts(passages, checkpoint(shared.where("n > 1")), keys)
+        join_group_facts(passages, settle(shared.where("n > 1")), keys)
         .where("struct(doc_id, start) != earliest")
         .selectExpr("doc_id", "earliest.doc_id AS source_id", "start", "start + 1 AS end")
     )
@@ -237,15 +237,15 @@ def remove_repeated_passages(
     texts = identified_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
     matches = spread(_matches(texts, scheme), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
     schema = "doc_id long, source_id long, shift long, start long, end long"
-    candidates = checkpoint(matches.mapInArrow(partial(_join_intervals, scheme), schema))
-    near = checkpoint(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme))
-    repeats = checkpoint(near.union(_verbatim_repeats(candidates.where("source_id IS NULL"), near, texts, scheme)))
+    candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme), schema))
+    near = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme))
+    repeats = settle(near.union(_verbatim_repeats(candidates.where("source_id IS NULL"), near, texts, scheme)))
 
     runs = merge_intervals(repeats.withColumn("end", F.col("end") + scheme.passage_words - 1))
     spans = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     sources = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
     copiers = repeats.groupBy("source_id").agg(F.count_distinct("doc_id")).toDF("doc_id", "n_copiers")
-    marked = with_texts(spans.join(sources, "doc_id").join(copiers, "doc_id", "full"), texts, "left")
+    marked = with_texts(spans.join(sources, "doc_id").join(copiers, "doc_id", "full"), texts, all_texts=True)
     schema = f"{ddl(marked, marked.drop('text').columns)}, n_words long, text binary"
     return marked.mapInArrow(_cut_passages, schema).selectExpr(
         "doc_id",

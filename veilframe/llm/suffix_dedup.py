@@ -34,10 +34,10 @@ from veilframe.llm.arrays import (
     sliding_argmin,
 )
 from veilframe.llm.burrows_wheeler import MAX_BYTES, repeated_starts
-from veilframe.llm.corpus import identified_texts, merge_intervals, with_texts, without_spans
+from veilframe.llm.corpus import identified_texts, merge_intervals, settle, with_texts, without_spans
 from veilframe.llm.texts import blocks, flat_bytes, whole_groups
 from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint, hint_by_size, measure, spread
+from veilframe.runtime import hint_by_size, measure, spread
 
 # Anchors are chosen by the least hash of this many bytes, which one machine word holds.
 _SEED_BYTES = 8
@@ -93,12 +93,12 @@ def _pieces(texts: DataFrame, length: int, choices: int, common_anchor: int) ->
     segments = _segments(texts, length, choices)
     first_page = F.xxhash64(F.min("doc_id"), F.min_by(F.expr(f"start DIV {_PAGE_WINDOWS}"), "doc_id"))
     group = F.when(F.sum("n") > common_anchor, F.col("anchor")).otherwise(first_page)
-    shared = checkpoint(segments.groupBy("anchor").agg(group.alias("group"), F.sum("n").alias("n")).where("n > 1"))
+    shared = settle(segments.groupBy("anchor").agg(group.alias("group"), F.sum("n").alias("n")).where("n > 1"))
     suspects = join_group_facts(segments.drop("n"), shared, ["anchor"]).select("doc_id", "group", "start", "end")
     piece = f"substring(text, start + 1, end - start + {length - 1}) AS text"
     pieces = with_texts(merge_intervals(suspects, "group"), texts)
     pieces = pieces.selectExpr("doc_id", "group", "weight", "start AS origin", piece)
-    return checkpoint(pieces.withColumn("piece", F.unhex(F.sha2("text", 256))))
+    return settle(pieces.withColumn("piece", F.unhex(F.sha2("text", 256))))
 
 
 def _search_shards(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +121,9 @@ def _search_shards(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def _repeated_windows(texts: DataFrame, length: int, choices: int, common_anchor: int, shard_bytes: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of the ranges where repeated windows start; a text counts ``weight`` times."""
     pieces = _pieces(texts, length, choices, common_anchor)
-    counts = checkpoint(pieces.groupBy("group", "piece", F.length("text").alias("size")).agg(F.count("*").alias("n")))
+    counts = settle(pieces.groupBy("group", "piece", F.length("text").alias("size")).agg(F.count("*").alias("n")))
     distinct = pieces.groupBy("group", "piece", "text").agg(F.sum("weight").alias("weight"))
-    oversized = checkpoint(counts.groupBy("group").sum("size").where(F.col("sum(size)") > shard_bytes).select("group"))
+    oversized = settle(counts.groupBy("group").sum("size").where(F.col("sum(size)") > shard_bytes).select("group"))
 
     def search(shards: DataFrame) -> DataFrame:
         ordered = spread(shards, "group").sortWithinPartitions("group")
@@ -132,13 +132,13 @@ def _repeated_windows(texts: DataFrame, length: int, choices: int, common_anchor
     if choices > 1 and (size := measure(oversized)):
         oversized = hint_by_size(oversized, size)
         crowd = distinct.join(oversized, "group", "left_semi").selectExpr("piece AS doc_id", "text", "weight")
-        refined = _repeated_windows(checkpoint(crowd), length, max(choices // 8, 1), 0, shard_bytes)
+        refined = _repeated_windows(settle(crowd), length, max(choices // 8, 1), 0, shard_bytes)
         found = search(distinct.join(oversized, "group", "left_anti")).union(refined)
     else:
         found = search(distinct)
 
     by_piece = found.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    by_piece = checkpoint(by_piece.join(counts.select("piece", "n"), "piece"))
+    by_piece = settle(by_piece.join(counts.select("piece", "n"), "piece"))
     return (
         join_group_facts(pieces.select("piece", "doc_id", "origin"), by_piece, ["piece"])
         .selectExpr("doc_id", "origin", "inline(ranges)")
@@ -173,7 +173,7 @@ def remove_repeats(
     windows = _repeated_windows(texts.withColumn("weight", F.lit(1)), min_bytes, choices, common_anchor, shard_bytes)
     runs = merge_intervals(windows.withColumn("end", F.col("end") + min_bytes - 1))
     spans = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return with_texts(spans, texts, "left").select(
+    return with_texts(spans, texts, all_texts=True).select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
