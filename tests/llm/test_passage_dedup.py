@@ -20,12 +20,11 @@ def passages(texts):
 
 
 def verbatim_words(texts):
-    """The words of every passage that equals an earlier one."""
-    seen, repeated = set(), set()
+    """The words of every passage that equals one of an earlier document."""
+    first_holder, repeated = {}, set()
     for doc_id, at, passage in passages(texts):
-        if hash(passage) in seen:
+        if first_holder.setdefault(hash(passage), doc_id) != doc_id:
             repeated.update((doc_id, word) for word in range(at, at + 50))
-        seen.add(hash(passage))
     return repeated
 
 
@@ -98,9 +97,11 @@ def test_odd_rows(odd_docs):
     assert_rows(found, [*whole, (2**40, 80, [7], "")])
 
 
-def test_a_repeat_within_a_document_keeps_its_first_occurrence(corpus):
-    (row,) = remove_repeated_passages(corpus([f"{prose(60, 1)} {prose(40, 2)}\n{prose(60, 1)}"])).collect()
-    assert row.text.startswith(f"{prose(60, 1)} {' '.join(words(40, 2)[:35])}") and 60 <= row.n_removed <= 65
+def test_a_passage_goes_wherever_a_later_document_has_it_and_stays_in_the_first(corpus):
+    line, passage, own = prose(7, "line") + "\n", prose(60, 1), words(40, 2)
+    texts = [line * 20, line * 3000, f"{passage} {passage}", f"{passage} {' '.join(own)}\n{passage}"]
+    found = [row.text for row in remove_repeated_passages(corpus(texts)).orderBy("doc_id").collect()]
+    assert found[:3] == [texts[0], "", texts[2]] and " ".join(own[5:-5]) in found[3] in " ".join(own) + "\n"
 
 
 def test_empty_table(corpus):

@@ -94,7 +94,7 @@ def token_counts(
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Clear every document of the 50-word passages that nearly repeat an earlier one, and name their sources.
+    """Clear every document of the 50-word passages that nearly repeat an earlier document, and name the sources.
 
     ``has_repeat`` marks both sides: the documents that lost a passage, and those that keep its first occurrence.
     """

@@ -1,4 +1,4 @@
-"""Remove passages that nearly repeat an earlier one, found through :mod:`veilframe.llm.compact_windows`.
+"""Remove passages that nearly repeat one of an earlier document, found through :mod:`veilframe.llm.compact_windows`.
 
 1. Each window is matched with the earliest window of the corpus that has its min-hash, not with all of them, so a
    passage that a million documents share makes a million matches.
@@ -7,7 +7,9 @@
 4. A common phrase can be the min-hash of unrelated passages, so that the earliest window hides the true source. The
    passages to which that may have happened are compared by their whole content. No verbatim repeat is missed.
 
-Up to the last step, ``start`` and ``end`` give a range of passages by the words at which they start.
+A passage that a document has many times, as in a line that is repeated over and over, is looked for only once. Its
+other occurrences share its fate. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
+which they start.
 """
 
 from collections.abc import Iterable, Iterator
@@ -51,6 +53,8 @@ from veilframe.llm.texts import (
 from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import spread
 
+_WINDOW_COLUMNS = ["key", "doc_id", "centre", "start", "end"]
+
 
 def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
@@ -65,28 +69,38 @@ def _ranges_of_rows(rows: pa.RecordBatch, intervals: Intervals) -> pa.RecordBatc
     return pa.record_batch([*found.columns, *bounds], [*rows.schema.names, "start", "end"])
 
 
+def _first_occurrences(words: Words, scheme: PassageScheme) -> np.ndarray:
+    """For each word, where its document first has a passage with the same shingles as the one that starts there."""
+    counts = np.maximum(np.diff(words.offsets) - scheme.passage_words + 1, 0)
+    starts, firsts = ranges(words.offsets[:-1], counts), np.arange(len(words.hashes))
+    sums = np.append(np.uint64(0), np.cumsum(hash_windows(words.hashes, scheme.shingle_words)))
+    keys = sums[starts + scheme.passage_tokens] - sums[starts] + owners(counts).view(np.uint64) * GOLDEN
+    # A plain sort is many times faster than a stable one, which is left with the few keys that may be repeated.
+    ordered, suspect = np.sort(keys), np.zeros(2**16, bool)
+    suspect[ordered[1:][ordered[1:] == ordered[:-1]].astype(np.uint16)] = True
+    suspects = np.flatnonzero(suspect[keys.astype(np.uint16)])
+    _, first, inverse = np.unique(keys[suspects], return_index=True, return_inverse=True)
+    firsts[starts[suspects]] = starts[suspects][first][inverse]
+    return firsts
+
+
 def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window's min-hash ``key``, its ``centre``, and its range of passages."""
     width, factors = scheme.passage_tokens, mix(np.arange(1, scheme.hashes + 1, dtype=np.uint64) * GOLDEN) | 1
     for docs, words in _with_words(batches):
         firsts, ends = words.offsets[:-1], words.offsets[1:] - scheme.shingle_words + 1
+        new_before = offsets_of(_first_occurrences(words, scheme) == np.arange(len(words.hashes)))
         for hashes in np.multiply.outer(factors, hash_windows(words.hashes, scheme.shingle_words)):
             rows, lefts, centres, rights = compact_windows(hashes, firsts, ends, width)
-            yield pa.record_batch(
-                {
-                    "key": hashes[centres].view(np.int64),
-                    "doc_id": np.asarray(docs["doc_id"])[rows],
-                    "centre": centres - firsts[rows],
-                    "start": np.maximum(lefts, centres - width + 1) - firsts[rows],
-                    "end": np.minimum(centres, rights - width) + 1 - firsts[rows],
-                }
-            )
+            low, high = np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width) + 1
+            keys, places = hashes[centres].view(np.int64), [centres, low, high] - firsts[rows]
+            windows = pa.record_batch([keys, docs["doc_id"].take(rows), *places], _WINDOW_COLUMNS)
+            yield windows.filter(new_before[high] > new_before[low])
 
 
 def _matches(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     """The windows that are not the first with their key: that one's ``source_id``, and the ``shift`` in words to it."""
-    schema = "key long, doc_id long, centre long, start long, end long"
-    windows = texts.mapInArrow(partial(_scan_windows, scheme), schema)
+    windows = texts.mapInArrow(partial(_scan_windows, scheme), ", ".join(f"{name} long" for name in _WINDOW_COLUMNS))
     earliest = F.expr("min(struct(doc_id AS source_id, centre AS source_centre)) AS earliest")
     shared = windows.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1")
     return (
@@ -172,7 +186,7 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme
     return pairs.mapInArrow(partial(_verify, scheme), "doc_id long, source_id long, start long, end long")
 
 
-def _fingerprint(passage_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A 128-bit hash of each passage that is ``hidden`` and not ``found``."""
     for docs, words in _with_words(batches):
         pending = np.zeros(len(words.hashes), bool)
@@ -180,9 +194,9 @@ def _fingerprint(passage_words: int, batches: Iterable[pa.RecordBatch]) -> Itera
             counts, span = flat_structs(docs[column])
             starts = np.repeat(words.offsets[:-1], counts) + span["start"]
             pending[ranges(starts, span["end"] - span["start"])] = column == "hidden"
-        starts = np.flatnonzero(pending)
-        rows = np.searchsorted(words.offsets, starts, "right") - 1
-        halves = [hash_spans(hashes, starts, starts + passage_words) for hashes in (words.hashes, mix(words.hashes))]
+        starts = np.flatnonzero(pending & (_first_occurrences(words, scheme) == np.arange(len(pending))))
+        rows, ends = np.searchsorted(words.offsets, starts, "right") - 1, starts + scheme.passage_words
+        halves = [hash_spans(hashes, starts, ends) for hashes in (words.hashes, mix(words.hashes))]
         columns = [*np.array(halves).view(np.int64), docs["doc_id"].take(rows), starts - words.offsets[rows]]
         yield pa.record_batch(columns, ["high", "low", "doc_id", "start"])
 
@@ -199,35 +213,40 @@ def _verbatim_repeats(hidden: DataFrame, found: DataFrame, texts: DataFrame, sch
         .where("size(hidden) > 0")
     )
     keys, schema = ["high", "low"], "high long, low long, doc_id long, start long"
-    fingerprint = partial(_fingerprint, scheme.passage_words)
-    passages = settle(with_texts(by_document, texts).mapInArrow(fingerprint, schema))
-    shared = passages.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
+    passages = settle(with_texts(by_document, texts).mapInArrow(partial(_fingerprint, scheme), schema))
+    shared = passages.groupBy(*keys).agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
     return (
         join_group_facts(passages, settle(shared.where("n > 1")), keys)
-        .where("struct(doc_id, start) != earliest")
-        .selectExpr("doc_id", "earliest.doc_id AS source_id", "start", "start + 1 AS end")
+        .where("doc_id != source_id")
+        .selectExpr("doc_id", "source_id", "start", "start + 1 AS end")
     )
 
 
-def _cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the words, and remove the ``spans`` of them, each with the white space that follows it."""
+def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove the words of the ``repeated`` passages wherever they occur, each with the white space that follows it."""
     for docs, words in _with_words(batches):
-        (counts, span), offsets = flat_structs(docs["spans"]), flat_bytes(docs["text"])[1]
-        rows, word_starts = owners(counts), np.append(words.starts, offsets[-1])
-        starts = word_starts[words.offsets[rows] + span["start"]]
-        ends = np.minimum(word_starts[words.offsets[rows] + span["end"]], offsets[rows + 1])
-        in_bytes = struct_column(start=starts - offsets[rows], end=ends - offsets[rows])
-        kept = cut_out(docs["text"], list_column(in_bytes, offsets_of(counts)))
-        counted = docs.drop_columns("text").append_column("n_words", pa.array(np.diff(words.offsets)))
-        yield counted.append_column("text", kept)
+        (counts, span), offsets = flat_structs(docs["repeated"]), flat_bytes(docs["text"])[1]
+        repeated = np.zeros(len(words.hashes), bool)
+        repeated[ranges(np.repeat(words.offsets[:-1], counts) + span["start"], span["end"] - span["start"])] = True
+        starts = np.flatnonzero(repeated[_first_occurrences(words, scheme)])
+        starts += np.searchsorted(words.offsets, starts, "right") - 1 << POSITION_BITS
+        runs = np.array(covered(starts, starts + scheme.passage_words))
+        rows, runs = runs[0] >> POSITION_BITS, runs & POSITION_MASK
+        in_bytes = np.minimum(np.append(words.starts, offsets[-1])[runs], offsets[rows + 1]) - offsets[rows]
+        word_spans, byte_spans = (
+            list_column(struct_column(start=low, end=high), np.searchsorted(rows, np.arange(len(offsets))))
+            for low, high in (runs - words.offsets[rows], in_bytes)
+        )
+        added = {"n_words": np.diff(words.offsets), "spans": word_spans, "text": cut_out(docs["text"], byte_spans)}
+        yield pa.record_batch({name: docs[name] for name in ("doc_id", "source_ids", "n_copiers")} | added)
 
 
 def remove_repeated_passages(
     docs: DataFrame, scheme: PassageScheme = PassageScheme(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document, with its ``text`` cleared of the passages that repeat an earlier one.
+    """One row per document, with its ``text`` cleared of the passages that repeat one of an earlier document.
 
-    Earlier means in a document with a smaller id, or further up in the same document, so the first occurrence stays.
+    Earlier means with a smaller id, so the first document with a passage keeps it, however often it has it.
     The other columns are ``doc_id``, ``n_words`` and ``n_removed`` words, the removed ``spans`` as ranges of words,
     the ``source_ids`` of the documents that they repeat, and ``n_copiers``: how many documents repeat this one.
 
@@ -238,20 +257,20 @@ def remove_repeated_passages(
     matches = spread(_matches(texts, scheme), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
     schema = "doc_id long, source_id long, shift long, start long, end long"
     candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme), schema))
-    near = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme))
+    near = settle(_near_repeats(candidates.where("source_id != doc_id"), texts, scheme))
     repeats = settle(near.union(_verbatim_repeats(candidates.where("source_id IS NULL"), near, texts, scheme)))
 
-    runs = merge_intervals(repeats.withColumn("end", F.col("end") + scheme.passage_words - 1))
-    spans = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = merge_intervals(repeats).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeated"))
     sources = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
     copiers = repeats.groupBy("source_id").agg(F.count_distinct("doc_id")).toDF("doc_id", "n_copiers")
     marked = with_texts(spans.join(sources, "doc_id").join(copiers, "doc_id", "full"), texts, all_texts=True)
-    schema = f"{ddl(marked, marked.drop('text').columns)}, n_words long, text binary"
-    return marked.mapInArrow(_cut_passages, schema).selectExpr(
+    added = "n_words long, spans array<struct<start: long, end: long>>, text binary"
+    schema = f"doc_id long, source_ids array<long>, n_copiers long, {added}"
+    return marked.mapInArrow(partial(_cut_passages, scheme), schema).selectExpr(
         "doc_id",
         "n_words",
-        "coalesce(aggregate(spans, 0L, (total, span) -> total + span.end - span.start), 0) AS n_removed",
-        "coalesce(spans, array()) AS spans",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "spans",
         "coalesce(source_ids, array()) AS source_ids",
         "coalesce(n_copiers, 0) AS n_copiers",
         "CAST(text AS STRING) AS text",
