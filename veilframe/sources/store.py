@@ -51,10 +51,24 @@ def batches(spark: SparkSession, table: str) -> list[int]:
     return _numbered(spark, table, "batch=")
 
 
-def _stage(df: DataFrame, table: str, partition_by: Sequence[str], file_format: str) -> str:
-    staging = f"{_beside(table, 'staging')}/{uuid.uuid4().hex}"
-    df.write.format(file_format).partitionBy(*partition_by).save(staging)
-    return staging
+@contextmanager
+def _new_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A folder under a name that nobody else has, which is removed at the end of the ``with`` block."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+@contextmanager
+def _staged(df: DataFrame, table: str, partition_by: Sequence[str], file_format: str) -> Iterator[str]:
+    """Write ``df`` out of sight, for the ``with`` block to commit. Rows that it does not commit are discarded."""
+    with _new_folder(df.sparkSession, _beside(table, "staging")) as folder:
+        df.write.format(file_format).partitionBy(*partition_by).save(f"{folder}/rows")
+        yield f"{folder}/rows"
 
 
 def _commit(spark: SparkSession, staging: str, target: str) -> None:
@@ -81,13 +95,13 @@ def publish(
     ``check`` sees the written rows before anyone else can. If it raises, the previous version stays current.
     """
     spark = df.sparkSession
-    staging = _stage(df, table, partition_by, file_format)
-    if check:
-        check(_read_like(df, staging, file_format))
-    if exists(spark, table):
-        superseded = _beside(table, "superseded")
-        _commit(spark, table, f"{superseded}/{max(_numbered(spark, superseded, ''), default=0) + 1}")
-    _commit(spark, staging, table)
+    with _staged(df, table, partition_by, file_format) as staging:
+        if check:
+            check(_read_like(df, staging, file_format))
+        if exists(spark, table):
+            superseded = _beside(table, "superseded")
+            _commit(spark, table, f"{superseded}/{max(_numbered(spark, superseded, ''), default=0) + 1}")
+        _commit(spark, staging, table)
     return _read_like(df, table, file_format)
 
 
@@ -117,7 +131,8 @@ def append_batch(df: DataFrame, table: str, batch: int | None = None, *, partiti
     if batch in committed:
         return False
     batch = max(committed, default=-1) + 1 if batch is None else batch
-    _commit(spark, _stage(df, table, partition_by, "parquet"), f"{table}/batch={batch}")
+    with _staged(df, table, partition_by, "parquet") as staging:
+        _commit(spark, staging, f"{table}/batch={batch}")
     return True
 
 
@@ -139,13 +154,9 @@ def scratch_parts(df: DataFrame, part: str) -> Iterator[Callable[[int], DataFram
     The files are in a new folder inside the shared one, which is removed afterwards.
     """
     spark = df.sparkSession
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    try:
-        df.hint("rebalance", part).write.partitionBy(part).parquet(folder)
-        yield lambda number: spark.read.schema(df.drop(part).schema).parquet(f"{folder}/{part}={number}")
-    finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+    with _new_folder(spark, f"{shared_folder(spark)}/scratch") as folder:
+        df.hint("rebalance", part).write.partitionBy(part).parquet(f"{folder}/rows")
+        yield lambda number: spark.read.schema(df.drop(part).schema).parquet(f"{folder}/rows/{part}={number}")
 
 
 def folder_name(value: str | Column) -> Column:
