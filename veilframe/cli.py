@@ -17,8 +17,10 @@ from veilframe.functions.noise import SEED_VARIABLE
 from veilframe.runtime import output_folder
 from veilframe.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def find_jobs() -> Jobs:
     """Every job of :mod:`veilframe.plans` by name; each area lists its own in ``__all__``."""
     areas = [importlib.import_module(f"{plans.__name__}.{area.name}") for area in pkgutil.iter_modules(plans.__path__)]
     return {name: getattr(area, name) for area in areas for name in area.__all__}
@@ -34,15 +36,15 @@ def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) ->
     parser.add_argument(option, default=setting.default, help=f"default: {setting.default}", **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job."""
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """One sub-command for each of the ``jobs``, by default those of :func:`find_jobs`."""
     parser = argparse.ArgumentParser(
         prog="veilframe",
         description="Privacy-preserving analytics on Spark.",
         epilog=f"Noise is drawn from a fresh secret, unless the environment variable {SEED_VARIABLE} holds one.",
     )
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -55,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job, and write or show its result."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(jobs).parse_args(arguments))
     job, tables, result_folder = settings.pop("job"), settings.pop("tables"), settings.pop("result")
     spark = build_session()
     if "output" in settings:
