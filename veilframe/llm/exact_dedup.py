@@ -36,7 +36,7 @@ def find_copies(
 
     shared_hashes = checkpoint(hashed.groupBy("content_hash").agg(F.count("*").alias("n")).where("n > 1"))
     suspects = join_group_facts(hashed, shared_hashes, ["content_hash"], spread_by=["doc_id"]).drop("n")
-    suspects = with_texts(suspects, texts).withColumn("text", F.col("text").cast("binary"))
+    suspects = checkpoint(with_texts(suspects, texts).withColumn("text", F.col("text").cast("binary")))
 
     keep_id = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
     groups = checkpoint(suspects.groupBy("content_hash", "text").agg(keep_id.alias("keep_id"), F.count("*").alias("n")))
