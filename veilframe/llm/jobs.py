@@ -14,7 +14,6 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.llm import sentence_pieces
 from veilframe.llm.corpus import one_row_per_id
 from veilframe.llm.decontamination import find_overlaps
 from veilframe.llm.exact_dedup import find_copies
@@ -23,6 +22,7 @@ from veilframe.llm.minhash import MinHashScheme
 from veilframe.llm.near_dedup import find_near_copies
 from veilframe.llm.passage_dedup import remove_repeated_passages
 from veilframe.llm.personal_data import KINDS, find_personal_data, label_by_patterns, train_tagger
+from veilframe.llm.sentence_pieces import PieceModel, encode
 from veilframe.llm.suffix_dedup import remove_repeats
 from veilframe.llm.token_counts import count_tokens
 from veilframe.llm.url_filter import Rule, is_junk_page, judge_urls
@@ -114,12 +114,12 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables: str, *, tokenizer: str = "piece_bpe_32k.model") -> DataFrame:
     """Encode every document with SentencePiece and decode it again, with digests of the ids and of the decoded text."""
-    model = sentence_pieces.PieceModel(_tokenizer_file(tokenizer))
-    return sentence_pieces.encode(_read(spark, tables), model).select(
+    model = PieceModel(_tokenizer_file(tokenizer))
+    return encode(_read(spark, tables), model, packed=True, round_trip=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(sentence_pieces.pack(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -202,10 +202,6 @@ def encode_pieces(
 
     A null or empty text has only the begin and end ids.
     """
-    model = sentence_pieces.PieceModel(_tokenizer_file(tokenizer))
-    return sentence_pieces.encode(docs, model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        F.sha2(sentence_pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
-    )
+    model = PieceModel(_tokenizer_file(tokenizer))
+    encoded = encode(docs, model, round_trip=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")

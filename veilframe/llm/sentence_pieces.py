@@ -5,6 +5,7 @@ character, no piece can reach from one marked word into the next, and a word has
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from veilframe.functions.literals import ddl
 from veilframe.llm.arrays import offsets_of, portions
 from veilframe.llm.chunk_table import CHUNK_BLOCK_BYTES, TABLE_BYTES, build_chunk_table, cut_at
-from veilframe.llm.corpus import map_texts, text_rows, valid_text
-from veilframe.llm.texts import binary_column, flat_bytes, list_column
+from veilframe.llm.corpus import text_rows, valid_text
+from veilframe.llm.texts import binary_column, blocks, flat_bytes, list_column
 
 MARKER = "▁"
 _IDS_PER_BLOCK = 2**19
@@ -33,6 +35,11 @@ def _is_utf8(values: pa.Array) -> bool:
     return True
 
 
+def _pack(ids: pa.ListArray) -> pa.Array:
+    data = np.asarray(ids.values).astype("<i4", copy=False).view(np.uint8)
+    return binary_column(data, 4 * np.asarray(ids.offsets))
+
+
 class PieceModel:
     """A SentencePiece model whose pieces stay inside marked words and that leaves its input unnormalized."""
 
@@ -72,7 +79,16 @@ class PieceModel:
         return pa.array([ids or lone_marker for ids in encoded], pa.list_(pa.int32()))
 
     def decode(self, rows: pa.Array) -> pa.Array:
-        """The text of each list of ids: the pieces' surfaces, joined, without the leading marker."""
+        """The text of each list of ids. A null list is empty, and null ids are skipped."""
+        flat, lengths = pc.list_flatten(rows), np.asarray(pc.list_value_length(rows).fill_null(0))
+        if flat.null_count:
+            lengths = np.diff(offsets_of(np.asarray(flat.is_valid()))[offsets_of(lengths)])
+        rows = list_column(flat.drop_null(), offsets_of(lengths))
+        texts = [self._join_surfaces(rows[block]) for block in portions(lengths, _IDS_PER_BLOCK)]
+        return pa.chunked_array(texts, pa.string()).combine_chunks()
+
+    def _join_surfaces(self, rows: pa.Array) -> pa.Array:
+        """The pieces' surfaces, joined, without the leading marker."""
         ids = np.asarray(pc.list_flatten(rows))
         controls = np.flatnonzero(self._is_control[ids])
         ids, bounds = np.delete(ids, controls), offsets_of(np.asarray(pc.list_value_length(rows)))
@@ -92,6 +108,8 @@ def encode(
     model: PieceModel,
     *,
     add_begin_and_end: bool = True,
+    packed: bool = False,
+    round_trip: bool = False,
     table_bytes: int = TABLE_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -101,6 +119,9 @@ def encode(
     The corpus's distinct marked words are segmented once, and their ids are joined back to the texts by position;
     :mod:`veilframe.llm.chunk_table` explains how, and the bound ``table_bytes``. The texts are not shuffled.
 
+    The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers, the form that training loaders map
+    into memory. With ``round_trip``, the same task also gives the text ``decoded`` from them.
+
     A null or empty text has only the begin and end ids, and no text is truncated. Rows with a null or repeated id are
     encoded like any other, other columns are ignored, and an empty table gives no rows.
     """
@@ -119,28 +140,20 @@ def encode(
             bounds = bounds + 2 * np.arange(len(bounds))
         return list_column(ids, bounds)
 
-    return texts.select("doc_id", map_texts(valid_text("text"), join_ids, "array<int>", CHUNK_BLOCK_BYTES).alias("ids"))
+    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[block] for batch in batches for block in blocks(batch["text"], CHUNK_BLOCK_BYTES)):
+            ids = join_ids(rows["text"])
+            columns = {"doc_id": rows["doc_id"], "ids": _pack(ids) if packed else ids}
+            yield pa.record_batch(columns | {"decoded": model.decode(ids)} if round_trip else columns)
+
+    schema = f"{ddl(texts, ['doc_id'])}, ids {'binary' if packed else 'array<int>'}" + ", decoded string" * round_trip
+    return texts.withColumn("text", valid_text("text")).mapInArrow(encode_batches, schema)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text of an array of ids, exactly as the library decodes it. A null array is empty; null ids are skipped."""
 
-    def decode_blocks(rows: pa.Array) -> pa.Array:
-        flat, lengths = pc.list_flatten(rows), np.asarray(pc.list_value_length(rows).fill_null(0))
-        if flat.null_count:
-            lengths = np.diff(offsets_of(np.asarray(flat.is_valid()))[offsets_of(lengths)])
-        rows = list_column(flat.drop_null(), offsets_of(lengths))
-        texts = [model.decode(rows[block]) for block in portions(lengths, _IDS_PER_BLOCK)]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-    return F.arrow_udf(decode_blocks, "string")(ids)
-
-
-def pack(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory."""
-
-    def to_bytes(rows: pa.Array) -> pa.Array:
-        data = np.asarray(pc.list_flatten(rows)).astype("<i4", copy=False).view(np.uint8)
-        return binary_column(data, 4 * offsets_of(np.asarray(pc.list_value_length(rows).fill_null(0))))
+    def to_text(rows: pa.Array) -> pa.Array:
+        return model.decode(rows)
 
-    return F.arrow_udf(to_bytes, "binary")(ids)
+    return F.arrow_udf(to_text, "string")(ids)
