@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, edited, prose, words
 from tests.support import assert_rows
 from veilframe.arrow import to_matrix
-from veilframe.llm import jobs
+from veilframe.llm import jobs, near_dedup
 from veilframe.llm.components import connected_components
 from veilframe.llm.minhash import MinHashScheme, surviving
 from veilframe.llm.near_dedup import find_near_copies
@@ -49,6 +49,21 @@ def test_large_buckets_lose_no_link(corpus):
     assert_rows(find_near_copies(corpus(texts), block_places=4), expected)
 
 
+def test_pages_of_one_template_are_ruled_out_without_being_paired(corpus, monkeypatch):
+    texts = {row: f"{prose(150, 'template')} {prose(50, row)}" for row in range(300)}
+    texts |= {1000 + row: texts[row].rsplit(" ", 18)[0] for row in range(10)}
+    links, tiled = near_dedup._links, []
+
+    def count_and_link(tiles, *arguments):
+        tiled.append(tiles.count())
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", count_and_link)
+    monkeypatch.setattr(near_dedup, "_CROWDED_BLOCKS", 2)
+    assert_rows(find_near_copies(corpus(texts), block_places=4), brute_force(texts, 5))
+    assert tiled[1] < tiled[0] / 2
+
+
 def test_threshold_case_and_short_texts(corpus):
     own = words(104, "edge")
     texts = [" ".join(own), "\n".join(own[:84]), " ".join(own[21:]), "Two  words", "two WORDS", "two", "É", "é"]

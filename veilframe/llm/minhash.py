@@ -1,13 +1,14 @@
 """MinHash sketches of word shingles, and the sequential Bayesian test on them (Satuluri and Parthasarathy 2012)."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from veilframe.arrow import from_matrix
-from veilframe.llm.arrays import GOLDEN, hash_windows, mix, offsets_of, ranges
-from veilframe.llm.texts import binary_column, spaced_words, struct_column
+from veilframe.llm.arrays import GOLDEN, hash_windows, mix, offsets_of, owners, ranges, run_offsets
+from veilframe.llm.texts import binary_column, list_column, spaced_words, struct_column
 
 SKETCH_TYPE = "struct<n_shingles: long, bands: array<long>, signature: binary>"
 # A signature keeps one byte of each min-hash, so different ones still agree this often.
@@ -51,17 +52,25 @@ class MinHashScheme:
         shared = len(one & other)
         return 100 * shared >= self.threshold_percent * (len(one) + len(other) - shared)
 
-    def sketch(self, texts: pa.Array) -> pa.Array:
-        """Each text's set size, band keys and signature, as ``SKETCH_TYPE``."""
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """Each text's set, as a list of 64-bit hashes."""
         words, width = spaced_words(texts), self.shingle_words
         n_words = np.diff(words.offsets)
-        # Blanks after each text fill up its one short shingle, and give a text without words a placeholder.
+        # Blanks after each text fill up its one short shingle.
         padded = np.insert(words.hashes, np.repeat(words.offsets[1:], width), 0)
-        counts = np.maximum(n_words - width + 1, 1)
-        shingles = hash_windows(padded, width)[ranges(offsets_of(n_words + width)[:-1], counts)]
-        firsts = offsets_of(counts)[:-1]
-        sizes = [1 + np.count_nonzero(np.diff(np.sort(own))) for own in np.split(shingles, firsts[1:])]
+        counts = np.maximum(n_words - width + 1, n_words > 0)
+        shingles = hash_windows(padded, width)[ranges(offsets_of(n_words + width)[:-1], counts)].view(np.int64)
+        for start, end in pairwise(offsets_of(counts).tolist()):
+            shingles[start:end].sort()
+        distinct = run_offsets(shingles, owners(counts))
+        return list_column(shingles[distinct[:-1]], np.searchsorted(distinct, offsets_of(counts)))
 
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """Each text's set size, band keys and signature, as ``SKETCH_TYPE``. Those of an empty set mean nothing."""
+        sets = self.shingle_hashes(texts)
+        shingles, firsts = np.append(sets.values, 0), np.asarray(sets.offsets)[:-1].astype(np.intp)
+        # The extra element gives trailing empty sets somewhere to start. As a copy, it changes no minimum.
+        shingles[-1] = shingles[max(len(shingles) - 2, 0)]
         banded = self.bands * self.band_rows
         seeds = mix(np.arange(1, banded + self.signature_hashes + 1, dtype=np.uint64) * GOLDEN)
         odd, scratch = (shingles >> 32).astype(np.uint32) | 1, np.empty(len(shingles), np.uint32)
@@ -70,7 +79,7 @@ class MinHashScheme:
         hashes = mix(np.array(minima).T + seeds)
         signatures = hashes[:, banded:].astype(np.uint8).ravel()
         return struct_column(
-            n_shingles=np.where(n_words > 0, sizes, 0),
+            n_shingles=sets.value_lengths(),
             bands=from_matrix(hashes[:, :banded].reshape(-1, self.bands, self.band_rows).sum(axis=2).view(np.int64)),
             signature=binary_column(signatures, np.arange(len(texts) + 1) * self.signature_hashes),
         )

@@ -6,7 +6,8 @@ only in the first band that it shares, and only while its documents are not yet
 
 A bucket too large for one tile is cut into blocks and takes two passes. The first compares each block with the next,
 which costs linear time and connects most of a large group of near copies. The second compares whatever stayed outside
-the bucket's largest component with all other blocks, so no candidate is lost.
+the bucket's largest component with all other blocks, so no candidate is lost. If those outsiders are many, as when
+unrelated pages share a template, one linear pass first rules out the documents that have too much text of their own.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,6 +33,7 @@ from veilframe.runtime import checkpoint, hint_by_size, measure, spread
 _SHINGLES_PER_PLACE = 8192
 _PAIRS_AT_ONCE = 2**13
 _SHINGLED_BYTES = 2**22
+_CROWDED_BLOCKS = 16
 _TILE = ("bucket", "tile")
 
 
@@ -112,11 +114,9 @@ def _neighbouring_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, block_places: int) -> DataFrame:
-    """Tiles that pair each block of a bucket's outsiders with every other block of the bucket."""
-    members = members.join(components.toDF("doc_id", "label"), "doc_id", "left")
-    members = checkpoint(members.select("bucket", "doc_id", "places", F.coalesce("label", "doc_id").alias("label")))
-    buckets = (
+def _unsettled_buckets(members: DataFrame, block_places: int) -> DataFrame:
+    """The buckets with several labels: the ``main_label``, and the numbers of blocks for it and for the outsiders."""
+    return checkpoint(
         members.groupBy("bucket", "label")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
@@ -126,12 +126,44 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_places: in
             F.ceil(F.max("places") / block_places).alias("main_blocks"),
             F.ceil((F.sum("places") - F.max("places")) / block_places).alias("outer_blocks"),
         )
+        .where("outer_blocks > 0")
+    )
+
+
+def _loners(ids: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Those of the documents whose shingles are so much their own that none of the others can be a near copy."""
+    hashes = map_texts(F.col("text"), scheme.shingle_hashes, "array<long>")
+    return (
+        with_texts(ids, texts)
+        .select("doc_id", hashes.alias("hashes"))
+        .selectExpr("doc_id", "size(hashes) AS size", "explode(hashes) AS shingle")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .where("n = 1")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(f"100 * (size - count) < {scheme.threshold_percent}L * size")
+        .select("doc_id")
     )
+
+
+def _remaining_tiles(
+    members: DataFrame, components: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_places: int
+) -> DataFrame:
+    """Tiles that pair each block of a bucket's outsiders with every other block of the bucket."""
+    members = members.join(components.toDF("doc_id", "label"), "doc_id", "left")
+    members = checkpoint(members.select("bucket", "doc_id", "places", F.coalesce("label", "doc_id").alias("label")))
+    buckets = _unsettled_buckets(members, block_places)
+    if not (crowded := buckets.where(F.col("outer_blocks") > _CROWDED_BLOCKS)).isEmpty():
+        crowd = checkpoint(join_group_facts(members, crowded, ["bucket"]).select("bucket", "doc_id"))
+        ruled_out = crowd.join(_loners(crowd.select("doc_id").distinct(), texts, scheme), "doc_id")
+        members = checkpoint(members.join(ruled_out, ["bucket", "doc_id"], "left_anti"))
+        buckets = _unsettled_buckets(members, block_places)
     # The outsiders' blocks are numbered first, then those of the main component, which need not meet each other.
     in_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("doc_id")
     block = F.when(in_main, F.col("outer_blocks") + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, "outer_blocks"))
     return (
-        join_group_facts(members, checkpoint(buckets.where("outer_blocks > 0")), ["bucket"])
+        join_group_facts(members, buckets, ["bucket"])
         .withColumn("block", block)
         .selectExpr("*", "explode(sequence(0, outer_blocks + if(label = main_label, 0, main_blocks) - 1)) AS other")
         .where("block != other")
@@ -171,8 +203,8 @@ def find_near_copies(
     components = connected_components(_links(_neighbouring_tiles(members), sketches, texts, scheme).union(copies))
     in_large_buckets = members.where("blocks > 2")
     if not in_large_buckets.isEmpty():
-        more_links = _links(_remaining_tiles(in_large_buckets, components, block_places), sketches, texts, scheme)
-        components = connected_components(more_links.union(components))
+        tiles = _remaining_tiles(in_large_buckets, components, texts, scheme, block_places)
+        components = connected_components(_links(tiles, sketches, texts, scheme).union(components))
 
     return (
         sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
