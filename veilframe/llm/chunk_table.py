@@ -19,8 +19,8 @@ from veilframe.llm.corpus import valid_text
 from veilframe.llm.texts import binary_column, blocks, list_column
 from veilframe.runtime import checkpoint, spread
 
-CHUNK_BLOCK_BYTES = 8 * 2**20
-TABLE_BYTES = 16 * 2**20
+CHUNK_BLOCK_BYTES = 2 * 2**20
+TABLE_BYTES = 8 * 2**20
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 Evaluator = Callable[[pa.Array], pa.Array]
