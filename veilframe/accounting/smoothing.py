@@ -83,8 +83,8 @@ def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independe
             grid = grid[is_data_dependent(sigma, teachers, classes, grid)]
         if not len(grid):
             return {}
-        by_order = CostCurves(sigma, classes, grid).sensitivities(histograms, teachers)
-        return {"rdp_order": grid, "by_distance": np.stack([histograms.copies @ bounds for bounds in by_order])}
+        by_order = CostCurves(sigma, classes, grid).total_sensitivities(histograms, teachers)
+        return {"rdp_order": grid, "by_distance": np.stack(list(by_order))}
 
     return (
         per_block(blocks, keys, "rdp_order double, by_distance array<double>", compute)

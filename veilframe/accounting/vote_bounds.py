@@ -17,8 +17,10 @@ from veilframe.functions.normal_tail import inverse_log_erfc, log_erfc
 ABSOLUTE_TOLERANCE = 1e-8
 RELATIVE_TOLERANCE = 1e-5
 
-# Each zoom narrows the search for the steepest step fourfold. Its error falls with the square, to rounding level.
-_ZOOMS, _ZOOM_POINTS = 13, 9
+# A zoom narrows the search for a knee eightfold, and that for the steepest step fourfold. Both errors fall with the
+# square of that.
+_ZOOM_GRID = np.linspace(0, 1, 9)[:, None]
+_KNEE_ZOOMS, _STEEPEST_ZOOMS = 9, 10
 
 
 def unanimous(teachers: int, classes: int) -> np.ndarray:
@@ -45,7 +47,10 @@ def _terms(log_q: np.ndarray, sigma: float) -> np.ndarray:
 
 def _bound(terms: np.ndarray, order: np.ndarray | float) -> np.ndarray:
     log_stay, log_a, log_q, log_b = terms
-    return np.logaddexp(log_stay + (order - 1) * log_a, log_q + (order - 1) * log_b) / (order - 1)
+    staying, flipping = log_stay + (order - 1) * log_a, log_q + (order - 1) * log_b
+    # This is np.logaddexp, which is not vectorized. The floor keeps exp clear of slow subnormal results.
+    ratio = np.exp(np.maximum(-np.abs(staying - flipping), -700))
+    return (np.maximum(staying, flipping) + np.log1p(ratio)) / (order - 1)
 
 
 def query_costs(log_q: np.ndarray, sigma: float, orders: np.ndarray) -> np.ndarray:
@@ -119,36 +124,45 @@ class CostCurves:
         self.foot, self.crest, self.steepest_step = self._find_steepest()
 
     def _find_steepest(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Zoom in over the votes below the knee. The cost has all but vanished after ``order`` + 2·sigma of them."""
-        share, columns = math.log((self.classes - 1) / 2), np.arange(len(self.orders))
-        low = at_knee = inverse_log_erfc(self.knee - share)
-        high = low + (self.orders + 1) / self.sigma + 2
-        for _ in range(_ZOOMS):
-            places = np.linspace(low, high, _ZOOM_POINTS)
+        """Where the curve has flattened by the knee, zoom in over the ``order`` + 2·sigma votes below it."""
+        share = math.log((self.classes - 1) / 2)
+
+        def one_vote(places: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """ln q and the cost at both ends of the step up to each place, which is an argument of erfc."""
             ends = share + log_erfc(np.array([places + 1 / self.sigma, places]))
-            lower, upper = _bound(_terms(ends, self.sigma), self.orders)
-            # With very little noise the cost jumps to the worst case at the knee.
-            upper = np.where(places > at_knee, upper, self.orders / self.sigma**2)
-            best = (upper - lower).argmax(axis=0)
-            low, high = places[np.clip([best - 1, best + 1], 0, _ZOOM_POINTS - 1), columns]
-        return *ends[:, best, columns], (upper - lower)[best, columns]
+            return ends, _bound(_terms(ends, self.sigma), orders)
+
+        at_knee = inverse_log_erfc(self.knee - share)
+        ends, (lower, upper) = one_vote(np.array([at_knee, at_knee + 1e-3 / self.sigma]), self.orders)
+        ends, step = ends[:, 0], self.orders / self.sigma**2 - lower[0]
+        if len(flat := np.flatnonzero(upper[1] - lower[1] > step)):
+            orders, columns = self.orders[flat], np.arange(len(flat))
+            low, high = at_knee[flat], at_knee[flat] + (orders + 1) / self.sigma + 2
+            for _ in range(_STEEPEST_ZOOMS):
+                places = low + (high - low) * _ZOOM_GRID
+                tried, (lower, upper) = one_vote(places, orders)
+                best = (upper - lower).argmax(axis=0)
+                low, high = places[np.clip([best - 1, best + 1], 0, len(_ZOOM_GRID) - 1), columns]
+            ends[:, flat], step[flat] = tried[:, best, columns], (upper - lower)[best, columns]
+        return *ends, step
 
     def _find_knees(self) -> np.ndarray:
-        """Where the bound meets the worst case, by bisection from mu = max(order - 1, 1), where it ceases to hold."""
+        """Where the bound meets the worst case, searched from mu = max(order - 1, 1), where it ceases to hold."""
 
         def excess(log_q: np.ndarray) -> np.ndarray:
             return _bound(_terms(log_q, self.sigma), self.orders) - self.orders / self.sigma**2
 
-        low = high = -((np.maximum(self.orders - 1, 1 + 1e-9) / self.sigma) ** 2)
+        least_root = np.maximum(self.orders - 1, 1 + 1e-9) / self.sigma
+        low, high, columns = -((least_root + 4) ** 2), -(least_root**2), np.arange(len(self.orders))
         while (above := excess(low) >= 0).any():
-            low, high = np.where(above, 2 * low, low), np.where(above, low, high)
-        for _ in range(20):
-            middle = (low + high) / 2
-            above = excess(middle) >= 0
-            low, high = np.where(above, low, middle), np.where(above, middle, high)
-        # A chord through so narrow a bracket doubles the correct digits.
+            low = np.where(above, 2 * low, low)
+        for _ in range(_KNEE_ZOOMS):
+            places = low + (high - low) * _ZOOM_GRID
+            below = np.count_nonzero(excess(places[1:-1]) < 0, axis=0)
+            low, high = places[below, columns], places[below + 1, columns]
+        # A chord through so narrow a bracket doubles the correct digits. At high orders the curves only touch.
         under, over = excess(low), excess(high)
-        return low + (high - low) * np.divide(under, under - over, out=np.zeros_like(low), where=over > under)
+        return low + (high - low) * np.divide(under, under - over, out=np.ones_like(low), where=under * over < 0)
 
     def _around(self, log_q: np.ndarray) -> np.ndarray:
         """The least ln q after one changed vote, ln q itself, and the greatest."""
@@ -167,8 +181,8 @@ class CostCurves:
         lower, here, upper = np.where(terms[2] < knee, _bound(terms, order), order / self.sigma**2)
         return np.maximum(upper - here, here - lower)
 
-    def sensitivities(self, histograms: Histograms, teachers: int) -> Iterator[np.ndarray]:
-        """Per order, a matrix of each histogram's local sensitivity at the distances 0 to ``teachers - 1``.
+    def _steps_on_the_way(self, histograms: Histograms) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per order, the row, distance and step of every stop from which the steepest place is still ahead.
 
         At distance d, the worst histogram is the one that has walked d votes toward the steepest place, or has stopped
         there. The walks depend on neither noise nor order, which only decide where each one ends.
@@ -176,8 +190,10 @@ class CostCurves:
         row, distance, firming, state, states = histograms.walks
         log_q = log_flip_bound(states, self.sigma)[state]
         needed = np.flatnonzero(np.where(firming, log_q > self.crest.min(), log_q < self.foot.max()))
-        cell, log_q, firming = (x[needed] for x in (row * teachers + distance, log_q, firming))
-        levels, level = np.unique(log_q, return_inverse=True)
+        needed = needed[np.argsort(log_q[needed])]
+        row, distance, firming, log_q = row[needed], distance[needed], firming[needed], log_q[needed]
+        changes = np.diff(log_q, prepend=-np.inf) > 0
+        levels, level = log_q[changes], np.cumsum(changes) - 1
         # Further than one vote beyond the knee, the curve is flat.
         sloping = np.searchsorted(levels, self._one_vote_above(self.knee), "right")
         terms = _terms(self._around(levels[: sloping.max()]), self.sigma)
@@ -185,6 +201,18 @@ class CostCurves:
             steps = np.zeros(len(levels))
             steps[: sloping[at]] = self._step(terms[..., : sloping[at]], order, self.knee[at])
             walking = np.flatnonzero(firming & (log_q > self.crest[at]) | ~firming & (log_q < self.foot[at]))
-            bounds = np.full(len(histograms.ranked) * teachers, self.steepest_step[at])
-            bounds[cell[walking]] = steps[level[walking]]
-            yield bounds.reshape(-1, teachers)
+            yield row[walking], distance[walking], steps[level[walking]]
+
+    def sensitivities(self, histograms: Histograms, teachers: int) -> Iterator[np.ndarray]:
+        """Per order, a matrix of each histogram's local sensitivity at the distances 0 to ``teachers - 1``."""
+        for steepest, (row, distance, steps) in zip(self.steepest_step, self._steps_on_the_way(histograms)):
+            bounds = np.full((len(histograms.ranked), teachers), steepest)
+            bounds[row, distance] = steps
+            yield bounds
+
+    def total_sensitivities(self, histograms: Histograms, teachers: int) -> Iterator[np.ndarray]:
+        """Per order, the sum of :meth:`sensitivities` over all copies of all histograms, without that matrix."""
+        for steepest, (row, distance, steps) in zip(self.steepest_step, self._steps_on_the_way(histograms)):
+            copies = histograms.copies[row]
+            arrived = histograms.copies.sum() - np.bincount(distance, copies, teachers)
+            yield arrived * steepest + np.bincount(distance, copies * steps, teachers)

@@ -1,7 +1,7 @@
 """Non-private training of any number of classifiers at once, by mini-batch gradient descent with momentum.
 
 There is one rule at every size. Each epoch orders a model's examples by a hash of their ids and cuts them into batches,
-keeping a shorter last one. Each batch, with mean gradient g, sets v = momentum · v + g and then w = w - step_size · v.
+keeping a shorter last one. Each batch, with mean gradient g, sets v = momentum · v + g, then w = w - step_size · v.
 
 A model whose examples fit one block, such as a teacher, runs all its epochs in one task. A larger one runs each epoch
 as a relay of *legs*, which hand on both w and v. A leg is either as many batches as fit one block, or one batch that is
