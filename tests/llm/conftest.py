@@ -4,11 +4,16 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import ODD_ROWS, ODD_SCHEMA
 from tests.support import read_rows
 from veilframe.runtime import local_table
 
+# The same examples every time, however busy the machine is with Spark.
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture
 def corpus(spark):

@@ -16,7 +16,7 @@ from veilframe.llm import jobs, sentence_pieces
 from veilframe.llm.token_counts import MergeCounter, count_tokens
 from veilframe.runtime import local_table
 
-AWKWARD = [*" \n\t\r\xa0 \x1c\x85▁'<é1.\0", "  ", "\n\n", "'s", "the", "aaaa", "<|endoftext|>", "<s>", "😀", "日本"]
+AWKWARD = [*" \n\t\r\xa0\u2028\x1c\x85▁'<é1.\0", "  ", "\n\n", "'s", "the", "aaaa", "<|endoftext|>", "<s>", "😀", "日本"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=14).map("".join), min_size=1)
 
 
@@ -32,7 +32,7 @@ def pieces(tokenizer_dir):
     return sentence_pieces.PieceModel(str(tokenizer_dir / "piece_bpe_32k.model"))
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(TEXTS)
 def test_merging_chunk_by_chunk_counts_like_the_library(bpe, texts):
     _, counter, expected = bpe
@@ -58,7 +58,7 @@ def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
         MergeCounter(str(tokenizer_dir / "word_bpe_49k.json"))
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(TEXTS)
 def test_segmenting_word_by_word_gives_the_ids_of_the_library(pieces, texts):
     words = pieces.split(pa.array(texts))
@@ -69,7 +69,7 @@ def test_segmenting_word_by_word_gives_the_ids_of_the_library(pieces, texts):
 SPECIAL_IDS = st.sampled_from([0, 1, 2, 3 + 0x20, 3 + 0xC3, 3 + 0xA9, 259, 28705])
 
 
-@settings(deadline=None, max_examples=600)
+@settings(max_examples=600)
 @given(st.lists(st.lists(SPECIAL_IDS | st.integers(0, 31_999), max_size=6), min_size=1, max_size=3))
 def test_any_ids_decode_like_the_library(pieces, rows):
     expected = [pieces.processor.decode(ids) if ids else "" for ids in rows]
