@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import each_of
-from veilframe.operators.joins import join_null_safe
+from veilframe.operators.joins import join_group_facts, join_null_safe
 
 
 def _bracket(probes: DataFrame, axis: str, values: Sequence[float]) -> DataFrame:
@@ -43,10 +43,10 @@ def interpolate(
     """
     axes_per = series if axes_per is None else axes_per
     axes = measured.groupBy(*axes_per).agg(
-        *[F.sort_array(F.collect_set(axis)).alias(f"_points_{axis}") for axis in probes]
+        *[F.sort_array(F.collect_set(axis)).alias(f"_points_{axis}") for axis in probes], F.count("*").alias("_rows")
     )
     if set(axes_per) != set(series):
-        axes = join_null_safe(measured.select(*series).distinct(), axes, axes_per)
+        axes = join_group_facts(measured.select(*series).distinct(), axes, axes_per, size="_rows")
     corners = axes.withColumns({"_weight": F.lit(1.0), "clamped": F.lit(False)})
     for axis, values in probes.items():
         corners = _bracket(corners, axis, values)
