@@ -6,13 +6,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, LongType
 
+from veilframe import runtime
 from veilframe.functions.literals import quoted
 from veilframe.llm.texts import BLOCK_BYTES, blocks, cut_out
 from veilframe.runtime import checkpoint, fits_broadcast, spread_if_narrow
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A broadcast row of 32 bytes carries 64 bits of a sieve.
+_SIEVE_BITS_PER_BYTE = 2
+# A fuller sieve would save too little of a shuffle to pay for a second scan.
+_FULLEST_SIEVE = 0.75
 
 
 def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -51,18 +56,51 @@ def settle(df: DataFrame) -> DataFrame:
         conf.set(_DROP_SHUFFLE_FILES, before)
 
 
+def sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``docs``, part those whose ``doc_id`` may be among ``ids`` from those that surely are not.
+
+    The sieve is a bit set that always fits a broadcast, with one bit for each remainder of an id. It is exact for some
+    130 million consecutive ids, and lets more strangers through as it fills. A nearly full one is not used.
+    """
+    id_type, slots = ids.schema["doc_id"].dataType, max(_SIEVE_BITS_PER_BYTE * runtime.BROADCAST_BYTES - 1, 1)
+
+    def place(doc_id: Column) -> tuple[Column, Column]:
+        slot = F.pmod(doc_id.cast(id_type) if isinstance(id_type, LongType) else F.xxhash64(doc_id), F.lit(slots))
+        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+
+    word, bit = place(F.col("doc_id"))
+    sieve = checkpoint(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    if (sieve.agg(F.sum(F.bit_count("bits"))).first()[0] or 0) > _FULLEST_SIEVE * slots:
+        return docs, docs.limit(0)
+    word, bit = place(F.col("docs.doc_id"))
+    is_set = (word == F.col("sieve.word")) & (bit.bitwiseAND(F.col("sieve.bits")) != 0)
+    docs, sieve = docs.alias("docs"), F.broadcast(sieve.alias("sieve"))
+    return docs.join(sieve, is_set, "left_semi"), docs.join(sieve, is_set, "left_anti")
+
+
 def with_texts(rows: DataFrame, texts: DataFrame, *, all_texts: bool = False) -> DataFrame:
     """Join ``rows`` with their ``texts`` by ``doc_id``. With ``all_texts``, the others come along, beside nulls.
 
-    While the wanted ids measure small enough to broadcast, only their texts are shuffled. Beyond that, all are.
+    Only the texts that pass :func:`sift` are shuffled.
     """
     rows = settle(rows)
-    ids = checkpoint(rows.select("doc_id").distinct())
-    if not fits_broadcast(ids):
-        return texts.join(rows, "doc_id", "left" if all_texts else "inner")
-    wanted, others = (texts.join(F.broadcast(ids), "doc_id", how) for how in ("left_semi", "left_anti"))
-    joined = wanted.join(rows, "doc_id")
-    return joined.unionByName(others, allowMissingColumns=True) if all_texts else joined
+    wanted, others = sift(texts, rows)
+    if not all_texts:
+        return wanted.join(rows, "doc_id")
+    return wanted.join(rows, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """One row for each id that is not ``dropped``: the one with the greatest text, which is what operators judge.
+
+    No text is shuffled while the dropped ids measure small enough to broadcast, and then only what passes :func:`sift`.
+    """
+    docs, ids = one_row_per_id(docs), checkpoint(dropped.select("doc_id")).alias("dropped")
+    is_dropped = F.expr("docs.doc_id = dropped.doc_id")
+    if fits_broadcast(ids):
+        return docs.alias("docs").join(F.broadcast(ids), is_dropped, "left_anti")
+    suspects, others = sift(docs, ids)
+    return others.union(suspects.alias("docs").join(ids.hint("merge"), is_dropped, "left_anti"))
 
 
 def merge_intervals(rows: DataFrame, *keys: str) -> DataFrame:

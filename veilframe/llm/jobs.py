@@ -14,7 +14,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilframe.llm.corpus import one_row_per_id
+from veilframe.llm.corpus import without_documents
 from veilframe.llm.decontamination import find_overlaps
 from veilframe.llm.exact_dedup import find_copies
 from veilframe.llm.language_id import identify_languages, train_language_model
@@ -26,7 +26,7 @@ from veilframe.llm.sentence_pieces import PieceModel, encode
 from veilframe.llm.suffix_dedup import remove_repeats
 from veilframe.llm.token_counts import count_tokens
 from veilframe.llm.url_filter import Rule, is_junk_page, judge_urls
-from veilframe.runtime import broadcast_if_small, spread_if_narrow
+from veilframe.runtime import spread_if_narrow
 
 # The crawl policy: verdict, host and start of the path.
 URL_RULES = (
@@ -162,12 +162,6 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judge_urls(_read(spark, tables, "pages"), is_junk_page(F.col("html")), URL_RULES)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """One row for each id that is not ``dropped``: the one that was judged, which has the greatest text."""
-    ids = broadcast_if_small(dropped.select("doc_id")).alias("dropped")
-    return one_row_per_id(docs).alias("docs").join(ids, F.expr("docs.doc_id = dropped.doc_id"), "left_anti")
-
-
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents in none of the languages that the labels teach, and null texts and others without a letter.
 
@@ -179,7 +173,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of identical texts. Null and empty texts are one group."""
-    return _without(docs, find_copies(docs).where("NOT kept"))
+    return without_documents(docs, find_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -187,12 +181,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
     Texts that are null or have no word all stay.
     """
-    return _without(docs, find_near_copies(docs).where("NOT kept"))
+    return without_documents(docs, find_near_copies(docs).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row of each document that holds no item of the ``benchmark`` table. Null and empty texts stay."""
-    return _without(docs, find_overlaps(docs, _read(spark, tables, "benchmark")))
+    return without_documents(docs, find_overlaps(docs, _read(spark, tables, "benchmark")))
 
 
 def encode_pieces(
