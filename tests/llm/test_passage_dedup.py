@@ -3,13 +3,14 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, edited, prose, words
 from tests.support import assert_rows, by_key
 from veilframe.llm import jobs
-from veilframe.llm.compact_windows import compact_windows
+from veilframe.llm.compact_windows import PassageScheme, compact_windows
 from veilframe.llm.passage_dedup import remove_repeated_passages
 
 
@@ -80,12 +81,24 @@ def test_near_repeats_are_verified_and_nearly_all_found(corpus):
     assert found <= expected and len(found) >= 0.95 * len(expected) > 2000
 
 
-def test_a_source_hidden_by_earlier_phrases_is_found(corpus):
+def test_near_repeats_are_found_though_every_phrase_of_their_source_is_common(corpus):
+    sources = [words(70, f"source {seed}") for seed in range(12)]
+    phrases = [own[start : start + 5] for own in sources for start in range(66)]
+    texts = [" ".join(phrase + [f"f{at}x{n}"] * 45) for n in range(6) for at, phrase in enumerate(phrases)]
+    first_source = len(texts)
+    texts += [" ".join(own) for own in sources] + [" ".join([*own[:35], "changed", *own[36:]]) for own in sources]
+    found = removed_words(remove_repeated_passages(corpus(texts)).collect())
+    expected = near_words(dict(enumerate(texts[first_source:], first_source)))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 700
+
+
+@pytest.mark.parametrize("scheme", [PassageScheme(), PassageScheme(hashes=1, agreeing_hashes=1)])
+def test_a_source_hidden_by_earlier_phrases_is_found(corpus, scheme):
     """Each shingle of the passage first occurs in a document of its own, where it is the min-hash of a window."""
     passage = words(50, "hidden")
     texts = [" ".join(passage[start : start + 5] + ["filler"] * 45) for start in range(46)]
     texts += [" ".join(passage[start : start + 5] + [f"f{start}x{n}"] * 45) for n in range(30) for start in range(46)]
-    found = by_key(remove_repeated_passages(corpus([*texts, *[" ".join(passage)] * 3])), "doc_id")
+    found = by_key(remove_repeated_passages(corpus([*texts, *[" ".join(passage)] * 3]), scheme), "doc_id")
     first, second, third = (found[len(texts) + n] for n in range(3))
     assert (first.n_removed, first.n_copiers) == (0, 2)
     assert (second.text, second.source_ids) == (third.text, third.source_ids) == ("", [first.doc_id])

@@ -5,15 +5,20 @@
 2. An interval join keeps the passages on which enough hash functions agree about the source document.
 3. Those passages are compared with their sources, shingle by shingle.
 4. A common phrase can be the min-hash of unrelated passages, so that the earliest window hides the true source. The
-   passages to which that may have happened are compared by their whole content. No verbatim repeat is missed.
+   passages to which that may have happened are searched again, with keys that join as many min-hashes as must agree.
+   Only an earlier passage that shares all of those can still hide a source.
+5. The passages to which that may have happened with every key are compared by their whole content, so no verbatim
+   repeat is missed.
 
 A passage that a document has many times, as in a line that is repeated over and over, is looked for only once. Its
 other occurrences share its fate. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
 which they start.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,7 @@ from veilframe.llm.arrays import (
     owners,
     ranges,
     run_offsets,
+    sliding_argmin,
 )
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
 from veilframe.llm.corpus import identified_texts, merge_intervals, settle, with_texts
@@ -54,6 +60,7 @@ from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import spread
 
 _WINDOW_COLUMNS = ["key", "doc_id", "centre", "start", "end"]
+_WINDOW_SCHEMA = ", ".join(f"{name} long" for name in _WINDOW_COLUMNS)
 
 
 def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -84,13 +91,19 @@ def _first_occurrences(words: Words, scheme: PassageScheme) -> np.ndarray:
     return firsts
 
 
+def _token_hashes(words: Words, scheme: PassageScheme) -> np.ndarray:
+    """One row for each hash function, with its value for the shingle that starts at each word."""
+    factors = mix(np.arange(1, scheme.hashes + 1, dtype=np.uint64) * GOLDEN) | 1
+    return np.multiply.outer(factors, hash_windows(words.hashes, scheme.shingle_words))
+
+
 def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window's min-hash ``key``, its ``centre``, and its range of passages."""
-    width, factors = scheme.passage_tokens, mix(np.arange(1, scheme.hashes + 1, dtype=np.uint64) * GOLDEN) | 1
+    width = scheme.passage_tokens
     for docs, words in _with_words(batches):
         firsts, ends = words.offsets[:-1], words.offsets[1:] - scheme.shingle_words + 1
         new_before = offsets_of(_first_occurrences(words, scheme) == np.arange(len(words.hashes)))
-        for hashes in np.multiply.outer(factors, hash_windows(words.hashes, scheme.shingle_words)):
+        for hashes in _token_hashes(words, scheme):
             rows, lefts, centres, rights = compact_windows(hashes, firsts, ends, width)
             low, high = np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width) + 1
             keys, places = hashes[centres].view(np.int64), [centres, low, high] - firsts[rows]
@@ -98,9 +111,8 @@ def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
             yield windows.filter(new_before[high] > new_before[low])
 
 
-def _matches(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
+def _matches(windows: DataFrame) -> DataFrame:
     """The windows that are not the first with their key: that one's ``source_id``, and the ``shift`` in words to it."""
-    windows = texts.mapInArrow(partial(_scan_windows, scheme), ", ".join(f"{name} long" for name in _WINDOW_COLUMNS))
     earliest = F.expr("min(struct(doc_id AS source_id, centre AS source_centre)) AS earliest")
     shared = windows.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1")
     return (
@@ -110,11 +122,11 @@ def _matches(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     )
 
 
-def _join_intervals(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_intervals(agreeing: int, hiding: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From matches sorted by document, source and shift, the ranges of passages to compare with a source.
 
-    Ranges without a source hold the passages whose true source may be hidden: so many of their keys belong to three
-    windows or more that too few others are left to agree.
+    A source needs ``agreeing`` keys. Ranges without a source hold the passages whose true source may be hidden:
+    at least ``hiding`` of their keys belong to three windows or more.
     """
     names = ["doc_id", "source_id", "shift"]
     for batch, _ in whole_groups(batches, ["doc_id"]):
@@ -123,12 +135,11 @@ def _join_intervals(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) ->
         groups = (run_offsets(*(np.asarray(batch[name]) for name in names[:depth])) for depth in (1, 2, 3))
         document, pair, diagonal = (np.repeat(group[:-1], np.diff(group)) << POSITION_BITS for group in groups)
 
-        agreed = covered(pair + starts, pair + ends, scheme.agreeing_hashes)
+        agreed = covered(pair + starts, pair + ends, agreeing)
         rows, *bounds = overlaps((pair + starts, pair + ends), agreed)
         yield _ranges_of_rows(batch.select(names), covered(*(bounds + (diagonal - pair)[rows])))
 
-        too_many = scheme.hashes - scheme.agreeing_hashes + 1
-        hidden = covered((document + starts)[crowded], (document + ends)[crowded], too_many)
+        hidden = covered((document + starts)[crowded], (document + ends)[crowded], hiding)
         unknown = pa.nulls(batch.num_rows, pa.int64())
         yield _ranges_of_rows(pa.record_batch([batch["doc_id"], unknown, unknown], names), hidden)
 
@@ -186,34 +197,68 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme
     return pairs.mapInArrow(partial(_verify, scheme), "doc_id long, source_id long, start long, end long")
 
 
+def _search(
+    windows: DataFrame, texts: DataFrame, scheme: PassageScheme, *, agreeing: int, hiding: int
+) -> tuple[DataFrame, DataFrame]:
+    """The verified repeats that the ``windows`` lead to, and the documents in which a source may have been hidden.
+
+    Those come with their ``text`` and their ranges of ``hidden`` and of ``found`` passages.
+    """
+    matches = spread(_matches(windows), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
+    schema = "doc_id long, source_id long, shift long, start long, end long"
+    candidates = settle(matches.mapInArrow(partial(_join_intervals, agreeing, hiding), schema))
+    found = settle(_near_repeats(candidates.where("source_id != doc_id"), texts, scheme))
+    in_doubt = (
+        found.union(candidates.where("source_id IS NULL").select(*found.columns))
+        .groupBy("doc_id")
+        .agg(
+            F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NULL) AS hidden"),
+            F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NOT NULL) AS found"),
+            F.expr("max_by(struct(start, end), end - start) FILTER (WHERE source_id IS NOT NULL) AS longest"),
+        )
+        .where("exists(hidden, span -> longest IS NULL OR span.start < longest.start OR span.end > longest.end)")
+    )
+    return found, with_texts(in_doubt.drop("longest"), texts)
+
+
+def _open_passages(docs: pa.RecordBatch, words: Words, scheme: PassageScheme) -> np.ndarray:
+    """The words at which a passage starts that is ``hidden``, not ``found``, and the first of its kind in its text."""
+    pending = np.zeros(len(words.hashes), bool)
+    for column in ("hidden", "found"):
+        counts, span = flat_structs(docs[column])
+        starts = np.repeat(words.offsets[:-1], counts) + span["start"]
+        pending[ranges(starts, span["end"] - span["start"])] = column == "hidden"
+    return np.flatnonzero(pending & (_first_occurrences(words, scheme) == np.arange(len(pending))))
+
+
+def _scan_joint_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each choice of hashes that could agree, the overlaps of their windows on the open passages."""
+    for docs, words in _with_words(batches):
+        starts, hashes = _open_passages(docs, words, scheme), _token_hashes(words, scheme)
+        centres = np.array([sliding_argmin(own, scheme.passage_tokens)[starts] for own in hashes])
+        minima, rows = np.take_along_axis(hashes, centres, axis=1), np.searchsorted(words.offsets, starts, "right") - 1
+        for chosen in map(list, combinations(range(scheme.hashes), scheme.agreeing_hashes)):
+            runs = run_offsets(rows, starts - np.arange(len(starts)), *centres[chosen])
+            first, last = runs[:-1], runs[1:] - 1
+            keys = minima[chosen][:, first].sum(axis=0).view(np.int64)
+            places = [centres[chosen[0], first], starts[first], starts[last] + 1] - words.offsets[rows[first]]
+            yield pa.record_batch([keys, docs["doc_id"].take(rows[first]), *places], _WINDOW_COLUMNS)
+
+
 def _fingerprint(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A 128-bit hash of each passage that is ``hidden`` and not ``found``."""
+    """A 128-bit hash of each open passage."""
     for docs, words in _with_words(batches):
-        pending = np.zeros(len(words.hashes), bool)
-        for column in ("hidden", "found"):
-            counts, span = flat_structs(docs[column])
-            starts = np.repeat(words.offsets[:-1], counts) + span["start"]
-            pending[ranges(starts, span["end"] - span["start"])] = column == "hidden"
-        starts = np.flatnonzero(pending & (_first_occurrences(words, scheme) == np.arange(len(pending))))
+        starts = _open_passages(docs, words, scheme)
         rows, ends = np.searchsorted(words.offsets, starts, "right") - 1, starts + scheme.passage_words
         halves = [hash_spans(hashes, starts, ends) for hashes in (words.hashes, mix(words.hashes))]
         columns = [*np.array(halves).view(np.int64), docs["doc_id"].take(rows), starts - words.offsets[rows]]
         yield pa.record_batch(columns, ["high", "low", "doc_id", "start"])
 
 
-def _verbatim_repeats(hidden: DataFrame, found: DataFrame, texts: DataFrame, scheme: PassageScheme) -> DataFrame:
-    """Among the ``hidden`` passages that are not ``found`` already, those that equal an earlier one word for word."""
-    by_document = (
-        found.unionByName(hidden.select(*found.columns))
-        .groupBy("doc_id")
-        .agg(
-            F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NULL) AS hidden"),
-            F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NOT NULL) AS found"),
-        )
-        .where("size(hidden) > 0")
-    )
+def _verbatim_repeats(in_doubt: DataFrame, scheme: PassageScheme) -> DataFrame:
+    """Among the open passages of the documents ``in_doubt``, those that equal an earlier one word for word."""
     keys, schema = ["high", "low"], "high long, low long, doc_id long, start long"
-    passages = settle(with_texts(by_document, texts).mapInArrow(partial(_fingerprint, scheme), schema))
+    passages = settle(in_doubt.mapInArrow(partial(_fingerprint, scheme), schema))
     shared = passages.groupBy(*keys).agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
     return (
         join_group_facts(passages, settle(shared.where("n > 1")), keys)
@@ -222,6 +267,18 @@ def _verbatim_repeats(hidden: DataFrame, found: DataFrame, texts: DataFrame, sch
     )
 
 
+def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
+    """The ranges of passages that repeat a ``source_id``. Each search reads only what the one before left in doubt."""
+    windows = texts.mapInArrow(partial(_scan_windows, scheme), _WINDOW_SCHEMA)
+    plain, in_doubt = _search(windows, texts, scheme, agreeing=scheme.agreeing_hashes, hiding=1)
+    if (in_doubt := settle(in_doubt)).isEmpty():
+        return plain
+    windows = settle(in_doubt.mapInArrow(partial(_scan_joint_windows, scheme), _WINDOW_SCHEMA))
+    joint_keys = math.comb(scheme.hashes, scheme.agreeing_hashes)
+    uncovered, in_doubt = _search(windows, in_doubt.select(*texts.columns), scheme, agreeing=1, hiding=joint_keys)
+    return settle(plain.union(uncovered).union(_verbatim_repeats(in_doubt, scheme)))
+
+
 def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the words of the ``repeated`` passages wherever they occur, each with the white space that follows it."""
     for docs, words in _with_words(batches):
@@ -254,11 +311,7 @@ def remove_repeated_passages(
     greatest of their texts. Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     texts = identified_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
-    matches = spread(_matches(texts, scheme), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
-    schema = "doc_id long, source_id long, shift long, start long, end long"
-    candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme), schema))
-    near = settle(_near_repeats(candidates.where("source_id != doc_id"), texts, scheme))
-    repeats = settle(near.union(_verbatim_repeats(candidates.where("source_id IS NULL"), near, texts, scheme)))
+    repeats = _repeats(texts, scheme)
 
     spans = merge_intervals(repeats).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeated"))
     sources = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
