@@ -95,6 +95,34 @@ def _open_searches(
     )
 
 
+def _decisive_trials(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The trials that a search could end on, judged by their brackets, and the ``ceiling`` of the targets they serve.
+
+    A search never goes below a sigma that surely fails, nor stops just above another that surely passes.
+    """
+    search = Window.partitionBy(*keys, "target_eps")
+    passes = F.expr("coalesce(at_most <= target_eps, false)")
+    return (
+        trials.withColumn("failed", F.max(F.expr("if(at_least <= target_eps, 0, sigma)")).over(search))
+        .withColumn("outdone", passes & F.lag(passes, default=False).over(search.orderBy("sigma")))
+        .where("sigma > failed AND NOT outdone")
+        .groupBy(*keys, "sigma")
+        .agg(F.max("target_eps").alias("ceiling"))
+    )
+
+
+def _try_sigmas(blocks: DataFrame, wanted: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
+    """The ``epsilon`` of each ``wanted`` trial: exact where a search could end on it, and elsewhere an upper bound."""
+    trial = [*keys, "sigma"]
+    ceilings = wanted.groupBy(*trial).agg(F.max("target_eps").alias("ceiling"))
+    contenders = smoothing.contending_orders(labellings.with_trials(blocks, ceilings, keys), trial, delta)
+    brackets = contenders.groupBy(*trial).agg(*(F.min(end).alias(end) for end in ("at_least", "at_most")))
+    decisive = _decisive_trials(join_null_safe(wanted, brackets, trial, "left"), keys)
+    to_walk = checkpoint(join_null_safe(contenders, decisive, trial).where("at_least <= ceiling"))
+    exact = smoothing.walked_epsilon(blocks, to_walk, keys, trial, delta)
+    return join_null_safe(brackets, exact, trial, "left").select(*trial, F.least("epsilon", "at_most").alias("epsilon"))
+
+
 def _narrow(searches: DataFrame, tolerance: float) -> DataFrame:
     """From the trials that ``passed``, move ``failed`` up and ``best`` down, and divide the gap unless it is closed."""
     failures = "filter(trials, sigma -> NOT coalesce(array_contains(passed.sigma, sigma), false))"
@@ -143,8 +171,7 @@ def calibrate(
     floors = _floors(curve, keys, targets, tail_only)
     searches = checkpoint(_open_searches(blocks, keys, targets, delta, floors, least_sigma))
     while not (wanted := searches.select(*search, F.explode("trials").alias("sigma"))).isEmpty():
-        trials = wanted.groupBy(*keys, "sigma").agg(F.max("target_eps").alias("ceiling"))
-        accounts = smoothing.smooth_epsilon(blocks, keys, delta, trials=trials)
+        accounts = _try_sigmas(blocks, wanted, keys, delta)
         tried = accounts.groupBy(*keys).agg(F.collect_list(F.struct("sigma", "epsilon")).alias("tried"))
         passed = F.expr("filter(tried, trial -> array_contains(trials, trial.sigma) AND trial.epsilon <= target_eps)")
         searches = join_null_safe(searches, tried, keys, "left").withColumn("passed", passed).drop("tried")

@@ -96,11 +96,14 @@ def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independe
     )
 
 
-def _contenders(blocks: DataFrame, keys: Sequence[str], delta: float, orders: Sequence[float]) -> DataFrame:
+def contending_orders(
+    blocks: DataFrame, keys: Sequence[str], delta: float = DELTA, orders: Sequence[float] = ORDERS
+) -> DataFrame:
     """Per labelling, the ``rdp`` at those orders that can still win, whatever their smooth sensitivity is.
 
     That is at ``most`` every query taking its steepest step at once. It is at ``least`` the discounted sum at the
     greatest distance, where the queries do take it. A block skips the orders at which it alone passes a ``ceiling``.
+    An order's epsilon is ``at_least`` one figure, and that of its whole labelling ``at_most`` another.
     """
     every_order = np.array(checked_orders(orders))
     probes, conversion = every_order[:: labellings.PROBE_EVERY], math.log(1 / delta) / (every_order - 1)
@@ -127,37 +130,37 @@ def _contenders(blocks: DataFrame, keys: Sequence[str], delta: float, orders: Se
     charges = (f"if(most > 0, {publication_cost_sql(sensitivity)}, 0)" for sensitivity in ("least", "most"))
     at_least, at_most = (epsilon_sql(f"rdp + {charge}", delta) for charge in charges)
     schema = "rdp_order double, covered double, expected bigint, rdp double, least double, most double"
-    return (
+    return checkpoint(
         per_block(blocks, keys, schema, compute)
         .groupBy(*keys, "rdp_order", "expected")
         .agg(*(F.sum(name).alias(name) for name in ("covered", "rdp", "least", "most")))
         .where("covered = expected")
         .withColumn("at_most", F.min(F.expr(at_most)).over(Window.partitionBy(*keys)))
-        .where(f"{at_least} <= at_most")
+        .withColumn("at_least", F.expr(at_least))
+        .where("at_least <= at_most")
     )
 
 
-def smooth_epsilon(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    delta: float = DELTA,
-    orders: Sequence[float] = ORDERS,
-    *,
-    trials: DataFrame | None = None,
+def walked_epsilon(
+    blocks: DataFrame, contenders: DataFrame, keys: Sequence[str], account: Sequence[str], delta: float = DELTA
 ) -> DataFrame:
-    """Per labelling, ``epsilon`` and ``best_order`` including the cost of publishing it, but without the noise.
+    """Per ``account``, the exact ``epsilon`` and ``best_order`` among its rows of :func:`contending_orders`.
 
-    Smooth sensitivity is by far the dearest part, so a cheap first pass brackets epsilon at each order, and the
-    second visits only the orders that can still win.
-
-    ``trials`` may list, per labelling, each ``sigma`` to account for instead of its own. An epsilon above the trial's
-    ``ceiling`` is of no interest; such a trial gets some value above it, or no row.
+    An account is a labelling's ``keys``, and a ``sigma`` if that is to take the place of the blocks' own.
     """
-    account = keys if trials is None else [*keys, "sigma"]
-    work = blocks if trials is None else with_trials(blocks, trials, keys)
-    contenders = checkpoint(_contenders(work, account, delta, orders))
     to_walk = contenders.where("most > 0").groupBy(*account).agg(F.collect_list("rdp_order").alias("orders"))
     sensitivities = smooth_sensitivity(with_trials(blocks, to_walk, keys), account, skip_independent=True)
     charge = F.expr(f"if(smooth_sensitivity > 0, {publication_cost_sql('smooth_sensitivity')}, 0)")
     costs = contenders.select(*account, "rdp_order", "rdp").union(sensitivities.select(*account, "rdp_order", charge))
     return best_epsilon(costs.groupBy(*account, "rdp_order").agg(F.sum("rdp").alias("rdp")), account, delta)
+
+
+def smooth_epsilon(
+    blocks: DataFrame, keys: Sequence[str], delta: float = DELTA, orders: Sequence[float] = ORDERS
+) -> DataFrame:
+    """Per labelling, ``epsilon`` and ``best_order`` including the cost of publishing it, but without the noise.
+
+    Smooth sensitivity is by far the dearest part, so a cheap first pass brackets epsilon at each order, and the
+    second visits only the orders that can still win.
+    """
+    return walked_epsilon(blocks, contending_orders(blocks, keys, delta, orders), keys, keys, delta)
