@@ -271,11 +271,11 @@ def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     """The ranges of passages that repeat a ``source_id``. Each search reads only what the one before left in doubt."""
     windows = texts.mapInArrow(partial(_scan_windows, scheme), _WINDOW_SCHEMA)
     plain, in_doubt = _search(windows, texts, scheme, agreeing=scheme.agreeing_hashes, hiding=1)
-    if (in_doubt := settle(in_doubt)).isEmpty():
-        return plain
     windows = settle(in_doubt.mapInArrow(partial(_scan_joint_windows, scheme), _WINDOW_SCHEMA))
+    if windows.isEmpty():
+        return plain
     joint_keys = math.comb(scheme.hashes, scheme.agreeing_hashes)
-    uncovered, in_doubt = _search(windows, in_doubt.select(*texts.columns), scheme, agreeing=1, hiding=joint_keys)
+    uncovered, in_doubt = _search(windows, texts, scheme, agreeing=1, hiding=joint_keys)
     return settle(plain.union(uncovered).union(_verbatim_repeats(in_doubt, scheme)))
 
 
