@@ -50,7 +50,7 @@ def describe_shards(train: DataFrame, ensembles: Ensembles) -> DataFrame:
     if ensembles.stable_shards:
         teacher = image_ops.stable_shard(size)
     else:
-        ids, teacher = image_ops.with_dataset_position(ids), image_ops.consecutive_shard(size)
+        ids, teacher = image_ops.with_dataset_position(checkpoint(ids)), image_ops.consecutive_shard(size)
     return (
         ids.withColumn("nb_teachers", each_of(ensembles.sizes))
         .groupBy("dataset", "nb_teachers", teacher.alias("teacher_no"))

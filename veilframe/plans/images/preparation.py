@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.operators import images as image_ops
-from veilframe.runtime import output_folder
+from veilframe.runtime import checkpoint, output_folder
 from veilframe.sources.image_store import load_images, store_images
 from veilframe.sources.tables import read_table
 from veilframe.validation import require_positive
@@ -58,13 +58,18 @@ def normalize_features(spark: SparkSession, tables: str) -> DataFrame:
     return image_ops.normalize(read_images(spark, tables)).select("image_id", "dataset", "split", "label", "features")
 
 
+def _usable_ids(spark: SparkSession, tables: str, split: str) -> DataFrame:
+    """The usable images of a split without their pixels, which ranking would otherwise read for each of its passes."""
+    return checkpoint(image_ops.usable(read_images(spark, tables), split).select("image_id", "dataset", "label"))
+
+
 def teacher_shards(spark: SparkSession, tables: str, *, teachers: int = 50) -> DataFrame:
     """Show which teacher each training image goes to, under consecutive and under hashed shards.
 
     Consecutive shards are equal but shift when an image is added; hashed ones vary in size but stay put.
     """
     require_positive(teachers=teachers)
-    return image_ops.with_dataset_position(image_ops.usable(read_images(spark, tables), "train")).select(
+    return image_ops.with_dataset_position(_usable_ids(spark, tables, "train")).select(
         "image_id",
         "dataset",
         "position",
@@ -78,5 +83,5 @@ def student_split(spark: SparkSession, tables: str, *, queries: int = MAX_QUERIE
 
     The labels of the first kind are hidden, since the student must get them from the teachers.
     """
-    public = image_ops.split_queries(image_ops.usable(read_images(spark, tables), "test"), queries)
+    public = image_ops.split_queries(_usable_ids(spark, tables, "test"), queries)
     return public.selectExpr("image_id", "dataset", "role", "if(role = 'eval', label, NULL) AS label")
