@@ -283,9 +283,9 @@ def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
     """Remove the words of the ``repeated`` passages wherever they occur, each with the white space that follows it."""
     for docs, words in _with_words(batches):
         (counts, span), offsets = flat_structs(docs["repeated"]), flat_bytes(docs["text"])[1]
-        repeated = np.zeros(len(words.hashes), bool)
+        repeated = np.zeros(len(words.starts), bool)
         repeated[ranges(np.repeat(words.offsets[:-1], counts) + span["start"], span["end"] - span["start"])] = True
-        starts = np.flatnonzero(repeated[_first_occurrences(words, scheme)])
+        starts = np.flatnonzero(repeated[_first_occurrences(words, scheme)] if counts.any() else repeated)
         starts += np.searchsorted(words.offsets, starts, "right") - 1 << POSITION_BITS
         runs = np.array(covered(starts, starts + scheme.passage_words))
         rows, runs = runs[0] >> POSITION_BITS, runs & POSITION_MASK

@@ -1,7 +1,8 @@
 """Arrow columns of texts as flat NumPy arrays of bytes, characters or words, and the way back."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,20 @@ from veilframe.llm.arrays import hash_spans, offsets_of, portions, run_offsets
 BLOCK_BYTES = 2**18
 
 
-class Words(NamedTuple):
+@dataclass(frozen=True)
+class Words:
     """The words of several texts, in one sequence. Those of text ``i`` are ``offsets[i]:offsets[i + 1]``."""
 
+    symbols: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    hashes: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each word. It costs more than finding the words, and counting or cutting them needs none."""
+        return hash_spans(self.symbols, self.starts, self.ends)
+
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold at most ``max_bytes``, or one longer text."""
@@ -89,7 +96,7 @@ def find_words(symbols: np.ndarray, offsets: np.ndarray, inside: np.ndarray, bre
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = joined[breaks] = False
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    return Words(starts, ends, hash_spans(symbols, starts, ends), np.searchsorted(starts, offsets))
+    return Words(symbols, starts, ends, np.searchsorted(starts, offsets))
 
 
 def spaced_words(texts: pa.Array) -> Words:
