@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, edited, prose, words
 from tests.support import assert_rows, by_key
 from veilframe.llm import jobs
+from veilframe.llm.arrays import mix
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
 from veilframe.llm.passage_dedup import remove_repeated_passages
 
@@ -60,6 +61,15 @@ def test_windows_are_the_top_of_the_cartesian_tree(values, cut, width):
     assert list(zip(*found)) == subtrees(values, 0, cut, width) + subtrees(values, cut + 2, len(values), width)
 
 
+@given(st.lists(st.integers(0, 9), min_size=8, max_size=24), st.integers(1, 100))
+def test_passages_are_compared_as_sets_of_tokens(values, percent):
+    scheme = PassageScheme(passage_words=8, shingle_words=1, threshold_percent=percent)
+    sets = [set(values[at : at + 8]) for at in range(len(values) - 7)]
+    own, source = np.indices((len(sets), len(sets))).reshape(2, -1)
+    expected = [100 * len(one & other) >= percent * len(one | other) for one in sets for other in sets]
+    assert scheme.are_near(mix(np.array(values, np.uint64)), own, source).tolist() == expected
+
+
 def test_job_removes_every_verbatim_repeat_and_keeps_the_other_words(spark, small, sample_texts):
     rows = jobs.repeated_passages(spark, small).collect()
     removed, verbatim = removed_words(rows), verbatim_words(sample_texts)

@@ -15,9 +15,15 @@ from veilframe.llm.arrays import POSITION_BITS, ranges, run_offsets, sliding_arg
 _PASSAGES_AT_ONCE = 2**10
 
 
-def _distinct_counts(rows: np.ndarray) -> np.ndarray:
-    rows = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
+def _shared_and_union(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the sizes of the intersection and the union of two sets of even numbers, which may list one twice.
+
+    The lowest bit marks the side, so after one sort a shared number is a step that changes only that bit.
+    """
+    both = np.hstack([one, other | 1])
+    both.sort(axis=1)
+    steps = both[:, 1:] ^ both[:, :-1]
+    return (steps == 1).sum(axis=1, dtype=np.int32), (steps > 1).sum(axis=1, dtype=np.int32) + 1
 
 
 @dataclass(frozen=True)
@@ -50,11 +56,12 @@ class PassageScheme:
         """Whether the passages that start at the tokens ``own`` and ``source`` are similar enough, pair by pair."""
         width, sums = self.passage_tokens, np.append(np.uint64(0), np.cumsum(tokens))
         near = sums[own + width] - sums[own] == sums[source + width] - sums[source]
-        passages, differing = sliding_window_view(tokens, width), np.flatnonzero(~near)
+        if near.all():
+            return near
+        numbers = 2 * np.unique(tokens, return_inverse=True)[1].astype(np.uint32)
+        passages, differing = sliding_window_view(numbers, width), np.flatnonzero(~near)
         for part in np.array_split(differing, len(differing) // _PASSAGES_AT_ONCE + 1):
-            one, other = passages[own[part]], passages[source[part]]
-            union = _distinct_counts(np.hstack([one, other]))
-            shared = _distinct_counts(one) + _distinct_counts(other) - union
+            shared, union = _shared_and_union(passages[own[part]], passages[source[part]])
             near[part] = 100 * shared >= self.threshold_percent * union
         return near
 
