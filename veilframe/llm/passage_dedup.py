@@ -16,7 +16,7 @@ which they start.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import combinations
 
@@ -60,7 +60,6 @@ from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import spread
 
 _WINDOW_COLUMNS = ["key", "doc_id", "centre", "start", "end"]
-_WINDOW_SCHEMA = ", ".join(f"{name} long" for name in _WINDOW_COLUMNS)
 
 
 def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -111,6 +110,23 @@ def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
             yield windows.filter(new_before[high] > new_before[low])
 
 
+def _stored_windows(docs: DataFrame, scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The windows that ``scan`` finds, computed once although a search reads them twice.
+
+    Each batch is stored as one row of arrays, since a checkpoint pays far more for a row than for its five numbers.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in filter(len, scan(batches)):
+            whole = np.array([0, len(windows)])
+            yield pa.record_batch([list_column(windows[name], whole) for name in _WINDOW_COLUMNS], _WINDOW_COLUMNS)
+
+    packed = settle(docs.mapInArrow(pack, ", ".join(f"{name} array<long>" for name in _WINDOW_COLUMNS)))
+    key, *others = _WINDOW_COLUMNS
+    keyed = packed.select(F.posexplode(key).alias("at", key), *others)
+    return keyed.select(key, *(F.get(name, "at").alias(name) for name in others))
+
+
 def _matches(windows: DataFrame) -> DataFrame:
     """The windows that are not the first with their key: that one's ``source_id``, and the ``shift`` in words to it."""
     earliest = F.expr("min(struct(doc_id AS source_id, centre AS source_centre)) AS earliest")
@@ -269,9 +285,9 @@ def _verbatim_repeats(in_doubt: DataFrame, scheme: PassageScheme) -> DataFrame:
 
 def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     """The ranges of passages that repeat a ``source_id``. Each search reads only what the one before left in doubt."""
-    windows = texts.mapInArrow(partial(_scan_windows, scheme), _WINDOW_SCHEMA)
+    windows = _stored_windows(texts, partial(_scan_windows, scheme))
     plain, in_doubt = _search(windows, texts, scheme, agreeing=scheme.agreeing_hashes, hiding=1)
-    windows = settle(in_doubt.mapInArrow(partial(_scan_joint_windows, scheme), _WINDOW_SCHEMA))
+    windows = _stored_windows(in_doubt, partial(_scan_joint_windows, scheme))
     if windows.isEmpty():
         return plain
     joint_keys = math.comb(scheme.hashes, scheme.agreeing_hashes)
