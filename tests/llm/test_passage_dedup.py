@@ -22,11 +22,12 @@ def passages(texts):
 
 
 def verbatim_words(texts):
-    """The words of every passage that equals one of an earlier document."""
-    first_holder, repeated = {}, set()
+    """The words of every passage that equals an earlier one."""
+    seen, repeated = set(), set()
     for doc_id, at, passage in passages(texts):
-        if first_holder.setdefault(hash(passage), doc_id) != doc_id:
+        if hash(passage) in seen:
             repeated.update((doc_id, word) for word in range(at, at + 50))
+        seen.add(hash(passage))
     return repeated
 
 
@@ -43,6 +44,19 @@ def near_words(texts):
     return repeated
 
 
+def inner_words(texts):
+    """The words of every passage that is near one of its own text, as far as that one's shingles start before it."""
+    repeated = set()
+    for doc_id, text in texts.items():
+        shingles = list(zip(*(text.split()[at:] for at in range(5))))
+        for at in range(len(shingles) - 45):
+            own, earlier = set(shingles[at : at + 46]), (shingles[:at][start : start + 46] for start in range(at))
+            sources = (set(source) for source in earlier if len(source) == 46 or shingles[at] in source)
+            if any(100 * len(own & source) >= 80 * len(own | source) for source in sources):
+                repeated.update((doc_id, word) for word in range(at, at + 50))
+    return repeated
+
+
 def removed_words(rows):
     return {(row.doc_id, word) for row in rows for span in row.spans for word in range(*span)}
 
@@ -120,11 +134,31 @@ def test_odd_rows(odd_docs):
     assert_rows(found, [*whole, (2**40, 80, [7], "")])
 
 
-def test_a_passage_goes_wherever_a_later_document_has_it_and_stays_in_the_first(corpus):
+def test_a_repeat_within_a_document_keeps_its_first_occurrence(corpus):
+    (row,) = remove_repeated_passages(corpus([f"{prose(60, 1)} {prose(40, 2)}\n{prose(60, 1)}"])).collect()
+    assert row.text.startswith(f"{prose(60, 1)} {' '.join(words(40, 2)[:35])}") and 60 <= row.n_removed <= 65
+    assert (row.source_ids, row.n_copiers) == ([0], 0)
+
+
+def test_near_repeats_within_a_document_go_but_overlap_alone_is_no_repeat(corpus):
+    passage, line, phrase = words(70, 1), words(30, 2), words(5, 3)
+    apart = [*passage, *words(40, 4), *passage[:35], "changed", *passage[36:]]
+    overlapping = [*line, *line, *line[:15], "changed", *line[16:]]
+    # The first two passages have the same shingles, in another order.
+    rotated = [*phrase, *words(41, 5), *phrase, *words(20, 6)]
+    texts = dict(enumerate(map(" ".join, [apart, overlapping, rotated])))
+    rows = remove_repeated_passages(corpus(texts)).orderBy("doc_id").collect()
+    assert not verbatim_words(texts) and removed_words(rows) == inner_words(texts)
+    assert [(row.source_ids, row.n_copiers) for row in rows] == [([0], 0), ([1], 0), ([], 0)]
+
+
+def test_a_passage_goes_wherever_it_occurs_again(corpus):
     line, passage, own = prose(7, "line") + "\n", prose(60, 1), words(40, 2)
     texts = [line * 20, line * 3000, f"{passage} {passage}", f"{passage} {' '.join(own)}\n{passage}"]
     found = [row.text for row in remove_repeated_passages(corpus(texts)).orderBy("doc_id").collect()]
-    assert found[:3] == [texts[0], "", texts[2]] and " ".join(own[5:-5]) in found[3] in " ".join(own) + "\n"
+    gone = inner_words({2: texts[2]})
+    once = "".join(f"{word} " for at, word in enumerate(passage.split()) if (2, at) not in gone)
+    assert found[:3] == [line, "", once] and " ".join(own[5:-5]) in found[3] in " ".join(own) + "\n"
 
 
 def test_empty_table(corpus):

@@ -72,6 +72,13 @@ def hash_spans(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.add.reduceat(mix(values + (lane + 1).view(np.uint64) * GOLDEN), offsets[:-1]) + sizes.view(np.uint64)
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each ``hashes[start:end]`` that depends on their order, at a cost that does not grow with the runs."""
+    powers, inverses = (np.cumprod(np.full(len(hashes), pow(int(GOLDEN), sign, 2**64), np.uint64)) for sign in (1, -1))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return (sums[ends] - sums[starts]) * inverses[starts]
+
+
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive hashes that depends on their order."""
     count = max(len(hashes) - width + 1, 0)

@@ -35,6 +35,10 @@ class PassageScheme:
     ``threshold_percent`` of their union. It is compared with a source on which ``agreeing_hashes`` of ``hashes``
     min-hashes agree. With the defaults, that holds for 97% of the pairs exactly at the threshold, and a longer repeat
     has a chance with each of its passages.
+
+    The earlier passage may be in the same document. If the two overlap, only those of its shingles count that start
+    before the later one does, or every passage would repeat its neighbour. The later one must then also begin with one
+    of those, so that the first of many equal short lines stays whole.
     """
 
     passage_words: int = 50
@@ -52,17 +56,33 @@ class PassageScheme:
         """The number of shingles in a passage."""
         return self.passage_words - self.shingle_words + 1
 
-    def are_near(self, tokens: np.ndarray, own: np.ndarray, source: np.ndarray) -> np.ndarray:
-        """Whether the passages that start at the tokens ``own`` and ``source`` are similar enough, pair by pair."""
+    def are_near(
+        self, tokens: np.ndarray, own: np.ndarray, source: np.ndarray, gaps: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Whether the passages that start at the tokens ``own`` and ``source`` are similar enough, pair by pair.
+
+        ``gaps`` tells how many tokens of each source come before its passage: at least one, and by default all.
+        """
         width, sums = self.passage_tokens, np.append(np.uint64(0), np.cumsum(tokens))
-        near = sums[own + width] - sums[own] == sums[source + width] - sums[source]
-        if near.all():
-            return near
-        numbers = 2 * np.unique(tokens, return_inverse=True)[1].astype(np.uint32)
-        passages, differing = sliding_window_view(numbers, width), np.flatnonzero(~near)
-        for part in np.array_split(differing, len(differing) // _PASSAGES_AT_ONCE + 1):
-            shared, union = _shared_and_union(passages[own[part]], passages[source[part]])
-            near[part] = 100 * shared >= self.threshold_percent * union
+        gaps = np.full(len(own), width) if gaps is None else gaps
+        near = (sums[own + width] - sums[own] == sums[source + width] - sums[source]) & (gaps >= width)
+        if not near.all():
+            numbers, rest = 2 * np.unique(tokens, return_inverse=True)[1].astype(np.uint32), ~near
+            near[rest] = self.share_enough(numbers, own[rest], source[rest], gaps[rest])
+        return near
+
+    def share_enough(self, numbers: np.ndarray, own: np.ndarray, source: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """Like :meth:`are_near`, for tokens that have been given even ``numbers``."""
+        width, near = self.passage_tokens, np.zeros(len(own), bool)
+        passages = sliding_window_view(numbers, width)
+        for first in range(0, len(own), _PASSAGES_AT_ONCE):
+            part = slice(first, first + _PASSAGES_AT_ONCE)
+            later, sources, eligible = passages[own[part]], passages[source[part]], gaps[part] >= width
+            if not eligible.all():
+                sources = np.where(np.arange(width) < gaps[part, None], sources, sources[:, :1])
+                eligible |= (sources == later[:, :1]).any(axis=1)
+            shared, union = _shared_and_union(later, sources)
+            near[part] = eligible & (100 * shared >= self.threshold_percent * union)
         return near
 
 

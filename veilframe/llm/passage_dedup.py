@@ -1,4 +1,4 @@
-"""Remove passages that nearly repeat one of an earlier document, found through :mod:`veilframe.llm.compact_windows`.
+"""Remove passages that nearly repeat an earlier one, found through :mod:`veilframe.llm.compact_windows`.
 
 1. Each window is matched with the earliest window of the corpus that has its min-hash, not with all of them, so a
    passage that a million documents share makes a million matches.
@@ -11,7 +11,7 @@
    repeat is missed.
 
 A passage that a document has many times, as in a line that is repeated over and over, is looked for only once. Its
-other occurrences share its fate. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
+other occurrences are all removed. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
 which they start.
 """
 
@@ -33,6 +33,7 @@ from veilframe.llm.arrays import (
     POSITION_MASK,
     Intervals,
     covered,
+    hash_runs,
     hash_spans,
     hash_windows,
     mix,
@@ -76,11 +77,10 @@ def _ranges_of_rows(rows: pa.RecordBatch, intervals: Intervals) -> pa.RecordBatc
 
 
 def _first_occurrences(words: Words, scheme: PassageScheme) -> np.ndarray:
-    """For each word, where its document first has a passage with the same shingles as the one that starts there."""
+    """For each word, where its document first has the passage that starts there, word for word."""
     counts = np.maximum(np.diff(words.offsets) - scheme.passage_words + 1, 0)
     starts, firsts = ranges(words.offsets[:-1], counts), np.arange(len(words.hashes))
-    sums = np.append(np.uint64(0), np.cumsum(hash_windows(words.hashes, scheme.shingle_words)))
-    keys = sums[starts + scheme.passage_tokens] - sums[starts] + owners(counts).view(np.uint64) * GOLDEN
+    keys = hash_runs(words.hashes, starts, starts + scheme.passage_words) + owners(counts).view(np.uint64) * GOLDEN
     # A plain sort is many times faster than a stable one, which is left with the few keys that may be repeated.
     ordered, suspect = np.sort(keys), np.zeros(2**16, bool)
     suspect[ordered[1:][ordered[1:] == ordered[:-1]].astype(np.uint16)] = True
@@ -193,8 +193,12 @@ def _verify(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterato
             rows, steps = owners(counts[0]), ranges(0, counts[0])
             source_steps = np.clip(steps + np.asarray(pairs["lead"])[rows], 0, counts[1][rows] - 1)
             tokens = hash_windows(words.hashes, scheme.shingle_words)
-            near = scheme.are_near(tokens, bases[0][rows] + steps, bases[1][rows] + source_steps)
-            starts = ((rows << POSITION_BITS) + np.asarray(pairs["origin"])[rows] + steps)[near]
+            starts = np.asarray(pairs["origin"])[rows] + steps
+            source_starts = np.asarray(pc.subtract(pairs["source_start"], pairs["lead"]))[rows] + source_steps
+            within = (np.asarray(pairs["doc_id"]) == np.asarray(pairs["source_id"]))[rows]
+            gaps = np.where(within, starts - source_starts, scheme.passage_tokens)
+            near = scheme.are_near(tokens, bases[0][rows] + steps, bases[1][rows] + source_steps, gaps) & (gaps > 0)
+            starts = ((rows << POSITION_BITS) + starts)[near]
             yield _ranges_of_rows(pairs.select(["doc_id", "source_id"]), covered(starts, starts + 1))
 
 
@@ -223,7 +227,7 @@ def _search(
     matches = spread(_matches(windows), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
     schema = "doc_id long, source_id long, shift long, start long, end long"
     candidates = settle(matches.mapInArrow(partial(_join_intervals, agreeing, hiding), schema))
-    found = settle(_near_repeats(candidates.where("source_id != doc_id"), texts, scheme))
+    found = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme))
     in_doubt = (
         found.union(candidates.where("source_id IS NULL").select(*found.columns))
         .groupBy("doc_id")
@@ -296,12 +300,13 @@ def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
 
 
 def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the words of the ``repeated`` passages wherever they occur, each with the white space that follows it."""
+    """Remove the ``repeated`` passages and those that their text had before, each word with the space after it."""
     for docs, words in _with_words(batches):
         (counts, span), offsets = flat_structs(docs["repeated"]), flat_bytes(docs["text"])[1]
-        repeated = np.zeros(len(words.starts), bool)
+        repeated = _first_occurrences(words, scheme) != np.arange(len(words.starts))
+        repeats_itself = np.diff(offsets_of(repeated)[words.offsets]) > 0
         repeated[ranges(np.repeat(words.offsets[:-1], counts) + span["start"], span["end"] - span["start"])] = True
-        starts = np.flatnonzero(repeated[_first_occurrences(words, scheme)] if counts.any() else repeated)
+        starts = np.flatnonzero(repeated)
         starts += np.searchsorted(words.offsets, starts, "right") - 1 << POSITION_BITS
         runs = np.array(covered(starts, starts + scheme.passage_words))
         rows, runs = runs[0] >> POSITION_BITS, runs & POSITION_MASK
@@ -311,17 +316,19 @@ def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
             for low, high in (runs - words.offsets[rows], in_bytes)
         )
         added = {"n_words": np.diff(words.offsets), "spans": word_spans, "text": cut_out(docs["text"], byte_spans)}
-        yield pa.record_batch({name: docs[name] for name in ("doc_id", "source_ids", "n_copiers")} | added)
+        known = {name: docs[name] for name in ("doc_id", "source_ids", "n_copiers")}
+        yield pa.record_batch(known | added | {"repeats_itself": repeats_itself})
 
 
 def remove_repeated_passages(
     docs: DataFrame, scheme: PassageScheme = PassageScheme(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document, with its ``text`` cleared of the passages that repeat one of an earlier document.
+    """One row per document, with its ``text`` cleared of the passages that repeat an earlier one.
 
-    Earlier means with a smaller id, so the first document with a passage keeps it, however often it has it.
+    Earlier means in a document with a smaller id or further up in the same one, so only the first occurrence stays.
     The other columns are ``doc_id``, ``n_words`` and ``n_removed`` words, the removed ``spans`` as ranges of words,
-    the ``source_ids`` of the documents that they repeat, and ``n_copiers``: how many documents repeat this one.
+    the ``source_ids`` of the documents that they repeat, which may include this one, and ``n_copiers``: how many other
+    documents repeat this one.
 
     A null text is empty, and a text shorter than a passage stays whole. Rows that share an id count once, with the
     greatest of their texts. Rows without an id and other columns are ignored, and an empty table gives no rows.
@@ -331,16 +338,17 @@ def remove_repeated_passages(
 
     spans = merge_intervals(repeats).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("repeated"))
     sources = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
-    copiers = repeats.groupBy("source_id").agg(F.count_distinct("doc_id")).toDF("doc_id", "n_copiers")
+    across = repeats.where("doc_id != source_id")
+    copiers = across.groupBy("source_id").agg(F.count_distinct("doc_id")).toDF("doc_id", "n_copiers")
     marked = with_texts(spans.join(sources, "doc_id").join(copiers, "doc_id", "full"), texts, all_texts=True)
-    added = "n_words long, spans array<struct<start: long, end: long>>, text binary"
+    added = "n_words long, spans array<struct<start: long, end: long>>, text binary, repeats_itself boolean"
     schema = f"doc_id long, source_ids array<long>, n_copiers long, {added}"
     return marked.mapInArrow(partial(_cut_passages, scheme), schema).selectExpr(
         "doc_id",
         "n_words",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "spans",
-        "coalesce(source_ids, array()) AS source_ids",
+        "array_union(coalesce(source_ids, array()), if(repeats_itself, array(doc_id), array())) AS source_ids",
         "coalesce(n_copiers, 0) AS n_copiers",
         "CAST(text AS STRING) AS text",
     )
