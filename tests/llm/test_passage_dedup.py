@@ -3,16 +3,18 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, edited, prose, words
 from tests.support import assert_rows, by_key
-from veilframe.llm import jobs
+from veilframe.llm import jobs, passage_dedup
 from veilframe.llm.arrays import mix
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
 from veilframe.llm.passage_dedup import remove_repeated_passages
+from veilframe.llm.passage_tiles import PassageTiles
 
 
 def passages(texts):
@@ -84,6 +86,23 @@ def test_passages_are_compared_as_sets_of_tokens(values, percent):
     assert scheme.are_near(mix(np.array(values, np.uint64)), own, source).tolist() == expected
 
 
+@given(st.lists(st.text("abcd", min_size=8, max_size=14), min_size=2, max_size=12), st.integers(1, 100))
+def test_a_tile_gives_exactly_the_passages_that_have_an_earlier_source(letters, percent):
+    scheme, ids = PassageScheme(passage_words=8, shingle_words=2, threshold_percent=percent), np.arange(len(letters))
+    excerpts = pa.record_batch({"doc_id": ids, "origin": 0 * ids, "excerpt": list(map(" ".join, letters))})
+    parts = PassageTiles(excerpts, np.array([0, len(ids)]), scheme).repeats(ids >= 0)
+    found = {(doc_id, at, source_id) for part in parts for doc_id, source_id, at in zip(*part)}
+    pairs = [list(zip(own, own[1:])) for own in letters]
+    sets = {(n, at): set(own[at : at + 7]) for n, own in enumerate(pairs) for at in range(len(own) - 6)}
+    expected = {
+        (doc_id, at, source_id)
+        for (doc_id, at), own in sets.items()
+        for (source_id, _), other in sets.items()
+        if source_id < doc_id and 100 * len(own & other) >= percent * len(own | other)
+    }
+    assert found <= expected and {triple[:2] for triple in found} == {triple[:2] for triple in expected}
+
+
 def test_job_removes_every_verbatim_repeat_and_keeps_the_other_words(spark, small, sample_texts):
     rows = jobs.repeated_passages(spark, small).collect()
     removed, verbatim = removed_words(rows), verbatim_words(sample_texts)
@@ -128,6 +147,22 @@ def test_a_source_hidden_by_earlier_phrases_is_found(corpus, scheme):
     assert (second.text, second.source_ids) == (third.text, third.source_ids) == ("", [first.doc_id])
 
 
+@pytest.mark.parametrize("tile_windows", [2, 4096])
+def test_a_chain_of_edits_is_followed_past_its_first_link(corpus, monkeypatch, tile_windows):
+    """Each text is near the one before it, and not near the ones before that."""
+    monkeypatch.setattr(passage_dedup, "TILE_WINDOWS", tile_windows)
+    texts = []
+    for seed in range(30):
+        passage = words(50, f"chain {seed}")
+        for at in (0, 10, 25, 40):
+            passage[at] = "changed"
+            texts.append(" ".join(passage))
+    rows = remove_repeated_passages(corpus(texts)).collect()
+    found, expected = removed_words(rows), near_words(dict(enumerate(texts)))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 4000
+    assert all(row.source_ids == [row.doc_id - 1] for row in rows if row.n_removed)
+
+
 def test_odd_rows(odd_docs):
     found = remove_repeated_passages(odd_docs).select("doc_id", "n_removed", "source_ids", "text")
     whole = [(doc_id, 0, [], text) for doc_id, text in ODD_TEXTS.items() if doc_id != 2**40]

@@ -1,21 +1,19 @@
 """Remove passages that nearly repeat an earlier one, found through :mod:`veilframe.llm.compact_windows`.
 
-1. Each window is matched with the earliest window of the corpus that has its min-hash, not with all of them, so a
-   passage that a million documents share makes a million matches.
+1. Each window is first matched with the earliest window of the corpus that has its min-hash, not with all of them, so
+   a passage that a million documents share makes a million matches.
 2. An interval join keeps the passages on which enough hash functions agree about the source document.
 3. Those passages are compared with their sources, shingle by shingle.
-4. A common phrase can be the min-hash of unrelated passages, so that the earliest window hides the true source. The
-   passages to which that may have happened are searched again, with keys that join as many min-hashes as must agree.
-   Only an earlier passage that shares all of those can still hide a source.
-5. The passages to which that may have happened with every key are compared by their whole content, so no verbatim
-   repeat is missed.
+4. Where three windows or more share a min-hash, the earliest may hide the true source. Those passages get keys that
+   join as many min-hashes as must agree. The ones that are already found take part too, as sources.
+5. Of the windows with such a key that are equal word for word, the first stands for all, and the others repeat it.
+6. The passages that are still open meet all the earlier windows that are left of their key, in tiles of bounded size.
 
 A passage that a document has many times, as in a line that is repeated over and over, is looked for only once. Its
 other occurrences are all removed. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
 which they start.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import combinations
@@ -34,19 +32,21 @@ from veilframe.llm.arrays import (
     Intervals,
     covered,
     hash_runs,
-    hash_spans,
     hash_windows,
     mix,
     offsets_of,
     overlaps,
     owners,
+    portions,
     ranges,
     run_offsets,
     sliding_argmin,
 )
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
 from veilframe.llm.corpus import identified_texts, merge_intervals, settle, with_texts
+from veilframe.llm.passage_tiles import PassageTiles
 from veilframe.llm.texts import (
+    BLOCK_BYTES,
     Words,
     blocks,
     cut_out,
@@ -61,6 +61,10 @@ from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import spread
 
 _WINDOW_COLUMNS = ["key", "doc_id", "centre", "start", "end"]
+_JOINT_COLUMNS = ["key", "content", "doc_id", "start", "end", "n_open"]
+_REPEAT_SCHEMA = "doc_id long, source_id long, start long, end long"
+# A tile has about this many windows that look for a source, and as many that may be one.
+TILE_WINDOWS = 2**12
 
 
 def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -110,19 +114,21 @@ def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
             yield windows.filter(new_before[high] > new_before[low])
 
 
-def _stored_windows(docs: DataFrame, scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+def _stored_windows(
+    docs: DataFrame, scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: list[str]
+) -> DataFrame:
     """The windows that ``scan`` finds, computed once although a search reads them twice.
 
-    Each batch is stored as one row of arrays, since a checkpoint pays far more for a row than for its five numbers.
+    Each batch is stored as one row of arrays, since a checkpoint pays far more for a row than for its few numbers.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in filter(len, scan(batches)):
             whole = np.array([0, len(windows)])
-            yield pa.record_batch([list_column(windows[name], whole) for name in _WINDOW_COLUMNS], _WINDOW_COLUMNS)
+            yield pa.record_batch([list_column(windows[name], whole) for name in columns], columns)
 
-    packed = settle(docs.mapInArrow(pack, ", ".join(f"{name} array<long>" for name in _WINDOW_COLUMNS)))
-    key, *others = _WINDOW_COLUMNS
+    packed = settle(docs.mapInArrow(pack, ", ".join(f"{name} array<long>" for name in columns)))
+    key, *others = columns
     keyed = packed.select(F.posexplode(key).alias("at", key), *others)
     return keyed.select(key, *(F.get(name, "at").alias(name) for name in others))
 
@@ -138,11 +144,11 @@ def _matches(windows: DataFrame) -> DataFrame:
     )
 
 
-def _join_intervals(agreeing: int, hiding: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_intervals(agreeing: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From matches sorted by document, source and shift, the ranges of passages to compare with a source.
 
     A source needs ``agreeing`` keys. Ranges without a source hold the passages whose true source may be hidden:
-    at least ``hiding`` of their keys belong to three windows or more.
+    one of their keys belongs to three windows or more.
     """
     names = ["doc_id", "source_id", "shift"]
     for batch, _ in whole_groups(batches, ["doc_id"]):
@@ -155,7 +161,7 @@ def _join_intervals(agreeing: int, hiding: int, batches: Iterable[pa.RecordBatch
         rows, *bounds = overlaps((pair + starts, pair + ends), agreed)
         yield _ranges_of_rows(batch.select(names), covered(*(bounds + (diagonal - pair)[rows])))
 
-        hidden = covered((document + starts)[crowded], (document + ends)[crowded], hiding)
+        hidden = covered((document + starts)[crowded], (document + ends)[crowded])
         unknown = pa.nulls(batch.num_rows, pa.int64())
         yield _ranges_of_rows(pa.record_batch([batch["doc_id"], unknown, unknown], names), hidden)
 
@@ -214,19 +220,17 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme
     own = excerpts.where("n IS NULL").selectExpr("doc_id", "origin", "excerpt", *source_range)
     sources = excerpts.where("n IS NOT NULL").selectExpr("doc_id", "start", "end", "start - origin", "excerpt", "n")
     pairs = join_group_facts(own, sources.toDF(*keys, "lead", "source_excerpt", "n"), keys, spread_by=["doc_id"])
-    return pairs.mapInArrow(partial(_verify, scheme), "doc_id long, source_id long, start long, end long")
+    return pairs.mapInArrow(partial(_verify, scheme), _REPEAT_SCHEMA)
 
 
-def _search(
-    windows: DataFrame, texts: DataFrame, scheme: PassageScheme, *, agreeing: int, hiding: int
-) -> tuple[DataFrame, DataFrame]:
+def _search(windows: DataFrame, texts: DataFrame, scheme: PassageScheme) -> tuple[DataFrame, DataFrame]:
     """The verified repeats that the ``windows`` lead to, and the documents in which a source may have been hidden.
 
     Those come with their ``text`` and their ranges of ``hidden`` and of ``found`` passages.
     """
     matches = spread(_matches(windows), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
     schema = "doc_id long, source_id long, shift long, start long, end long"
-    candidates = settle(matches.mapInArrow(partial(_join_intervals, agreeing, hiding), schema))
+    candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme.agreeing_hashes), schema))
     found = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme))
     in_doubt = (
         found.union(candidates.where("source_id IS NULL").select(*found.columns))
@@ -234,79 +238,114 @@ def _search(
         .agg(
             F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NULL) AS hidden"),
             F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NOT NULL) AS found"),
-            F.expr("max_by(struct(start, end), end - start) FILTER (WHERE source_id IS NOT NULL) AS longest"),
         )
-        .where("exists(hidden, span -> longest IS NULL OR span.start < longest.start OR span.end > longest.end)")
+        .where("size(hidden) > 0")
     )
-    return found, with_texts(in_doubt.drop("longest"), texts)
+    return found, with_texts(in_doubt, texts)
 
 
-def _open_passages(docs: pa.RecordBatch, words: Words, scheme: PassageScheme) -> np.ndarray:
-    """The words at which a passage starts that is ``hidden``, not ``found``, and the first of its kind in its text."""
-    pending = np.zeros(len(words.hashes), bool)
-    for column in ("hidden", "found"):
-        counts, span = flat_structs(docs[column])
-        starts = np.repeat(words.offsets[:-1], counts) + span["start"]
-        pending[ranges(starts, span["end"] - span["start"])] = column == "hidden"
-    return np.flatnonzero(pending & (_first_occurrences(words, scheme) == np.arange(len(pending))))
+def _marked_passages(spans: pa.Array, words: Words) -> np.ndarray:
+    """For each word, whether the passage that starts there is in one of its document's ``spans``."""
+    (counts, span), marked = flat_structs(spans), np.zeros(len(words.starts), bool)
+    marked[ranges(np.repeat(words.offsets[:-1], counts) + span["start"], span["end"] - span["start"])] = True
+    return marked
 
 
 def _scan_joint_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each choice of hashes that could agree, the overlaps of their windows on the open passages."""
+    """For each choice of hashes that could agree, the overlaps of their windows on the ``hidden`` passages.
+
+    ``content`` is a hash of a window's words. Its passages are either all ``found`` or all among the ``n_open``.
+    """
     for docs, words in _with_words(batches):
-        starts, hashes = _open_passages(docs, words, scheme), _token_hashes(words, scheme)
+        is_first = _first_occurrences(words, scheme) == np.arange(len(words.starts))
+        starts = np.flatnonzero(_marked_passages(docs["hidden"], words) & is_first)
+        is_open, hashes, windows = ~_marked_passages(docs["found"], words)[starts], _token_hashes(words, scheme), []
         centres = np.array([sliding_argmin(own, scheme.passage_tokens)[starts] for own in hashes])
         minima, rows = np.take_along_axis(hashes, centres, axis=1), np.searchsorted(words.offsets, starts, "right") - 1
         for chosen in map(list, combinations(range(scheme.hashes), scheme.agreeing_hashes)):
-            runs = run_offsets(rows, starts - np.arange(len(starts)), *centres[chosen])
-            first, last = runs[:-1], runs[1:] - 1
-            keys = minima[chosen][:, first].sum(axis=0).view(np.int64)
-            places = [centres[chosen[0], first], starts[first], starts[last] + 1] - words.offsets[rows[first]]
-            yield pa.record_batch([keys, docs["doc_id"].take(rows[first]), *places], _WINDOW_COLUMNS)
+            runs = run_offsets(rows, starts - np.arange(len(starts)), is_open, *centres[chosen])
+            windows.append([minima[chosen][:, runs[:-1]].sum(axis=0).view(np.int64), runs[:-1], np.diff(runs)])
+        keys, first, counts = np.hstack(windows)
+        contents = hash_runs(words.hashes, starts[first], starts[first] + counts + scheme.passage_words - 1)
+        low = starts[first] - words.offsets[rows[first]]
+        places = [docs["doc_id"].take(rows[first]), low, low + counts, counts * is_open[first]]
+        yield pa.record_batch([keys, contents.view(np.int64), *places], _JOINT_COLUMNS)
+
+
+def _contested(windows: DataFrame) -> DataFrame:
+    """Each key's windows up to its last open one, unless that is its first; with its ``n`` windows and ``n_asking``."""
+    keys = windows.groupBy("key").agg(
+        F.expr("min(struct(doc_id, start)) AS earliest"),
+        F.expr("max(struct(doc_id, start)) FILTER (WHERE n_open > 0) AS last_open"),
+        F.expr("count_if(n_open > 0) AS n_asking"),
+        F.count("*").alias("n"),
+    )
+    keys = settle(keys.where("earliest < last_open").drop("earliest"))
+    return join_group_facts(windows, keys, ["key"]).where("struct(doc_id, start) <= last_open").drop("last_open")
+
+
+def _collapse(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first window of each key and content, and the open ones among the others as repeats of it."""
+    keys, first = ["key", "content"], F.expr("min(struct(doc_id, start, end, n_open)) AS first")
+    windows = settle(windows.select(*_JOINT_COLUMNS))
+    kinds = settle(windows.groupBy(*keys).agg(first, F.count("*").alias("n")))
+    copies = (
+        join_group_facts(windows.where("n_open > 0"), kinds.where("n > 1"), keys)
+        .where("doc_id != first.doc_id")
+        .selectExpr("doc_id", "first.doc_id AS source_id", "start", "end")
+    )
+    return kinds.select("key", "first.*"), copies
 
 
-def _fingerprint(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A 128-bit hash of each open passage."""
-    for docs, words in _with_words(batches):
-        starts = _open_passages(docs, words, scheme)
-        rows, ends = np.searchsorted(words.offsets, starts, "right") - 1, starts + scheme.passage_words
-        halves = [hash_spans(hashes, starts, ends) for hashes in (words.hashes, mix(words.hashes))]
-        columns = [*np.array(halves).view(np.int64), docs["doc_id"].take(rows), starts - words.offsets[rows]]
-        yield pa.record_batch(columns, ["high", "low", "doc_id", "start"])
-
-
-def _verbatim_repeats(in_doubt: DataFrame, scheme: PassageScheme) -> DataFrame:
-    """Among the open passages of the documents ``in_doubt``, those that equal an earlier one word for word."""
-    keys, schema = ["high", "low"], "high long, low long, doc_id long, start long"
-    passages = settle(in_doubt.mapInArrow(partial(_fingerprint, scheme), schema))
-    shared = passages.groupBy(*keys).agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
-    return (
-        join_group_facts(passages, settle(shared.where("n > 1")), keys)
-        .where("doc_id != source_id")
-        .selectExpr("doc_id", "source_id", "start", "start + 1 AS end")
+def _search_tiles(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, offsets in whole_groups(batches, ["key", "tile"]):
+        sizes = np.diff(offsets_of(np.asarray(pc.binary_length(batch["excerpt"])))[offsets])
+        for part in portions(sizes, BLOCK_BYTES):
+            bounds = offsets[part.start : part.stop + 1]
+            excerpts = batch[bounds[0] : bounds[-1]]
+            tiles = PassageTiles(excerpts, bounds - bounds[0], scheme)
+            for doc_ids, source_ids, starts in tiles.repeats(np.asarray(excerpts["asks"])):
+                runs = run_offsets(doc_ids, source_ids, starts - np.arange(len(starts)))
+                columns = [column[runs[:-1]] for column in (doc_ids, source_ids, starts)]
+                yield pa.record_batch([*columns, starts[runs[1:] - 1] + 1], ["doc_id", "source_id", "start", "end"])
+
+
+def _tiled_repeats(windows: DataFrame, texts: DataFrame, scheme: PassageScheme) -> DataFrame:
+    """The open passages of :func:`_contested` windows that are near a passage of any earlier window with their key.
+
+    The tiles of a key form a grid. Every window goes to one column, and an open one ``asks`` along one row.
+    """
+    placed = _excerpts(windows, texts, scheme.passage_words).selectExpr(
+        "*",
+        f"ceil(n_asking / {TILE_WINDOWS}) AS height",
+        f"ceil(n / {TILE_WINDOWS}) AS width",
+        "if(n_open > 0, pmod(xxhash64(doc_id, start), height), NULL) AS y",
+        "pmod(xxhash64(doc_id, start), width) AS x",
     )
+    column = "transform(sequence(0, height - 1), i -> i * width + x)"
+    row = "if(y IS NULL, array(), sequence(y * width, (y + 1) * width - 1))"
+    tiled = placed.withColumn("tile", F.expr(f"explode(array_union({column}, {row}))"))
+    tiled = tiled.selectExpr("key", "tile", "doc_id", "origin", "excerpt", "tile DIV width <=> y AS asks")
+    in_order = spread(tiled, "key", "tile").sortWithinPartitions("key", "tile", "doc_id", "origin")
+    return in_order.mapInArrow(partial(_search_tiles, scheme), _REPEAT_SCHEMA)
 
 
 def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
-    """The ranges of passages that repeat a ``source_id``. Each search reads only what the one before left in doubt."""
-    windows = _stored_windows(texts, partial(_scan_windows, scheme))
-    plain, in_doubt = _search(windows, texts, scheme, agreeing=scheme.agreeing_hashes, hiding=1)
-    windows = _stored_windows(in_doubt, partial(_scan_joint_windows, scheme))
+    """The ranges of passages that repeat a ``source_id``. The second search reads only what the first left in doubt."""
+    plain, in_doubt = _search(_stored_windows(texts, partial(_scan_windows, scheme), _WINDOW_COLUMNS), texts, scheme)
+    windows = _stored_windows(in_doubt, partial(_scan_joint_windows, scheme), _JOINT_COLUMNS)
     if windows.isEmpty():
         return plain
-    joint_keys = math.comb(scheme.hashes, scheme.agreeing_hashes)
-    uncovered, in_doubt = _search(windows, texts, scheme, agreeing=1, hiding=joint_keys)
-    return settle(plain.union(uncovered).union(_verbatim_repeats(in_doubt, scheme)))
+    distinct, copies = _collapse(_contested(windows))
+    return settle(plain.union(copies).union(_tiled_repeats(_contested(distinct), texts, scheme)))
 
 
 def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the ``repeated`` passages and those that their text had before, each word with the space after it."""
     for docs, words in _with_words(batches):
-        (counts, span), offsets = flat_structs(docs["repeated"]), flat_bytes(docs["text"])[1]
-        repeated = _first_occurrences(words, scheme) != np.arange(len(words.starts))
-        repeats_itself = np.diff(offsets_of(repeated)[words.offsets]) > 0
-        repeated[ranges(np.repeat(words.offsets[:-1], counts) + span["start"], span["end"] - span["start"])] = True
-        starts = np.flatnonzero(repeated)
+        again, offsets = _first_occurrences(words, scheme) != np.arange(len(words.starts)), flat_bytes(docs["text"])[1]
+        repeats_itself = np.diff(offsets_of(again)[words.offsets]) > 0
+        starts = np.flatnonzero(again | _marked_passages(docs["repeated"], words))
         starts += np.searchsorted(words.offsets, starts, "right") - 1 << POSITION_BITS
         runs = np.array(covered(starts, starts + scheme.passage_words))
         rows, runs = runs[0] >> POSITION_BITS, runs & POSITION_MASK
