@@ -62,6 +62,16 @@ def test_edited_items_are_judged_by_their_exact_similarity_in_any_number_of_bloc
         assert (row.item_id, row.similarity) == (seed, pytest.approx(similarities[seed]))
 
 
+def test_items_at_the_edge_of_the_threshold_are_all_found(spark, corpus):
+    items, texts = {count: words(count, count) for count in range(15, 60)}, {}
+    for count, item in items.items():
+        replaced, cut = (count - 5) // 5, 35 * (count - 4) // 100
+        texts[count] = " ".join(words(10, "before") + item[:-replaced] + words(20, "after"))
+        texts[100 + count], texts[200 + count] = " ".join(item[:-cut]), " ".join(item[: count // 2])
+    found = find_overlaps(corpus(texts), benchmark(spark, [(count, " ".join(item)) for count, item in items.items()]))
+    assert_rows(found.select("doc_id", "item_id"), [(doc_id, doc_id % 100) for doc_id in texts if doc_id < 200])
+
+
 def test_layout_hides_nothing_and_a_shared_template_proves_nothing(spark, corpus):
     template, question, unspaced = prose(50, "template"), words(12, "question"), "天地玄黄宇宙洪荒日月盈昃"
     items = [(n, f"{template} {prose(8, n)}") for n in range(30)] + [(30, " ".join(question)), (31, unspaced)]

@@ -3,6 +3,9 @@
 Items come in many lengths, and each window size costs a pass over the words. So the sizes form a ladder, and an item is
 covered by windows of the largest size that it fills: about four fifths of it or more, up to some 200 words.
 Fingerprints are taken over word pairs, which an edit disturbs less than the longer shingles that decide.
+
+An edited or shortened item can lie outside any useful radius. Where the fingerprints give no match, every stretch that
+holds enough of the item's shingles to reach the threshold is compared too, so no match is missed.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import ddl, quoted
-from veilframe.llm.arrays import hash_windows, owners, ranges
+from veilframe.llm.arrays import hash_windows, owners, ranges, run_offsets
 from veilframe.llm.corpus import identified_texts, map_texts, valid_text
 from veilframe.llm.simhash import MAX_FEATURES, HammingIndex, running_bit_counts, window_fingerprints
 from veilframe.llm.texts import blocks, code_points, find_words, translate
@@ -27,6 +30,7 @@ from veilframe.runtime import checkpoint, local_table
 
 _SCAN_BYTES = 2**17
 _LADDER_STEP = 1.25
+_SIEVE_SLOTS = 2**21
 # Kana and the unified ideographs: scripts written without spaces, in which every character counts as a word.
 _UNSPACED = range(0x3040, 0xA000)
 
@@ -36,7 +40,7 @@ class OverlapScheme:
     """When a stretch of a document counts as a benchmark item.
 
     Words are runs of letters, marks and digits in lower case, so case, punctuation and layout hide nothing. A stretch
-    as long as the item is a candidate if a window's fingerprint is within ``radius`` bits of one of the item's, and a
+    as long as the item is tried first if a window's fingerprint is within ``radius`` bits of one of the item's. It is a
     match if the weighted cosine of their sets of ``shingle_words``-word shingles reaches ``threshold``. A shingle that
     n items share weighs 1 / (1 + ln n), so the wording of a common template counts for less than an item's own.
     """
@@ -87,6 +91,42 @@ def _cosine(item: dict[str, float], shingles: set[str]) -> float:
     return sum(shared) / math.sqrt(own * other) if shared else 0.0
 
 
+class _ShingleIndex:
+    """The items' shingles by hash. A cosine of t needs shingles that make up t² of the item's squared weights."""
+
+    def __init__(self, folded: _FoldedTexts, weights: pa.Array, scheme: OverlapScheme):
+        self._width, self._lengths, entries = scheme.shingle_words, np.diff(folded.words.offsets), []
+        # The margin keeps rounding from ruling out a stretch exactly at the threshold.
+        self._needed = scheme.threshold**2 - 1e-6
+        for item, (first, end) in enumerate(pairwise(folded.words.offsets)):
+            words, own = folded.spelled(first, end), dict(weights[item].as_py())
+            places = {" ".join(words[at : at + self._width]): first + at for at in range(len(words) - self._width + 1)}
+            total = sum(weight**2 for weight in own.values())
+            entries += [(places[shingle], item, weight**2 / total) for shingle, weight in own.items()]
+        places, items, shares = map(np.array, zip(*entries))
+        hashes = hash_windows(folded.words.hashes, self._width).view(np.int64)[places]
+        order = np.argsort(hashes)
+        self._hashes, self._items, self._shares = hashes[order], items[order], shares[order]
+        self._sieve = np.bincount(hashes & _SIEVE_SLOTS - 1, minlength=_SIEVE_SLOTS) > 0
+
+    def possible_starts(self, folded: _FoldedTexts) -> Iterator[tuple[int, int, list[int]]]:
+        """Each text and item that may match, with all the words at which a matching stretch could start."""
+        hashes = hash_windows(folded.words.hashes, self._width).view(np.int64)
+        places = np.flatnonzero(self._sieve[hashes & _SIEVE_SLOTS - 1])
+        low, high = (np.searchsorted(self._hashes, hashes[places], side) for side in ("left", "right"))
+        places, entries = np.repeat(places, high - low), ranges(low, high - low)
+        order = np.argsort(self._items[entries], kind="stable")
+        places, items = places[order], self._items[entries[order]]
+        rows = np.searchsorted(folded.words.offsets, places, "right") - 1
+        runs, sums = run_offsets(items, rows), np.append(0, np.cumsum(self._shares[entries[order]]))
+        for run in np.flatnonzero(np.diff(sums[runs]) >= self._needed):
+            first, end = runs[run : run + 2]
+            hits, reach = places[first:end], self._lengths[items[first]] - self._width
+            starts = np.arange(hits[0] - reach, hits[-1] + 1)
+            before, after = sums[first + np.searchsorted(hits, [starts, starts + reach + 1])]
+            yield rows[first], items[first], starts[after - before >= self._needed].tolist()
+
+
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for."""
 
@@ -99,7 +139,7 @@ class _ItemIndex:
         while (size := max(int(ladder[-1] * _LADDER_STEP), ladder[-1] + 1)) <= MAX_FEATURES:
             ladder.append(size)
         sizes = np.array(ladder)[np.searchsorted(ladder, self._lengths, "right") - 1]
-        self._by_size = {}
+        self._by_size, self._by_shingle = {}, _ShingleIndex(folded, self._weights, scheme)
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
             windows = -(-self._lengths[members] // size)
@@ -121,15 +161,20 @@ class _ItemIndex:
     def _matches(self, folded: _FoldedTexts) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, characters and similarity of each pair's best match; the first of equally good ones."""
         words, width = folded.words, self._scheme.shingle_words
-        for (row, item), triples in groupby(self._candidates(folded), lambda triple: triple[:2]):
+        # A fingerprint places an edited item only roughly, so the neighbouring starts are tried too.
+        likely = {
+            tuple(pair): sorted({start + shift for *_, start in triples for shift in range(1 - width, width)})
+            for pair, triples in groupby(self._candidates(folded), lambda triple: triple[:2])
+        }
+        for row, item, possible in self._by_shingle.possible_starts(folded):
             weights, (low, high) = dict(self._weights[item].as_py()), words.offsets[row : row + 2]
-            # A fingerprint places an edited item only roughly, so the neighbouring starts are tried too.
-            starts = sorted({start + shift for *_, start in triples for shift in range(1 - width, width)})
-            stretches = [(max(start, low), min(start + self._lengths[item], high)) for start in starts]
-            similarities = [_cosine(weights, _shingles(folded.spelled(*stretch), width)) for stretch in stretches]
-            if max(similarities) >= self._scheme.threshold:
-                (first, end), origin = stretches[np.argmax(similarities)], folded.offsets[row]
-                yield row, item, words.starts[first] - origin, words.ends[end - 1] - origin, max(similarities)
+            for starts in likely.get((row, item), []), possible:
+                stretches = [(max(start, low), min(start + self._lengths[item], high)) for start in starts]
+                similarities = [_cosine(weights, _shingles(folded.spelled(*stretch), width)) for stretch in stretches]
+                if similarities and max(similarities) >= self._scheme.threshold:
+                    (first, end), origin = stretches[np.argmax(similarities)], folded.offsets[row]
+                    yield row, item, words.starts[first] - origin, words.ends[end - 1] - origin, max(similarities)
+                    break
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The matches of these items in batches of documents."""
@@ -171,7 +216,7 @@ def find_overlaps(
 ) -> DataFrame:
     """One row for each document and item in it: ``doc_id``, ``item_id``, ``start``, ``end`` and ``similarity``.
 
-    The positions are those of the best match, in characters. A verbatim item is always found. The documents are not
+    The positions are those of the best match, in characters. A matching item is always found. The documents are not
     shuffled: the index travels to them, in blocks of about ``block_shingles`` shingles with one scan for each.
 
     Null and empty texts match nothing, nor do items shorter than a shingle, which cannot be told from ordinary phrases.
