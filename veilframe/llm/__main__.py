@@ -14,6 +14,9 @@ JOBS = (
     jobs.token_counts,
     jobs.piece_round_trip,
     jobs.url_verdicts,
+    jobs.benchmark_neighbours,
+    jobs.whitened_embeddings,
+    jobs.text_scores,
 )
 
 if __name__ == "__main__":

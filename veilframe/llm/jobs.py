@@ -14,6 +14,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.functions.literals import array_sql
 from veilframe.llm.corpus import without_documents
 from veilframe.llm.decontamination import find_overlaps
 from veilframe.llm.exact_dedup import find_copies
@@ -22,11 +23,14 @@ from veilframe.llm.minhash import MinHashScheme
 from veilframe.llm.near_dedup import find_near_copies
 from veilframe.llm.passage_dedup import remove_repeated_passages
 from veilframe.llm.personal_data import KINDS, find_personal_data, label_by_patterns, train_tagger
+from veilframe.llm.ranked_search import search
 from veilframe.llm.sentence_pieces import PieceModel, encode
 from veilframe.llm.suffix_dedup import remove_repeats
+from veilframe.llm.suffix_tree import score_texts
 from veilframe.llm.token_counts import count_tokens
 from veilframe.llm.url_filter import Rule, is_junk_page, judge_urls
-from veilframe.runtime import spread_if_narrow
+from veilframe.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
+from veilframe.runtime import checkpoint, spread_if_narrow
 
 # The crawl policy: verdict, host and start of the path.
 URL_RULES = (
@@ -52,9 +56,9 @@ def _tokenizer_file(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _is_held_out() -> Column:
-    """A fixed quarter of the documents is never learned from, so that accuracy can be measured on it."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+def _is_held_out(one_in: int = 4) -> Column:
+    """A fixed part of the documents is never learned from, so that a model can be judged on it."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in).eqNullSafe(2)
 
 
 def _listed(spans: Column) -> Column:
@@ -162,6 +166,47 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judge_urls(_read(spark, tables, "pages"), is_junk_page(F.col("html")), URL_RULES)
 
 
+def benchmark_neighbours(spark: SparkSession, tables: str, *, k: int = 10) -> DataFrame:
+    """List the ``k`` documents that are closest in wording to each benchmark item, to review for reworded leaks."""
+    return search(_read(spark, tables), _read(spark, tables, "benchmark"), k)
+
+
+def whitened_embeddings(
+    spark: SparkSession, tables: str, *, components: int = 32, steps_per_unit: int = 64, zero_point: int = 1_000_000
+) -> DataFrame:
+    """Quantize the embeddings to whole numbers and whiten them, with a row for each vector and ``component``.
+
+    ``deviation`` is the squared distance of a vector from the mean of all ``n``, times n², which makes it a whole
+    number; it is null beyond 64 bits. ``explained`` is the component's share of the variance, and ``identity_error``
+    tells how far the covariance of the result is from the identity.
+    """
+    quantized = f"transform(embedding, entry -> double(floor({steps_per_unit:d} * entry)) + {zero_point:d})"
+    vectors = checkpoint(usable_vectors(_read(spark, tables, "embeddings")).withColumn("embedding", F.expr(quantized)))
+    model = fit_whitening(vectors, components)
+    gap = f"try_subtract(try_multiply(try_cast(entry AS long), {model.count}L), try_cast(total AS long))"
+    gaps = f"zip_with(embedding, CAST({array_sql(model.sums)} AS array<double>), (entry, total) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation"
+    by_component = whiten(vectors, model).selectExpr("*", deviation).select("*", F.posexplode("whitened"))
+    return by_component.select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        F.expr(f"{model.count}L AS n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.expr(f"double({array_sql(model.explained)}[pos]) AS explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Tell how likely every text is under a model of the documents that are not ``held_out``.
+
+    A score far below the usual for a text's ``n_tokens`` marks junk, and one far above it boilerplate.
+    """
+    scored = score_texts(_read(spark, tables), ~_is_held_out(7))
+    return scored.selectExpr("doc_id", "NOT learns AS held_out", "* EXCEPT (doc_id, learns)")
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents in none of the languages that the labels teach, and null texts and others without a letter.
 
