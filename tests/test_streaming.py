@@ -1,8 +1,10 @@
 """Streams end up where the batch SQL does, whatever the arrival order, the batch boundaries and the crashes."""
 
+import json
 import random
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, read_rows, rows_of, run_sql, write_table
 from veilframe.plans import sql_statements, streams
+from veilframe.runtime import local_table
 from veilframe.sources import store
 from veilframe.sources.tables import stream_table
-from veilframe.streaming import sinks, vote_tally
+from veilframe.streaming import anonymous_release, sinks, vote_tally
 
 SOURCES = {
     streams.stream_ldp_counts: "ldp_reports",
@@ -37,8 +40,7 @@ def assert_caught_up(spark, job, tables, output):
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_the_result_is_right_after_every_delivery(spark, tiny, tmp_path, output, monkeypatch, job):
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+def test_the_result_is_right_after_every_delivery(spark, tiny, tmp_path, output, job):
     for tables in deliveries(tiny, tmp_path / "tables", SOURCES[job], 4):
         assert_caught_up(spark, job, tables, output)
     assert_caught_up(spark, job, tables, output)
@@ -57,9 +59,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tiny, tmp_path, outpu
     [
         (streams.stream_ldp_counts, "daily_estimates"),
         (streams.stream_vote_tally, "votes"),
-        (streams.stream_budget_monitor, "daily_totals"),
-        (streams.stream_anonymous_release, "class_sizes"),
-        (streams.stream_anonymous_release, "held_back"),
+        (streams.stream_budget_monitor, "daily_balances"),
         (streams.stream_anonymous_release, "release"),
     ],
 )
@@ -82,24 +82,20 @@ def test_a_crash_right_after_a_write_loses_and_repeats_nothing(
     assert_caught_up(spark, job, next(arriving), output)
 
 
-def test_the_release_only_grows_and_no_file_holds_an_identifier(spark, tiny, tmp_path, output):
-    published = Counter()
+def state_of(spark, checkpoint, **options):
+    return spark.read.format("statestore").options(**options).load(checkpoint)
+
+
+def test_the_release_only_grows_is_always_anonymous_and_no_file_holds_an_identifier(spark, tiny, tmp_path, output):
+    published, allowed = Counter(), {"zip", "age", "sex", "education", "target"}
     for tables in deliveries(tiny, tmp_path / "tables", "census_people", 3):
         release = Counter(rows_of(streams.stream_anonymous_release(spark, tables, output=output)))
-        assert release > published
+        assert release > published and min(Counter(row[:3] for row in release.elements()).values()) >= 3
         published = release
-    for table in ("release", "state/held_back", "state/class_sizes"):
-        stored = spark.read.parquet(f"{output}/{table}").drop("batch", "bucket", "n")
-        assert set(stored.columns) <= {"zip", "age", "sex", "education", "target"}
-
-
-def damage_other_buckets(spark, table, own):
-    """Make every stored file unreadable, apart from those in the bucket of the rows that meet ``own``."""
-    bucket = spark.read.parquet(table).where(own).first().bucket
-    others = [path for path in Path(table).rglob("*.parquet") if path.parent.name != f"bucket={bucket}"]
-    assert len(others) > 20
-    for path in others:
-        path.write_text("damaged on purpose, for the test")
+    assert set(spark.read.parquet(f"{output}/release").drop("batch").columns) <= allowed
+    gates = state_of(spark, f"{output}/checkpoints/release").select("key.gate", "value.groupState.held_back").collect()
+    assert max(len(held_back) for _, held_back in gates) == 2
+    assert all(set(json.loads(text)) <= allowed for gate, held_back in gates for text in [gate, *held_back])
 
 
 def test_a_small_batch_of_records_touches_only_the_state_of_its_class(spark, tmp_path, output):
@@ -109,11 +105,9 @@ def test_a_small_batch_of_records_touches_only_the_state_of_its_class(spark, tmp
         return streams.stream_anonymous_release(spark, str(tmp_path), output=output)
 
     deliver(0, [*range(0, 20_000, 100), 700])
-    for table in ("class_sizes", "held_back"):
-        damage_other_buckets(spark, f"{output}/state/{table}", "zip = 700")
     assert_rows(deliver(1, [700]).select("zip"), [(700,)] * 3)
-    for table, change in (("class_sizes", 1), ("held_back", -2)):
-        assert_rows(spark.read.parquet(f"{output}/state/{table}/batch=1").select("zip", "n"), [(700, change)])
+    changes = state_of(spark, f"{output}/checkpoints/release", readChangeFeed=True, changeStartBatchId=1)
+    assert_rows(changes.select("key.gate", "value.groupState.held_back"), [('{"zip":700,"age":30}', [])])
 
 
 def test_a_small_batch_of_charges_touches_only_the_state_of_its_subject(spark, tmp_path, output):
@@ -124,10 +118,22 @@ def test_a_small_batch_of_charges_touches_only_the_state_of_its_subject(spark, t
         return streams.stream_budget_monitor(spark, str(tmp_path), output=output)
 
     deliver(0, range(200))
-    damage_other_buckets(spark, f"{output}/daily_totals", "subject_id = 7")
     assert_rows(deliver(1, [7]).select("subject_id", "charges"), [(n, 1 + (n == 7)) for n in range(200)])
-    for table in ("daily_totals", "daily_balances"):
-        assert_rows(spark.read.parquet(f"{output}/{table}/batch=1").select("subject_id").distinct(), [(7,)])
+    changes = state_of(spark, f"{output}/checkpoints/daily_balances", readChangeFeed=True, changeStartBatchId=1)
+    assert_rows(changes.select("key.subject_id", "value.groupState.charges"), [(7, [2, 2])])
+    assert_rows(spark.read.parquet(f"{output}/daily_balances/batch=1").select("subject_id"), [(7,)])
+
+
+def test_a_hot_class_is_released_by_many_tasks_and_values_of_any_type_survive(spark, tmp_path, output):
+    schema = "town long, seen timestamp_ntz, paid decimal(30,10), note string, marks array<double>"
+    hot = (2**62 + 1, datetime(2025, 3, 1, 1, 2, 3, 456_789), Decimal("12345678901234567890.1"), 'a "é"\n', [0.1, None])
+    rows = [hot] * 8000 + [(None,) * 5] * 3
+    local_table(spark, [*rows, (2**62, *hot[1:])], schema).coalesce(1).write.parquet(f"{tmp_path}/records")
+    records = spark.readStream.schema(schema).parquet(f"{tmp_path}/records")
+    sinks.await_all(anonymous_release.start(records, records.columns, ["town"], 3, output))
+    assert_rows(anonymous_release.read_release(spark, output, schema), rows)
+    by_task = spark.read.parquet(f"{output}/release").groupBy("_metadata.file_name").count()
+    assert max(row["count"] for row in by_task.collect()) < len(rows) / 3
 
 
 def test_invalid_reports_are_quarantined(spark, make_tables, output):

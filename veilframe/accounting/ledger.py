@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from veilframe.accounting.renyi import DELTA, candidate
 
 
-def totals_by_order(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per ``keys`` and ``rdp_order``: how many ``charges`` state it, and their total ``rdp``.
+def usable_entries(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each charge's ``keys``, once for every ``rdp_order`` at which it states a cost ``rdp``.
 
     An entry is usable if its order is finite and above 1, and its cost finite and not negative. Of several at one
-    order, the largest counts. An extra row with a null order counts all charges, those without a curve too.
+    order, the largest counts. An extra row with a null order stands for the charge itself, even one without a curve.
     """
     infinity, previous = "double('infinity')", "get(entries, position - 1)"
     usable = f"entry.rdp_order > 1 AND entry.rdp >= 0 AND greatest(entry.rdp_order, entry.rdp) < {infinity}"
@@ -26,11 +26,15 @@ def totals_by_order(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr("*", "posexplode(entries) AS (position, entry)")
         .where(f"position = 0 OR {usable} AND NOT {outranked}")
         .select(*keys, "entry.*")
-        .groupBy(*keys, "rdp_order")
-        .agg(F.count("*").alias("charges"), F.sum("rdp").alias("rdp"))
     )
 
 
+def totals_by_order(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and ``rdp_order`` of the :func:`usable_entries`: how many ``charges`` have it, and their ``rdp``."""
+    sums = F.count("*").alias("charges"), F.sum("rdp").alias("rdp")
+    return usable_entries(charges, keys).groupBy(*keys, "rdp_order").agg(*sums)
+
+
 def balances(totals: DataFrame, keys: Sequence[str], delta: float = DELTA) -> DataFrame:
     """From :func:`totals_by_order`: ``charges``, ``common_orders``, and ``epsilon`` with its ``best_order``.
 

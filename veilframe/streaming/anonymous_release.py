@@ -1,52 +1,85 @@
 """A release that grows with a stream of records and is k-anonymous after every batch.
 
-The state is two tables rather than per-key streaming state, because one class may hold much of a batch and its
-rows must not meet in one task: ``class_sizes`` so far, and the rows ``held_back`` in classes still too small. A batch
-looks up only its own classes, and records only what it changes.
+Each class has a gate in Spark's state, which holds its first rows back and opens at the k-th. One class may be much of
+a batch, so its rows must not all meet there, and need not: once a task has sent k rows of a class to the gate, that
+opens in this very batch. The task's further rows of the class go round it, spread over lanes that keep no state.
+
+Classes and rows travel as JSON, so that the state has one schema whatever the columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from veilframe.functions.literals import ddl
-from veilframe.operators.classes import class_sizes
-from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint
+from veilframe.runtime import parallelism
 from veilframe.sources import store
 from veilframe.streaming import sinks
 from veilframe.validation import require_columns, require_positive
 
+_LANES_PER_TASK = 4
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
-def start(
-    records: DataFrame, columns: Sequence[str], qis: Sequence[str], k: int, output: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append the ``columns`` of already generalized ``records`` to ``release``, each once its class has ``k`` rows.
 
-    No other column is ever written; a row id among them helps to spread large classes over tasks.
+def _route(k: int, lanes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the ``gate`` of each class's first ``k`` rows in an Arrow batch, and give the other rows a ``lane``."""
+    for batch in batches:
+        classes = np.asarray(pc.dictionary_encode(batch["gate"]).indices)
+        is_surplus = pd.Series(classes).groupby(classes).cumcount().to_numpy() >= k
+        lane = np.where(is_surplus, 1 + np.arange(batch.num_rows) % lanes, 0)
+        yield pa.record_batch({"gate": pc.if_else(is_surplus, "", batch["gate"]), "lane": lane, "row": batch["row"]})
+
+
+def _admit(k: int, key: tuple[str, int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows that may be released. The state is the rows held back, or none once the gate is open."""
+    _, lane = key
+    if lane or state.exists and not state.get[0]:
+        yield from (frame[["row"]] for frame in arrivals)
+        return
+    waiting = [*(state.get[0] if state.exists else ()), *(row for frame in arrivals for row in frame["row"])]
+    state.update((waiting if len(waiting) < k else [],))
+    if len(waiting) >= k:
+        yield pd.DataFrame({"row": waiting})
+
+
+def anonymous_rows(records: DataFrame, columns: Sequence[str], qis: Sequence[str], k: int) -> DataFrame:
+    """The stream of the ``columns`` of already generalized ``records``, each as soon as its class has ``k`` rows.
+
+    No other column is ever stored. A retried task must read its records in the same order, as it does from files.
     """
     require_positive(k=k)
     require_columns(records.select(*columns), qis)
-    sizes, held_back = (
-        sinks.KeyedTable(f"{output}/state/{name}", keys, f"{ddl(records, keys)}, n bigint", True, lookup_by=qis)
-        for name, keys in (("class_sizes", qis), ("held_back", columns))
+    as_text = records.select(*(F.to_json(F.struct(*own), _EXACT_TIMES) for own in (qis, columns))).toDF("gate", "row")
+    lanes = _LANES_PER_TASK * parallelism(records.sparkSession)
+    return (
+        as_text.mapInArrow(partial(_route, k, lanes), "gate string, lane long, row string")
+        .groupBy("gate", "lane")
+        .applyInPandasWithState(
+            partial(_admit, k), "row string", "held_back array<string>", "update", GroupStateTimeout.NoTimeout
+        )
+        .select(F.from_json("row", ddl(records, columns), _EXACT_TIMES).alias("row"))
+        .select("row.*")
     )
 
-    def write(batch: DataFrame, number: int) -> None:
-        arrivals = checkpoint(class_sizes(batch, qis))
-        totals = checkpoint(sizes.look_up(arrivals, number).union(arrivals).groupBy(*qis).agg(F.sum("n").alias("n")))
-        arrived = batch.select(*columns, F.xxhash64(*batch.columns).alias("_spread"))
-        sized = checkpoint(join_group_facts(arrived, totals, qis, spread_by=["_spread"]))
-        freed = held_back.look_up(totals.where(F.col("n") >= k), number)
-        freed_rows = freed.select(*columns, F.expr("explode(sequence(1, n))")).select(*columns)
-        waiting = class_sizes(sized.where(F.col("n") < k), columns)
-        sizes.write(arrivals, number)
-        held_back.write(waiting.union(freed.withColumn("n", -F.col("n"))), number)
-        store.append_batch(sized.where(F.col("n") >= k).select(*columns).union(freed_rows), f"{output}/release", number)
-
-    return sinks.start(records, f"{output}/checkpoints/release", write, interval)
+
+def start(
+    records: DataFrame, columns: Sequence[str], qis: Sequence[str], k: int, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append the :func:`anonymous_rows` to ``release``."""
+    write = partial(sinks.append, f"{output}/release")
+    return sinks.start(anonymous_rows(records, columns, qis, k), f"{output}/checkpoints/release", write, interval)
 
 
 def read_release(spark: SparkSession, output: str, schema: str) -> DataFrame:

@@ -1,29 +1,67 @@
-"""Each subject's cumulative epsilon, day by day, from a stream of Rényi charges."""
+"""Each subject's cumulative epsilon, day by day, from a stream of Rényi charges.
 
+Spark's state holds each subject's totals by day and order. Charges are summed where they are read before they go
+there, so a subject may have any share of them.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from veilframe.accounting import ledger
 from veilframe.accounting.renyi import DELTA
-from veilframe.runtime import checkpoint
 from veilframe.streaming import sinks
 from veilframe.streaming.deduplicate import first_arrivals
 from veilframe.validation import require_delta, require_positive
 
 _DAY = ["subject_id", "charge_date"]
+# Days count from 1970, and the order 0 stands for the null one, under which all charges are counted.
+_TOTALS = ["day", "rdp_order", "charges", "rdp"]
+_TOTALS_SCHEMA = "subject_id bigint, day int, rdp_order double, charges bigint, rdp double"
+_STATE_SCHEMA = "day array<int>, rdp_order array<double>, charges array<bigint>, rdp array<double>"
 
 
-def daily_balances(output: str) -> sinks.KeyedTable:
+def daily_balances(output: str) -> sinks.UpsertLog:
     """Each subject's balance on each day it was charged; ``over_budget`` if its epsilon is too large or unknown."""
     schema = "subject_id bigint, charge_date date, charges bigint, epsilon double, over_budget boolean"
-    return sinks.KeyedTable(f"{output}/daily_balances", _DAY, schema)
+    return sinks.UpsertLog(f"{output}/daily_balances", _DAY, schema)
+
+
+def _sum_nearby(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = pa.table(batch).group_by(["subject_id", "day", "rdp_order"], use_threads=False)
+        sums = sums.aggregate([("rdp", "count"), ("rdp", "sum")])
+        yield from sums.rename_columns({"rdp_count": "charges", "rdp_sum": "rdp"}).to_batches()
 
 
-def _daily_totals(output: str) -> sinks.KeyedTable:
-    schema = "subject_id bigint, charge_date date, rdp_order double, charges bigint, rdp double"
-    keys = [*_DAY, "rdp_order"]
-    return sinks.KeyedTable(f"{output}/daily_totals", keys, schema, additive=True, lookup_by=["subject_id"])
+def _add_to_account(key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a subject's new sums to its state, and give all its totals."""
+    totals = {(day, order): sums for day, order, *sums in zip(*state.getOption or ())}
+    for frame in arrivals:
+        for day, order, charges, rdp in zip(*(frame[name].tolist() for name in _TOTALS)):
+            earlier_charges, earlier_rdp = totals.get((day, order), (0, 0.0))
+            totals[day, order] = earlier_charges + charges, earlier_rdp + rdp
+    columns = tuple(map(list, zip(*((*place, *sums) for place, sums in totals.items()))))
+    state.update(columns)
+    yield pd.DataFrame({"subject_id": key[0]} | dict(zip(_TOTALS, columns)))
+
+
+def _changed_accounts(charges: DataFrame) -> DataFrame:
+    """In each micro-batch, all daily totals of the subjects that it charges."""
+    dated = charges.selectExpr("charge_id", "subject_id", "unix_date(to_date(charged_at)) AS day", "curve")
+    return (
+        ledger.usable_entries(first_arrivals(dated, "charge_id"), ["subject_id", "day"])
+        .fillna(0.0, ["rdp_order", "rdp"])
+        .mapInArrow(_sum_nearby, _TOTALS_SCHEMA)
+        .groupBy("subject_id")
+        .applyInPandasWithState(_add_to_account, _TOTALS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        .withColumns({"charge_date": F.date_from_unix_date("day"), "rdp_order": F.nullifzero("rdp_order")})
+    )
 
 
 def start(
@@ -33,20 +71,14 @@ def start(
 
     Each charge is added once to the totals of its subject, day and orders. Every subject whose totals changed then
     has all its balances derived again from those, which is how a late charge revises the later days. No other
-    subject's rows are merged or written.
+    subject's state is read, and none of its rows written.
     """
     require_positive(budget=budget)
     require_delta(delta)
-    totals = _daily_totals(output)
-
-    def write(new_charges: DataFrame, number: int) -> None:
-        changes = checkpoint(ledger.totals_by_order(new_charges, _DAY))
-        totals.write(changes, number)
-        sums = F.sum("charges").alias("charges"), F.sum("rdp").alias("rdp")
-        history = totals.look_up(changes, number).unionByName(changes).groupBy(*totals.keys).agg(*sums)
-        balances = ledger.running_balances(history, ["subject_id"], "charge_date", delta)
+
+    def write(totals: DataFrame, number: int) -> None:
+        balances = ledger.running_balances(totals, ["subject_id"], "charge_date", delta)
         over_budget = F.coalesce(F.col("epsilon") > budget, F.lit(True)).alias("over_budget")
         daily_balances(output).write(balances.select(*_DAY, "charges", "epsilon", over_budget), number)
 
-    dated = charges.select("charge_id", "subject_id", F.to_date("charged_at").alias("charge_date"), "curve")
-    return sinks.start(first_arrivals(dated, "charge_id"), f"{output}/checkpoints/daily_balances", write, interval)
+    return sinks.start(_changed_accounts(charges), f"{output}/checkpoints/daily_balances", write, interval)

@@ -11,10 +11,10 @@ from veilframe.streaming import sinks
 from veilframe.streaming.deduplicate import first_arrivals
 
 
-def daily_estimates(output: str) -> sinks.KeyedTable:
+def daily_estimates(output: str) -> sinks.UpsertLog:
     """The estimate of each date and slot."""
     schema = "report_date date, slot int, reports bigint, ones bigint, estimate double"
-    return sinks.KeyedTable(f"{output}/daily_estimates", ["report_date", "slot"], schema)
+    return sinks.UpsertLog(f"{output}/daily_estimates", ["report_date", "slot"], schema)
 
 
 def start(

@@ -1,19 +1,17 @@
-"""Starting streams, and the keyed tables that they keep up to date.
+"""Starting streams, and the tables that they keep up to date.
 
 A stream's checkpoint makes Spark replay an unfinished micro-batch with the same number and the same input. Each
 table takes every batch number once, so a stop at any point loses no row and repeats none.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilframe.operators.joins import join_null_safe
-from veilframe.runtime import broadcast_if_small, parallelism
+from veilframe.runtime import parallelism
 from veilframe.sources import store
 
 # Late rows always count, so state is never evicted. It is kept on disk, unless the session says otherwise.
@@ -25,11 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Every so many batches a keyed table is written whole, so that readers never merge more than this many.
-COMPACT_EVERY = 50
-# A table that micro-batches look things up in is laid out in this many folders. A stored table cannot change it.
-BUCKETS = 32
-
 
 def start(
     stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], interval: str | None = None
@@ -62,61 +55,27 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def append(table: str, batch: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+def append(table: str, batch: DataFrame, number: int) -> None:
     """Store a micro-batch once."""
-    if not store.append_batch(batch, table, number, partition_by=partition_by):
+    if not store.append_batch(batch, table, number):
         # A replayed batch is already stored, but Spark commits its state only if it is computed again.
         batch.write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per ``keys``, of which a micro-batch writes only the rows that it changes.
-
-    A later row replaces an earlier one. In an ``additive`` table it is added to it, and a row of zeros is gone. With
-    ``lookup_by``, some of the keys, the rows are filed by a hash of those, so that a lookup opens few files.
-    """
+class UpsertLog:
+    """The new and changed rows of each micro-batch, as plain Parquet batches. No stream ever reads them back."""
 
     path: str
     keys: Sequence[str]
     schema: str
-    additive: bool = False
-    lookup_by: Sequence[str] = ()
 
     def write(self, changes: DataFrame, number: int) -> None:
         """Update and insert the rows of one micro-batch."""
-        if number and number % COMPACT_EVERY == 0:
-            earlier = self._stored(changes.sparkSession).drop("bucket")
-            changes = self._merge(earlier.unionByName(changes.withColumn("batch", F.lit(number))))
-        if self.lookup_by:
-            changes = changes.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        append(self.path, changes, number, ["bucket"] if self.lookup_by else [])
+        append(self.path, changes, number)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._merge(self._stored(spark))
-
-    def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that share their ``lookup_by`` columns with a ``wanted`` one, as they were ``before`` that batch.
-
-        Other buckets are not opened and other rows not merged. A replayed batch sees what it saw the first time.
-        """
-        keys = broadcast_if_small(wanted.select(*self.lookup_by).distinct())
-        buckets = keys.agg(F.collect_set(self._bucket())).first()[0]
-        rows = self._stored(wanted.sparkSession, before).where(F.col("bucket").isin(buckets))
-        return self._merge(join_null_safe(rows, keys, self.lookup_by, "left_semi"))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.lookup_by), F.lit(BUCKETS))
-
-    def _stored(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
-        numbers = [number for number in store.batches(spark, self.path) if number < before]
-        base = max((number for number in numbers if number % COMPACT_EVERY == 0), default=0)
-        return store.read_batches(spark, self.path, f"{self.schema}, bucket int", [n for n in numbers if n >= base])
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in {*self.keys, "bucket", "batch"}]
-        if not self.additive:
-            return rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))
-        sums = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in values))
-        return sums.where(" OR ".join(f"{name} != 0" for name in values))
+        """The current rows: the latest of each of the ``keys``."""
+        rows = store.read_batches(spark, self.path, self.schema)
+        values = rows.drop(*self.keys, "batch").columns
+        return rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in values))

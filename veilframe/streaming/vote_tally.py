@@ -9,10 +9,10 @@ from veilframe.operators.voting import CLASSES
 from veilframe.streaming import sinks
 
 
-def vote_table(output: str) -> sinks.KeyedTable:
+def vote_table(output: str) -> sinks.UpsertLog:
     """Per query: its ``votes``, the ``leader``, and the whole seconds from its first to its last prediction."""
     schema = "ensemble_id bigint, image_id bigint, votes array<int>, leader int, span_seconds bigint"
-    return sinks.KeyedTable(f"{output}/votes", ["ensemble_id", "image_id"], schema)
+    return sinks.UpsertLog(f"{output}/votes", ["ensemble_id", "image_id"], schema)
 
 
 def start(predictions: DataFrame, output: str, classes: int = CLASSES, interval: str | None = None) -> StreamingQuery:
