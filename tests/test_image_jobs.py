@@ -119,7 +119,7 @@ def test_a_restart_trains_only_missing_and_half_written_teachers(spark, tiny, ou
     restart = jobs.resume_teachers(spark, tiny, output=output, teachers=5)
     expected = [(number, "kept" if number in (0, 3) else "trained", 1) for number in range(5)]
     assert_rows(restart.select("teacher_no", "action", "saved_models"), expected * 3)
-    assert_rows(model_store.load_teachers(spark, folder), whole.collect(), tolerance=0)
+    assert_rows(model_store.load_teachers(spark, folder).drop("seconds"), whole.drop("seconds").collect(), tolerance=0)
     assert all(path.stat().st_mtime_ns == modified for path, modified in saved_before.items())
     assert_rows(jobs.resume_teachers(spark, tiny, output=output, teachers=5).select("action"), [("kept",)] * 15)
     assert store.batches(spark, folder) == [0, 1]
@@ -277,8 +277,9 @@ def test_a_dataset_that_raises_stops_no_other(spark, tiny, output, monkeypatch,
 
 
 def test_a_study_feeds_the_comparison_jobs_from_its_own_files(spark, with_broken_datasets, output):
-    grid = {"epochs": (3, 6), "teachers": (20,), "targets": (8.0,), "batch_size": 32, "step_size": 0.02}
-    report = jobs.method_study_run(spark, with_broken_datasets, output=output, private_step_size=0.3, seed=SEED, **grid)
+    grid = {"epochs": (3, 6), "teachers": (20,), "targets": (8.0,), "batch_size": 128, "step_size": 0.02}
+    private = {"private_batch_size": 200, "private_step_size": 0.3, "seed": SEED}
+    report = jobs.method_study_run(spark, with_broken_datasets, output=output, **grid, **private)
     report = by_key(report, "method", "epochs")
     assert len(report) == 6 and {row.dataset for row in report.values()} == {"glyphs"}
     for (_, epochs), row in report.items():
@@ -287,13 +288,22 @@ def test_a_study_feeds_the_comparison_jobs_from_its_own_files(spark, with_broken
     stored = load_study(spark, output)
     assert len(by_key(stored, "run_id")) == runs.run_summary_load(spark, "no tables", sweeps=output).count() == 18
     settings = stored.where("status = 'OK'").selectExpr("method", "batch_size", "lr", "wall_time_s > 0").distinct()
-    sampled = round(report["dpsgd", 3].train_rows / 10)
-    assert_rows(settings, [("sgd", 32, 0.02, True), ("ensemble", 32, 0.02, True), ("dpsgd", sampled, 0.3, True)])
+    assert_rows(settings, [("sgd", 128, 0.02, True), ("ensemble", 128, 0.02, True), ("dpsgd", 200, 0.3, True)])
+    timed = by_key(stored.where("status = 'OK'"), "method", "epochs")
+    assert all(timed[method, 6].wall_time_s > timed[method, 3].wall_time_s for method in ("sgd", "dpsgd"))
     compared = runs.method_comparison(spark, output).select("epochs", "dpsgd_accuracy", "ensemble_accuracy")
     assert_rows(compared, [(n, report["dpsgd", n].accuracy, report["ensemble", n].accuracy) for n in (3, 6)])
     assert runs.interpolate_1d(spark, output, epochs=(4,)).count() == 2
 
 
+def test_every_ensemble_run_records_the_time_of_its_own_training(spark, small, output):
+    grid = {"teachers": (20,), "teacher_epochs": (5, 200), "student_epochs": 5, "targets": (1.0,)}
+    jobs.teacher_student_sweep(spark, small, output=output, **grid)
+    records = json_records(f"{output}/private/metrics")
+    times = {(record["dataset"], record["teacher_epochs"]): record["wall_time_s"] for record in records}
+    assert len(set(times.values())) == 6 and all(times[name, 200] > times[name, 5] > 0 for name in DATASETS)
+
+
 def assert_reports_read_back(spark, folder, outcomes):
     """The logs, metrics and summaries of a sweep say what its result says."""
     finished = [row for row in outcomes if row.status == "OK"]
@@ -335,6 +345,31 @@ def test_private_sweep(spark, with_broken_datasets, output):
     assert_reports_read_back(spark, f"{output}/dpsgd_linear", outcomes.values())
 
 
+def test_private_batch_tuning_uses_the_given_sizes_and_times_each_run(spark, with_broken_datasets, pictures, output):
+    settings = {"batch_sizes": (64, 5000), "epochs": 2, "step_size": 0.05, "seed": SEED}
+    tuned = by_key(jobs.private_batch_tuning(spark, with_broken_datasets, output=output, **settings), "batch_size")
+    count = len(usable_ids(pictures, "train")["glyphs"])
+    assert tuned[64][:5] == ("glyphs", 64, count, 64 / count, 2 * math.ceil(count / 64))
+    assert tuned[5000][:5] == ("glyphs", 5000, count, 1.0, 2)
+    for row in tuned.values():
+        exact = brute.sampled_gaussian_epsilon(row.sample_rate, row.n_steps, row.noise_multiplier)
+        assert 3.99 < row.achieved_eps == pytest.approx(exact) and row.achieved_eps <= 4
+    assert tuned[64].test_loss < tuned[5000].test_loss < math.log(10) and tuned[64].test_accuracy > 0.8
+    records = {record["batch_size"]: record for record in json_records(f"{output}/dpsgd_linear/metrics")}
+    assert {record["lr"] for record in records.values()} == {0.05}
+    assert records[64]["wall_time_s"] > 2 * records[5000]["wall_time_s"] > 0
+
+
+def test_a_batch_size_that_raises_stops_no_other(spark, tiny, output, monkeypatch):
+    follow, breaks = sweeps.follow, "if(batch_size = 100, raise_error('broken on purpose'), true)"
+    monkeypatch.setattr(sweeps, "follow", lambda *arguments: follow(*arguments).where(breaks))
+    settings = {"datasets": ("glyphs",), "batch_sizes": (50, 100), "epochs": 1}
+    tuned = jobs.private_batch_tuning(spark, tiny, output=output, **settings)
+    assert_rows(tuned.selectExpr("batch_size", "test_loss IS NULL"), [(50, False), (100, True)])
+    (raised,) = statuses(spark, output) - {"OK"}
+    assert "broken on purpose" in raised
+
+
 def test_one_entry_point_runs_the_chosen_methods_and_models(spark, tiny, output):
     with pytest.raises(ValueError):
         jobs.training_sweep(spark, tiny, output=output, models=("linear", "cnn"))

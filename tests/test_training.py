@@ -1,7 +1,8 @@
 """The trainers and the scorer against plain NumPy, on every path that their size checks can take."""
 
+import itertools
 import math
-from pathlib import Path
+import time
 
 import numpy as np
 import pytest
@@ -11,9 +12,9 @@ from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows
 from veilframe import runtime
 from veilframe.functions.noise import generator
-from veilframe.learning import blocks, network, private_descent, scoring, sgd
+from veilframe.learning import blocks, data_parallel, network, scoring
 from veilframe.learning.private_descent import Descent, descend
-from veilframe.learning.sgd import Recipe, fit_classifiers
+from veilframe.learning.sgd import PlainRun, Recipe, fit_across_tasks, fit_classifiers
 from veilframe.plans import census, images
 from veilframe.runtime import local_table
 
@@ -76,33 +77,87 @@ def test_gradients_match_finite_differences_and_are_clipped_one_by_one(layers):
     assert not network.gradient_sum(weights, layers, inputs[:0], labels[:0], clip_norm=0.7)[0].any()
 
 
-def test_spark_and_numpy_draw_alike(spark):
-    ids, salt = np.array([-(2**63), -1, 0, 7, 2**63 - 1]), -(2**62) - 5
-    table = local_table(spark, zip(ids.tolist()), "example_id bigint")
-    assert_rows(table.select("*", blocks.draw_column(salt)), zip(ids, blocks.draws(ids, salt)))
+def untimed(models):
+    return models.drop("seconds")
+
+
+def watch_steps(monkeypatch):
+    """For every step from now on, how many rows each task is sent."""
+    task_gradients, sent = data_parallel._task_gradients, []
+
+    def count_and_send(sample, *arguments):
+        sent.append([row["count"] for row in sample.groupBy(F.spark_partition_id()).count().collect()])
+        return task_gradients(sample, *arguments)
+
+    monkeypatch.setattr(data_parallel, "_task_gradients", count_and_send)
+    return sent
+
+
+@pytest.mark.parametrize("count", [1, 2, 97, 210])
+def test_every_epoch_takes_each_example_once_in_new_company(count):
+    run = PlainRun({"examples": count, "width": 1}, [], [40], Recipe(batch_size=20))
+    batches = [run.batch(step).tolist() for step in range(1, run.steps + 1)]
+    for epoch in itertools.batched(batches, run.steps_per_epoch):
+        assert sorted(sum(epoch, [])) == list(range(count)) and {len(batch) for batch in epoch[:-1]} <= {20}
+    assert len({other for batch in batches if 0 in batch for other in batch}) > 0.85 * count
 
 
 @pytest.mark.parametrize(("hidden", "batch_size", "block_examples"), [(0, 16, 100), (8, 120, 25)])
 def test_the_block_size_never_changes_a_model(spark, monkeypatch, hidden, batch_size, block_examples):
-    """With small blocks, the larger model takes legs of several batches in one case, and split batches in the other."""
+    """With small blocks, the two larger models have their gradients summed over several tasks."""
     data = {"large": blobs(150, 5, 1), "middle": blobs(110, 5, 2), "small": blobs(20, 8, 3)}
     recipe, expected = Recipe(hidden, classes=3, batch_size=batch_size, step_size=0.07), []
+    by_hash = example_table(spark, **data).orderBy(F.expr(blocks.draw_sql(f"{blocks.salt_of(0)}L"))).collect()
     for name, (features, labels) in data.items():
         layers = network.layer_widths(features.shape[1], hidden, 3)
         weights, velocity = network.initial_weights(layers, generator(0, name)), 0
+        numbered = np.array([row.example_id - 2**33 for row in by_hash if row.dataset == name])
+        shuffles = PlainRun({"examples": len(labels), "width": 1}, [], [2], recipe)
         for epoch in (1, 2):
-            order = np.argsort(blocks.draws(2**33 + np.arange(len(labels)), blocks.salt_of(0, epoch)))
+            stride, offset, *_ = shuffles.draw(epoch * shuffles.steps_per_epoch)
+            order = numbered[np.argsort((stride * np.arange(len(labels)) + offset) % len(labels))]
             for batch in np.split(order, range(batch_size, len(order), batch_size)):
                 gradient, _ = network.gradient_sum(weights, layers, features[batch], labels[batch])
                 velocity = 0.9 * velocity + gradient / len(batch)
                 weights = weights - 0.07 * velocity
         expected.append((name, 2, len(labels), weights.tolist()))
-    monkeypatch.setattr(sgd, "AVERAGING_FAN_IN", 3)
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 60)
     for size in (blocks.BLOCK_EXAMPLES, block_examples):
         monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", size)
         models = fit_classifiers(example_table(spark, **data), ["dataset"], unscaled(spark, *data), [2], recipe)
         assert_rows(models.select("dataset", "epoch", "examples", "weights"), expected)
-    assert not list(Path(runtime.shared_folder(spark)).glob("scratch-*"))
+
+
+@pytest.mark.parametrize("private", [False, True])
+def test_gradients_are_summed_over_tasks_whose_number_changes_no_weight(spark, monkeypatch, private):
+    table, results = example_table(spark, a=blobs(600, 4, 1)), []
+    runs = local_table(spark, [("a", run, 600, 4, [0.0], [1.0], 2, 0.3, 1.0) for run in range(9)], RUN_SCHEMA)
+    for tasks in (2, 5):
+        monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 600 // tasks)
+        with monkeypatch.context() as patch:
+            sent = watch_steps(patch)
+            if private:
+                results.append(descend(table, runs, ["dataset", "run"], Descent(3, sample_rate=0.5), SEED))
+            else:
+                results.append(fit_across_tasks(table, ["dataset"], unscaled(spark, "a"), [2], Recipe(4, 3, None)))
+        # However many runs there are, a step sends no example twice.
+        assert [len(step) for step in sent] == [tasks] * 4 and all(300 <= sum(step) <= 600 for step in sent)
+    assert_rows(untimed(results[0]), untimed(results[1]).collect())
+
+
+def test_each_run_is_booked_its_own_time_and_learns_the_same_alone(spark):
+    table, descent = example_table(spark, wide=blobs(600, 400, 1), narrow=blobs(20, 4, 2)), Descent(3, hidden=64)
+    sizes = {"wide": (600, 400), "narrow": (20, 4)}
+    runs = [(name, epochs, *sizes[name], [0.0], [1.0], epochs, 0.1, 1.0) for name in sizes for epochs in (1, 6)]
+    runs, started = local_table(spark, runs, RUN_SCHEMA), time.perf_counter()
+    models = descend(table, runs, ["dataset", "run"], descent, SEED)
+    elapsed = time.perf_counter() - started
+    seconds = {key: row.seconds for key, row in by_key(models, "dataset", "run", "epoch").items()}
+    assert all(seconds[name, 6, epoch] > seconds[name, 6, epoch - 1] > 0 for name in sizes for epoch in range(2, 7))
+    assert seconds["wide", 6, 6] > seconds["narrow", 6, 6]
+    assert sum(seconds[name, run, run] for name in sizes for run in (1, 6)) < elapsed
+    alone = descend(table, runs, ["dataset", "run"], descent, SEED, together=False)
+    assert_rows(untimed(alone.where("epoch = run")), untimed(models.where("epoch = run")).collect())
 
 
 @pytest.mark.parametrize("hidden", [0, 16])
@@ -120,15 +175,15 @@ def test_large_and_small_models_learn_side_by_side(spark, monkeypatch, hidden):
     assert scores["large", 8].loss < scores["large", 2].loss
 
     alone = fit_classifiers(train.where("dataset = 'small'"), ["dataset"], scaling, [2, 8], recipe)
-    assert_rows(alone, models.where("dataset = 'small'").collect(), tolerance=0)
+    assert_rows(untimed(alone), untimed(models).where("dataset = 'small'").collect(), tolerance=0)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     reordered = train.orderBy(F.desc("example_id")).repartition(5)
-    assert_rows(fit_classifiers(reordered, ["dataset"], scaling, [2, 8], recipe), models.collect())
+    assert_rows(untimed(fit_classifiers(reordered, ["dataset"], scaling, [2, 8], recipe)), untimed(models).collect())
 
 
 @pytest.mark.parametrize("limit", [500, runtime.BROADCAST_BYTES])
 def test_descent_with_momentum_matches_one_machine(spark, monkeypatch, limit):
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 64)
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 64)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
     data = {"a": blobs(300, 4, 1), "b": blobs(50, 6, 2)}
     settings = [
@@ -151,7 +206,7 @@ def test_descent_with_momentum_matches_one_machine(spark, monkeypatch, limit):
 
 
 def test_each_step_adds_fresh_noise_of_the_stated_deviation_once(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 10)
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 10)
     blank = example_table(spark, a=(np.zeros((80, 1000)), np.zeros(80)))
     runs = local_table(spark, [("a", run, 80, 1000, [0.0], [1.0], 2, 1.0, 3.0) for run in (0, 1)], RUN_SCHEMA)
     descent = Descent(4, sample_rate=0.5, clip_norm=2.0, momentum=0)
@@ -163,7 +218,7 @@ def test_each_step_adds_fresh_noise_of_the_stated_deviation_once(spark, monkeypa
 
 
 def test_examples_are_sampled_independently_at_the_stated_rate(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 300)
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 300)
     # Every example has a feature of its own, so with tiny steps its weight counts how often it was drawn.
     table = example_table(spark, a=(np.eye(1200), np.ones(1200)))
     runs = local_table(spark, [("a", 0, 1200, 1200, [0.0], [1.0], 2, 1e-9, 0.0)], RUN_SCHEMA)
@@ -176,17 +231,12 @@ def test_examples_are_sampled_independently_at_the_stated_rate(spark, monkeypatc
 def test_a_private_step_sends_only_its_sample_to_python_and_blocks_change_nothing(spark, monkeypatch):
     table, descent = example_table(spark, a=blobs(2000, 4, 1), unused=blobs(500, 4, 2)), Descent(3, sample_rate=0.1)
     runs = local_table(spark, [("a", 0, 2000, 4, [0.0], [1.0], 1, 0.3, 1.0)], RUN_SCHEMA)
-    in_one_task = descend(table, runs, ["dataset"], descent, SEED).collect()
-    task_gradients, sent = private_descent._task_gradients, []
-
-    def count_and_send(sample, *arguments):
-        sent.append(sample.count())
-        return task_gradients(sample, *arguments)
-
-    monkeypatch.setattr(private_descent, "_task_gradients", count_and_send)
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 100)
-    assert_rows(descend(table, runs, ["dataset"], descent, SEED), in_one_task)
-    assert sent == pytest.approx([200] * 10, abs=50)
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 2000)
+    in_one_task = untimed(descend(table, runs, ["dataset"], descent, SEED)).collect()
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 100)
+    sent = watch_steps(monkeypatch)
+    assert_rows(untimed(descend(table, runs, ["dataset"], descent, SEED)), in_one_task)
+    assert list(map(sum, sent)) == pytest.approx([200] * 10, abs=50)
 
 
 def test_the_given_step_size_is_used_however_strong_the_noise(spark, tiny):
@@ -204,11 +254,11 @@ def test_an_unattainable_income_target_is_refused(spark, tiny):
 
 
 def test_losing_the_cached_blocks_between_steps_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", 50)
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 50)
     table, descent = example_table(spark, a=blobs(300, 4, 1)), Descent(3, sample_rate=0.5)
     runs = local_table(spark, [("a", 0, 300, 4, [0.0], [1.0], 2, 0.3, 1.0)], RUN_SCHEMA)
-    undisturbed = descend(table, runs, ["dataset"], descent, SEED).collect()
-    add_up, losses = private_descent._add_up, []
+    undisturbed = untimed(descend(table, runs, ["dataset"], descent, SEED)).collect()
+    add_up, losses = data_parallel._add_up, []
 
     def lose_cache_and_add_up(*arguments):
         for rdd in spark._jsc.getPersistentRDDs():
@@ -216,8 +266,8 @@ def test_losing_the_cached_blocks_between_steps_changes_nothing(spark, monkeypat
             losses.append(rdd)
         return add_up(*arguments)
 
-    monkeypatch.setattr(private_descent, "_add_up", lose_cache_and_add_up)
-    assert_rows(descend(table, runs, ["dataset"], descent, SEED), undisturbed, tolerance=0)
+    monkeypatch.setattr(data_parallel, "_add_up", lose_cache_and_add_up)
+    assert_rows(untimed(descend(table, runs, ["dataset"], descent, SEED)), undisturbed, tolerance=0)
     assert len(losses) >= 3
 
 

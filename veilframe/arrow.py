@@ -21,6 +21,20 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack_rows(column: pa.Array) -> pa.Array:
+    """A column of arrays of numbers as a column of their bytes."""
+    values, ends = np.asarray(column.flatten()), np.cumsum(column.value_lengths())
+    offsets = np.append(0, ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpack_rows(column: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """A non-empty column of :func:`pack_rows` as a matrix. It is an error if the rows differ in length."""
+    even = column.cast(pa.binary(column[0].as_buffer().size))
+    size = even.type.byte_width
+    return np.frombuffer(even.buffers()[1].slice(even.offset * size, len(even) * size), dtype).reshape(len(even), -1)
+
+
 def beside(batch: pa.RecordBatch, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     """``batch`` with more columns on its right; a matrix becomes an array column."""
     added = [from_matrix(values) if values.ndim == 2 else pa.array(values) for values in columns.values()]

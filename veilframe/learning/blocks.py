@@ -2,14 +2,10 @@
 
 An *example table* has ``dataset``, a unique ``example_id``, numeric ``features`` and a ``label``. A *model table* has
 ``dataset``, further key columns, and :data:`MODEL_COLUMNS`: a model carries its own input scaling.
-
-Batches are chosen by a hash of the example's id, which Spark and NumPy compute alike. Blocks therefore decide only
-where gradients are summed, never which model results.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +22,6 @@ BLOCK_VALUES = 2**25
 MODEL_SCHEMA = "layers array<int>, centre array<double>, gain array<double>, weights array<double>"
 MODEL_COLUMNS = ("layers", "centre", "gain", "weights")
 
-# The five primes of XXH64, and the seed that Spark gives it.
-_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
-_HASH_SEED = 42
-
 
 def as_examples(images: DataFrame) -> DataFrame:
     """An image table as an example table."""
@@ -51,24 +43,9 @@ def salt_of(*parts: object) -> int:
     return int(generator(*parts).integers(-(2**63), 2**63))
 
 
-def draw_column(salt: int | Column) -> Column:
-    """A uniform 64-bit draw for each ``example_id``. Different ids never draw the same."""
-    return F.xxhash64(F.xxhash64(F.col("example_id").cast("long")).bitwiseXOR(salt))
-
-
-def _xxhash64(values: np.ndarray) -> np.ndarray:
-    first, second, third, fourth, fifth = _PRIMES
-    values = values * second
-    values = ((values << 31 | values >> 33) * first) ^ (_HASH_SEED + fifth + 8)
-    values = (values << 27 | values >> 37) * first + fourth
-    values = (values ^ values >> 33) * second
-    values = (values ^ values >> 29) * third
-    return values ^ values >> 32
-
-
-def draws(ids: np.ndarray, salt: int) -> np.ndarray:
-    """:func:`draw_column` inside a task."""
-    return _xxhash64(_xxhash64(ids.astype(np.uint64)) ^ salt % 2**64).view(np.int64)
+def draw_sql(salt: str) -> str:
+    """A uniform 64-bit draw for each ``example_id``, under the SQL long ``salt``. Different ids never draw the same."""
+    return f"xxhash64(xxhash64(bigint(example_id)) ^ {salt})"
 
 
 def per_block(

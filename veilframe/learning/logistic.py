@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.literals import array_sql, ddl, number_sql
 from veilframe.functions.noise import resolve_seed
-from veilframe.learning.blocks import draw_column
-from veilframe.learning.private_descent import Descent, Run
+from veilframe.learning.private_descent import Descent, PrivateRun
 from veilframe.runtime import cached, local_table
 
 # Gradients are summed as whole multiples of the inverse of this, so that the order of the rows does not show.
@@ -30,21 +29,21 @@ def slope_sql(features: Sequence[str]) -> str:
     return f"(1 / (1 + exp(-{score_sql(features)})) - label)"
 
 
-def _beside_each(examples: DataFrame, weights: Sequence[np.ndarray], salts: Sequence[int]) -> DataFrame:
-    """Every example once for each numbered ``model``, with its ``weights`` and ``salt``."""
-    models = (f"struct({number}, {array_sql(own)}, {salt}L)" for number, (own, salt) in enumerate(zip(weights, salts)))
-    return examples.selectExpr("*", f"inline(array({', '.join(models)})) AS (model, weights, salt)")
+def _beside_each(examples: DataFrame, **arrays: Sequence[Sequence[float]]) -> DataFrame:
+    """Every example once for each numbered ``model``, with that model's entry of each of the ``arrays``."""
+    models = (f"struct({number}, {', '.join(map(array_sql, own))})" for number, own in enumerate(zip(*arrays.values())))
+    return examples.selectExpr("*", f"inline(array({', '.join(models)})) AS (model, {', '.join(arrays)})")
 
 
-def _gradient_sums(examples: DataFrame, features: Sequence[str], runs: Sequence[Run], step: int) -> np.ndarray:
-    descent, inputs, slope = runs[0].descent, ["1", *features], slope_sql(features)
-    if descent.clip_norm is not None:
-        limit = f"{number_sql(descent.clip_norm)} / sqrt({' + '.join(f'{x} * {x}' for x in inputs)})"
+def _gradient_sums(examples: DataFrame, features: Sequence[str], runs: Sequence[PrivateRun], step: int) -> np.ndarray:
+    clip_norm, inputs, slope = runs[0].clip_norm, ["1", *features], slope_sql(features)
+    if clip_norm is not None:
+        limit = f"{number_sql(clip_norm)} / sqrt({' + '.join(f'{x} * {x}' for x in inputs)})"
         slope = f"greatest(least({slope}, {limit}), -{limit})"
     sums = ", ".join(f"sum(rint(slope * {x} * {number_sql(_RESOLUTION)}))" for x in inputs)
     totals = (
-        _beside_each(examples, [run.weights for run in runs], [run.salt(step) for run in runs])
-        .where(draw_column(F.col("salt")) <= descent.highest_draw)
+        _beside_each(examples, weights=[run.weights for run in runs], draw=[run.draw(step) for run in runs])
+        .where(PrivateRun.takes)
         .selectExpr("model", *features, f"{slope} AS slope")
         .groupBy("model")
         .agg(F.expr(f"array({sums})"))
@@ -67,16 +66,16 @@ def fit(
     columns, seed = [*grid.columns, "examples", "epoch", "weights"], resolve_seed(seed)
     with cached(examples):
         shared = {"dataset": "", "width": len(features), "examples": examples.count()}
-        runs = [Run(row | shared, descent, seed) for row in grid.toArrow().to_pylist() if shared["examples"]]
+        runs = [PrivateRun(row | shared, descent, seed) for row in grid.toArrow().to_pylist() if shared["examples"]]
         for step in range(1, max((run.steps for run in runs), default=0) + 1):
             active = [run for run in runs if step <= run.steps]
             for run, gradient in zip(active, _gradient_sums(examples, features, active, step)):
                 run.advance(step, gradient)
-    fits = [fit for run in runs for fit in run.after_each_epoch]
+    fits = [fit for run in runs for fit in run.snapshots]
     models = local_table(grid.sparkSession, [(n, *map(fit.get, columns)) for n, fit in enumerate(fits)], schema)
     weights = [fit["weights"] for fit in fits] or [np.zeros(len(features) + 1)]
     scores = (
-        _beside_each(examples, weights, [0] * len(weights))
+        _beside_each(examples, weights=weights)
         .selectExpr("model", "label", f"{score_sql(features)} AS score")
         .groupBy("model")
         .agg(

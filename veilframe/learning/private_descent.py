@@ -2,30 +2,21 @@
 
 Every step takes each example independently, by a keyed hash of its id, sums the clipped gradients, and adds the noise
 once, to the total. Each run draws its own samples and noise, and takes the step size that it is given.
-
-A run whose dataset fits one block takes all its steps in one task. The runs on larger datasets advance together, one
-Spark job per step: the JVM picks the step's samples, and only those reach the tasks that sum gradients. Both ways give
-the same weights.
+All runs advance together over one copy of the examples; see :mod:`veilframe.learning.data_parallel`.
 """
 
-import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import nullcontext
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from veilframe import runtime
-from veilframe.arrow import from_matrix, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.noise import generator, resolve_seed
-from veilframe.learning.blocks import MODEL_SCHEMA, block_capacity, draw_column, draws, per_block, salt_of
-from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
+from veilframe.learning import data_parallel
+from veilframe.learning.blocks import MODEL_SCHEMA, draw_sql, salt_of
+from veilframe.learning.network import initial_weights, layer_widths
 from veilframe.validation import require_positive
 
 
@@ -45,148 +36,57 @@ class Descent:
     def __post_init__(self) -> None:
         if not 0 < self.sample_rate <= 1:
             raise ValueError(f"the sample rate must lie in (0, 1], got {self.sample_rate}")
-        if self.clip_norm is not None:
-            require_positive(clip_norm=self.clip_norm)
+        require_positive(clip_norm=self.clip_norm)
 
     @property
     def steps_per_epoch(self) -> int:
         """The steps in which an example is expected to be used once."""
         return math.ceil(1 / self.sample_rate)
 
-    @property
-    def highest_draw(self) -> int:
-        """An example is in a step's sample if its signed 64-bit draw is at most this."""
-        return math.floor(self.sample_rate * 2**64) - 2**63 - 1
-
 
-class Run:
+class PrivateRun(data_parallel.Run):
     """One row of settings, as :func:`descend` describes them, and where its descent stands."""
 
+    takes = f"{draw_sql('draw[0]')} <= draw[1]"
+
     def __init__(self, settings: dict, descent: Descent, seed: str) -> None:
         if settings["noise_multiplier"] and descent.clip_norm is None:
             raise ValueError("noise protects nothing unless gradients are clipped")
-        self.settings, self.descent = settings, descent
+        self.clip_norm, self._rate = descent.clip_norm, settings.get("sample_rate", descent.sample_rate)
         self._secret = generator(seed, descent, sorted(settings.items())).bytes(32).hex()
-        self.layers = layer_widths(settings["width"], descent.hidden, descent.outputs)
-        self.weights, self._velocity = initial_weights(self.layers, generator(settings["dataset"])), 0.0
-        self.steps = settings["epochs"] * descent.steps_per_epoch
-        self.after_each_epoch: list[dict] = []
-
-    def salt(self, step: int) -> int:
-        """The secret from which a step's sample is drawn."""
-        return salt_of(self._secret, step, "sample")
-
-    def advance(self, step: int, gradient: np.ndarray) -> None:
-        """Add the noise to the sum of all clipped gradients, and take the step."""
-        deviation = self.settings["noise_multiplier"] * (self.descent.clip_norm or 0)
-        noisy = gradient + generator(self._secret, step, "noise").normal(scale=deviation, size=len(gradient))
-        # The sum is divided by the expected batch size, which is public; the actual one is not.
-        batch_size = self.descent.sample_rate * self.settings["examples"]
-        self._velocity = self.descent.momentum * self._velocity + noisy / batch_size
-        self.weights = self.weights - self.settings["step_size"] * self._velocity
-        if step % self.descent.steps_per_epoch == 0:
-            model = {"epoch": step // self.descent.steps_per_epoch, "layers": self.layers, "weights": self.weights}
-            self.after_each_epoch.append(self.settings | model)
-
-
-def _train_in_task(run: Run, rows: pa.Table) -> list[dict]:
-    rows = rows.sort_by("example_id")
-    inputs = standardize(to_matrix(rows["features"]), run.settings["centre"], run.settings["gain"])
-    ids, labels = rows["example_id"].to_numpy(), rows["label"].to_numpy()
-    for step in range(1, run.steps + 1):
-        drawn = np.flatnonzero(draws(ids, run.salt(step)) <= run.descent.highest_draw)
-        run.advance(step, gradient_sum(run.weights, run.layers, inputs[drawn], labels[drawn], run.descent.clip_norm)[0])
-    return run.after_each_epoch
-
-
-def _sampled(examples: DataFrame, runs: Sequence[Run], steps: Iterable[int]) -> DataFrame:
-    """The examples that some run takes in one of the ``steps``. ``drawn`` has a flag for each step and run."""
+        layers = layer_widths(settings["width"], descent.hidden, descent.outputs)
+        weights, epochs = initial_weights(layers, generator(settings["dataset"])), range(1, settings["epochs"] + 1)
+        steps = settings.get("steps_per_epoch", descent.steps_per_epoch)
+        super().__init__(settings, layers, weights, epochs, steps, descent.momentum)
 
-    def takes(run: Run, step: int) -> Column:
-        return (F.col("dataset") == run.settings["dataset"]) & (draw_column(run.salt(step)) <= run.descent.highest_draw)
+    def draw(self, step: int) -> tuple[int, int]:
+        """The secret from which a step's sample is drawn, and the highest signed 64-bit draw that is in it."""
+        return salt_of(self._secret, step, "sample"), math.floor(self._rate * 2**64) - 2**63 - 1
 
-    flags = F.array(*(takes(run, step) for step in steps for run in runs))
-    return examples.withColumn("drawn", flags).where(F.array_contains("drawn", True))
-
-
-def _task_gradients(sample: DataFrame, runs: Sequence[Run], clip_norm: float | None) -> DataFrame:
-    """One row per task, holding its gradient sums for all ``runs`` end to end."""
-    models = [(run.weights, run.layers, run.settings["centre"], run.settings["gain"]) for run in runs]
-
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(len(weights)) for weights, *_ in models]
-        for batch in batches:
-            for total, drawn, (weights, layers, *scaling) in zip(sums, to_matrix(batch["drawn"]).T, models):
-                if rows := batch.select(["features", "label"]).filter(drawn):
-                    inputs = standardize(to_matrix(rows["features"]), *scaling)
-                    total += gradient_sum(weights, layers, inputs, rows["label"].to_numpy(), clip_norm)[0]
-        yield pa.record_batch({"gradient": from_matrix(np.concatenate(sums)[None])})
-
-    return sample.select("features", "label", "drawn").mapInArrow(sum_batches, "gradient array<double>")
-
-
-def _add_up(gradients: DataFrame, tasks: int, length: int) -> np.ndarray:
-    """Fetch the tasks' sums if they are few and small; otherwise let the cluster add them first."""
-    if 8 * tasks * length <= runtime.BROADCAST_BYTES:
-        return to_matrix(gradients.toArrow()["gradient"]).sum(axis=0)
-    totals = gradients.select(F.posexplode("gradient")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-    return totals.sort_by("pos")["total"].to_numpy()
-
-
-def _train_on_cluster(examples: DataFrame, runs: Sequence[Run], descent: Descent) -> None:
-    """Advance ``runs`` together until all have finished.
-
-    Where samples are sparse, one pass sets aside those of a stretch of steps, and its steps read only that.
-    """
-    tasks, last = runtime.parallelism(examples.sparkSession), max(run.steps for run in runs)
-    own = examples.where(F.col("dataset").isin({run.settings["dataset"] for run in runs}))
-    stretch = max(math.isqrt(descent.steps_per_epoch // len(runs)), 1)
-    # Checkpointed rows are quick to recover after an executor is lost, and keep every step's plan short.
-    with runtime.cached(runtime.checkpoint(runtime.spread(own, "example_id"))) as own:
-        for steps in itertools.batched(range(1, last + 1), stretch):
-            with runtime.cached(_sampled(own, runs, steps)) if stretch > 1 else nullcontext(own) as pool:
-                for step in steps:
-                    active = [run for run in runs if step <= run.steps]
-                    ends = list(itertools.accumulate(len(run.weights) for run in active))
-                    gradients = _task_gradients(_sampled(pool, active, [step]), active, descent.clip_norm)
-                    for run, gradient in zip(active, np.split(_add_up(gradients, tasks, ends[-1]), ends[:-1])):
-                        run.advance(step, gradient)
-
-
-def _waves(runs: Iterable[Run]) -> Iterator[list[Run]]:
-    """Group the runs so that the weights held outside the executors at one time stay within the broadcast bound."""
-    wave, size = [], 0
-    for run in runs:
-        run_bytes = run.weights.nbytes * run.settings["epochs"]
-        if wave and size + run_bytes > runtime.BROADCAST_BYTES:
-            yield wave
-            wave, size = [], 0
-        wave.append(run)
-        size += run_bytes
-    if wave:
-        yield wave
+    def slope(self, step: int, gradient: np.ndarray) -> np.ndarray:
+        """The sum with its noise, over the expected batch size. That size is public, and the actual one is not."""
+        deviation = self.settings["noise_multiplier"] * (self.clip_norm or 0)
+        noise = generator(self._secret, step, "noise").normal(scale=deviation, size=len(gradient))
+        return (gradient + noise) / (self._rate * self.settings["examples"])
 
 
 def descend(
-    examples: DataFrame, runs: DataFrame, keys: Sequence[str], descent: Descent, seed: str | None = None
+    examples: DataFrame,
+    runs: DataFrame,
+    keys: Sequence[str],
+    descent: Descent,
+    seed: str | None = None,
+    *,
+    together: bool = True,
 ) -> DataFrame:
     """Train one model per row of ``runs`` on its dataset's ``examples``; returns it after every ``epoch``.
 
     A run has its ``keys``, which include ``dataset``; the dataset's number of ``examples``, ``width`` in features,
-    ``centre`` and ``gain``; and its own ``epochs``, ``step_size`` and ``noise_multiplier``. Samples are keyed by step
-    and example, so a retried task draws the same batch.
+    ``centre`` and ``gain``; and its own ``epochs``, ``step_size`` and ``noise_multiplier``. It may also have a
+    ``sample_rate`` and ``steps_per_epoch`` of its own. Samples are keyed by step and example, so a retried task draws
+    the same batch. A model comes with the ``seconds`` that its run has taken until then.
     """
-    spark, seed, runs = examples.sparkSession, resolve_seed(seed), runs.where("examples > 0")
+    seed, schema = resolve_seed(seed), f"{ddl(runs, keys)}, epoch int, seconds double, {MODEL_SCHEMA}"
+    started = (PrivateRun(row.asDict(), descent, seed) for row in runs.where("examples > 0").toLocalIterator())
     examples = examples.select("dataset", "example_id", "features", "label")
-    schema, fits = f"{ddl(runs, keys)}, epoch int, {MODEL_SCHEMA}", F.col("examples") <= block_capacity()
-
-    def train(rows: pa.Table, settings: dict) -> list[dict]:
-        return _train_in_task(Run(settings, descent, seed), rows)
-
-    copies = examples.join(runtime.broadcast_if_small(runs.where(fits).select(*keys)), "dataset")
-    finished = [runtime.checkpoint(per_block(copies, runs.where(fits), keys, train, schema))]
-    for wave in _waves(Run(row.asDict(), descent, seed) for row in runs.where(~fits).toLocalIterator()):
-        _train_on_cluster(examples, wave, descent)
-        models = [[model[name] for name in finished[0].columns] for run in wave for model in run.after_each_epoch]
-        finished.append(runtime.checkpoint(runtime.local_table(spark, models, schema)))
-    return reduce(DataFrame.union, finished)
+    return data_parallel.train(examples, ["dataset"], started, schema, together=together)

@@ -1,56 +1,51 @@
 """Non-private training of any number of classifiers at once, by mini-batch gradient descent with momentum.
 
-There is one rule at every size. Each epoch orders a model's examples by a hash of their ids and cuts them into batches,
-keeping a shorter last one. Each batch, with mean gradient g, sets v = momentum · v + g, then w = w - step_size · v.
+There is one rule at every size. A model's n examples are numbered once, in the order of a hash of their ids. Each epoch
+shuffles them by a random permutation of the form (stride · number + offset) mod n, which needs no sort, and cuts them
+into batches, keeping a shorter last one. Each batch, with mean gradient g, sets v = momentum · v + g, and then
+w = w - step_size · v.
 
-A model whose examples fit one block, such as a teacher, runs all its epochs in one task. A larger one runs each epoch
-as a relay of *legs*, which hand on both w and v. A leg is either as many batches as fit one block, or one batch that is
-spread over many blocks. Steps cannot overlap, so it is a large batch size that lets one model use a whole cluster.
+:func:`fit_across_tasks` sums every gradient over the cluster, and is for whole datasets. :func:`fit_classifiers` is for
+many small models, such as teachers, and gives each a task of its own. Both give the same weights.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import random
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.arrow import from_matrix, to_matrix
+from veilframe.arrow import to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.noise import generator
-from veilframe.learning.blocks import (
-    MODEL_COLUMNS,
-    MODEL_SCHEMA,
-    block_capacity,
-    draw_column,
-    draws,
-    per_block,
-    salt_of,
-)
+from veilframe.learning import data_parallel
+from veilframe.learning.blocks import MODEL_SCHEMA, block_capacity, draw_sql, per_block, salt_of
 from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.operators.joins import join_null_safe
 from veilframe.operators.ranking import with_position
 from veilframe.operators.voting import CLASSES
 from veilframe.runtime import broadcast_if_small, checkpoint
-from veilframe.sources.store import scratch_parts
 from veilframe.validation import require_positive
 
-AVERAGING_FAN_IN = 64
+# The steps of an epoch if no batch size is given. Their number, and so that of the jobs, does not grow with the data.
+BATCHES_PER_EPOCH = 2
 
 
 @dataclass(frozen=True)
 class Recipe:
     """How to train. ``hidden`` is the width of the hidden layer, or 0 for a linear model.
 
-    ``seed`` orders the batches and need not be secret.
+    Without a ``batch_size``, an epoch has ``BATCHES_PER_EPOCH`` batches. ``seed`` orders them and need not be secret.
     """
 
     hidden: int = 0
     classes: int = CLASSES
-    batch_size: int = 64
+    batch_size: int | None = 64
     step_size: float = 0.03
     momentum: float = 0.9
     weight_decay: float = 0.0
@@ -60,97 +55,97 @@ class Recipe:
         require_positive(batch_size=self.batch_size, step_size=self.step_size)
 
 
-def _passes(rows: pa.Table, model: dict, keys: Sequence[str], recipe: Recipe, epochs: Sequence[int]) -> Iterator[dict]:
-    """The model after each pass over ``rows``, in the order of each of the ``epochs``. Without weights it is new."""
-    inputs = standardize(to_matrix(rows["features"]), model["centre"], model["gain"])
-    ids, labels = rows["example_id"].to_numpy(), rows["label"].to_numpy()
-    layers = layer_widths(inputs.shape[1], recipe.hidden, recipe.classes)
-    weights = model.get("weights") or initial_weights(layers, generator(recipe.seed, *map(model.get, keys)))
-    weights, velocity = np.asarray(weights, inputs.dtype), np.asarray(model.get("velocity", 0), inputs.dtype)
-    for epoch in epochs:
-        order = np.argsort(draws(ids, salt_of(recipe.seed, epoch)))
-        for first in range(0, len(order), recipe.batch_size):
-            batch = order[first : first + recipe.batch_size]
-            gradient, _ = gradient_sum(weights, layers, inputs[batch], labels[batch])
-            velocity = recipe.momentum * velocity + gradient / len(batch) + recipe.weight_decay * weights
-            weights = weights - recipe.step_size * velocity
-        state = {"weights": weights.astype(float), "velocity": velocity.astype(float)}
-        yield model | state | {"epoch": epoch, "layers": layers, "seen": len(labels)}
-
-
-def _merge(parts: pa.Table) -> pa.Table:
-    """One step is linear in its gradient, so the mean of the blocks' steps, by their examples, is the batch's step."""
-    parts = parts.sort_by("block")
-    seen = parts["seen"].to_numpy()
-    merged = {"seen": [seen.sum()]}
-    for name in ("weights", "velocity") if len(parts) > 1 else ():
-        merged[name] = from_matrix(np.average(to_matrix(parts[name]), axis=0, weights=seen, keepdims=True))
-    return pa.table({name: merged.get(name, parts[name][:1]) for name in parts.column_names})
-
-
-def _run_leg(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], recipe: Recipe, epoch: int, blocks: int
-) -> DataFrame:
-    """Take every model through its ``rows``. Blocks are merged up a tree, so no task gets more than a few of them."""
-
-    def run(block: pa.Table, model: dict) -> Iterator[dict]:
-        if block.num_rows:
-            yield from _passes(block, model, keys, recipe, [epoch])
-        elif model["block"] == 0:
-            yield model
-
-    state = f"epoch int, seen bigint, velocity array<double>, {MODEL_SCHEMA}"
-    schema = f"{ddl(models, [*keys, 'examples'])}, block bigint, {state}"
-    copies = models.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    level = per_block(rows, copies, [*keys, "block"], run, schema)
-    while blocks > 1:
-        level = level.withColumn("parent", F.expr(f"block div {AVERAGING_FAN_IN}"))
-        level = level.groupBy(*keys, "parent").applyInArrow(_merge, ddl(level, level.columns))
-        level, blocks = level.drop("block").withColumnRenamed("parent", "block"), math.ceil(blocks / AVERAGING_FAN_IN)
-    return checkpoint(level)
-
-
-def _relay(
-    examples: DataFrame, models: DataFrame, keys: Sequence[str], epochs: Sequence[int], recipe: Recipe
-) -> Iterator[DataFrame]:
-    """The large models after each of the ``epochs``. An epoch is laid out once, and a leg reads only its own rows."""
-    capacity, largest = models.agg(F.min("capacity"), F.max("examples")).first()
-    leg_examples = max(capacity // recipe.batch_size, 1) * recipe.batch_size
-    blocks = math.ceil(min(leg_examples, largest) / capacity)
-    place = f"position div {leg_examples} AS leg", f"position % {leg_examples} div {capacity} AS block"
-    for epoch in range(1, max(epochs) + 1):
-        drawn = examples.withColumn("draw", draw_column(salt_of(recipe.seed, epoch)))
-        # Draws are uniform over 64 bits, so this many low bits put a few thousand in each bucket.
-        ranked = with_position(drawn, keys, "draw", bucket_bits=min(76 - largest.bit_length(), 63))
-        with scratch_parts(ranked.selectExpr(*examples.columns, *place), "leg") as read_leg:
-            for leg in range(math.ceil(largest / leg_examples)):
-                models = _run_leg(read_leg(leg), models, keys, recipe, epoch, blocks)
-        if epoch in epochs:
-            yield models.select(*keys, "epoch", "examples", *MODEL_COLUMNS)
+class PlainRun(data_parallel.Run):
+    """The model that has the given ``keys`` in its ``settings``, beside its numbers of ``examples`` and features."""
+
+    takes = "(draw[0] * position + draw[1]) % draw[2] div draw[3] = draw[4]"
+
+    def __init__(self, settings: dict, keys: Sequence[str], epochs: Sequence[int], recipe: Recipe) -> None:
+        self._count, self._decay = settings["examples"], recipe.weight_decay
+        self._batch_size = recipe.batch_size or math.ceil(self._count / BATCHES_PER_EPOCH)
+        self._random, self._shuffles = random.Random(recipe.seed), []
+        layers = layer_widths(settings["width"], recipe.hidden, recipe.classes)
+        weights = initial_weights(layers, generator(recipe.seed, *map(settings.get, keys)))
+        steps = math.ceil(self._count / self._batch_size)
+        super().__init__(settings | {"step_size": recipe.step_size}, layers, weights, epochs, steps, recipe.momentum)
+
+    def draw(self, step: int) -> tuple[int, int, int, int, int]:
+        """The epoch's stride and offset, the number of examples, the batch size, and the batch's number."""
+        epoch, batch = divmod(step - 1, self.steps_per_epoch)
+        while len(self._shuffles) <= epoch:
+            # The product of a stride and a position must fit 64 bits.
+            stride = self._random.randint(1, min(self._count, 2**62 // self._count))
+            if math.gcd(stride, self._count) == 1:
+                self._shuffles.append((stride, self._random.randrange(self._count)))
+        return *self._shuffles[epoch], self._count, self._batch_size, batch
+
+    def batch(self, step: int) -> np.ndarray:
+        """The positions that meet :attr:`takes`, found by undoing the permutation."""
+        stride, offset, count, size, number = self.draw(step)
+        return (np.arange(number * size, min(number * size + size, count)) - offset) * pow(stride, -1, count) % count
+
+    def slope(self, step: int, gradient: np.ndarray) -> np.ndarray:
+        """The mean gradient, and the decay."""
+        left = self._count - (step - 1) % self.steps_per_epoch * self._batch_size
+        return gradient / min(self._batch_size, left) + self._decay * self.weights
+
+
+def _fit_in_task(run: PlainRun, rows: pa.Table) -> list[dict]:
+    rows, clock = rows.sort_by("example_id"), time.perf_counter()
+    inputs = standardize(to_matrix(rows["features"]), run.settings["centre"], run.settings["gain"])
+    labels = rows["label"].to_numpy()
+    for step in range(1, run.steps + 1):
+        batch = run.batch(step)
+        gradient, _ = gradient_sum(run.weights, run.layers, inputs[batch], labels[batch])
+        run.advance(step, gradient, time.perf_counter() - clock - run.seconds)
+    return run.snapshots
+
+
+def _prepare(
+    examples: DataFrame, keys: Sequence[str], scaling: DataFrame, recipe: Recipe
+) -> tuple[DataFrame, DataFrame, str]:
+    """The examples with their ids hashed, the settings of each model, and the schema of the result."""
+    hashed = F.expr(draw_sql(f"{salt_of(recipe.seed)}L")).alias("example_id")
+    sizes = examples.groupBy(*keys).agg(F.count("*").alias("examples"), F.max(F.size("features")).alias("width"))
+    schema = f"{ddl(examples, keys)}, epoch int, examples bigint, seconds double, {MODEL_SCHEMA}"
+    return examples.select(*keys, hashed, "features", "label"), checkpoint(sizes.join(scaling, "dataset")), schema
 
 
-def fit_classifiers(
+def fit_across_tasks(
     examples: DataFrame, keys: Sequence[str], scaling: DataFrame, epochs: Sequence[int], recipe: Recipe
 ) -> DataFrame:
     """Fit one classifier to each group of ``examples``, and return it as it is after each ``epoch`` of ``epochs``.
 
     ``keys`` name the groups and include ``dataset``. ``scaling`` is a lookup table of each dataset's ``centre`` and
-    ``gain``. Each leg is checkpointed, so the loss of an executor repeats one at most.
+    ``gain``. A model comes with the ``seconds`` that its own training has taken until then.
     """
     require_positive(epochs=min(epochs))
-    examples = examples.select(*keys, "example_id", "features", "label")
-    sizes = examples.groupBy(*keys).agg(F.count("*").alias("examples"), F.max(F.size("features")).alias("width"))
-    models = checkpoint(sizes.withColumn("capacity", block_capacity()).join(scaling, "dataset"))
+    hashed, models, schema = _prepare(examples, keys, scaling, recipe)
+    largest = models.agg(F.max("examples")).first()[0] or 0
+    # The hashes are uniform over 64 bits, so this many low bits put about a thousand in each bucket.
+    numbered = with_position(hashed, keys, "example_id", bucket_bits=min(74 - largest.bit_length(), 63))
+    runs = (PlainRun(model.asDict(), keys, epochs, recipe) for model in models.toLocalIterator())
+    return data_parallel.train(numbered.drop("group_rows"), keys, runs, schema)
+
+
+def fit_classifiers(
+    examples: DataFrame, keys: Sequence[str], scaling: DataFrame, epochs: Sequence[int], recipe: Recipe
+) -> DataFrame:
+    """Like :func:`fit_across_tasks`, but each group that fits one block takes all its steps in a single task."""
+    require_positive(epochs=min(epochs))
+    hashed, models, schema = _prepare(examples, keys, scaling, recipe)
+    fits = F.col("examples") <= block_capacity()
+    small, large = models.where(fits), models.where(~fits)
+
+    def each_in_a_task(rows: DataFrame) -> DataFrame:
+        def fit(block: pa.Table, model: dict) -> list[dict]:
+            return _fit_in_task(PlainRun(model, keys, epochs, recipe), block)
 
-    def of(chosen: DataFrame) -> DataFrame:
-        return join_null_safe(examples, broadcast_if_small(chosen.select(*keys)), keys, "left_semi")
+        return checkpoint(per_block(rows, small, keys, fit, schema))
 
-    def fit_whole(rows: pa.Table, model: dict) -> Iterator[dict]:
-        fits = _passes(rows, model, keys, recipe, range(1, max(epochs) + 1))
-        return (fit for fit in fits if fit["epoch"] in epochs)
+    def of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        return join_null_safe(rows, broadcast_if_small(chosen.select(*keys)), keys, "left_semi")
 
-    small, large = models.where("examples <= capacity"), models.where("examples > capacity")
-    relayed = [] if large.isEmpty() else list(_relay(checkpoint(of(large)), large, keys, epochs, recipe))
-    schema = f"{ddl(models, keys)}, epoch int, examples bigint, {MODEL_SCHEMA}"
-    whole = checkpoint(per_block(of(small) if relayed else examples, small, keys, fit_whole, schema))
-    return reduce(DataFrame.union, relayed, whole)
+    if large.isEmpty():
+        return each_in_a_task(hashed)
+    return each_in_a_task(of(hashed, small)).union(fit_across_tasks(of(examples, large), keys, scaling, epochs, recipe))

@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.accounting import sampled_gaussian
-from veilframe.functions.literals import ddl, each_of
+from veilframe.functions.literals import ddl, each_of, number_sql
 from veilframe.learning import scoring
 from veilframe.learning.blocks import as_examples
 from veilframe.learning.private_descent import Descent, descend
-from veilframe.learning.sgd import Recipe, fit_classifiers
+from veilframe.learning.sgd import Recipe, fit_across_tasks
 from veilframe.operators import images as image_ops
 from veilframe.runtime import broadcast_if_small, checkpoint, local_table
 from veilframe.validation import require_positive
 
-PRIVATE_RUN = ["dataset", "epochs", "target_eps", "noise_multiplier", "step_size"]
+PRIVATE_SETTING = ["dataset", "epochs", "target_eps", "batch_size"]
+SPENDING = ["sample_rate", "steps_per_epoch", "noise_multiplier"]
+PRIVATE_RUN = [*PRIVATE_SETTING, *SPENDING, "step_size"]
 
 # A suggested step size lets a linear model, or a network, travel this far in all, if the noise allows it.
 LINEAR_TRAVEL, NETWORK_TRAVEL = 30.0, 20.0
@@ -55,11 +57,11 @@ def isolating_failures[T](parts: DataFrame, attempt: Callable[[Column], T]) -> t
 
 
 def suggested_step_size(descent: Descent) -> Column:
-    """A step size for a private run, from its public ``epochs``, ``examples`` and ``noise_multiplier``.
+    """A step size for a private run, from its public settings.
 
     Short and long runs get equally far, unless a small dataset's noise calls for shorter steps.
     """
-    steps, batch_size = F.col("epochs") * descent.steps_per_epoch, F.col("examples") * descent.sample_rate
+    steps, batch_size = F.expr("epochs * steps_per_epoch"), F.expr("examples * sample_rate")
     drift = F.col("noise_multiplier") * descent.clip_norm / batch_size * F.sqrt(steps) / (1 - descent.momentum)
     return F.least((NETWORK_TRAVEL if descent.hidden else LINEAR_TRAVEL) / steps, NOISE_DRIFT / drift)
 
@@ -70,52 +72,69 @@ def describe_datasets(images: DataFrame) -> DataFrame:
     return broadcast_if_small(image_ops.usable_counts(images).join(scaling, "dataset", "left"))
 
 
-def _training_examples(images: DataFrame, datasets: DataFrame) -> DataFrame:
-    return as_examples(image_ops.usable(images, "train")).join(datasets.where("trainable"), "dataset", "left_semi")
-
-
 def train_plain(images: DataFrame, datasets: DataFrame, epochs: int, recipe: Recipe) -> DataFrame:
     """One model per trainable dataset, as it is after each ``epoch``."""
-    scaling = datasets.select("dataset", "centre", "gain")
-    return fit_classifiers(_training_examples(images, datasets), ["dataset"], scaling, range(1, epochs + 1), recipe)
+    examples = as_examples(image_ops.usable(images, "train"))
+    scaling = datasets.where("trainable").select("dataset", "centre", "gain")
+    return fit_across_tasks(examples, ["dataset"], scaling, range(1, epochs + 1), recipe)
+
+
+def plan_private(
+    datasets: DataFrame, epochs: Sequence[int], targets: Sequence[float], descent: Descent, batch_sizes: Sequence[int]
+) -> DataFrame:
+    """One row per ``PRIVATE_SETTING``, with its ``sample_rate`` and ``steps_per_epoch``.
+
+    Those follow from each of the ``batch_sizes``. Without any, the expected batch size follows from the descent's rate.
+    """
+    require_positive(epochs=min(epochs), target=min(targets), batch_size=min(batch_sizes, default=None))
+    runs = datasets.withColumn("epochs", each_of(epochs)).withColumn("target_eps", each_of(map(float, targets)))
+    if batch_sizes:
+        return runs.withColumn("batch_size", each_of(batch_sizes)).selectExpr(
+            "*",
+            "least(1, try_divide(batch_size, train_images)) AS sample_rate",
+            "(train_images + batch_size - 1) div batch_size AS steps_per_epoch",
+        )
+    return runs.selectExpr(
+        "*",
+        f"bigint(round(train_images * {number_sql(descent.sample_rate)})) AS batch_size",
+        f"double({number_sql(descent.sample_rate)}) AS sample_rate",
+        f"{descent.steps_per_epoch}L AS steps_per_epoch",
+    )
 
 
 def train_private(
     images: DataFrame,
-    datasets: DataFrame,
-    epochs: Sequence[int],
-    targets: Sequence[float],
+    planned: DataFrame,
     descent: Descent,
     step_size: float | None,
     delta: float,
     seed: str | None,
+    *,
+    together: bool = True,
 ) -> DataFrame:
-    """One model per dataset, number of ``epochs`` and ``target_eps`` that some noise meets, after each ``epoch``.
+    """One model per trainable run of :func:`plan_private` whose target some noise meets, after each ``epoch``.
 
     A given ``step_size`` is used as it is. Without one, each run gets its :func:`suggested_step_size`.
     """
-    require_positive(epochs=min(epochs), target=min(targets), step_size=1 if step_size is None else step_size)
-    steps = F.col("epochs") * descent.steps_per_epoch
-    noise = sampled_gaussian.least_noise(F.lit(descent.sample_rate), steps, "target_eps", delta)
+    require_positive(step_size=step_size)
+    noise = sampled_gaussian.least_noise("sample_rate", F.expr("epochs * steps_per_epoch"), "target_eps", delta)
     runs = (
-        datasets.where("trainable")
-        .selectExpr("dataset", "train_images AS examples", "width", "centre", "gain")
-        .withColumn("epochs", each_of(epochs))
-        .withColumn("target_eps", each_of(map(float, targets)))
-        .withColumn("noise_multiplier", noise)
+        planned.where("trainable")
+        .withColumns({"examples": F.col("train_images"), "noise_multiplier": noise})
         .withColumn("step_size", F.lit(float(step_size)) if step_size else suggested_step_size(descent))
+        .select(*PRIVATE_RUN, "examples", "width", "centre", "gain")
     )
-    feasible = checkpoint(runs).dropna(subset="noise_multiplier")
-    return descend(_training_examples(images, datasets), feasible, PRIVATE_RUN, descent, seed)
+    examples, feasible = as_examples(image_ops.usable(images, "train")), checkpoint(runs).dropna(subset=SPENDING)
+    return descend(examples, feasible, PRIVATE_RUN, descent, seed, together=together)
 
 
 def follow(images: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The test ``accuracy`` and ``loss`` of each run after each ``epoch``."""
-    return scoring.evaluate(as_examples(image_ops.usable(images, "test")), models, [*keys, "epoch"]).drop("scored")
+    """The test ``accuracy`` and ``loss`` of each run after each ``epoch``, and its ``seconds`` until then."""
+    examples = as_examples(image_ops.usable(images, "test"))
+    return scoring.evaluate(examples, models, [*keys, "epoch", "seconds"]).drop("scored")
 
 
-def with_epsilon(curves: DataFrame, descent: Descent, delta: float) -> DataFrame:
-    """Add the ``epsilon`` that a private run has spent by the end of each ``epoch``."""
-    steps = F.col("epoch") * descent.steps_per_epoch
-    spent = sampled_gaussian.epsilon_spent(F.lit(descent.sample_rate), steps, "noise_multiplier", delta)
+def with_epsilon(curves: DataFrame, delta: float) -> DataFrame:
+    """Add the ``epsilon`` that a private run, by its ``SPENDING``, has spent at the end of each ``epoch``."""
+    spent = sampled_gaussian.epsilon_spent("sample_rate", F.expr("epoch * steps_per_epoch"), "noise_multiplier", delta)
     return curves.withColumn("epsilon", spent)

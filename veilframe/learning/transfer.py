@@ -130,8 +130,8 @@ def transfer(
     labelled = label_queries(public, teachers, sigma, output, seed)
 
     def teach() -> DataFrame:
-        saved = publish(fit_students(public, labelled, ["dataset"], epochs, recipe), f"{output}/releasable/students")
-        return score_students(public, saved, ["dataset"])
+        students = fit_students(public, labelled, ["dataset"], epochs, recipe).drop("seconds")
+        return score_students(public, publish(students, f"{output}/releasable/students"), ["dataset"])
 
     def account() -> DataFrame:
         blocks = labellings.vote_blocks(labelled, ["dataset"])

@@ -10,7 +10,13 @@ from veilframe.plans.images.ensembles import (
     train_student,
     train_teachers,
 )
-from veilframe.plans.images.gradient_descent import dpsgd_sweep, private_and_plain_training, sgd_sweep, training_sweep
+from veilframe.plans.images.gradient_descent import (
+    dpsgd_sweep,
+    private_and_plain_training,
+    private_batch_tuning,
+    sgd_sweep,
+    training_sweep,
+)
 from veilframe.plans.images.prediction import batch_predict, dp_gradient, ensemble_predict
 from veilframe.plans.images.preparation import (
     channel_stats,
@@ -31,6 +37,7 @@ __all__ = [
     "method_study_run",
     "normalize_features",
     "private_and_plain_training",
+    "private_batch_tuning",
     "resume_teachers",
     "sgd_sweep",
     "stored_ensemble_student",

@@ -1,6 +1,5 @@
 """A grid of teacher ensembles, each with the vote noise that meets several budgets and a student for each."""
 
-import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,7 +79,8 @@ def teacher_student_sweep(
     meets; the summary gives the reason. Each student spends a budget of its own, so release only one of them.
 
     Writes ``private/teachers``, which a restart reuses, ``private/curves`` (sigma to epsilon, as JSON) and
-    ``releasable/students``, and appends the outcomes to ``private/summaries`` and ``private/metrics``.
+    ``releasable/students``, and appends the outcomes to ``private/summaries`` and ``private/metrics``. A run's
+    ``wall_time_s`` is what its own teachers and its student took to train, one after another.
     """
     require_positive(target=min(targets), queries=queries, student_epochs=student_epochs)
     require_delta(delta)
@@ -92,20 +92,24 @@ def teacher_student_sweep(
     viable = planned.where("trainable AND shard_images > 0 AND queries > 0")
 
     def attempt(part: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
-        started, own = time.monotonic(), images.join(viable.where(part), "dataset", "left_semi")
+        own = images.join(viable.where(part), "dataset", "left_semi")
         ensembles, public = concurrently(
             spark,
             lambda: ensure_teachers(own, teacher_folder(output), wanted, part),
             lambda: transfer.public_images(own, queries),
         )
-        ballots = transfer.teacher_labels(public, ensembles.withColumnRenamed("epoch", "teacher_epochs"), CONFIGURATION)
+        ensembles = ensembles.withColumnRenamed("epoch", "teacher_epochs")
+        ballots = transfer.teacher_labels(public, ensembles, CONFIGURATION)
         votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]))
         curves, chosen = _choose_noise(votes, targets, delta)
         answers = votes.join(chosen.select(*_STUDENT, "sigma").dropna().distinct(), CONFIGURATION)
         labels = checkpoint(voting.with_noisy_label(answers, [*CONFIGURATION, "image_id"], seed))
         students = transfer.fit_students(public, labels, _STUDENT, student_epochs, for_students)
-        results = checkpoint(chosen.join(transfer.score_students(public, students, _STUDENT), _STUDENT, "left"))
-        return curves, students, results.withColumn("wall_time_s", F.lit(time.monotonic() - started))
+        scores = transfer.score_students(public, students, [*_STUDENT, "seconds"])
+        teaching = ensembles.groupBy(*CONFIGURATION).agg(F.sum("seconds").alias("teacher_seconds"))
+        results = chosen.join(scores, _STUDENT, "left").join(teaching, CONFIGURATION)
+        wall_time = F.expr("coalesce(teacher_seconds, 0) + coalesce(seconds, 0)")
+        return curves, students.drop("seconds"), checkpoint(results.withColumn("wall_time_s", wall_time))
 
     attempts, failures = isolating_failures(viable.select("dataset", "nb_teachers").distinct(), attempt)
     curves, students, results = (reduce(DataFrame.union, parts) for parts in zip(*attempts))

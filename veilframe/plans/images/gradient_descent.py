@@ -1,17 +1,19 @@
 """Image classifiers trained directly on the training images, with and without differential privacy.
 
 ``model`` is ``linear``, or ``mlp`` for a network with one hidden layer of 128 rectified units. ``store`` may name
-the output folder of ``image_store_load``, to read the images from there. Step sizes are used as given; a private run
-without one gets :func:`veilframe.learning.sweeps.suggested_step_size`. Its records state it as ``lr``, beside the batch
-size and the wall time of the pass that trained it.
+the output folder of ``image_store_load``, to read the images from there.
+
+Every gradient is summed over the cluster, at one Spark job per step. A batch is therefore half a dataset unless a size
+is given, and a private one is drawn at the rate that makes this its expected size. Batch and step sizes are used as
+given; a private run without a step size gets :func:`veilframe.learning.sweeps.suggested_step_size`. A run's records
+state both, and as ``wall_time_s`` its own share of the steps up to its last.
 """
 
 import itertools
-import time
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.accounting.renyi import DELTA
@@ -19,7 +21,7 @@ from veilframe.functions.literals import each_of
 from veilframe.learning import sweeps
 from veilframe.learning.blocks import MODEL_COLUMNS
 from veilframe.learning.private_descent import Descent
-from veilframe.learning.sgd import Recipe
+from veilframe.learning.sgd import BATCHES_PER_EPOCH, Recipe
 from veilframe.operators.voting import CLASSES
 from veilframe.plans.images.preparation import read_images
 from veilframe.runtime import checkpoint, concurrently, output_folder
@@ -28,9 +30,9 @@ from veilframe.sources.store import folder_name, publish
 from veilframe.validation import require_choice, require_positive
 
 HIDDEN_UNITS = {"linear": 0, "mlp": 128}
-BATCH_SIZE, STEP_SIZE, SAMPLE_RATE = 128, 0.01, 0.1
+STEP_SIZE, SAMPLE_RATE = 0.1, 1 / BATCHES_PER_EPOCH
 
-_ONLY_RECORDED = ("reason", "batch_size", "lr", "wall_time_s", "delta")
+_ONLY_RECORDED = ("reason", "batch_size", "lr", "wall_time_s", "delta", "final_loss")
 
 
 def _hidden_units(model: str) -> int:
@@ -38,39 +40,44 @@ def _hidden_units(model: str) -> int:
     return HIDDEN_UNITS[model]
 
 
-def _curves(described: DataFrame, train: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The learning curves of all datasets that ``train`` gets through, and the datasets with the ``reason`` if not."""
+def _if_given(batch_size: int | None) -> list[int]:
+    return [] if batch_size is None else [batch_size]
+
 
-    def attempt(chosen: Column) -> DataFrame:
-        started = time.monotonic()
-        return checkpoint(train(described.where(chosen))).withColumn("wall_time_s", F.lit(time.monotonic() - started))
+def _curves(planned: DataFrame, train: Callable[[DataFrame], DataFrame], *parts: str) -> tuple[DataFrame, DataFrame]:
+    """The learning curves of all that ``train`` gets through, and the ``planned`` rows with the ``reason`` if not.
 
-    curves, failures = sweeps.isolating_failures(described.where("trainable").select("dataset"), attempt)
+    If something fails, the rows that are equal in ``parts`` fail together.
+    """
+    trainable = planned.where("trainable").select(*parts).distinct()
+    curves, failures = sweeps.isolating_failures(trainable, lambda chosen: checkpoint(train(planned.where(chosen))))
     unfit = F.when(~F.col("trainable"), "needs training and test images of one size")
-    explained = described.join(failures, "dataset", "left").withColumn("reason", F.coalesce("reason", unfit))
+    explained = planned.join(failures, list(parts), "left").withColumn("reason", F.coalesce("reason", unfit))
     return reduce(DataFrame.union, curves), explained
 
 
 def _outcomes(planned: DataFrame, curves: DataFrame, run: list[str], *figures: str) -> DataFrame:
     """One row per planned run. A run that was never trained, or whose loss is no longer finite, has failed."""
     figures += ("max_by(accuracy, epoch) AS final_accuracy", "max(accuracy) AS best_accuracy")
+    figures += ("max_by(loss, epoch) AS final_loss",)
     trained = curves.groupBy(*run).agg(
         F.expr(f"if(max(loss) < double('infinity'), struct({', '.join(figures)}), NULL) AS figures"),
         F.max("step_size").alias("lr"),
-        F.max("wall_time_s").alias("wall_time_s"),
+        F.max("seconds").alias("wall_time_s"),
     )
     reason = "CASE WHEN lr IS NULL THEN 'no noise meets the target' WHEN figures IS NULL THEN 'the loss diverged' END"
     return checkpoint(
         planned.join(trained, run, "left").selectExpr(
-            *[*run, "train_images", "test_images", "if(figures IS NULL, 'FAIL', 'OK') AS status", "figures.*"],
-            *[f"coalesce(reason, {reason}) AS reason", "batch_size", "lr", "wall_time_s"],
+            *dict.fromkeys([*run, "batch_size", "train_images", "test_images"]),
+            *["if(figures IS NULL, 'FAIL', 'OK') AS status", "figures.*"],
+            *[f"coalesce(reason, {reason}) AS reason", "lr", "wall_time_s"],
         )
     )
 
 
 def _record(outcomes: DataFrame, curves: DataFrame, method: str, model: str, output: str, delta: float = DELTA) -> None:
     """Write a log per trained run, a metrics record per finished run, and a summary line per planned run."""
-    budget = [F.concat(F.lit("eps"), "target_eps")] if method == "dpsgd" else []
+    budget = [F.concat(F.lit("eps"), "target_eps", F.lit("_b"), "batch_size")] if method == "dpsgd" else []
     logs = curves.withColumn("run", F.concat_ws("_", folder_name("dataset"), F.concat(F.lit("e"), "epochs"), *budget))
     runs, folder = outcomes.withColumns({"model": F.lit(model), "method": F.lit(method)}), f"{output}/{method}_{model}"
     concurrently(
@@ -89,7 +96,7 @@ def sgd_sweep(
     datasets: tuple[str, ...] = (),
     model: str = "linear",
     epochs: tuple[int, ...] = (10, 50, 100),
-    batch_size: int = BATCH_SIZE,
+    batch_size: int | None = None,
     step_size: float = STEP_SIZE,
 ) -> DataFrame:
     """Measure what accuracy each dataset allows without privacy, after each number of epochs.
@@ -109,13 +116,35 @@ def sgd_sweep(
             .withColumns({"epsilon": F.lit(None).cast("double"), "step_size": F.lit(float(step_size))})
         )
 
-    curves, described = _curves(sweeps.describe_datasets(images), train)
-    planned = described.select("*", each_of(epochs).alias("epochs"), F.lit(batch_size).alias("batch_size"))
+    curves, described = _curves(sweeps.describe_datasets(images), train, "dataset")
+    used = F.coalesce(F.lit(batch_size), F.ceil(F.col("train_images") / BATCHES_PER_EPOCH))
+    planned = described.select("*", each_of(epochs).alias("epochs"), used.alias("batch_size"))
     outcomes = _outcomes(planned, curves, ["dataset", "epochs"])
     _record(outcomes, curves, "sgd", model, output_folder(spark, output))
     return outcomes.drop(*_ONLY_RECORDED)
 
 
+def _private_runs(
+    images: DataFrame, planned: DataFrame, train: Callable[[DataFrame], DataFrame], delta: float, *parts: str
+) -> tuple[DataFrame, DataFrame]:
+    """The outcomes of the ``planned`` runs, whose models ``train`` gives, and their learning curves."""
+
+    def follow(chosen: DataFrame) -> DataFrame:
+        return sweeps.with_epsilon(sweeps.follow(images, train(chosen), sweeps.PRIVATE_RUN), delta)
+
+    curves, explained = _curves(planned, follow, *parts)
+    outcomes = _outcomes(
+        explained,
+        curves,
+        sweeps.PRIVATE_SETTING,
+        "max(sample_rate) AS sample_rate",
+        "epochs * max(steps_per_epoch) AS n_steps",
+        "max(noise_multiplier) AS noise_multiplier",
+        "max(epsilon) AS achieved_eps",
+    )
+    return outcomes.withColumn("delta", F.lit(delta)), curves
+
+
 def dpsgd_sweep(
     spark: SparkSession,
     tables: str,
@@ -126,6 +155,7 @@ def dpsgd_sweep(
     model: str = "linear",
     epochs: tuple[int, ...] = (10, 50, 100),
     targets: tuple[float, ...] = (1.0, 4.0, 8.0),
+    batch_size: int | None = None,
     sample_rate: float = SAMPLE_RATE,
     step_size: float | None = None,
     clip_norm: float = 1.0,
@@ -135,33 +165,55 @@ def dpsgd_sweep(
     """Measure the accuracy of clipped, noisy training over a grid of datasets, epochs and budgets.
 
     Logs, metrics and summaries go under ``dpsgd_<model>``. Each run spends a budget of its own. A batch is expected to
-    hold ``sample_rate`` of the training images. A run that fails is recorded with its reason, and the others go on.
+    hold ``batch_size`` training images or, without one, ``sample_rate`` of them. A run that fails is recorded with its
+    reason, and the others go on.
     """
-    require_positive(epochs=min(epochs), target=min(targets))
     descent = Descent(CLASSES, _hidden_units(model), sample_rate, clip_norm)
     images = read_images(spark, tables, datasets, store)
+    planned = sweeps.plan_private(sweeps.describe_datasets(images), epochs, targets, descent, _if_given(batch_size))
+    train = partial(sweeps.train_private, images, descent=descent, step_size=step_size, delta=delta, seed=seed)
+    outcomes, curves = _private_runs(images, planned, train, delta, "dataset")
+    _record(outcomes, curves, "dpsgd", model, output_folder(spark, output), delta)
+    return outcomes.drop(*_ONLY_RECORDED).withColumn("n_steps", F.col("n_steps").cast("int"))
 
-    def train(described: DataFrame) -> DataFrame:
-        models = sweeps.train_private(images, described, epochs, targets, descent, step_size, delta, seed)
-        return sweeps.with_epsilon(sweeps.follow(images, models, sweeps.PRIVATE_RUN), descent, delta)
-
-    curves, described = _curves(sweeps.describe_datasets(images), train)
-    planned = (
-        described.withColumn("epochs", each_of(epochs))
-        .withColumn("target_eps", each_of(map(float, targets)))
-        .withColumn("batch_size", F.round(F.col("train_images") * sample_rate).cast("bigint"))
-    )
-    outcomes = _outcomes(
-        planned,
-        curves,
-        ["dataset", "epochs", "target_eps"],
-        f"double({sample_rate!r}) AS sample_rate",
-        f"epochs * {descent.steps_per_epoch} AS n_steps",
-        "max(noise_multiplier) AS noise_multiplier",
-        "max(epsilon) AS achieved_eps",
-    ).withColumn("delta", F.lit(delta))
+
+def private_batch_tuning(
+    spark: SparkSession,
+    tables: str,
+    *,
+    output: str | None = None,
+    store: str | None = None,
+    datasets: tuple[str, ...] = (),
+    model: str = "linear",
+    batch_sizes: tuple[int, ...] = (128, 512, 2048),
+    step_size: float = 0.01,
+    epochs: int = 10,
+    clip_norm: float = 1.0,
+    epsilon: float = 4.0,
+    delta: float = DELTA,
+    seed: str | None = None,
+) -> DataFrame:
+    """Train privately at several batch sizes under one budget, to choose one by its accuracy and its time.
+
+    A small batch needs less noise per step but many more steps. So that the times show this, the runs share only the
+    cached images, and each takes its steps alone. Logs, metrics and summaries go under ``dpsgd_<model>``. A run that
+    fails has null figures and its reason in the summary, and the others go on.
+    """
+    if not batch_sizes:
+        raise ValueError("name at least one batch size")
+    descent = Descent(CLASSES, _hidden_units(model), clip_norm=clip_norm)
+    images = read_images(spark, tables, datasets, store)
+    planned = sweeps.plan_private(sweeps.describe_datasets(images), [epochs], [epsilon], descent, batch_sizes)
+
+    def train(chosen: DataFrame) -> DataFrame:
+        return sweeps.train_private(images, chosen, descent, step_size, delta, seed, together=False)
+
+    outcomes, curves = _private_runs(images, planned, train, delta, "dataset", "batch_size")
     _record(outcomes, curves, "dpsgd", model, output_folder(spark, output), delta)
-    return outcomes.drop(*_ONLY_RECORDED)
+    return outcomes.where("train_images > 0 AND test_images > 0").selectExpr(
+        *["dataset", "batch_size", "train_images", "sample_rate", "n_steps", "noise_multiplier", "achieved_eps"],
+        *["final_loss AS test_loss", "final_accuracy AS test_accuracy"],
+    )
 
 
 def training_sweep(
@@ -175,7 +227,7 @@ def training_sweep(
     datasets: tuple[str, ...] = (),
     epochs: tuple[int, ...] = (10, 50, 100),
     targets: tuple[float, ...] = (1.0, 4.0, 8.0),
-    batch_size: int = BATCH_SIZE,
+    batch_size: int | None = None,
     step_size: float = STEP_SIZE,
     sample_rate: float = SAMPLE_RATE,
     private_step_size: float | None = None,
@@ -183,7 +235,7 @@ def training_sweep(
 ) -> DataFrame:
     """Run the sweeps of the chosen methods for each of the chosen models, and return all outcomes in one table."""
     by_method = {
-        "sgd": partial(sgd_sweep, batch_size=batch_size, step_size=step_size),
+        "sgd": partial(sgd_sweep, step_size=step_size),
         "dpsgd": partial(dpsgd_sweep, targets=targets, sample_rate=sample_rate, step_size=private_step_size, seed=seed),
     }
     chosen = list(itertools.product(methods, models))
@@ -193,7 +245,7 @@ def training_sweep(
     shared = {"output": output_folder(spark, output), "store": store, "datasets": datasets, "epochs": epochs}
     outcomes = []
     for method, model in chosen:
-        rows = by_method[method](spark, tables, model=model, **shared)
+        rows = by_method[method](spark, tables, model=model, batch_size=batch_size, **shared)
         outcomes.append(rows.select(F.lit(method).alias("method"), F.lit(model).alias("model"), "*"))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), outcomes)
 
@@ -209,9 +261,9 @@ def private_and_plain_training(
     plain_epochs: int = 20,
     private_epochs: int = 25,
     epsilon: float = 4.0,
-    batch_size: int = BATCH_SIZE,
+    batch_size: int | None = None,
     step_size: float = STEP_SIZE,
-    sample_rate: float = 0.5,
+    sample_rate: float = SAMPLE_RATE,
     private_step_size: float | None = None,
     clip_norm: float = 1.0,
     delta: float = DELTA,
@@ -225,11 +277,11 @@ def private_and_plain_training(
     descent = Descent(CLASSES, recipe.hidden, sample_rate, clip_norm)
     images = read_images(spark, tables, datasets, store)
     described = sweeps.describe_datasets(images)
-    private_grid = [private_epochs], [epsilon]
+    planned = sweeps.plan_private(described, [private_epochs], [epsilon], descent, _if_given(batch_size))
     plain, private = concurrently(
         spark,
         lambda: sweeps.train_plain(images, described, plain_epochs, recipe),
-        lambda: sweeps.train_private(images, described, *private_grid, descent, private_step_size, delta, seed),
+        lambda: sweeps.train_private(images, planned, descent, private_step_size, delta, seed),
     )
     models = plain.withColumns({"method": F.lit("sgd"), "epochs": F.lit(plain_epochs)}).unionByName(
         private.withColumn("method", F.lit("dpsgd")), allowMissingColumns=True
@@ -237,8 +289,8 @@ def private_and_plain_training(
     finished = models.where("epoch = epochs").select("dataset", "method", "epoch", *MODEL_COLUMNS)
     publish(finished.hint("rebalance"), f"{output_folder(spark, output)}/models")
     return (
-        sweeps.follow(images, models, ["dataset", "method", "noise_multiplier"])
-        .transform(sweeps.with_epsilon, descent, delta)
+        sweeps.follow(images, models, ["dataset", "method", *sweeps.SPENDING])
+        .transform(sweeps.with_epsilon, delta)
         .join(described.select("dataset", "train_images"), "dataset")
         .selectExpr("dataset", "method", "epoch", "train_images", "accuracy", "epsilon AS epsilon_spent")
     )

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from veilframe.operators.experiments import latest
 from veilframe.plans.images.ensemble_sweep import teacher_student_sweep
-from veilframe.plans.images.gradient_descent import BATCH_SIZE, SAMPLE_RATE, STEP_SIZE, dpsgd_sweep, sgd_sweep
+from veilframe.plans.images.gradient_descent import dpsgd_sweep, sgd_sweep
 from veilframe.plans.runs.records import load_study
 from veilframe.runtime import concurrently, output_folder
 
 
+def _given(**settings: object) -> dict:
+    return {name: value for name, value in settings.items() if value is not None}
+
+
 def method_study_run(
     spark: SparkSession,
     tables: str,
@@ -20,17 +24,17 @@ def method_study_run(
     epochs: tuple[int, ...] = (50, 100),
     teachers: tuple[int, ...] = (50, 100, 200),
     targets: tuple[float, ...] = (1.0, 4.0, 8.0),
-    batch_size: int = BATCH_SIZE,
-    step_size: float = STEP_SIZE,
-    sample_rate: float = SAMPLE_RATE,
+    batch_size: int | None = None,
+    step_size: float | None = None,
+    private_batch_size: int | None = None,
     private_step_size: float | None = None,
     study_id: int = 0,
     seed: str | None = None,
 ) -> DataFrame:
     """Train plainly, with noisy gradients and through teachers, and report the accuracy points that privacy costs.
 
-    ``batch_size`` and ``step_size`` apply to the plain runs and the teachers. Noisy gradients need large batches and
-    long steps, so they have ``sample_rate`` and ``private_step_size``.
+    A given ``batch_size`` or ``step_size`` applies to all three, and otherwise each sweep has its own. Noisy gradients
+    do best with large batches and long steps, so ``private_batch_size`` and ``private_step_size`` can set theirs apart.
 
     Each sweep leaves its summaries and metrics in the study's folder, ``output``, failed runs too. They are loaded into
     its ``run_results`` table, which the comparison and interpolation jobs can read. The report is made from that table
@@ -38,10 +42,10 @@ def method_study_run(
     """
     study = output_folder(spark, output)
     inputs, private = {"store": store, "datasets": datasets}, {"targets": targets, "seed": seed}
-    plain = {"output": study, "epochs": epochs, "batch_size": batch_size, "step_size": step_size}
-    noisy = {"output": study, "epochs": epochs, "sample_rate": sample_rate, "step_size": private_step_size}
+    plain = _given(output=study, epochs=epochs, batch_size=batch_size, step_size=step_size)
+    noisy = plain | _given(batch_size=private_batch_size, step_size=private_step_size)
     taught = {"output": f"{study}/ensemble", "teachers": teachers, "teacher_epochs": epochs}
-    taught |= {"teacher_batch_size": batch_size, "teacher_step_size": step_size}
+    taught |= _given(teacher_batch_size=batch_size, teacher_step_size=step_size)
     concurrently(
         spark,
         lambda: sgd_sweep(spark, tables, **inputs, **plain),

@@ -19,7 +19,7 @@ _ROSTER_SCHEMA = (
     "dataset string, nb_teachers int, teacher_no int, epoch int, "
     "examples bigint, first_id bigint, last_id bigint, digest bigint"
 )
-TEACHER_SCHEMA = f"{_ROSTER_SCHEMA}, {MODEL_SCHEMA}"
+TEACHER_SCHEMA = f"{_ROSTER_SCHEMA}, seconds double, {MODEL_SCHEMA}"
 
 
 def _is_whole() -> Column:
@@ -42,10 +42,13 @@ def load_teachers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_models(roster: DataFrame, folder: str) -> DataFrame:
-    """Add each listed teacher's model, and how many ``saved_models`` it has. A missing one fails the read."""
-    saved = load_teachers(roster.sparkSession, folder)
-    identity = saved.drop(*MODEL_COLUMNS).columns
-    once = saved.groupBy(*identity).agg(F.first(F.struct(*MODEL_COLUMNS)).alias("model"), F.count("*").alias("n"))
+    """Add each listed teacher's model, the ``seconds`` of its training, and how many ``saved_models`` it has.
+
+    A missing one fails the read.
+    """
+    saved, added = load_teachers(roster.sparkSession, folder), ["seconds", *MODEL_COLUMNS]
+    identity = saved.drop(*added).columns
+    once = saved.groupBy(*identity).agg(F.first(F.struct(*added)).alias("model"), F.count("*").alias("n"))
     complaint = F.format_string("teacher %d of %s is missing or unreadable", "teacher_no", "dataset")
     return (
         roster.join(once, identity, "left")

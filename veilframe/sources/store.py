@@ -148,15 +148,19 @@ def read_batches(
 
 
 @contextmanager
-def scratch_parts(df: DataFrame, part: str) -> Iterator[Callable[[int], DataFrame]]:
-    """Lay ``df`` out by the integer column ``part`` for the length of a ``with`` block; gives a reader of one part.
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that computes a DataFrame once into a table, which lasts to the end of the ``with`` block.
 
-    The files are in a new folder inside the shared one, which is removed afterwards.
+    Unlike a checkpoint, such a table is columnar and frees its disk at a known time. The files are in a new folder
+    inside the shared one.
     """
-    spark = df.sparkSession
     with _new_folder(spark, f"{shared_folder(spark)}/scratch") as folder:
-        df.hint("rebalance", part).write.partitionBy(part).parquet(f"{folder}/rows")
-        yield lambda number: spark.read.schema(df.drop(part).schema).parquet(f"{folder}/rows/{part}={number}")
+
+        def keep(df: DataFrame) -> DataFrame:
+            df.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+            return _read_like(df, path, "parquet")
+
+        yield keep
 
 
 def folder_name(value: str | Column) -> Column:

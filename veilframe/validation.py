@@ -13,10 +13,10 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"the table lacks the columns {missing}; it has {df.columns}")
 
 
-def require_positive(**values: float) -> None:
-    """Refuse values that are not finite and above zero."""
+def require_positive(**values: float | None) -> None:
+    """Refuse values that are not finite and above zero. None is a setting that was not given."""
     for name, value in values.items():
-        if not 0 < value < math.inf:
+        if value is not None and not 0 < value < math.inf:
             raise ValueError(f"{name} must be positive and finite, got {value}")
 
 
