@@ -15,10 +15,10 @@ from veilframe.plans import census, images, runs
 from veilframe.plans.census.preparation import EXPORT_HEADER
 from veilframe.runtime import local_table
 from veilframe.sources import run_files, store
+from veilframe.sources.csv_files import read_csv
 from veilframe.sources.csv_lines import parse_csv_lines
 from veilframe.sources.image_store import load_images
 from veilframe.sources.quarantine import read_load
-from veilframe.sources.tables import read_csv
 
 
 def parse(spark, lines, schema):
@@ -72,7 +72,7 @@ def test_census_load_quarantines_with_file_and_line_and_can_be_rerun(spark, make
 
 def test_csv_files_with_inferred_types(spark, tmp_path):
     (tmp_path / "people.csv").write_text('Marital Status,Age\n"a ""b"", c",30\nx,\n')
-    assert_rows(read_csv(spark, str(tmp_path)), [('a "b", c', 30), ("x", None)])
+    assert_rows(read_csv(spark, str(tmp_path)).rows, [('a "b", c', 30), ("x", None)])
 
 
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, output):

@@ -13,7 +13,7 @@ from veilframe.plans.census.audits import (
     minimal_generalization,
     sensitive_distribution,
 )
-from veilframe.plans.census.exports import census_file_audit
+from veilframe.plans.census.exports import census_file_audit, csv_table_audit
 from veilframe.plans.census.income import dpsgd_logistic, logistic_descent, logistic_gradient, rdp_gradient_descent
 from veilframe.plans.census.preparation import (
     census_csv_load,
@@ -38,6 +38,7 @@ __all__ = [
     "approx_uniqueness_scan",
     "census_csv_load",
     "census_file_audit",
+    "csv_table_audit",
     "differencing_mean",
     "differencing_sum",
     "dpsgd_logistic",

@@ -1,11 +1,15 @@
-"""Auditing census exports where they lie, as CSV files."""
+"""Auditing exports where they lie, as CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.functions.coarsen import zero_digits
+from veilframe.functions.literals import quoted
+from veilframe.operators import anonymity
 from veilframe.plans.census.layout import SENSITIVE
 from veilframe.plans.census.preparation import EXPORT_HEADER, EXPORT_SCHEMA
 from veilframe.runtime import output_folder
+from veilframe.sources.csv_files import read_csv
 from veilframe.sources.csv_lines import parse_csv_lines
 from veilframe.sources.store import publish
 from veilframe.validation import require_columns
@@ -56,3 +60,47 @@ def census_file_audit(
         )
     )
     return publish(report, f"{output_folder(spark, output)}/file_audit")
+
+
+def csv_table_audit(
+    spark: SparkSession,
+    tables: str,
+    *,
+    output: str | None = None,
+    pattern: str = "*.csv",
+    separator: str = ",",
+    qis: tuple[str, ...] = (),
+    digits: tuple[str, ...] = (),
+    sensitive: str | None = None,
+    ks: tuple[int, ...] = (3, 7),
+) -> DataFrame:
+    """Tell what columns a headed CSV export of any layout has, and how anonymous and diverse it is.
+
+    ``tables`` is one file, or a folder of files like ``pattern`` that together are one table. Classes are formed by the
+    columns ``qis``, and an entry of ``digits`` such as ``age=1`` first zeroes that many digits before the decimal
+    point, toward zero. Numbers compare by value and text exactly. Run it without these to see the columns.
+
+    Writes ``table_audit``, whose one row is named after the file or folder.
+    """
+    table = read_csv(spark, tables, pattern, separator)
+    levels = {name: int(level) for name, _, level in (entry.rpartition("=") for entry in digits)}
+    require_columns(table.rows, [*qis, *([] if sensitive is None else [sensitive])])
+    if unfit := sorted(name for name in levels if name not in qis or name not in table.number_columns):
+        raise ValueError(f"only quasi-identifiers that hold numbers can lose digits, which {unfit} are not")
+
+    # The audit has columns of its own, so the file's go by their positions.
+    coarse = {
+        f"qi_{position}": zero_digits(quoted(name), levels[name]) if name in levels else F.col(quoted(name))
+        for position, name in enumerate(qis)
+    }
+    secret = F.lit(None) if sensitive is None else F.col(quoted(sensitive))
+    people = table.rows.select(*coarse.values(), secret).toDF(*coarse, "secret")
+    figures = anonymity.audit(people, {"chosen": list(coarse)}, "secret", ks).drop("view")
+    report = figures.select(
+        F.lit(tables.rstrip("/").rpartition("/")[2]).alias("table_name"),
+        F.lit(table.records).cast("bigint").alias("records"),
+        F.lit(table.rows.columns).cast("array<string>").alias("column_names"),
+        F.lit(table.number_columns).cast("array<string>").alias("number_columns"),
+        "*",
+    )
+    return publish(report, f"{output_folder(spark, output)}/table_audit")

@@ -59,12 +59,3 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file but accepts a pattern that matches it.
     return reader.parquet(f"{tables}/{{{name}.parquet}}")
-
-
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read headed CSV files with doubled inner quotes; blank fields are null.
-
-    Without a ``schema`` the types are inferred, which costs an extra pass. A malformed record fails the read;
-    :mod:`veilframe.sources.csv_lines` sets such records aside instead.
-    """
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, escape='"', mode="FAILFAST")
