@@ -38,6 +38,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_rows(*columns: np.ndarray) -> list[np.ndarray]:
+    """The columns with each row once, sorted."""
+    order = np.lexsort(columns[::-1])
+    order = order[run_offsets(*(column[order] for column in columns))[:-1]]
+    return [column[order] for column in columns]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes total at most ``limit``. A larger element gets a slice to itself."""
     offsets, start = offsets_of(sizes), 0
@@ -89,6 +96,25 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+class SortedHashes:
+    """A sorted array of hashes. They are uniform, so their leading bits tell where to start looking."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 1
+        self.missing, self._shift = len(hashes), 64 - bits
+        self._hashes = np.append(hashes, np.uint64(2**64 - 1))
+        self._starts = np.searchsorted(hashes, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each hash, or ``missing``."""
+        positions = self._starts[(hashes >> self._shift).view(np.int64)].astype(np.intp)
+        pending = np.flatnonzero(self._hashes[positions] < hashes)
+        while len(pending):
+            positions[pending] += 1
+            pending = pending[self._hashes[positions[pending]] < hashes[pending]]
+        return np.where(self._hashes[positions] == hashes, positions, self.missing)
+
+
 def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the least by its upper half; the leftmost in a tie."""
     least = hashes & ~np.uint64(POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)

@@ -1,9 +1,10 @@
 """The Spark side that all text operators share: naming documents, fetching their texts, and running kernels."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, LongType
@@ -11,7 +12,10 @@ from pyspark.sql.types import DataType, LongType
 from veilframe import runtime
 from veilframe.functions.literals import quoted
 from veilframe.llm.texts import BLOCK_BYTES, blocks, cut_out
-from veilframe.runtime import checkpoint, fits_broadcast, spread_if_narrow
+from veilframe.runtime import checkpoint, fits_broadcast, spread, spread_if_narrow
+from veilframe.sources.store import scratch_tables
+
+Keep = Callable[[DataFrame], DataFrame]
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A broadcast row of 32 bytes carries 64 bits of a sieve.
@@ -45,15 +49,41 @@ def identified_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return text_rows(one_row_per_id(rows.where("doc_id IS NOT NULL")))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: bool) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, and have Spark drop the shuffle files behind it now rather than at some garbage collection."""
-    conf = df.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _setting(df.sparkSession, _DROP_SHUFFLE_FILES, True):
         return checkpoint(df.select("*"))
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def settle_by(df: DataFrame, key: str) -> DataFrame:
+    """:func:`settle` ``df`` partitioned by ``key``. Such tables meet on that key without another shuffle.
+
+    A checkpoint remembers its partitioning only if its plan was not adaptive.
+    """
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", False):
+        return settle(spread(df, key).sortWithinPartitions(key))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like :func:`settle`, whose tables free their own disk too at the end of the ``with`` block."""
+    with scratch_tables(spark) as write:
+
+        def keep(df: DataFrame) -> DataFrame:
+            with _setting(spark, _DROP_SHUFFLE_FILES, True):
+                return write(df)
+
+        yield keep
 
 
 def sift(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -106,6 +106,13 @@ def spaced_words(texts: pa.Array) -> Words:
     return find_words(lowered, offsets, (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4))
 
 
+def with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Blocks of rows, each with the :func:`spaced_words` of its ``text``."""
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            yield batch[block], spaced_words(batch["text"][block])
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
