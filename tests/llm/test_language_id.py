@@ -1,18 +1,30 @@
 """Language identification."""
 
+import math
+import random
+import re
+import string
 import sys
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, prose
 from tests.support import assert_rows, by_key, read_rows
-from veilframe.llm import jobs
-from veilframe.llm.kneser_ney import CharacterModels
+from veilframe.llm import jobs, kneser_ney
+from veilframe.llm.kneser_ney import CharacterModels, gram_slices
 from veilframe.llm.language_id import identify_languages, train_language_model
 from veilframe.runtime import local_table
 
+LABELLED = "text string, lang string"
+
 
 @pytest.fixture(scope="module")
 def model(spark, small):
@@ -32,6 +44,83 @@ def test_kneser_ney_by_hand():
     assert np.exp(models.log_probabilities(as_grams("ab", "cc", "az", "zb"))[0]) == pytest.approx(expected, rel=1e-5)
 
 
+def plain_grams(text):
+    padded = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [padded[at : at + 4] for at in range(len(padded) - 3)]
+
+
+def plain_model(counts):
+    """Kneser-Ney on a dictionary of equally long grams, as a function from a gram to its probability."""
+    if "" in counts:
+        return lambda gram: 1 / (sys.maxunicode + 1)
+    shorter, sizes = plain_model(Counter(gram[1:] for gram in counts)), Counter(counts.values())
+    discount = (sizes[1] + 1) / (sizes[1] + 1 + 2 * (sizes[2] + 1))
+
+    def probability(gram):
+        if followers := [count for other, count in counts.items() if other[:-1] == gram[:-1]]:
+            return (max(counts[gram] - discount, 0) + discount * len(followers) * shorter(gram[1:])) / sum(followers)
+        return shorter(gram[1:])
+
+    return probability
+
+
+def plain_cross_entropy(probability, text):
+    return -sum(math.log(probability(gram)) for gram in plain_grams(text)) / max(len(plain_grams(text)), 1)
+
+
+@given(st.lists(st.text("abAé語 .7\0", max_size=30), min_size=1, max_size=5), st.sampled_from([1, 7, 2**18]))
+def test_cross_entropies_are_those_of_a_dictionary_model_wherever_the_slices_end(texts, slice_bytes):
+    counts = Counter(plain_grams(f"abba {texts[0]}"))
+    models = CharacterModels(np.zeros(len(counts), int), as_grams(*counts), np.array(list(counts.values())))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kneser_ney, "SLICE_BYTES", slice_bytes)
+        entropies, lengths = models.cross_entropies(pa.array(texts))
+        assert sum(part.counts.sum() for part in gram_slices(pa.array(texts), 4)) == sum(lengths)
+    assert lengths.tolist() == [len(plain_grams(text)) for text in texts]
+    assert entropies[:, 0] == pytest.approx([plain_cross_entropy(plain_model(counts), text) for text in texts])
+
+
+def invented_language(number, count, seed):
+    """Texts in a made-up language, whose words are of its own sixty syllables."""
+    own, draw = random.Random(number), random.Random(f"{number} {seed}")
+    syllables = ["".join(own.choices(string.ascii_lowercase, k=own.randint(2, 3))) for _ in range(60)]
+    return [" ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(30)) for _ in range(count)]
+
+
+def test_a_trained_model_is_the_dictionary_model_of_all_its_texts(spark, corpus):
+    training = {name: invented_language(name, 5, "train") for name in "xyz"}
+    table = local_table(spark, [(text, name) for name, own in training.items() for text in own], LABELLED)
+    plain = {name: plain_model(Counter(sum(map(plain_grams, own), []))) for name, own in training.items()}
+    texts = [text for name in "wxyz" for text in invented_language(name, 2, "test")]
+    found = identify_languages(corpus(texts), train_language_model(table))["doc_id", "cross_entropy", "lang_pred"]
+    best = (min((plain_cross_entropy(own, text), name) for name, own in plain.items()) for text in texts)
+    assert_rows(found, [(number, *pair) for number, pair in enumerate(best)], 1e-6)
+
+
+def test_small_languages_hold_their_own_among_many_large_ones(spark, corpus):
+    rows = [(text, str(n)) for n in range(40) for text in invented_language(n, 15 if n < 10 else 300, "train")]
+    texts = {100 * n + at: text for n in range(10) for at, text in enumerate(invented_language(n, 20, "test"))}
+    model = train_language_model(local_table(spark, rows, LABELLED), sample_bytes=40 * 30_000)
+    found = identify_languages(corpus(texts), model).select("doc_id", "lang_pred", "rejected")
+    assert_rows(found, [(doc_id, str(doc_id // 100), False) for doc_id in texts])
+
+
+def test_a_dozen_texts_are_enough_to_reject_another_script(spark, corpus):
+    rows = [(text, name) for name in "xy" for text in invented_language(name, 6, "train")]
+    texts = corpus([*invented_language("x", 1, "test"), "Это совсем другой язык"])
+    found = identify_languages(texts, train_language_model(local_table(spark, rows, LABELLED)))
+    assert_rows(found.select("doc_id", "rejected"), [(0, False), (1, True)])
+
+
+def test_a_very_long_text_is_scored_in_bounded_memory(model):
+    text = pa.array([prose(2000, 1) * 800])
+    tracemalloc.start()
+    _, (length,) = model.models.cross_entropies(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert length > 10**7 and peak < 40 * 2**20
+
+
 @pytest.mark.parametrize("context", [" th", "eau", "qqq"])
 def test_probabilities_sum_to_one_over_all_characters(model, context):
     grams = np.repeat(as_grams(context + " "), sys.maxunicode + 1, axis=0)
@@ -68,6 +157,13 @@ def test_odd_rows(odd_docs, model):
     assert_rows(found.where("lang_pred = 'und'"), [(doc_id, "und", 0.0, None, True) for doc_id in (1, 2, 3)])
 
 
+def test_the_stage_learns_from_odd_labelled_rows(spark, odd_docs):
+    labelled = odd_docs.withColumn("lang", F.expr("CASE WHEN doc_id < 0 THEN 'x' WHEN doc_id != 7 THEN 'y' END"))
+    kept = jobs.drop_unknown_languages(spark, labelled, "no tables")
+    assert kept.columns == odd_docs.columns
+    assert_rows(kept.where("NOT doc_id <=> 6").select("doc_id"), zip([-9, 4, 5, 5, 7, 2**40, None]))
+
+
 def test_ties_and_training_on_next_to_nothing(spark, corpus, odd_docs):
     rows = [("same", "y"), ("same", "x"), ("same", "x"), (None, "z"), ("123", "z"), ("other", None)]
     tied = train_language_model(local_table(spark, rows, "text string, lang string"))

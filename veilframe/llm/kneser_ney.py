@@ -1,41 +1,29 @@
-"""Interpolated Kneser-Ney character models (Chen and Goodman 1998) of several languages, in sorted hash arrays."""
+"""Interpolated Kneser-Ney character models (Chen and Goodman 1998), each language's in its own sorted hash arrays."""
 
+import codecs
 import sys
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from veilframe.llm.arrays import GOLDEN, mix, ranges
-from veilframe.llm.texts import code_points, translate
+from veilframe.llm.arrays import GOLDEN, SortedHashes, mix, owners, run_offsets
+from veilframe.llm.texts import flat_bytes, translate
 
-_SPACE = ord(" ")
+# Texts are read in slices of this size, so their length does not change the memory needed.
+SLICE_BYTES = 2**18
+_PADDING, _SPACE = 0, ord(" ")
 _UNSEEN = 1 / (sys.maxunicode + 1)
 
 
 def _symbol(character: str) -> int:
-    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _SPACE
-
-
-def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All runs of ``order`` symbols as rows, the first row of each text, and the rows that straddle a text's end.
-
-    The symbols are letters and marks in lower case, with one space for whatever lies between words. Each text is padded
-    with spaces, so every letter and every word's end is the last symbol of one row.
-    """
-    padding = np.full(len(texts), order - 1)
-    points, offsets = code_points(pc.binary_join_element_wise(" " * (order - 1), texts.cast(pa.string()), " ", ""))
-    symbols = translate(points, _symbol)
-    stays = symbols != _SPACE
-    stays[1:] |= symbols[:-1] != _SPACE
-    stays[ranges(offsets[:-1], padding)] = True
-    positions = np.flatnonzero(stays)
-    offsets = np.searchsorted(positions, offsets)
-    grams = sliding_window_view(np.pad(symbols[positions], (0, order - 1), constant_values=_SPACE), order)
-    return grams, offsets[:-1], ranges(offsets[1:] - padding, padding)
+    if unicodedata.category(character)[0] in "LM":
+        return ord(character.lower()[0])
+    return _PADDING if ord(character) == _PADDING else _SPACE
 
 
 def hash_grams(grams: np.ndarray) -> np.ndarray:
@@ -47,30 +35,50 @@ def hash_grams(grams: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
-class SortedHashes:
-    """A sorted array of hashes. They are uniform, so their leading bits tell where to start looking."""
+class GramSlice:
+    """The distinct ``grams`` of a run of ``symbols`` as rows, and their ``counts``. None of them ends in padding."""
+
+    def __init__(self, symbols: np.ndarray, order: int, pads_before: int):
+        grams = sliding_window_view(np.maximum(symbols, _SPACE), order)
+        pads = np.flatnonzero(symbols[order - 1 :] == _PADDING)
+        # With each row's number in the low bits of its hash, a plain sort groups them. Padding sorts to the end.
+        bits = len(grams).bit_length()
+        keys = hash_grams(grams) << bits | np.arange(len(grams), dtype=np.uint64)
+        keys[pads] = 2**64 - 1
+        keys = np.sort(keys)[: len(keys) - len(pads)]
+        rows, runs = (keys & 2**bits - 1).view(np.int64), run_offsets(keys >> bits)
+        self.grams, self.counts, self.pads = grams[rows[runs[:-1]]], np.diff(runs), len(pads)
+        self._gram_of = np.full(len(grams), len(self.grams))
+        self._gram_of[rows] = owners(self.counts)
+        self._starts, self._texts = np.append(0, pads), (pads_before + np.arange(-1, len(pads))) // (order - 1)
 
-    def __init__(self, hashes: np.ndarray):
-        bits = len(hashes).bit_length() + 2
-        self.missing, self._shift = len(hashes), 64 - bits
-        self._hashes = np.append(hashes, np.uint64(2**64 - 1))
-        self._starts = np.searchsorted(hashes, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+    def add_by_text(self, totals: np.ndarray, values: np.ndarray) -> None:
+        """Add each distinct gram's value to the total of a text, as often as it occurs there."""
+        np.add.at(totals, self._texts, np.add.reduceat(np.append(values, 0.0)[self._gram_of], self._starts))
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The position of each hash, or ``missing``."""
-        positions = self._starts[(hashes >> self._shift).view(np.int64)].astype(np.intp)
-        pending = np.flatnonzero(self._hashes[positions] != hashes)
-        while len(pending):
-            stored, wanted = self._hashes[positions[pending]], hashes[pending]
-            positions[pending[stored > wanted]] = self.missing
-            pending = pending[stored < wanted]
-            positions[pending] += 1
-        return positions
 
+def gram_slices(texts: pa.Array, order: int) -> Iterator[GramSlice]:
+    """All runs of ``order`` symbols in the texts, slice by slice.
 
-@dataclass(frozen=True)
-class _Level:
-    """The grams of one length and their contexts. The tables are languages by hashes, with 0 for a missing hash."""
+    The symbols are letters and marks in lower case, with one space for whatever lies between words. Each text is padded
+    with spaces, so every letter and every word's end is the last symbol of one gram.
+    """
+    texts = pc.replace_substring(texts.cast(pa.string()), chr(_PADDING), " ")
+    data = flat_bytes(pc.binary_join_element_wise(chr(_PADDING) * (order - 1), texts, " ", ""))[0]
+    decoder, symbols, pads = codecs.getincrementaldecoder("utf-8")(), np.zeros(order - 1, np.uint32), 0
+    for first in range(0, len(data), SLICE_BYTES):
+        points = decoder.decode(data[first : first + SLICE_BYTES].tobytes()).encode("utf-32-le")
+        symbols = np.append(symbols[1 - order :], translate(np.frombuffer(points, np.uint32), _symbol))
+        stays = symbols != _SPACE
+        stays[1:] |= symbols[:-1] > _SPACE
+        stays[: order - 1] = True
+        if len(symbols := symbols[stays]) >= order:
+            yield (part := GramSlice(symbols, order, pads))
+            pads += part.pads
+
+
+class _Level(NamedTuple):
+    """A language's grams of one length and their contexts. Each array of values ends with a 0 for a missing hash."""
 
     grams: SortedHashes
     log_probabilities: np.ndarray
@@ -84,60 +92,57 @@ def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, grams[first], inverse
 
 
-def _sum_by(groups: np.ndarray, table: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(groups, row) for row in table])
+def _logs(values: np.ndarray) -> np.ndarray:
+    return np.append(np.log(values), 0).astype(np.float32)
 
 
-def _log_table(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.pad(np.log(values), ((0, 0), (0, 1))), np.float32)
+def _estimate(given: np.ndarray, weights: np.ndarray | None) -> tuple[list[_Level], np.ndarray]:
+    """One language's levels, longest grams first, and the interpolated probability of each of the ``given`` grams."""
+    hashes, grams, inverse = _distinct(given)
+    counts = np.bincount(inverse, weights)
+    # A shorter gram counts the different symbols that precede it, not its occurrences.
+    shorter, lower = _estimate(grams[:, 1:], None) if grams.shape[1] > 1 else ([], _UNSEEN)
+    once, twice = (1 + np.count_nonzero(counts == count) for count in (1, 2))
+    discount = once / (once + 2 * twice)
+    context_hashes, _, context = _distinct(grams[:, :-1])
+    totals = np.bincount(context, counts)
+    backoffs = discount * np.bincount(context) / totals
+    probabilities = (counts - discount) / totals[context] + backoffs[context] * lower
+    level = _Level(SortedHashes(hashes), _logs(probabilities), SortedHashes(context_hashes), _logs(backoffs))
+    return [level, *shorter], probabilities[inverse]
 
 
 class CharacterModels:
-    """One model per language. They share their hash arrays, so that a gram is looked up once for all of them."""
+    """One model per language. Each stores all its own grams and no others."""
 
     def __init__(self, languages: np.ndarray, grams: np.ndarray, counts: np.ndarray):
         """Estimate the models from how often each language, numbered from 0, has each gram of the highest order."""
-        self.order, self._levels = grams.shape[1], []
-        hashes, grams, inverse = _distinct(grams)
-        table = np.zeros((languages.max() + 1, len(hashes)))
-        table[languages, inverse] = counts
-        self._add_level(hashes, grams, table)
-
-    def _add_level(self, hashes: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Store these grams after all shorter ones, and return their interpolated probabilities."""
-        lower = _UNSEEN
-        if grams.shape[1] > 1:
-            # A shorter gram counts the different symbols that precede it, not its occurrences.
-            suffix_hashes, suffixes, suffix = _distinct(grams[:, 1:])
-            lower = self._add_level(suffix_hashes, suffixes, _sum_by(suffix, counts > 0))[:, suffix]
-        once, twice = (1 + np.count_nonzero(counts == count, axis=1, keepdims=True) for count in (1, 2))
-        discount = once / (once + 2 * twice)
-        context_hashes, _, context = _distinct(grams[:, :-1])
-        totals = np.maximum(_sum_by(context, counts), 1)
-        followers = _sum_by(context, counts > 0)
-        backoffs = np.where(followers > 0, discount * followers / totals, 1)
-        probabilities = np.maximum(counts - discount, 0) / totals[:, context] + backoffs[:, context] * lower
-        self._levels.append(
-            _Level(SortedHashes(hashes), _log_table(probabilities), SortedHashes(context_hashes), _log_table(backoffs))
-        )
-        return probabilities
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray | float:
+        self.order, seen = grams.shape[1], np.flatnonzero(counts)
+        seen = seen[np.argsort(languages[seen], kind="stable")]
+        by_language = np.split(seen, run_offsets(languages[seen])[1:-1])
+        self._models = [_estimate(grams[own], counts[own])[0] for own in by_language]
+
+    def _by_language(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        suffixes = [(hash_grams(grams[:, cut:]), hash_grams(grams[:, cut:-1])) for cut in range(self.order)]
+        for levels in self._models:
+            logs, unseen = np.zeros(len(grams)), np.arange(len(grams))
+            for level, (suffix, context) in zip(levels, suffixes):
+                positions = level.grams.find(suffix[unseen])
+                logs[unseen] += level.log_probabilities[positions]
+                unseen = unseen[positions == level.grams.missing]
+                logs[unseen] += level.log_backoffs[level.contexts.find(context[unseen])]
+            logs[unseen] += np.log(_UNSEEN)
+            yield logs
+
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The log probability of each row's last symbol after its others, as languages by rows."""
-        if not grams.shape[1]:
-            return np.log(_UNSEEN)
-        level = self._levels[grams.shape[1] - 1]
-        positions = level.grams.find(hash_grams(grams))
-        result = level.log_probabilities.take(positions, axis=1)
-        if len(unseen := np.flatnonzero(positions == level.grams.missing)):
-            backoffs = level.log_backoffs[:, level.contexts.find(hash_grams(grams[unseen, :-1]))]
-            result[:, unseen] = backoffs + self.log_probabilities(grams[unseen, 1:])
-        return result
+        return np.array(list(self._by_language(grams)))
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Nats per symbol as texts by languages, and each text's number of symbols."""
-        grams, firsts, straddling = character_grams(texts, self.order)
-        log_probabilities = self.log_probabilities(grams)
-        log_probabilities[:, straddling] = 0
-        lengths = np.diff(firsts, append=len(grams)) - (self.order - 1)
-        return (-np.add.reduceat(log_probabilities, firsts, axis=1) / np.maximum(lengths, 1)).T, lengths
+        totals, lengths = np.zeros((len(self._models), len(texts))), np.zeros(len(texts))
+        for part in gram_slices(texts, self.order):
+            part.add_by_text(lengths, np.ones(len(part.grams)))
+            for own, logs in zip(totals, self._by_language(part.grams)):
+                part.add_by_text(own, logs)
+        return (-totals / np.maximum(lengths, 1)).T, lengths

@@ -7,22 +7,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilframe.arrow import from_matrix, to_matrix
+from veilframe.arrow import beside, repeat_row, stretches, to_matrix
 from veilframe.functions.literals import quoted
 from veilframe.llm.corpus import in_sample, map_texts, text_rows, valid_text
-from veilframe.llm.kneser_ney import CharacterModels, character_grams, hash_grams
-from veilframe.llm.texts import blocks, struct_column
+from veilframe.llm.kneser_ney import SLICE_BYTES, CharacterModels, gram_slices
+from veilframe.llm.texts import struct_column
 from veilframe.runtime import checkpoint, spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 _PREDICTION_TYPE = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
-_SCORING_BYTES = 2**16
-_COUNTING_BYTES = 2**20
-_LEAST_CALIBRATION_TEXTS = 20
+_SCORING_BYTES = 8 * SLICE_BYTES
+_FOLDS = 3
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -71,15 +70,11 @@ class LanguageModel:
 
 
 def _count_grams(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for block in blocks(texts, _COUNTING_BYTES):
-                grams, _, straddling = character_grams(texts[block], order)
-                grams = np.delete(grams, straddling, axis=0)
-                _, first, counts = np.unique(hash_grams(grams), return_index=True, return_counts=True)
-                spelled = pa.array(np.ascontiguousarray(grams[first]).view(f"<U{order}").ravel(), pa.string())
-                yield pa.record_batch({"lang": pa.repeat(language, len(first)), "gram": spelled, "n": counts})
+    for texts in (stretch for batch in batches for stretch in stretches(batch, ["lang", "fold"])):
+        for part in gram_slices(texts["text"], order):
+            spelled = np.ascontiguousarray(part.grams).view(f"<U{order}").ravel()
+            group = repeat_row(texts.select(["lang", "fold"]), 0, len(spelled))
+            yield beside(group, {"gram": spelled, "n": part.counts})
 
 
 def _fit_logistic(values: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -92,24 +87,25 @@ def _fit_logistic(values: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _calibrate(model: LanguageModel, unseen: DataFrame, max_rows: int, unknown_share: float) -> LanguageModel:
-    """Fit the probabilities on labelled texts that the models have not seen, with Platt's smoothed targets.
+def _measure_unseen(texts: DataFrame, without_fold: Sequence[CharacterModels]) -> pa.Table:
+    """Each text's ``lang`` and ``length``, and its cross-entropies under the models that lack its fold.
 
-    The same texts read backwards stand for unknown languages: familiar letters in an unfamiliar order.
+    The same text read backwards stands for an unknown language: familiar letters in an unfamiliar order.
     """
 
-    def measure(texts: pa.Array) -> pa.Array:
-        entropies, lengths = model.models.cross_entropies(texts)
-        backwards, _ = model.models.cross_entropies(pc.utf8_reverse(texts))
-        return struct_column(length=lengths, forwards=from_matrix(entropies), backwards=from_matrix(backwards))
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (stretch for batch in batches for stretch in stretches(batch, ["fold"])):
+            models = without_fold[rows["fold"][0].as_py()]
+            forwards, lengths = models.cross_entropies(rows["text"])
+            backwards, _ = models.cross_entropies(pc.utf8_reverse(rows["text"]))
+            yield beside(rows.select(["lang"]), {"length": lengths, "forwards": forwards, "backwards": backwards})
 
-    result_type = "struct<length: long, forwards: array<double>, backwards: array<double>>"
-    measured = unseen.where(F.col("lang").isin(*model.languages)).select(
-        "lang", F.xxhash64("text").alias("draw"), map_texts(F.col("text"), measure, result_type).alias("measures")
-    )
-    rows = measured.select("lang", "draw", "measures.*").orderBy("draw", "lang").limit(max_rows).toArrow()
-    if rows.num_rows < _LEAST_CALIBRATION_TEXTS:
-        return model
+    schema = "lang string, length double, forwards array<double>, backwards array<double>"
+    return texts.mapInArrow(measure, schema).toArrow()
+
+
+def _calibrate(model: LanguageModel, rows: pa.Table, unknown_share: float) -> LanguageModel:
+    """Fit the probabilities on the result of :func:`_measure_unseen`, with Platt's smoothed targets."""
     forwards, backwards = to_matrix(rows["forwards"]), to_matrix(rows["backwards"])
     is_own = np.asarray(rows["lang"])[:, None] == np.array(model.languages)
     doubt = 1 / (rows.num_rows + 2)
@@ -122,32 +118,48 @@ def _calibrate(model: LanguageModel, unseen: DataFrame, max_rows: int, unknown_s
 
     sharpness = max(np.geomspace(1e-3, 10, 81), key=log_posterior)
 
-    typical = [np.median(column[own] if own.any() else forwards[is_own]) for column, own in zip(forwards.T, is_own.T)]
+    typical = [np.median(column[own]) if own.any() else np.inf for column, own in zip(forwards.T, is_own.T)]
     both = np.concatenate([forwards, backwards])
     ratios = both.min(axis=1) / np.take(typical, both.argmin(axis=1))
-    intercept, slope = _fit_logistic(ratios, np.repeat([1 - doubt, doubt], rows.num_rows))
+    intercept, slope = _fit_logistic(ratios[ratios > 0], np.repeat([1 - doubt, doubt], rows.num_rows)[ratios > 0])
     intercept += np.log((1 - unknown_share) / unknown_share)
     return replace(model, typical=typical, sharpness=sharpness, intercept=intercept, slope=slope)
 
 
+def _sample(labelled: DataFrame, sizes: Sequence[tuple[str, int]], texts_each: int, bytes_each: float) -> DataFrame:
+    """Distinct texts of each language, each with its ``number`` and its ``fold``; -1 for a language's only text."""
+    rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, texts_each / size)))
+    drawn = labelled.where(in_sample(rates[F.col("lang")], "text")).withColumn("text", valid_text("text"))
+    in_turn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    numbered = (
+        drawn.where(F.col("text").rlike(r"\p{L}"))
+        .distinct()
+        .withColumns({"number": F.row_number().over(in_turn), "bytes": F.sum(F.octet_length("text")).over(in_turn)})
+        .where((F.col("bytes") <= bytes_each) | (F.col("number") <= _FOLDS))
+        .withColumn("fold", F.when(F.count("*").over(Window.partitionBy("lang")) > 1, F.col("number") % _FOLDS))
+    )
+    return checkpoint(spread(numbered.fillna(-1, "fold"), "lang", "number").sortWithinPartitions("fold", "lang"))
+
+
 def train_language_model(
     labelled: DataFrame,
     *,
     order: int = 4,
     texts_per_language: int = 2000,
-    max_cells: int = 2**21,
+    sample_bytes: int = 2**25,
+    calibration_texts: int = 2000,
     unknown_share: float = 0.1,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn every language in ``lang_col`` from a sample of about ``texts_per_language`` distinct, whole texts.
+    """Learn every language in ``lang_col`` from a sample of its distinct, whole texts.
 
-    Four fifths of the sample are counted. The rest calibrates the scores, for a corpus of which ``unknown_share`` is
-    expected to be in other languages. A model keeps the most frequent grams for which grams times languages stays
-    within ``max_cells``, so its size is bounded whatever the texts.
+    A language gives about ``texts_per_language`` of them, as far as they fit its equal part of ``sample_bytes``. That
+    bounds the models, which keep every gram of the sample. The scores are calibrated by cross-validation on some
+    ``calibration_texts`` of it, for a corpus of which ``unknown_share`` is expected to be in other languages.
 
     Rows without a language or without a letter teach nothing, and repeated texts count once. If nothing is left, the
-    model knows no language. If under twenty texts are left to calibrate, it rejects no text that has a letter.
+    model knows no language. A language with a single text cannot be validated, and no text is rejected as not being it.
     """
     if order < 2 or not 0 < unknown_share < 1:
         raise ValueError("the order must be at least 2, and the unknown share between 0 and 1")
@@ -157,23 +169,22 @@ def train_language_model(
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
     if not sizes:
         return LanguageModel()
-    rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, texts_per_language / size)))
-    sample = labelled.where(in_sample(rates[F.col("lang")], "text")).withColumn("text", valid_text("text"))
-    sample = checkpoint(spread(sample.where(F.col("text").rlike(r"\p{L}")).distinct(), "text"))
-    # A language with a handful of texts cannot spare any.
-    well_stocked = [lang for lang, size in sample.groupBy("lang").count().collect() if size >= 10]
-    calibrates = F.col("lang").isin(well_stocked) & (F.crc32(F.col("text").cast("binary")) % 5 == 0)
-
-    counts = sample.where(~calibrates).mapInArrow(partial(_count_grams, order), "lang string, gram string, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = counts.orderBy(F.desc("n"), "lang", "gram").limit(max_cells // len(sizes)).toArrow()
+    sample = _sample(labelled, sizes, texts_per_language, sample_bytes / len(sizes))
+
+    outside = F.array(*(F.sum(F.expr(f"if(fold = {fold}, 0, n)")) for fold in range(_FOLDS))).alias("outside")
+    counts = sample.mapInArrow(partial(_count_grams, order), "lang string, fold int, gram string, n long")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), outside).toArrow()
     if not counts.num_rows:
         return LanguageModel()
-    languages, numbers = np.unique(np.asarray(counts["lang"]), return_inverse=True)
+    languages = counts["lang"].unique().sort()
+    numbers = np.asarray(pc.index_in(counts["lang"], languages))
     grams = np.asarray(counts["gram"]).astype(f"<U{order}").view(np.uint32).reshape(-1, order)
     models = CharacterModels(numbers, grams, np.asarray(counts["n"]))
-    model = LanguageModel(languages.tolist(), models, typical=[1.0] * len(languages))
-    return _calibrate(model, sample.where(calibrates), max_cells // len(languages), unknown_share)
+    model = LanguageModel(languages.to_pylist(), models, typical=[np.inf] * len(languages))
+
+    validated = sample.where(f"fold >= 0 AND number <= {max(calibration_texts // len(languages), _FOLDS)}")
+    measured = _measure_unseen(validated, [CharacterModels(numbers, grams, n) for n in to_matrix(counts["outside"]).T])
+    return _calibrate(model, measured, unknown_share) if measured.num_rows else model
 
 
 def identify_languages(
