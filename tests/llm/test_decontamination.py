@@ -1,7 +1,10 @@
 """Benchmark decontamination."""
 
 import math
+import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ import pytest
 from tests.llm.corpora import LONG, SHARED, edited, prose, words
 from tests.support import assert_rows, by_key, read_rows
 from veilframe.llm import jobs, simhash
-from veilframe.llm.decontamination import find_overlaps
+from veilframe.llm.decontamination import OverlapScheme, find_overlaps
 from veilframe.runtime import local_table
 
 
@@ -26,8 +29,25 @@ def test_fingerprints_are_the_majority_bits():
         assert simhash.window_fingerprints(counts, width)[2000] == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
+def test_weighted_features_count_as_often_as_they_weigh():
+    draw = np.random.default_rng(0)
+    features, weights = draw.integers(0, 2**64, 3000, np.uint64), draw.integers(1, 5, 3000)
+    repeated = np.repeat(features[2000:2063], weights[2000:2063])
+    (expected,) = simhash.window_fingerprints(simhash.running_bit_counts(repeated), len(repeated))
+    assert simhash.window_fingerprints(simhash.running_bit_counts(features, weights), 63, weights)[2000] == expected
+
+
+def test_the_radius_is_exceeded_no_more_often_than_asked():
+    features = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    fingerprints = simhash.window_fingerprints(simhash.running_bit_counts(features), 101)
+    distances, radius = np.bitwise_count(fingerprints[4:] ^ fingerprints[:-4]), simhash.radius_for(97 / 101, 0.1)
+    assert np.mean(distances > radius) <= 0.1 < np.mean(distances > radius - 2) and radius == OverlapScheme().radius
+
+
+@pytest.mark.parametrize("table_entries", [0, simhash.TABLE_ENTRIES])
+@pytest.mark.parametrize("radius", [0, 3, 6, 9, 11])
+def test_the_index_finds_exactly_the_fingerprints_within_its_radius(monkeypatch, radius, table_entries):
+    monkeypatch.setattr(simhash, "TABLE_ENTRIES", table_entries)
     draw = np.random.default_rng(radius)
     stored = draw.integers(0, 2**64, 200, np.uint64)
     flips = np.packbits(draw.random((4000, 64)) < draw.random((4000, 1)) / 4).view(np.uint64)
@@ -57,7 +77,7 @@ def test_edited_items_are_judged_by_their_exact_similarity_in_any_number_of_bloc
         own, other = (set(zip(*(text.split()[at:] for at in range(5)))) for text in (item, copies[seed]))
         similarities[seed] = len(own & other) / math.sqrt(len(own) * len(other))
     expected = {seed for seed, similarity in similarities.items() if similarity >= 0.8}
-    assert set(found) <= expected and len(found) >= 0.95 * len(expected) and 50 < len(expected) < 100
+    assert set(found) == expected and 50 < len(expected) < 100
     for seed, row in found.items():
         assert (row.item_id, row.similarity) == (seed, pytest.approx(similarities[seed]))
 
@@ -72,6 +92,69 @@ def test_items_at_the_edge_of_the_threshold_are_all_found(spark, corpus):
     assert_rows(found.select("doc_id", "item_id"), [(doc_id, doc_id % 100) for doc_id in texts if doc_id < 200])
 
 
+def best_cosine(item, text, holders):
+    """The weighted cosine of the item's shingles with those of the best of all stretches of the text."""
+
+    def shingles(own):
+        return set(zip(*(own[at:] for at in range(5))))
+
+    masses, best = {shingle: (1 + math.log(holders[shingle])) ** -2 for shingle in shingles(item)}, 0
+    for start in range(-len(item), len(text)):
+        stretch = shingles(text[max(start, 0) : start + len(item)])
+        if shared := sum(masses.get(shingle, 0) for shingle in stretch):
+            best = max(best, shared / math.sqrt(sum(masses.values()) * (shared + len(stretch - masses.keys()))))
+    return best
+
+
+def damaged(item, kind, draw):
+    """A text that holds the item with a few words changed, added or lost, or that breaks off within it."""
+    if kind == "shortened":
+        kept = draw.randint(len(item) // 2, len(item) - 1)
+        return draw.choice([words(9, draw.random()) + item[:kept], item[-kept:] + words(9, draw.random())])
+    copy = list(item)
+    for _ in range(draw.randint(1, 1 + len(item) // 25)):
+        at = draw.randrange(len(copy))
+        copy[at : at + (kind != "added")] = words(kind != "lost", draw.random())
+    return words(9, draw.random()) + copy + words(9, draw.random())
+
+
+@pytest.mark.parametrize("kind", ["changed", "added", "lost", "shortened"])
+def test_matches_are_those_of_comparing_every_stretch(spark, corpus, kind):
+    """A third of the items begin with one of a few instructions."""
+    draw = random.Random(kind)
+    items = [words(20 * (n % 3 == 0), f"task {n % 12}") + words(draw.randint(8, 80), n) for n in range(400)]
+    holders = Counter(shingle for item in items for shingle in set(zip(*(item[at:] for at in range(5)))))
+    texts = [damaged(item, kind, draw) for item in items]
+    expected = {n: best for n, pair in enumerate(zip(items, texts)) if (best := best_cosine(*pair, holders)) >= 0.8}
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    found = by_key(find_overlaps(corpus(list(map(" ".join, texts))), table), "doc_id")
+    # A stretch that runs out of its text leaves a damaged instruction behind, and may beat the one that is reported.
+    assert all(row.item_id == n and 0.8 <= row.similarity < expected[n] + 1e-9 for n, row in found.items())
+    assert all(row.similarity == pytest.approx(expected[n]) for n, row in found.items() if n % 3)
+    assert len(found) >= 0.99 * len(expected) and 200 < len(expected) < 380
+
+
+def test_candidates_come_from_the_fingerprints_alone(spark, corpus, monkeypatch):
+    monkeypatch.setattr(simhash.HammingIndex, "within_radius", lambda *_: np.empty((2, 0), int))
+    assert find_overlaps(corpus([SHARED]), benchmark(spark, [(1, SHARED)])).collect() == []
+
+
+def test_texts_that_repeat_a_common_instruction_or_an_item_are_cheap(spark, corpus):
+    instruction = prose(30, "instruction")
+    items = benchmark(spark, [(n, f"{instruction} {prose(3 + n % 20, n)}") for n in range(1000)])
+    quoting = [f"{prose(20, -n)} {instruction} {prose(20, f'after {n}')}" for n in range(1000, 1300)]
+    docs = corpus([f"{instruction} " * 600, f"{instruction} {prose(10, 7)} " * 600, *quoting])
+    started = time.monotonic()
+    assert_rows(find_overlaps(docs, items).select("doc_id", "item_id", "start"), [(1, 7, 0)])
+    assert time.monotonic() - started < 40
+
+
+def test_an_item_shorter_than_a_shingle_is_matched_whole(spark, corpus):
+    docs, items = corpus(["So, what is TIME?", "what is", "time is what"]), benchmark(spark, [(1, "What is time")])
+    assert_rows(find_overlaps(docs, items), [(0, 1, 4, 16, 1.0)])
+    assert find_overlaps(docs, items, OverlapScheme(min_words=4)).collect() == []
+
+
 def test_layout_hides_nothing_and_a_shared_template_proves_nothing(spark, corpus):
     template, question, unspaced = prose(50, "template"), words(12, "question"), "天地玄黄宇宙洪荒日月盈昃"
     items = [(n, f"{template} {prose(8, n)}") for n in range(30)] + [(30, " ".join(question)), (31, unspaced)]
@@ -84,7 +167,7 @@ def test_layout_hides_nothing_and_a_shared_template_proves_nothing(spark, corpus
 def test_odd_rows(spark, odd_docs):
     items = [(1, None), (2, ""), (3, "b"), (4, SHARED), (4, SHARED), (None, " ".join(LONG.split()[-20:]))]
     found = find_overlaps(odd_docs, benchmark(spark, items)).select("doc_id", "item_id", "end")
-    assert_rows(found, [(4, None, len(LONG)), (7, 4, len(SHARED)), (2**40, 4, len(SHARED))])
+    assert_rows(found, [(4, None, len(LONG)), (6, 3, 1), (7, 4, len(SHARED)), (2**40, 4, len(SHARED))])
 
 
 def test_empty_tables(spark, corpus):

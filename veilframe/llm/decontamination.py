@@ -1,38 +1,57 @@
 """Find benchmark items inside documents: SimHash over item-sized windows, then exact weighted-shingle similarity.
 
-Items come in many lengths, and each window size costs a pass over the words. So the sizes form a ladder, and an item is
-covered by windows of the largest size that it fills: about four fifths of it or more, up to some 200 words.
-Fingerprints are taken over word pairs, which an edit disturbs less than the longer shingles that decide.
+Items come in many lengths, and each window size costs a pass over the words, so the sizes form a ladder. An item is
+indexed at every size from its own down to that of its shortest part that could still match. The windows of that last
+size lie so close that each such part holds a whole one, and an item that is cut short is found like a complete one.
 
-An edited or shortened item can lie outside any useful radius. Where the fingerprints give no match, every stretch that
-holds enough of the item's shingles to reach the threshold is compared too, so no match is missed.
+A fingerprint is taken over words, which an edit disturbs far less than the shingles that decide. The words of a
+template that many items share weigh little in it, and windows that are mostly template are not indexed. A document
+that only quotes the template therefore has no candidates.
 """
 
 import math
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby, pairwise
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.functions.literals import ddl, quoted
-from veilframe.llm.arrays import hash_windows, owners, ranges, run_offsets
+from veilframe.functions.literals import quoted
+from veilframe.llm.arrays import (
+    GOLDEN,
+    SortedHashes,
+    covered,
+    distinct_rows,
+    hash_runs,
+    hash_spans,
+    hash_windows,
+    mix,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+)
 from veilframe.llm.corpus import identified_texts, map_texts, valid_text
-from veilframe.llm.simhash import MAX_FEATURES, HammingIndex, running_bit_counts, window_fingerprints
-from veilframe.llm.texts import blocks, code_points, find_words, translate
-from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint, local_table
+from veilframe.llm.simhash import MAX_FEATURES, HammingIndex, radius_for, running_bit_counts, window_fingerprints
+from veilframe.llm.texts import blocks, code_points, find_words, list_column, translate
+from veilframe.runtime import broadcast_if_small, checkpoint, local_table
 
 _SCAN_BYTES = 2**17
-_LADDER_STEP = 1.25
-_SIEVE_SLOTS = 2**21
+_WORDS_AT_ONCE = 2**18
+_LADDER_STEP = 1.5
+# An item's smallest windows are at most this share of its shortest matching part, which leaves room between them.
+_SMALLEST_SHARE = 0.8
+# In a fingerprint, a word weighs a whole number up to this.
+_FULL_WEIGHT = 4
+_MAX_WINDOW = MAX_FEATURES // _FULL_WEIGHT
 # Kana and the unified ideographs: scripts written without spaces, in which every character counts as a word.
 _UNSPACED = range(0x3040, 0xA000)
+_MATCH_SCHEMA = "doc_id long, item string, start long, end long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -40,18 +59,43 @@ class OverlapScheme:
     """When a stretch of a document counts as a benchmark item.
 
     Words are runs of letters, marks and digits in lower case, so case, punctuation and layout hide nothing. A stretch
-    as long as the item is tried first if a window's fingerprint is within ``radius`` bits of one of the item's. It is a
-    match if the weighted cosine of their sets of ``shingle_words``-word shingles reaches ``threshold``. A shingle that
-    n items share weighs 1 / (1 + ln n), so the wording of a common template counts for less than an item's own.
+    is as long as the item, or ends with its text. It is a match if the weighted cosine of their sets of
+    ``shingle_words``-word shingles reaches ``threshold``. A shorter item is one shingle, and is left out only if it is
+    below ``min_words``. A shingle that n items share weighs 1 / (1 + ln n), and any other weighs 1.
+
+    A stretch is compared if the fingerprint of one of its windows is within :attr:`radius` bits of one of the item's.
+    A window with as many edits as the threshold allows lies outside with ``miss_probability``. An item is missed only
+    if all its windows do, and never if it is unedited.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 11
+    miss_probability: float = 0.1
+    min_words: int = 1
 
     def __post_init__(self):
-        if not 2 <= self.shingle_words <= MAX_FEATURES or not 0 <= self.radius < 16:
-            raise ValueError(f"a shingle must have 2 to {MAX_FEATURES} words, and the radius must be 0 to 15 bits")
+        if not 1 <= self.shingle_words <= _MAX_WINDOW or self.min_words < 1:
+            raise ValueError(f"a shingle must have 1 to {_MAX_WINDOW} words, and an item at least one")
+        if not 0 < self.threshold <= 1 or not 0 < self.miss_probability < 1:
+            raise ValueError("the threshold and the miss probability must lie between 0 and 1")
+
+    @property
+    def radius(self) -> int:
+        """An edit costs a fingerprint one word, and the similarity all the shingles that hold it."""
+        return radius_for(1 - (1 - self.threshold) / self.shingle_words, self.miss_probability)
+
+    @property
+    def least_share(self) -> float:
+        """A match holds this much of an item's mass, the sum of its squared weights. The margin is for rounding."""
+        return self.threshold**2 * (1 - 1e-6)
+
+    @property
+    def ladder(self) -> np.ndarray:
+        """The window sizes."""
+        sizes = list(range(1, self.shingle_words + 1))
+        while (size := max(int(sizes[-1] * _LADDER_STEP), sizes[-1] + 1)) <= _MAX_WINDOW:
+            sizes.append(size)
+        return np.array(sizes)
 
 
 def _fold(character: str) -> int:
@@ -65,142 +109,187 @@ class _FoldedTexts:
         points, self.offsets = code_points(texts)
         self._symbols = translate(points, _fold)
         unspaced = np.flatnonzero(points - np.uint32(_UNSPACED.start) < len(_UNSPACED))
-        # Word hashes only feed the fingerprints, for which one byte per character is enough.
+        # These words' own hashes only feed the fingerprints, for which one byte per character is enough.
         narrow = (self._symbols ^ self._symbols >> 8).astype(np.uint8)
         self.words = find_words(narrow, self.offsets, self._symbols > 0, np.append(unspaced, unspaced + 1))
 
-    def spelled(self, first: int, end: int) -> list[str]:
-        """The words ``first`` to ``end`` as strings."""
-        starts, ends = self.words.starts[first:end].tolist(), self.words.ends[first:end].tolist()
-        text = self._symbols[starts[0] : ends[-1]].tobytes().decode("utf-32-le") if starts else ""
-        return [text[start - starts[0] : stop - starts[0]] for start, stop in zip(starts, ends)]
-
-    def pair_counts(self) -> np.ndarray:
-        """The running bit counts of the word pairs. A window of n words has n - 1 of them."""
-        return running_bit_counts(hash_windows(self.words.hashes, 2))
-
-
-def _shingles(words: Sequence[str], width: int) -> set[str]:
-    return set(map(" ".join, zip(*(words[shift:] for shift in range(width)))))
-
-
-def _cosine(item: dict[str, float], shingles: set[str]) -> float:
-    """Of an item's weighted shingles and some others; those that the item lacks weigh 1."""
-    shared = [weight**2 for shingle, weight in item.items() if shingle in shingles]
-    own, other = sum(weight**2 for weight in item.values()), sum(shared) + (len(shingles) - len(shared))
-    return sum(shared) / math.sqrt(own * other) if shared else 0.0
-
-
-class _ShingleIndex:
-    """The items' shingles by hash. A cosine of t needs shingles that make up t² of the item's squared weights."""
-
-    def __init__(self, folded: _FoldedTexts, weights: pa.Array, scheme: OverlapScheme):
-        self._width, self._lengths, entries = scheme.shingle_words, np.diff(folded.words.offsets), []
-        # The margin keeps rounding from ruling out a stretch exactly at the threshold.
-        self._needed = scheme.threshold**2 - 1e-6
-        for item, (first, end) in enumerate(pairwise(folded.words.offsets)):
-            words, own = folded.spelled(first, end), dict(weights[item].as_py())
-            places = {" ".join(words[at : at + self._width]): first + at for at in range(len(words) - self._width + 1)}
-            total = sum(weight**2 for weight in own.values())
-            entries += [(places[shingle], item, weight**2 / total) for shingle, weight in own.items()]
-        places, items, shares = map(np.array, zip(*entries))
-        hashes = hash_windows(folded.words.hashes, self._width).view(np.int64)[places]
-        order = np.argsort(hashes)
-        self._hashes, self._items, self._shares = hashes[order], items[order], shares[order]
-        self._sieve = np.bincount(hashes & _SIEVE_SLOTS - 1, minlength=_SIEVE_SLOTS) > 0
-
-    def possible_starts(self, folded: _FoldedTexts) -> Iterator[tuple[int, int, list[int]]]:
-        """Each text and item that may match, with all the words at which a matching stretch could start."""
-        hashes = hash_windows(folded.words.hashes, self._width).view(np.int64)
-        places = np.flatnonzero(self._sieve[hashes & _SIEVE_SLOTS - 1])
-        low, high = (np.searchsorted(self._hashes, hashes[places], side) for side in ("left", "right"))
-        places, entries = np.repeat(places, high - low), ranges(low, high - low)
-        order = np.argsort(self._items[entries], kind="stable")
-        places, items = places[order], self._items[entries[order]]
-        rows = np.searchsorted(folded.words.offsets, places, "right") - 1
-        runs, sums = run_offsets(items, rows), np.append(0, np.cumsum(self._shares[entries[order]]))
-        for run in np.flatnonzero(np.diff(sums[runs]) >= self._needed):
-            first, end = runs[run : run + 2]
-            hits, reach = places[first:end], self._lengths[items[first]] - self._width
-            starts = np.arange(hits[0] - reach, hits[-1] + 1)
-            before, after = sums[first + np.searchsorted(hits, [starts, starts + reach + 1])]
-            yield rows[first], items[first], starts[after - before >= self._needed].tolist()
+    def exact_hashes(self, words: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A hash of the full characters of each of the ``words``."""
+        return hash_spans(self._symbols, self.words.starts[words], self.words.ends[words])
+
+
+def _shingles(words: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For consecutive runs of ``words``, each with a shingle width of its own: all their shingles, and how many."""
+    counts = np.maximum(lengths - widths + 1, 0)
+    starts = ranges(offsets_of(lengths)[:-1], counts)
+    return mix(hash_runs(words, starts, starts + np.repeat(widths, counts))), counts
+
+
+def _item_shingles(folded: _FoldedTexts, scheme: OverlapScheme) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.diff(folded.words.offsets)
+    return _shingles(folded.exact_hashes(), lengths, np.clip(lengths, 1, scheme.shingle_words))
+
+
+def _owned(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A key for each pair of a hash and a number."""
+    return hashes + numbers.astype(np.uint64) * GOLDEN
+
+
+class _Templates:
+    """The shingles that items share, by the hashes that feed the fingerprints, and their whole-number weights."""
+
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, width: int):
+        distinct, first = np.unique(hashes, return_index=True)
+        self._hashes, self._width = SortedHashes(distinct), width
+        self._weights = np.maximum(np.rint(_FULL_WEIGHT * weights[first]), 1).astype(np.int64)
+
+    def word_weights(self, words: np.ndarray) -> np.ndarray | None:
+        """Each word weighs as the lightest shingle that holds it. None if they all weigh the same."""
+        found = self._hashes.find(hash_windows(words, self._width))
+        if not len(starts := np.flatnonzero(found < self._hashes.missing)):
+            return None
+        weights = np.full(len(words), _FULL_WEIGHT)
+        for shift in range(self._width):
+            weights[starts + shift] = np.minimum(weights[starts + shift], self._weights[found[starts]])
+        return weights
+
+
+class _Windows:
+    """The indexed windows of one size: the ``items`` that they are of, and the words that ``lead`` up to them."""
+
+    def __init__(self, fingerprints: np.ndarray, items: np.ndarray, leads: np.ndarray, radius: int):
+        order = np.argsort(fingerprints)
+        self._items, self._leads, self._radius = items[order], leads[order], radius
+        self._offsets = run_offsets(fingerprints[order])
+        self._distinct = fingerprints[order[self._offsets[:-1]]]
+
+    @cached_property
+    def _index(self) -> HammingIndex:
+        """It is far larger than its fingerprints, so it is built where it is used."""
+        return HammingIndex(self._distinct, self._radius)
+
+    def near(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of the ``fingerprints`` and each window close to it: its position, the item and the lead."""
+        positions, entries = distinct_rows(*self._index.within_radius(fingerprints))
+        sizes = self._offsets[entries + 1] - self._offsets[entries]
+        windows = ranges(self._offsets[entries], sizes)
+        return np.repeat(positions, sizes), self._items[windows], self._leads[windows]
 
 
 class _ItemIndex:
-    """One block of benchmark items, ready to be searched for."""
+    """One block of benchmark items, ready to be searched for. ``shared`` has the ``n`` holders of each ``shingle``."""
 
-    def __init__(self, items: pa.Table, scheme: OverlapScheme):
-        self._scheme, self._ids = scheme, items["item_id"].combine_chunks()
-        self._weights = items["weights"].combine_chunks()
+    def __init__(self, items: pa.Table, shared: pa.Table, scheme: OverlapScheme):
+        self._scheme, self._names = scheme, items["item"].combine_chunks()
         folded = _FoldedTexts(items["text"].combine_chunks())
-        self._lengths, counts = np.diff(folded.words.offsets), folded.pair_counts()
-        ladder = [scheme.shingle_words]
-        while (size := max(int(ladder[-1] * _LADDER_STEP), ladder[-1] + 1)) <= MAX_FEATURES:
-            ladder.append(size)
-        sizes = np.array(ladder)[np.searchsorted(ladder, self._lengths, "right") - 1]
-        self._by_size, self._by_shingle = {}, _ShingleIndex(folded, self._weights, scheme)
-        for size in np.unique(sizes).tolist():
-            members = np.flatnonzero(sizes == size)
-            windows = -(-self._lengths[members] // size)
-            item = members[owners(windows)]
-            lead = np.minimum(size * ranges(0, windows), self._lengths[item] - size)
-            fingerprints = window_fingerprints(counts, size - 1)[folded.words.offsets[item] + lead]
-            self._by_size[size] = HammingIndex(fingerprints, scheme.radius), item, lead
-
-    def _candidates(self, folded: _FoldedTexts) -> list[list[int]]:
-        """The distinct triples of text, item, and word at which the item would start, sorted."""
-        counts, offsets, found = folded.pair_counts(), folded.words.offsets, []
-        for size, (index, item, lead) in self._by_size.items():
-            starts, entries = index.within_radius(window_fingerprints(counts, size - 1))
-            rows = np.searchsorted(offsets, starts, "right") - 1
-            triples = np.column_stack([rows, item[entries], starts - lead[entries]])
-            found.append(triples[starts + size <= offsets[rows + 1]])
-        return np.unique(np.concatenate(found), axis=0).tolist()
-
-    def _matches(self, folded: _FoldedTexts) -> Iterator[tuple[int, int, int, int, float]]:
-        """Text, item, characters and similarity of each pair's best match; the first of equally good ones."""
-        words, width = folded.words, self._scheme.shingle_words
+        self._lengths, (shingles, counts) = np.diff(folded.words.offsets), _item_shingles(folded, scheme)
+        common, first = np.unique(np.asarray(shared["shingle"]).view(np.uint64), return_index=True)
+        weights = 1 / (1 + np.log(np.append(np.asarray(shared["n"])[first], 1)[SortedHashes(common).find(shingles)]))
+
+        keys, first = np.unique(_owned(shingles, owners(counts)), return_index=True)
+        self._shingles, self._masses = SortedHashes(keys), np.append(weights[first] ** 2, 0)
+        self._item_masses = np.bincount(owners(counts)[first], self._masses[:-1])
+
+        hashes, firsts = folded.words.hashes, folded.words.offsets[:-1]
+        light = (weights < 1) & np.repeat(self._lengths >= scheme.shingle_words, counts)
+        spelled = hash_windows(hashes, scheme.shingle_words)[ranges(firsts, counts)[light]]
+        self._templates = _Templates(spelled, weights[light], scheme.shingle_words)
+        word_weights, self._windows = self._templates.word_weights(hashes), {}
+        bit_counts = running_bit_counts(hashes, word_weights)
+        for size, item, lead in self._place_windows(weights**2, counts):
+            fingerprints = window_fingerprints(bit_counts, size, word_weights)[firsts[item] + lead]
+            self._windows[size] = _Windows(fingerprints, item, lead, scheme.radius)
+
+    def _place_windows(self, masses: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per size, the item and the lead of every window to index, given the squared weight of each item's shingles.
+
+        A window must have half the mass of the item's heaviest one of that size.
+        """
+        ladder, offsets, overhang = self._scheme.ladder, offsets_of(counts), self._lengths - counts
+        shares = np.append(0, np.cumsum(masses / np.repeat(np.add.reduceat(masses, offsets[:-1]), counts)))
+        reached = np.searchsorted(shares, shares[:-1] + self._scheme.least_share)
+        spans = np.where(reached <= np.repeat(offsets[1:], counts), reached - np.arange(len(masses)), len(masses))
+        shortest = np.minimum.reduceat(spans, offsets[:-1]) + overhang
+        smallest = ladder[np.searchsorted(ladder, np.maximum(_SMALLEST_SHARE * shortest, overhang + 1), "right") - 1]
+        for size in ladder.tolist():
+            if len(members := np.flatnonzero((smallest <= size) & (size <= self._lengths))):
+                places = self._lengths[members] - size + 1
+                item, lead = np.repeat(members, places), ranges(0, places)
+                mass = shares[offsets[item] + lead + size - overhang[item]] - shares[offsets[item] + lead]
+                heavy = 2 * mass >= np.repeat(np.maximum.reduceat(mass, offsets_of(places)[:-1]), places)
+                item, lead, runs = item[heavy], lead[heavy], run_offsets(item[heavy])
+                strides = np.where(smallest == size, np.minimum(shortest - size + 1, size), size)
+                chosen = ranges(0, np.diff(runs)) % strides[item] == 0
+                chosen[runs[1:] - 1] = True
+                yield size, item[chosen], lead[chosen]
+
+    def _candidates(self, folded: _FoldedTexts) -> list[np.ndarray]:
+        """Text, item, first word and end of the distinct stretches to which the fingerprints point, sorted."""
+        hashes, offsets, found = folded.words.hashes, folded.words.offsets, []
+        weights = self._templates.word_weights(hashes)
+        bit_counts = running_bit_counts(hashes, weights)
+        for size, windows in self._windows.items():
+            positions, items, leads = windows.near(window_fingerprints(bit_counts, size, weights))
+            rows = np.searchsorted(offsets, positions, "right") - 1
+            found.append(np.stack([rows, items, positions - leads])[:, positions + size <= offsets[rows + 1]])
+        rows, items, starts = (column[:, None] for column in distinct_rows(*np.hstack(found)))
         # A fingerprint places an edited item only roughly, so the neighbouring starts are tried too.
-        likely = {
-            tuple(pair): sorted({start + shift for *_, start in triples for shift in range(1 - width, width)})
-            for pair, triples in groupby(self._candidates(folded), lambda triple: triple[:2])
-        }
-        for row, item, possible in self._by_shingle.possible_starts(folded):
-            weights, (low, high) = dict(self._weights[item].as_py()), words.offsets[row : row + 2]
-            for starts in likely.get((row, item), []), possible:
-                stretches = [(max(start, low), min(start + self._lengths[item], high)) for start in starts]
-                similarities = [_cosine(weights, _shingles(folded.spelled(*stretch), width)) for stretch in stretches]
-                if similarities and max(similarities) >= self._scheme.threshold:
-                    (first, end), origin = stretches[np.argmax(similarities)], folded.offsets[row]
-                    yield row, item, words.starts[first] - origin, words.ends[end - 1] - origin, max(similarities)
-                    break
+        starts = starts + np.arange(1 - self._scheme.shingle_words, self._scheme.shingle_words)
+        firsts, ends = np.maximum(starts, offsets[rows]), np.minimum(starts + self._lengths[items], offsets[rows + 1])
+        return distinct_rows(*(column[firsts < ends] for column in np.broadcast_arrays(rows, items, firsts, ends)))
+
+    def _cosines(self, words: np.ndarray, lengths: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Of consecutive stretches of ``words`` with their ``items``; 0 where too little of an item is there."""
+        shingles, counts = _shingles(words, lengths, np.minimum(self._lengths[items], self._scheme.shingle_words))
+        stretch, needed = owners(counts), self._scheme.least_share * self._item_masses[items]
+        masses = self._masses[self._shingles.find(_owned(shingles, items[stretch]))]
+        hopeful = np.flatnonzero((np.bincount(stretch, masses, len(items)) >= needed)[stretch])
+        once = hopeful[np.unique(_owned(shingles, stretch)[hopeful], return_index=True)[1]]
+        shared, foreign = (np.bincount(stretch[once], values[once], len(items)) for values in (masses, masses == 0))
+        # Rounding hides the order of the sums, which would otherwise decide ties.
+        return np.round(shared / np.sqrt(self._item_masses[items] * np.where(shared > 0, shared + foreign, 1)), 12)
+
+    def _similarities(
+        self, folded: _FoldedTexts, items: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Of each stretch with its item. Stretches that are equal word for word are compared once."""
+        (low, high), words = covered(firsts, ends), np.zeros(len(folded.words.starts), np.uint64)
+        words[ranges(low, high - low)] = folded.exact_hashes(ranges(low, high - low))
+        kinds = _owned(mix(hash_runs(words, firsts, ends)), items)
+        _, compared, kind = np.unique(kinds, return_index=True, return_inverse=True)
+        parts, lengths = portions((ends - firsts)[compared], _WORDS_AT_ONCE), ends - firsts
+        chosen = (compared[part] for part in parts)
+        cosines = [self._cosines(words[ranges(firsts[own], lengths[own])], lengths[own], items[own]) for own in chosen]
+        return np.concatenate([[], *cosines])[kind]
+
+    def _matches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """The best match of each document and item; the first of equally good ones."""
+        folded = _FoldedTexts(docs["text"])
+        rows, items, firsts, ends = self._candidates(folded)
+        similarities = self._similarities(folded, items, firsts, ends)
+        ranked = np.lexsort((-similarities, items, rows))
+        best = ranked[run_offsets(rows[ranked], items[ranked])[:-1]]
+        best = best[similarities[best] >= self._scheme.threshold]
+        bounds = [folded.words.starts[firsts[best]], folded.words.ends[ends[best] - 1]] - folded.offsets[rows[best]]
+        columns = [docs["doc_id"].take(rows[best]), self._names.take(items[best]), *bounds, similarities[best]]
+        return pa.record_batch(columns, ["doc_id", "item", "start", "end", "similarity"])
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The matches of these items in batches of documents."""
-        for batch in batches:
-            for block in blocks(batch["text"], _SCAN_BYTES):
-                if matches := list(self._matches(_FoldedTexts(batch["text"][block]))):
-                    rows, items, *found = map(np.array, zip(*matches))
-                    columns = [batch["doc_id"][block].take(rows), self._ids.take(items), *found]
-                    yield pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "similarity"])
+        found = (self._matches(batch[block]) for batch in batches for block in blocks(batch["text"], _SCAN_BYTES))
+        yield from filter(len, found)
 
 
-def _weighted_items(items: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items that have a shingle, each with the ``weights`` of its shingles."""
+def _with_shingles(items: DataFrame, scheme: OverlapScheme) -> DataFrame:
+    """The items that are long enough, each with the hashes of its ``shingles``."""
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         folded = _FoldedTexts(texts)
-        lists = [sorted(_shingles(folded.spelled(*own), shingle_words)) for own in pairwise(folded.words.offsets)]
-        return pa.array(lists, pa.list_(pa.string()))
+        (shingles, counts), counted = _item_shingles(folded, scheme), np.diff(folded.words.offsets) >= scheme.min_words
+        return list_column(shingles.view(np.int64)[np.repeat(counted, counts)], offsets_of(counts * counted))
 
-    items = items.distinct().withColumn("item", F.sha2(F.to_json(F.struct("item_id", "text")), 256))
-    items = checkpoint(items.withColumn("shingles", map_texts(F.col("text"), shingle_lists, "array<string>")))
-    shingles = items.select("item", F.explode("shingles").alias("shingle"))
-    counted = join_group_facts(shingles, shingles.groupBy("shingle").agg(F.count("*").alias("n")), ["shingle"])
-    entries = F.sort_array(F.collect_list(F.struct("shingle", 1 / (1 + F.log("n")))))
-    weights = counted.groupBy("item").agg(F.map_from_entries(entries).alias("weights"))
-    return checkpoint(items.join(weights, "item").select("item_id", "text", "weights"))
+    shingles = map_texts(F.col("text"), shingle_lists, "array<long>")
+    return checkpoint(items.withColumn("shingles", shingles).where("size(shingles) > 0"))
 
 
 def find_overlaps(
@@ -208,7 +297,7 @@ def find_overlaps(
     benchmark: DataFrame,
     scheme: OverlapScheme = OverlapScheme(),
     *,
-    block_shingles: int = 200_000,
+    block_shingles: int = 2**20,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -216,20 +305,29 @@ def find_overlaps(
 ) -> DataFrame:
     """One row for each document and item in it: ``doc_id``, ``item_id``, ``start``, ``end`` and ``similarity``.
 
-    The positions are those of the best match, in characters. A matching item is always found. The documents are not
-    shuffled: the index travels to them, in blocks of about ``block_shingles`` shingles with one scan for each.
+    The positions are those of the best candidate, in characters. The documents are not shuffled: the index travels to
+    them, in blocks of about ``block_shingles`` shingles, some 40 bytes each, with one scan for each block.
 
-    Null and empty texts match nothing, nor do items shorter than a shingle, which cannot be told from ordinary phrases.
-    Repeated items count once, and a null item id is reported as it is. Documents that share an id count once, with the
-    greatest of their texts. Documents without an id and other columns are ignored, and an empty table gives no rows.
+    Texts that are null or have no word match nothing. Repeated items count once, and a null item id is reported as it
+    is. Documents that share an id count once, with the greatest of their texts. Documents without an id and other
+    columns are ignored, and an empty table gives no rows.
     """
-    texts = identified_texts(docs, id_col, text_col).withColumn("text", valid_text("text"))
-    items = benchmark.select(F.col(quoted(item_id_col)).alias("item_id"), valid_text(item_text_col).alias("text"))
-    items = _weighted_items(items, scheme.shingle_words)
-    schema = f"doc_id long, {ddl(items, ['item_id'])}, start long, end long, similarity double"
-    count = math.ceil((items.agg(F.sum(F.size("weights"))).first()[0] or 0) / block_shingles)
-    found = [local_table(docs.sparkSession, [], schema)]
+    spark, texts = docs.sparkSession, identified_texts(docs, id_col, text_col).withColumn("text", valid_text("text"))
+    named = benchmark.select(F.col(quoted(item_id_col)).alias("item_id"), valid_text(item_text_col).alias("text"))
+    named = named.withColumn("item", F.sha2("text", 256))
+    items = _with_shingles(named.select("item", "text").distinct(), scheme)
+    count = math.ceil((items.agg(F.sum(F.size("shingles"))).first()[0] or 1) / block_shingles)
+    items = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(count)))
+    shared = checkpoint(
+        items.selectExpr("block", "explode(array_distinct(shingles)) AS shingle")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks"))
+        .where("n > 1")
+    )
+    found = [local_table(spark, [], _MATCH_SCHEMA)]
     for number in range(count):
-        if block := items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow():
-            found.append(checkpoint(texts.mapInArrow(_ItemIndex(block, scheme).search, schema)))
-    return reduce(lambda one, other: one.union(other), found)
+        if block := items.where(F.col("block") == number).select("item", "text").toArrow():
+            own_shared = shared.where(F.array_contains("blocks", number)).drop("blocks").toArrow()
+            found.append(checkpoint(texts.mapInArrow(_ItemIndex(block, own_shared, scheme).search, _MATCH_SCHEMA)))
+    ids = broadcast_if_small(named.select("item", "item_id").distinct())
+    return reduce(DataFrame.union, found).join(ids, "item").select("doc_id", "item_id", "start", "end", "similarity")

@@ -1,54 +1,89 @@
 """SimHash fingerprints of sliding windows, and a multi-index over them (Norouzi, Punjani and Fleet 2012)."""
 
+import math
+from itertools import accumulate
+
 import numpy as np
 
-from veilframe.llm.arrays import offsets_of, ranges
+from veilframe.llm.arrays import offsets_of, portions, ranges
 
-# Each of a window's 64 bit counts is held in one byte.
+BITS = 64
+# Each of a window's bit counts is held in one byte, so its features may weigh this much together.
 MAX_FEATURES = 255
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
+# A table files its fingerprints under all near block values while that makes at most this many entries.
+TABLE_ENTRIES = 2**20
+_PAIRS_AT_ONCE = 2**18
+
+
+def running_bit_counts(features: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """Before each feature and after the last, the weight of those that had each bit set: 64 bytes, as eight integers.
+
+    The bytes overflow into each other, but the difference of two rows is exact up to a weight of ``MAX_FEATURES``.
+    """
+    bits = np.unpackbits(np.append(np.uint64(0), features).view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    if weights is not None:
+        bits[1:] *= weights[:, None].astype(np.uint64)
+    return np.cumsum(bits, axis=0)
 
 
-def running_bit_counts(features: np.ndarray) -> np.ndarray:
-    """Before each feature and after the last, how many features had each bit set: 64 bytes, as eight integers.
+def window_fingerprints(counts: np.ndarray, width: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """For every ``width`` consecutive features, the bits that most of them, by their ``weights``, have set."""
+    half = width // 2
+    if weights is not None:
+        totals = offsets_of(weights)
+        half = ((totals[width:] - totals[:-width]) // 2).astype(np.uint8)[:, None]
+    return np.packbits((counts[width:] - counts[:-width]).view(np.uint8) > half).view(np.uint64)
 
-    The bytes overflow into each other, but the difference of two rows is exact for up to ``MAX_FEATURES`` features.
+
+def radius_for(cosine: float, miss_probability: float) -> int:
+    """The least radius that two windows with this ``cosine`` exceed with at most ``miss_probability``.
+
+    Each bit differs independently, with the share of a half turn that lies between them (Charikar 2002).
     """
-    bits = np.unpackbits(np.append(np.uint64(0), features).view(np.uint8))
-    return np.cumsum(bits.view(np.uint64).reshape(-1, 8), axis=0)
+    differs = math.acos(cosine) / math.pi
+    chances = (math.comb(BITS, bits) * differs**bits * (1 - differs) ** (BITS - bits) for bits in range(BITS))
+    return sum(within < 1 - miss_probability for within in accumulate(chances))
+
 
+class _BlockTable:
+    """The fingerprints by one of their blocks, to be found from every block value within ``radius`` bits.
+
+    A small table files each under all those values, so a query looks up one. In a large one, the query tries them.
+    """
 
-def window_fingerprints(counts: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` consecutive features, the bits that most of them have set."""
-    return np.packbits((counts[width:] - counts[:-width]).view(np.uint8).ravel() > width // 2).view(np.uint64)
+    def __init__(self, values: np.ndarray, radius: int):
+        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius).astype(np.uint16)
+        filed, self.tried = (flips, flips[:1]) if len(values) * len(flips) <= TABLE_ENTRIES else (flips[:1], flips)
+        keys = (values[:, None] ^ filed).ravel()
+        sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
+        self.filled, self.offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
+        self.entries = (np.argsort(keys, kind="stable") // len(filed)).astype(np.int32)
 
 
 class HammingIndex:
     """Finds every indexed fingerprint within ``radius`` bits of a query.
 
-    A fingerprint has four blocks of 16 bits, and two that differ in at most ``radius`` bits differ in at most a quarter
-    of that in some block. Each is filed under all block values that close, so a query looks up just four.
+    A fingerprint has four blocks of 16 bits. Their radii are so chosen that two fingerprints which exceed them all
+    differ in more than ``radius`` bits, so a close pair is close in some block.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            keys = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries))
+        self._fingerprints, self._radius = fingerprints, radius
+        blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T[: radius + 1]
+        self._tables = [_BlockTable(values, (radius - number) // _BLOCKS) for number, values in enumerate(blocks)]
 
     def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the query and of the indexed fingerprint in every close pair; a pair may be repeated."""
-        pairs = []
-        for block, (filled, offsets, entries) in zip(queries.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables):
-            block = block.astype(np.intp)
-            asked = np.flatnonzero(filled[block])
-            firsts = offsets[block[asked]]
-            sizes = offsets[1:][block[asked]] - firsts
-            asked, found = np.repeat(asked, sizes), entries[ranges(firsts, sizes)]
-            close = np.flatnonzero(np.bitwise_count(queries[asked] ^ self._fingerprints.take(found)) <= self._radius)
-            pairs.append(np.stack([asked[close], found[close]]))
+        pairs = [np.empty((2, 0), np.intp)]
+        for block, table in zip(queries.view(np.uint16).reshape(-1, _BLOCKS).T, self._tables):
+            for values in ((block ^ flip).astype(np.intp) for flip in table.tried):
+                hits = np.flatnonzero(table.filled[values])
+                firsts = table.offsets[values[hits]]
+                sizes = table.offsets[1:][values[hits]] - firsts
+                for part in portions(sizes, _PAIRS_AT_ONCE):
+                    asked, found = np.repeat(hits[part], sizes[part]), table.entries[ranges(firsts[part], sizes[part])]
+                    distances = np.bitwise_count(queries[asked] ^ self._fingerprints.take(found))
+                    close = np.flatnonzero(distances <= self._radius)
+                    pairs.append(np.stack([asked[close], found[close]]))
         return tuple(np.hstack(pairs))
