@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilframe.llm.corpus import identified_texts, with_texts
+from veilframe.llm.corpus import identified_texts, settle, with_texts
 from veilframe.operators.joins import join_group_facts
 from veilframe.runtime import checkpoint
 from veilframe.validation import require_choice
@@ -23,8 +23,8 @@ def find_copies(
 
     Documents with the same bytes form a group, of which the one with the smallest or the largest id is kept.
     They are grouped by the first ``hash_bytes`` of their SHA-256, so only hashes are shuffled for the bulk of the
-    corpus. Texts that share a hash are then grouped by their bytes, so a collision costs time but never a document.
-    Both groupings combine before the shuffle and both joins are salted, so a group may be of any size.
+    corpus. Each text that shares a hash is then compared with the one to be kept, and any that differ are grouped by
+    their bytes, so a collision costs time but never a document. All joins are salted, so a group may be of any size.
 
     Null and empty texts are copies of each other. Rows that share an id count once, with the greatest of their texts.
     Rows without an id and other columns are ignored, and an empty table gives no rows.
@@ -34,13 +34,17 @@ def find_copies(
     digests = checkpoint(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("sha256")))
     hashed = digests.select("doc_id", F.substring("sha256", 1, hash_bytes).alias("content_hash"))
 
-    shared_hashes = checkpoint(hashed.groupBy("content_hash").agg(F.count("*").alias("n")).where("n > 1"))
-    suspects = join_group_facts(hashed, shared_hashes, ["content_hash"], spread_by=["doc_id"]).drop("n")
-    suspects = checkpoint(with_texts(suspects, texts).withColumn("text", F.col("text").cast("binary")))
-
     keep_id = F.min("doc_id") if keep == "smallest" else F.max("doc_id")
-    groups = checkpoint(suspects.groupBy("content_hash", "text").agg(keep_id.alias("keep_id"), F.count("*").alias("n")))
-    copies = join_group_facts(suspects, groups, ["content_hash", "text"], spread_by=["doc_id"])
+    of_group = keep_id.alias("keep_id"), F.count("*").alias("n")
+    shared_hashes = checkpoint(hashed.groupBy("content_hash").agg(*of_group).where("n > 1"))
+    suspects = join_group_facts(hashed, shared_hashes, ["content_hash"], spread_by=["doc_id"])
+    suspects = settle(with_texts(suspects, texts).withColumn("text", F.col("text").cast("binary")))
+
+    originals = suspects.where("doc_id = keep_id").selectExpr("content_hash", "text AS original", "n")
+    compared = join_group_facts(suspects.drop("n"), originals, ["content_hash"], spread_by=["doc_id"])
+    compared = settle(compared.selectExpr("doc_id", "content_hash", "if(text = original, NULL, text) AS collision"))
+    same_bytes = ["content_hash", "collision"]
+    copies = join_group_facts(compared, compared.groupBy(*same_bytes).agg(*of_group), same_bytes, spread_by=["doc_id"])
 
     return digests.join(copies.select("doc_id", "keep_id", "n"), "doc_id", "left").selectExpr(
         "doc_id",
