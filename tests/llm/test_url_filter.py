@@ -1,5 +1,9 @@
 """URL rules and path templates. All addresses are made up for the tests."""
 
+import math
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import words
@@ -35,6 +39,39 @@ def test_templates_generalize_merge_and_reject(spark):
     assert {url: (found[url].template, found[url].verdict) for url in unlabelled} == unlabelled
 
 
+def likelihood(labels):
+    return sum(count * math.log(count / len(labels)) for count in (sum(labels), len(labels) - sum(labels)) if count)
+
+
+def plain_templates(pages, template=""):
+    """From one host's pages, each a number, its remaining segments and its label: every number with its template."""
+    children = defaultdict(list)
+    for number, segments, label in pages:
+        if not segments:
+            yield number, template
+            continue
+        own, others = (
+            [bad for _, path, bad in pages if path and (path[0] == segments[0]) == same and bad is not None]
+            for same in (True, False)
+        )
+        stays = len(own) >= 3 and 2 * (likelihood(own) + likelihood(others) - likelihood(own + others)) > 10.83
+        children[segments[0] if stays else "*"].append((number, segments[1:], label))
+    for name, own in children.items():
+        yield from plain_templates(own, f"{template}/{name}")
+
+
+def test_templates_are_those_of_a_plain_recursive_tree_at_any_depth(spark):
+    draw, pages = random.Random(1), []
+    for number in range(600):
+        path = draw.choices("xyz", k=draw.choice([1, 3, 9, 9, 10]))
+        is_spam = path[:1] == ["x"] and path[2:3] != ["y"] or path[8:9] == ["z"]
+        pages.append((number, path, None if number % 7 == 0 else is_spam != (draw.random() < 0.03)))
+    rows = [(number, f"http://{'ab'[number % 2]}.test/{'/'.join(path)}", label) for number, path, label in pages]
+    found = judge_urls(local_table(spark, rows, "page_id long, url string, spam boolean"), F.col("spam"))
+    assert_rows(found.select("page_id", "template"), [*plain_templates(pages[::2]), *plain_templates(pages[1::2])])
+    assert_rows(found.where("template = '/y/*/*/*/*/*/*/*/z'").select("verdict").distinct(), [("block",)])
+
+
 def test_odd_rows_and_the_longest_rule(spark):
     cases = [
         (None, "", "", None, "allow"),

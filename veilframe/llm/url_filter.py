@@ -39,14 +39,12 @@ class TemplateScheme:
     """How templates are formed and judged.
 
     A branch stays apart if it has ``min_labelled`` labelled pages and a G-test against its siblings exceeds
-    ``min_evidence``; 10.83 is the 0.1% level. Segments below ``max_depth`` stay together as one last segment. A share
-    of bad pages is smoothed with ``prior_pages`` imaginary pages at the share of the level above. A template whose
-    smoothed share, its purity, reaches ``block_purity`` is rejected.
+    ``min_evidence``; 10.83 is the 0.1% level. A share of bad pages is smoothed with ``prior_pages`` imaginary pages at
+    the share of the level above. A template whose smoothed share, its purity, reaches ``block_purity`` is rejected.
     """
 
     min_labelled: int = 3
     min_evidence: float = 10.83
-    max_depth: int = 6
     prior_pages: float = 2.0
     block_purity: float = 0.8
 
@@ -73,11 +71,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None)).cast("struct<rule: string, verdict: string>")
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """A path's segments, with wildcards for identifiers and numbers."""
     for pattern, replacement in (("^/", ""), (_IDENTIFIER, "{id}"), ("[0-9]+", "{n}")):
         path = F.regexp_replace(path, pattern, replacement)
-    return F.split(path, "/", max_depth)
+    return F.split(path, "/")
 
 
 def _log_likelihood(bad: Column, labelled: Column) -> Column:
@@ -91,28 +89,40 @@ def _totals(rows: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     return checkpoint(rows.groupBy(*keys).agg(*sums, F.count("*").alias("n")))
 
 
-def _merge_level(leaves: DataFrame, level: int, scheme: TemplateScheme) -> DataFrame:
-    """Add the segment at ``level`` to each leaf's ``template``, or ``*`` if its branch is like its siblings."""
-    leaves, parent = leaves.withColumn("segment", F.get("shape", level)), ["host", "template"]
-    branches = _totals(leaves.where("segment IS NOT NULL"), [*parent, "segment"], "").withColumnRenamed("n", "leaves")
-    branches = join_group_facts(branches, _totals(branches, parent, "all_"), parent)
+def _grow_to_next_fork(leaves: DataFrame, scheme: TemplateScheme) -> DataFrame:
+    """Move segments from each leaf's ``rest`` to its ``template``, up to the next level at which a branch stays apart.
+
+    Until then all of a template's branches merge, so every level is tested at once, and a path's depth costs no pass.
+    """
+    node = ["host", "template"]
+    steps = leaves.select(*node, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = _totals(steps, [*node, "level", "segment"], "").withColumnRenamed("n", "leaves")
+    branches = join_group_facts(branches, _totals(branches, [*node, "level"], "all_"), [*node, "level"])
     labelled, bad, all_labelled, all_bad = map(F.col, ("labelled", "bad", "all_labelled", "all_bad"))
     apart = _log_likelihood(bad, labelled) + _log_likelihood(all_bad - bad, all_labelled - labelled)
     stands_out = 2 * (apart - _log_likelihood(all_bad, all_labelled)) > scheme.min_evidence
-    name = F.when(stands_out & (labelled >= scheme.min_labelled), F.col("segment")).otherwise("*")
-    names = checkpoint(branches.select(*parent, "segment", "leaves", name.alias("name")))
-    grown = join_group_facts(leaves.where("segment IS NOT NULL"), names, [*parent, "segment"], size="leaves")
-    grown = grown.withColumn("template", F.concat_ws("/", "template", "name")).select(*leaves.columns)
-    return checkpoint(grown.union(leaves.where("segment IS NULL")).drop("segment"))
+    stays = (stands_out & (labelled >= scheme.min_labelled)).alias("stays")
+    branches = checkpoint(branches.select(*node, "level", "segment", "leaves", stays))
+
+    fork = F.expr("min(level) FILTER (WHERE stays) AS level"), F.expr("sum(leaves) FILTER (WHERE level = 0) AS n")
+    placed = join_group_facts(leaves.where("size(rest) > 0"), checkpoint(branches.groupBy(*node).agg(*fork)), node)
+    placed = placed.withColumn("segment", F.get("rest", "level"))
+    ended = placed.where("segment IS NULL").withColumns(
+        {"template": F.expr("concat(template, repeat('/*', size(rest)))"), "rest": F.slice("rest", 1, 0)}
+    )
+    forked = join_group_facts(placed.where("segment IS NOT NULL"), branches, [*node, "level", "segment"], size="leaves")
+    template = F.expr("concat(template, repeat('/*', level), '/', if(stays, segment, '*'))")
+    forked = forked.withColumns({"template": template, "rest": F.expr("slice(rest, level + 2, size(rest))")})
+    return checkpoint(leaves.where("size(rest) = 0").union(ended[leaves.columns]).union(forked[leaves.columns]))
 
 
 def _learn_templates(pages: DataFrame, scheme: TemplateScheme) -> DataFrame:
     """From pages with ``host``, ``shape`` and a nullable ``is_bad``, each shape's ``template`` and its ``purity``."""
     counts = [F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")]
-    leaves = checkpoint(pages.groupBy("host", "shape").agg(*counts).withColumn("template", F.lit("")))
-    depth, labelled, bad = (total or 0 for total in leaves.agg(F.max(F.size("shape")), *map(F.sum, _COUNTS)).first())
-    for level in range(depth):
-        leaves = _merge_level(leaves, level, scheme)
+    leaves = checkpoint(pages.groupBy("host", "shape").agg(*counts).selectExpr("*", "'' AS template", "shape AS rest"))
+    labelled, bad = (total or 0 for total in leaves.agg(*map(F.sum, _COUNTS)).first())
+    while not leaves.where("size(rest) > 0").isEmpty():
+        leaves = _grow_to_next_fork(leaves, scheme)
 
     def smoothed(prefix: str, prior: Column | float) -> Column:
         return (F.col(f"{prefix}bad") + scheme.prior_pages * prior) / (F.col(f"{prefix}labelled") + scheme.prior_pages)
@@ -146,7 +156,7 @@ def judge_urls(
     """
     host, path = split_url(F.col(quoted(url_col)).cast("string"))
     pages = pages.select(quoted(id_col), host, path, is_bad.cast("boolean")).toDF("page_id", "host", "path", "is_bad")
-    pages = pages.withColumns({"ruled": _longest_rule(rules), "shape": _shape(F.col("path"), scheme.max_depth)})
+    pages = pages.withColumns({"ruled": _longest_rule(rules), "shape": _shape(F.col("path"))})
     pages = checkpoint(pages.withColumn("is_bad", F.coalesce(F.col("ruled.verdict") == "block", "is_bad")))
     judged = join_group_facts(pages, _learn_templates(pages, scheme), ["host", "shape"], size="pages")
     learned = F.when(F.col("purity") >= scheme.block_purity, "block").otherwise("allow")
