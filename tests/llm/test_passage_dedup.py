@@ -1,5 +1,6 @@
 """Removal of repeated passages, against comparing all passages."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -147,7 +148,7 @@ def test_a_source_hidden_by_earlier_phrases_is_found(corpus, scheme):
     assert (second.text, second.source_ids) == (third.text, third.source_ids) == ("", [first.doc_id])
 
 
-@pytest.mark.parametrize("tile_windows", [2, 4096])
+@pytest.mark.parametrize("tile_windows", [1, 2, 4096])
 def test_a_chain_of_edits_is_followed_past_its_first_link(corpus, monkeypatch, tile_windows):
     """Each text is near the one before it, and not near the ones before that."""
     monkeypatch.setattr(passage_dedup, "TILE_WINDOWS", tile_windows)
@@ -163,6 +164,43 @@ def test_a_chain_of_edits_is_followed_past_its_first_link(corpus, monkeypatch, t
     assert all(row.source_ids == [row.doc_id - 1] for row in rows if row.n_removed)
 
 
+def around_a_line(count, line):
+    """Unrelated texts that share a line. Every tenth is the one before it, with a word changed."""
+    texts = [words(25, f"before {n}") + line + words(25, f"after {n}") for n in range(count)]
+    for n in range(9, count, 10):
+        texts[n] = [*texts[n - 1][:20], "changed", *texts[n - 1][21:]]
+    return dict(enumerate(map(" ".join, texts)))
+
+
+@pytest.mark.parametrize("line_words", [30, 43])
+def test_the_work_around_a_common_line_grows_in_proportion(corpus, monkeypatch, line_words):
+    tiles, tile_rows = passage_dedup._tiles, []
+
+    def count_and_search(*arguments):
+        tile_rows.append((placed := tiles(*arguments)).count())
+        return placed
+
+    monkeypatch.setattr(passage_dedup, "_tiles", count_and_search)
+    monkeypatch.setattr(passage_dedup, "TILE_WINDOWS", 16)
+    for count in (200, 800):
+        rows = remove_repeated_passages(corpus(around_a_line(count, words(line_words, "line")))).collect()
+        sources = {row.doc_id: row.source_ids for row in rows if row.n_removed}
+        assert sources == {n: [n - 1] for n in range(9, count, 10)}
+    assert 0 < tile_rows[1] <= 5 * tile_rows[0]
+
+
+def test_a_crowd_loses_no_repeat_to_its_rare_shingles_even_of_a_repetitive_source(corpus, monkeypatch):
+    draw, line = random.Random(3), words(42, "line")
+    lines = [words(draw.randint(8, 30), f"line {n}") for n in range(5)]
+    pages = ([own + words(draw.random() < 0.3, n) for own in draw.sample(lines, 4)] for n in range(40))
+    texts = [" ".join(sum(page, [])) for page in pages]
+    texts += [" ".join(line + line[-1:] * 8), *(" ".join(line + line[-1:] * 2 + words(6, n)) for n in range(5))]
+    in_one_tile = removed_words(remove_repeated_passages(corpus(texts)).collect())
+    monkeypatch.setattr(passage_dedup, "TILE_WINDOWS", 3)
+    found = removed_words(remove_repeated_passages(corpus(texts)).collect())
+    assert in_one_tile <= found <= near_words(dict(enumerate(texts))) and (44, 0) in found
+
+
 def test_odd_rows(odd_docs):
     found = remove_repeated_passages(odd_docs).select("doc_id", "n_removed", "source_ids", "text")
     whole = [(doc_id, 0, [], text) for doc_id, text in ODD_TEXTS.items() if doc_id != 2**40]

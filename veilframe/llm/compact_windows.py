@@ -56,6 +56,11 @@ class PassageScheme:
         """The number of shingles in a passage."""
         return self.passage_words - self.shingle_words + 1
 
+    def slack(self, sizes: np.ndarray | int, least: np.ndarray | int) -> np.ndarray:
+        """How many of a passage's distinct tokens a source may lack that has at ``least`` so many of its own."""
+        percent = self.threshold_percent
+        return sizes - np.maximum(-(-percent * sizes // 100), -(-percent * (sizes + least) // (100 + percent)))
+
     def are_near(
         self, tokens: np.ndarray, own: np.ndarray, source: np.ndarray, gaps: np.ndarray | None = None
     ) -> np.ndarray:

@@ -8,13 +8,14 @@
    join as many min-hashes as must agree. The ones that are already found take part too, as sources.
 5. Of the windows with such a key that are equal word for word, the first stands for all, and the others repeat it.
 6. The passages that are still open meet all the earlier windows that are left of their key, in tiles of bounded size.
+   Where a key has more of them than a tile holds, they go by :mod:`veilframe.llm.rare_shingles` instead.
 
 A passage that a document has many times, as in a line that is repeated over and over, is looked for only once. Its
 other occurrences are all removed. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
 which they start.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations
 
@@ -43,8 +44,9 @@ from veilframe.llm.arrays import (
     sliding_argmin,
 )
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
-from veilframe.llm.corpus import identified_texts, merge_intervals, settle, with_texts
+from veilframe.llm.corpus import Keep, identified_texts, merge_intervals, scratch, settle, with_texts
 from veilframe.llm.passage_tiles import PassageTiles
+from veilframe.llm.rare_shingles import by_rare_shingles
 from veilframe.llm.texts import (
     BLOCK_BYTES,
     Words,
@@ -56,23 +58,18 @@ from veilframe.llm.texts import (
     spaced_words,
     struct_column,
     whole_groups,
+    with_words,
 )
-from veilframe.operators.joins import join_group_facts
+from veilframe.operators.joins import ROWS_PER_SALT, join_group_facts
 from veilframe.runtime import spread
 
-_WINDOW_COLUMNS = ["key", "doc_id", "centre", "start", "end"]
-_JOINT_COLUMNS = ["key", "content", "doc_id", "start", "end", "n_open"]
+_WINDOW_SCHEMA = "key long, doc_id long, centre int, start int, end int"
+_JOINT_SCHEMA = "key long, content long, doc_id long, start int, end int, asks boolean"
 _REPEAT_SCHEMA = "doc_id long, source_id long, start long, end long"
 # A tile has about this many windows that look for a source, and as many that may be one.
 TILE_WINDOWS = 2**12
 
 
-def _with_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            yield batch[block], spaced_words(batch["text"][block])
-
-
 def _ranges_of_rows(rows: pa.RecordBatch, intervals: Intervals) -> pa.RecordBatch:
     """Intervals on an axis that gives each row its own stretch, as that row with ``start`` and ``end``."""
     found = rows.take(intervals[0] >> POSITION_BITS)
@@ -103,44 +100,26 @@ def _token_hashes(words: Words, scheme: PassageScheme) -> np.ndarray:
 def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window's min-hash ``key``, its ``centre``, and its range of passages."""
     width = scheme.passage_tokens
-    for docs, words in _with_words(batches):
+    for docs, words in with_words(batches):
         firsts, ends = words.offsets[:-1], words.offsets[1:] - scheme.shingle_words + 1
         new_before = offsets_of(_first_occurrences(words, scheme) == np.arange(len(words.hashes)))
         for hashes in _token_hashes(words, scheme):
             rows, lefts, centres, rights = compact_windows(hashes, firsts, ends, width)
             low, high = np.maximum(lefts, centres - width + 1), np.minimum(centres, rights - width) + 1
-            keys, places = hashes[centres].view(np.int64), [centres, low, high] - firsts[rows]
-            windows = pa.record_batch([keys, docs["doc_id"].take(rows), *places], _WINDOW_COLUMNS)
+            places = ([centres, low, high] - firsts[rows]).astype(np.int32)
+            columns = [hashes[centres].view(np.int64), docs["doc_id"].take(rows), *places]
+            windows = pa.record_batch(columns, ["key", "doc_id", "centre", "start", "end"])
             yield windows.filter(new_before[high] > new_before[low])
 
 
-def _stored_windows(
-    docs: DataFrame, scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: list[str]
-) -> DataFrame:
-    """The windows that ``scan`` finds, computed once although a search reads them twice.
-
-    Each batch is stored as one row of arrays, since a checkpoint pays far more for a row than for its few numbers.
-    """
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in filter(len, scan(batches)):
-            whole = np.array([0, len(windows)])
-            yield pa.record_batch([list_column(windows[name], whole) for name in columns], columns)
-
-    packed = settle(docs.mapInArrow(pack, ", ".join(f"{name} array<long>" for name in columns)))
-    key, *others = columns
-    keyed = packed.select(F.posexplode(key).alias("at", key), *others)
-    return keyed.select(key, *(F.get(name, "at").alias(name) for name in others))
-
-
-def _matches(windows: DataFrame) -> DataFrame:
+def _matches(windows: DataFrame, keep: Keep) -> DataFrame:
     """The windows that are not the first with their key: that one's ``source_id``, and the ``shift`` in words to it."""
     earliest = F.expr("min(struct(doc_id AS source_id, centre AS source_centre)) AS earliest")
     shared = windows.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1")
     return (
-        join_group_facts(windows, settle(shared.select("key", "earliest.*", "n")), ["key"])
+        join_group_facts(windows, keep(shared.select("key", "earliest.*", "n")), ["key"])
         .where("doc_id != source_id OR centre != source_centre")
-        .selectExpr("doc_id", "source_id", "source_centre - centre AS shift", "start", "end", "n > 2 AS crowded")
+        .selectExpr("doc_id", "source_id", "bigint(source_centre - centre) AS shift", "start", "end", "n > 2 crowded")
     )
 
 
@@ -174,7 +153,7 @@ def _excerpts(requests: DataFrame, texts: DataFrame, passage_words: int) -> Data
     fields = [column for column in requests.columns if column != "doc_id"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, words in _with_words(batches):
+        for docs, words in with_words(batches):
             wanted, rows = docs["requests"].flatten(), owners(np.asarray(pc.list_value_length(docs["requests"])))
             base, latest = words.offsets[rows], np.diff(words.offsets)[rows] - passage_words
             first = np.clip(np.asarray(wanted.field("start")), 0, latest)
@@ -208,13 +187,13 @@ def _verify(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterato
             yield _ranges_of_rows(pairs.select(["doc_id", "source_id"]), covered(starts, starts + 1))
 
 
-def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme) -> DataFrame:
+def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme, keep: Keep) -> DataFrame:
     """The candidates' passages that are similar enough to their sources. Each source excerpt is cut only once."""
     source_range = ["source_id", "start + shift AS source_start", "end + shift AS source_end"]
     sources = candidates.selectExpr(*source_range).toDF("doc_id", "start", "end")
     sources = sources.groupBy(*sources.columns).agg(F.count("*").alias("n"))
     requests = candidates.unionByName(sources, allowMissingColumns=True)
-    excerpts = settle(_excerpts(requests, texts, scheme.passage_words))
+    excerpts = keep(_excerpts(requests, texts, scheme.passage_words))
 
     keys = ["source_id", "source_start", "source_end"]
     own = excerpts.where("n IS NULL").selectExpr("doc_id", "origin", "excerpt", *source_range)
@@ -223,15 +202,18 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme
     return pairs.mapInArrow(partial(_verify, scheme), _REPEAT_SCHEMA)
 
 
-def _search(windows: DataFrame, texts: DataFrame, scheme: PassageScheme) -> tuple[DataFrame, DataFrame]:
-    """The verified repeats that the ``windows`` lead to, and the documents in which a source may have been hidden.
+def _first_search(texts: DataFrame, scheme: PassageScheme) -> tuple[DataFrame, DataFrame]:
+    """The verified repeats that the earliest windows lead to, and the documents in which a source may have been hidden.
 
     Those come with their ``text`` and their ranges of ``hidden`` and of ``found`` passages.
     """
-    matches = spread(_matches(windows), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
-    schema = "doc_id long, source_id long, shift long, start long, end long"
-    candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme.agreeing_hashes), schema))
-    found = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme))
+    with scratch(texts.sparkSession) as keep:
+        windows = keep(texts.mapInArrow(partial(_scan_windows, scheme), _WINDOW_SCHEMA))
+        matches = spread(_matches(windows, keep), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
+        schema = "doc_id long, source_id long, shift long, start long, end long"
+        candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme.agreeing_hashes), schema))
+    with scratch(texts.sparkSession) as keep:
+        found = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme, keep))
     in_doubt = (
         found.union(candidates.where("source_id IS NULL").select(*found.columns))
         .groupBy("doc_id")
@@ -254,9 +236,9 @@ def _marked_passages(spans: pa.Array, words: Words) -> np.ndarray:
 def _scan_joint_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each choice of hashes that could agree, the overlaps of their windows on the ``hidden`` passages.
 
-    ``content`` is a hash of a window's words. Its passages are either all ``found`` or all among the ``n_open``.
+    ``content`` is a hash of a window's words. It ``asks`` if its passages are open; otherwise all are ``found``.
     """
-    for docs, words in _with_words(batches):
+    for docs, words in with_words(batches):
         is_first = _first_occurrences(words, scheme) == np.arange(len(words.starts))
         starts = np.flatnonzero(_marked_passages(docs["hidden"], words) & is_first)
         is_open, hashes, windows = ~_marked_passages(docs["found"], words)[starts], _token_hashes(words, scheme), []
@@ -268,33 +250,34 @@ def _scan_joint_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]
         keys, first, counts = np.hstack(windows)
         contents = hash_runs(words.hashes, starts[first], starts[first] + counts + scheme.passage_words - 1)
         low = starts[first] - words.offsets[rows[first]]
-        places = [docs["doc_id"].take(rows[first]), low, low + counts, counts * is_open[first]]
-        yield pa.record_batch([keys, contents.view(np.int64), *places], _JOINT_COLUMNS)
+        names = {"key": keys, "content": contents.view(np.int64), "doc_id": docs["doc_id"].take(rows[first])}
+        bounds = {"start": low.astype(np.int32), "end": (low + counts).astype(np.int32)}
+        yield pa.record_batch(names | bounds | {"asks": is_open[first]})
 
 
-def _contested(windows: DataFrame) -> DataFrame:
-    """Each key's windows up to its last open one, unless that is its first; with its ``n`` windows and ``n_asking``."""
-    keys = windows.groupBy("key").agg(
-        F.expr("min(struct(doc_id, start)) AS earliest"),
-        F.expr("max(struct(doc_id, start)) FILTER (WHERE n_open > 0) AS last_open"),
-        F.expr("count_if(n_open > 0) AS n_asking"),
-        F.count("*").alias("n"),
-    )
-    keys = settle(keys.where("earliest < last_open").drop("earliest"))
-    return join_group_facts(windows, keys, ["key"]).where("struct(doc_id, start) <= last_open").drop("last_open")
+def _collapse(windows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The first window of each key and content, and the open ones among the others as repeats of it."""
+    keys, first = ["key", "content"], F.expr("min(struct(doc_id, start, end, asks)) AS first")
+    kinds = keep(windows.groupBy(*keys).agg(first, F.count("*").alias("n")).select(*keys, "first.*", "n"))
+    repeated = kinds.where("n > 1").select(*keys, F.col("doc_id").alias("source_id"), "n")
+    copies = join_group_facts(windows.where("asks"), repeated, keys).where("doc_id != source_id")
+    distinct = kinds.selectExpr("key", "doc_id", "start", "end", "asks", "true AS offers")
+    return distinct, settle(copies.select("doc_id", "source_id", "start", "end"))
 
 
-def _collapse(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first window of each key and content, and the open ones among the others as repeats of it."""
-    keys, first = ["key", "content"], F.expr("min(struct(doc_id, start, end, n_open)) AS first")
-    windows = settle(windows.select(*_JOINT_COLUMNS))
-    kinds = settle(windows.groupBy(*keys).agg(first, F.count("*").alias("n")))
-    copies = (
-        join_group_facts(windows.where("n_open > 0"), kinds.where("n > 1"), keys)
-        .where("doc_id != first.doc_id")
-        .selectExpr("doc_id", "first.doc_id AS source_id", "start", "end")
+def _contested(windows: DataFrame, keep: Keep) -> DataFrame:
+    """Each key's windows up to the last that ``asks``, if one ``offers`` before it; with its numbers of both kinds."""
+    keys = windows.groupBy("key").agg(
+        F.expr("min(struct(doc_id, start)) FILTER (WHERE offers) AS earliest"),
+        F.expr("max(struct(doc_id, start)) FILTER (WHERE asks) AS last_open"),
+        F.expr("count_if(asks) AS n_asking"),
+        F.expr("count_if(offers) AS n_offering"),
+        F.count("*").alias("n"),
     )
-    return kinds.select("key", "first.*"), copies
+    # A key without a contest stays if it is large, since the join can only spread the keys that it is told of.
+    joined = join_group_facts(windows, keep(keys.where(f"earliest < last_open OR n > {ROWS_PER_SALT}")), ["key"])
+    contested = joined.where("earliest < last_open AND struct(doc_id, start) <= last_open")
+    return keep(contested.drop("earliest", "last_open", "n"))
 
 
 def _search_tiles(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,39 +293,44 @@ def _search_tiles(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
                 yield pa.record_batch([*columns, starts[runs[1:] - 1] + 1], ["doc_id", "source_id", "start", "end"])
 
 
-def _tiled_repeats(windows: DataFrame, texts: DataFrame, scheme: PassageScheme) -> DataFrame:
-    """The open passages of :func:`_contested` windows that are near a passage of any earlier window with their key.
+def _tiles(windows: DataFrame, texts: DataFrame, scheme: PassageScheme) -> DataFrame:
+    """The excerpts of :func:`_contested` windows, once for each ``tile`` of their key that they belong to.
 
-    The tiles of a key form a grid. Every window goes to one column, and an open one ``asks`` along one row.
+    The tiles of a key form a grid. A window that offers goes to one column, and one that asks does so along one row.
     """
     placed = _excerpts(windows, texts, scheme.passage_words).selectExpr(
         "*",
         f"ceil(n_asking / {TILE_WINDOWS}) AS height",
-        f"ceil(n / {TILE_WINDOWS}) AS width",
-        "if(n_open > 0, pmod(xxhash64(doc_id, start), height), NULL) AS y",
+        f"ceil(n_offering / {TILE_WINDOWS}) AS width",
+        "if(asks, pmod(xxhash64(doc_id, start), height), NULL) AS y",
         "pmod(xxhash64(doc_id, start), width) AS x",
     )
-    column = "transform(sequence(0, height - 1), i -> i * width + x)"
-    row = "if(y IS NULL, array(), sequence(y * width, (y + 1) * width - 1))"
+    column = "if(offers, transform(sequence(0, height - 1), i -> i * width + x), array())"
+    row = "if(asks, sequence(y * width, (y + 1) * width - 1), array())"
     tiled = placed.withColumn("tile", F.expr(f"explode(array_union({column}, {row}))"))
-    tiled = tiled.selectExpr("key", "tile", "doc_id", "origin", "excerpt", "tile DIV width <=> y AS asks")
-    in_order = spread(tiled, "key", "tile").sortWithinPartitions("key", "tile", "doc_id", "origin")
-    return in_order.mapInArrow(partial(_search_tiles, scheme), _REPEAT_SCHEMA)
+    return tiled.selectExpr("key", "tile", "doc_id", "origin", "excerpt", "tile DIV width <=> y AS asks")
 
 
 def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     """The ranges of passages that repeat a ``source_id``. The second search reads only what the first left in doubt."""
-    plain, in_doubt = _search(_stored_windows(texts, partial(_scan_windows, scheme), _WINDOW_COLUMNS), texts, scheme)
-    windows = _stored_windows(in_doubt, partial(_scan_joint_windows, scheme), _JOINT_COLUMNS)
-    if windows.isEmpty():
-        return plain
-    distinct, copies = _collapse(_contested(windows))
-    return settle(plain.union(copies).union(_tiled_repeats(_contested(distinct), texts, scheme)))
+    plain, in_doubt = _first_search(texts, scheme)
+    with scratch(texts.sparkSession) as keep:
+        windows = keep(in_doubt.mapInArrow(partial(_scan_joint_windows, scheme), _JOINT_SCHEMA))
+        if windows.isEmpty():
+            return plain
+        distinct, copies = _collapse(windows, keep)
+        contested, is_crowd = _contested(distinct, keep), F.col("n_asking") > TILE_WINDOWS
+        if not contested.where(is_crowd).isEmpty():
+            rekeyed = keep(by_rare_shingles(contested.where(is_crowd), texts, scheme, keep))
+            contested = contested.where(~is_crowd).unionByName(_contested(rekeyed, keep))
+        tiles = spread(_tiles(contested, texts, scheme), "key", "tile")
+        in_order = tiles.sortWithinPartitions("key", "tile", "doc_id", "origin")
+        return plain.union(copies).union(settle(in_order.mapInArrow(partial(_search_tiles, scheme), _REPEAT_SCHEMA)))
 
 
 def _cut_passages(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the ``repeated`` passages and those that their text had before, each word with the space after it."""
-    for docs, words in _with_words(batches):
+    for docs, words in with_words(batches):
         again, offsets = _first_occurrences(words, scheme) != np.arange(len(words.starts)), flat_bytes(docs["text"])[1]
         repeats_itself = np.diff(offsets_of(again)[words.offsets]) > 0
         starts = np.flatnonzero(again | _marked_passages(docs["repeated"], words))

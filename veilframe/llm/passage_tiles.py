@@ -57,17 +57,12 @@ class PassageTiles:
         self._least_of_row = np.minimum.reduceat(sizes, offsets_of(self._counts)[:-1])
         self._least_of_tile = np.minimum.reduceat(self._least_of_row, tile_offsets[:-1])[tiles]
 
-    def _slack(self, own: np.ndarray, least: np.ndarray) -> np.ndarray:
-        """How many of a passage's distinct tokens a source may lack that has at ``least`` so many of its own."""
-        sizes, percent = self._sizes[own], self._scheme.threshold_percent
-        return sizes - np.maximum(-(-percent * sizes // 100), -(-percent * (sizes + least) // (100 + percent)))
-
     def _near_pairs(self, own: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The indices at which the passage ``own`` is near some passage of the row; an index may be repeated."""
         pairs, sources = owners(self._counts[rows]), ranges(self._firsts[rows], self._counts[rows])
         within = (self._doc_ids[self._rows[own]] == self._doc_ids[rows])[pairs]
         gaps = np.where(within, self._places[own[pairs]] - self._places[sources], self._scheme.passage_tokens)
-        return pairs[self._scheme.share_enough(self._numbers, own[pairs], sources, gaps)]
+        return pairs[self._scheme.share_enough(self._numbers, own[pairs], sources, gaps) & (gaps > 0)]
 
     def _source_rows(self, own: np.ndarray, slack: np.ndarray) -> np.ndarray:
         """For each of the passages ``own``, a row that holds a source of it, or -1."""
@@ -82,7 +77,7 @@ class PassageTiles:
             taken = np.minimum(tails - heads, step)
             asking, rows = np.repeat(passages, taken), self._holders[ranges(heads, taken)]
             # A row that has a rarer token too is met through that one; any other lacks all the rarer ones.
-            possible = np.repeat(ranks, taken) <= self._slack(own[asking], self._least_of_row[rows])
+            possible = np.repeat(ranks, taken) <= self._scheme.slack(self._sizes[own[asking]], self._least_of_row[rows])
             pairs = np.sort((asking << POSITION_BITS | rows)[possible])
             asking, rows = np.divmod(pairs[run_offsets(pairs)[:-1]], 2**POSITION_BITS)
             near = self._near_pairs(own[asking], rows)
@@ -94,7 +89,7 @@ class PassageTiles:
     def repeats(self, asks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Document, source document and first word of the passages that have a source, in the rows that ``asks``."""
         own, new_before = ranges(self._firsts[asks], self._counts[asks]), offsets_of(self._previous < 0)
-        slack = self._slack(own, self._least_of_tile[self._rows[own]])
+        slack = self._scheme.slack(self._sizes[own], self._least_of_tile[self._rows[own]])
         hopeful = np.flatnonzero(new_before[own + self._scheme.passage_tokens] - new_before[own] <= slack)
         for first in range(0, len(hopeful), _PASSAGES_AT_ONCE):
             part = hopeful[first : first + _PASSAGES_AT_ONCE]
