@@ -5,11 +5,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS
-from tests.support import assert_rows, by_key, run_sql
+from tests.support import assert_rows, by_key, plan_of, run_sql
 from veilframe.llm import jobs, key_totals, suffix_tree
 from veilframe.llm.suffix_tree import TreeScheme, score_texts
 
@@ -55,6 +58,14 @@ def phrases(count, seed):
     return [" ".join(draw.choices(["a b c x", "D b c y", "u", "v", "w"], k=draw.randint(0, 30))) for _ in range(count)]
 
 
+@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.integers(0, 3))
+def test_packed_numbers_come_back_also_from_a_part_of_the_rows(numbers, cut):
+    cut = min(cut, len(numbers))
+    packed = key_totals.pack_numbers(np.array(numbers, np.int64), np.array([0, cut, len(numbers)]))
+    assert key_totals.unpack_numbers(packed).tolist() == numbers
+    assert key_totals.unpack_numbers(packed[1:]).tolist() == numbers[cut:]
+
+
 def test_job_matches_sql_and_a_plain_tree_and_beats_the_root_on_unseen_texts(spark, small, sample_texts):
     held_out = [doc_id for doc_id in sample_texts if zlib.crc32(str(doc_id).encode()) % 7 == 2]
     found = jobs.text_scores(spark, small).cache()
@@ -73,6 +84,7 @@ def test_chunks_and_buckets_change_nothing(corpus, monkeypatch, scheme):
     texts = phrases(200, 1)
     found, score = score_texts(corpus(texts), F.col("doc_id") < 150, scheme), plain_tree(texts[:150], scheme)
     assert_rows(found.select("doc_id", "score", "mean_depth"), [(n, *score(text)) for n, text in enumerate(texts)])
+    assert "Exchange" not in plan_of(found)
 
 
 def test_a_long_state_is_used_though_its_parent_is_none(corpus):

@@ -1,4 +1,4 @@
-"""Corpus-wide sums by key, handed back to the chunks of the corpus that contributed to them.
+"""Corpus-wide sums of whole numbers by key, handed back to the chunks of the corpus that contributed to them.
 
 A chunk names each of its keys once, so the commonest key makes no more entries than there are chunks. Keys are hashes,
 and ranges of them make buckets of even size. Entries travel packed, in one row per chunk and bucket. The totals come
@@ -6,42 +6,87 @@ back in the order of the keys, which therefore need not come back with them.
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from veilframe.llm.arrays import run_offsets
+from veilframe.llm.arrays import offsets_of, run_offsets
 from veilframe.llm.texts import binary_column, flat_bytes
 from veilframe.runtime import parallelism, spread
 
 # A task sums about this many entries at once, at most.
 BUCKET_ENTRIES = 2**20
-SHARES_SCHEMA = "chunk long, bucket long, keys binary, sums binary"
+SHARES_SCHEMA = "chunk long, tally long, bucket long, keys binary, sums binary"
+_TOTALS_SCHEMA = "chunk long, tally long, bucket long, sums binary"
+
+
+def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value between every two ``offsets``, in which a number takes a byte for every seven of its bits."""
+    rest = (numbers << 1 ^ numbers >> 63).view(np.uint64)
+    sizes, long = np.ones(len(rest), np.int64), np.flatnonzero(rest >= 128)
+    sizes[long] = np.searchsorted(128 ** np.arange(10, dtype=np.uint64), rest[long], "right")
+    starts = offsets_of(sizes)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest >= 128
+        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest, places = rest[goes_on] >> 7, places[goes_on] + 1
+    return binary_column(data, starts[offsets])
+
+
+def unpack_numbers(column: pa.Array) -> np.ndarray:
+    """All numbers of a column of :func:`pack_numbers`, end to end."""
+    data = flat_bytes(column)[0]
+    places = np.flatnonzero(data < 128)
+    numbers, longer = data[places].astype(np.uint64), np.flatnonzero(data[places - 1] >= 128)
+    while len(longer):
+        places[longer] -= 1
+        numbers[longer] = numbers[longer] << 7 | data[places[longer]] & 127
+        longer = longer[data[places[longer] - 1] >= 128]
+    return (numbers >> 1).view(np.int64) ^ -(numbers & 1).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """The distinct ``keys``, in order, of some observations in a chunk, and the place of each observation's key."""
 
+    keys: np.ndarray
+    key_of: np.ndarray
 
-class Tally:
-    """The distinct ``keys``, in order, of a chunk's observations."""
+    @classmethod
+    def of(cls, keys: np.ndarray) -> Self:
+        """The tally of observations with these keys."""
+        return cls(*np.unique(keys, return_inverse=True))
 
-    def __init__(self, keys: np.ndarray):
-        self.keys, self._key_of = np.unique(keys, return_inverse=True)
+    def select(self, observations: np.ndarray) -> Self:
+        """The tally of some of the observations, without another sort."""
+        key_of, used = self.key_of[observations], np.zeros(len(self.keys), bool)
+        used[key_of] = True
+        return Tally(self.keys[used], offsets_of(used)[key_of])
 
-    def shares(self, chunk: int, buckets: int, *values: np.ndarray) -> pa.Table:
-        """The rows of ``SHARES_SCHEMA`` by which the chunk adds the observations' ``values`` to their keys' totals."""
-        sums = np.column_stack([np.bincount(self._key_of, column, len(self.keys)) for column in values]).astype(float)
+    def shares(self, chunk: int, number: int, buckets: int, *values: np.ndarray) -> pa.Table:
+        """The rows by which the chunk's tally of that ``number`` adds its observations' ``values`` to the totals."""
+        sums = np.column_stack([np.bincount(self.key_of, column) for column in values]).astype(np.int64)
         bucket = ((self.keys >> 32) * buckets >> 32).view(np.int64)
-        offsets = run_offsets(bucket)
-        packed = {"keys": binary_column(self.keys, 8 * offsets), "sums": binary_column(sums, 8 * len(values) * offsets)}
-        return pa.table({"chunk": np.full(len(offsets) - 1, chunk), "bucket": bucket[offsets[:-1]]} | packed)
-
-    def look_up(self, totals: pa.Table, width: int = 1) -> np.ndarray:
-        """From the chunk's rows of :func:`add_up`, each of the ``width`` totals of every observation's key."""
-        sums = _unpacked(totals.sort_by("bucket")["sums"])[0].view(float).reshape(-1, width)
-        return sums.T.take(self._key_of, axis=1)
+        runs = run_offsets(bucket)
+        names = dict(zip(["chunk", "tally", "bucket"], np.array(np.broadcast_arrays(chunk, number, bucket[runs[:-1]]))))
+        packed = {"keys": binary_column(self.keys, 8 * runs), "sums": pack_numbers(sums.ravel(), len(values) * runs)}
+        return pa.table(names | packed)
 
+    def look_up(self, totals: pa.Table, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """From the chunk's rows of :func:`add_up`, the result for every observation's key.
 
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    return flat_bytes(column.combine_chunks())
+        Also gives the *witnesses* among the observations. Of all those with one key, in all chunks, exactly one is
+        a witness, so counting witnesses counts distinct keys.
+        """
+        own = totals.filter(np.asarray(totals["tally"]) == number).sort_by("bucket")
+        marked, observation_of = unpack_numbers(own["sums"].combine_chunks()), np.empty(len(self.keys), np.intp)
+        observation_of[self.key_of] = np.arange(len(self.key_of))
+        return (marked >> 1)[self.key_of], observation_of[marked & 1 == 1]
 
 
 def count_buckets(spark: SparkSession, entries: int) -> int:
@@ -49,13 +94,20 @@ def count_buckets(spark: SparkSession, entries: int) -> int:
     return max(math.ceil(entries / BUCKET_ENTRIES), parallelism(spark))
 
 
-def _add_bucket(shares: pa.Table) -> pa.Table:
-    keys, (sums, offsets) = _unpacked(shares["keys"])[0].view(np.uint64), _unpacked(shares["sums"])
-    key_of = np.unique(keys, return_inverse=True)[1]
-    totals = [np.bincount(key_of, column)[key_of] for column in sums.view(float).reshape(len(keys), -1).T]
-    return shares.select(["chunk", "bucket"]).append_column("sums", binary_column(np.column_stack(totals), offsets))
+def add_up(shares: DataFrame, conclude: Callable[..., np.ndarray] = np.asarray) -> DataFrame:
+    """For every row of :meth:`Tally.shares`, what ``conclude`` makes of each of its keys' sums over all chunks."""
 
+    def add_bucket(rows: pa.Table) -> pa.Table:
+        # The sort makes a retried task choose the same witnesses.
+        rows = rows.sort_by("chunk")
+        keys, offsets = flat_bytes(rows["keys"].combine_chunks())
+        entries = Tally.of(keys.view(np.uint64))
+        sums = unpack_numbers(rows["sums"].combine_chunks()).reshape(len(entries.key_of), -1)
+        results = conclude(*(np.bincount(entries.key_of, column).astype(np.int64) for column in sums.T))
+        # Results go back doubled, and one entry of each key is made odd: its chunk names the witness.
+        marked, entry_of = 2 * results[entries.key_of], np.empty(len(results), np.intp)
+        entry_of[entries.key_of] = np.arange(len(marked))
+        marked[entry_of] += 1
+        return rows.select(["chunk", "tally", "bucket"]).append_column("sums", pack_numbers(marked, offsets // 8))
 
-def add_up(shares: DataFrame) -> DataFrame:
-    """For every row of :meth:`Tally.shares`: its ``chunk`` and ``bucket``, and its keys' ``sums`` over all chunks."""
-    return spread(shares, "bucket").groupBy("bucket").applyInArrow(_add_bucket, "chunk long, bucket long, sums binary")
+    return spread(shares, "bucket").groupBy("bucket").applyInArrow(add_bucket, _TOTALS_SCHEMA)

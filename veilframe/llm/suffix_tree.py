@@ -8,7 +8,7 @@ The tree grows with the corpus, so it is never gathered in one place. The texts
 chunk learns about the nodes that its own tokens pass, through :mod:`veilframe.llm.key_totals`:
 
 1. Depth by depth, how often each word follows its context. Only frequent contexts are extended.
-2. For all those contexts at once, their number of different followers and their divergence.
+2. For all those contexts at once, whether they are states, and if so how many different words follow them.
 """
 
 import math
@@ -18,19 +18,20 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import quoted
 from veilframe.llm.arrays import GOLDEN, mix, offsets_of, ranges
-from veilframe.llm.corpus import settle
+from veilframe.llm.corpus import settle_by
 from veilframe.llm.key_totals import SHARES_SCHEMA, Tally, add_up, count_buckets
 from veilframe.llm.texts import blocks, list_column, spaced_words
-from veilframe.runtime import spread, spread_if_narrow
+from veilframe.runtime import spread_if_narrow
 
-CHUNK_BYTES = 2**22
+CHUNK_BYTES = 2**23
 _END = GOLDEN
+# Divergences are summed in whole multiples of the inverse of this, so that no order of summing shows in the tree.
+_RESOLUTION = 2**16
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double"
 
 
@@ -91,72 +92,74 @@ def _cut_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Level:
     """The tokens ``at`` which a context of one depth is frequent. A *gram* is a context with the token after it."""
 
+    depth: int
     at: np.ndarray
-    contexts: np.ndarray
+    contexts: Tally
     context_counts: np.ndarray
     grams: Tally
     counts: np.ndarray | None = None
+    witnesses: np.ndarray | None = None
 
 
 class _Chunk:
-    """One stored chunk, with the ``totals`` that it has been sent so far, each numbered by its ``step``."""
+    """One stored chunk, and the ``totals`` that it has been sent so far.
+
+    The tally of a depth's grams has that depth for its number, and that of its contexts the complement.
+    """
 
     def __init__(self, stored: pa.Table, totals: pa.Table | None, scheme: TreeScheme, train_tokens: int):
         self._totals, self._scheme, self._train_tokens = totals, scheme, train_tokens
         self._id, self._lengths = stored["chunk"][0].as_py(), np.asarray(stored["lengths"][0].values)
         self._docs = {name: stored[name][0].values for name in ("doc_id", "learns")}
         self._learns, self._places = np.asarray(self._docs["learns"]).repeat(self._lengths), ranges(0, self._lengths)
-        vocabulary = np.frombuffer(stored["vocabulary"][0].as_buffer(), np.uint64)
-        self._tokens = vocabulary.take(_unpack(stored["codes"][0].as_buffer(), len(self._places)))
-
-    def _answers(self, step: int) -> pa.Table:
-        return self._totals.filter(pc.field("step") == step)
+        self._vocabulary = np.frombuffer(stored["vocabulary"][0].as_buffer(), np.uint64)
+        self._codes = _unpack(stored["codes"][0].as_buffer(), len(self._places)).astype(np.intp)
 
     def _descend(self) -> Iterator[_Level]:
-        """The levels of the tree from the root down. Going on from one needs the totals of its step."""
-        at = np.arange(len(self._tokens))
-        contexts, context_counts = np.zeros(len(at), np.uint64), np.full(len(at), float(self._train_tokens))
-        for depth in range(self._scheme.max_depth + 1):
-            grams = mix(contexts * GOLDEN + self._tokens[at])
-            yield (level := _Level(at, contexts, context_counts, Tally(grams)))
-            (level.counts,) = level.grams.look_up(self._answers(depth))
+        """The levels of the tree from the root down. Going on from one needs the totals of its grams."""
+        at, root = np.arange(len(self._codes)), Tally(np.zeros(1, np.uint64), np.zeros_like(self._codes))
+        words = Tally.of(mix(self._vocabulary)).select(self._codes)
+        level = _Level(0, at, root, np.full(len(at), self._train_tokens), words)
+        while True:
+            yield level
+            level.counts, level.witnesses = level.grams.look_up(self._totals, level.depth)
+            if level.depth == self._scheme.max_depth:
+                return
             # A text's first token follows the end of another, and no context reaches further back than that.
-            following = (at + 1) % len(self._tokens)
-            goes_on = (level.counts >= self._scheme.min_count) & (self._places[following] >= depth)
-            at, contexts, context_counts = following[goes_on], grams[goes_on], level.counts[goes_on]
+            at = np.where(level.at + 1 < len(self._codes), level.at + 1, 0)
+            frequent = np.flatnonzero((level.counts >= self._scheme.min_count) & (self._places[at] >= level.depth))
+            at, contexts = at[frequent], level.grams.select(frequent)
+            grams = Tally.of(mix(contexts.keys[contexts.key_of] * GOLDEN + self._vocabulary[self._codes[at]]))
+            level = _Level(level.depth + 1, at, contexts, level.counts[frequent], grams)
 
     def gram_shares(self, depth: int, buckets: int) -> pa.Table:
         """How often the chunk's training tokens follow their frequent contexts of this depth."""
-        level = next(level for number, level in enumerate(self._descend()) if number == depth)
-        return level.grams.shares(self._id, buckets, self._learns[level.at])
+        level = next(level for level in self._descend() if level.depth == depth)
+        return level.grams.shares(self._id, depth, buckets, self._learns[level.at])
 
     def context_shares(self, buckets: int) -> pa.Table:
-        """What the chunk's training tokens add to their contexts' followers and divergence.
-
-        A word that follows a context c times is one follower, so each of its occurrences adds 1 / c.
-        """
-        levels, parent_odds, shares = list(self._descend()), np.zeros(len(self._tokens)), []
-        for level in levels:
-            learns, counts = self._learns[level.at], np.maximum(level.counts, 1)
-            odds = np.log(counts / np.maximum(level.context_counts, 1))
-            shares.append((level.contexts, learns / counts, learns * (odds - parent_odds[level.at])))
+        """What the chunk's training tokens add to their contexts' followers and divergence, and which is the root."""
+        parent_odds, shares = np.zeros(len(self._codes)), []
+        for level in list(self._descend()):
+            odds = np.log(np.maximum(level.counts, 1) / np.maximum(level.context_counts, 1))
+            gains = np.rint(_RESOLUTION * (odds - parent_odds[level.at])) * self._learns[level.at]
+            followers = np.bincount(level.witnesses, minlength=len(odds)) * (level.counts > 0)
+            is_root = np.full(len(odds), level.depth == 0)
+            shares.append(level.contexts.shares(self._id, ~level.depth, buckets, followers, gains * ~is_root, is_root))
             parent_odds[level.at] = odds
-        contexts, *values = map(np.concatenate, zip(*shares))
-        return Tally(contexts).shares(self._id, buckets, *values)
+        return pa.concat_tables(shares)
 
     def scores(self) -> pa.Table:
         """The result for the chunk's documents."""
-        root, *deeper = levels = list(self._descend())
-        totals = Tally(np.concatenate([level.contexts for level in levels])).look_up(self._answers(len(levels)), 2)
-        by_level = np.split(totals, offsets_of([len(level.at) for level in levels])[1:-1], axis=1)
-        base = (root.counts + 1) / (self._train_tokens + round(totals[0, 0]) + 1)
+        root, *deeper = self._descend()
+        base = (root.counts + 1) / (self._train_tokens + root.contexts.look_up(self._totals, ~0)[0] + 1)
         chances, depths = base.copy(), np.zeros(len(base))
-        price = self._scheme.penalty * math.log(max(self._train_tokens, 1))
-        for depth, (level, (followers, divergence)) in enumerate(zip(deeper, by_level[1:]), 1):
-            is_state = divergence > price * followers.round()
-            at, kinds = level.at[is_state], followers[is_state].round()
-            chances[at] = (level.counts[is_state] + kinds * chances[at]) / (level.context_counts[is_state] + kinds)
-            depths[at] = depth
+        for level in deeper:
+            followers, _ = level.contexts.look_up(self._totals, ~level.depth)
+            states = np.flatnonzero(followers)
+            at, kinds = level.at[states], followers[states]
+            chances[at] = (level.counts[states] + kinds * chances[at]) / (level.context_counts[states] + kinds)
+            depths[at] = level.depth
         by_text = partial(np.add.reduceat, indices=offsets_of(self._lengths)[:-1])
         figures = {
             "n_tokens": self._lengths,
@@ -172,7 +175,7 @@ class _Chunk:
 def _per_chunk(
     chunks: DataFrame, totals: Sequence[DataFrame], compute: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``compute`` with each chunk and its rows of all ``totals``. While there are none, nothing is shuffled."""
+    """Call ``compute`` with each chunk and its rows of all ``totals``, which lie in the same partition."""
 
     def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +184,8 @@ def _per_chunk(
 
     if not totals:
         return chunks.mapInArrow(alone, schema)
-    own, sent = (spread(side, "chunk").groupBy("chunk") for side in (chunks, reduce(DataFrame.union, totals)))
-    return own.cogroup(sent).applyInArrow(compute, schema)
+    sent = reduce(DataFrame.union, totals).groupBy("chunk")
+    return chunks.groupBy("chunk").cogroup(sent).applyInArrow(compute, schema)
 
 
 def score_texts(
@@ -209,16 +212,22 @@ def score_texts(
     id_type = dict(rows.dtypes)["doc_id"]
     lists = f"doc_id array<{id_type}>, learns array<boolean>, lengths array<long>"
     schema = f"{lists}, vocabulary binary, codes binary, tokens long, train_tokens long"
-    chunks = spread_if_narrow(rows, "doc_id").mapInArrow(_cut_chunks, schema)
-    chunks = settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    # The sort makes a retried task cut and number its chunks as before.
+    chunks = spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns).mapInArrow(_cut_chunks, schema)
+    chunks = settle_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk")
     tokens, train_tokens = (total or 0 for total in chunks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
     buckets, totals = count_buckets(docs.sparkSession, tokens), []
 
     def each(method: Callable[[_Chunk], pa.Table], result: str) -> DataFrame:
         return _per_chunk(chunks, totals, lambda own, sent: method(_Chunk(own, sent, scheme, train_tokens)), result)
 
-    counting = [partial(_Chunk.gram_shares, depth=depth) for depth in range(scheme.max_depth + 1)]
-    for number, step in enumerate([*counting, _Chunk.context_shares]):
-        shares = each(partial(step, buckets=buckets), SHARES_SCHEMA)
-        totals.append(settle(add_up(shares).withColumn("step", F.lit(number))))
+    def followers_if_state(followers: np.ndarray, divergence: np.ndarray, is_root: np.ndarray) -> np.ndarray:
+        price = _RESOLUTION * scheme.penalty * math.log(max(train_tokens, 1))
+        return followers * ((divergence > price * followers) | (is_root > 0))
+
+    for depth in range(scheme.max_depth + 1):
+        shares = each(partial(_Chunk.gram_shares, depth=depth, buckets=buckets), SHARES_SCHEMA)
+        totals.append(settle_by(add_up(shares), "chunk"))
+    shares = each(partial(_Chunk.context_shares, buckets=buckets), SHARES_SCHEMA)
+    totals.append(settle_by(add_up(shares, followers_if_state), "chunk"))
     return each(_Chunk.scores, f"doc_id {id_type}, learns boolean, {_SCORES}")
