@@ -195,10 +195,9 @@ def test_a_crowd_loses_no_repeat_to_its_rare_shingles_even_of_a_repetitive_sourc
     pages = ([own + words(draw.random() < 0.3, n) for own in draw.sample(lines, 4)] for n in range(40))
     texts = [" ".join(sum(page, [])) for page in pages]
     texts += [" ".join(line + line[-1:] * 8), *(" ".join(line + line[-1:] * 2 + words(6, n)) for n in range(5))]
-    in_one_tile = removed_words(remove_repeated_passages(corpus(texts)).collect())
     monkeypatch.setattr(passage_dedup, "TILE_WINDOWS", 3)
     found = removed_words(remove_repeated_passages(corpus(texts)).collect())
-    assert in_one_tile <= found <= near_words(dict(enumerate(texts))) and (44, 0) in found
+    assert found == near_words(dict(enumerate(texts))) and (44, 0) in found
 
 
 def test_odd_rows(odd_docs):

@@ -136,6 +136,12 @@ def covered(starts: np.ndarray, ends: np.ndarray, at_least: int = 1) -> Interval
     return opens[gaps[:-1]], closes[gaps[1:]]
 
 
+def covered_points(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The distinct points of some intervals, in order."""
+    low, high = covered(starts, ends)
+    return ranges(low, high - low)
+
+
 def overlaps(intervals: Intervals, disjoint: Intervals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join any intervals with sorted, disjoint ones: the index in the former, and the start and end of each overlap."""
     starts, ends = intervals

@@ -61,6 +61,11 @@ class PassageScheme:
         percent = self.threshold_percent
         return sizes - np.maximum(-(-percent * sizes // 100), -(-percent * (sizes + least) // (100 + percent)))
 
+    def are_equal(self, tokens: np.ndarray, own: np.ndarray, source: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """Like :meth:`are_near`, for passages that lie apart and have the very same tokens."""
+        width, sums = self.passage_tokens, np.append(np.uint64(0), np.cumsum(tokens))
+        return (sums[own + width] - sums[own] == sums[source + width] - sums[source]) & (gaps >= width)
+
     def are_near(
         self, tokens: np.ndarray, own: np.ndarray, source: np.ndarray, gaps: np.ndarray | None = None
     ) -> np.ndarray:
@@ -68,9 +73,8 @@ class PassageScheme:
 
         ``gaps`` tells how many tokens of each source come before its passage: at least one, and by default all.
         """
-        width, sums = self.passage_tokens, np.append(np.uint64(0), np.cumsum(tokens))
-        gaps = np.full(len(own), width) if gaps is None else gaps
-        near = (sums[own + width] - sums[own] == sums[source + width] - sums[source]) & (gaps >= width)
+        gaps = np.full(len(own), self.passage_tokens) if gaps is None else gaps
+        near = self.are_equal(tokens, own, source, gaps)
         if not near.all():
             numbers, rest = 2 * np.unique(tokens, return_inverse=True)[1].astype(np.uint32), ~near
             near[rest] = self.share_enough(numbers, own[rest], source[rest], gaps[rest])

@@ -6,21 +6,26 @@ back in the order of the keys, which therefore need not come back with them.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilframe.llm.arrays import offsets_of, run_offsets
+from veilframe.llm.corpus import settle_by
 from veilframe.llm.texts import binary_column, flat_bytes
 from veilframe.runtime import parallelism, spread
 
 # A task sums about this many entries at once, at most.
 BUCKET_ENTRIES = 2**20
-SHARES_SCHEMA = "chunk long, tally long, bucket long, keys binary, sums binary"
+# The chunks of :func:`count_keys` have about this many rows.
+CHUNK_ROWS = 2**19
+_SHARES_SCHEMA = "tally long, bucket long, keys binary, sums binary, chunk long"
 _TOTALS_SCHEMA = "chunk long, tally long, bucket long, sums binary"
 
 
@@ -68,17 +73,16 @@ class Tally:
         used[key_of] = True
         return Tally(self.keys[used], offsets_of(used)[key_of])
 
-    def shares(self, chunk: int, number: int, buckets: int, *values: np.ndarray) -> pa.Table:
+    def shares(self, number: int, buckets: int, *values: np.ndarray) -> pa.Table:
         """The rows by which the chunk's tally of that ``number`` adds its observations' ``values`` to the totals."""
         sums = np.column_stack([np.bincount(self.key_of, column) for column in values]).astype(np.int64)
         bucket = ((self.keys >> 32) * buckets >> 32).view(np.int64)
         runs = run_offsets(bucket)
-        names = dict(zip(["chunk", "tally", "bucket"], np.array(np.broadcast_arrays(chunk, number, bucket[runs[:-1]]))))
         packed = {"keys": binary_column(self.keys, 8 * runs), "sums": pack_numbers(sums.ravel(), len(values) * runs)}
-        return pa.table(names | packed)
+        return pa.table({"tally": np.full(len(runs) - 1, number), "bucket": bucket[runs[:-1]]} | packed)
 
     def look_up(self, totals: pa.Table, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """From the chunk's rows of :func:`add_up`, the result for every observation's key.
+        """From the ``totals`` that the chunk has been sent, the result for every observation's key.
 
         Also gives the *witnesses* among the observations. Of all those with one key, in all chunks, exactly one is
         a witness, so counting witnesses counts distinct keys.
@@ -89,25 +93,96 @@ class Tally:
         return (marked >> 1)[self.key_of], observation_of[marked & 1 == 1]
 
 
-def count_buckets(spark: SparkSession, entries: int) -> int:
-    """Enough buckets for at most so many ``entries``, and for all cores."""
-    return max(math.ceil(entries / BUCKET_ENTRIES), parallelism(spark))
+def _add_bucket(conclude: Callable[..., np.ndarray], rows: pa.Table) -> pa.Table:
+    # The sort makes a retried task choose the same witnesses.
+    rows = rows.sort_by("chunk")
+    keys, offsets = flat_bytes(rows["keys"].combine_chunks())
+    entries = Tally.of(keys.view(np.uint64))
+    sums = unpack_numbers(rows["sums"].combine_chunks()).reshape(len(entries.key_of), -1)
+    results = conclude(*(np.bincount(entries.key_of, column).astype(np.int64) for column in sums.T))
+    # Results go back doubled, and one entry of each key is made odd: its chunk names the witness.
+    marked, entry_of = 2 * results[entries.key_of], np.empty(len(results), np.intp)
+    entry_of[entries.key_of] = np.arange(len(marked))
+    marked[entry_of] += 1
+    return rows.select(["chunk", "tally", "bucket"]).append_column("sums", pack_numbers(marked, offsets // 8))
 
 
-def add_up(shares: DataFrame, conclude: Callable[..., np.ndarray] = np.asarray) -> DataFrame:
-    """For every row of :meth:`Tally.shares`, what ``conclude`` makes of each of its keys' sums over all chunks."""
+class Chunks:
+    """Stored chunks, and the totals that each has been sent. Both lie in the same partitions, and never move again."""
 
-    def add_bucket(rows: pa.Table) -> pa.Table:
-        # The sort makes a retried task choose the same witnesses.
-        rows = rows.sort_by("chunk")
-        keys, offsets = flat_bytes(rows["keys"].combine_chunks())
-        entries = Tally.of(keys.view(np.uint64))
-        sums = unpack_numbers(rows["sums"].combine_chunks()).reshape(len(entries.key_of), -1)
-        results = conclude(*(np.bincount(entries.key_of, column).astype(np.int64) for column in sums.T))
-        # Results go back doubled, and one entry of each key is made odd: its chunk names the witness.
-        marked, entry_of = 2 * results[entries.key_of], np.empty(len(results), np.intp)
-        entry_of[entries.key_of] = np.arange(len(marked))
-        marked[entry_of] += 1
-        return rows.select(["chunk", "tally", "bucket"]).append_column("sums", pack_numbers(marked, offsets // 8))
+    def __init__(self, rows: DataFrame):
+        """Each row is a chunk, with about as many ``entries`` as it will have keys. A retry must give the same rows."""
+        self.stored = settle_by(rows.withColumn("chunk", F.monotonically_increasing_id()), "chunk")
+        entries = self.stored.agg(F.sum("entries")).first()[0] or 0
+        self._buckets, self._totals = max(math.ceil(entries / BUCKET_ENTRIES), parallelism(rows.sparkSession)), []
 
-    return spread(shares, "bucket").groupBy("bucket").applyInArrow(add_bucket, _TOTALS_SCHEMA)
+    def map(self, compute: Callable[[pa.Table, pa.Table | None], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``compute`` makes of each chunk and its totals, if it has been sent any yet."""
+
+        def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    yield from compute(pa.table(batch[row : row + 1]), None).to_batches()
+
+        if not self._totals:
+            return self.stored.mapInArrow(alone, schema)
+        sent = reduce(DataFrame.union, self._totals).groupBy("chunk")
+        return self.stored.groupBy("chunk").cogroup(sent).applyInArrow(compute, schema)
+
+    def add_up(self, shares: Callable[..., pa.Table], conclude: Callable[..., np.ndarray] = np.asarray) -> None:
+        """Send every chunk what ``conclude`` makes of each of its keys' sums over all chunks.
+
+        ``shares`` gives a chunk's :meth:`Tally.shares`, from the chunk, its totals so far and the number of buckets.
+        """
+        buckets = self._buckets
+
+        def signed(stored: pa.Table, totals: pa.Table | None) -> pa.Table:
+            own = shares(stored, totals, buckets)
+            return own.append_column("chunk", pa.repeat(stored["chunk"][0], own.num_rows))
+
+        by_bucket = spread(self.map(signed, _SHARES_SCHEMA), "bucket").groupBy("bucket")
+        added = by_bucket.applyInArrow(lambda rows: _add_bucket(conclude, rows), _TOTALS_SCHEMA)
+        self._totals.append(settle_by(added, "chunk"))
+
+
+def _as_chunk(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows, data = pa.concat_batches(parts), pa.BufferOutputStream()
+    with pa.ipc.new_stream(data, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(rows)
+    return pa.record_batch({"entries": [rows.num_rows], "data": [data.getvalue().to_pybytes()]})
+
+
+def _opened(stored: pa.Table) -> tuple[pa.RecordBatch, Tally]:
+    rows = pa.ipc.open_stream(stored["data"][0].as_buffer()).read_next_batch()
+    return rows, Tally.of(np.asarray(rows["key"]).view(np.uint64))
+
+
+def count_keys(docs: DataFrame, scan: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Chunks:
+    """Store the rows that ``scan`` makes of the documents, without splitting a batch, and count each ``key`` in them.
+
+    Where most keys occur once, this finds the others at a fraction of the cost of grouping and joining the rows.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for part in filter(len, scan(batches)):
+            parts.append(part)
+            if sum(map(len, parts)) >= CHUNK_ROWS:
+                yield _as_chunk(parts)
+                parts = []
+        if parts:
+            yield _as_chunk(parts)
+
+    def ones(stored: pa.Table, _: None, buckets: int) -> pa.Table:
+        rows, tally = _opened(stored)
+        return tally.shares(0, buckets, np.ones(rows.num_rows))
+
+    chunks = Chunks(docs.sortWithinPartitions("doc_id").mapInArrow(cut, "entries long, data binary"))
+    chunks.add_up(ones)
+    return chunks
+
+
+def counted_rows(stored: pa.Table, totals: pa.Table) -> tuple[pa.RecordBatch, Tally, np.ndarray]:
+    """The rows of a chunk of :func:`count_keys`, the tally of their keys, and how often each row's key occurs."""
+    rows, tally = _opened(stored)
+    return rows, tally, tally.look_up(totals, 0)[0]

@@ -4,11 +4,11 @@
    a passage that a million documents share makes a million matches.
 2. An interval join keeps the passages on which enough hash functions agree about the source document.
 3. Those passages are compared with their sources, shingle by shingle.
-4. Where three windows or more share a min-hash, the earliest may hide the true source. Those passages get keys that
-   join as many min-hashes as must agree. The ones that are already found take part too, as sources.
+4. Where three windows or more share a min-hash, the earliest may hide the true source. Those passages get new keys
+   from :mod:`veilframe.llm.rare_shingles`. The ones that are already found take part too, as sources, unless they
+   equal their own source.
 5. Of the windows with such a key that are equal word for word, the first stands for all, and the others repeat it.
 6. The passages that are still open meet all the earlier windows that are left of their key, in tiles of bounded size.
-   Where a key has more of them than a tile holds, they go by :mod:`veilframe.llm.rare_shingles` instead.
 
 A passage that a document has many times, as in a line that is repeated over and over, is looked for only once. Its
 other occurrences are all removed. Up to the last step, ``start`` and ``end`` give a range of passages by the words at
@@ -17,7 +17,6 @@ which they start.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from veilframe.llm.arrays import (
     POSITION_MASK,
     Intervals,
     covered,
+    covered_points,
     hash_runs,
     hash_windows,
     mix,
@@ -41,10 +41,10 @@ from veilframe.llm.arrays import (
     portions,
     ranges,
     run_offsets,
-    sliding_argmin,
 )
 from veilframe.llm.compact_windows import PassageScheme, compact_windows
 from veilframe.llm.corpus import Keep, identified_texts, merge_intervals, scratch, settle, with_texts
+from veilframe.llm.key_totals import count_keys, counted_rows
 from veilframe.llm.passage_tiles import PassageTiles
 from veilframe.llm.rare_shingles import by_rare_shingles
 from veilframe.llm.texts import (
@@ -64,7 +64,6 @@ from veilframe.operators.joins import ROWS_PER_SALT, join_group_facts
 from veilframe.runtime import spread
 
 _WINDOW_SCHEMA = "key long, doc_id long, centre int, start int, end int"
-_JOINT_SCHEMA = "key long, content long, doc_id long, start int, end int, asks boolean"
 _REPEAT_SCHEMA = "doc_id long, source_id long, start long, end long"
 # A tile has about this many windows that look for a source, and as many that may be one.
 TILE_WINDOWS = 2**12
@@ -112,10 +111,15 @@ def _scan_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> I
             yield windows.filter(new_before[high] > new_before[low])
 
 
+def _shared_windows(stored: pa.Table, totals: pa.Table) -> pa.Table:
+    windows, _, counts = counted_rows(stored, totals)
+    return pa.table(windows.filter(counts > 1))
+
+
 def _matches(windows: DataFrame, keep: Keep) -> DataFrame:
     """The windows that are not the first with their key: that one's ``source_id``, and the ``shift`` in words to it."""
     earliest = F.expr("min(struct(doc_id AS source_id, centre AS source_centre)) AS earliest")
-    shared = windows.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1")
+    shared = windows.groupBy("key").agg(earliest, F.count("*").alias("n"))
     return (
         join_group_facts(windows, keep(shared.select("key", "earliest.*", "n")), ["key"])
         .where("doc_id != source_id OR centre != source_centre")
@@ -182,9 +186,12 @@ def _verify(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterato
             source_starts = np.asarray(pc.subtract(pairs["source_start"], pairs["lead"]))[rows] + source_steps
             within = (np.asarray(pairs["doc_id"]) == np.asarray(pairs["source_id"]))[rows]
             gaps = np.where(within, starts - source_starts, scheme.passage_tokens)
-            near = scheme.are_near(tokens, bases[0][rows] + steps, bases[1][rows] + source_steps, gaps) & (gaps > 0)
-            starts = ((rows << POSITION_BITS) + starts)[near]
-            yield _ranges_of_rows(pairs.select(["doc_id", "source_id"]), covered(starts, starts + 1))
+            compared = tokens, bases[0][rows] + steps, bases[1][rows] + source_steps, gaps
+            near, equal = scheme.are_near(*compared) & (gaps > 0), scheme.are_equal(*compared)
+            for verbatim in (False, True):
+                own = ((rows << POSITION_BITS) + starts)[near & (equal == verbatim)]
+                found = _ranges_of_rows(pairs.select(["doc_id", "source_id"]), covered(own, own + 1))
+                yield found.append_column("verbatim", pa.repeat(verbatim, found.num_rows))
 
 
 def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme, keep: Keep) -> DataFrame:
@@ -199,31 +206,32 @@ def _near_repeats(candidates: DataFrame, texts: DataFrame, scheme: PassageScheme
     own = excerpts.where("n IS NULL").selectExpr("doc_id", "origin", "excerpt", *source_range)
     sources = excerpts.where("n IS NOT NULL").selectExpr("doc_id", "start", "end", "start - origin", "excerpt", "n")
     pairs = join_group_facts(own, sources.toDF(*keys, "lead", "source_excerpt", "n"), keys, spread_by=["doc_id"])
-    return pairs.mapInArrow(partial(_verify, scheme), _REPEAT_SCHEMA)
+    return pairs.mapInArrow(partial(_verify, scheme), f"{_REPEAT_SCHEMA}, verbatim boolean")
 
 
 def _first_search(texts: DataFrame, scheme: PassageScheme) -> tuple[DataFrame, DataFrame]:
     """The verified repeats that the earliest windows lead to, and the documents in which a source may have been hidden.
 
-    Those come with their ``text`` and their ranges of ``hidden`` and of ``found`` passages.
+    Those come with their ``text`` and their ranges of ``hidden``, of ``found`` and of ``copied`` passages.
     """
     with scratch(texts.sparkSession) as keep:
-        windows = keep(texts.mapInArrow(partial(_scan_windows, scheme), _WINDOW_SCHEMA))
+        windows = keep(count_keys(texts, partial(_scan_windows, scheme)).map(_shared_windows, _WINDOW_SCHEMA))
         matches = spread(_matches(windows, keep), "doc_id").sortWithinPartitions("doc_id", "source_id", "shift")
         schema = "doc_id long, source_id long, shift long, start long, end long"
         candidates = settle(matches.mapInArrow(partial(_join_intervals, scheme.agreeing_hashes), schema))
     with scratch(texts.sparkSession) as keep:
         found = settle(_near_repeats(candidates.where("source_id IS NOT NULL"), texts, scheme, keep))
     in_doubt = (
-        found.union(candidates.where("source_id IS NULL").select(*found.columns))
+        found.unionByName(candidates.where("source_id IS NULL").drop("shift"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
             F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NULL) AS hidden"),
             F.expr("collect_list(struct(start, end)) FILTER (WHERE source_id IS NOT NULL) AS found"),
+            F.expr("collect_list(struct(start, end)) FILTER (WHERE verbatim) AS copied"),
         )
         .where("size(hidden) > 0")
     )
-    return found, with_texts(in_doubt, texts)
+    return found.drop("verbatim"), with_texts(in_doubt, texts)
 
 
 def _marked_passages(spans: pa.Array, words: Words) -> np.ndarray:
@@ -233,36 +241,31 @@ def _marked_passages(spans: pa.Array, words: Words) -> np.ndarray:
     return marked
 
 
-def _scan_joint_windows(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each choice of hashes that could agree, the overlaps of their windows on the ``hidden`` passages.
-
-    ``content`` is a hash of a window's words. It ``asks`` if its passages are open; otherwise all are ``found``.
-    """
+def _scan_shingles(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of the ``hidden`` passages that are no copy of an earlier one, for :func:`by_rare_shingles`."""
     for docs, words in with_words(batches):
-        is_first = _first_occurrences(words, scheme) == np.arange(len(words.starts))
-        starts = np.flatnonzero(_marked_passages(docs["hidden"], words) & is_first)
-        is_open, hashes, windows = ~_marked_passages(docs["found"], words)[starts], _token_hashes(words, scheme), []
-        centres = np.array([sliding_argmin(own, scheme.passage_tokens)[starts] for own in hashes])
-        minima, rows = np.take_along_axis(hashes, centres, axis=1), np.searchsorted(words.offsets, starts, "right") - 1
-        for chosen in map(list, combinations(range(scheme.hashes), scheme.agreeing_hashes)):
-            runs = run_offsets(rows, starts - np.arange(len(starts)), is_open, *centres[chosen])
-            windows.append([minima[chosen][:, runs[:-1]].sum(axis=0).view(np.int64), runs[:-1], np.diff(runs)])
-        keys, first, counts = np.hstack(windows)
-        contents = hash_runs(words.hashes, starts[first], starts[first] + counts + scheme.passage_words - 1)
-        low = starts[first] - words.offsets[rows[first]]
-        names = {"key": keys, "content": contents.view(np.int64), "doc_id": docs["doc_id"].take(rows[first])}
-        bounds = {"start": low.astype(np.int32), "end": (low + counts).astype(np.int32)}
-        yield pa.record_batch(names | bounds | {"asks": is_open[first]})
+        hidden, found, copied = (_marked_passages(docs[name], words) for name in ("hidden", "found", "copied"))
+        is_start = hidden & ~copied & (_first_occurrences(words, scheme) == np.arange(len(words.starts)))
+        at = covered_points(starts := np.flatnonzero(is_start), starts + scheme.passage_tokens)
+        rows = np.searchsorted(words.offsets, at, "right") - 1
+        yield pa.record_batch(
+            {
+                "key": hash_windows(words.hashes, scheme.shingle_words)[at].view(np.int64),
+                "doc_id": docs["doc_id"].take(rows),
+                "at": (at - words.offsets[rows]).astype(np.int32),
+                "is_start": is_start[at],
+                "is_open": is_start[at] & ~found[at],
+            }
+        )
 
 
 def _collapse(windows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The first window of each key and content, and the open ones among the others as repeats of it."""
-    keys, first = ["key", "content"], F.expr("min(struct(doc_id, start, end, asks)) AS first")
+    keys, first = ["key", "content"], F.expr("min(struct(doc_id, start, end, asks, offers)) AS first")
     kinds = keep(windows.groupBy(*keys).agg(first, F.count("*").alias("n")).select(*keys, "first.*", "n"))
     repeated = kinds.where("n > 1").select(*keys, F.col("doc_id").alias("source_id"), "n")
     copies = join_group_facts(windows.where("asks"), repeated, keys).where("doc_id != source_id")
-    distinct = kinds.selectExpr("key", "doc_id", "start", "end", "asks", "true AS offers")
-    return distinct, settle(copies.select("doc_id", "source_id", "start", "end"))
+    return kinds.drop("content", "n"), settle(copies.select("doc_id", "source_id", "start", "end"))
 
 
 def _contested(windows: DataFrame, keep: Keep) -> DataFrame:
@@ -315,15 +318,11 @@ def _repeats(texts: DataFrame, scheme: PassageScheme) -> DataFrame:
     """The ranges of passages that repeat a ``source_id``. The second search reads only what the first left in doubt."""
     plain, in_doubt = _first_search(texts, scheme)
     with scratch(texts.sparkSession) as keep:
-        windows = keep(in_doubt.mapInArrow(partial(_scan_joint_windows, scheme), _JOINT_SCHEMA))
+        windows = keep(by_rare_shingles(count_keys(in_doubt, partial(_scan_shingles, scheme)), scheme))
         if windows.isEmpty():
             return plain
         distinct, copies = _collapse(windows, keep)
-        contested, is_crowd = _contested(distinct, keep), F.col("n_asking") > TILE_WINDOWS
-        if not contested.where(is_crowd).isEmpty():
-            rekeyed = keep(by_rare_shingles(contested.where(is_crowd), texts, scheme, keep))
-            contested = contested.where(~is_crowd).unionByName(_contested(rekeyed, keep))
-        tiles = spread(_tiles(contested, texts, scheme), "key", "tile")
+        tiles = spread(_tiles(_contested(distinct, keep), texts, scheme), "key", "tile")
         in_order = tiles.sortWithinPartitions("key", "tile", "doc_id", "origin")
         return plain.union(copies).union(settle(in_order.mapInArrow(partial(_search_tiles, scheme), _REPEAT_SCHEMA)))
 

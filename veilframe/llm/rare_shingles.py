@@ -1,112 +1,99 @@
-"""New keys for the passages around a line so common that its min-hashes no longer tell them apart.
+"""New keys for the passages whose min-hashes are too common to lead to their source.
 
 A source lacks only a few of a passage's shingles, so it holds one of the few rarest. The shingles of all those passages
-are counted on Spark. A passage whose rarest ones occur nowhere else has no source, which settles most. Each of the
-others asks under its rarest shingles, and meets only the passages that hold them.
+are counted over the corpus. A passage whose rarest ones occur nowhere else has no source, which settles nearly all
+that merely share a line. Each of the others asks under its rarest shingles, and meets only the passages that hold them.
 
 A source that repeats some of its own shingles has fewer distinct ones, and may lack a few more. A passage asks under
-those further shingles with a second kind of key, which only such sources answer.
+those further shingles with a second kind of key, which only such repetitive sources answer.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from veilframe.llm.arrays import POSITION_BITS, POSITION_MASK, covered, hash_windows, owners, ranges
+from veilframe.llm.arrays import POSITION_BITS, POSITION_MASK, covered_points, hash_runs, offsets_of
 from veilframe.llm.compact_windows import PassageScheme
-from veilframe.llm.corpus import Keep, with_texts
-from veilframe.llm.texts import flat_structs, with_words
-from veilframe.operators.joins import join_group_facts
+from veilframe.llm.key_totals import Chunks, counted_rows
 
 _PASSAGES_AT_ONCE = 2**13
-_WINDOW_SCHEMA = "key long, doc_id long, start int, end int, asks boolean, offers boolean"
-
-
-def _points(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The distinct points of some intervals, in order."""
-    low, high = covered(starts, ends)
-    return ranges(low, high - low)
-
-
-def _passage_starts(spans: pa.Array, origins: np.ndarray) -> np.ndarray:
-    """The points of all lists of ``spans``, each list counted from its one of the ``origins``."""
-    counts, span = flat_structs(spans)
-    return _points(*(np.repeat(origins, counts) + span[bound] for bound in ("start", "end")))
-
-
-def _scan_shingles(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shingle of the ``crowded`` passages: where it is, those that hold it, and whether one may be repetitive."""
-    width = scheme.passage_tokens
-    for docs, words in with_words(batches):
-        passages = _passage_starts(docs["crowded"], words.offsets[:-1])
-        at = _points(passages, passages + width)
-        shingles = hash_windows(words.hashes, scheme.shingle_words)[at]
-        rows = np.searchsorted(words.offsets, at, "right") - 1
-        first, last = passages[np.searchsorted(passages, [at - width + 1, at + 1]) - [[0], [1]]]
-
-        order = np.argsort(shingles, kind="stable")
-        earlier, later = at[order[:-1]], at[order[1:]]
-        close = (shingles[order[:-1]] == shingles[order[1:]]) & (later - earlier < width)
-        repetitive = np.isin(at, _points(later[close] - width + 1, earlier[close] + width))
-
-        places = ([at, first, last + 1] - words.offsets[rows]).astype(np.int32)
-        columns = [shingles.view(np.int64), docs["doc_id"].take(rows), *places, repetitive]
-        yield pa.record_batch(columns, ["key", "doc_id", "at", "start", "end", "repetitive"])
-
-
-def _probes(scheme: PassageScheme, passages: np.ndarray, at: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """For the shingles ``at`` some places: whether a passage asks any source under it, and whether repetitive ones.
-
-    Equal shingles have equal ``rarity``. The places that are not listed hold shingles that occur only there.
-    """
-    width, asks = scheme.passage_tokens, np.zeros((2, len(at)), bool)
-    low, high = np.searchsorted(at, [passages, passages + width])
-    hopeful = np.flatnonzero(width - (high - low) <= scheme.slack(width, 0))
-    for part in np.split(hopeful, range(_PASSAGES_AT_ONCE, len(hopeful), _PASSAGES_AT_ONCE)):
-        listed = np.minimum(low[part, None] + np.arange(width), high[part, None] - 1)
-        rarest_first = np.sort(rarity[listed] << POSITION_BITS | listed)
-        is_new = np.diff(rarest_first >> POSITION_BITS, prepend=-1) > 0
-        rarer = (width - (high - low))[part, None] + np.cumsum(is_new, axis=1) - 1
-        of_any, of_repetitive = (rarer <= scheme.slack(rarer[:, -1:] + 1, least) for least in (width, 0))
-        for own, wanted in zip(asks, (of_any, of_repetitive & ~of_any)):
-            own[rarest_first[is_new & wanted] & POSITION_MASK] = True
-    return asks
-
-
-def _choose_keys(scheme: PassageScheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in filter(len, batches):
-        (counts, shingle), origins = flat_structs(docs["shingles"]), np.arange(docs.num_rows) << POSITION_BITS
-        by_key = np.unique(shingle["key"], return_inverse=True)[1]
-        rarity = np.unique(np.minimum(shingle["n"], 2**30) << POSITION_BITS | by_key, return_inverse=True)[1]
-        at = np.repeat(origins, counts) + shingle["at"]
-        of_any, of_repetitive = _probes(scheme, _passage_starts(docs["open"], origins), at, rarity)
-        window = {"doc_id": docs["doc_id"].take(owners(counts)), "start": shingle["start"], "end": shingle["end"]}
-        yield pa.record_batch({"key": shingle["key"], **window, "asks": of_any, "offers": np.ones(len(at), bool)})
-        second = {"key": ~shingle["key"], **window, "asks": of_repetitive, "offers": shingle["repetitive"]}
-        yield pa.record_batch(second).filter(of_repetitive | shingle["repetitive"])
-
-
-def by_rare_shingles(windows: DataFrame, texts: DataFrame, scheme: PassageScheme, keep: Keep) -> DataFrame:
-    """Windows with shingles for keys, in which any two near passages of the given ``windows`` meet.
-
-    A window has ``key``, ``doc_id``, ``start`` and ``end``, and says whether it ``asks`` for a source and whether it
-    ``offers`` to be one. ``keep`` stores an intermediate table.
+_WINDOW_SCHEMA = "key long, content long, doc_id long, start int, end int, asks boolean, offers boolean"
+# The number of the tally that follows the counts.
+_QUESTIONS = 1
+
+
+class _Shingles:
+    """A stored chunk of the rows that :func:`by_rare_shingles` describes, and the ``totals`` that it has been sent."""
+
+    def __init__(self, scheme: PassageScheme, stored: pa.Table, totals: pa.Table):
+        self._scheme, self._totals = scheme, totals
+        self._rows, self._tally, self._counts = counted_rows(stored, totals)
+        self._keys, self._shared = np.asarray(self._rows["key"]).view(np.uint64), np.flatnonzero(self._counts > 1)
+
+    @cached_property
+    def _asks(self) -> np.ndarray:
+        """For each shingle: whether an open passage asks any source under it, and whether it asks repetitive ones."""
+        width, slack, asks = self._scheme.passage_tokens, self._scheme.slack, np.zeros((2, len(self._keys)), bool)
+        passages, unique_before = np.flatnonzero(self._rows["is_open"]), offsets_of(self._counts == 1)
+        hopeful = passages[unique_before[passages + width] - unique_before[passages] <= slack(width, 0)]
+        ranked, rarity = covered_points(hopeful, hopeful + width), np.zeros(len(self._keys), np.int64)
+        by_count = np.minimum(self._counts[ranked], 2**30) << POSITION_BITS | self._tally.key_of[ranked]
+        rarity[ranked] = np.unique(by_count, return_inverse=True)[1]
+        for starts in np.split(hopeful, range(_PASSAGES_AT_ONCE, len(hopeful), _PASSAGES_AT_ONCE)):
+            at = starts[:, None] + np.arange(width)
+            rarest_first = np.sort(rarity[at] << POSITION_BITS | at)
+            is_new = np.diff(rarest_first >> POSITION_BITS, prepend=-1) > 0
+            rarer = np.cumsum(is_new, axis=1) - 1
+            of_any, of_repetitive = (rarer <= slack(rarer[:, -1:] + 1, least) for least in (width, 0))
+            for own, wanted in zip(asks, (of_any, of_repetitive & ~of_any)):
+                own[rarest_first[is_new & wanted] & POSITION_MASK] = True
+        return asks
+
+    @cached_property
+    def _is_repetitive(self) -> np.ndarray:
+        """For each shingle, whether it may be in a passage that has some shingle twice."""
+        width, marked = self._scheme.passage_tokens, np.zeros(len(self._keys), bool)
+        by_key = np.sort(self._tally.key_of[self._shared] << POSITION_BITS | self._shared)
+        close = np.flatnonzero(np.diff(by_key) < width)
+        earlier, later = by_key[close] & POSITION_MASK, by_key[close + 1] & POSITION_MASK
+        marked[covered_points(np.maximum(later - width + 1, 0), np.minimum(earlier + width, len(marked)))] = True
+        return marked
+
+    def questions(self, buckets: int) -> pa.Table:
+        """The chunk's shares of how often each shared shingle is asked in either way, and is repetitive."""
+        values = (flags[self._shared] for flags in (*self._asks, self._is_repetitive))
+        return self._tally.select(self._shared).shares(_QUESTIONS, buckets, *values)
+
+    def windows(self) -> pa.Table:
+        """For each occurrence of a shingle under which somebody asks, the window of the passages that hold it."""
+        asked, _ = self._tally.select(self._shared).look_up(self._totals, _QUESTIONS)
+        passages, width, parts = np.flatnonzero(self._rows["is_start"]), self._scheme.passage_tokens, []
+        places, offering = np.asarray(self._rows["at"]), [np.ones(len(self._keys), bool), self._is_repetitive]
+        for kind, (asks, offers) in enumerate(zip(self._asks, offering)):
+            at = self._shared[(asked >> kind & 1 == 1) & (asks | offers)[self._shared]]
+            first, last = passages[np.searchsorted(passages, [at - width + 1, at + 1]) - [[0], [1]]]
+            names = (self._keys[at] + kind, hash_runs(self._keys, first, last + width))
+            columns = [self._rows["doc_id"].take(at), places[first], places[last] + 1, asks[at], offers[at]]
+            columns = [*(name.view(np.int64) for name in names), *columns]
+            parts.append(pa.table(columns, ["key", "content", "doc_id", "start", "end", "asks", "offers"]))
+        return pa.concat_tables(parts)
+
+
+def _kinds_asked(of_any: np.ndarray, of_repetitive: np.ndarray, repetitive: np.ndarray) -> np.ndarray:
+    return (of_any > 0) + 2 * ((of_repetitive > 0) & (repetitive > 0))
+
+
+def by_rare_shingles(shingles: Chunks, scheme: PassageScheme) -> DataFrame:
+    """Windows with shingles for keys, in which every open passage meets all those that are near it.
+
+    ``shingles`` is a result of :func:`count_keys`. Its rows are those of all the passages, once each and in order:
+    ``key``, ``doc_id``, the word it is ``at``, whether it ``is_start`` of a passage, and whether that ``is_open``.
+
+    A window has ``key``, ``doc_id``, the passages ``start`` to ``end``, and a hash of their ``content``. It says
+    whether it ``asks`` for a source, and whether it ``offers`` to be one.
     """
-    spans = "collect_set(struct(start, end))"
-    passages = F.expr(f"{spans} AS crowded"), F.expr(f"{spans} FILTER (WHERE asks) AS open")
-    docs = keep(windows.groupBy("doc_id").agg(*passages))
-    schema = "key long, doc_id long, at int, start int, end int, repetitive boolean"
-    shingles = keep(with_texts(docs.drop("open"), texts).mapInArrow(partial(_scan_shingles, scheme), schema))
-    counts = keep(shingles.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    return (
-        join_group_facts(shingles, counts, ["key"])
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(struct(at, key, n, start, end, repetitive))) AS shingles"))
-        .join(docs.drop("crowded"), "doc_id")
-        .mapInArrow(partial(_choose_keys, scheme), _WINDOW_SCHEMA)
-    )
+    opened = partial(_Shingles, scheme)
+    shingles.add_up(lambda stored, totals, buckets: opened(stored, totals).questions(buckets), _kinds_asked)
+    return shingles.map(lambda stored, totals: opened(stored, totals).windows(), _WINDOW_SCHEMA)

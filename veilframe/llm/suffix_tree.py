@@ -12,9 +12,9 @@ chunk learns about the nodes that its own tokens pass, through :mod:`veilframe.l
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.literals import quoted
 from veilframe.llm.arrays import GOLDEN, mix, offsets_of, ranges
-from veilframe.llm.corpus import settle_by
-from veilframe.llm.key_totals import SHARES_SCHEMA, Tally, add_up, count_buckets
+from veilframe.llm.key_totals import Chunks, Tally
 from veilframe.llm.texts import blocks, list_column, spaced_words
 from veilframe.runtime import spread_if_narrow
 
@@ -32,7 +31,9 @@ CHUNK_BYTES = 2**23
 _END = GOLDEN
 # Divergences are summed in whole multiples of the inverse of this, so that no order of summing shows in the tree.
 _RESOLUTION = 2**16
-_SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double"
+_SCORES = (
+    "learns boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double"
+)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def _cut_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "lengths": list_column(lengths, whole),
                 "vocabulary": [distinct[by_count].tobytes()],
                 "codes": [_pack(np.argsort(by_count)[codes])],
-                "tokens": [len(tokens)],
+                "entries": [len(tokens)],
                 "train_tokens": [lengths[np.asarray(docs["learns"])].sum()],
             }
         )
@@ -107,9 +108,9 @@ class _Chunk:
     The tally of a depth's grams has that depth for its number, and that of its contexts the complement.
     """
 
-    def __init__(self, stored: pa.Table, totals: pa.Table | None, scheme: TreeScheme, train_tokens: int):
+    def __init__(self, scheme: TreeScheme, train_tokens: int, stored: pa.Table, totals: pa.Table | None):
         self._totals, self._scheme, self._train_tokens = totals, scheme, train_tokens
-        self._id, self._lengths = stored["chunk"][0].as_py(), np.asarray(stored["lengths"][0].values)
+        self._lengths = np.asarray(stored["lengths"][0].values)
         self._docs = {name: stored[name][0].values for name in ("doc_id", "learns")}
         self._learns, self._places = np.asarray(self._docs["learns"]).repeat(self._lengths), ranges(0, self._lengths)
         self._vocabulary = np.frombuffer(stored["vocabulary"][0].as_buffer(), np.uint64)
@@ -135,7 +136,7 @@ class _Chunk:
     def gram_shares(self, depth: int, buckets: int) -> pa.Table:
         """How often the chunk's training tokens follow their frequent contexts of this depth."""
         level = next(level for level in self._descend() if level.depth == depth)
-        return level.grams.shares(self._id, depth, buckets, self._learns[level.at])
+        return level.grams.shares(depth, buckets, self._learns[level.at])
 
     def context_shares(self, buckets: int) -> pa.Table:
         """What the chunk's training tokens add to their contexts' followers and divergence, and which is the root."""
@@ -145,7 +146,7 @@ class _Chunk:
             gains = np.rint(_RESOLUTION * (odds - parent_odds[level.at])) * self._learns[level.at]
             followers = np.bincount(level.witnesses, minlength=len(odds)) * (level.counts > 0)
             is_root = np.full(len(odds), level.depth == 0)
-            shares.append(level.contexts.shares(self._id, ~level.depth, buckets, followers, gains * ~is_root, is_root))
+            shares.append(level.contexts.shares(~level.depth, buckets, followers, gains * ~is_root, is_root))
             parent_odds[level.at] = odds
         return pa.concat_tables(shares)
 
@@ -172,22 +173,6 @@ class _Chunk:
         return pa.table(self._docs | figures)
 
 
-def _per_chunk(
-    chunks: DataFrame, totals: Sequence[DataFrame], compute: Callable[..., pa.Table], schema: str
-) -> DataFrame:
-    """Call ``compute`` with each chunk and its rows of all ``totals``, which lie in the same partition."""
-
-    def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                yield from compute(pa.table(batch[row : row + 1]), None).to_batches()
-
-    if not totals:
-        return chunks.mapInArrow(alone, schema)
-    sent = reduce(DataFrame.union, totals).groupBy("chunk")
-    return chunks.groupBy("chunk").cogroup(sent).applyInArrow(compute, schema)
-
-
 def score_texts(
     docs: DataFrame,
     learns: Column,
@@ -211,23 +196,18 @@ def score_texts(
     rows = docs.select(quoted(id_col), text, F.coalesce(learns, F.lit(False))).toDF("doc_id", "text", "learns")
     id_type = dict(rows.dtypes)["doc_id"]
     lists = f"doc_id array<{id_type}>, learns array<boolean>, lengths array<long>"
-    schema = f"{lists}, vocabulary binary, codes binary, tokens long, train_tokens long"
-    # The sort makes a retried task cut and number its chunks as before.
-    chunks = spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns).mapInArrow(_cut_chunks, schema)
-    chunks = settle_by(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunk")
-    tokens, train_tokens = (total or 0 for total in chunks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
-    buckets, totals = count_buckets(docs.sparkSession, tokens), []
-
-    def each(method: Callable[[_Chunk], pa.Table], result: str) -> DataFrame:
-        return _per_chunk(chunks, totals, lambda own, sent: method(_Chunk(own, sent, scheme, train_tokens)), result)
+    schema = f"{lists}, vocabulary binary, codes binary, entries long, train_tokens long"
+    # The sort makes a retried task cut its chunks as before.
+    in_order = spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns)
+    chunks = Chunks(in_order.mapInArrow(_cut_chunks, schema))
+    train_tokens = chunks.stored.agg(F.sum("train_tokens")).first()[0] or 0
+    opened = partial(_Chunk, scheme, train_tokens)
 
     def followers_if_state(followers: np.ndarray, divergence: np.ndarray, is_root: np.ndarray) -> np.ndarray:
         price = _RESOLUTION * scheme.penalty * math.log(max(train_tokens, 1))
         return followers * ((divergence > price * followers) | (is_root > 0))
 
     for depth in range(scheme.max_depth + 1):
-        shares = each(partial(_Chunk.gram_shares, depth=depth, buckets=buckets), SHARES_SCHEMA)
-        totals.append(settle_by(add_up(shares), "chunk"))
-    shares = each(partial(_Chunk.context_shares, buckets=buckets), SHARES_SCHEMA)
-    totals.append(settle_by(add_up(shares, followers_if_state), "chunk"))
-    return each(_Chunk.scores, f"doc_id {id_type}, learns boolean, {_SCORES}")
+        chunks.add_up(lambda stored, totals, buckets, depth=depth: opened(stored, totals).gram_shares(depth, buckets))
+    chunks.add_up(lambda stored, totals, buckets: opened(stored, totals).context_shares(buckets), followers_if_state)
+    return chunks.map(lambda stored, totals: opened(stored, totals).scores(), f"doc_id {id_type}, {_SCORES}")
