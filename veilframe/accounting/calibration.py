@@ -4,6 +4,10 @@ Epsilon does not always fall as the noise rises. Little noise never changes a cl
 the curve often has a hump before its falling tail. The search therefore looks for the last place where the curve
 comes down through the target, so that more noise stays within it too. A sigma chosen this way depends on the
 private votes.
+
+Between its jumps, the curve is nearly a power of sigma. So each search interpolates in its bracket and tries three
+sigmas around the estimate, and divides the bracket evenly only once that has missed. All searches take their trials
+from one lattice, whose cost curves are computed once.
 """
 
 from collections.abc import Sequence
@@ -13,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings, smoothing, worst_case
-from veilframe.accounting.renyi import DELTA
+from veilframe.accounting.curve_table import CurveTable
+from veilframe.accounting.renyi import DELTA, ORDERS
 from veilframe.functions.literals import each_of, number_array, number_sql
 from veilframe.functions.normal_tail import inverse_log_erfc
 from veilframe.operators.joins import join_null_safe
@@ -24,19 +29,38 @@ from veilframe.validation import require_positive
 LEAST_SIGMA = 1.0
 SIGMA_PRECISION = 0.01
 
-# Sigmas tried inside the bracket per pass. The first pass is the dearest, since all searches are still open.
-FIRST_TRIALS = 4
-LATER_TRIALS = 10
+# Sigmas that divide a bracket evenly: in the first pass, and after an estimate has missed.
+FIRST_TRIALS = 2
+EVEN_TRIALS = 11
+# The trials beside an estimate are this share of the bracket away from it.
+ESTIMATE_MARGIN = 0.07
+# A trial that surely fails is walked at the orders within this factor of its most hopeful one, to estimate its epsilon.
+_NEAR_BEST = 1.05
 
 
 def _hundredths(sigma: Column) -> Column:
     return F.ceil(sigma * 100) / 100
 
 
-def _between(low: str, high: str, count: int) -> Column:
-    """An array of ``count`` sigmas that divide the range into equal ratios."""
-    sigma = f"round({low} * pow({high} / {low}, step / {count + 1}), 2)"
-    return F.expr(f"transform(sequence(1, {count}), step -> {sigma})")
+def _lattice_sigma(point: str) -> str:
+    """The lattice has a hundred even steps up to 1, and in each doubling from there, so none is over the precision."""
+    return f"(if({point} < 100, {point}, (100 + {point} % 100) * pow(2, {point} div 100 - 1)) / 100D)"
+
+
+def _lattice_point(sigma: str) -> str:
+    """The number of the first point of the lattice that is not below ``sigma``."""
+    doublings = f"greatest(floor(log2({sigma})), 0)"
+    return f"ceil(100 * ({doublings} + {sigma} / pow(2, {doublings})) - 1e-9)"
+
+
+def _between(low: str, high: str, shares: str) -> str:
+    """The sigmas of the lattice at the given ``shares`` of the way, by ratio, strictly between two others."""
+    points = f"transform({shares}, share -> {_lattice_point(f'{low} * pow({high} / {low}, greatest(share, 1e-4))')})"
+    return f"filter(transform(array_distinct({points}), point -> {_lattice_sigma('point')}), sigma -> sigma < {high})"
+
+
+def _evenly(count: int) -> str:
+    return f"transform(sequence(1, {count}), step -> step / {count + 1})"
 
 
 def _independent_sigma() -> Column:
@@ -51,89 +75,104 @@ def _independent_sigma() -> Column:
 
 
 def _floors(curve: DataFrame, keys: Sequence[str], targets: Sequence[float], tail_only: bool) -> DataFrame:
-    """Per labelling and target, the last sigma at which even the plain epsilon is too large, or the curve rises."""
+    """Per labelling and target, the curve's last point at which even the plain epsilon is too large, or rises."""
     ruled_out = F.col("epsilon") > F.col("target_eps")
     if tail_only:
         curve = curve.withColumn("previous", F.lag("epsilon").over(Window.partitionBy(*keys).orderBy("sigma")))
         ruled_out |= F.col("epsilon") > F.col("previous")
-    floor = F.max(F.when(ruled_out, F.col("sigma"))).alias("floor")
+    floor = F.max(F.when(ruled_out, F.struct("sigma", "epsilon"))).alias("on_curve")
     return curve.withColumn("target_eps", each_of(targets)).groupBy(*keys, "target_eps").agg(floor)
 
 
 def _open_searches(
     blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame, least: float
 ) -> DataFrame:
-    """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials."""
-    # The answer is usually near or below the worst case, and seldom half as much again.
-    ends = F.expr("array(floor, usual, round(1.5 * usual, 2))")
-    first = F.array_union(ends, _between("floor", "usual", FIRST_TRIALS))
+    """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials.
+
+    The answer is usually near or below the worst case. A floor at which the curve has ``failed`` is not tried again.
+    """
+    first = f"array_union(array(floor, usual), {_between('floor', 'usual', _evenly(FIRST_TRIALS))})"
+    facts = F.max("queries").alias("queries"), F.expr("max(size(tallies[0].votes)) AS classes")
     return (
         blocks.groupBy(*keys)
-        .agg(F.max("queries").alias("queries"), F.max(_hundredths(_independent_sigma())).alias("independent"))
+        .agg(*facts, F.max(_hundredths(_independent_sigma())).alias("independent"))
         .withColumn("target_eps", each_of(targets))
         .transform(worst_case.with_needed_sigma, delta)
         .withColumn("worst_case_sigma", _hundredths(F.col("needed_sigma")))
         .transform(join_null_safe, floors, [*keys, "target_eps"], "left")
-        .withColumn("floor", F.greatest("floor", F.least("worst_case_sigma", F.lit(float(least)))))
+        .withColumn("floor", F.greatest("on_curve.sigma", F.least("worst_case_sigma", F.lit(float(least)))))
         .selectExpr(
             "*",
             "coalesce(worst_case_sigma < independent, false) AS data_dependent",
             "if(worst_case_sigma < independent, independent, worst_case_sigma) AS safe",
             "greatest(floor, worst_case_sigma) AS usual",
+            "if(on_curve.sigma = floor AND on_curve.epsilon > target_eps, on_curve, NULL) AS failed",
         )
         .transform(worst_case.with_epsilon, "queries / (safe * safe)", delta)
-        .select(
-            *keys,
-            "target_eps",
-            "queries",
-            "worst_case_sigma",
-            "data_dependent",
-            F.expr("struct(safe AS sigma, epsilon) AS best"),
-            F.expr("double(NULL) AS failed"),
-            F.when(F.col("data_dependent"), F.filter(first, lambda sigma: sigma < F.col("safe"))).alias("trials"),
+        .selectExpr(
+            *[*keys, "target_eps", "queries", "classes", "worst_case_sigma", "data_dependent", "floor", "failed"],
+            "struct(safe AS sigma, epsilon) AS best",
+            "double('infinity') AS hoped_width",
+            f"if(data_dependent, filter({first}, sigma -> sigma > nvl(failed.sigma, 0) AND sigma < safe), NULL) trials",
         )
     )
 
 
-def _decisive_trials(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The trials that a search could end on, judged by their brackets, and the ``ceiling`` of the targets they serve.
+def _contenders(brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The trials that could become an end of their search's bracket, each with the ``orders`` that decide it.
 
-    A search never goes below a sigma that surely fails, nor stops just above another that surely passes.
+    A search never goes below a sigma that surely fails, nor stops just above another that surely passes. The orders
+    give the exact epsilon of a trial that passes, and an estimate for one that fails.
     """
-    search = Window.partitionBy(*keys, "target_eps")
-    passes = F.expr("coalesce(at_most <= target_eps, false)")
+    search, passes = Window.partitionBy(*keys, "target_eps"), F.expr("at_most <= target_eps")
+    ceiling = f"least(at_most, greatest(target_eps, {_NEAR_BEST} * at_least))"
     return (
-        trials.withColumn("failed", F.max(F.expr("if(at_least <= target_eps, 0, sigma)")).over(search))
+        brackets.repartition(*keys)
+        .groupBy(*keys, "target_eps", "sigma")
+        .agg(
+            *(F.min(end).alias(end) for end in ("at_least", "at_most")),
+            F.expr("collect_list(struct(rdp_order, at_least AS hope)) AS bounds"),
+        )
+        .withColumn("failing", F.max(F.expr("if(at_least > target_eps, sigma, 0)")).over(search))
         .withColumn("outdone", passes & F.lag(passes, default=False).over(search.orderBy("sigma")))
-        .where("sigma > failed AND NOT outdone")
-        .groupBy(*keys, "sigma")
-        .agg(F.max("target_eps").alias("ceiling"))
+        .where("sigma >= failing AND NOT outdone")
+        .selectExpr(*keys, "target_eps", "sigma", f"filter(bounds, bound -> bound.hope <= {ceiling}).rdp_order orders")
     )
 
 
-def _try_sigmas(blocks: DataFrame, wanted: DataFrame, keys: Sequence[str], delta: float) -> DataFrame:
-    """The ``epsilon`` of each ``wanted`` trial: exact where a search could end on it, and elsewhere an upper bound."""
-    trial = [*keys, "sigma"]
-    ceilings = wanted.groupBy(*trial).agg(F.max("target_eps").alias("ceiling"))
-    contenders = smoothing.contending_orders(labellings.with_trials(blocks, ceilings, keys), trial, delta)
-    brackets = contenders.groupBy(*trial).agg(*(F.min(end).alias(end) for end in ("at_least", "at_most")))
-    decisive = _decisive_trials(join_null_safe(wanted, brackets, trial, "left"), keys)
-    to_walk = checkpoint(join_null_safe(contenders, decisive, trial).where("at_least <= ceiling"))
-    exact = smoothing.walked_epsilon(blocks, to_walk, keys, trial, delta)
-    return join_null_safe(brackets, exact, trial, "left").select(*trial, F.least("epsilon", "at_most").alias("epsilon"))
+def _try_sigmas(
+    blocks: DataFrame, trials: DataFrame, count: int, keys: Sequence[str], delta: float, table: CurveTable
+) -> DataFrame:
+    """Per search, the sigma and epsilon of those of the ``count`` trials that are worth having ``tried``."""
+    search, size = [*keys, "target_eps"], count * 16 * len(ORDERS)
+    tested = labellings.with_trials(blocks, trials, keys, size)
+    contenders = _contenders(smoothing.bracket_orders(tested, [*search, "sigma"], delta, table), keys)
+    walked = labellings.with_trials(blocks, checkpoint(contenders), keys, size)
+    accounts = smoothing.walked_epsilon(walked, [*search, "sigma"], delta, table)
+    return accounts.groupBy(*search).agg(F.collect_list(F.struct("sigma", "epsilon")).alias("tried"))
 
 
 def _narrow(searches: DataFrame, tolerance: float) -> DataFrame:
-    """From the trials that ``passed``, move ``failed`` up and ``best`` down, and divide the gap unless it is closed."""
-    failures = "filter(trials, sigma -> NOT coalesce(array_contains(passed.sigma, sigma), false))"
-    gap = f"best.sigma - failed > greatest(failed * {SIGMA_PRECISION}, 0.015)"
-    unsettled = F.expr(gap) & (F.col("target_eps") - F.col("best.epsilon") > tolerance)
-    inner = F.array_except(_between("failed", "best.sigma", LATER_TRIALS), F.array("failed", "best.sigma"))
+    """From what was ``tried``, move ``failed`` up and ``best`` down, and choose trials unless the gap has closed.
+
+    An estimate has missed if the bracket has not come down to its ``hoped_width``.
+    """
+    failed = "greatest(failed, array_max(filter(tried, trial -> trial.epsilon > target_eps)))"
+    best = "least(best, array_min(filter(tried, trial -> trial.sigma > nvl(failed.sigma, 0))))"
+    is_open = f"""best.sigma - failed.sigma > greatest(failed.sigma * {SIGMA_PRECISION} + 1e-9, 0.015)
+        AND target_eps - best.epsilon > {number_sql(tolerance)}"""
+    aim = f"(target_eps - {number_sql(tolerance / 2)})"
+    estimate = f"ln(failed.epsilon / {aim}) / ln(failed.epsilon / best.epsilon)"
+    margin = f"greatest({ESTIMATE_MARGIN}, {SIGMA_PRECISION} / width)"
+    others = f"if(width <= hoped_width, array({estimate} - {margin}, {estimate} + {margin}), {_evenly(EVEN_TRIALS)})"
+    trials = _between("failed.sigma", "best.sigma", f"array_append({others}, {estimate})")
     return (
-        searches.withColumn("failed", F.expr(f"greatest(failed, array_max({failures}))"))
-        .withColumn("best", F.expr("least(best, array_min(filter(passed, trial -> trial.sigma > nvl(failed, 0))))"))
-        .withColumn("trials", F.when(unsettled, inner))
-        .drop("passed")
+        searches.withColumn("failed", F.expr(failed))
+        .withColumn("best", F.expr(best))
+        .withColumn("width", F.expr("ln(best.sigma / failed.sigma)"))
+        .withColumn("trials", F.expr(f"if({is_open}, {trials}, NULL)"))
+        .withColumn("hoped_width", F.expr("if(width <= hoped_width, width / 3, 0)"))
+        .drop("tried", "width")
     )
 
 
@@ -151,7 +190,7 @@ def calibrate(
     """Per labelling and ``target_eps``: a ``sigma``, in hundredths, whose ``achieved_eps`` is at most the target.
 
     Where the ``worst_case_sigma`` is so large that the votes cannot matter, that is the answer. Otherwise the
-    result is ``data_dependent``: all open searches try several sigmas in each pass over the ``blocks``. The ``status``
+    result is ``data_dependent``: all open searches try a few sigmas in each pass over the ``blocks``. The ``status``
     tells how a search ended:
 
     * ``met``: the epsilon is within ``tolerance`` of the target, or the sigma within 1% of one that fails.
@@ -170,12 +209,12 @@ def calibrate(
 
     floors = _floors(curve, keys, targets, tail_only)
     searches = checkpoint(_open_searches(blocks, keys, targets, delta, floors, least_sigma))
-    while not (wanted := searches.select(*search, F.explode("trials").alias("sigma"))).isEmpty():
-        accounts = _try_sigmas(blocks, wanted, keys, delta)
-        tried = accounts.groupBy(*keys).agg(F.collect_list(F.struct("sigma", "epsilon")).alias("tried"))
-        passed = F.expr("filter(tried, trial -> array_contains(trials, trial.sigma) AND trial.epsilon <= target_eps)")
-        searches = join_null_safe(searches, tried, keys, "left").withColumn("passed", passed).drop("tried")
-        searches = checkpoint(_narrow(searches, tolerance))
+    points = f"explode(sequence({_lattice_point('floor')}, {_lattice_point('array_max(trials)')})) AS point"
+    ahead = searches.where("data_dependent").selectExpr("classes", points)
+    table = CurveTable.of(ahead.withColumn("sigma", F.expr(_lattice_sigma("point"))))
+    while count := (trials := searches.select(*search, F.explode("trials").alias("sigma"))).count():
+        tried = _try_sigmas(blocks, trials, count, keys, delta, table)
+        searches = checkpoint(_narrow(join_null_safe(searches, tried, search, "left"), tolerance))
     status = f"""CASE WHEN best.sigma IS NULL THEN 'unattainable'
         WHEN data_dependent AND failed IS NULL AND target_eps - best.epsilon > {number_sql(tolerance)} THEN 'at_floor'
         ELSE 'met' END AS status"""

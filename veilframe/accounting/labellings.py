@@ -19,7 +19,7 @@ from veilframe.arrow import beside, repeat_row, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts, join_null_safe
-from veilframe.runtime import broadcast_if_small, checkpoint, spread
+from veilframe.runtime import broadcast_if_small, checkpoint, hint_by_size, spread
 from veilframe.validation import require_delta, require_positive
 
 BLOCK_HISTOGRAMS = 512
@@ -77,11 +77,15 @@ def per_block(
     return work.mapInArrow(run, f"{ddl(work, keep)}, {schema}")
 
 
-def with_trials(blocks: DataFrame, trials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each block its labelling's few rows of ``trials`` as an array. Their columns take the place of its own."""
+def with_trials(blocks: DataFrame, trials: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """Give each block its labelling's few rows of ``trials`` as an array. Their columns take the place of its own.
+
+    The trials are measured first, unless a bound on their ``size`` in bytes is given.
+    """
     fields = trials.drop(*keys).columns
     gathered = trials.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("trials"))
-    return join_null_safe(blocks.drop("trials", *fields), broadcast_if_small(gathered), keys)
+    lookup = broadcast_if_small(gathered) if size is None else hint_by_size(gathered, size)
+    return join_null_safe(blocks.drop("trials", *fields), lookup, keys)
 
 
 def plain_epsilon(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings
+from veilframe.accounting.curve_table import CurveTable
 from veilframe.accounting.labellings import Columns, per_block, with_trials
 from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
 from veilframe.accounting.vote_bounds import CostCurves, Histograms, is_data_dependent, log_flip_bound, query_costs
@@ -20,7 +21,7 @@ from veilframe.arrow import beside, stretches, to_matrix
 from veilframe.functions.literals import ddl, number_sql
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts
-from veilframe.runtime import checkpoint, spread
+from veilframe.runtime import spread
 
 # Local sensitivity at distance d is discounted by exp(-SMOOTHING * d / order). The analysis needs a value below 1/2.
 SMOOTHING = 0.49
@@ -96,63 +97,63 @@ def smooth_sensitivity(blocks: DataFrame, keys: Sequence[str], *, skip_independe
     )
 
 
-def contending_orders(
-    blocks: DataFrame, keys: Sequence[str], delta: float = DELTA, orders: Sequence[float] = ORDERS
-) -> DataFrame:
-    """Per labelling, the ``rdp`` at those orders that can still win, whatever their smooth sensitivity is.
+def _charge_sql(sensitivity: str) -> str:
+    return f"if({sensitivity} > 0, {publication_cost_sql(sensitivity)}, 0)"
+
+
+def bracket_orders(blocks: DataFrame, account: Sequence[str], delta: float, table: CurveTable) -> DataFrame:
+    """Per ``account`` and ``rdp_order``, what its epsilon is ``at_least`` and ``at_most``, without walking any votes.
 
-    That is at ``most`` every query taking its steepest step at once. It is at ``least`` the discounted sum at the
-    greatest distance, where the queries do take it. A block skips the orders at which it alone passes a ``ceiling``.
-    An order's epsilon is ``at_least`` one figure, and that of its whole labelling ``at_most`` another.
+    The smooth sensitivity is at most every query taking its steepest step at once. It is at least the discounted sum
+    at one distance, here half the ensemble, of the queries that have reached that step by then.
     """
-    every_order = np.array(checked_orders(orders))
-    probes, conversion = every_order[:: labellings.PROBE_EVERY], math.log(1 / delta) / (every_order - 1)
+    orders = table.orders
 
     def compute(histograms: Histograms, block: dict) -> Columns:
         ranked, copies, sigma, teachers = histograms.ranked, histograms.copies, block["sigma"], block["teachers"]
-        log_q = log_flip_bound(ranked, sigma)
-        at_least = (copies @ query_costs(log_q, sigma, probes)).repeat(labellings.PROBE_EVERY)[: len(every_order)]
-        grid = every_order[at_least + conversion <= block.get("ceiling", math.inf)]
-        most, dependent = np.zeros(len(grid)), is_data_dependent(sigma, teachers, ranked.shape[1], grid)
+        steepest, dependent = np.zeros(len(orders)), is_data_dependent(sigma, teachers, ranked.shape[1], orders)
         if dependent.any():
-            most[dependent] = copies.sum() * CostCurves(sigma, ranked.shape[1], grid[dependent]).steepest_step
-        # Both walks of a histogram have ended after this many votes.
-        farthest = max(ranked[:, 1:].sum(axis=1).max(), (ranked[:, 0] - ranked[:, 1]).max() // 2) + 1
+            steepest[dependent] = table.curves(sigma, ranked.shape[1], orders[dependent]).steepest_step
+        distance = min(teachers // 2 + 1, teachers - 1)
+        both_walks_ended = np.maximum(ranked[:, 1:].sum(axis=1), (ranked[:, 0] - ranked[:, 1]) // 2) < distance
         return {
-            "rdp_order": grid,
-            "covered": np.full(len(grid), copies.sum()),
-            "expected": np.full(len(grid), block["queries"]),
-            "rdp": copies @ query_costs(log_q, sigma, grid),
-            "least": most * np.exp(-SMOOTHING * (teachers - 1) / grid) * (farthest < teachers),
-            "most": most,
+            "rdp_order": orders,
+            "rdp": copies @ query_costs(log_flip_bound(ranked, sigma), sigma, orders),
+            "least": copies @ both_walks_ended * steepest * np.exp(-SMOOTHING * distance / orders),
+            "most": copies.sum() * steepest,
         }
 
-    charges = (f"if(most > 0, {publication_cost_sql(sensitivity)}, 0)" for sensitivity in ("least", "most"))
-    at_least, at_most = (epsilon_sql(f"rdp + {charge}", delta) for charge in charges)
-    schema = "rdp_order double, covered double, expected bigint, rdp double, least double, most double"
-    return checkpoint(
-        per_block(blocks, keys, schema, compute)
-        .groupBy(*keys, "rdp_order", "expected")
-        .agg(*(F.sum(name).alias(name) for name in ("covered", "rdp", "least", "most")))
-        .where("covered = expected")
-        .withColumn("at_most", F.min(F.expr(at_most)).over(Window.partitionBy(*keys)))
-        .withColumn("at_least", F.expr(at_least))
-        .where("at_least <= at_most")
-    )
+    def bound(end: str) -> Column:
+        return F.expr(epsilon_sql(f"sum(rdp) + {_charge_sql(f'sum({end})')}", delta)).alias(f"at_{end}")
 
+    parts = per_block(blocks, account, "rdp_order double, rdp double, least double, most double", compute)
+    return parts.groupBy(*account, "rdp_order").agg(bound("least"), bound("most"))
 
-def walked_epsilon(
-    blocks: DataFrame, contenders: DataFrame, keys: Sequence[str], account: Sequence[str], delta: float = DELTA
-) -> DataFrame:
-    """Per ``account``, the exact ``epsilon`` and ``best_order`` among its rows of :func:`contending_orders`.
 
-    An account is a labelling's ``keys``, and a ``sigma`` if that is to take the place of the blocks' own.
-    """
-    to_walk = contenders.where("most > 0").groupBy(*account).agg(F.collect_list("rdp_order").alias("orders"))
-    sensitivities = smooth_sensitivity(with_trials(blocks, to_walk, keys), account, skip_independent=True)
-    charge = F.expr(f"if(smooth_sensitivity > 0, {publication_cost_sql('smooth_sensitivity')}, 0)")
-    costs = contenders.select(*account, "rdp_order", "rdp").union(sensitivities.select(*account, "rdp_order", charge))
-    return best_epsilon(costs.groupBy(*account, "rdp_order").agg(F.sum("rdp").alias("rdp")), account, delta)
+def walked_epsilon(blocks: DataFrame, account: Sequence[str], delta: float, table: CurveTable) -> DataFrame:
+    """Per ``account``, the exact ``epsilon`` and ``best_order`` among its blocks' ``orders``."""
+
+    def compute(histograms: Histograms, block: dict) -> Columns:
+        ranked, sigma, teachers, grid = histograms.ranked, block["sigma"], block["teachers"], np.sort(block["orders"])
+        sums, dependent = np.zeros((len(grid), teachers)), is_data_dependent(sigma, teachers, ranked.shape[1], grid)
+        if dependent.any():
+            curves = table.curves(sigma, ranked.shape[1], grid[dependent])
+            sums[dependent] = list(curves.total_sensitivities(histograms, teachers))
+        if histograms.copies.sum() == block["queries"]:
+            # No other block adds to these sums, so only their discounted maximum need go on, as if at distance 0.
+            sums = (sums * np.exp(-SMOOTHING * np.arange(teachers) / grid[:, None])).max(axis=1, keepdims=True)
+        rdp = histograms.copies @ query_costs(log_flip_bound(ranked, sigma), sigma, grid)
+        return {"rdp_order": grid, "rdp": rdp, "by_distance": sums}
+
+    costs = (
+        per_block(blocks, account, "rdp_order double, rdp double, by_distance array<double>", compute)
+        .select(*account, "rdp_order", "rdp", F.posexplode("by_distance").alias("distance", "sensitivity"))
+        .groupBy(*account, "rdp_order", "distance")
+        .agg(F.sum("rdp").alias("rdp"), F.sum("sensitivity").alias("sensitivity"))
+        .groupBy(*account, "rdp_order")
+        .agg(F.max("rdp").alias("rdp"), F.max(discounted("sensitivity")).alias("smooth"))
+    )
+    return best_epsilon(costs.withColumn("rdp", F.expr(f"rdp + {_charge_sql('smooth')}")), account, delta)
 
 
 def smooth_epsilon(
@@ -163,4 +164,12 @@ def smooth_epsilon(
     Smooth sensitivity is by far the dearest part, so a cheap first pass brackets epsilon at each order, and the
     second visits only the orders that can still win.
     """
-    return walked_epsilon(blocks, contending_orders(blocks, keys, delta, orders), keys, keys, delta)
+    table = CurveTable(orders)
+    contenders = (
+        bracket_orders(blocks, keys, delta, table)
+        .withColumn("at_most", F.min("at_most").over(Window.partitionBy(*keys)))
+        .where("at_least <= at_most")
+        .groupBy(*keys)
+        .agg(F.collect_list("rdp_order").alias("orders"))
+    )
+    return walked_epsilon(with_trials(blocks, contenders, keys), keys, delta, table)

@@ -115,15 +115,16 @@ class CostCurves:
     A curve follows the data-dependent bound up to its ``knee`` and is flat at the worst case beyond it. One vote moves
     the cost most, by the ``steepest_step``, between the ``foot`` and the ``crest``, and ever less on either side. Up to
     an order of about 0.9·sigma the crest is the knee, as the published analysis assumes. At higher orders the curve
-    flattens before its knee, so the steepest place is searched for.
+    flattens before its knee, so the steepest place is searched for. These four ``landmarks`` may be given, if known.
     """
 
-    def __init__(self, sigma: float, classes: int, orders: np.ndarray) -> None:
+    def __init__(self, sigma: float, classes: int, orders: np.ndarray, landmarks: np.ndarray | None = None) -> None:
         self.sigma, self.classes, self.orders = sigma, classes, orders
-        self.knee = self._find_knees()
-        self.foot, self.crest, self.steepest_step = self._find_steepest()
+        if landmarks is None:
+            landmarks = np.array([knee := self._find_knees(), *self._find_steepest(knee)])
+        self.knee, self.foot, self.crest, self.steepest_step = self.landmarks = landmarks
 
-    def _find_steepest(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _find_steepest(self, knee: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the curve has flattened by the knee, zoom in over the ``order`` + 2·sigma votes below it."""
         share = math.log((self.classes - 1) / 2)
 
@@ -132,7 +133,7 @@ class CostCurves:
             ends = share + log_erfc(np.array([places + 1 / self.sigma, places]))
             return ends, _bound(_terms(ends, self.sigma), orders)
 
-        at_knee = inverse_log_erfc(self.knee - share)
+        at_knee = inverse_log_erfc(knee - share)
         ends, (lower, upper) = one_vote(np.array([at_knee, at_knee + 1e-3 / self.sigma]), self.orders)
         ends, step = ends[:, 0], self.orders / self.sigma**2 - lower[0]
         if len(flat := np.flatnonzero(upper[1] - lower[1] > step)):
