@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS
 from tests.support import assert_rows, by_key, plan_of, run_sql
+from veilframe import runtime
 from veilframe.llm import jobs, key_totals, suffix_tree
 from veilframe.llm.suffix_tree import TreeScheme, score_texts
 
@@ -33,8 +34,10 @@ def plain_tree(training, scheme):
     totals, states = {context: own.total() for context, own in followers.items()}, set()
     for context, own in followers.items():
         if context and totals[context] >= scheme.min_count:
-            parent, ratio = followers[context[1:]], totals[context[1:]] / totals[context]
-            divergence = sum(count * math.log(count / parent[token] * ratio) for token, count in own.items())
+            parent, scale = followers[context[1:]], totals[context] / totals[context[1:]]
+            outcomes = [(count, parent[token] * scale) for token, count in own.items() if count > 1]
+            outcomes.append([totals[context] - sum(outcome[side] for outcome in outcomes) for side in (0, 1)])
+            divergence = sum(count * math.log(count / expected) for count, expected in outcomes if count)
             if divergence > scheme.penalty * len(own) * math.log(totals[()]):
                 states.add(context)
 
@@ -78,7 +81,8 @@ def test_job_matches_sql_and_a_plain_tree_and_beats_the_root_on_unseen_texts(spa
 
 
 @pytest.mark.parametrize("scheme", [TreeScheme(0), TreeScheme(4, min_count=1, penalty=0.05)])
-def test_chunks_and_buckets_change_nothing(corpus, monkeypatch, scheme):
+def test_small_chunks_and_buckets_and_states_beyond_a_broadcast_change_nothing(corpus, monkeypatch, scheme):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 500)
     monkeypatch.setattr(key_totals, "BUCKET_ENTRIES", 200)
     texts = phrases(200, 1)

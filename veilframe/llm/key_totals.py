@@ -13,11 +13,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from veilframe.llm.arrays import offsets_of, run_offsets
-from veilframe.llm.corpus import settle_by
+from veilframe.llm.corpus import settle, settle_by
 from veilframe.llm.texts import binary_column, flat_bytes
 from veilframe.runtime import parallelism, spread
 
@@ -84,22 +85,28 @@ class Tally:
     def look_up(self, totals: pa.Table, number: int) -> tuple[np.ndarray, np.ndarray]:
         """From the ``totals`` that the chunk has been sent, the result for every observation's key.
 
-        Also gives the *witnesses* among the observations. Of all those with one key, in all chunks, exactly one is
+        Also tells which of the observations are *witnesses*. Of all those with one key, in all chunks, exactly one is
         a witness, so counting witnesses counts distinct keys.
         """
         own = totals.filter(np.asarray(totals["tally"]) == number).sort_by("bucket")
         marked, observation_of = unpack_numbers(own["sums"].combine_chunks()), np.empty(len(self.keys), np.intp)
         observation_of[self.key_of] = np.arange(len(self.key_of))
-        return (marked >> 1)[self.key_of], observation_of[marked & 1 == 1]
+        is_witness = np.zeros(len(self.key_of), bool)
+        is_witness[observation_of[marked & 1 == 1]] = True
+        return (marked >> 1)[self.key_of], is_witness
 
 
-def _add_bucket(conclude: Callable[..., np.ndarray], rows: pa.Table) -> pa.Table:
+def _sum_bucket(conclude: Callable[..., np.ndarray], rows: pa.Table) -> tuple[Tally, np.ndarray]:
+    """The tally of a bucket's entries, and the result for each of its keys."""
+    entries = Tally.of(flat_bytes(rows["keys"].combine_chunks())[0].view(np.uint64))
+    sums = unpack_numbers(rows["sums"].combine_chunks()).reshape(len(entries.key_of), -1)
+    return entries, conclude(*(np.bincount(entries.key_of, column).astype(np.int64) for column in sums.T))
+
+
+def _answer_bucket(conclude: Callable[..., np.ndarray], rows: pa.Table) -> pa.Table:
     # The sort makes a retried task choose the same witnesses.
     rows = rows.sort_by("chunk")
-    keys, offsets = flat_bytes(rows["keys"].combine_chunks())
-    entries = Tally.of(keys.view(np.uint64))
-    sums = unpack_numbers(rows["sums"].combine_chunks()).reshape(len(entries.key_of), -1)
-    results = conclude(*(np.bincount(entries.key_of, column).astype(np.int64) for column in sums.T))
+    (entries, results), offsets = _sum_bucket(conclude, rows), offsets_of(np.asarray(pc.binary_length(rows["keys"])))
     # Results go back doubled, and one entry of each key is made odd: its chunk names the witness.
     marked, entry_of = 2 * results[entries.key_of], np.empty(len(results), np.intp)
     entry_of[entries.key_of] = np.arange(len(marked))
@@ -129,21 +136,32 @@ class Chunks:
         sent = reduce(DataFrame.union, self._totals).groupBy("chunk")
         return self.stored.groupBy("chunk").cogroup(sent).applyInArrow(compute, schema)
 
-    def add_up(self, shares: Callable[..., pa.Table], conclude: Callable[..., np.ndarray] = np.asarray) -> None:
-        """Send every chunk what ``conclude`` makes of each of its keys' sums over all chunks.
-
-        ``shares`` gives a chunk's :meth:`Tally.shares`, from the chunk, its totals so far and the number of buckets.
-        """
+    def _by_bucket(self, shares: Callable[..., pa.Table]) -> GroupedData:
         buckets = self._buckets
 
         def signed(stored: pa.Table, totals: pa.Table | None) -> pa.Table:
             own = shares(stored, totals, buckets)
             return own.append_column("chunk", pa.repeat(stored["chunk"][0], own.num_rows))
 
-        by_bucket = spread(self.map(signed, _SHARES_SCHEMA), "bucket").groupBy("bucket")
-        added = by_bucket.applyInArrow(lambda rows: _add_bucket(conclude, rows), _TOTALS_SCHEMA)
+        return spread(self.map(signed, _SHARES_SCHEMA), "bucket").groupBy("bucket")
+
+    def add_up(self, shares: Callable[..., pa.Table], conclude: Callable[..., np.ndarray] = np.asarray) -> None:
+        """Send every chunk what ``conclude`` makes of each of its keys' sums over all chunks.
+
+        ``shares`` gives a chunk's :meth:`Tally.shares`, from the chunk, its totals so far and the number of buckets.
+        """
+        added = self._by_bucket(shares).applyInArrow(lambda rows: _answer_bucket(conclude, rows), _TOTALS_SCHEMA)
         self._totals.append(settle_by(added, "chunk"))
 
+    def tabulate(self, shares: Callable[..., pa.Table], conclude: Callable[..., np.ndarray]) -> DataFrame:
+        """Like :meth:`add_up`, but gives a table of every ``key`` whose ``result`` is not 0, and sends nothing."""
+
+        def listed(rows: pa.Table) -> pa.Table:
+            entries, results = _sum_bucket(conclude, rows)
+            return pa.table({"key": entries.keys.view(np.int64), "result": results}).filter(results != 0)
+
+        return settle(self._by_bucket(shares).applyInArrow(listed, "key long, result long"))
+
 
 def _as_chunk(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows, data = pa.concat_batches(parts), pa.BufferOutputStream()

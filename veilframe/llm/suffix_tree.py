@@ -4,33 +4,36 @@ A node of the tree is a context, and its parent is that context without its olde
 *state* if the distribution of the word after it diverges from its parent's. Each word is predicted from the longest
 state that ends the words before it.
 
-The tree grows with the corpus, so it is never gathered in one place. The texts are cut into chunks of tokens, and each
+The counts grow with the corpus, and are never gathered in one place. The texts are cut into chunks of tokens, and each
 chunk learns about the nodes that its own tokens pass, through :mod:`veilframe.llm.key_totals`:
 
 1. Depth by depth, how often each word follows its context. Only frequent contexts are extended.
-2. For all those contexts at once, whether they are states, and if so how many different words follow them.
+2. For all those contexts at once, whether they are states, and if so how many different words follow them. Few
+   are, so that list is broadcast if it measures small. Otherwise each chunk asks about all its contexts.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe import runtime
 from veilframe.functions.literals import quoted
-from veilframe.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from veilframe.llm.arrays import GOLDEN, SortedHashes, mix, offsets_of, ranges
 from veilframe.llm.key_totals import Chunks, Tally
 from veilframe.llm.texts import blocks, list_column, spaced_words
-from veilframe.runtime import spread_if_narrow
 
 CHUNK_BYTES = 2**23
 _END = GOLDEN
-# Divergences are summed in whole multiples of the inverse of this, so that no order of summing shows in the tree.
-_RESOLUTION = 2**16
+# Nats and probabilities are summed as whole multiples of these, so that no order of summing shows in the tree.
+_NAT, _CHANCE = 2.0**-12, 2.0**-50
+_STATE_BYTES = 32
 _SCORES = (
     "learns boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double"
 )
@@ -43,7 +46,8 @@ class TreeScheme:
     A context has up to ``max_depth`` tokens, of which the oldest may be the beginning of the text, and is tested if it
     occurs ``min_count`` times. It is retained if its count times its Kullback-Leibler divergence from its parent
     exceeds ``penalty`` · ln N for each of its T different followers, N being the number of training tokens. A penalty
-    of one half is the Bayesian information criterion.
+    of one half is the Bayesian information criterion. Words that follow it only once say nothing one by one, and
+    enter the divergence as a single outcome.
 
     A state that occurs n times, c of them before some word, gives it (c + T · p) / (n + T), where p is what the next
     shorter state gives it (Witten and Bell 1991). The root adds one to the count of every word and of the unknown word.
@@ -97,9 +101,17 @@ class _Level:
     at: np.ndarray
     contexts: Tally
     context_counts: np.ndarray
+    is_context_witness: np.ndarray
     grams: Tally
     counts: np.ndarray | None = None
-    witnesses: np.ndarray | None = None
+    is_witness: np.ndarray | None = None
+
+
+class _States(NamedTuple):
+    """The ``contexts`` that are states, and their numbers of ``followers``, which end with a 0 for all others."""
+
+    contexts: SortedHashes
+    followers: np.ndarray
 
 
 class _Chunk:
@@ -120,10 +132,10 @@ class _Chunk:
         """The levels of the tree from the root down. Going on from one needs the totals of its grams."""
         at, root = np.arange(len(self._codes)), Tally(np.zeros(1, np.uint64), np.zeros_like(self._codes))
         words = Tally.of(mix(self._vocabulary)).select(self._codes)
-        level = _Level(0, at, root, np.full(len(at), self._train_tokens), words)
+        level = _Level(0, at, root, np.full(len(at), self._train_tokens), at < 0, words)
         while True:
             yield level
-            level.counts, level.witnesses = level.grams.look_up(self._totals, level.depth)
+            level.counts, level.is_witness = level.grams.look_up(self._totals, level.depth)
             if level.depth == self._scheme.max_depth:
                 return
             # A text's first token follows the end of another, and no context reaches further back than that.
@@ -131,32 +143,45 @@ class _Chunk:
             frequent = np.flatnonzero((level.counts >= self._scheme.min_count) & (self._places[at] >= level.depth))
             at, contexts = at[frequent], level.grams.select(frequent)
             grams = Tally.of(mix(contexts.keys[contexts.key_of] * GOLDEN + self._vocabulary[self._codes[at]]))
-            level = _Level(level.depth + 1, at, contexts, level.counts[frequent], grams)
+            level = _Level(level.depth + 1, at, contexts, level.counts[frequent], level.is_witness[frequent], grams)
 
     def gram_shares(self, depth: int, buckets: int) -> pa.Table:
         """How often the chunk's training tokens follow their frequent contexts of this depth."""
         level = next(level for level in self._descend() if level.depth == depth)
         return level.grams.shares(depth, buckets, self._learns[level.at])
 
-    def context_shares(self, buckets: int) -> pa.Table:
-        """What the chunk's training tokens add to their contexts' followers and divergence, and which is the root."""
-        parent_odds, shares = np.zeros(len(self._codes)), []
+    def evidence(self, buckets: int, for_all: bool) -> pa.Table:
+        """The chunk's shares of what :func:`_followers_if_state` takes; ``for_all`` its contexts, or where it has any.
+
+        A context's count comes from its witness, and the figures of a recurring follower from that of their gram.
+        """
+        parent_chances, shares = np.ones(len(self._codes)), []
         for level in list(self._descend()):
-            odds = np.log(np.maximum(level.counts, 1) / np.maximum(level.context_counts, 1))
-            gains = np.rint(_RESOLUTION * (odds - parent_odds[level.at])) * self._learns[level.at]
-            followers = np.bincount(level.witnesses, minlength=len(odds)) * (level.counts > 0)
-            is_root = np.full(len(odds), level.depth == 0)
-            shares.append(level.contexts.shares(~level.depth, buckets, followers, gains * ~is_root, is_root))
-            parent_odds[level.at] = odds
+            recurs = level.is_witness & (level.counts > 1)
+            told = np.flatnonzero(recurs | level.is_context_witness | (level.at == 0) | for_all)
+            chances = np.maximum(level.counts, 1) / np.maximum(level.context_counts, 1)
+            counts, expected = level.counts[told], parent_chances[level.at[told]]
+            gains = np.rint(counts * np.log(chances[told] / expected) / _NAT)
+            figures = recurs[told] * np.array([np.ones(len(told)), counts, np.rint(expected / _CHANCE), gains])
+            figures[2:] *= level.depth > 0
+            total = (level.context_counts * level.is_context_witness)[told]
+            shares.append(level.contexts.select(told).shares(~level.depth, buckets, total, *figures))
+            parent_chances[level.at] = chances
         return pa.concat_tables(shares)
 
-    def scores(self) -> pa.Table:
-        """The result for the chunk's documents."""
+    def scores(self, listed: _States | None) -> pa.Table:
+        """The result for the chunk's documents, by the ``listed`` states or else by those that it has been sent."""
+
+        def followers_at(level: _Level) -> np.ndarray:
+            if listed:
+                return listed.followers[listed.contexts.find(level.contexts.keys)][level.contexts.key_of]
+            return level.contexts.look_up(self._totals, ~level.depth)[0]
+
         root, *deeper = self._descend()
-        base = (root.counts + 1) / (self._train_tokens + root.contexts.look_up(self._totals, ~0)[0] + 1)
+        base = (root.counts + 1) / (self._train_tokens + followers_at(root) + 1)
         chances, depths = base.copy(), np.zeros(len(base))
         for level in deeper:
-            followers, _ = level.contexts.look_up(self._totals, ~level.depth)
+            followers = followers_at(level)
             states = np.flatnonzero(followers)
             at, kinds = level.at[states], followers[states]
             chances[at] = (level.counts[states] + kinds * chances[at]) / (level.context_counts[states] + kinds)
@@ -173,6 +198,31 @@ class _Chunk:
         return pa.table(self._docs | figures)
 
 
+def _followers_if_state(scheme: TreeScheme, train_tokens: int, total: np.ndarray, *recurring: np.ndarray) -> np.ndarray:
+    """Each context's number of different followers if it is a state, and otherwise 0.
+
+    ``total`` is its count, or 0 for the root. Of its ``recurring`` followers, it has the number, the occurrences, the
+    probability after its parent, and the part in the divergence.
+    """
+    kinds, covered, expected, gain = recurring
+    singles = np.where(total > 0, total, train_tokens) - covered
+    singles_expected = np.maximum(total, 1) * np.maximum(1 - expected * _CHANCE, _CHANCE)
+    divergence = gain * _NAT + singles * np.log(np.maximum(singles, 1) / singles_expected)
+    price = scheme.penalty * math.log(max(train_tokens, 1))
+    return (kinds + singles) * ((divergence > price * (kinds + singles)) | (total == 0))
+
+
+def _find_states(chunks: Chunks, opened: Callable[..., _Chunk], conclude: Callable[..., np.ndarray]) -> _States | None:
+    """Fetch the states if they fit a broadcast, and otherwise send each chunk its own."""
+    states = chunks.tabulate(lambda stored, totals, buckets: opened(stored, totals).evidence(buckets, False), conclude)
+    if states.count() * _STATE_BYTES > runtime.BROADCAST_BYTES:
+        chunks.add_up(lambda stored, totals, buckets: opened(stored, totals).evidence(buckets, True), conclude)
+        return None
+    keys, followers = map(np.asarray, states.toArrow().columns)
+    contexts, order = np.unique(keys.view(np.uint64), return_index=True)
+    return _States(SortedHashes(contexts), np.append(followers[order], 0))
+
+
 def score_texts(
     docs: DataFrame,
     learns: Column,
@@ -198,16 +248,11 @@ def score_texts(
     lists = f"doc_id array<{id_type}>, learns array<boolean>, lengths array<long>"
     schema = f"{lists}, vocabulary binary, codes binary, entries long, train_tokens long"
     # The sort makes a retried task cut its chunks as before.
-    in_order = spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns)
+    in_order = runtime.spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns)
     chunks = Chunks(in_order.mapInArrow(_cut_chunks, schema))
     train_tokens = chunks.stored.agg(F.sum("train_tokens")).first()[0] or 0
     opened = partial(_Chunk, scheme, train_tokens)
-
-    def followers_if_state(followers: np.ndarray, divergence: np.ndarray, is_root: np.ndarray) -> np.ndarray:
-        price = _RESOLUTION * scheme.penalty * math.log(max(train_tokens, 1))
-        return followers * ((divergence > price * followers) | (is_root > 0))
-
     for depth in range(scheme.max_depth + 1):
         chunks.add_up(lambda stored, totals, buckets, depth=depth: opened(stored, totals).gram_shares(depth, buckets))
-    chunks.add_up(lambda stored, totals, buckets: opened(stored, totals).context_shares(buckets), followers_if_state)
-    return chunks.map(lambda stored, totals: opened(stored, totals).scores(), f"doc_id {id_type}, {_SCORES}")
+    states = _find_states(chunks, opened, partial(_followers_if_state, scheme, train_tokens))
+    return chunks.map(lambda stored, totals: opened(stored, totals).scores(states), f"doc_id {id_type}, {_SCORES}")
