@@ -4,16 +4,10 @@ An *example table* has ``dataset``, a unique ``example_id``, numeric ``features`
 ``dataset``, further key columns, and :data:`MODEL_COLUMNS`: a model carries its own input scaling.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from veilframe.functions.noise import generator
-from veilframe.runtime import spread
 
 # The most examples, and the most feature values, that a task holds at once.
 BLOCK_EXAMPLES = 2**19
@@ -46,22 +40,3 @@ def salt_of(*parts: object) -> int:
 def draw_sql(salt: str) -> str:
     """A uniform 64-bit draw for each ``example_id``, under the SQL long ``salt``. Different ids never draw the same."""
     return f"xxhash64(xxhash64(bigint(example_id)) ^ {salt})"
-
-
-def per_block(
-    examples: DataFrame,
-    settings: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[pa.Table, dict], Iterable[dict]],
-    schema: str,
-) -> DataFrame:
-    """The rows that ``compute`` gives for each row of ``settings`` and the one block of examples with its ``keys``."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(rows: pa.Table, own: pa.Table) -> pa.Table:
-        results = [result for setting in own.to_pylist() for result in compute(rows, setting)]
-        return pa.Table.from_pylist(results, arrow_schema)
-
-    sides = examples.select(*keys, "example_id", "features", "label"), settings
-    rows, own = (spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in sides)
-    return rows.cogroup(own).applyInArrow(run, schema)

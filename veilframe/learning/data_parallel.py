@@ -14,7 +14,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import nullcontext
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from veilframe.operators.joins import join_null_safe
 
 # Fewer examples than this are not worth a task of their own.
 LEAST_TASK_EXAMPLES = 512
+_SLOTS_SIDE_BY_SIDE = 4
 
 
 class Run(ABC):
@@ -157,6 +158,17 @@ def _take_steps(examples: DataFrame, slots: Slots, dtype: np.dtype) -> None:
                     run.advance(step, total[:-1], seconds)
 
 
+def _take_turns(examples: DataFrame, slots: Slots, dtype: np.dtype) -> None:
+    """Let every run take its steps alone. The runs of a slot follow each other, and a few slots go side by side."""
+
+    def in_turn(slot: int) -> None:
+        for run in slots[slot]:
+            _take_steps(examples, [[run] if other == slot else [] for other in range(len(slots))], dtype)
+
+    for some in itertools.batched(range(len(slots)), _SLOTS_SIDE_BY_SIDE):
+        runtime.concurrently(examples.sparkSession, *(partial(in_turn, slot) for slot in some))
+
+
 def _waves(runs: Iterable[Run]) -> Iterator[list[Run]]:
     """Group the runs so that the weights held outside the executors at one time stay within the broadcast bound."""
     wave, size = [], 0
@@ -188,9 +200,7 @@ def train(
             groups[tuple(run.settings[key] for key in keys)].append(run)
         rows = sum(own[0].settings["examples"] for own in groups.values())
         with runtime.cached(_lay_out(examples, keys, groups, rows)) as laid_out:
-            for party in [wave] if together else ([run] for run in wave):
-                slots = [[run for run in own if run in party] for own in groups.values()]
-                _take_steps(laid_out, slots, dtype.to_pandas_dtype())
+            (_take_steps if together else _take_turns)(laid_out, list(groups.values()), dtype.to_pandas_dtype())
         models = [[model[name] for name in finished[0].columns] for run in wave for model in run.snapshots]
         finished.append(runtime.checkpoint(runtime.local_table(spark, models, schema)))
     return reduce(DataFrame.union, finished)

@@ -5,7 +5,8 @@ hidden layer of rectified units. ``weights`` is flat; each layer has its matrix,
 biases. A single output is the log-odds of class 1 against class 0.
 
 Inputs have a row per example. Scores have a column per example, which lets NumPy reduce over the few classes for
-all examples at once. Everything is computed in the precision of the inputs.
+all examples at once. Everything is computed in the precision of the inputs. For a gradient, the weights, inputs and
+labels may have a leading axis, with one entry for each of several models.
 """
 
 import itertools
@@ -26,7 +27,8 @@ def _unpack(weights: np.ndarray, layers: Sequence[int]) -> list[Layer]:
     parts, start = [], 0
     for inputs, outputs in itertools.pairwise(layers):
         end = start + inputs * outputs
-        parts.append((weights[start:end].reshape(outputs, inputs), weights[end : end + outputs, None]))
+        matrix = weights[..., start:end].reshape(*weights.shape[:-1], outputs, inputs)
+        parts.append((matrix, weights[..., end : end + outputs, None]))
         start = end + outputs
     return parts
 
@@ -47,11 +49,11 @@ def standardize(features: np.ndarray, centre: Sequence[float], gain: Sequence[fl
 
 
 def _forward(parts: list[Layer], inputs: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    activations = [inputs.T]
+    activations = [inputs.mT]
     for matrix, bias in parts[:-1]:
         activations.append(np.maximum(matrix @ activations[-1] + bias, 0))
     output = parts[-1][0] @ activations[-1] + parts[-1][1]
-    return activations, np.vstack([np.zeros_like(output), output]) if len(output) == 1 else output
+    return activations, np.concatenate([np.zeros_like(output), output], -2) if output.shape[-2] == 1 else output
 
 
 def class_scores(weights: np.ndarray, layers: Sequence[int], inputs: np.ndarray) -> np.ndarray:
@@ -61,8 +63,8 @@ def class_scores(weights: np.ndarray, layers: Sequence[int], inputs: np.ndarray)
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """The class probabilities."""
-    powers = np.exp(scores - scores.max(axis=0))
-    return powers / powers.sum(axis=0)
+    powers = np.exp(scores - scores.max(axis=-2, keepdims=True))
+    return powers / powers.sum(axis=-2, keepdims=True)
 
 
 def cross_entropy(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -72,7 +74,7 @@ def cross_entropy(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _squared_lengths(columns: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->j", columns, columns)
+    return np.einsum("...ij,...ij->...j", columns, columns)[..., None, :]
 
 
 def gradient_sum(
@@ -85,16 +87,15 @@ def gradient_sum(
     """
     parts = _unpack(weights.astype(inputs.dtype, copy=False), layers)
     activations, scores = _forward(parts, inputs)
-    error = softmax(scores)
-    error[labels, np.arange(len(labels))] -= 1
-    errors = [error[-layers[-1] :]]
+    error = softmax(scores) - (labels[..., None, :] == np.arange(scores.shape[-2], dtype=labels.dtype)[:, None])
+    errors = [error[..., -layers[-1] :, :]]
     for (matrix, _), activation in zip(parts[:0:-1], activations[:0:-1]):
-        errors.insert(0, (matrix.T @ errors[0]) * (activation > 0))
+        errors.insert(0, (matrix.mT @ errors[0]) * (activation > 0))
 
     clipped = 0
     if clip_norm is not None:
         squares = sum(_squared_lengths(e) * (_squared_lengths(a) + 1) for e, a in zip(errors, activations))
         shrink = clip_norm / np.maximum(np.sqrt(squares), clip_norm)
         errors, clipped = [e * shrink for e in errors], int((shrink < 1).sum())
-    pieces = [piece for e, a in zip(errors, activations) for piece in ((e @ a.T).ravel(), e.sum(axis=1))]
-    return np.concatenate(pieces), clipped
+    pieces = [piece for e, a in zip(errors, activations) for piece in (e @ a.mT, e.sum(axis=-1))]
+    return np.concatenate([piece.reshape(*weights.shape[:-1], -1) for piece in pieces], axis=-1), clipped

@@ -6,34 +6,37 @@ into batches, keeping a shorter last one. Each batch, with mean gradient g, sets
 w = w - step_size · v.
 
 :func:`fit_across_tasks` sums every gradient over the cluster, and is for whole datasets. :func:`fit_classifiers` is for
-many small models, such as teachers, and gives each a task of its own. Both give the same weights.
+many small models, such as teachers, and trains each within one task. Both give the same weights.
 """
 
 import math
 import random
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from veilframe.arrow import to_matrix
+from veilframe.arrow import stretches, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.noise import generator
 from veilframe.learning import data_parallel
-from veilframe.learning.blocks import MODEL_SCHEMA, block_capacity, draw_sql, per_block, salt_of
+from veilframe.learning.blocks import MODEL_SCHEMA, block_capacity, draw_sql, salt_of
 from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.operators.joins import join_null_safe
 from veilframe.operators.ranking import with_position
 from veilframe.operators.voting import CLASSES
-from veilframe.runtime import broadcast_if_small, checkpoint
+from veilframe.runtime import broadcast_if_small, checkpoint, spread
 from veilframe.validation import require_positive
 
 # The steps of an epoch if no batch size is given. Their number, and so that of the jobs, does not grow with the data.
 BATCHES_PER_EPOCH = 2
+_STACKED_MODELS = 16
 
 
 @dataclass(frozen=True)
@@ -90,15 +93,24 @@ class PlainRun(data_parallel.Run):
         return gradient / min(self._batch_size, left) + self._decay * self.weights
 
 
-def _fit_in_task(run: PlainRun, rows: pa.Table) -> list[dict]:
-    rows, clock = rows.sort_by("example_id"), time.perf_counter()
-    inputs = standardize(to_matrix(rows["features"]), run.settings["centre"], run.settings["gain"])
-    labels = rows["label"].to_numpy()
-    for step in range(1, run.steps + 1):
-        batch = run.batch(step)
-        gradient, _ = gradient_sum(run.weights, run.layers, inputs[batch], labels[batch])
-        run.advance(step, gradient, time.perf_counter() - clock - run.seconds)
-    return run.snapshots
+def _fit_stack(rows: pa.RecordBatch, keys: Sequence[str], epochs: Sequence[int], recipe: Recipe) -> Iterator[dict]:
+    """Train models of one size, each a row with its own ``features`` and ``labels`` in order.
+
+    They take the same positions in every step, so one array operation serves them all, and they share its time evenly.
+    """
+    started, models = time.perf_counter(), rows.drop_columns(["features", "labels"]).to_pylist()
+    labels, runs = to_matrix(rows["labels"]), [PlainRun(model, keys, epochs, recipe) for model in models]
+    features = to_matrix(rows["features"].flatten()).reshape(*labels.shape, -1)
+    inputs = np.stack([standardize(own, model["centre"], model["gain"]) for own, model in zip(features, models)])
+    stack = runs[0]
+    stack.weights = np.stack([run.weights for run in runs], dtype=inputs.dtype)
+    for step in range(1, stack.steps + 1):
+        batch = stack.batch(step)
+        gradient, _ = gradient_sum(stack.weights, stack.layers, inputs.take(batch, axis=1), labels.take(batch, axis=1))
+        stack.advance(step, gradient, (time.perf_counter() - started) / len(models) - stack.seconds)
+    for snapshot in stack.snapshots:
+        for model, weights in zip(models, snapshot["weights"].astype(float)):
+            yield snapshot | model | {"weights": weights}
 
 
 def _prepare(
@@ -131,21 +143,27 @@ def fit_across_tasks(
 def fit_classifiers(
     examples: DataFrame, keys: Sequence[str], scaling: DataFrame, epochs: Sequence[int], recipe: Recipe
 ) -> DataFrame:
-    """Like :func:`fit_across_tasks`, but each group that fits one block takes all its steps in a single task."""
+    """Like :func:`fit_across_tasks`, but each group that fits one block takes all its steps within a task."""
     require_positive(epochs=min(epochs))
+    scaling = broadcast_if_small(scaling)
     hashed, models, schema = _prepare(examples, keys, scaling, recipe)
-    fits = F.col("examples") <= block_capacity()
+    fits, arrow_schema = F.col("examples") <= block_capacity(), to_arrow_schema(StructType.fromDDL(schema))
     small, large = models.where(fits), models.where(~fits)
 
-    def each_in_a_task(rows: DataFrame) -> DataFrame:
-        def fit(block: pa.Table, model: dict) -> list[dict]:
-            return _fit_in_task(PlainRun(model, keys, epochs, recipe), block)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stack in (rows for batch in batches for rows in stretches(batch, ["examples", "width"], _STACKED_MODELS)):
+            yield pa.RecordBatch.from_pylist(list(_fit_stack(stack, keys, epochs, recipe)), arrow_schema)
 
-        return checkpoint(per_block(rows, small, keys, fit, schema))
+    def within_tasks(rows: DataFrame) -> DataFrame:
+        in_order = F.expr("sort_array(collect_list(struct(example_id, label, features))) AS block")
+        blocks = spread(rows, *keys).groupBy(*keys).agg(in_order).join(scaling, "dataset")
+        sizes = "size(block) AS examples", "size(block[0].features) AS width"
+        blocks = blocks.selectExpr(*keys, *sizes, "centre", "gain", "block.label AS labels", "block.features")
+        return checkpoint(blocks.sortWithinPartitions("examples", "width").mapInArrow(fit, schema))
 
     def of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
         return join_null_safe(rows, broadcast_if_small(chosen.select(*keys)), keys, "left_semi")
 
     if large.isEmpty():
-        return each_in_a_task(hashed)
-    return each_in_a_task(of(hashed, small)).union(fit_across_tasks(of(examples, large), keys, scaling, epochs, recipe))
+        return within_tasks(hashed.join(scaling, "dataset", "left_semi"))
+    return within_tasks(of(hashed, small)).union(fit_across_tasks(of(examples, large), keys, scaling, epochs, recipe))

@@ -16,7 +16,7 @@ from veilframe.operators import voting
 from veilframe.operators.images import usable_counts
 from veilframe.plans.images.ensembles import teacher_folder
 from veilframe.plans.images.preparation import MAX_QUERIES, read_images
-from veilframe.runtime import broadcast_if_small, checkpoint, concurrently, output_folder
+from veilframe.runtime import broadcast_if_small, checkpoint, concurrently, output_folder, spread
 from veilframe.sources.run_reports import append_outcomes, publish_curves
 from veilframe.sources.store import publish
 from veilframe.validation import require_delta, require_positive
@@ -102,7 +102,7 @@ def teacher_student_sweep(
         ballots = transfer.teacher_labels(public, ensembles, CONFIGURATION)
         votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]))
         curves, chosen = _choose_noise(votes, targets, delta)
-        answers = votes.join(chosen.select(*_STUDENT, "sigma").dropna().distinct(), CONFIGURATION)
+        answers = spread(votes.join(chosen.select(*_STUDENT, "sigma").dropna().distinct(), CONFIGURATION), "image_id")
         labels = checkpoint(voting.with_noisy_label(answers, [*CONFIGURATION, "image_id"], seed))
         students = transfer.fit_students(public, labels, _STUDENT, student_epochs, for_students)
         scores = transfer.score_students(public, students, [*_STUDENT, "seconds"])
