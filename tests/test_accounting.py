@@ -373,6 +373,25 @@ def test_calibrated_noise_achieves_its_epsilon_and_wastes_no_budget(spark, small
     assert all(epsilon > row.target_eps for epsilon, row in zip(with_less_noise, short))
 
 
+def test_a_search_needs_few_passes_and_builds_its_curves_once(spark, small, monkeypatch):
+    try_sigmas, passes = calibration._try_sigmas, []
+
+    def record(blocks, trials, *arguments):
+        tabulated = {sigma for sigma, _ in arguments[-1]._landmarks.value}
+        passes.append([row.sigma in tabulated for row in trials.collect()])
+        return try_sigmas(blocks, trials, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(calibration, "_try_sigmas", record)
+        chosen = jobs.calibrate_sigma(spark, small).collect()
+    searches = sum(row.data_dependent for row in chosen)
+    assert len(passes) <= 3 and sum(map(len, passes)) < 10 * searches and all(map(all, passes[1:]))
+
+    monkeypatch.setattr("veilframe.runtime.BROADCAST_BYTES", 0)
+    monkeypatch.setattr(labellings, "BLOCK_HISTOGRAMS", 60)
+    assert_rows(jobs.calibrate_sigma(spark, small), chosen)
+
+
 def test_tail_only_calibration_stops_at_the_top_of_the_hump(spark, make_tables):
     tables = make_tables(saved_votes=saved_votes({1: [(votes, 1.0) for votes in random_votes(200, 1000, 0.9)]}))
     top = jobs.sigma_sweep(spark, tables).orderBy(F.desc("epsilon")).first()

@@ -5,7 +5,7 @@ the curve often has a hump before its falling tail. The search therefore looks f
 comes down through the target, so that more noise stays within it too. A sigma chosen this way depends on the
 private votes.
 
-Between its jumps, the curve is nearly a power of sigma. So each search interpolates in its bracket and tries three
+Between its jumps, the curve is nearly a power of sigma. So each search interpolates in its bracket and tries a few
 sigmas around the estimate, and divides the bracket evenly only once that has missed. All searches take their trials
 from one lattice, whose cost curves are computed once.
 """
@@ -22,7 +22,7 @@ from veilframe.accounting.renyi import DELTA, ORDERS
 from veilframe.functions.literals import each_of, number_array, number_sql
 from veilframe.functions.normal_tail import inverse_log_erfc
 from veilframe.operators.joins import join_null_safe
-from veilframe.runtime import checkpoint
+from veilframe.runtime import checkpoint, hint_by_size
 from veilframe.validation import require_positive
 
 # By default the search goes no lower than this. It ends once its bracket is narrower than this share.
@@ -31,9 +31,11 @@ SIGMA_PRECISION = 0.01
 
 # Sigmas that divide a bracket evenly: in the first pass, and after an estimate has missed.
 FIRST_TRIALS = 2
-EVEN_TRIALS = 11
-# The trials beside an estimate are this share of the bracket away from it.
+EVEN_TRIALS = 20
+# The trials beside the first estimate are this share of the bracket away from it. Later ones lie next to theirs.
 ESTIMATE_MARGIN = 0.07
+# A hump that lifts epsilon over the worst case has usually ended at this multiple of the worst case's sigma.
+_PAST_HUMP = 1.15
 # A trial that surely fails is walked at the orders within this factor of its most hopeful one, to estimate its epsilon.
 _NEAR_BEST = 1.05
 
@@ -53,14 +55,9 @@ def _lattice_point(sigma: str) -> str:
     return f"ceil(100 * ({doublings} + {sigma} / pow(2, {doublings})) - 1e-9)"
 
 
-def _between(low: str, high: str, shares: str) -> str:
-    """The sigmas of the lattice at the given ``shares`` of the way, by ratio, strictly between two others."""
-    points = f"transform({shares}, share -> {_lattice_point(f'{low} * pow({high} / {low}, greatest(share, 1e-4))')})"
-    return f"filter(transform(array_distinct({points}), point -> {_lattice_sigma('point')}), sigma -> sigma < {high})"
-
-
-def _evenly(count: int) -> str:
-    return f"transform(sequence(1, {count}), step -> step / {count + 1})"
+def _on_the_way(low: str, high: str, share: str) -> str:
+    """The point of the lattice at the given ``share`` of the way, by ratio, from one sigma to another."""
+    return _lattice_point(f"{low} * pow({high} / {low}, {share})")
 
 
 def _independent_sigma() -> Column:
@@ -91,7 +88,9 @@ def _open_searches(
 
     The answer is usually near or below the worst case. A floor at which the curve has ``failed`` is not tried again.
     """
-    first = f"array_union(array(floor, usual), {_between('floor', 'usual', _evenly(FIRST_TRIALS))})"
+    inner = (_on_the_way("floor", "usual", f"{step + 1} / {FIRST_TRIALS + 1}") for step in range(FIRST_TRIALS))
+    points = ", ".join([*inner, _lattice_point(f"usual * {_PAST_HUMP}")])
+    first = f"array_union(array(floor, usual), transform(array({points}), point -> {_lattice_sigma('point')}))"
     facts = F.max("queries").alias("queries"), F.expr("max(size(tallies[0].votes)) AS classes")
     return (
         blocks.groupBy(*keys)
@@ -112,7 +111,6 @@ def _open_searches(
         .selectExpr(
             *[*keys, "target_eps", "queries", "classes", "worst_case_sigma", "data_dependent", "floor", "failed"],
             "struct(safe AS sigma, epsilon) AS best",
-            "double('infinity') AS hoped_width",
             f"if(data_dependent, filter({first}, sigma -> sigma > nvl(failed.sigma, 0) AND sigma < safe), NULL) trials",
         )
     )
@@ -147,32 +145,41 @@ def _try_sigmas(
     search, size = [*keys, "target_eps"], count * 16 * len(ORDERS)
     tested = labellings.with_trials(blocks, trials, keys, size)
     contenders = _contenders(smoothing.bracket_orders(tested, [*search, "sigma"], delta, table), keys)
-    walked = labellings.with_trials(blocks, checkpoint(contenders), keys, size)
-    accounts = smoothing.walked_epsilon(walked, [*search, "sigma"], delta, table)
-    return accounts.groupBy(*search).agg(F.collect_list(F.struct("sigma", "epsilon")).alias("tried"))
+    walked = labellings.with_trials(blocks, contenders, keys, size)
+    accounts = smoothing.walked_epsilon(walked, keys, [*search, "sigma"], delta, table)
+    return hint_by_size(accounts.groupBy(*search).agg(F.expr("collect_list(struct(sigma, epsilon)) AS tried")), size)
 
 
-def _narrow(searches: DataFrame, tolerance: float) -> DataFrame:
+def _narrow(searches: DataFrame, tolerance: float, is_first_pass: bool) -> DataFrame:
     """From what was ``tried``, move ``failed`` up and ``best`` down, and choose trials unless the gap has closed.
 
-    An estimate has missed if the bracket has not come down to its ``hoped_width``.
+    An estimate has missed unless both ends of the bracket have moved to its trials.
     """
     failed = "greatest(failed, array_max(filter(tried, trial -> trial.epsilon > target_eps)))"
     best = "least(best, array_min(filter(tried, trial -> trial.sigma > nvl(failed.sigma, 0))))"
     is_open = f"""best.sigma - failed.sigma > greatest(failed.sigma * {SIGMA_PRECISION} + 1e-9, 0.015)
         AND target_eps - best.epsilon > {number_sql(tolerance)}"""
-    aim = f"(target_eps - {number_sql(tolerance / 2)})"
-    estimate = f"ln(failed.epsilon / {aim}) / ln(failed.epsilon / best.epsilon)"
-    margin = f"greatest({ESTIMATE_MARGIN}, {SIGMA_PRECISION} / width)"
-    others = f"if(width <= hoped_width, array({estimate} - {margin}, {estimate} + {margin}), {_evenly(EVEN_TRIALS)})"
-    trials = _between("failed.sigma", "best.sigma", f"array_append({others}, {estimate})")
+    share = f"ln(failed.epsilon / (target_eps - {number_sql(tolerance / 2)})) / ln(failed.epsilon / best.epsilon)"
+    if is_first_pass:
+        points = f"transform(array(-1, 0, 1), side -> estimate + side * ceil({ESTIMATE_MARGIN} * (high - low)))"
+    else:
+        missed = "NOT (array_contains(trials, failed.sigma) AND array_contains(trials, best.sigma))"
+        evenly = f"sequence(low, high, ceil((high - low + 1) / {EVEN_TRIALS}))"
+        points = f"concat(sequence(estimate - 2, estimate + 2), if({missed}, {evenly}, array()))"
+    inside = f"array_distinct(transform({points}, point -> least(greatest(point, low), high)))"
     return (
-        searches.withColumn("failed", F.expr(failed))
-        .withColumn("best", F.expr(best))
-        .withColumn("width", F.expr("ln(best.sigma / failed.sigma)"))
-        .withColumn("trials", F.expr(f"if({is_open}, {trials}, NULL)"))
-        .withColumn("hoped_width", F.expr("if(width <= hoped_width, width / 3, 0)"))
-        .drop("tried", "width")
+        searches.selectExpr("* EXCEPT (failed)", f"{failed} AS failed")
+        .selectExpr("* EXCEPT (best, tried)", f"{best} AS best")
+        .selectExpr(
+            "*",
+            f"{_lattice_point('(failed.sigma + 0.001)')} AS low",
+            f"{_lattice_point('best.sigma')} - 1 AS high",
+            f"{_on_the_way('failed.sigma', 'best.sigma', share)} AS estimate",
+        )
+        .selectExpr(
+            "* EXCEPT (trials, low, high, estimate)",
+            f"if({is_open} AND low <= high, transform({inside}, point -> {_lattice_sigma('point')}), NULL) AS trials",
+        )
     )
 
 
@@ -212,9 +219,11 @@ def calibrate(
     points = f"explode(sequence({_lattice_point('floor')}, {_lattice_point('array_max(trials)')})) AS point"
     ahead = searches.where("data_dependent").selectExpr("classes", points)
     table = CurveTable.of(ahead.withColumn("sigma", F.expr(_lattice_sigma("point"))))
+    is_first_pass = True
     while count := (trials := searches.select(*search, F.explode("trials").alias("sigma"))).count():
         tried = _try_sigmas(blocks, trials, count, keys, delta, table)
-        searches = checkpoint(_narrow(join_null_safe(searches, tried, search, "left"), tolerance))
+        searches = checkpoint(_narrow(join_null_safe(searches, tried, search, "left"), tolerance, is_first_pass))
+        is_first_pass = False
     status = f"""CASE WHEN best.sigma IS NULL THEN 'unattainable'
         WHEN data_dependent AND failed IS NULL AND target_eps - best.epsilon > {number_sql(tolerance)} THEN 'at_floor'
         ELSE 'met' END AS status"""

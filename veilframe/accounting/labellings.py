@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe import runtime
 from veilframe.accounting.renyi import DELTA, ORDERS, best_epsilon, checked_orders, epsilon_sql
 from veilframe.accounting.vote_bounds import Histograms, log_flip_bound, query_costs, unanimous
 from veilframe.arrow import beside, repeat_row, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.scores import vote_total
 from veilframe.operators.joins import join_group_facts, join_null_safe
-from veilframe.runtime import broadcast_if_small, checkpoint, hint_by_size, spread
+from veilframe.runtime import checkpoint, spread
 from veilframe.validation import require_delta, require_positive
 
 BLOCK_HISTOGRAMS = 512
@@ -35,7 +36,8 @@ def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack the ``votes`` of each labelling, named by ``keys``, into blocks of distinct histograms.
 
     A block has ``tallies`` of sorted ``votes`` and their ``copies``, and its labelling's number of ``queries`` and
-    of ``teachers``, which is the largest vote total. If the queries have a ``sigma``, a block has only one.
+    of ``teachers``, which is the largest vote total. If the queries have a ``sigma``, a block has only one. The
+    blocks are dealt evenly over the cluster.
     """
     setting = [column for column in queries.columns if column in {*keys, "sigma"}]
     ranked = F.sort_array("votes", asc=False).alias("votes")
@@ -48,13 +50,14 @@ def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("block", F.expr(f"pmod(xxhash64(votes), ceil(n / {BLOCK_HISTOGRAMS}))"))
         .groupBy(*setting, "queries", "teachers", "block")
         .agg(F.expr("sort_array(collect_list(struct(votes, copies))) AS tallies"))
+        .transform(spread)
     )
 
 
 def per_block(
     blocks: DataFrame, keep: Sequence[str], schema: str, compute: Callable[[Histograms, dict], Columns]
 ) -> DataFrame:
-    """Run ``compute(histograms, the block's other columns)`` on every block, evenly over the cluster.
+    """Run ``compute(histograms, the block's other columns)`` on every block, where it lies.
 
     Its result has the columns of ``schema``, or none, and follows the block's ``keep`` columns. A block with an array
     of ``trials`` is sent and walked once, and computed once per trial, whose fields count as its columns.
@@ -71,21 +74,22 @@ def per_block(
                 if columns := compute(histograms, block):
                     yield beside(repeat_row(kept, row, len(next(iter(columns.values())))), columns)
 
-    work = spread(blocks, F.xxhash64(*blocks.drop("tallies", "trials").columns))
-    if "trials" in work.columns:
-        work = work.selectExpr("* EXCEPT (trials)", "inline(trials)")
+    work = blocks.selectExpr("* EXCEPT (trials)", "inline(trials)") if "trials" in blocks.columns else blocks
     return work.mapInArrow(run, f"{ddl(work, keep)}, {schema}")
 
 
 def with_trials(blocks: DataFrame, trials: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """Give each block its labelling's few rows of ``trials`` as an array. Their columns take the place of its own.
 
-    The trials are measured first, unless a bound on their ``size`` in bytes is given.
+    The trials are measured first, unless a bound on their ``size`` in bytes is given. If they are too many to
+    broadcast, the join gathers each labelling's blocks, and they are spread again.
     """
     fields = trials.drop(*keys).columns
     gathered = trials.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("trials"))
-    lookup = broadcast_if_small(gathered) if size is None else hint_by_size(gathered, size)
-    return join_null_safe(blocks.drop("trials", *fields), lookup, keys)
+    if size is None:
+        size = runtime.measure(gathered := checkpoint(gathered))
+    joined = join_null_safe(blocks.drop("trials", *fields), runtime.hint_by_size(gathered, size), keys)
+    return joined if size <= runtime.BROADCAST_BYTES else spread(joined, *keys, "block")
 
 
 def plain_epsilon(

@@ -19,7 +19,7 @@ from veilframe.accounting.vote_bounds import Histograms, log_flip_bound, query_c
 from veilframe.functions.literals import number_array, number_sql
 from veilframe.functions.noise import gaussian_sql, key_sql
 from veilframe.operators.joins import join_null_safe
-from veilframe.runtime import checkpoint
+from veilframe.runtime import checkpoint, spread
 
 _PLANNING_ORDERS = (*ORDERS[:36], *ORDERS[36::10])
 
@@ -44,7 +44,7 @@ def _plans(public: DataFrame, keys: Sequence[str], agreement: float, delta: floa
     """The ``rdp_order`` and ``multiplier`` that give the least ``planned`` epsilon plus two deviations of its noise."""
     leader = f"int(ceil(teachers * {number_sql(float(agreement))}))"
     votes = f"concat(array({leader}, int(teachers) - {leader}), array_repeat(0, classes - 2))"
-    stand_ins = public.selectExpr("*", f"array(struct({votes} AS votes, copies)) AS tallies")
+    stand_ins = spread(public).selectExpr("*", f"array(struct({votes} AS votes, copies)) AS tallies")
     planned = epsilon_sql(f"rdp + {_CHARGE} + 2 * multiplier * smooth_sensitivity", delta)
     return (
         _costs(stand_ins.withColumn("orders", number_array(_PLANNING_ORDERS)), keys)

@@ -130,8 +130,13 @@ def bracket_orders(blocks: DataFrame, account: Sequence[str], delta: float, tabl
     return parts.groupBy(*account, "rdp_order").agg(bound("least"), bound("most"))
 
 
-def walked_epsilon(blocks: DataFrame, account: Sequence[str], delta: float, table: CurveTable) -> DataFrame:
-    """Per ``account``, the exact ``epsilon`` and ``best_order`` among its blocks' ``orders``."""
+def walked_epsilon(
+    blocks: DataFrame, keys: Sequence[str], account: Sequence[str], delta: float, table: CurveTable
+) -> DataFrame:
+    """Per ``account``, the exact ``epsilon`` and ``best_order`` among its blocks' ``orders``.
+
+    An account is a labelling's ``keys``, and whatever tells its trials apart.
+    """
 
     def compute(histograms: Histograms, block: dict) -> Columns:
         ranked, sigma, teachers, grid = histograms.ranked, block["sigma"], block["teachers"], np.sort(block["orders"])
@@ -150,6 +155,7 @@ def walked_epsilon(blocks: DataFrame, account: Sequence[str], delta: float, tabl
         .select(*account, "rdp_order", "rdp", F.posexplode("by_distance").alias("distance", "sensitivity"))
         .groupBy(*account, "rdp_order", "distance")
         .agg(F.sum("rdp").alias("rdp"), F.sum("sensitivity").alias("sensitivity"))
+        .repartition(*keys)
         .groupBy(*account, "rdp_order")
         .agg(F.max("rdp").alias("rdp"), F.max(discounted("sensitivity")).alias("smooth"))
     )
@@ -172,4 +178,4 @@ def smooth_epsilon(
         .groupBy(*keys)
         .agg(F.collect_list("rdp_order").alias("orders"))
     )
-    return walked_epsilon(with_trials(blocks, contenders, keys), keys, delta, table)
+    return walked_epsilon(with_trials(blocks, contenders, keys), keys, keys, delta, table)
