@@ -75,6 +75,13 @@ def test_csv_files_with_inferred_types(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path)).rows, [('a "b", c', 30), ("x", None)])
 
 
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with store.scratch_tables(spark) as keep:
+        assert_rows(kept := keep(spark.range(2)), [(0,), (1,)])
+        files = kept.inputFiles()
+    assert files and not any(store.exists(spark, path) for path in files)
+
+
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, output):
     store.publish(spark.range(3), output)
     with pytest.raises(Exception, match="stopped"):

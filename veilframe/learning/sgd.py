@@ -145,7 +145,6 @@ def fit_classifiers(
 ) -> DataFrame:
     """Like :func:`fit_across_tasks`, but each group that fits one block takes all its steps within a task."""
     require_positive(epochs=min(epochs))
-    scaling = broadcast_if_small(scaling)
     hashed, models, schema = _prepare(examples, keys, scaling, recipe)
     fits, arrow_schema = F.col("examples") <= block_capacity(), to_arrow_schema(StructType.fromDDL(schema))
     small, large = models.where(fits), models.where(~fits)

@@ -101,7 +101,7 @@ def fit_students(
     """
     labels = labels.select(*keys, "image_id", F.col("noisy_label").alias("label"))
     examples = as_examples(labels.join(public.queries.select("image_id", "pixels"), "image_id"))
-    return fit_classifiers(examples, keys, image_ops.scaling(public.queries), [epochs], recipe)
+    return fit_classifiers(examples, keys, broadcast_if_small(image_ops.scaling(public.queries)), [epochs], recipe)
 
 
 def score_students(public: PublicImages, students: DataFrame, keys: Sequence[str]) -> DataFrame:
