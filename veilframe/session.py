@@ -1,5 +1,6 @@
 """The Spark session used by the command line and the tests."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark import SparkConf
@@ -26,4 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     conf = SparkConf().setAppName("veilframe").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
+    if master and master.startswith("local") and os.name == "posix":
+        # Loopback TCP delays every Python task by some 40 ms. A cluster's paths may be too long for sockets.
+        conf.setIfMissing("spark.python.unix.domain.socket.enabled", "true")
     return SparkSession.builder.config(conf=conf).getOrCreate()
