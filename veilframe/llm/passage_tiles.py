@@ -1,7 +1,8 @@
 """Inside a tile of excerpts, find an earlier source for every passage that has one, without trying all pairs.
 
 A source lacks only a few of a passage's shingles, so it has one of the few rarest. Only the earlier holders of those
-are tried, the earliest first, until one is near or none is left.
+are tried, the earliest first, until one is near or none is left. In a holder, the passage that lines up on the shared
+shingle is tried first. Its others are tried only if it has enough of the shingles at all.
 """
 
 from collections.abc import Iterator
@@ -39,14 +40,14 @@ class PassageTiles:
         tokens = hash_windows(words.hashes, scheme.shingle_words)
         tokens += tiles[self._rows[: len(tokens)]].view(np.uint64) * GOLDEN
         order = np.argsort(tokens, kind="stable")
-        tokens, self._holders = tokens[order], self._rows[order]
-        # The earlier rows that hold the token at position i are holders[heads[i] : tails[i]].
+        tokens, holders, self._occurrences = tokens[order], self._rows[order], order
+        # The earlier rows hold the token at position i at the positions occurrences[heads[i] : tails[i]].
         self._heads, self._tails, self._previous = np.full((3, len(order)), -1)
-        for bounds, runs in (self._heads, run_offsets(tokens)), (self._tails, run_offsets(tokens, self._holders)):
+        for bounds, runs in (self._heads, run_offsets(tokens)), (self._tails, run_offsets(tokens, holders)):
             bounds[order] = np.repeat(runs[:-1], np.diff(runs))
         self._numbers, again = 2 * self._heads.astype(np.uint32), np.flatnonzero(tokens[1:] == tokens[:-1])
         earlier, later = order[again], order[again + 1]
-        self._previous[later] = earlier
+        self._previous[later], self._held = earlier, self._heads[order] << POSITION_BITS | holders
 
         # A passage has one distinct token less for each two successive occurrences of a token inside it.
         close = later - earlier < width
@@ -57,12 +58,20 @@ class PassageTiles:
         self._least_of_row = np.minimum.reduceat(sizes, offsets_of(self._counts)[:-1])
         self._least_of_tile = np.minimum.reduceat(self._least_of_row, tile_offsets[:-1])[tiles]
 
+    def _are_near(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        within = self._doc_ids[self._rows[own]] == self._doc_ids[self._rows[sources]]
+        gaps = np.where(within, self._places[own] - self._places[sources], self._scheme.passage_tokens)
+        return self._scheme.share_enough(self._numbers, own, sources, gaps) & (gaps > 0)
+
     def _near_pairs(self, own: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The indices at which the passage ``own`` is near some passage of the row; an index may be repeated."""
-        pairs, sources = owners(self._counts[rows]), ranges(self._firsts[rows], self._counts[rows])
-        within = (self._doc_ids[self._rows[own]] == self._doc_ids[rows])[pairs]
-        gaps = np.where(within, self._places[own[pairs]] - self._places[sources], self._scheme.passage_tokens)
-        return pairs[self._scheme.share_enough(self._numbers, own[pairs], sources, gaps) & (gaps > 0)]
+        at = own[:, None] + np.arange(self._scheme.passage_tokens)
+        wanted = self._heads[at] << POSITION_BITS | rows[:, None]
+        is_absent = self._held.take(np.searchsorted(self._held, wanted), mode="clip") != wanted
+        lacking = np.count_nonzero(is_absent & (self._previous[at] < own[:, None]), axis=1)
+        counts = self._counts[rows] * (lacking <= self._scheme.slack(self._sizes[own], self._least_of_row[rows]))
+        pairs = owners(counts)
+        return pairs[self._are_near(own[pairs], ranges(self._firsts[rows], counts))]
 
     def _source_rows(self, own: np.ndarray, slack: np.ndarray) -> np.ndarray:
         """For each of the passages ``own``, a row that holds a source of it, or -1."""
@@ -71,18 +80,28 @@ class PassageTiles:
         passages, ranks = owners(slack + 1), ranges(0, slack + 1)
         probes = np.sort(rarity << POSITION_BITS | at)[passages, ranks] & POSITION_MASK
         heads, tails, sources, step = self._heads[probes], self._tails[probes], np.full(len(own), -1), 1
+        leads = probes - own[passages]
+
+        def settle(asking: np.ndarray, rows: np.ndarray) -> None:
+            earliest = run_offsets(asking)[:-1]
+            sources[asking[earliest]] = rows[earliest]
+
         while len(live := np.flatnonzero((heads < tails) & (sources[passages] < 0))):
-            passages, ranks, heads, tails = passages[live], ranks[live], heads[live], tails[live]
+            passages, ranks, leads, heads, tails = (column[live] for column in (passages, ranks, leads, heads, tails))
             step = min(step, _HOLDERS_AT_ONCE // len(live) + 1)
             taken = np.minimum(tails - heads, step)
-            asking, rows = np.repeat(passages, taken), self._holders[ranges(heads, taken)]
+            probe, held_at = owners(taken), self._occurrences[ranges(heads, taken)]
+            asking, rows = passages[probe], self._rows[held_at]
             # A row that has a rarer token too is met through that one; any other lacks all the rarer ones.
-            possible = np.repeat(ranks, taken) <= self._scheme.slack(self._sizes[own[asking]], self._least_of_row[rows])
-            pairs = np.sort((asking << POSITION_BITS | rows)[possible])
-            asking, rows = np.divmod(pairs[run_offsets(pairs)[:-1]], 2**POSITION_BITS)
+            met = np.flatnonzero(ranks[probe] <= self._scheme.slack(self._sizes[own[asking]], self._least_of_row[rows]))
+            met = met[np.unique((asking << POSITION_BITS | rows)[met], return_index=True)[1]]
+            asking, rows, first = asking[met], rows[met], self._firsts[rows[met]]
+            lined_up = np.clip(held_at[met] - leads[probe[met]], first, first + self._counts[rows] - 1)
+            near = self._are_near(own[asking], lined_up)
+            settle(asking[near], rows[near])
+            asking, rows = asking[sources[asking] < 0], rows[sources[asking] < 0]
             near = self._near_pairs(own[asking], rows)
-            earliest = near[run_offsets(asking[near])[:-1]]
-            sources[asking[earliest]] = rows[earliest]
+            settle(asking[near], rows[near])
             heads, step = heads + taken, 2 * step
         return sources
 

@@ -51,14 +51,21 @@ class _Shingles:
                 own[rarest_first[is_new & wanted] & POSITION_MASK] = True
         return asks
 
+    @cached_property
+    def _reach(self) -> np.ndarray:
+        """For each shingle, where the first passage may start that holds it and no earlier occurrence of it."""
+        reach = np.arange(len(self._keys)) - self._scheme.passage_tokens + 1
+        by_key = np.sort(self._tally.key_of[self._shared] << POSITION_BITS | self._shared)
+        close = np.flatnonzero(np.diff(by_key) < self._scheme.passage_tokens)
+        reach[by_key[close + 1] & POSITION_MASK] = (by_key[close] & POSITION_MASK) + 1
+        return reach
+
     @cached_property
     def _is_repetitive(self) -> np.ndarray:
         """For each shingle, whether it may be in a passage that has some shingle twice."""
         width, marked = self._scheme.passage_tokens, np.zeros(len(self._keys), bool)
-        by_key = np.sort(self._tally.key_of[self._shared] << POSITION_BITS | self._shared)
-        close = np.flatnonzero(np.diff(by_key) < width)
-        earlier, later = by_key[close] & POSITION_MASK, by_key[close + 1] & POSITION_MASK
-        marked[covered_points(np.maximum(later - width + 1, 0), np.minimum(earlier + width, len(marked)))] = True
+        again = np.flatnonzero(self._reach > np.arange(len(marked)) - width + 1)
+        marked[covered_points(*np.clip([again - width + 1, self._reach[again] + width - 1], 0, len(marked)))] = True
         return marked
 
     def questions(self, buckets: int) -> pa.Table:
@@ -67,13 +74,14 @@ class _Shingles:
         return self._tally.select(self._shared).shares(_QUESTIONS, buckets, *values)
 
     def windows(self) -> pa.Table:
-        """For each occurrence of a shingle under which somebody asks, the window of the passages that hold it."""
+        """For each occurrence of a shingle that is asked for, the window of the passages in which it is the first."""
         asked, _ = self._tally.select(self._shared).look_up(self._totals, _QUESTIONS)
         passages, width, parts = np.flatnonzero(self._rows["is_start"]), self._scheme.passage_tokens, []
         places, offering = np.asarray(self._rows["at"]), [np.ones(len(self._keys), bool), self._is_repetitive]
         for kind, (asks, offers) in enumerate(zip(self._asks, offering)):
             at = self._shared[(asked >> kind & 1 == 1) & (asks | offers)[self._shared]]
-            first, last = passages[np.searchsorted(passages, [at - width + 1, at + 1]) - [[0], [1]]]
+            low, high = np.searchsorted(passages, [self._reach[at], at + 1])
+            at, first, last = at[low < high], passages[low[low < high]], passages[high[low < high] - 1]
             names = (self._keys[at] + kind, hash_runs(self._keys, first, last + width))
             columns = [self._rows["doc_id"].take(at), places[first], places[last] + 1, asks[at], offers[at]]
             columns = [*(name.view(np.int64) for name in names), *columns]
