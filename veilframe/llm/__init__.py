@@ -6,10 +6,10 @@ All operators treat odd input alike:
 
 * They read only the columns they are told to, so other columns cannot clash, whatever their names.
 * A null text is the empty text, a text is always read to its end, and an empty table gives an empty result.
-* Operators that judge a row on its own (personal data, language, tokens, URLs) return one row for every input row,
-  also where its id is null or repeated.
-* Operators that compare documents (deduplication, decontamination) refer to them by an integer id. Rows that share an
-  id are one document, with the greatest of their texts. A row without an id cannot be referred to and takes no part.
+* Operators that judge a row on its own (personal data, language, tokens, URLs, scores) return one row for every input
+  row, also where its id is null or repeated.
+* Operators that compare documents (deduplication, decontamination, search) refer to them by an integer id. Rows that
+  share an id are one document, with the greatest of their texts. A row without an id takes no part.
 
 Most operators scan their input several times, so give them a stored table rather than a costly query.
 """

@@ -154,6 +154,7 @@ class _Chunk:
         """The chunk's shares of what :func:`_followers_if_state` takes; ``for_all`` its contexts, or where it has any.
 
         A context's count comes from its witness, and the figures of a recurring follower from that of their gram.
+        The root has no witness, so the chunk's first token always names it.
         """
         parent_chances, shares = np.ones(len(self._codes)), []
         for level in list(self._descend()):
