@@ -383,12 +383,17 @@ def test_a_search_needs_few_passes_and_builds_its_curves_once(spark, small, monk
 
     with monkeypatch.context() as patch:
         patch.setattr(calibration, "_try_sigmas", record)
+        patch.setattr(calibration, "TASK_QUERIES", 0)
         chosen = jobs.calibrate_sigma(spark, small).collect()
     searches = sum(row.data_dependent for row in chosen)
     assert len(passes) <= 3 and sum(map(len, passes)) < 10 * searches and all(map(all, passes[1:]))
+    assert_rows(jobs.calibrate_sigma(spark, small), chosen)
 
+    sizes = sorted({row.queries for row in chosen if row.data_dependent})
+    monkeypatch.setattr(calibration, "TASK_QUERIES", sizes[(len(sizes) - 1) // 2])
     monkeypatch.setattr("veilframe.runtime.BROADCAST_BYTES", 0)
     monkeypatch.setattr(labellings, "BLOCK_HISTOGRAMS", 60)
+    assert sizes[0] <= calibration.TASK_QUERIES < sizes[-1]
     assert_rows(jobs.calibrate_sigma(spark, small), chosen)
 
 

@@ -5,61 +5,45 @@ the curve often has a hump before its falling tail. The search therefore looks f
 comes down through the target, so that more noise stays within it too. A sigma chosen this way depends on the
 private votes.
 
-Between its jumps, the curve is nearly a power of sigma. So each search interpolates in its bracket and tries a few
-sigmas around the estimate, and divides the bracket evenly only once that has missed. All searches take their trials
-from one lattice, whose cost curves are computed once.
+Every search follows the rule of :mod:`veilframe.accounting.noise_search`, over one table of cost curves. The size of a
+labelling decides only where its blocks are added up: within a task, or by Spark in one pass for each set of trials.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.accounting import labellings, smoothing, worst_case
 from veilframe.accounting.curve_table import CurveTable
+from veilframe.accounting.labellings import histograms_of
+from veilframe.accounting.noise_search import PAST_HUMP, SEARCH_TYPE, SIGMA_PRECISION, Search, Trial, lattice_sigma
 from veilframe.accounting.renyi import DELTA, ORDERS
+from veilframe.accounting.smoothing import HeldLabelling
 from veilframe.functions.literals import each_of, number_array, number_sql
 from veilframe.functions.normal_tail import inverse_log_erfc
 from veilframe.operators.joins import join_null_safe
-from veilframe.runtime import checkpoint, hint_by_size
+from veilframe.runtime import checkpoint, hint_by_size, spread
 from veilframe.validation import require_positive
 
-# By default the search goes no lower than this. It ends once its bracket is narrower than this share.
+# By default the search goes no lower than this.
 LEAST_SIGMA = 1.0
-SIGMA_PRECISION = 0.01
-
-# Sigmas that divide a bracket evenly: in the first pass, and after an estimate has missed.
-FIRST_TRIALS = 2
-EVEN_TRIALS = 20
-# The trials beside the first estimate are this share of the bracket away from it. Later ones lie next to theirs.
-ESTIMATE_MARGIN = 0.07
-# A hump that lifts epsilon over the worst case has usually ended at this multiple of the worst case's sigma.
-_PAST_HUMP = 1.15
+# The most queries of a labelling whose blocks one task holds together.
+TASK_QUERIES = 4096
+
 # A trial that surely fails is walked at the orders within this factor of its most hopeful one, to estimate its epsilon.
 _NEAR_BEST = 1.05
+# Cost curves are computed ahead up to a sigma of 1,024, and beyond that where they are needed.
+_TABULATED_SIGMAS = [lattice_sigma(point) for point in range(1, 1101)]
 
 
 def _hundredths(sigma: Column) -> Column:
     return F.ceil(sigma * 100) / 100
 
 
-def _lattice_sigma(point: str) -> str:
-    """The lattice has a hundred even steps up to 1, and in each doubling from there, so none is over the precision."""
-    return f"(if({point} < 100, {point}, (100 + {point} % 100) * pow(2, {point} div 100 - 1)) / 100D)"
-
-
-def _lattice_point(sigma: str) -> str:
-    """The number of the first point of the lattice that is not below ``sigma``."""
-    doublings = f"greatest(floor(log2({sigma})), 0)"
-    return f"ceil(100 * ({doublings} + {sigma} / pow(2, {doublings})) - 1e-9)"
-
-
-def _on_the_way(low: str, high: str, share: str) -> str:
-    """The point of the lattice at the given ``share`` of the way, by ratio, from one sigma to another."""
-    return _lattice_point(f"{low} * pow({high} / {low}, {share})")
-
-
 def _independent_sigma() -> Column:
     """A noise from which on no votes of a block's ensemble can cost less than the worst case.
 
@@ -84,13 +68,10 @@ def _floors(curve: DataFrame, keys: Sequence[str], targets: Sequence[float], tai
 def _open_searches(
     blocks: DataFrame, keys: Sequence[str], targets: Sequence[float], delta: float, floors: DataFrame, least: float
 ) -> DataFrame:
-    """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes and the first trials.
+    """One row per labelling and target, with a ``best`` sigma that is safe whatever the votes.
 
     The answer is usually near or below the worst case. A floor at which the curve has ``failed`` is not tried again.
     """
-    inner = (_on_the_way("floor", "usual", f"{step + 1} / {FIRST_TRIALS + 1}") for step in range(FIRST_TRIALS))
-    points = ", ".join([*inner, _lattice_point(f"usual * {_PAST_HUMP}")])
-    first = f"array_union(array(floor, usual), transform(array({points}), point -> {_lattice_sigma('point')}))"
     facts = F.max("queries").alias("queries"), F.expr("max(size(tallies[0].votes)) AS classes")
     return (
         blocks.groupBy(*keys)
@@ -108,14 +89,18 @@ def _open_searches(
             "if(on_curve.sigma = floor AND on_curve.epsilon > target_eps, on_curve, NULL) AS failed",
         )
         .transform(worst_case.with_epsilon, "queries / (safe * safe)", delta)
-        .selectExpr(
-            *[*keys, "target_eps", "queries", "classes", "worst_case_sigma", "data_dependent", "floor", "failed"],
-            "struct(safe AS sigma, epsilon) AS best",
-            f"if(data_dependent, filter({first}, sigma -> sigma > nvl(failed.sigma, 0) AND sigma < safe), NULL) trials",
-        )
+        .withColumn("best", F.expr("struct(safe AS sigma, epsilon)"))
     )
 
 
+def _curves_ahead(searches: DataFrame) -> CurveTable:
+    """The cost curves of the lattice, from the lowest floor of the ``searches`` to their highest first trial."""
+    highest = f"max(search.usual) * {PAST_HUMP} * (1 + {SIGMA_PRECISION}) + 0.01 AS high"
+    within = F.filter(number_array(_TABULATED_SIGMAS), lambda sigma: sigma.between(F.col("low"), F.col("high")))
+    ranges = searches.groupBy("classes").agg(F.min("search.floor").alias("low"), F.expr(highest))
+    return CurveTable.of(ranges.withColumn("sigma", F.explode(within)))
+
+
 def _contenders(brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The trials that could become an end of their search's bracket, each with the ``orders`` that decide it.
 
@@ -150,37 +135,68 @@ def _try_sigmas(
     return hint_by_size(accounts.groupBy(*search).agg(F.expr("collect_list(struct(sigma, epsilon)) AS tried")), size)
 
 
-def _narrow(searches: DataFrame, tolerance: float, is_first_pass: bool) -> DataFrame:
-    """From what was ``tried``, move ``failed`` up and ``best`` down, and choose trials unless the gap has closed.
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        searches = Search.read(batch)
+        for search, tried in zip(searches, batch["tried"].to_pylist()):
+            if search.trials or not search.passes:
+                search.advance([Trial(**trial) for trial in tried or ()])
+        yield Search.write(searches, batch.drop_columns(["tried"]))
+
+
+def _search_across_tasks(
+    blocks: DataFrame, searches: DataFrame, keys: Sequence[str], delta: float, table: CurveTable
+) -> DataFrame:
+    """End the ``searches`` in passes over the blocks, each of which serves the trials of all that are still open."""
+    if searches.isEmpty():
+        return searches
+    names, schema = [*keys, "target_eps"], searches.schema
+    searches = checkpoint(searches.selectExpr("*", "array() AS tried").mapInArrow(_advance, schema))
+    while count := (trials := searches.select(*names, F.explode("search.trials").alias("sigma"))).count():
+        tried = _try_sigmas(blocks, trials, count, keys, delta, table)
+        searches = checkpoint(join_null_safe(searches, tried, names, "left").mapInArrow(_advance, schema))
+    return searches
 
-    An estimate has missed unless both ends of the bracket have moved to its trials.
-    """
-    failed = "greatest(failed, array_max(filter(tried, trial -> trial.epsilon > target_eps)))"
-    best = "least(best, array_min(filter(tried, trial -> trial.sigma > nvl(failed.sigma, 0))))"
-    is_open = f"""best.sigma - failed.sigma > greatest(failed.sigma * {SIGMA_PRECISION} + 1e-9, 0.015)
-        AND target_eps - best.epsilon > {number_sql(tolerance)}"""
-    share = f"ln(failed.epsilon / (target_eps - {number_sql(tolerance / 2)})) / ln(failed.epsilon / best.epsilon)"
-    if is_first_pass:
-        points = f"transform(array(-1, 0, 1), side -> estimate + side * ceil({ESTIMATE_MARGIN} * (high - low)))"
-    else:
-        missed = "NOT (array_contains(trials, failed.sigma) AND array_contains(trials, best.sigma))"
-        evenly = f"sequence(low, high, ceil((high - low + 1) / {EVEN_TRIALS}))"
-        points = f"concat(sequence(estimate - 2, estimate + 2), if({missed}, {evenly}, array()))"
-    inside = f"array_distinct(transform({points}, point -> least(greatest(point, low), high)))"
-    return (
-        searches.selectExpr("* EXCEPT (failed)", f"{failed} AS failed")
-        .selectExpr("* EXCEPT (best, tried)", f"{best} AS best")
-        .selectExpr(
-            "*",
-            f"{_lattice_point('(failed.sigma + 0.001)')} AS low",
-            f"{_lattice_point('best.sigma')} - 1 AS high",
-            f"{_on_the_way('failed.sigma', 'best.sigma', share)} AS estimate",
-        )
-        .selectExpr(
-            "* EXCEPT (trials, low, high, estimate)",
-            f"if({is_open} AND low <= high, transform({inside}, point -> {_lattice_sigma('point')}), NULL) AS trials",
-        )
-    )
+
+def _deciding_trials(labelling: HeldLabelling, search: Search) -> list[Trial]:
+    """The greatest of the search's trials that fails, and the one above it. No other can move its bracket."""
+    bracket = cache(labelling.bracket)
+
+    @cache
+    def walked(sigma: float) -> Trial:
+        at_least, at_most = bracket(sigma)
+        ceiling = min(at_most.min(), max(search.target, _NEAR_BEST * at_least.min()))
+        return Trial(sigma, labelling.epsilon(sigma, labelling.orders[at_least <= ceiling]))
+
+    for place, sigma in reversed(list(enumerate(search.trials))):
+        if bracket(sigma)[1].min() > search.target and walked(sigma).epsilon > search.target:
+            return list(map(walked, search.trials[place : place + 2]))
+    return [walked(search.trials[0])]
+
+
+def _search_within_tasks(
+    blocks: DataFrame, searches: DataFrame, keys: Sequence[str], delta: float, table: CurveTable
+) -> DataFrame:
+    """End the ``searches`` in one stage, which gives each labelling to a task. Its targets share its walks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = labelling = None
+        for batch in batches:
+            ended = Search.read(batch)
+            for search, own, teachers in zip(ended, batch["blocks"], batch["teachers"].to_pylist()):
+                if own != held:
+                    histograms = list(map(histograms_of, (held := own).values))
+                    labelling = HeldLabelling(histograms, teachers, delta, table)
+                search.advance()
+                while search.trials:
+                    search.advance(_deciding_trials(labelling, search))
+            yield Search.write(ended, batch.drop_columns(["blocks", "teachers"]))
+
+    in_order = F.expr("sort_array(collect_list(struct(block, tallies))).tallies AS blocks")
+    wanted = searches.groupBy(*keys).agg(F.collect_list(F.struct(*searches.columns)).alias("searches"))
+    gathered = blocks.groupBy(*keys).agg(F.max("teachers").alias("teachers"), in_order)
+    work = spread(join_null_safe(gathered, wanted, keys))
+    return checkpoint(work.selectExpr("inline(searches)", "blocks", "teachers").mapInArrow(run, searches.schema))
 
 
 def calibrate(
@@ -197,8 +213,7 @@ def calibrate(
     """Per labelling and ``target_eps``: a ``sigma``, in hundredths, whose ``achieved_eps`` is at most the target.
 
     Where the ``worst_case_sigma`` is so large that the votes cannot matter, that is the answer. Otherwise the
-    result is ``data_dependent``: all open searches try a few sigmas in each pass over the ``blocks``. The ``status``
-    tells how a search ended:
+    result is ``data_dependent``, and is searched for in the ``blocks``. The ``status`` tells how a search ended:
 
     * ``met``: the epsilon is within ``tolerance`` of the target, or the sigma within 1% of one that fails.
     * ``at_floor``: even the least sigma that may be tried leaves budget unspent. That is ``least_sigma`` or, with
@@ -208,24 +223,23 @@ def calibrate(
     ``curve`` is the result of :func:`labellings.epsilon_by_sigma`, if it is at hand.
     """
     require_positive(target=min(targets), tolerance=tolerance, least_sigma=least_sigma)
-    targets, search = sorted(set(map(float, targets))), [*keys, "target_eps"]
+    targets = sorted(set(map(float, targets)))
     if curve is None:
         loosest = worst_case.with_needed_sigma(blocks.withColumn("target_eps", F.lit(targets[-1])), delta)
         searched = loosest.where(F.col("needed_sigma") < _independent_sigma()).select(*blocks.columns)
         curve = labellings.epsilon_by_sigma(searched, keys, delta=delta)
 
-    floors = _floors(curve, keys, targets, tail_only)
-    searches = checkpoint(_open_searches(blocks, keys, targets, delta, floors, least_sigma))
-    points = f"explode(sequence({_lattice_point('floor')}, {_lattice_point('array_max(trials)')})) AS point"
-    ahead = searches.where("data_dependent").selectExpr("classes", points)
-    table = CurveTable.of(ahead.withColumn("sigma", F.expr(_lattice_sigma("point"))))
-    is_first_pass = True
-    while count := (trials := searches.select(*search, F.explode("trials").alias("sigma"))).count():
-        tried = _try_sigmas(blocks, trials, count, keys, delta, table)
-        searches = checkpoint(_narrow(join_null_safe(searches, tried, search, "left"), tolerance, is_first_pass))
-        is_first_pass = False
-    status = f"""CASE WHEN best.sigma IS NULL THEN 'unattainable'
-        WHEN data_dependent AND failed IS NULL AND target_eps - best.epsilon > {number_sql(tolerance)} THEN 'at_floor'
-        ELSE 'met' END AS status"""
-    chosen = ["best.sigma", "best.epsilon AS achieved_eps", "worst_case_sigma", "data_dependent", status]
-    return searches.selectExpr(*search, "queries", *chosen)
+    opened = _open_searches(blocks, keys, targets, delta, _floors(curve, keys, targets, tail_only), least_sigma)
+    search = f"CAST((target_eps, {number_sql(tolerance)}, floor, usual, failed, best, 0, array()) AS {SEARCH_TYPE})"
+    named, facts = [*keys, "target_eps", "queries"], ["worst_case_sigma", "data_dependent"]
+    searches = checkpoint(opened.selectExpr(*named, *facts, "classes", f"{search} AS search"))
+    dependent, is_small = searches.where("data_dependent"), F.col("queries") <= TASK_QUERIES
+    table = _curves_ahead(dependent)
+    small = _search_within_tasks(blocks.where(is_small), dependent.where(is_small), keys, delta, table)
+    large = _search_across_tasks(blocks.where(~is_small), dependent.where(~is_small), keys, delta, table)
+
+    status = """CASE WHEN search.best.sigma IS NULL THEN 'unattainable'
+        WHEN data_dependent AND search.failed IS NULL AND target_eps - search.best.epsilon > search.tolerance
+        THEN 'at_floor' ELSE 'met' END AS status"""
+    ended = searches.where("NOT data_dependent").union(small).union(large)
+    return ended.selectExpr(*named, "search.best.sigma", "search.best.epsilon AS achieved_eps", *facts, status)

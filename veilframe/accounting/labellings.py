@@ -54,6 +54,12 @@ def vote_blocks(queries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def histograms_of(tallies: pa.ListScalar) -> Histograms:
+    """The ``tallies`` of one block, as arrays."""
+    votes, copies = tallies.values.flatten()
+    return Histograms(to_matrix(votes), copies.to_numpy().astype(float))
+
+
 def per_block(
     blocks: DataFrame, keep: Sequence[str], schema: str, compute: Callable[[Histograms, dict], Columns]
 ) -> DataFrame:
@@ -69,8 +75,7 @@ def per_block(
             kept = batch.select(keep)
             for row, block in enumerate(batch.drop_columns(["tallies"]).to_pylist()):
                 if batch["tallies"][row] != tallies:
-                    votes, copies = (tallies := batch["tallies"][row]).values.flatten()
-                    histograms = Histograms(to_matrix(votes), copies.to_numpy().astype(float))
+                    histograms = histograms_of(tallies := batch["tallies"][row])
                 if columns := compute(histograms, block):
                     yield beside(repeat_row(kept, row, len(next(iter(columns.values())))), columns)
 

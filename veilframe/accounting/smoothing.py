@@ -101,27 +101,68 @@ def _charge_sql(sensitivity: str) -> str:
     return f"if({sensitivity} > 0, {publication_cost_sql(sensitivity)}, 0)"
 
 
-def bracket_orders(blocks: DataFrame, account: Sequence[str], delta: float, table: CurveTable) -> DataFrame:
-    """Per ``account`` and ``rdp_order``, what its epsilon is ``at_least`` and ``at_most``, without walking any votes.
+def _bracket_sums(histograms: Histograms, sigma: float, teachers: int, table: CurveTable) -> np.ndarray:
+    """Per order, a block's cost, and the least and the most that it adds to the smooth sensitivity.
 
     The smooth sensitivity is at most every query taking its steepest step at once. It is at least the discounted sum
     at one distance, here half the ensemble, of the queries that have reached that step by then.
     """
-    orders = table.orders
+    ranked, copies, orders = histograms.ranked, histograms.copies, table.orders
+    steepest, dependent = np.zeros(len(orders)), is_data_dependent(sigma, teachers, ranked.shape[1], orders)
+    if dependent.any():
+        steepest[dependent] = table.curves(sigma, ranked.shape[1], orders[dependent]).steepest_step
+    distance = min(teachers // 2 + 1, teachers - 1)
+    both_walks_ended = np.maximum(ranked[:, 1:].sum(axis=1), (ranked[:, 0] - ranked[:, 1]) // 2) < distance
+    rdp = copies @ query_costs(log_flip_bound(ranked, sigma), sigma, orders)
+    least = copies @ both_walks_ended * steepest * np.exp(-SMOOTHING * distance / orders)
+    return np.array([rdp, least, copies.sum() * steepest])
+
+
+def _walked_sums(
+    histograms: Histograms, sigma: float, teachers: int, table: CurveTable, orders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per order, a block's cost and its row of local sensitivities by distance."""
+    ranked = histograms.ranked
+    sums, dependent = np.zeros((len(orders), teachers)), is_data_dependent(sigma, teachers, ranked.shape[1], orders)
+    if dependent.any():
+        curves = table.curves(sigma, ranked.shape[1], orders[dependent])
+        sums[dependent] = list(curves.total_sensitivities(histograms, teachers))
+    return histograms.copies @ query_costs(log_flip_bound(ranked, sigma), sigma, orders), sums
+
+
+def _discounted_maximum(by_distance: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    return (by_distance * np.exp(-SMOOTHING * np.arange(by_distance.shape[1]) / orders[:, None])).max(axis=1)
+
+
+class HeldLabelling:
+    """A labelling whose few ``blocks`` one task holds, so that adding them up needs no shuffle."""
+
+    def __init__(self, blocks: Sequence[Histograms], teachers: int, delta: float, table: CurveTable) -> None:
+        self._blocks, self._teachers, self._delta, self._table = blocks, teachers, delta, table
+        self.orders = table.orders
+
+    def _epsilons(self, rdp: np.ndarray, sensitivity: np.ndarray, orders: np.ndarray) -> np.ndarray:
+        charge = np.cbrt(orders * np.exp(2 * SMOOTHING / orders) * sensitivity**2) + SMOOTHING_COST / (orders - 1)
+        return rdp + np.where(sensitivity > 0, charge, 0) + math.log(1 / self._delta) / (orders - 1)
+
+    def bracket(self, sigma: float) -> tuple[np.ndarray, np.ndarray]:
+        """What :func:`bracket_orders` gives for it: the least and the greatest epsilon at each of the ``orders``."""
+        rdp, least, most = sum(_bracket_sums(block, sigma, self._teachers, self._table) for block in self._blocks)
+        return self._epsilons(rdp, least, self.orders), self._epsilons(rdp, most, self.orders)
+
+    def epsilon(self, sigma: float, orders: np.ndarray) -> float:
+        """What :func:`walked_epsilon` gives for it at some of the orders."""
+        parts = (_walked_sums(block, sigma, self._teachers, self._table, orders) for block in self._blocks)
+        rdp, by_distance = map(sum, zip(*parts))
+        return float(self._epsilons(rdp, _discounted_maximum(by_distance, orders), orders).min())
+
+
+def bracket_orders(blocks: DataFrame, account: Sequence[str], delta: float, table: CurveTable) -> DataFrame:
+    """Per ``account`` and ``rdp_order``, what its epsilon is ``at_least`` and ``at_most``, without walking votes."""
 
     def compute(histograms: Histograms, block: dict) -> Columns:
-        ranked, copies, sigma, teachers = histograms.ranked, histograms.copies, block["sigma"], block["teachers"]
-        steepest, dependent = np.zeros(len(orders)), is_data_dependent(sigma, teachers, ranked.shape[1], orders)
-        if dependent.any():
-            steepest[dependent] = table.curves(sigma, ranked.shape[1], orders[dependent]).steepest_step
-        distance = min(teachers // 2 + 1, teachers - 1)
-        both_walks_ended = np.maximum(ranked[:, 1:].sum(axis=1), (ranked[:, 0] - ranked[:, 1]) // 2) < distance
-        return {
-            "rdp_order": orders,
-            "rdp": copies @ query_costs(log_flip_bound(ranked, sigma), sigma, orders),
-            "least": copies @ both_walks_ended * steepest * np.exp(-SMOOTHING * distance / orders),
-            "most": copies.sum() * steepest,
-        }
+        rdp, least, most = _bracket_sums(histograms, block["sigma"], block["teachers"], table)
+        return {"rdp_order": table.orders, "rdp": rdp, "least": least, "most": most}
 
     def bound(end: str) -> Column:
         return F.expr(epsilon_sql(f"sum(rdp) + {_charge_sql(f'sum({end})')}", delta)).alias(f"at_{end}")
@@ -139,15 +180,11 @@ def walked_epsilon(
     """
 
     def compute(histograms: Histograms, block: dict) -> Columns:
-        ranked, sigma, teachers, grid = histograms.ranked, block["sigma"], block["teachers"], np.sort(block["orders"])
-        sums, dependent = np.zeros((len(grid), teachers)), is_data_dependent(sigma, teachers, ranked.shape[1], grid)
-        if dependent.any():
-            curves = table.curves(sigma, ranked.shape[1], grid[dependent])
-            sums[dependent] = list(curves.total_sensitivities(histograms, teachers))
+        grid = np.sort(block["orders"])
+        rdp, sums = _walked_sums(histograms, block["sigma"], block["teachers"], table, grid)
         if histograms.copies.sum() == block["queries"]:
             # No other block adds to these sums, so only their discounted maximum need go on, as if at distance 0.
-            sums = (sums * np.exp(-SMOOTHING * np.arange(teachers) / grid[:, None])).max(axis=1, keepdims=True)
-        rdp = histograms.copies @ query_costs(log_flip_bound(ranked, sigma), sigma, grid)
+            sums = _discounted_maximum(sums, grid)[:, None]
         return {"rdp_order": grid, "rdp": rdp, "by_distance": sums}
 
     costs = (
