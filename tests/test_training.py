@@ -280,6 +280,23 @@ def test_scoring_without_a_broadcast_gives_the_same_rows(spark, tiny, monkeypatc
     assert_rows(images.dp_gradient(spark, tiny, seed=SEED), gradient)
 
 
+@pytest.mark.parametrize("limit", [runtime.BROADCAST_BYTES, 1000])
+def test_votes_are_counted_per_ensemble_also_if_its_models_lie_in_several_tiles(spark, monkeypatch, limit):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
+    data, rng = {"a": blobs(40, 4, 1), "b": blobs(7, 4, 2)}, np.random.default_rng(3)
+    # The first model has only ties, which go to class 0.
+    weights, ensembles = np.vstack([np.zeros(15), rng.normal(size=(19, 15))]), [0, None] * 10
+    rows = [("a", ensemble, [4, 3], [0.0], [1.0], own.tolist()) for ensemble, own in zip(ensembles, weights)]
+    models = local_table(spark, rows, f"dataset string, ensemble int, {blocks.MODEL_SCHEMA}")
+    chosen = np.array([(data["a"][0] @ own[:12].reshape(3, 4).T + own[12:]).argmax(axis=1) for own in weights])
+    expected = [
+        ("a", ensembles[first], 2**33 + number, np.bincount(votes, minlength=3).tolist())
+        for first in (0, 1)
+        for number, votes in enumerate(chosen[first::2].T)
+    ]
+    assert_rows(scoring.count_votes(example_table(spark, **data), models, ["dataset", "ensemble"], 3), expected)
+
+
 def test_private_gradient_is_the_clipped_sum_plus_standard_noise(spark, small):
     release = by_key(images.dp_gradient(spark, small, seed=SEED), "dataset", "class_no", "input_no")
     pictures = [

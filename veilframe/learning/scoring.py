@@ -4,6 +4,7 @@ Models are named by their ``keys``, which include ``dataset``. If they measure s
 examples stay where they are. Otherwise both are cut into bounded blocks, which meet by a shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -37,18 +38,40 @@ class _Scorer:
     per_example: bool = False
     double_precision: bool = True
 
-    def apply(self, examples: pa.RecordBatch, models: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """One batch of results per model, for examples and models of one dataset."""
+    def _per_model(self, examples: pa.RecordBatch, models: pa.RecordBatch) -> Iterator[Columns]:
         features, scaling, inputs = to_matrix(examples["features"]), None, None
-        identities = models.drop_columns(list(MODEL_COLUMNS))
         for row, model in enumerate(models.select(["layers", "centre", "gain"]).to_pylist()):
             if scaling != (model["centre"], model["gain"]):
                 scaling = model["centre"], model["gain"]
                 inputs = standardize(features.astype(float) if self.double_precision else features, *scaling)
-            columns = self.kernel(models["weights"][row].values.to_numpy(), model["layers"], inputs, examples)
-            if self.per_example:
-                columns = {"example_id": examples["example_id"].to_numpy(), **columns}
-            yield beside(repeat_row(identities, row, len(next(iter(columns.values())))), columns)
+            yield self.kernel(models["weights"][row].values.to_numpy(), model["layers"], inputs, examples)
+
+    def _named(self, identity: pa.RecordBatch, examples: pa.RecordBatch, columns: Columns) -> pa.RecordBatch:
+        if self.per_example:
+            columns = {"example_id": examples["example_id"].to_numpy(), **columns}
+        return beside(repeat_row(identity, 0, len(next(iter(columns.values())))), columns)
+
+    def apply(self, examples: pa.RecordBatch, models: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """One batch of results per model, for examples and models of one dataset."""
+        identities = models.drop_columns(list(MODEL_COLUMNS))
+        for row, columns in enumerate(self._per_model(examples, models)):
+            yield self._named(identities.slice(row, 1), examples, columns)
+
+
+class _Summer(_Scorer):
+    """Adds up the results of the models that have equal keys, so that only the sums leave the task."""
+
+    def apply(self, examples: pa.RecordBatch, models: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """One batch of results per group of models."""
+        identities, groups = models.drop_columns(list(MODEL_COLUMNS)), defaultdict(list)
+        for row, identity in enumerate(identities.to_pylist()):
+            groups[tuple(identity.values())].append(row)
+        for rows in groups.values():
+            sums = defaultdict(int)
+            for columns in self._per_model(examples, models.take(rows)):
+                for name, values in columns.items():
+                    sums[name] += values
+            yield self._named(identities.slice(rows[0], 1), examples, sums)
 
 
 def _by_dataset(rows: pa.RecordBatch) -> dict[str, pa.RecordBatch]:
@@ -100,7 +123,7 @@ def _tile_by_tile(examples: DataFrame, models: DataFrame, scorer: _Scorer, schem
     placed_models = models.join(grid, "dataset").select(
         "dataset",
         F.expr("explode(sequence(0, example_blocks - 1)) AS example_block"),
-        block_of(F.struct(*models.drop(*MODEL_COLUMNS).columns), "model_blocks").alias("model_block"),
+        block_of(F.struct(*models.columns), "model_blocks").alias("model_block"),
         F.struct(*models.columns).alias("model"),
     )
     both = placed_examples.unionByName(placed_models, allowMissingColumns=True)
@@ -128,6 +151,22 @@ def predict(examples: DataFrame, models: DataFrame, keys: Sequence[str], *, prob
     return _score(examples, models, keys, _Scorer(kernel, schema, per_example=True))
 
 
+def count_votes(examples: DataFrame, models: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
+    """Per ensemble, named by ``keys``, and ``example_id``: the ``votes`` of its models for each of the ``classes``.
+
+    Each row of ``models`` votes once, for what :func:`predict` gives. Tasks count the votes of the models that they
+    hold, so there is never a row per vote.
+    """
+    ballots = np.eye(classes, dtype=np.int32)
+
+    def kernel(weights: np.ndarray, layers: list[int], inputs: np.ndarray, _: pa.RecordBatch) -> Columns:
+        return {"votes": ballots[class_scores(weights, layers, inputs).argmax(axis=0)]}
+
+    totals = ", ".join(f"int(sum(votes[{label}]))" for label in range(classes))
+    counted = _score(examples, models, keys, _Summer(kernel, "votes array<int>", per_example=True))
+    return counted.groupBy(*keys, "example_id").agg(F.expr(f"array({totals}) AS votes"))
+
+
 def evaluate(examples: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model whose dataset has examples: how many it was ``scored`` on, its ``accuracy`` and its mean ``loss``."""
 

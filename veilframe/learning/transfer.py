@@ -58,6 +58,12 @@ def teacher_labels(public: PublicImages, teachers: DataFrame, keys: Sequence[str
     return labels.withColumnsRenamed({"example_id": "image_id", "predicted": "vote"})
 
 
+def ensemble_votes(public: PublicImages, teachers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``votes`` of every ensemble, named by ``keys``, on every query image of its dataset."""
+    votes = scoring.count_votes(as_examples(public.queries), teachers, keys, voting.CLASSES)
+    return votes.withColumnRenamed("example_id", "image_id")
+
+
 def _label_accuracy(labelled: DataFrame) -> DataFrame:
     keys = ["dataset", "sigma", "queries", "eval_images"]
     return voting.accuracy(labelled, keys, F.expr("noisy_label = true_label"))

@@ -99,8 +99,7 @@ def teacher_student_sweep(
             lambda: transfer.public_images(own, queries),
         )
         ensembles = ensembles.withColumnRenamed("epoch", "teacher_epochs")
-        ballots = transfer.teacher_labels(public, ensembles, CONFIGURATION)
-        votes = checkpoint(voting.tally(ballots, [*CONFIGURATION, "image_id"]))
+        votes = checkpoint(transfer.ensemble_votes(public, ensembles, CONFIGURATION))
         curves, chosen = _choose_noise(votes, targets, delta)
         answers = spread(votes.join(chosen.select(*_STUDENT, "sigma").dropna().distinct(), CONFIGURATION), "image_id")
         labels = checkpoint(voting.with_noisy_label(answers, [*CONFIGURATION, "image_id"], seed))
