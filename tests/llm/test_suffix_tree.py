@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_ROWS
 from tests.support import assert_rows, by_key, plan_of, run_sql
 from veilframe import runtime
 from veilframe.llm import jobs, key_totals, suffix_tree
-from veilframe.llm.suffix_tree import TreeScheme, score_texts
+from veilframe.llm.suffix_tree import SuffixTree, TreeScheme, fit_tree, score_texts
 
 
 def steps(text, depth):
@@ -106,3 +106,31 @@ def test_odd_rows(odd_docs):
 def test_no_training_and_no_rows(corpus):
     assert_rows(score_texts(corpus(["two words"]), F.lit(False)), [(0, False, 3, 0, 0, 0.0, 0.0, 0.0)])
     assert score_texts(corpus([]), F.lit(True)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, 0])
+def test_a_saved_tree_scores_later_texts_like_a_plain_tree(spark, corpus, output, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(suffix_tree, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(key_totals, "BUCKET_ENTRIES", 200)
+    scheme, training, later = TreeScheme(3, 8, 0.25), phrases(200, 3), [*phrases(30, 4), "a b c unseen x", "", None]
+    fit_tree(corpus(training), scheme).save(output)
+    tree, score = SuffixTree.load(spark, output), plain_tree(training, scheme)
+    found = tree.score(corpus(later)).select("doc_id", "score", "mean_depth")
+    assert_rows(found, [(n, *score(text)) for n, text in enumerate(later)])
+    grams = {(token, context) for text in training for token, contexts in steps(text, 3) for context in contexts}
+    assert tree.scheme == scheme and tree.nodes.count() == tree.nodes.distinct().count() < len(grams)
+
+
+def test_a_kept_tree_learns_from_and_scores_odd_rows(odd_docs):
+    scheme = TreeScheme(max_depth=1)
+    score = plain_tree([text for _, text, *_ in ODD_ROWS], scheme)
+    found = fit_tree(odd_docs, scheme).score(odd_docs).select("doc_id", "score")
+    assert_rows(found, [(doc_id, score(text)[0]) for doc_id, text, *_ in ODD_ROWS])
+
+
+def test_a_tree_of_no_texts_is_saved_and_knows_no_word(spark, corpus, output):
+    fit_tree(corpus([]), TreeScheme(max_depth=1)).save(output)
+    tree = SuffixTree.load(spark, output)
+    assert_rows(tree.score(corpus(["two words"])), [(0, 3, 0, 0, 0.0, 0.0, 0.0)])
+    assert tree.score(corpus([])).collect() == []

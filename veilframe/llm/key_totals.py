@@ -114,6 +114,14 @@ def _answer_bucket(conclude: Callable[..., np.ndarray], rows: pa.Table) -> pa.Ta
     return rows.select(["chunk", "tally", "bucket"]).append_column("sums", pack_numbers(marked, offsets // 8))
 
 
+def _quote_bucket(rows: pa.Table, known: pa.Table) -> pa.Table:
+    """Answer a bucket's entries from the ``known`` results, as :func:`_answer_bucket` does, but without witnesses."""
+    data, offsets = flat_bytes(rows["keys"].combine_chunks())
+    results = known["result"].take(pc.index_in(data.view(np.int64), known["key"])).fill_null(0)
+    answers = pack_numbers(2 * np.asarray(results), offsets // 8)
+    return rows.select(["chunk", "tally", "bucket"]).append_column("sums", answers)
+
+
 class Chunks:
     """Stored chunks, and the totals that each has been sent. Both lie in the same partitions, and never move again."""
 
@@ -136,8 +144,8 @@ class Chunks:
         sent = reduce(DataFrame.union, self._totals).groupBy("chunk")
         return self.stored.groupBy("chunk").cogroup(sent).applyInArrow(compute, schema)
 
-    def _by_bucket(self, shares: Callable[..., pa.Table]) -> GroupedData:
-        buckets = self._buckets
+    def _by_bucket(self, shares: Callable[..., pa.Table], buckets: int | None = None) -> GroupedData:
+        buckets = buckets or self._buckets
 
         def signed(stored: pa.Table, totals: pa.Table | None) -> pa.Table:
             own = shares(stored, totals, buckets)
@@ -162,6 +170,16 @@ class Chunks:
 
         return settle(self._by_bucket(shares).applyInArrow(listed, "key long, result long"))
 
+    def quote(self, shares: Callable[..., pa.Table], table: DataFrame) -> None:
+        """Like :meth:`add_up`, but sends the ``result`` that a ``table`` has for each ``key``, or else 0.
+
+        The table is cut into the same buckets as the chunks' keys, and into more if it is the larger of the two.
+        """
+        buckets = max(self._buckets, math.ceil(table.count() / BUCKET_ENTRIES))
+        known = table.selectExpr("key", "result", f"((key >>> 32) * {buckets}) >> 32 AS bucket")
+        both = self._by_bucket(shares, buckets).cogroup(spread(known, "bucket").groupBy("bucket"))
+        self._totals.append(settle_by(both.applyInArrow(_quote_bucket, _TOTALS_SCHEMA), "chunk"))
+
 
 def _as_chunk(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows, data = pa.concat_batches(parts), pa.BufferOutputStream()

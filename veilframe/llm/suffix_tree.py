@@ -10,30 +10,38 @@ chunk learns about the nodes that its own tokens pass, through :mod:`veilframe.l
 1. Depth by depth, how often each word follows its context. Only frequent contexts are extended.
 2. For all those contexts at once, whether they are states, and if so how many different words follow them. Few
    are, so that list is broadcast if it measures small. Otherwise each chunk asks about all its contexts.
+
+:func:`score_texts` learns and scores in one go. :func:`fit_tree` keeps the tree as a table instead, to be saved and
+applied to other texts later. Their chunks ask the same questions, and the table answers them.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe import runtime
 from veilframe.functions.literals import quoted
 from veilframe.llm.arrays import GOLDEN, SortedHashes, mix, offsets_of, ranges
+from veilframe.llm.corpus import settle
 from veilframe.llm.key_totals import Chunks, Tally
 from veilframe.llm.texts import blocks, list_column, spaced_words
+from veilframe.sources.store import publish, read_published
 
 CHUNK_BYTES = 2**23
 _END = GOLDEN
 # Nats and probabilities are summed as whole multiples of these, so that no order of summing shows in the tree.
 _NAT, _CHANCE = 2.0**-12, 2.0**-50
 _STATE_BYTES = 32
+# In a tree's table, the states have this in place of a depth.
+_STATES = -1
+_SETTINGS = "depth int, settings struct<train_tokens long, max_depth int, min_count long, penalty double>"
 _SCORES = (
     "learns boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, mean_depth double"
 )
@@ -170,14 +178,32 @@ class _Chunk:
             parent_chances[level.at] = chances
         return pa.concat_tables(shares)
 
-    def scores(self, listed: _States | None) -> pa.Table:
-        """The result for the chunk's documents, by the ``listed`` states or else by those that it has been sent."""
+    def context_questions(self, buckets: int) -> pa.Table:
+        """Shares that name all the chunk's contexts and add nothing."""
+        return pa.concat_tables(
+            level.contexts.shares(~level.depth, buckets, np.zeros(len(level.at))) for level in self._descend()
+        )
 
-        def followers_at(level: _Level) -> np.ndarray:
-            if listed:
-                return listed.followers[listed.contexts.find(level.contexts.keys)][level.contexts.key_of]
-            return level.contexts.look_up(self._totals, ~level.depth)[0]
+    def _followers(self, listed: _States | None, level: _Level) -> np.ndarray:
+        """At each token of the level, the followers of its context if that is a state, and otherwise 0."""
+        if listed:
+            return listed.followers[listed.contexts.find(level.contexts.keys)][level.contexts.key_of]
+        return level.contexts.look_up(self._totals, ~level.depth)[0]
 
+    def kept_grams(self, listed: _States | None) -> pa.Table:
+        """The grams that this chunk witnesses and scoring needs: those of a state, and those that lead deeper."""
+        tables = []
+        for level in list(self._descend()):
+            leads_on = (level.counts >= self._scheme.min_count) & (level.depth < self._scheme.max_depth)
+            kept = level.is_witness & (level.counts > 0) & (leads_on | (self._followers(listed, level) > 0))
+            keys = level.grams.keys[level.grams.key_of[kept]].view(np.int64)
+            depths = np.full(len(keys), level.depth, np.int32)
+            tables.append(pa.table({"depth": depths, "key": keys, "result": level.counts[kept]}))
+        return pa.concat_tables(tables)
+
+    def scores(self, listed: _States | None) -> pa.Table:
+        """The result for the chunk's documents, by the ``listed`` states or else by those that it has been sent."""
+        followers_at = partial(self._followers, listed)
         root, *deeper = self._descend()
         base = (root.counts + 1) / (self._train_tokens + followers_at(root) + 1)
         chances, depths = base.copy(), np.zeros(len(base))
@@ -213,17 +239,42 @@ def _followers_if_state(scheme: TreeScheme, train_tokens: int, total: np.ndarray
     return (kinds + singles) * ((divergence > price * (kinds + singles)) | (total == 0))
 
 
-def _find_states(chunks: Chunks, opened: Callable[..., _Chunk], conclude: Callable[..., np.ndarray]) -> _States | None:
-    """Fetch the states if they fit a broadcast, and otherwise send each chunk its own."""
-    states = chunks.tabulate(lambda stored, totals, buckets: opened(stored, totals).evidence(buckets, False), conclude)
+def _list_states(states: DataFrame) -> _States | None:
+    """Fetch the states if they fit a broadcast."""
     if states.count() * _STATE_BYTES > runtime.BROADCAST_BYTES:
-        chunks.add_up(lambda stored, totals, buckets: opened(stored, totals).evidence(buckets, True), conclude)
         return None
-    keys, followers = map(np.asarray, states.toArrow().columns)
+    keys, followers = map(np.asarray, states.select("key", "result").toArrow().columns)
     contexts, order = np.unique(keys.view(np.uint64), return_index=True)
     return _States(SortedHashes(contexts), np.append(followers[order], 0))
 
 
+def _store_chunks(docs: DataFrame, learns: Column, id_col: str, text_col: str) -> tuple[Chunks, str]:
+    """The chunks of the texts, and the schema of their scores."""
+    text = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).cast("binary")
+    rows = docs.select(quoted(id_col), text, F.coalesce(learns, F.lit(False))).toDF("doc_id", "text", "learns")
+    id_type = dict(rows.dtypes)["doc_id"]
+    lists = f"doc_id array<{id_type}>, learns array<boolean>, lengths array<long>"
+    schema = f"{lists}, vocabulary binary, codes binary, entries long, train_tokens long"
+    # The sort makes a retried task cut its chunks as before.
+    in_order = runtime.spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns)
+    return Chunks(in_order.mapInArrow(_cut_chunks, schema)), f"doc_id {id_type}, {_SCORES}"
+
+
+def _learn(chunks: Chunks, scheme: TreeScheme) -> tuple[int, DataFrame, _States | None]:
+    """Send the chunks their counts. Gives the number of training tokens, the states, and their list if it is small.
+
+    If there is no list, each chunk has been sent its own states too.
+    """
+    train_tokens = chunks.stored.agg(F.sum("train_tokens")).first()[0] or 0
+    opened, conclude = partial(_Chunk, scheme, train_tokens), partial(_followers_if_state, scheme, train_tokens)
+    for depth in range(scheme.max_depth + 1):
+        chunks.add_up(lambda stored, totals, buckets, depth=depth: opened(stored, totals).gram_shares(depth, buckets))
+    states = chunks.tabulate(lambda stored, totals, buckets: opened(stored, totals).evidence(buckets, False), conclude)
+    if not (listed := _list_states(states)):
+        chunks.add_up(lambda stored, totals, buckets: opened(stored, totals).evidence(buckets, True), conclude)
+    return train_tokens, states, listed
+
+
 def score_texts(
     docs: DataFrame,
     learns: Column,
@@ -237,23 +288,70 @@ def score_texts(
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end. They are told apart by
     64-bit hashes. The result has ``doc_id``, ``learns``, ``n_tokens``, the ``n_known`` of them that occur in training,
     ``train_tokens``, the text's log10 probability as ``score``, the same by the root alone as ``base_score``, and the
-    ``mean_depth`` of the states that were used. To score one corpus by another, pass their union.
+    ``mean_depth`` of the states that were used. To score texts that come later, see :func:`fit_tree`.
 
     A null or empty text is just its end. A row whose condition is null teaches nothing, and without any training every
     token is the unknown one, which gives the score 0. Repeated rows and rows with a null or repeated id count, and are
     scored, each time. Other columns are ignored, and an empty table gives no rows.
     """
-    text = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(quoted(id_col), text, F.coalesce(learns, F.lit(False))).toDF("doc_id", "text", "learns")
-    id_type = dict(rows.dtypes)["doc_id"]
-    lists = f"doc_id array<{id_type}>, learns array<boolean>, lengths array<long>"
-    schema = f"{lists}, vocabulary binary, codes binary, entries long, train_tokens long"
-    # The sort makes a retried task cut its chunks as before.
-    in_order = runtime.spread_if_narrow(rows, "doc_id").sortWithinPartitions(*rows.columns)
-    chunks = Chunks(in_order.mapInArrow(_cut_chunks, schema))
-    train_tokens = chunks.stored.agg(F.sum("train_tokens")).first()[0] or 0
-    opened = partial(_Chunk, scheme, train_tokens)
-    for depth in range(scheme.max_depth + 1):
-        chunks.add_up(lambda stored, totals, buckets, depth=depth: opened(stored, totals).gram_shares(depth, buckets))
-    states = _find_states(chunks, opened, partial(_followers_if_state, scheme, train_tokens))
-    return chunks.map(lambda stored, totals: opened(stored, totals).scores(states), f"doc_id {id_type}, {_SCORES}")
+    chunks, schema = _store_chunks(docs, learns, id_col, text_col)
+    train_tokens, _, listed = _learn(chunks, scheme)
+    return chunks.map(lambda stored, totals: _Chunk(scheme, train_tokens, stored, totals).scores(listed), schema)
+
+
+@dataclass(frozen=True)
+class SuffixTree:
+    """A learned tree. Its ``nodes`` stay a table, which grows with the training texts.
+
+    A node has a ``depth``, the hash of a gram as its ``key``, and the gram's count as its ``result``. The states are
+    rows of their own, whose result is their number of different followers.
+    """
+
+    scheme: TreeScheme
+    train_tokens: int
+    nodes: DataFrame
+
+    def save(self, folder: str) -> None:
+        """Replace the tree in ``folder`` in one step. It is a Parquet table by depth, with one row of settings."""
+        settings = [(_STATES, (self.train_tokens, *astuple(self.scheme)))]
+        header = runtime.local_table(self.nodes.sparkSession, settings, _SETTINGS)
+        publish(self.nodes.unionByName(header, allowMissingColumns=True), folder, partition_by=["depth"])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The tree that was last saved in ``folder``. Only its settings are fetched."""
+        rows = read_published(spark, folder)
+        train_tokens, *scheme = rows.where(f"depth = {_STATES} AND key IS NULL").first().settings
+        return cls(TreeScheme(*scheme), train_tokens, rows.where("key IS NOT NULL").drop("settings"))
+
+    def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """What :func:`score_texts` gives for rows that teach nothing, odd ones included, without ``learns``.
+
+        The training texts are not read again. Each depth of the tree is read and shuffled once.
+        """
+        chunks, schema = _store_chunks(docs, F.lit(False), id_col, text_col)
+        opened, depth_of = partial(_Chunk, self.scheme, self.train_tokens), F.col("depth")
+        for depth in range(self.scheme.max_depth + 1):
+            chunks.quote(
+                lambda stored, totals, buckets, depth=depth: opened(stored, totals).gram_shares(depth, buckets),
+                self.nodes.where(depth_of == depth),
+            )
+        if not (listed := _list_states(states := self.nodes.where(depth_of == _STATES))):
+            chunks.quote(lambda stored, totals, buckets: opened(stored, totals).context_questions(buckets), states)
+        return chunks.map(lambda stored, totals: opened(stored, totals).scores(listed), schema).drop("learns")
+
+
+def fit_tree(docs: DataFrame, scheme: TreeScheme = TreeScheme(), *, text_col: str = "text") -> SuffixTree:
+    """Learn a tree from all rows, and keep just the counts that a score can depend on.
+
+    A null or empty text is just its end, and repeated rows count each time. Other columns are ignored. An empty table
+    gives a tree without nodes, by which every text scores 0.
+    """
+    texts = docs.select(F.col(quoted(text_col)).alias("text")).withColumn("doc_id", F.xxhash64("text"))
+    chunks, _ = _store_chunks(texts, F.lit(True), "doc_id", "text")
+    train_tokens, states, listed = _learn(chunks, scheme)
+    grams = chunks.map(
+        lambda stored, totals: _Chunk(scheme, train_tokens, stored, totals).kept_grams(listed),
+        "depth int, key long, result long",
+    )
+    return SuffixTree(scheme, train_tokens, settle(grams.unionByName(states.withColumn("depth", F.lit(_STATES)))))
