@@ -9,7 +9,7 @@ from tests.support import assert_rows, read_rows
 from veilframe import runtime
 from veilframe.llm import jobs
 from veilframe.llm.bidiagonal import bidiagonalize, right_vectors, squared_singular_values
-from veilframe.llm.whitening import fit_whitening, identity_error, whiten
+from veilframe.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from veilframe.runtime import local_table
 
 SPECTRA = {
@@ -97,3 +97,13 @@ def test_odd_rows(spark):
 def test_job_on_no_vectors_one_vector_and_huge_ones(spark, tmp_path, rows, expected):
     vectors(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_rows(jobs.whitened_embeddings(spark, str(tmp_path)).drop("identity_error"), expected)
+
+
+def test_a_saved_model_whitens_later_vectors_alike_and_can_be_replaced_by_an_empty_one(spark, output):
+    first, later = (vectors(spark, rows.tolist()) for rows in np.random.default_rng(5).normal(size=(2, 50, 6)))
+    model = fit_whitening(first, 4)
+    model.save(spark, output)
+    assert_rows(whiten(later, Whitening.load(spark, output)), whiten(later, model).collect(), tolerance=0)
+    fit_whitening(vectors(spark, []), 4).save(spark, output)
+    empty = Whitening.load(spark, output)
+    assert (empty.count, empty.directions.shape, whiten(later, empty).collect()) == (0, (0, 0), [])

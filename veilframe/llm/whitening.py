@@ -8,20 +8,23 @@ table, and :mod:`veilframe.llm.bidiagonal` finds them. The vectors themselves ar
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe import runtime
 from veilframe.arrow import from_matrix, to_matrix
 from veilframe.functions.literals import quoted
 from veilframe.llm.bidiagonal import bidiagonalize, right_vectors, squared_singular_values
+from veilframe.sources.store import publish, read_published
 from veilframe.validation import require_positive
 
 # Rounding alone can leave a deviation of this share of the vectors' size in a direction that has none.
 _ROUNDING = 1e-14
+_MODEL_SCHEMA = "count long, sums array<double>, variances array<double>, directions array<array<double>>"
 
 
 def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -67,6 +70,18 @@ class Whitening:
         """The :func:`usable_vectors` that have the fitted length."""
         return vectors.where(F.size("embedding") == len(self.sums))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in ``folder`` in one step, so that later jobs can whiten into the same space."""
+        row = self.count, self.sums.tolist(), self.variances.tolist(), self.directions.T.tolist()
+        publish(runtime.local_table(spark, [row], _MODEL_SCHEMA), folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last saved in ``folder``, bit for bit."""
+        count, *arrays = read_published(spark, folder, _MODEL_SCHEMA).first()
+        sums, variances, directions = map(np.array, arrays)
+        return cls(count, sums, variances, directions.reshape(len(directions), len(sums)).T.copy())
+
 
 def _fold(blocks: Iterable[np.ndarray], width: int) -> np.ndarray:
     """The square triangle R of the QR decomposition of all ``blocks``, one on top of the other."""
