@@ -145,6 +145,24 @@ def test_gradients_are_summed_over_tasks_whose_number_changes_no_weight(spark, m
     assert_rows(untimed(results[0]), untimed(results[1]).collect())
 
 
+def test_a_step_picks_its_batches_in_compiled_code_and_few_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 10)
+    monkeypatch.setattr(runtime, "parallelism", lambda _: 40)
+    task_gradients, tasks = data_parallel._task_gradients, []
+
+    def explain_and_send(sample, *arguments):
+        sample.explain()
+        tasks.append(sample.rdd.getNumPartitions())
+        return task_gradients(sample, *arguments)
+
+    monkeypatch.setattr(data_parallel, "_task_gradients", explain_and_send)
+    table = example_table(spark, a=blobs(300, 4, 1), b=blobs(300, 4, 2))
+    runs = [(name, run, 300, 4, [0.0], [1.0], 1, 0.3, 1.0) for run, name in enumerate("aab")]
+    descend(table, local_table(spark, runs, RUN_SCHEMA), ["dataset", "run"], Descent(3, sample_rate=0.5), SEED)
+    plans = capsys.readouterr().out
+    assert "*(1) Filter" in plans and "lambdafunction" not in plans and tasks == [8, 8]
+
+
 def test_each_run_is_booked_its_own_time_and_learns_the_same_alone(spark):
     table, descent = example_table(spark, wide=blobs(600, 400, 1), narrow=blobs(20, 4, 2)), Descent(3, hidden=64)
     sizes = {"wide": (600, 400), "narrow": (20, 4)}

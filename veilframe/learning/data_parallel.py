@@ -7,6 +7,7 @@ are added up. So a step takes about as long for a grid of runs as for one, and n
 Steps cannot overlap, and each costs a job. Give a large table a large batch.
 """
 
+import gc
 import itertools
 import math
 import time
@@ -14,22 +15,25 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import nullcontext
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from veilframe import runtime
 from veilframe.arrow import from_matrix, pack_rows, stretches, to_matrix, unpack_rows
 from veilframe.functions.literals import ddl
+from veilframe.learning import blocks
 from veilframe.learning.network import gradient_sum, standardize
 from veilframe.operators.joins import join_null_safe
 
 # Fewer examples than this are not worth a task of their own.
 LEAST_TASK_EXAMPLES = 512
+# Beyond a few tasks, each must have enough examples to outweigh its start, which is paid again in every step.
+_FEW_TASKS, _BUSY_TASK_EXAMPLES = 8, 2**15
 _SLOTS_SIDE_BY_SIDE = 4
 
 
@@ -40,7 +44,7 @@ class Run(ABC):
     a copy of them joins ``snapshots``, with the model and the ``seconds`` that the run has taken so far.
     """
 
-    # The SQL condition for an example to be in a step's batch, given the array ``draw``.
+    # The SQL condition for an example to be in a step's batch, with a ``{}`` for each number of the step's draw.
     takes: str
     clip_norm: float | None = None
 
@@ -81,6 +85,13 @@ Slots = Sequence[Sequence[Run]]
 """For each ``slot`` of the laid-out examples, the runs that learn from it."""
 
 
+def _count_tasks(spark: SparkSession, rows: int) -> int:
+    """The tasks of a step: at most one per core, until each would have more than a block of examples."""
+    cores = spark.sparkContext.defaultParallelism
+    busy = min(rows // _BUSY_TASK_EXAMPLES, cores * math.ceil(rows / cores / blocks.BLOCK_EXAMPLES))
+    return min(runtime.parallelism(spark), math.ceil(rows / LEAST_TASK_EXAMPLES), max(busy, _FEW_TASKS))
+
+
 def _lay_out(examples: DataFrame, keys: Sequence[str], groups: Collection[tuple], rows: int) -> DataFrame:
     """The examples of the ``groups``, numbered by ``slot`` and dealt evenly over the tasks.
 
@@ -89,21 +100,42 @@ def _lay_out(examples: DataFrame, keys: Sequence[str], groups: Collection[tuple]
     spark = examples.sparkSession
     slots = [(*group, slot) for slot, group in enumerate(groups)]
     slots = F.broadcast(runtime.local_table(spark, slots, f"{ddl(examples, keys)}, slot int"))
-    tasks = min(runtime.parallelism(spark), math.ceil(rows / LEAST_TASK_EXAMPLES))
-    own = join_null_safe(examples, slots, keys).drop(*keys).repartition(tasks, "example_id")
+    own = join_null_safe(examples, slots, keys).drop(*keys).repartition(_count_tasks(spark, rows), "example_id")
     packed = F.arrow_udf(pack_rows, "binary")("features")
     return runtime.checkpoint(own.sortWithinPartitions("slot", "example_id").withColumn("features", packed))
 
 
-def _for_each_draw(function: str, slots: Slots, steps: Sequence[int]) -> str:
-    """SQL that applies an array function to whether each run of a row's slot takes the row in each of the ``steps``."""
+def _longs(numbers: Iterable[int | None]) -> str:
+    return f"array({', '.join('bigint(NULL)' if number is None else f'{number}L' for number in numbers)})"
 
-    def array(entries: Iterable[str]) -> str:
-        return f"array({', '.join(entries)})"
 
+def _drawn_in_any(slots: Slots, steps: Sequence[int]) -> str:
+    """SQL for whether any run of a row's slot takes the row in any of the ``steps``."""
     draws = ((run.draw(step) for run in runs for step in steps if step <= run.steps) for runs in slots)
-    by_slot = array(array(array(f"{number}L" for number in draw) for draw in own) for own in draws)
-    return f"{function}({by_slot}[slot], draw -> {next(itertools.chain(*slots)).takes})"
+    by_slot, run = ", ".join(f"array({', '.join(map(_longs, own))})" for own in draws), next(itertools.chain(*slots))
+    takes = run.takes.format(*(f"draw[{place}]" for place in range(len(run.draw(1)))))
+    return f"exists(array({by_slot})[slot], draw -> {takes})"
+
+
+def _sample(examples: DataFrame, slots: Slots, step: int) -> DataFrame:
+    """The rows that some run takes in a step. ``drawn`` tells for each run of the row's slot whether it does.
+
+    The conditions are written out, since Spark would interpret a lambda for every row. The draws stand in arrays, which
+    stay outside the generated code, so that code is compiled once for all steps.
+    """
+    takes, conditions = next(itertools.chain(*slots)).takes, []
+    for abreast in itertools.zip_longest(*slots):
+        numbers = itertools.zip_longest(*(run.draw(step) if run else () for run in abreast))
+        conditions.append(f"({takes.format(*(f'{_longs(by_slot)}[slot]' for by_slot in numbers))}) IS TRUE")
+    drawn = f"array({', '.join(conditions)}) AS drawn"
+    return examples.where(" OR ".join(conditions)).selectExpr("slot", "features", "label", drawn)
+
+
+@cache
+def _settle_worker() -> None:
+    """A worker collects its garbage after every task. Spare it the imported modules, which take longer than a step."""
+    gc.collect()
+    gc.freeze()
 
 
 def _task_gradients(sample: DataFrame, slots: Slots, dtype: np.dtype) -> DataFrame:
@@ -112,6 +144,7 @@ def _task_gradients(sample: DataFrame, slots: Slots, dtype: np.dtype) -> DataFra
     scalings = [runs and (runs[0].settings["centre"], runs[0].settings["gain"]) for runs in slots]
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         sums = [[np.zeros(len(weights) + 1) for weights, *_ in own] for own in models]
         for rows in (stretch for batch in batches for stretch in stretches(batch, ["slot"])):
             slot, labels = rows["slot"][0].as_py(), rows["label"].to_numpy()
@@ -143,12 +176,11 @@ def _take_steps(examples: DataFrame, slots: Slots, dtype: np.dtype) -> None:
     share_taken = max(sum(1 / run.steps_per_epoch for run in runs) for runs in slots)
     stretch, clock = max(int(share_taken**-0.5), 1), time.perf_counter()
     for steps in itertools.batched(range(1, last + 1), stretch):
-        set_aside = stretch > 1 and runtime.cached(examples.where(_for_each_draw("exists", slots, steps)))
+        set_aside = stretch > 1 and runtime.cached(examples.where(_drawn_in_any(slots, steps)))
         with set_aside or nullcontext(examples) as pool:
             for step in steps:
                 slots = [[run for run in runs if step <= run.steps] for runs in slots]
-                drawn, runs = _for_each_draw("transform", slots, [step]), list(itertools.chain(*slots))
-                sample = pool.selectExpr("slot", "features", "label", f"{drawn} AS drawn").where("array_max(drawn)")
+                sample, runs = _sample(pool, slots, step), list(itertools.chain(*slots))
                 ends = list(itertools.accumulate(len(run.weights) + 1 for run in runs))
                 totals = np.split(_add_up(_task_gradients(sample, slots, dtype), tasks, ends[-1]), ends[:-1])
                 # The addend gives equal shares where no run has drawn a row.

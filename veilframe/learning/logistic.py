@@ -43,7 +43,7 @@ def _gradient_sums(examples: DataFrame, features: Sequence[str], runs: Sequence[
     sums = ", ".join(f"sum(rint(slope * {x} * {number_sql(_RESOLUTION)}))" for x in inputs)
     totals = (
         _beside_each(examples, weights=[run.weights for run in runs], draw=[run.draw(step) for run in runs])
-        .where(PrivateRun.takes)
+        .where(PrivateRun.takes.format("draw[0]", "draw[1]"))
         .selectExpr("model", *features, f"{slope} AS slope")
         .groupBy("model")
         .agg(F.expr(f"array({sums})"))

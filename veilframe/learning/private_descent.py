@@ -47,7 +47,7 @@ class Descent:
 class PrivateRun(data_parallel.Run):
     """One row of settings, as :func:`descend` describes them, and where its descent stands."""
 
-    takes = f"{draw_sql('draw[0]')} <= draw[1]"
+    takes = draw_sql("{}") + " <= {}"
 
     def __init__(self, settings: dict, descent: Descent, seed: str) -> None:
         if settings["noise_multiplier"] and descent.clip_norm is None:

@@ -61,7 +61,7 @@ class Recipe:
 class PlainRun(data_parallel.Run):
     """The model that has the given ``keys`` in its ``settings``, beside its numbers of ``examples`` and features."""
 
-    takes = "(draw[0] * position + draw[1]) % draw[2] div draw[3] = draw[4]"
+    takes = "({} * position + {}) % {} div {} = {}"
 
     def __init__(self, settings: dict, keys: Sequence[str], epochs: Sequence[int], recipe: Recipe) -> None:
         self._count, self._decay = settings["examples"], recipe.weight_decay
