@@ -12,8 +12,8 @@ from tests import brute_force as brute
 from tests.support import assert_rows, by_key, read_rows
 from veilframe import runtime
 from veilframe.functions.noise import generator
-from veilframe.learning import blocks, data_parallel, network, scoring
-from veilframe.learning.private_descent import Descent, descend
+from veilframe.learning import blocks, data_parallel, legs, network, scoring
+from veilframe.learning.private_descent import Descent, PrivateRun, descend
 from veilframe.learning.sgd import PlainRun, Recipe, fit_across_tasks, fit_classifiers
 from veilframe.plans import census, images
 from veilframe.runtime import local_table
@@ -257,6 +257,44 @@ def test_a_private_step_sends_only_its_sample_to_python_and_blocks_change_nothin
     assert list(map(sum, sent)) == pytest.approx([200] * 10, abs=50)
 
 
+@pytest.mark.parametrize(("count", "block", "jobs"), [(600, 2**19, 4), (600, 160, 8), (1, 2**19, 4)])
+def test_small_batches_go_in_bounded_legs_and_give_the_same_weights(spark, monkeypatch, count, block, jobs):
+    table, descent = example_table(spark, a=blobs(count, 4, 1)), Descent(3, sample_rate=1 / 12)
+    runs = local_table(spark, [("a", 0, count, 4, [0.5], [2.0], 2, 0.3, 1.0)], RUN_SCHEMA)
+    step_by_step = untimed(descend(table, runs, ["dataset"], descent, SEED)).collect()
+    take_leg, rows, steps = legs._take_leg, [], watch_steps(monkeypatch)
+    monkeypatch.setattr(legs, "_take_leg", lambda drawn, *rest: rows.append(drawn.count()) or take_leg(drawn, *rest))
+    monkeypatch.setattr(legs, "_LEAST_EPOCH_STEPS", 3)
+    monkeypatch.setattr(blocks, "BLOCK_EXAMPLES", block)
+    assert_rows(untimed(descend(table, runs, ["dataset"], descent, SEED, together=False)), step_by_step)
+    assert not steps and rows == pytest.approx([2 * count / jobs] * jobs, abs=50)
+
+
+def test_spans_sample_at_the_stated_rate_whatever_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(legs, "SPANS_PER_EPOCH", 3)
+    # Every example has a feature of its own, so with tiny steps its weight counts how often it was drawn.
+    table, descent = example_table(spark, a=(np.eye(1200), np.ones(1200))), Descent(1, sample_rate=0.05, momentum=0)
+    runs, models = local_table(spark, [("a", 0, 1200, 1200, [0.0], [1.0], 2, 1e-9, 0.0)], RUN_SCHEMA), []
+    for least in (300, 1200):
+        monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", least)
+        models.append(descend(table, runs, ["dataset"], descent, SEED, together=False).where("epoch = 2").first())
+    drawn = np.array(models[0].weights[:-1]) / 1e-9 * 60 / 0.5
+    assert models[0].weights == models[1].weights and drawn == pytest.approx(drawn.round(), abs=1e-4)
+    assert (drawn.mean(), drawn.var()) == pytest.approx((40 * 0.05, 40 * 0.05 * 0.95), rel=0.12)
+
+
+def test_the_steps_of_a_span_take_an_example_independently():
+    settings = {"dataset": "a", "examples": 400_000, "width": 1, "epochs": 1, "noise_multiplier": 1.0}
+    run = PrivateRun(settings, Descent(3, sample_rate=0.2), SEED)
+    patterns = np.zeros(400_000, int)
+    for place, batch in enumerate(run.deal(range(1, 5), round(400_000 * (run.draw(1, 4)[1] / 2**64 + 0.5)))):
+        assert len(set(batch)) == len(batch)
+        patterns[batch] += 2**place
+    expected = np.array([400_000 * 0.2 ** n.bit_count() * 0.8 ** (4 - n.bit_count()) for n in range(16)])
+    assert (np.abs(np.bincount(patterns) - expected) < 4 * np.sqrt(expected)).all()
+    assert [len(batch) for batch in run.deal(range(1, 4), 0)] == [0, 0, 0]
+
+
 def test_the_given_step_size_is_used_however_strong_the_noise(spark, tiny):
     short, long = (
         census.rdp_gradient_descent(spark, tiny, budgets=(1e-9,), iterations=1, step_size=size, seed=SEED).first()

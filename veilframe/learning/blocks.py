@@ -32,6 +32,11 @@ def block_capacity() -> Column:
     return F.expr(f"least({BLOCK_EXAMPLES}, greatest({BLOCK_VALUES} div greatest(width, 1), 1))")
 
 
+def capacity_of(width: int) -> int:
+    """:func:`block_capacity` for one ``width``."""
+    return min(BLOCK_EXAMPLES, max(BLOCK_VALUES // max(width, 1), 1))
+
+
 def salt_of(*parts: object) -> int:
     """A 64-bit number that depends only on ``parts`` and tells one round of draws from all others."""
     return int(generator(*parts).integers(-(2**63), 2**63))

@@ -4,7 +4,8 @@ The examples are laid out once and cached, however many models learn from them.
 batch and sends only those rows to Python. Every task sums the gradients of its own rows for all models, and the sums
 are added up. So a step takes about as long for a grid of runs as for one, and no partitioning changes a model.
 
-Steps cannot overlap, and each costs a job. Give a large table a large batch.
+Steps cannot overlap, and each costs a job. Give a large table a large batch. A private run that goes alone may also
+have small ones; see :mod:`veilframe.learning.legs`.
 """
 
 import gc
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from veilframe import runtime
 from veilframe.arrow import from_matrix, pack_rows, stretches, to_matrix, unpack_rows
 from veilframe.functions.literals import ddl
-from veilframe.learning import blocks
+from veilframe.learning import blocks, legs
 from veilframe.learning.network import gradient_sum, standardize
 from veilframe.operators.joins import join_null_safe
 
@@ -47,6 +48,8 @@ class Run(ABC):
     # The SQL condition for an example to be in a step's batch, with a ``{}`` for each number of the step's draw.
     takes: str
     clip_norm: float | None = None
+    # An example's chance to be in a batch, if all are drawn independently.
+    sample_rate: float | None = None
 
     def __init__(
         self,
@@ -72,8 +75,17 @@ class Run(ABC):
 
     def advance(self, step: int, gradient: np.ndarray, seconds: float = 0.0) -> None:
         """Take the step, whose ``gradient`` has taken ``seconds`` to compute."""
-        self._velocity = self._momentum * self._velocity + self.slope(step, gradient)
-        self.weights = self.weights - self.settings["step_size"] * self._velocity
+        velocity = self._momentum * self._velocity + self.slope(step, gradient)
+        self.arrive(step, self.weights - self.settings["step_size"] * velocity, velocity, seconds)
+
+    @property
+    def state(self) -> np.ndarray:
+        """The weights and their velocity after the latest step."""
+        return np.stack([self.weights, self._velocity])
+
+    def arrive(self, step: int, weights: np.ndarray, velocity: np.ndarray, seconds: float) -> None:
+        """Take on the :attr:`state` after a step, which has taken ``seconds`` more to reach."""
+        self.weights, self._velocity = weights, velocity
         self.seconds += seconds
         epoch, steps_into_next = divmod(step, self.steps_per_epoch)
         if not steps_into_next and epoch in self.epochs:
@@ -195,7 +207,10 @@ def _take_turns(examples: DataFrame, slots: Slots, dtype: np.dtype) -> None:
 
     def in_turn(slot: int) -> None:
         for run in slots[slot]:
-            _take_steps(examples, [[run] if other == slot else [] for other in range(len(slots))], dtype)
+            if run.sample_rate and legs.suit(run):
+                legs.take_steps(examples.where(f"slot = {slot}"), run, dtype)
+            else:
+                _take_steps(examples, [[run] if other == slot else [] for other in range(len(slots))], dtype)
 
     for some in itertools.batched(range(len(slots)), _SLOTS_SIDE_BY_SIDE):
         runtime.concurrently(examples.sparkSession, *(partial(in_turn, slot) for slot in some))

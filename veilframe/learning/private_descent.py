@@ -52,22 +52,45 @@ class PrivateRun(data_parallel.Run):
     def __init__(self, settings: dict, descent: Descent, seed: str) -> None:
         if settings["noise_multiplier"] and descent.clip_norm is None:
             raise ValueError("noise protects nothing unless gradients are clipped")
-        self.clip_norm, self._rate = descent.clip_norm, settings.get("sample_rate", descent.sample_rate)
+        self.clip_norm, self.sample_rate = descent.clip_norm, settings.get("sample_rate", descent.sample_rate)
         self._secret = generator(seed, descent, sorted(settings.items())).bytes(32).hex()
         layers = layer_widths(settings["width"], descent.hidden, descent.outputs)
         weights, epochs = initial_weights(layers, generator(settings["dataset"])), range(1, settings["epochs"] + 1)
         steps = settings.get("steps_per_epoch", descent.steps_per_epoch)
         super().__init__(settings, layers, weights, epochs, steps, descent.momentum)
 
-    def draw(self, step: int) -> tuple[int, int]:
-        """The secret from which a step's sample is drawn, and the highest signed 64-bit draw that is in it."""
-        return salt_of(self._secret, step, "sample"), math.floor(self._rate * 2**64) - 2**63 - 1
+    def _chance(self, steps: int) -> float:
+        """That of an example to be taken in at least one of so many steps."""
+        return self.sample_rate if steps == 1 else -math.expm1(steps * math.log1p(-self.sample_rate))
+
+    def draw(self, step: int, steps: int = 1) -> tuple[int, int]:
+        """The secret from which a sample is drawn, and the highest signed 64-bit draw that is in it.
+
+        The sample has the examples that any of ``steps`` steps takes, from ``step`` on.
+        """
+        return salt_of(self._secret, step, "sample"), math.floor(self._chance(steps) * 2**64) - 2**63 - 1
+
+    def deal(self, span: range, count: int) -> list[np.ndarray]:
+        """For each step of a ``span``, its batch, as positions among the ``count`` examples drawn for the span.
+
+        An example waits a geometric number of steps for each of its turns, the first of which is known to lie within
+        the span. That is the same as every step taking every example independently.
+        """
+        rng, members, turns = generator(self._secret, span[0], "deal"), np.arange(count), [np.empty(0, int)]
+        wait = np.log1p(-self._chance(len(span)) * rng.random(count)) / math.log1p(-self.sample_rate)
+        at = np.minimum(wait.astype(int), len(span) - 1)
+        while len(members):
+            turns.append(at * count + members)
+            at = at + rng.geometric(self.sample_rate, len(at))
+            members, at = members[at < len(span)], at[at < len(span)]
+        at, members = np.divmod(np.sort(np.concatenate(turns)), count)
+        return np.split(members, np.searchsorted(at, np.arange(1, len(span))))
 
     def slope(self, step: int, gradient: np.ndarray) -> np.ndarray:
         """The sum with its noise, over the expected batch size. That size is public, and the actual one is not."""
         deviation = self.settings["noise_multiplier"] * (self.clip_norm or 0)
         noise = generator(self._secret, step, "noise").normal(scale=deviation, size=len(gradient))
-        return (gradient + noise) / (self._rate * self.settings["examples"])
+        return (gradient + noise) / (self.sample_rate * self.settings["examples"])
 
 
 def descend(
