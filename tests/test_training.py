@@ -163,6 +163,31 @@ def test_a_step_picks_its_batches_in_compiled_code_and_few_tasks(spark, monkeypa
     assert "*(1) Filter" in plans and "lambdafunction" not in plans and tasks == [8, 8]
 
 
+def fetched_by_tasks(spark, monkeypatch, runs, descent):
+    """The bytes that a training fetches with 4 tasks and with 8. Both must give the same models."""
+    table, models, fetched = example_table(spark, a=blobs(80, 400, 1)), [], []
+    runs = local_table(spark, [("a", run, 80, 400, [0.0], [1.0], 2, 0.3, 1.0) for run in range(runs)], RUN_SCHEMA)
+    to_arrow = type(table).toArrow
+
+    def fetch(df):
+        result = to_arrow(df)
+        fetched[-1] += result.nbytes
+        return result
+
+    monkeypatch.setattr(type(table), "toArrow", fetch)
+    for tasks in (4, 8):
+        monkeypatch.setattr(data_parallel, "LEAST_TASK_EXAMPLES", 80 // tasks)
+        fetched.append(0)
+        models.append(untimed(descend(table, runs, ["dataset", "run"], descent, SEED)))
+    assert_rows(models[0], models[1].collect())
+    return fetched
+
+
+def test_a_networks_gradient_is_fetched_once_per_step_however_many_tasks_sum_it(spark, monkeypatch):
+    few, many = fetched_by_tasks(spark, monkeypatch, 1, Descent(3, hidden=128))
+    assert few == many < 2 * 13 * (401 * 128 + 129 * 3)
+
+
 def test_each_run_is_booked_its_own_time_and_learns_the_same_alone(spark):
     table, descent = example_table(spark, wide=blobs(600, 400, 1), narrow=blobs(20, 4, 2)), Descent(3, hidden=64)
     sizes = {"wide": (600, 400), "narrow": (20, 4)}

@@ -36,6 +36,8 @@ LEAST_TASK_EXAMPLES = 512
 # Beyond a few tasks, each must have enough examples to outweigh its start, which is paid again in every step.
 _FEW_TASKS, _BUSY_TASK_EXAMPLES = 8, 2**15
 _SLOTS_SIDE_BY_SIDE = 4
+# Of the tasks' sums in one step, the most bytes that the driver adds up, and the most that one task does.
+_FETCHED_BYTES, _ADDED_BYTES = 2**20, 2**24
 
 
 class Run(ABC):
@@ -171,11 +173,12 @@ def _task_gradients(sample: DataFrame, slots: Slots, dtype: np.dtype) -> DataFra
 
 
 def _add_up(gradients: DataFrame, tasks: int, length: int) -> np.ndarray:
-    """Fetch the tasks' sums if they are few and small; otherwise let the cluster add them first."""
-    if 8 * tasks * length <= runtime.BROADCAST_BYTES:
+    """Fetch the tasks' sums if they are few and small; otherwise let the cluster add them, and fetch one total."""
+    size = 8 * tasks * length
+    if size <= min(_FETCHED_BYTES, runtime.BROADCAST_BYTES):
         return to_matrix(gradients.toArrow()["gradient"]).sum(axis=0)
-    totals = gradients.select(F.posexplode("gradient")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-    return totals.sort_by("pos")["total"].to_numpy()
+    entries = gradients.repartition(math.ceil(size / _ADDED_BYTES)).selectExpr("posexplode(gradient)")
+    return entries.groupBy("pos").agg(F.expr("sum(col) AS total")).toArrow().sort_by("pos")["total"].to_numpy()
 
 
 def _take_steps(examples: DataFrame, slots: Slots, dtype: np.dtype) -> None:
