@@ -188,6 +188,11 @@ def test_a_networks_gradient_is_fetched_once_per_step_however_many_tasks_sum_it(
     assert few == many < 2 * 13 * (401 * 128 + 129 * 3)
 
 
+def test_a_grids_gradients_are_fetched_once_per_step_however_many_tasks_sum_them(spark, monkeypatch):
+    few, many = fetched_by_tasks(spark, monkeypatch, 9, Descent(10))
+    assert few == many < 2 * 13 * 9 * 4010
+
+
 def test_each_run_is_booked_its_own_time_and_learns_the_same_alone(spark):
     table, descent = example_table(spark, wide=blobs(600, 400, 1), narrow=blobs(20, 4, 2)), Descent(3, hidden=64)
     sizes = {"wide": (600, 400), "narrow": (20, 4)}
