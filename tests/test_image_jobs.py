@@ -142,6 +142,17 @@ def test_a_run_that_is_stopped_part_way_keeps_the_waves_it_finished(spark, tiny,
     assert_rows(restart.select(*scores), jobs.train_teachers(spark, tiny).select(*scores).collect())
 
 
+def test_the_passes_over_the_images_do_not_grow_with_the_teachers_work(spark, make_tables, output, monkeypatch):
+    shape = {"dataset": "d", "split": "train", "channels": 1, "height": 1, "width": 2}
+    count = 8 * spark.sparkContext.defaultParallelism
+    rows = [{"image_id": n, "pixels": [n % 251, n % 7], "label": n % 10, **shape} for n in range(3 * count)]
+    images, ensembles = read_images(spark, make_tables(labelled_images=rows)), Ensembles([count], [2])
+    at_once = ensure_teachers(images, f"{output}/at_once", ensembles).drop("seconds").collect()
+    monkeypatch.setattr("veilframe.learning.teachers.WAVE_EXAMPLES_PER_CORE", 1)
+    assert_rows(ensure_teachers(images, f"{output}/waves", ensembles).drop("seconds"), at_once, tolerance=0)
+    assert len(at_once) == count and store.batches(spark, f"{output}/waves") == [0, 1, 2, 3]
+
+
 def test_jobs_hand_over_through_folders_and_a_damaged_teacher_is_refused_until_retrained(spark, small, output):
     (row,) = jobs.stored_ensemble_student(spark, small, output=output, datasets=("glyphs",), seed=SEED).collect()
     assert row.teachers_loaded == 50 and row.label_accuracy > 0.4 and row.student_accuracy > 0.4
@@ -255,9 +266,9 @@ def statuses(spark, folder):
 
 
 def test_a_broken_configuration_and_an_unattainable_target_stop_nothing_else(spark, tiny, output, monkeypatch):
-    teacher_labels = transfer.teacher_labels
+    ensemble_votes = transfer.ensemble_votes
     breaks = "if(nb_teachers = 3, raise_error('broken on purpose'), true)"
-    monkeypatch.setattr(transfer, "teacher_labels", lambda *arguments: teacher_labels(*arguments).where(breaks))
+    monkeypatch.setattr(transfer, "ensemble_votes", lambda *arguments: ensemble_votes(*arguments).where(breaks))
     grid = {"datasets": ("glyphs",), "teachers": (2, 3), "teacher_epochs": (1,), "targets": (0.01, 1.0)}
     outcomes = jobs.teacher_student_sweep(spark, tiny, output=output, **grid)
     expected = [(2, 0.01, "FAIL"), (2, 1.0, "OK"), (3, None, "FAIL")]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,12 +26,12 @@ from veilframe.arrow import stretches, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.functions.noise import generator
 from veilframe.learning import data_parallel
-from veilframe.learning.blocks import MODEL_SCHEMA, block_capacity, draw_sql, salt_of
+from veilframe.learning.blocks import BLOCK_VALUES, MODEL_SCHEMA, block_capacity, draw_sql, salt_of
 from veilframe.learning.network import gradient_sum, initial_weights, layer_widths, standardize
 from veilframe.operators.joins import join_null_safe
 from veilframe.operators.ranking import with_position
 from veilframe.operators.voting import CLASSES
-from veilframe.runtime import broadcast_if_small, checkpoint, spread
+from veilframe.runtime import broadcast_if_small, checkpoint, local_table
 from veilframe.validation import require_positive
 
 # The steps of an epoch if no batch size is given. Their number, and so that of the jobs, does not grow with the data.
@@ -113,6 +113,26 @@ def _fit_stack(rows: pa.RecordBatch, keys: Sequence[str], epochs: Sequence[int],
             yield snapshot | model | {"weights": weights}
 
 
+def _deal_stacks(models: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The ``task`` of each model, and the number of tasks.
+
+    Models of one size stay together in stacks of at most a block. There are enough tasks to keep the cores busy, and
+    to give each about one block at most, whatever the number of shuffle partitions.
+    """
+    spark, shape = models.sparkSession, ["examples", "width"]
+    sizes = sorted(models.groupBy(*shape).count().collect(), reverse=True)
+    values, busy = sum(map(math.prod, sizes)), 2 * spark.sparkContext.defaultParallelism
+    stack_values, layout, stacks = min(BLOCK_VALUES, values // busy), [], 0
+    for examples, width, count in sizes:
+        own = math.ceil(count / min(max(stack_values // max(examples * width, 1), 1), _STACKED_MODELS))
+        layout.append((examples, width, stacks, own))
+        stacks += own
+    tasks = max(min(stacks, max(busy, 4 * values // BLOCK_VALUES)), 1)
+    placed = models.join(local_table(spark, layout, "examples bigint, width int, first_stack int, stacks int"), shape)
+    stack = F.col("first_stack") + F.row_number().over(Window.partitionBy(*shape).orderBy(*keys)) % F.col("stacks")
+    return broadcast_if_small(placed.select(*keys, (stack % tasks).alias("task"))), tasks
+
+
 def _prepare(
     examples: DataFrame, keys: Sequence[str], scaling: DataFrame, recipe: Recipe
 ) -> tuple[DataFrame, DataFrame, str]:
@@ -153,16 +173,16 @@ def fit_classifiers(
         for stack in (rows for batch in batches for rows in stretches(batch, ["examples", "width"], _STACKED_MODELS)):
             yield pa.RecordBatch.from_pylist(list(_fit_stack(stack, keys, epochs, recipe)), arrow_schema)
 
-    def within_tasks(rows: DataFrame) -> DataFrame:
+    def within_tasks() -> DataFrame:
+        placed, tasks = _deal_stacks(small, keys)
+        rows = join_null_safe(hashed, placed, keys).repartitionById(tasks, "task")
         in_order = F.expr("sort_array(collect_list(struct(example_id, label, features))) AS block")
-        blocks = spread(rows, *keys).groupBy(*keys).agg(in_order).join(scaling, "dataset")
+        blocks = rows.groupBy("task", *keys).agg(in_order).join(scaling, "dataset")
         sizes = "size(block) AS examples", "size(block[0].features) AS width"
         blocks = blocks.selectExpr(*keys, *sizes, "centre", "gain", "block.label AS labels", "block.features")
         return checkpoint(blocks.sortWithinPartitions("examples", "width").mapInArrow(fit, schema))
 
-    def of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_small(chosen.select(*keys)), keys, "left_semi")
-
     if large.isEmpty():
-        return within_tasks(hashed.join(scaling, "dataset", "left_semi"))
-    return within_tasks(of(hashed, small)).union(fit_across_tasks(of(examples, large), keys, scaling, epochs, recipe))
+        return within_tasks()
+    of_large = join_null_safe(examples, broadcast_if_small(large.select(*keys)), keys, "left_semi")
+    return within_tasks().union(fit_across_tasks(of_large, keys, scaling, epochs, recipe))

@@ -24,6 +24,8 @@ _SHARD = [*TEACHER, "first_id", "last_id", "digest"]
 
 # Teachers are saved whenever each core has been through about this many examples, counted once per epoch.
 WAVE_EXAMPLES_PER_CORE = 5_000_000
+# Every wave reads all the images to find its own. So beyond this many, waves get larger and not more numerous.
+MOST_WAVES = 4
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def _count_waves(missing: DataFrame, epochs: int) -> int:
     """Enough waves that a stop loses little, and few enough that each keeps all cores busy; 0 if nothing is missing."""
     teachers, examples = missing.agg(F.count("*"), F.sum("examples")).first()
     cores = missing.sparkSession.sparkContext.defaultParallelism
-    return teachers and math.ceil(min(teachers, examples * epochs / WAVE_EXAMPLES_PER_CORE) / cores)
+    return teachers and min(math.ceil(min(teachers, examples * epochs / WAVE_EXAMPLES_PER_CORE) / cores), MOST_WAVES)
 
 
 def ensure_teachers(images: DataFrame, folder: str, ensembles: Ensembles, only: Column | None = None) -> DataFrame:
