@@ -163,6 +163,30 @@ def test_a_step_picks_its_batches_in_compiled_code_and_few_tasks(spark, monkeypa
     assert "*(1) Filter" in plans and "lambdafunction" not in plans and tasks == [8, 8]
 
 
+def test_a_plain_step_sends_one_value_per_example(spark, monkeypatch):
+    task_gradients, sent = data_parallel._task_gradients, []
+
+    def note_and_send(sample, *arguments):
+        sent.append(([kind for _, kind in sample.dtypes], sample.count()))
+        return task_gradients(sample, *arguments)
+
+    monkeypatch.setattr(data_parallel, "_task_gradients", note_and_send)
+    table = example_table(spark, a=blobs(60, 4, 1), b=blobs(40, 7, 2))
+    fit_across_tasks(table, ["dataset"], unscaled(spark, "a", "b"), [1], Recipe(0, 3, None))
+    assert sent == [(["binary"], 50)] * 2
+
+
+def test_runs_keep_their_own_batches_across_several_masks(spark, monkeypatch):
+    monkeypatch.setattr(data_parallel, "_MASK_BITS", 2)
+    table, descent = example_table(spark, a=blobs(60, 4, 1), b=blobs(60, 4, 2)), Descent(3, sample_rate=0.5)
+    runs = [(name, run, 60, 4, [0.0], [1.0], 1, 0.3, 1.0) for run, name in enumerate("aaab")]
+    together, alone = (
+        untimed(descend(table, local_table(spark, runs, RUN_SCHEMA), ["dataset", "run"], descent, SEED, together=way))
+        for way in (True, False)
+    )
+    assert_rows(together, alone.collect())
+
+
 def fetched_by_tasks(spark, monkeypatch, runs, descent):
     """The bytes that a training fetches with 4 tasks and with 8. Both must give the same models."""
     table, models, fetched = example_table(spark, a=blobs(80, 400, 1)), [], []

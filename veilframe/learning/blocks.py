@@ -4,9 +4,13 @@ An *example table* has ``dataset``, a unique ``example_id``, numeric ``features`
 ``dataset``, further key columns, and :data:`MODEL_COLUMNS`: a model carries its own input scaling.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.arrow import from_matrix, pack_rows, unpack_rows
 from veilframe.functions.noise import generator
 
 # The most examples, and the most feature values, that a task holds at once.
@@ -37,6 +41,23 @@ def capacity_of(width: int) -> int:
     return min(BLOCK_EXAMPLES, max(BLOCK_VALUES // max(width, 1), 1))
 
 
+def pack_examples(slots: pa.Array, labels: pa.Array, features: pa.Array) -> pa.Array:
+    """Each example as one binary value: two 32-bit integers, its slot and its label, and then its features."""
+    heads = np.stack([slots.to_numpy(), labels.to_numpy()], axis=1).astype(np.int32)
+    return pc.binary_join_element_wise(pack_rows(from_matrix(heads)), pack_rows(features), b"")
+
+
+def slots_of(packed: pa.Array) -> np.ndarray:
+    """The slots in a non-empty column of :func:`pack_examples`."""
+    return unpack_rows(pc.binary_slice(packed, 0, 4), np.int32).ravel()
+
+
+def unpack_examples(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels in a non-empty column of :func:`pack_examples`, all of one width."""
+    rows = unpack_rows(packed, np.uint8)
+    return rows[:, 8:].view(dtype), rows[:, 4:8].view(np.int32).ravel()
+
+
 def salt_of(*parts: object) -> int:
     """A 64-bit number that depends only on ``parts`` and tells one round of draws from all others."""
     return int(generator(*parts).integers(-(2**63), 2**63))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from veilframe import runtime
-from veilframe.arrow import from_matrix, pack_rows, stretches, to_matrix, unpack_rows
+from veilframe.arrow import beside, from_matrix, stretches, to_matrix
 from veilframe.functions.literals import ddl
 from veilframe.learning import blocks, legs
 from veilframe.learning.network import gradient_sum, standardize
@@ -36,6 +36,7 @@ LEAST_TASK_EXAMPLES = 512
 # Beyond a few tasks, each must have enough examples to outweigh its start, which is paid again in every step.
 _FEW_TASKS, _BUSY_TASK_EXAMPLES = 8, 2**15
 _SLOTS_SIDE_BY_SIDE = 4
+_MASK_BITS = 32
 # Of the tasks' sums in one step, the most bytes that the driver adds up, and the most that one task does.
 _FETCHED_BYTES, _ADDED_BYTES = 2**20, 2**24
 
@@ -109,14 +110,16 @@ def _count_tasks(spark: SparkSession, rows: int) -> int:
 def _lay_out(examples: DataFrame, keys: Sequence[str], groups: Collection[tuple], rows: int) -> DataFrame:
     """The examples of the ``groups``, numbered by ``slot`` and dealt evenly over the tasks.
 
-    Features become one binary value, which reaches Python as a copy of bytes and not entry by entry.
+    All that Python needs of an example is ``packed`` into one binary value, which reaches it as a copy of bytes and not
+    column by column and entry by entry.
     """
     spark = examples.sparkSession
     slots = [(*group, slot) for slot, group in enumerate(groups)]
     slots = F.broadcast(runtime.local_table(spark, slots, f"{ddl(examples, keys)}, slot int"))
     own = join_null_safe(examples, slots, keys).drop(*keys).repartition(_count_tasks(spark, rows), "example_id")
-    packed = F.arrow_udf(pack_rows, "binary")("features")
-    return runtime.checkpoint(own.sortWithinPartitions("slot", "example_id").withColumn("features", packed))
+    packed = F.arrow_udf(blocks.pack_examples, "binary")("slot", "label", "features")
+    in_order = own.sortWithinPartitions("slot", "example_id")
+    return runtime.checkpoint(in_order.withColumn("packed", packed).drop("label", "features"))
 
 
 def _longs(numbers: Iterable[int | None]) -> str:
@@ -132,7 +135,7 @@ def _drawn_in_any(slots: Slots, steps: Sequence[int]) -> str:
 
 
 def _sample(examples: DataFrame, slots: Slots, step: int) -> DataFrame:
-    """The rows that some run takes in a step. ``drawn`` tells for each run of the row's slot whether it does.
+    """The rows that some run takes in a step. If a slot has several runs, further columns have a bit for each.
 
     The conditions are written out, since Spark would interpret a lambda for every row. The draws stand in arrays, which
     stay outside the generated code, so that code is compiled once for all steps.
@@ -141,8 +144,20 @@ def _sample(examples: DataFrame, slots: Slots, step: int) -> DataFrame:
     for abreast in itertools.zip_longest(*slots):
         numbers = itertools.zip_longest(*(run.draw(step) if run else () for run in abreast))
         conditions.append(f"({takes.format(*(f'{_longs(by_slot)}[slot]' for by_slot in numbers))}) IS TRUE")
-    drawn = f"array({', '.join(conditions)}) AS drawn"
-    return examples.where(" OR ".join(conditions)).selectExpr("slot", "features", "label", drawn)
+    masks = [
+        " | ".join(f"shiftleft(bigint({condition}), {bit})" for bit, condition in enumerate(own)) + f" AS mask{number}"
+        for number, own in enumerate(itertools.batched(conditions, _MASK_BITS))
+    ]
+    return examples.where(" OR ".join(conditions)).selectExpr("packed", *(masks if len(conditions) > 1 else []))
+
+
+def _taken_by(run: int, rows: pa.RecordBatch, *columns: np.ndarray) -> Sequence[np.ndarray]:
+    """Of ``columns`` beside some ``rows`` of a :func:`_sample`, the entries that a slot's numbered ``run`` takes."""
+    if "mask0" not in rows.schema.names:
+        return columns
+    number, bit = divmod(run, _MASK_BITS)
+    positions = np.flatnonzero(rows[f"mask{number}"].to_numpy() & (1 << bit) != 0)
+    return [column.take(positions, axis=0) for column in columns]
 
 
 @cache
@@ -160,12 +175,13 @@ def _task_gradients(sample: DataFrame, slots: Slots, dtype: np.dtype) -> DataFra
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _settle_worker()
         sums = [[np.zeros(len(weights) + 1) for weights, *_ in own] for own in models]
+        batches = (beside(batch, {"slot": blocks.slots_of(batch["packed"])}) for batch in batches if batch.num_rows)
         for rows in (stretch for batch in batches for stretch in stretches(batch, ["slot"])):
-            slot, labels = rows["slot"][0].as_py(), rows["label"].to_numpy()
-            inputs = standardize(unpack_rows(rows["features"], dtype), *scalings[slot])
-            for total, drawn, (weights, layers, clip_norm) in zip(sums[slot], to_matrix(rows["drawn"]).T, models[slot]):
+            slot, (features, labels) = rows["slot"][0].as_py(), blocks.unpack_examples(rows["packed"], dtype)
+            inputs = standardize(features, *scalings[slot])
+            for run, (total, (weights, layers, clip_norm)) in enumerate(zip(sums[slot], models[slot])):
                 started = time.perf_counter()
-                total[:-1] += gradient_sum(weights, layers, inputs[drawn], labels[drawn], clip_norm)[0]
+                total[:-1] += gradient_sum(weights, layers, *_taken_by(run, rows, inputs, labels), clip_norm)[0]
                 total[-1] += time.perf_counter() - started
         yield pa.record_batch({"gradient": from_matrix(np.concatenate(list(itertools.chain(*sums)))[None])})
 

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from veilframe import runtime
-from veilframe.arrow import from_matrix, to_matrix, unpack_rows
-from veilframe.learning.blocks import capacity_of
+from veilframe.arrow import from_matrix, to_matrix
+from veilframe.learning.blocks import capacity_of, unpack_examples
 from veilframe.learning.network import gradient_sum, standardize
 
 if TYPE_CHECKING:
@@ -54,7 +54,7 @@ def _draw(examples: DataFrame, run: "PrivateRun", spans: Sequence[range]) -> Dat
     draws = ", ".join("struct({}L, {}L, {}L)".format(span[0], *run.draw(span[0], len(span))) for span in spans)
     asked = examples.selectExpr("*", f"inline(array({draws})) AS (span, salt, highest)")
     drawn = asked.where(run.takes.format("salt", "highest"))
-    return drawn.selectExpr("span", "example_id", "features", "label").sortWithinPartitions("span")
+    return drawn.selectExpr("span", "example_id", "packed").sortWithinPartitions("span")
 
 
 def _walk(run: "PrivateRun", leg: Sequence[range], drawn: pa.Table | None, dtype: np.dtype) -> np.ndarray:
@@ -65,8 +65,8 @@ def _walk(run: "PrivateRun", leg: Sequence[range], drawn: pa.Table | None, dtype
         inputs, labels = np.empty((0, run.layers[0])), np.empty(0, int)
         if len(members := np.flatnonzero(spans == span[0])):
             rows = drawn.take(members[np.argsort(drawn["example_id"].to_numpy()[members], kind="stable")])
-            inputs = standardize(unpack_rows(rows["features"].combine_chunks(), dtype), *scaling)
-            labels = rows["label"].to_numpy()
+            features, labels = unpack_examples(rows["packed"].combine_chunks(), dtype)
+            inputs = standardize(features, *scaling)
         for step, batch in zip(span, run.deal(span, len(labels)), strict=True):
             own = inputs.take(batch, axis=0), labels[batch]
             run.advance(step, gradient_sum(run.weights, run.layers, *own, run.clip_norm)[0])

@@ -45,7 +45,10 @@ def standardize(features: np.ndarray, centre: Sequence[float], gain: Sequence[fl
     """(feature - centre) · gain, with one centre and gain per channel. Pixels come out in single precision."""
     scaling = np.array([centre, gain], dtype=np.result_type(features, np.float32))
     centres, gains = scaling.repeat(features.shape[1] // len(centre), axis=1)
-    return (features - centres) * gains
+    inputs = features.astype(scaling.dtype)
+    inputs -= centres
+    inputs *= gains
+    return inputs
 
 
 def _forward(parts: list[Layer], inputs: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
