@@ -1,6 +1,7 @@
 """Streams end up where the batch SQL does, whatever the arrival order, the batch boundaries and the crashes."""
 
 import json
+import math
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -10,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, read_rows, rows_of, run_sql, write_table
+from tests.support import assert_rows, plan_of, read_rows, rows_of, run_sql, write_table
 from veilframe.plans import sql_statements, streams
 from veilframe.runtime import local_table
 from veilframe.sources import store
@@ -124,6 +125,44 @@ def test_a_small_batch_of_charges_touches_only_the_state_of_its_subject(spark, t
     assert_rows(spark.read.parquet(f"{output}/daily_balances/batch=1").select("subject_id"), [(7,)])
 
 
+def test_balances_take_one_shuffle_of_the_totals(spark, tiny, output, monkeypatch):
+    append, plans = sinks.append, []
+
+    def record(table, batch, number):
+        plans.append(plan_of(batch))
+        append(table, batch, number)
+
+    monkeypatch.setattr(sinks, "append", record)
+    assert_caught_up(spark, streams.stream_budget_monitor, tiny, output)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_balances_of_repeated_charges_odd_curves_and_a_null_subject(spark, make_tables):
+    def charge(number, subject, day, entries):
+        curve = entries and [entry and dict(zip(("rdp_order", "rdp"), entry)) for entry in entries]
+        return {"charge_id": number, "subject_id": subject, "charged_at": datetime(2025, 3, day), "curve": curve}
+
+    rows = [
+        charge(1, 1, 1, [(2.0, 1.0), (3.0, 0.5), (3.0, 1.0), (1.0, 0.0)]),
+        charge(2, 1, 2, [(2.0, 1.0), (3.0, math.nan), None]),
+        charge(3, 1, 3, []),
+        charge(4, 2, 1, None),
+        charge(5, 2, 2, [(3.0, 1.0)]),
+        charge(6, None, 1, [(3.0, 0.25)]),
+        charge(7, None, 1, [(3.0, 0.5)]),
+    ]
+    expected = [
+        (1, date(2025, 3, 1), 1, 1 + math.log(1e5) / 2, False),
+        (1, date(2025, 3, 2), 2, 2 + math.log(1e5), True),
+        (1, date(2025, 3, 3), 3, None, True),
+        (2, date(2025, 3, 1), 1, None, True),
+        (2, date(2025, 3, 2), 2, None, True),
+        (None, date(2025, 3, 1), 2, 0.75 + math.log(1e5) / 2, False),
+    ]
+    assert_rows(streams.stream_budget_monitor(spark, make_tables(privacy_ledger=rows * 2)), expected)
+    assert_rows(streams.stream_budget_monitor(spark, make_tables(privacy_ledger=[])), [])
+
+
 def test_a_hot_class_is_released_by_many_tasks_and_values_of_any_type_survive(spark, tmp_path, output):
     schema = "town long, seen timestamp_ntz, paid decimal(30,10), note string, marks array<double>"
     hot = (2**62 + 1, datetime(2025, 3, 1, 1, 2, 3, 456_789), Decimal("12345678901234567890.1"), 'a "é"\n', [0.1, None])

@@ -77,7 +77,9 @@ def start(
     require_delta(delta)
 
     def write(totals: DataFrame, number: int) -> None:
-        balances = ledger.running_balances(totals, ["subject_id"], "charge_date", delta)
+        # One shuffle by subject serves the running sums and both groupings. It makes no new hot key: a subject has one
+        # total per day and order, however many charges, and they all come from one task's state.
+        balances = ledger.running_balances(totals.repartition("subject_id"), ["subject_id"], "charge_date", delta)
         over_budget = F.coalesce(F.col("epsilon") > budget, F.lit(True)).alias("over_budget")
         daily_balances(output).write(balances.select(*_DAY, "charges", "epsilon", over_budget), number)
 
