@@ -34,6 +34,19 @@ def test_every_value_has_a_say_in_its_columns_type(spark, tmp_path):
     assert_rows(table.rows, expected)
 
 
+def test_a_column_gets_the_narrowest_type_at_every_boundary(spark, tmp_path):
+    cells_by_type = {
+        "bigint": ["", '""', "-0", 10**18 - 1, 2**63 - 1, -(2**63), "0" * 40 + "1", "+Infinity", "nan"],
+        "decimal(38,0)": [2**63, -(2**63) - 1, 10**38 - 1],
+        "double": [10**38, "+1", "1.", "1e400"],
+        "string": ["-", "1 ", "1d", "0x1", "1nan", "infinite", "\u0661"],
+    }
+    types, cells = zip(*((own, str(cell)) for own, cells in cells_by_type.items() for cell in cells))
+    header = [f"c{position}" for position in range(len(cells))]
+    (tmp_path / "a.csv").write_text(f"{','.join(header)}\n{','.join(cells)}\n", encoding="utf-8")
+    assert read_csv(spark, str(tmp_path)).rows.dtypes == list(zip(header, types))
+
+
 def test_written_texts_come_back_as_they_were(spark, output):
     texts = ['a "b", c', " padded ", "two\nlines", "cr\rand\r\nboth", "back\\", '"', "#", "é😀", "x" * 50_000, None]
     write_csv(local_table(spark, zip(texts), "`a.b` string"), output)
