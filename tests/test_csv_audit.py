@@ -23,6 +23,7 @@ lines"
 8,NaN,,flu
 9,,"",cold
 """
+MANY_LINES = "1,2\n" * 2000
 
 
 def test_every_value_has_a_say_in_its_columns_type(spark, tmp_path):
@@ -61,6 +62,48 @@ def test_a_file_is_split_over_tasks_unless_a_field_spans_lines(spark, tmp_path):
     assert flat.rows.rdd.getNumPartitions() > folded.rows.rdd.getNumPartitions() == 1
 
 
+def bytes_read(spark):
+    """All that the local session has read from files so far."""
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+@pytest.mark.parametrize("first", ['"a ""b"", c"', '"two\nlines"'])
+def test_an_audit_reads_its_file_only_twice(spark, tmp_path, first):
+    size = (tmp_path / "a.csv").write_text(f"n,note\n1,{first}\n" + f"2,{'z' * 100}\n" * 100_000)
+    before = bytes_read(spark)
+    csv_table_audit(spark, str(tmp_path), qis=("n",), sensitive="note")
+    assert round((bytes_read(spark) - before) / size) == 2
+
+
+@pytest.mark.parametrize(
+    ("files", "expected"),
+    [
+        (["a,b\n,\n1,x\n1,x\n", "", "a,b\n", '\n"a","b"\r\n"",""\r\n'], [(None, None), (1, "x")] * 2),
+        (["a,b\n1,2\n3,4\n", "A,B\n5,6\n"], [(1, 2), (3, 4), (5, 6)]),
+        (["a,b\n1,2\na,b\n"], [("1", "2"), ("a", "b")]),
+        (["a\n1\n \n\t\n2\n"], [(1,), (2,)]),
+        (["a,b\n1,2\uffff\n"], [(1, "2\uffff")]),
+        ([f'a,b\n{MANY_LINES}3,"x\ny,"\n'], [(1, "2")] * 2000 + [(3, "x\ny,")]),
+        ([f'a,b\n{MANY_LINES}3,"\n{"," * 30_000}\n"\n'], [(1, "2")] * 2000 + [(3, f"\n{',' * 30_000}\n")]),
+        ([""], []),
+        ([" \n"], []),
+    ],
+)
+def test_empty_repeated_and_odd_lines_are_counted_and_typed_as_they_are_read(spark, tmp_path, files, expected):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8")
+    table = read_csv(spark, str(tmp_path))
+    assert table.records == len(expected)
+    assert_rows(table.rows, expected)
+
+
+def test_a_header_that_is_not_its_files_first_line_is_refused(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n3,4\n")
+    (tmp_path / "sorted.csv").write_text("1,2\na,b\n")
+    with pytest.raises(Exception, match="sorted.csv"):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("second", ["b,a\n1,2\n", "a,b\n1,2,3\n", "a,b\n1\n"])
 def test_files_that_do_not_fit_the_header_are_refused(spark, tmp_path, second):
     (tmp_path / "first.csv").write_text("a,b\n1,2\n3,4\n")

csv_table_audit: find quoted line breaks and column types in one pass

Symptom: The audit read every CSV file three times: to look for fields that span lines, to learn the column types, and to form the classes.
Evidence: Exporting and auditing 1,628,500 records read 6,514,045 rows, one export scan and three CSV scans of each record.
Fix: read_csv parses the lines in the pass that looks for open quotes, and skips that search if the first 1,000 lines already show one. Files with odd lines, or whose first quoted line break comes later, still get their types from Spark's file reader: three passes as before, and more CPU.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 460 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1669 -> 1576 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 30.06 -> 20.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 481 -> 424 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -14,6 +14,9 @@ _NON_FINITE = r"(?i:[-+]?(?:inf|infinity|nan))"
 _SHORT_INTEGER = r"-?[0-9]{1,18}"  # Always fits 64 bits.
 # What a column may be read as, the narrowest first.
 _TYPES = ("bigint", "decimal(38,0)", "double", "string")
+_HAS_OPEN_QUOTE = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+_FIRST_LINES = 1000
+_MAX_FIELDS = 20_480  # Spark's maxColumns.
 
 
 class CsvTable(NamedTuple):
@@ -44,6 +47,47 @@ def _narrowest_type(cell: Column) -> Column:
     )
 
 
+def _parses_alone(line: Column) -> Column:
+    """Whether ``from_csv`` is sure to read the line as the file reader would.
+
+    It would keep a blank line, stop at U+FFFF, and fail on too many separators in the middle of a quoted field.
+    """
+    return ~matches(line, r"[\x00-\x20]*") & ~line.contains("\uffff") & (F.octet_length(line) < _MAX_FIELDS)
+
+
+def _survey_lines(lines: DataFrame, names: list[str], separator: str) -> tuple[bool, list[int] | None]:
+    """Whether any line has an open quote and, from the same pass, the record count and each column's narrowest type.
+
+    Those figures are None unless every file is plain: the header ``names``, then one whole record per line.
+    """
+    fields = [f"field_{position}" for position in range(len(names))]
+    schema = ", ".join(f"{field} string" for field in [*fields, "malformed"])
+    options = _DIALECT | {"sep": separator, "columnNameOfCorruptRecord": "malformed"}
+    record = F.from_csv(F.when(_parses_alone(F.col("value")), F.col("value")), schema, options)
+    parsed = (
+        lines.select("_metadata.file_path", "value")
+        .withColumns({"line": F.monotonically_increasing_id(), "record": record})
+        .select("*", "record.*")
+        # The first field rules out nearly every line, without building an array.
+        .withColumn("is_header", (F.col(fields[0]) == names[0]) & (F.array(*fields) == F.lit(names)))
+    )
+    cells = {field: F.when(~F.col("is_header"), F.nullif(field, F.lit(""))) for field in fields}
+    by_file = parsed.groupBy("file_path").agg(
+        F.expr(f"bool_or({_HAS_OPEN_QUOTE}) AS has_open_quote"),
+        F.expr("min_by(is_header, line) AND count_if(is_header) = 1 AS is_headed"),
+        F.expr("bool_and(record IS NOT NULL AND malformed IS NULL) AS is_parsed"),
+        F.expr("count(*) - 1 AS records"),
+        *(F.max(_narrowest_type(cell)).alias(field) for field, cell in cells.items()),
+    )
+    has_open_quote, is_plain, *figures = by_file.agg(
+        F.bool_or("has_open_quote"),
+        F.expr("bool_and(is_headed AND is_parsed AND NOT has_open_quote)"),
+        F.sum("records"),
+        *map(F.max, fields),
+    ).first()
+    return has_open_quote, figures if is_plain else None
+
+
 def read_csv(spark: SparkSession, path: str, pattern: str = "*.csv", separator: str = ",") -> CsvTable:
     """Read one file, or all in a folder whose names are like ``pattern``. Without any, there are no columns.
 
@@ -52,16 +96,22 @@ def read_csv(spark: SparkSession, path: str, pattern: str = "*.csv", separator:
     fields, fails the read; :mod:`veilframe.sources.csv_lines` sets such records aside instead.
 
     Files are split over tasks unless some quoted field spans lines. Each is then read by one task, from its start.
+    Learning that and the types takes one pass. It takes a second, by Spark's file reader, if the files have odd lines
+    or their first field that spans lines comes late.
     """
     files = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
     lines = spark.read.options(**files).text(path).where("value != ''")
-    has_open_quote = lines.agg(F.expr("""bool_or((length(value) - length(replace(value, '"'))) % 2 = 1)""")).first()[0]
-    if has_open_quote is None:
+    open_quotes = [is_open for (is_open,) in lines.selectExpr(_HAS_OPEN_QUOTE).take(_FIRST_LINES)]
+    if not open_quotes:
         return CsvTable(lines.select(), 0)
-    strictly = {"sep": separator, "multiLine": has_open_quote, "enforceSchema": False, "mode": "FAILFAST"}
-    texts = spark.read.options(**files, **_DIALECT, **strictly).csv(path)
+    reader = spark.read.options(**files, **_DIALECT, sep=separator, enforceSchema=False, mode="FAILFAST")
+    texts, figures = reader.csv(path, multiLine=any(open_quotes)), None
+    if texts.columns and not any(open_quotes):
+        has_open_quote, figures = _survey_lines(lines, texts.columns, separator)
+        if has_open_quote:
+            texts = reader.csv(path, multiLine=True)
     cells = [F.nullif(F.col(quoted(name)), F.lit("")) for name in texts.columns]
-    records, *places = texts.agg(F.count("*"), *(F.max(_narrowest_type(cell)) for cell in cells)).first()
+    records, *places = figures or texts.agg(F.count("*"), *(F.max(_narrowest_type(cell)) for cell in cells)).first()
     types = [_TYPES[place or 0] for place in places]
     # Adding 0 turns -0 into 0.
     typed = [cell if own == "string" else read_number(cell, own) + 0 for cell, own in zip(cells, types)]
