@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
 from veilframe import runtime
-from veilframe.operators import joins
-from veilframe.operators.classes import class_sizes
+from veilframe.operators import exposure, joins
+from veilframe.operators.classes import class_sizes, views_of
 from veilframe.operators.ranking import exact_median, with_position
 from veilframe.runtime import local_table
 
@@ -54,6 +54,40 @@ def test_salting_evens_out_the_tasks(spark, shuffled_joins, monkeypatch):
     assert max(tasks.values()) < 1.4 * 30_000 / 8
 
 
+@pytest.mark.parametrize("buckets", [7, joins.KEY_BUCKETS])
+def test_group_totals_are_exact_and_large_groups_are_split(spark, shuffled_joins, monkeypatch, buckets):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(joins, "KEY_BUCKETS", buckets)
+    rows, groups = skewed(spark), defaultdict(list)
+    for number, key in rows.collect():
+        groups[key].append(number)
+    totalled = joins.with_group_totals(rows, ["key"], {"n": F.count("*"), "total": F.sum("id")})
+    totals = {key: (len(numbers), sum(numbers)) for key, numbers in groups.items()}
+    assert_rows(totalled, [(number, key, *totals[key]) for key, numbers in groups.items() for number in numbers])
+    tasks = Counter(task for (task,) in totalled.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 1.4 * 30_000 / 8
+
+
+def test_differencing_shuffles_small_groups_once_and_joins_nothing(spark, shuffled_joins):
+    people = spark.range(1000).selectExpr("id", "id % 90 AS age", "id % 300 AS zip")
+    plan = plan_of(exposure.differencing_by_sum(people, "id", "age", views_of(["zip"])))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("rows_per_salt", [1, joins.ROWS_PER_SALT])
+def test_differencing_of_nulls_repeats_and_empty_texts(spark, monkeypatch, rows_per_salt):
+    def audit(rows):
+        people = local_table(spark, rows, "id bigint, name string, age bigint")
+        return exposure.differencing_by_sum(people, "id", "age", views_of(["name"])).drop("view")
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    rows = [(1, "a", 10), (1, "a", 10), (2, "a", None), (3, "A", -5), (4, None, 100), (5, "", 1), (None, "a ", 4)]
+    expected = [(1, 2, 120, 100, 20, False)] * 2
+    expected += [(3, 1, 120, 125, -5, True), (5, 1, 120, 119, 1, True), (None, 1, 120, 116, 4, True)]
+    assert_rows(audit(rows), expected)
+    assert_rows(audit([]), [])
+
+
 def test_copies_collapse_before_the_join_that_strikes_keys_out(spark, shuffled_joins):
     rows = skewed(spark).select("key").distinct()
     kept = joins.without_keys(rows, local_table(spark, [(None,), (-1,), (-1,)], "key bigint"), ["key"])

differencing_sum: total ordinary groups in one shuffle instead of three

Symptom: Groups were aggregated and joined back to their rows, though most hold one person, so nearly every key crossed the network three times.
Evidence: On 600,000 people the aggregate, its result and the rows shuffled 21, 20 and 25 MB, 66 MB in all, and the largest task held 63 MB.
Fix: Count the rows in 10,000 hash buckets, then total ordinary groups with one window. Rows of crowded buckets still take the salted join, at the price of one more scan, so a very common name stays spread over tasks.
Effect: at 1 GB of input CPU 261 -> 190 s, shuffle 0.59 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 780 -> 618 s, shuffle 3.15 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.59 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 261 -> 213 s, shuffle 0.56 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from veilframe.functions.literals import number_array
 from veilframe.operators import classes
 from veilframe.operators.classes import Views
-from veilframe.operators.joins import join_group_facts
+from veilframe.operators.joins import join_group_facts, with_group_totals
 from veilframe.runtime import checkpoint
 from veilframe.validation import require_columns
 
@@ -71,9 +71,9 @@ def differencing_by_sum(df: DataFrame, key: str, value: str, selectors: Views) -
     keys = classes.view_keys(selectors)
     carried = rows.withColumns({"_key": F.col(key), "_value": F.col(value)})
     stacked = classes.stack_views(carried, selectors, carry=["_key", "_value"]).where(_fully_known(selectors))
-    selected = stacked.groupBy(*keys).agg(F.count("*").alias("matched"), F.sum("_value").alias("recovered"))
+    totals = {"matched": F.count("*"), "recovered": F.sum("_value")}
     return (
-        join_group_facts(stacked, checkpoint(selected), keys, size="matched", spread_by=["_key"])
+        with_group_totals(stacked, keys, totals, size="matched", spread_by=["_key"])
         .withColumn("sum_all", rows.agg(F.sum(value)).scalar())
         .select(
             F.col("_key").alias(key),

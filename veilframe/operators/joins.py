@@ -1,15 +1,17 @@
 """Joins in which null is a key like any other, and one key may hold much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilframe.functions.literals import quoted
+from veilframe.runtime import checkpoint
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
+KEY_BUCKETS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,3 +60,33 @@ def join_group_facts(
     )
     salted_facts = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return join_null_safe(salted_rows, salted_facts, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    *,
+    size: str = "n",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Give every row the named aggregates ``totals`` of its group, of which ``size`` is the row count.
+
+    A window does that in one shuffle, but holds each group in one task. So the rows are first counted in
+    ``KEY_BUCKETS`` buckets of their keys, which shuffles only counts. A bucket is crowded if it exceeds the mean by
+    ``ROWS_PER_SALT``, and its groups go through :func:`join_group_facts`. No group in the window therefore has more
+    rows than ``ROWS_PER_SALT`` plus 0.01% of all.
+    """
+    bucket = F.pmod(F.xxhash64(*map(quoted, keys)), KEY_BUCKETS)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = sum(counts.values()) / KEY_BUCKETS + ROWS_PER_SALT
+    crowded_buckets = [number for number, count in counts.items() if count > limit]
+    is_crowded = bucket.isin(crowded_buckets)
+
+    group = Window.partitionBy(*map(quoted, keys))
+    windowed = rows.where(~is_crowded).withColumns({name: total.over(group) for name, total in totals.items()})
+    crowded = rows.where(is_crowded)
+    if crowded_buckets:  # These rows are read twice. If there are none, Spark drops the join from the plan.
+        crowded = checkpoint(crowded)
+    facts = checkpoint(crowded.groupBy(*map(quoted, keys)).agg(*(total.alias(name) for name, total in totals.items())))
+    return windowed.unionByName(join_group_facts(crowded, facts, keys, size=size, spread_by=spread_by))
